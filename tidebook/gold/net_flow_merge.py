@@ -11,6 +11,7 @@ from tidebook.functions.periods import month_of, yyyymm
 from tidebook.gold.net_flow import NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT
 from tidebook.operators.merge import count_actions, merge_changes, surviving
 from tidebook.plans.catalog import Catalog, Table
+from tidebook.plans.concurrency import side_by_side
 from tidebook.plans.run_log import Step
 from tidebook.sources.landed import ACCOUNT_MOVES, FLOW_LEDGER, loaded_before
 from tidebook.sources.scratch import checkpoint
@@ -105,11 +106,13 @@ def catch_up(table: MergedTable, store: Store, data_dir: str, earlier: MergeRun,
 
     Gives the actions of the current run, which show what late rows did to months already reported.
     """
-    past = Catalog(store.spark, data_dir)
+    past = today = Catalog(store.spark, data_dir)
     for movements in (FLOW_LEDGER, ACCOUNT_MOVES):
-        past[movements] = past[movements].where(loaded_before(earlier.run_date))
-    table.merge(store, past[table.source], earlier)
-    return table.merge(store, Catalog(store.spark, data_dir)[table.source], current)
+        past = past.with_rows(movements, today[movements].where(loaded_before(earlier.run_date)))
+    _, fresh = side_by_side(
+        store.spark, lambda: table.merge(store, past[table.source], earlier), lambda: today[table.source]
+    )
+    return table.merge(store, fresh, current)
 
 
 def net_flow_adviser_merge(

@@ -113,15 +113,15 @@ def fitted(cells: Column, width: Column, filler: str | None) -> Column:
     return F.slice(F.concat(cells, F.array_repeat(F.lit(filler).cast("string"), width)), 1, width)
 
 
-def restore_zone(spark: SparkSession, data_dir: str, wanted: Column | None = None) -> DataFrame:
-    """Lay the archived `drop_files`, or the `wanted` ones, out as a new drop zone and read them from it."""
-    archived, zone = DROP_FILES.read(spark, data_dir), scratch_folder(spark, "drop-zone")
-    deliver(archived if wanted is None else archived.where(wanted), zone)
-    return read_zone(spark, zone)
+def restore_zone(archived: DataFrame) -> DataFrame:
+    """Lay archived lines out as a new drop zone, and give them as read from there."""
+    zone = scratch_folder(archived.sparkSession, "drop-zone")
+    deliver(archived, zone)
+    return read_zone(archived.sparkSession, zone)
 
 
 def read_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the dropped CSV files as text, fitted to its header, with empty cells as null."""
-    lines = restore_zone(spark, data_dir)
+    lines = restore_zone(DROP_FILES.read(spark, data_dir))
     cells = F.transform(fitted(F.col("cells"), F.size("header"), None), lambda cell: F.when(cell != "", cell))
     return data_lines(lines, inventory(lines)).withColumn("cells", cells).drop("header")

@@ -13,12 +13,13 @@ from tidebook.ingest.extracts import restore_zone
 from tidebook.ingest.feed import Feed
 from tidebook.ingest.loader import load_feed, pending_files, start_table
 from tidebook.plans.concurrency import side_by_side
+from tidebook.sources.landed import DROP_FILES
 from tidebook.sources.store import Store
 
 
 def _added_rows(feed: Feed, store: Store, data_dir: str) -> DataFrame:
     def discover() -> tuple[DataFrame, DataFrame]:
-        lines = restore_zone(store.spark, data_dir, feed.may_own())
+        lines = restore_zone(DROP_FILES.read(store.spark, data_dir).where(feed.may_own()))
         return lines, pending_files(store, lines)
 
     (lines, pending), _ = side_by_side(store.spark, discover, partial(start_table, store, feed, data_dir))

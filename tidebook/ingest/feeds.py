@@ -247,7 +247,7 @@ SURVEY_ANSWERS = Feed(
 )
 RETURNS = Feed(
     "rentabilidade",
-    "monthly_returns",
+    "reported_returns",
     (
         Field("client_id", "client_id", as_id, required=True),
         Field("report_date", "report_date", as_date, required=True),

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.sources.landed import Landed
 from tidebook.sources.scratch import checkpoint
+from tidebook.sources.store import Store
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A derived table: `build` is a plain function of the DataFrames of its `inputs`.
 
-    A `shared` table is read several times by what builds on it, and is therefore checkpointed.
+    A `shared` table is read several times by whatever builds on it, and is therefore checkpointed.
     """
 
     name: str
@@ -23,9 +24,9 @@ class Table:
     shared: bool = False
 
     def upstream(self) -> set[str]:
-        """The names of all derived tables that this one builds on, directly or not."""
-        derived = [table for table in self.inputs if isinstance(table, Table)]
-        return {name for table in derived for name in (table.name, *table.upstream())}
+        """The names of all tables that this one builds on, directly or not."""
+        further = (table.upstream() for table in self.inputs if isinstance(table, Table))
+        return {table.name for table in self.inputs}.union(*further)
 
 
 class Catalog:
@@ -37,23 +38,44 @@ class Catalog:
     def __init__(self, spark: SparkSession, data_dir: str, given: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._frames = dict(given or {})
+        self._given = dict(given or {})
+        self._built: dict[Table, DataFrame] = {}
+        self._shared: dict[Table, DataFrame] = {}
+
+    @classmethod
+    def preferring(cls, store: Store, data_dir: str, *tables: Table) -> "Catalog":
+        """A catalog that takes those of `tables` that the store holds from there."""
+        return cls(store.spark, data_dir, {t.name: store.read(t.name) for t in tables if t.name in store})
 
     def __getitem__(self, table: Table | Landed) -> DataFrame:
-        if table.name not in self._frames:
-            if isinstance(table, Landed):
-                rows = table.read(self.spark, self.data_dir)
-            else:
-                rows = checkpoint(self.build(table)) if table.shared else self.build(table)
-            self._frames[table.name] = rows
-        return self._frames[table.name]
-
-    def __setitem__(self, table: Table | Landed, rows: DataFrame) -> None:
-        self._frames[table.name] = rows
-
-    def build(self, table: Table) -> DataFrame:
-        """Compute a table anew from its inputs."""
-        return table.build(*(self[source] for source in table.inputs))
+        if table.name in self._given:
+            return self._given[table.name]
+        if isinstance(table, Landed):
+            return self._given.setdefault(table.name, table.read(self.spark, self.data_dir))
+        if table.shared or table in self._shared:
+            return self.share(table)
+        if table not in self._built:
+            self._built[table] = self.build(table)
+        return self._built[table]
+
+    def build(self, table: Table, **options) -> DataFrame:
+        """Compute a table anew from its inputs; `options` go to its build function."""
+        return table.build(*(self[source] for source in table.inputs), **options)
+
+    def share(self, table: Table) -> DataFrame:
+        """Checkpoint a table that the job at hand is about to read several times."""
+        if table.name in self._given:
+            return self._given[table.name]
+        if table not in self._shared:
+            self._shared[table] = checkpoint(self.build(table))
+        return self._shared[table]
+
+    def with_rows(self, table: Table | Landed, rows: DataFrame) -> "Catalog":
+        """A catalog in which `table` holds `rows`. It keeps whatever was built here without that table."""
+        other = Catalog(self.spark, self.data_dir, self._given | {table.name: rows})
+        for mine, theirs in ((self._built, other._built), (self._shared, other._shared)):
+            theirs.update({known: frame for known, frame in mine.copy().items() if table.name not in known.upstream()})
+        return other
 
 
 def load(spark: SparkSession, data_dir: str, *tables: Table | Landed) -> list[DataFrame]:

@@ -24,15 +24,16 @@ class Rebuild:
     reports: tuple[Table, ...] = ()
     checks: tuple[Table, ...] = ()
 
-    def stage(self, catalog: Catalog, draft: Draft) -> DataFrame:
-        """Write the table, then run its checks and reports on the rows as written."""
-        written = catalog[self.table] = draft.replace(self.table.name, catalog.build(self.table))
+    def stage(self, catalog: Catalog, draft: Draft, **options) -> DataFrame:
+        """Write the table, built with `options`, then run its checks and reports on the rows as written."""
+        written = draft.replace(self.table.name, catalog.build(self.table, **options))
+        staged = catalog.with_rows(self.table, written)
 
         def verify(check: Table) -> None:
-            require_none(catalog.build(check), check.name)
+            require_none(staged.build(check), check.name)
 
         def summarise(report: Table) -> None:
-            draft.replace(report.name, catalog.build(report))
+            draft.replace(report.name, staged.build(report))
 
         side_by_side(
             catalog.spark,
