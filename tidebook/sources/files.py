@@ -36,12 +36,20 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Make a small file appear whole or not at all. Raises `FileExistsError` if it is already there."""
-    file_system, path = _locate(spark, location)
-    _, draft = _locate(spark, f"{location}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    file_system, path = _locate(spark, draft)
+    stream = file_system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(location)
+    move(spark, draft, location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename finished output into place. Raises `FileExistsError` instead of replacing anything."""
+    file_system, destination = _locate(spark, target)
+    if not file_system.exists(destination.getParent()):
+        file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(_locate(spark, source)[1], destination):
+        raise FileExistsError(target)
