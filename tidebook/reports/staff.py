@@ -1,11 +1,9 @@
-"""The staff: who they are, how hard they work, what they manage and what they are measured by."""
+"""The staff: who they are, how hard they work and what they manage."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import WEALTH, mean, total
-from tidebook.goals.assignments import STANDING_ASSIGNMENTS
-from tidebook.goals.indicators import INDICATOR_DIM
 from tidebook.ingest.tables import EFFORT
 from tidebook.operators.joins import lookup
 from tidebook.operators.ranking import with_rank
@@ -75,18 +73,6 @@ def summarise_books(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def summarise_weights(standing: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Each person's CARD indicators per quarter, heaviest first, and whether their weights make 100."""
-    cards = lookup(standing, indicators.where("indicator_type = 'CARD'").select("indicator_code"), ["indicator_code"], "left_semi")
-    # The catalogue bounds this list.
-    heaviest_first = F.sort_array(F.collect_list(F.struct(-F.col("weight"), "indicator_code")))
-    return cards.groupBy("crm_id", "quarter").agg(
-        heaviest_first["indicator_code"].alias("indicators"),
-        total("weight").alias("weight_sum"),
-        F.expr("CASE sign(sum(weight) - 100) WHEN 0 THEN 'ok' WHEN 1 THEN 'over' ELSE 'under' END AS status"),
-    )
-
-
 def effort_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's mean effort per month, split into prospecting and relationship work."""
     return average_effort(*load(spark, data_dir, EFFORT))
@@ -110,8 +96,3 @@ def staff_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def adviser_book_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each adviser's book on every extract day. A client under two advisers counts for both."""
     return summarise_books(CLIENT_SNAPSHOTS.read(spark, data_dir))
-
-
-def assignment_weight_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each person is scored on per quarter, and whether those weights add up."""
-    return summarise_weights(*load(spark, data_dir, STANDING_ASSIGNMENTS, INDICATOR_DIM))

@@ -24,6 +24,7 @@ from tidebook.sources.store import Store
 FINDINGS = "scorecard_findings"
 CORRECTIONS = "scorecard_corrections"
 VALIDATION_JOB = "scorecard_validation"
+IS_IMPLAUSIBLE = "achievement < -50 OR achievement > 300"
 
 # Each check is an aggregate over a group of rows that gives the severity of its finding, or null.
 _PERSON_MONTH_CHECKS = {
@@ -38,8 +39,8 @@ _ROW_CHECKS = {
     # A target is missing.
     "V04": "IF(any(indicator_type IN ('CARD', 'GATILHO') AND target_value IS NULL), 'ERROR', NULL)",
     # The achievement is implausible.
-    "V05": """CASE WHEN any(achievement < -100 OR achievement > 500) THEN 'ERROR'
-                   WHEN any(achievement < -50 OR achievement > 300) THEN 'WARNING' END""",
+    "V05": f"""CASE WHEN any(achievement < -100 OR achievement > 500) THEN 'ERROR'
+                   WHEN any({IS_IMPLAUSIBLE}) THEN 'WARNING' END""",
     # The formula failed.
     "V06": "IF(any(has_error), 'ERROR', NULL)",
     # The weighted achievement does not follow from its factors.
@@ -119,18 +120,22 @@ def rescale_weights(card: DataFrame) -> DataFrame:
     )
 
 
-def _issues(catalog: Catalog, mode: str = "FULL") -> DataFrame:
+def _issues(catalog: Catalog, mode: str = "FULL", closing_month: int = CLOSING_MONTH) -> DataFrame:
     standing = catalog.share(STANDING_ASSIGNMENTS)
-    return find_scorecard_issues(catalog.share(SCORECARD), standing, mode)
+    return find_scorecard_issues(catalog.share(SCORECARD), standing, mode, closing_month)
 
 
 def scorecard_validation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str = "FULL"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    mode: str = "FULL",
+    closing_month: int = CLOSING_MONTH,
 ) -> DataFrame:
     """Check the score-card, the one in `out_dir` if it has one; store the findings and log a summary."""
     store, step = Store(spark, out_dir), Step(VALIDATION_JOB, mode)
     with store.publishing() as draft:
-        findings = draft.replace(FINDINGS, _issues(goal_catalog(store, data_dir), mode))
+        findings = draft.replace(FINDINGS, _issues(goal_catalog(store, data_dir), mode, closing_month))
         counts = count_severities(findings)
         step.record(draft, ("SUCCESS", "ERROR", "WARNING")[exit_code(**counts)], **counts)
     return findings
