@@ -19,11 +19,11 @@ EXPORTED_YES = ("sim", "ativo")
 TYPED_YES = ("TRUE", "1", "SIM", "YES")
 
 _MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
+_ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _DAY_FIRST = rf"^(\d\d)([/.-])(\d\d)\2(\d{{4}})(?:(?<=/\d{{4}}) {_MINUTE}(?::[0-5]\d)?)?\z"
-_ANY_NUMBER = r"^-?\d+(?:[.,]\d+)?\z"
+_ANY_NUMBER = r"-?\d+(?:[.,]\d+)?"
 # Twelve whole digits at most, and no fraction on top of twelve nines.
-_BOUNDED_NUMBER = r"^-?0*(?!9{12}[.,]0*[1-9])\d{1,12}(?:[.,]\d+)?\z"
+_BOUNDED_NUMBER = r"-?0*(?!9{12}[.,]0*[1-9])\d{1,12}(?:[.,]\d+)?"
 
 
 def _match(text: Column, pattern: str) -> Column:
@@ -38,6 +38,11 @@ def _strip(cell: Column | str) -> Column:
     return F.btrim(cell, F.lit(WHITE_SPACE))
 
 
+def _reads(cell: Column | str, pattern: str) -> Column:
+    """Whether the cell is the pattern, white space around it aside."""
+    return as_column(cell).rlike(rf"^\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z")
+
+
 def is_blank(cell: Column | str) -> Column:
     """True for null and for text made of white space only."""
     return F.coalesce(_strip(cell) == "", F.lit(True))
@@ -77,7 +82,7 @@ def as_digits(cell: Column | str) -> Column:
 
 def as_id(cell: Column | str) -> Column:
     """A whole number of 1 to 18 digits."""
-    return _match(_strip(cell), r"^\d{1,18}\z").cast("bigint")
+    return F.when(_reads(cell, r"\d{1,18}"), _strip(cell)).cast("bigint")
 
 
 def as_embedded_id(cell: Column | str) -> Column:
@@ -88,12 +93,12 @@ def as_embedded_id(cell: Column | str) -> Column:
 def as_date(cell: Column | str) -> Column:
     """A real date: dd/MM/yyyy or yyyy-MM-dd, each with or without a time, dd-MM-yyyy or dd.MM.yyyy."""
     year_first = F.regexp_replace(_strip(cell), _DAY_FIRST, "$4-$3-$1")
-    return _match(year_first, rf"{_ISO_DAY}(?=(?: {_MINUTE}:[0-5]\d)?\z)").try_cast("date")
+    return _match(year_first, rf"^{_ISO_DAY}(?=(?: {_MINUTE}:[0-5]\d)?\z)").try_cast("date")
 
 
 def as_iso_date(cell: Column | str) -> Column:
     """A real date written yyyy-MM-dd, with nothing but spaces around it."""
-    return _match(F.trim(cell), rf"{_ISO_DAY}\z").try_cast("date")
+    return F.when(as_column(cell).rlike(rf"^ *{_ISO_DAY} *\z"), F.trim(cell)).try_cast("date")
 
 
 def as_slashed_date(cell: Column | str) -> Column:
@@ -117,14 +122,13 @@ def as_number(cell: Column | str, data_type: str = "decimal(18,6)") -> Column:
 
     Thousands separators are ambiguous and give null, as does a magnitude above 999999999999.
     """
-    return F.translate(_match(_strip(cell), _BOUNDED_NUMBER), ",", ".").try_cast(data_type)
+    return F.when(_reads(cell, _BOUNDED_NUMBER), F.replace(_strip(cell), F.lit(","), F.lit("."))).try_cast(data_type)
 
 
 def is_oversized_number(cell: Column | str) -> Column:
     """True for a well-formed number that `as_number` refuses for its magnitude alone."""
-    text = _strip(cell)
     is_long = F.coalesce(F.octet_length(cell) > 12, F.lit(False))
-    return is_long & text.rlike(_ANY_NUMBER) & ~text.rlike(_BOUNDED_NUMBER)
+    return is_long & _reads(cell, _ANY_NUMBER) & ~_reads(cell, _BOUNDED_NUMBER)
 
 
 def as_money(cell: Column | str) -> Column:

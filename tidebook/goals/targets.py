@@ -95,7 +95,7 @@ def apply_target_loads(
     )
 
 
-TYPED_TARGETS = Table("typed_targets", type_targets, (GOAL_SHEETS,), key=("row_id",))
+TYPED_TARGETS = Table("typed_targets", type_targets, (GOAL_SHEETS,), key=("row_id",), shared=True)
 TARGET_ROWS = Table("target_rows", validate_targets, (TYPED_TARGETS, INDICATOR_DIM), key=("row_id",))
 TARGETS = Table("targets", apply_target_loads, (TARGET_ROWS, INDICATOR_DIM, STAFF), key=(*PAIR, "yyyymm"))
 TARGET_SHEET_JOB = Sheet(

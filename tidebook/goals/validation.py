@@ -130,7 +130,7 @@ def goal_validation(
 
 def target_year_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people and indicators whose target load lacks months, with the missing months."""
-    return list_missing_months(*load(spark, data_dir, TYPED_TARGETS))
+    return list_missing_months(Catalog(spark, data_dir).build(TYPED_TARGETS))
 
 
 def target_batch_report(

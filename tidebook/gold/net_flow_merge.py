@@ -13,6 +13,7 @@ from tidebook.operators.merge import count_actions, merge_changes, surviving
 from tidebook.plans.catalog import Catalog, Table
 from tidebook.plans.concurrency import side_by_side
 from tidebook.plans.run_log import Step
+from tidebook.silver.flows import TRANSFER_DAYS
 from tidebook.sources.landed import ACCOUNT_MOVES, FLOW_LEDGER, loaded_before
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Store
@@ -63,7 +64,7 @@ class MergedTable:
 
         Gives every row stored before or after, with the `action` taken on it.
         """
-        step = Step("merge", self.name)
+        step, key = Step("merge", self.name), self.source.key
         start, end = run.window
         in_window = F.col("as_of").between(start.isoformat(), end.isoformat())
         months = set(store.partitions(self.name))
@@ -71,17 +72,20 @@ class MergedTable:
         incoming = fresh.where(in_window).withColumns(
             {"loaded_on": F.lit(run.run_date), "row_hash": row_sha256(*map(F.expr, self.hashed))}
         )
-        stored = store.read(self.name, touched) if touched else incoming.limit(0)
-        merged = merge_changes(stored.where(in_window), incoming, self.source.key, self.compare, delete_missing=True)
-        changes = checkpoint(merged.unionByName(_kept(stored.where(~in_window))))
         with store.publishing() as draft:
-            draft.append(self.name, surviving(changes), yyyymm("as_of"), replacing=touched)
+            if touched:
+                stored = store.read(self.name, touched)
+                merged = merge_changes(stored.where(in_window), incoming, key, self.compare, delete_missing=True)
+                changes = checkpoint(merged.unionByName(_marked(stored.where(~in_window), "keep")))
+                draft.append(self.name, surviving(changes), yyyymm("as_of"), replacing=touched)
+            else:
+                changes = _marked(draft.append(self.name, incoming, yyyymm("as_of")), "insert")
             step.record(draft, **count_actions(changes))
-        return changes.unionByName(_kept(store.read(self.name, months - touched)))
+        return changes.unionByName(_marked(store.read(self.name, months - touched), "keep"))
 
 
-def _kept(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("action", F.lit("keep"))
+def _marked(rows: DataFrame, action: str) -> DataFrame:
+    return rows.withColumn("action", F.lit(action))
 
 
 ADVISER_MERGE = MergedTable(
@@ -106,7 +110,9 @@ def catch_up(table: MergedTable, store: Store, data_dir: str, earlier: MergeRun,
 
     Gives the actions of the current run, which show what late rows did to months already reported.
     """
-    past = today = Catalog(store.spark, data_dir)
+    today = Catalog(store.spark, data_dir)
+    # A transfer is worth the same whenever it is loaded, so both runs can share the valuations.
+    past = today.with_rows(TRANSFER_DAYS, today[TRANSFER_DAYS])
     for movements in (FLOW_LEDGER, ACCOUNT_MOVES):
         past = past.with_rows(movements, today[movements].where(loaded_before(earlier.run_date)))
     _, fresh = side_by_side(

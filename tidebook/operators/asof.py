@@ -1,39 +1,41 @@
-"""As-of join: the nearest observation on or before, or on or after, a day."""
+"""As-of lookup: the nearest observation on or before, and on or after, a day."""
 
-from typing import Literal
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-Direction = Literal["backward", "forward"]
 
+def values_as_of(asked: DataFrame, series: DataFrame, by: str, day: str, least_ever: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct `(by, day)` of `asked`, to be joined back on those two columns.
 
-def values_as_of(asked: DataFrame, series: DataFrame, by: str, day: str, direction: Direction) -> DataFrame:
-    """One row per distinct `(by, day)` of `asked`, with the other columns of the nearest `series` row.
+    The structs `before`, `after` and `first` hold the other columns of the key's last observation up to that
+    day, its next one from that day, and its very first. Of several observations on one day the least counts,
+    and a null inside it stays null. Each `least_ever` column gives its minimum over all of the key's rows.
 
-    `series` has one row per `by` and `day`. Both sides are merged into one timeline per key, which the
-    calendar bounds however often a key is asked for. A null value in the nearest row stays null.
+    Questions and observations are reduced to one timeline row per key and day, so the calendar bounds each
+    window however many rows a key has on either side.
     """
-    if direction not in ("backward", "forward"):
-        raise ValueError(f"direction must be 'backward' or 'forward', not {direction!r}")
-    values = [name for name in series.columns if name not in (by, day)]
-    questions = asked.select(by, day).dropna().distinct()
-    observations = (
-        series.where(F.col(day).isNotNull())
-        .join(questions.select(by), by, "left_semi")
-        .select(by, day, F.struct(*values).alias("_seen"))
+    values = F.struct(*series.drop(by, day, *least_ever).columns)
+    questions = asked.select(by, day, F.lit(True).alias("is_asked"))
+    timeline = (
+        series.select(by, day, values.alias("seen"), *least_ever)
+        .unionByName(questions, allowMissingColumns=True)
+        .dropna(subset=[by, day])
+        .groupBy(by, day)
+        .agg(*(F.min(name).alias(name) for name in ("seen", "is_asked", *least_ever)))
+        # Spark moves this filter below the aggregate when the keys are few enough to broadcast.
+        .join(asked.select(by).distinct(), by, "left_semi")
     )
-    timeline = observations.unionByName(questions, allowMissingColumns=True)
-    is_question = F.col("_seen").isNull()
-    so_far = (
-        Window.partitionBy(by)
-        .orderBy(F.asc(day) if direction == "backward" else F.desc(day), is_question)
-        .rowsBetween(Window.unboundedPreceding, 0)
+    forwards, backwards = (Window.partitionBy(by).orderBy(order(day)) for order in (F.asc, F.desc))
+    history = forwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    answered = timeline.select(
+        by,
+        day,
+        "is_asked",
+        F.last("seen", ignorenulls=True).over(forwards).alias("before"),
+        F.last("seen", ignorenulls=True).over(backwards).alias("after"),
+        F.first("seen", ignorenulls=True).over(history).alias("first"),
+        *(F.min(name).over(history).alias(name) for name in least_ever),
     )
-    answered = timeline.withColumn("_nearest", F.last("_seen", ignorenulls=True).over(so_far))
-    return answered.where(is_question).select(by, day, "_nearest.*")
-
-
-def asof_join(events: DataFrame, series: DataFrame, by: str, day: str, direction: Direction) -> DataFrame:
-    """Every row of `events` with the columns of the nearest `series` row, null where there is none."""
-    return events.join(values_as_of(events, series, by, day, direction), [by, day], "left")
+    return answered.where("is_asked").drop("is_asked")

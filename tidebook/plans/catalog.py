@@ -1,5 +1,6 @@
 """Names for derived tables and their inputs, so that each chain of transforms is spelled out once."""
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -41,6 +42,7 @@ class Catalog:
         self._given = dict(given or {})
         self._built: dict[Table, DataFrame] = {}
         self._shared: dict[Table, DataFrame] = {}
+        self._locks: dict[Table, threading.Lock] = {}
 
     @classmethod
     def preferring(cls, store: Store, data_dir: str, *tables: Table) -> "Catalog":
@@ -66,8 +68,9 @@ class Catalog:
         """Checkpoint a table that the job at hand is about to read several times."""
         if table.name in self._given:
             return self._given[table.name]
-        if table not in self._shared:
-            self._shared[table] = checkpoint(self.build(table))
+        with self._locks.setdefault(table, threading.Lock()):
+            if table not in self._shared:
+                self._shared[table] = checkpoint(self.build(table))
         return self._shared[table]
 
     def with_rows(self, table: Table | Landed, rows: DataFrame) -> "Catalog":

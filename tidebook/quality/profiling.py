@@ -1,5 +1,6 @@
 """Profiles of the landed tables: columns, unreadable dates, repeated keys and dangling ids."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,27 +36,32 @@ BUSINESS_KEYS = {
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, exact distinct values, nulls and blank text for every column of the named tables.
 
-    The cells are stacked and counted by value in one shuffle, however many columns there are.
+    The columns of one type are stacked and counted by value in one shuffle, however many there are.
     """
-    columns, stacked = [], []
+
+    def profile(table: str, columns: list[str]) -> DataFrame:
+        cells = tables[table].unpivot([], [f"`{name}`" for name in columns], "column_name", "value")
+        by_value = cells.groupBy("column_name", "value").count()
+        is_blank = F.trim("value") == "" if cells.dtypes[-1][1] == "string" else F.lit(False)
+        return by_value.groupBy(F.lit(table).alias("table_name"), "column_name").agg(
+            F.sum("count").alias("total_rows"),
+            F.count("value").alias("distinct_values"),
+            total("count", "bigint", where=F.isnull("value")).alias("null_rows"),
+            total("count", "bigint", where=is_blank).alias("empty_rows"),
+        )
+
+    alike = defaultdict(list)
     for table, rows in tables.items():
-        values = ", ".join(f"string(`{name}`)" for name in rows.columns)
-        cells = rows.selectExpr(f"posexplode(array({values}))")
-        stacked.append(cells.selectExpr(f"pos + {len(columns)} AS column_no", "col AS value"))
-        columns += [(len(columns) + offset, table, name) for offset, name in enumerate(rows.columns)]
-    counts = {
-        "total_rows": F.sum("count"),
-        "distinct_values": F.count("value"),
-        "null_rows": total("count", "bigint", where=F.isnull("value")),
-        "empty_rows": total("count", "bigint", where=F.trim("value") == ""),
-    }
-    by_value = union_all(stacked).groupBy("column_no", "value").count()
-    profiles = by_value.groupBy("column_no").agg(*(count.alias(name) for name, count in counts.items()))
-    names = literal_rows(profiles.sparkSession, columns, "column_no int, table_name string, column_name string")
+        for name, data_type in rows.dtypes:
+            alike[table, data_type].append(name)
+    profiles = union_all(profile(table, columns) for (table, _), columns in alike.items())
+    names = [(table, name) for table, rows in tables.items() for name in rows.columns]
+    # The join gives the columns of an empty table their rows too.
     return (
-        names.join(profiles, "column_no", "left")
-        .fillna(0, list(counts))
-        .select("table_name", "column_name", *counts, percent("null_rows", "total_rows").alias("null_pct"))
+        literal_rows(profiles.sparkSession, names, "table_name string, column_name string")
+        .join(profiles, ["table_name", "column_name"], "left")
+        .fillna(0)
+        .withColumn("null_pct", percent("null_rows", "total_rows"))
     )
 
 
@@ -97,8 +103,11 @@ def unparseable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business keys that occur more than once in the landed tables."""
+    tables = {table: table.read(spark, data_dir) for table in BUSINESS_KEYS}
+    # Client, day and adviser identify a snapshot, so its other columns need not be read to tell versions apart.
+    tables[CLIENT_SNAPSHOTS] = tables[CLIENT_SNAPSHOTS].select("client_id", "snap_date", "adviser_code")
     return union_all(
-        find_duplicates(table.read(spark, data_dir), key).select(F.lit(table.name).alias("table_name"), "*")
+        find_duplicates(tables[table], key).select(F.lit(table.name).alias("table_name"), "*")
         for table, key in BUSINESS_KEYS.items()
     )
 

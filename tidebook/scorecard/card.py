@@ -64,11 +64,14 @@ def build_scorecard(
         "indicator_code", "indicator_type", "is_inverted", "aggregation", "failure IS NOT NULL AS has_error"
     )
     measured = results.where("failure IS NULL").select("indicator_code", "adviser_code", "yyyymm", "realized")
+    # The catalogue bounds this map. One join with it both finds the target and requires that there is any.
+    by_indicator = F.map_from_entries(F.collect_list(F.struct("indicator_code", "target_value")))
+    monthly_targets = targets.groupBy("crm_id", "yyyymm").agg(by_indicator.alias("by_indicator"))
     due = (
         lookup(assigned_months(standing, closing_month), described, ["indicator_code"], "inner")
         .join(people.select("crm_id", "adviser_code"), "crm_id", "left")
-        .join(targets.select("crm_id", "yyyymm"), ["crm_id", "yyyymm"], "left_semi")
-        .join(targets.select(*CARD_KEY, "target_value"), list(CARD_KEY), "left")
+        .join(monthly_targets, ["crm_id", "yyyymm"])
+        .withColumn("target_value", F.try_element_at("by_indicator", "indicator_code"))
         .join(measured, ["indicator_code", "adviser_code", "yyyymm"], "left")
         .withColumn("realized", F.expr("coalesce(realized, IF(aggregation = 'COUNT' AND NOT has_error, 0, NULL))"))
     )

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ _FORBIDDEN = {
     "a function with side effects": r"\b(?:(?:try_)?reflect|java_method|identifier|raise_error|assert_true)\b",
 }
 _ANSI = "spark.sql.ansi.enabled"
-_ansi_switch = threading.Lock()
+_analysis_lock = threading.Lock()
 
 
 class FormulaError(ValueError):
@@ -116,15 +117,21 @@ def _is_balanced(code: str) -> bool:
 
 
 @contextmanager
-def _nulls_for_errors(spark: SparkSession) -> Iterator[None]:
-    """Expressions resolved in this block give null for a zero divisor or a bad cast, whenever they run."""
-    with _ansi_switch:
-        before = spark.conf.get(_ANSI)
+def _tolerant_analysis(spark: SparkSession) -> Iterator[None]:
+    """Expressions resolved in this block give null for a zero divisor or a bad cast, whenever they run.
+
+    Unresolvable ones are expected and recorded, so Spark is kept from logging a stack trace for each.
+    """
+    error_log = PySparkLogger.getLogger("SQLQueryContextLogger")
+    with _analysis_lock:
+        ansi, muted = spark.conf.get(_ANSI), error_log.disabled
         spark.conf.set(_ANSI, "false")
+        error_log.disabled = True
         try:
             yield
         finally:
-            spark.conf.set(_ANSI, before)
+            spark.conf.set(_ANSI, ansi)
+            error_log.disabled = muted
 
 
 def _one_pass(formulas: Mapping[str, Formula], sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -152,24 +159,37 @@ def _one_pass(formulas: Mapping[str, Formula], sources: Mapping[str, DataFrame])
     )
 
 
+def _working_pass(
+    formulas: Mapping[str, Formula], sources: Mapping[str, DataFrame], failures: dict[str, str]
+) -> list[DataFrame]:
+    """The pass over those formulas that Spark can resolve, if any. The others are added to `failures`."""
+    try:
+        return [_one_pass(formulas, sources)] if formulas else []
+    except AnalysisException as error:
+        if len(formulas) == 1:
+            failures.update(dict.fromkeys(formulas, str(error).strip().splitlines()[0]))
+            return []
+    working = {code: formula for code, formula in formulas.items() if _working_pass({code: formula}, sources, failures)}
+    return [_one_pass(working, sources)] if working else []
+
+
 def evaluate_formulas(indicators: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
     """`realized` per active indicator, adviser and month. A broken formula gives one row with its `failure`."""
     spark = indicators.sparkSession
     active = indicators.where("is_active").select("indicator_code", "formula", "aggregation").take(MAX_FORMULAS + 1)
     if len(active) > MAX_FORMULAS:
         raise ValueError(f"the catalogue has more than {MAX_FORMULAS} active indicators")
-    passes, failures = defaultdict(dict), []
-    with _nulls_for_errors(spark):
-        for code, text, aggregation in sorted(active, key=lambda row: row.indicator_code):
-            try:
-                formula = Formula.read(text, aggregation)
-                _one_pass({code: formula}, sources)
-            except (FormulaError, AnalysisException) as error:
-                failures.append((code, None, None, None, str(error).strip().splitlines()[0]))
-            else:
-                passes[formula.scan][code] = formula
-        results = [_one_pass(formulas, sources) for formulas in passes.values()]
-    return union_all([literal_rows(spark, failures, _RESULT), *results])
+    scans, failures = defaultdict(dict), {}
+    for code, text, aggregation in sorted(active, key=lambda row: row.indicator_code):
+        try:
+            formula = Formula.read(text, aggregation)
+            scans[formula.scan][code] = formula
+        except FormulaError as error:
+            failures[code] = str(error)
+    with _tolerant_analysis(spark):
+        passes = [result for formulas in scans.values() for result in _working_pass(formulas, sources, failures)]
+    failed = literal_rows(spark, [(code, None, None, None, reason) for code, reason in failures.items()], _RESULT)
+    return union_all([failed, *passes])
 
 
 def _evaluate_over(indicators: DataFrame, *sources: DataFrame) -> DataFrame:

@@ -12,6 +12,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run compiles a few thousand generated classes; the default cache keeps a hundred.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Without a stage number in their name, and with one class loader, equal classes are compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
 }
 

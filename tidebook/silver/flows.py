@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import total
-from tidebook.operators.asof import asof_join, values_as_of
+from tidebook.operators.asof import values_as_of
+from tidebook.operators.joins import lookup
 from tidebook.plans.catalog import Table
 from tidebook.plans.rebuild import Rebuild
-from tidebook.silver.clients import daily_snapshots
 from tidebook.sources.landed import ACCOUNT_MOVES, CLIENT_SNAPSHOTS, FLOW_LEDGER
 
 # A transfer this close to the sign-up date opens a new account.
@@ -22,6 +22,7 @@ IS_CASH_INFLOW = "direction = 1 AND amount > 0"
 IS_CASH_REDEMPTION = "direction = -1 AND amount < 0"
 
 _CENTS = "decimal(18,2)"
+_CLIENT_DAY = ("client_id", "flow_date")
 
 
 def _is_other_firm(code: str) -> Column:
@@ -33,8 +34,12 @@ def _completed_transfers(moves: DataFrame) -> DataFrame:
     return completed.selectExpr("client_id", "move_date AS flow_date", "adviser_code", "origin_code")
 
 
-def _wealth_series(snapshots: DataFrame) -> DataFrame:
-    return daily_snapshots(snapshots, "net_wealth").selectExpr("client_id", "snap_date AS flow_date", "net_wealth")
+def value_transfer_days(moves: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """For each client and day with a completed transfer: the sign-up date and the wealth around that day."""
+    series = snapshots.selectExpr("client_id", "snap_date AS flow_date", "adviser_code", "net_wealth", "signup_date")
+    found = values_as_of(_completed_transfers(moves), series, *_CLIENT_DAY, least_ever=["signup_date"])
+    wealth = (F.col(f"{when}.net_wealth").cast(_CENTS).alias(f"wealth_{when}") for when in ("first", "before", "after"))
+    return found.select(*_CLIENT_DAY, "signup_date", *wealth)
 
 
 def _combined(cash: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -60,41 +65,27 @@ def _combined(cash: DataFrame, transfers: DataFrame) -> DataFrame:
     return cash_rows.unionByName(transfer_rows)
 
 
-def build_gross_inflows(ledger: DataFrame, moves: DataFrame, snapshots: DataFrame) -> DataFrame:
+def build_gross_inflows(ledger: DataFrame, moves: DataFrame, valued_days: DataFrame) -> DataFrame:
     """One row per cash credit and per completed transfer that brought money in.
 
     A new account is worth its first snapshot. An older client arriving from another firm is worth the first
     snapshot from that day on. A move between our own advisers brings nothing.
     """
-    arrivals = _completed_transfers(moves).where(~_is_other_firm("adviser_code"))
-    openings = snapshots.groupBy("client_id").agg(
-        F.min("signup_date").alias("signup_date"),
-        F.min(F.struct("snap_date", "adviser_code", "net_wealth"))["net_wealth"].alias("first_wealth"),
-    )
-    valuations = values_as_of(arrivals, _wealth_series(snapshots), "client_id", "flow_date", "forward")
     is_new = F.abs(F.datediff("flow_date", "signup_date")) <= NEW_ACCOUNT_DAYS
     transfers = (
-        arrivals.join(valuations.join(openings, "client_id"), ["client_id", "flow_date"])
+        lookup(_completed_transfers(moves).where(~_is_other_firm("adviser_code")), valued_days, _CLIENT_DAY, "inner")
         .where(F.isnotnull("signup_date") & (is_new | _is_other_firm("origin_code")))
-        .withColumns(
-            {
-                "transfer_type": F.when(is_new, "nova conta").otherwise("transferencia de escritorio"),
-                "amount": F.when(is_new, F.col("first_wealth")).otherwise(F.col("net_wealth")).cast(_CENTS),
-            }
-        )
+        .withColumn("transfer_type", F.when(is_new, "nova conta").otherwise("transferencia de escritorio"))
+        .withColumn("amount", F.when(is_new, F.col("wealth_first")).otherwise(F.col("wealth_after")))
     )
     return _combined(ledger.where(IS_CASH_INFLOW), transfers.where("amount > 0"))
 
 
-def build_redemptions(ledger: DataFrame, moves: DataFrame, snapshots: DataFrame) -> DataFrame:
+def build_redemptions(ledger: DataFrame, moves: DataFrame, valued_days: DataFrame) -> DataFrame:
     """One row per cash debit and per client who left for another firm, valued at their last snapshot."""
     departures = _completed_transfers(moves).where(_is_other_firm("adviser_code") & ~_is_other_firm("origin_code"))
-    transfers = asof_join(departures, _wealth_series(snapshots), "client_id", "flow_date", "backward").withColumns(
-        {
-            "adviser_code": F.col("origin_code"),
-            "transfer_type": F.lit("saída"),
-            "amount": (-F.col("net_wealth")).cast(_CENTS),
-        }
+    transfers = lookup(departures, valued_days, _CLIENT_DAY, "inner").selectExpr(
+        *_CLIENT_DAY, "origin_code AS adviser_code", "'saída' AS transfer_type", "-wealth_before AS amount"
     )
     return _combined(ledger.where(IS_CASH_REDEMPTION), transfers.where("amount < 0"))
 
@@ -106,7 +97,8 @@ def total_by_origin(flows: DataFrame) -> DataFrame:
     )
 
 
-_INPUTS = (FLOW_LEDGER, ACCOUNT_MOVES, CLIENT_SNAPSHOTS)
+TRANSFER_DAYS = Table("transfer_days", value_transfer_days, (ACCOUNT_MOVES, CLIENT_SNAPSHOTS), shared=True)
+_INPUTS = (FLOW_LEDGER, ACCOUNT_MOVES, TRANSFER_DAYS)
 GROSS_INFLOWS = Table("gross_inflows", build_gross_inflows, _INPUTS)
 REDEMPTIONS = Table("redemptions", build_redemptions, _INPUTS)
 GROSS_INFLOWS_JOB = Rebuild(GROSS_INFLOWS, reports=(Table("inflow_origins", total_by_origin, (GROSS_INFLOWS,)),))
