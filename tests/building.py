@@ -1,21 +1,26 @@
 """Build small inputs. All names, ids and amounts in the tests are made up."""
 
+import itertools
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidebook.sources import landed
 from tidebook.sources.landed import DROP_FILES, Landed
+from tidebook.sources.store import Draft
 
 LANDED_TABLES = [table for table in vars(landed).values() if isinstance(table, Landed)]
 LOADED_AT = "2025-01-01 00:00:00"
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def _typed(value, kind: pa.DataType):
@@ -37,7 +42,9 @@ def _typed(value, kind: pa.DataType):
 def arrow_table(schema: str | Landed, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows are tuples, or dicts of the columns that matter. Dates, times and decimals may be plain text."""
     fields = to_arrow_schema(StructType.fromDDL(getattr(schema, "schema", schema)))
-    named = ({"loaded_at": LOADED_AT, **row} if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows)
+    named = (
+        {"loaded_at": LOADED_AT, **row} if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows
+    )
     return pa.Table.from_pylist([{f.name: _typed(row.get(f.name), f.type) for f in fields} for row in named], fields)
 
 
@@ -72,7 +79,9 @@ def values(rows: DataFrame, *columns: str) -> list:
 
     selected = rows.select(*columns) if columns else rows
     found = [tuple(map(plain, row)) for row in selected.collect()]
-    found.sort(key=lambda row: [(value is not None, value if not isinstance(value, list) else str(value)) for value in row])
+    found.sort(
+        key=lambda row: [(value is not None, value if not isinstance(value, list) else str(value)) for value in row]
+    )
     return [row[0] for row in found] if len(selected.columns) == 1 else found
 
 
@@ -87,3 +96,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+class Crash(RuntimeError):
+    """A stop in the middle of a job, brought about by a test."""
+
+
+@contextmanager
+def crashing_on(table: str, after_writes: int = 0) -> Iterator[None]:
+    """Expect the block to stop when it has written `table` that many times before, with the data on disk."""
+    write, seen = Draft._write, itertools.count()
+
+    def write_then_crash(draft, name, *args):
+        written = write(draft, name, *args)
+        if name == table and next(seen) >= after_writes:
+            raise Crash(name)
+        return written
+
+    with mock.patch.object(Draft, "_write", write_then_crash), pytest.raises(Exception, match=table):
+        yield

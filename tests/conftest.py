@@ -6,10 +6,13 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.building import session_settings
+from tests.building import NO_BROADCAST, session_settings
 from tidebook.session import build_session
 from tidebook.sources.store import Store
 
+# The tests plan much and compute little, which the quick compiler suits best.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -18,8 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tests plan much and compute little, which the quick compiler suits best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.ui.enabled": "false",
@@ -56,5 +58,5 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
     """Plan as on large data, where no side of a join is small."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NO_BROADCAST):
         yield

@@ -1,9 +1,15 @@
-"""Every job whose result SQL can state gives exactly the rows of its statement."""
+"""Every job whose result SQL can state gives exactly the rows of its statement.
+
+On small data a job spends its time planning, not computing, so the selected jobs run several at a time.
+"""
+
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward import write_awkward_copy
-from tests.building import write_landed
+from tests.building import NO_BROADCAST, session_settings, write_landed
 from tests.comparison import assert_matches_statement
 from tidebook.jobs import all_jobs
 from tidebook.plans.statements import statement, statement_names
@@ -20,9 +26,33 @@ ESTIMATING_JOBS = {
 }
 
 
+def for_selected_jobs(request, check: Callable[[str], None]) -> dict[str, Future]:
+    """The finished outcome of `check` for the job of every selected test that uses the requesting fixture."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+def comparison_over(spark, data_dir: str) -> Callable[[str], None]:
+    return lambda name: assert_matches_statement(all_jobs()[name](spark, data_dir), statement(name), data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(request, spark, tiny_data, tmp_path_factory):
+    data_dir = write_awkward_copy(tiny_data, tmp_path_factory.mktemp("awkward"), seed=1)
+    return for_selected_jobs(request, comparison_over(spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def without_broadcasts(request, spark, small_data):
+    with session_settings(spark, NO_BROADCAST):
+        return for_selected_jobs(request, comparison_over(spark, small_data))
+
+
 @pytest.fixture(scope="module")
-def awkward_data(tiny_data, tmp_path_factory) -> str:
-    return write_awkward_copy(tiny_data, tmp_path_factory.mktemp("awkward"), seed=1)
+def on_empty_tables(request, spark, tmp_path_factory):
+    data_dir = write_landed(tmp_path_factory.mktemp("empty"))
+    return for_selected_jobs(request, lambda name: all_jobs()[name](spark, data_dir).collect())
 
 
 def test_only_estimates_lack_a_statement():
@@ -30,17 +60,17 @@ def test_only_estimates_lack_a_statement():
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_on_awkward_data(spark, awkward_data, name):
-    assert_matches_statement(all_jobs()[name](spark, awkward_data), statement(name), awkward_data)
+def test_job_matches_its_statement_on_awkward_data(on_awkward_data, name):
+    on_awkward_data[name].result()
 
 
 @pytest.mark.sweep
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_with_shuffled_and_salted_joins(spark, no_broadcast, small_data, name):
-    assert_matches_statement(all_jobs()[name](spark, small_data), statement(name), small_data)
+def test_job_matches_its_statement_with_shuffled_and_salted_joins(without_broadcasts, name):
+    without_broadcasts[name].result()
 
 
 @pytest.mark.sweep
 @pytest.mark.parametrize("name", sorted(all_jobs()))
-def test_job_runs_on_empty_tables(spark, tmp_path, name):
-    all_jobs()[name](spark, write_landed(tmp_path)).collect()
+def test_job_runs_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

@@ -83,7 +83,8 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run any job by name, and store what it gives as the table `<job>_result`."""
     job = all_jobs()[args.job]
-    result = job(spark, args.data, args.out) if "out_dir" in inspect.signature(job).parameters else job(spark, args.data)
+    stores_tables = "out_dir" in inspect.signature(job).parameters
+    result = job(spark, args.data, out_dir=args.out) if stores_tables else job(spark, args.data)
     with Store(spark, args.out).publishing() as draft:
         draft.replace(f"{args.job}_result", result).show(SHOWN_ROWS, truncate=40)
     return 0

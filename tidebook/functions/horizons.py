@@ -40,15 +40,19 @@ def moving_mean(value: Column | str, window: WindowSpec) -> Column:
     return ratio(F.sum(value).over(window), F.count(value).over(window))
 
 
+def _growth(rate: Column | str) -> Column:
+    return F.product(or_zero(rate) + 1)
+
+
 def compounded(rate: Column | str, window: WindowSpec) -> Column:
     """Compound the rates in the window, null as 0. A product, so losses of 100% and more count too."""
-    return F.product(or_zero(rate) + 1).over(window) - 1
+    return _growth(rate).over(window) - 1
 
 
 def compounded_last(rate: Column | str, entity: Entity, rows: Column, at_most: int) -> Column:
     """Compound an entity's last `rows` rates, where `rows` varies by row between 1 and `at_most`."""
-    choices = [compounded(rate, last_rows(entity, length)) for length in range(1, at_most + 1)]
-    return F.element_at(F.array(*choices), rows)
+    growth, history = _growth(rate), Window.partitionBy(*entity).orderBy("yyyymm")
+    return F.element_at(F.array(*(growth.over(history.rowsBetween(-back, 0)) for back in range(at_most))), rows) - 1
 
 
 def stack_horizons(figures: Mapping[str, Mapping[str, Column]]) -> Column:

@@ -140,7 +140,7 @@ ASSIGNMENT_HISTORY = Table(
     key=(*PAIR, "quarter", "loaded_at"),
 )
 STANDING_ASSIGNMENTS = Table(
-    "standing_assignments", build_standing_assignments, (ASSIGNMENT_HISTORY,), key=(*PAIR, "quarter")
+    "standing_assignments", build_standing_assignments, (ASSIGNMENT_HISTORY,), key=(*PAIR, "quarter"), shared=True
 )
 ASSIGNMENT_SHEET_JOB = Sheet(
     "assignments",

@@ -84,11 +84,11 @@ class Sheet:
         due = _new_loads(catalog.share(self.validated), applied)
         status = F.when(F.size("errors") > 0, "failed").otherwise("processed")
         marks = due.select(F.lit(self.name).alias("sheet"), "row_id", "loaded_at", status.alias("status"))
-        table = self.trusted.table
+        table, due_only = self.trusted.table, catalog.with_rows(self.validated, due)
         with store.publishing() as draft:
             side_by_side(
                 store.spark,
-                partial(self.trusted.stage, catalog.with_rows(self.validated, due), draft, stored=store.find(table.name)),
+                partial(self.trusted.stage, due_only, draft, stored=store.find(table.name)),
                 partial(draft.append, ROW_STATUS, marks),
                 partial(draft.append, GOAL_AUDIT, self.audit(due)),
             )

@@ -1,6 +1,7 @@
 """Checks on the goal sheets as loaded, and on the consistency of the trusted goal tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tidebook.goals.targets import TARGET_ROWS, TARGET_SERIES, TARGETS, TYPED_TA
 from tidebook.operators.joins import lookup
 from tidebook.operators.stacking import union_all
 from tidebook.plans.catalog import Catalog, Table, load
+from tidebook.plans.concurrency import side_by_side
 from tidebook.plans.rebuild import Rebuild
 from tidebook.sources.store import Store
 
@@ -122,8 +124,7 @@ def goal_validation(
     """Check the trusted goal tables, those in `out_dir` if it has them, and store the findings with a summary."""
     store = Store(spark, out_dir)
     catalog = Catalog.preferring(store, data_dir, INDICATOR_DIM, ASSIGNMENT_HISTORY, TARGETS)
-    for table in (STANDING_ASSIGNMENTS, TARGETS):
-        catalog.share(table)
+    side_by_side(spark, *(partial(catalog.share, table) for table in (STANDING_ASSIGNMENTS, TARGETS)))
     with store.publishing() as draft:
         return GOAL_FINDINGS_JOB.stage(catalog, draft, quarter=quarter, month=month, crm_id=crm_id)
 

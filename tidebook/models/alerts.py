@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import MONEY, band, or_zero
@@ -51,11 +51,22 @@ def with_experience(table: DataFrame, returns: DataFrame, surveys: DataFrame, kn
     return joined.select(*table.columns, return_3m.alias("return_3m"), is_detractor.alias("is_detractor"))
 
 
+def _expected_day(as_of: date) -> Column:
+    """The day that continues the client's own rhythm of debits, within the coming quarter."""
+    days_ahead = F.ceil(365 / (F.col("debits_12m") + 1)) - or_zero(F.datediff(F.lit(as_of), "last_debit"))
+    return F.date_add(F.lit(as_of), F.least(F.greatest(days_ahead, F.lit(1)), F.lit(QUARTER_DAYS)).cast("int"))
+
+
+def _current_advisers(snapshots: DataFrame, as_of: date) -> DataFrame:
+    this_month = snapshots.where(F.col("snap_date").between(as_of.replace(day=1), as_of))
+    listed = this_month.select("client_id", "snap_date", "adviser_code")
+    return first_per_key(listed, ["client_id"], [-F.unix_date("snap_date"), "adviser_code"])
+
+
 def raise_alerts(table: DataFrame, snapshots: DataFrame, as_of: date, min_risk: float) -> DataFrame:
     """One alert per client with wealth and at least `min_risk`, placed by money at risk.
 
-    The amount is learned from past net withdrawals and capped at the client's wealth. The date continues the
-    client's own rhythm of debits, within the coming quarter.
+    The amount is learned from past net withdrawals and capped at the client's wealth.
     """
     known_before = as_of + timedelta(days=1)
     table, withdrawn = checkpoint(table), F.least(F.expr(NEXT_QUARTER_NET), F.lit(0))
@@ -64,19 +75,15 @@ def raise_alerts(table: DataFrame, snapshots: DataFrame, as_of: date, min_risk:
         partial(fit_risk, table, _FEATURES, known_before),
         partial(fit_size, table.where(is_settled(3, known_before)), _FEATURES, withdrawn),
     )
-    at_risk = score_risk(table, _FEATURES, known_before, risk_model).where((F.col("risk") >= min_risk) & (F.col("wealth") > 0))
-    this_month = snapshots.where(F.col("snap_date").between(as_of.replace(day=1), as_of))
-    advisers = first_per_key(
-        this_month.select("client_id", "snap_date", "adviser_code"), ["client_id"], [-F.unix_date("snap_date")]
-    )
-    days_to_next = F.ceil(365 / (F.col("debits_12m") + 1)) - or_zero(F.datediff(F.lit(as_of), "last_debit"))
+    scored = score_risk(table.where("wealth > 0"), _FEATURES, known_before, risk_model)
+    at_risk = with_size(scored.where(F.col("risk") >= min_risk), _FEATURES, size_model)
     amount = F.least("size", "wealth").cast(MONEY)
-    alerts = with_size(at_risk, _FEATURES, size_model).join(advisers, "client_id").select(
+    alerts = at_risk.join(_current_advisers(snapshots, as_of), "client_id").select(
         F.lit(as_of).alias("as_of"),
         "client_id",
         "adviser_code",
         "risk",
-        F.date_add(F.lit(as_of), F.least(F.greatest(days_to_next, F.lit(1)), F.lit(QUARTER_DAYS)).cast("int")).alias("expected_on"),
+        _expected_day(as_of).alias("expected_on"),
         amount.alias("expected_amount"),
         (F.col("risk") * amount).cast(MONEY).alias("amount_at_risk"),
         F.array_compact(F.array(*(F.when(F.expr(test), name) for name, test in _SIGNALS.items()))).alias("signals"),
@@ -89,7 +96,9 @@ def redemption_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = None, min_risk: float = 0.5
 ) -> DataFrame:
     """Raise and store the alerts for the quarter after `as_of`, by default the latest extract day."""
-    ledger, snapshots, returns, surveys = load(spark, data_dir, FLOW_LEDGER, CLIENT_SNAPSHOTS, MONTHLY_RETURNS, SURVEY_FACT)
+    ledger, snapshots, returns, surveys = load(
+        spark, data_dir, FLOW_LEDGER, CLIENT_SNAPSHOTS, MONTHLY_RETURNS, SURVEY_FACT
+    )
     as_of = as_of or snapshots.agg(F.max("snap_date")).first()[0] or date.today()
     known_before = as_of + timedelta(days=1)
     table = with_experience(build_features(ledger, snapshots, known_before), returns, surveys, known_before)

@@ -6,7 +6,7 @@ cry wolf over a badly set target. This learns each series' own level and spread
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import or_zero, ratio
@@ -21,41 +21,64 @@ from tidebook.sources.scratch import checkpoint
 OUTLIER_SCORE = 3.5
 # A series' own spread is blended with this many months' worth of its indicator's spread.
 PRIOR_MONTHS = 4
-# A month's common movement is damped as if this many more people had shown none.
-PRIOR_PEOPLE = 10
+# With fewer people than this, a month has no common movement to speak of.
+MIN_PEERS = 10
 
 # The standard deviation of a normal distribution per unit of mean absolute deviation.
 _SIGMA = math.sqrt(math.pi / 2)
 
 
+def _with_spreads(deviations: DataFrame) -> DataFrame:
+    """Add the `spread` of each series' `deviation`, and the `spread_of_others` that leaves the row itself out."""
+    series, size = Window.partitionBy(*PAIR), F.abs("deviation")
+    summed = checkpoint(
+        deviations.withColumns({"summed": F.sum(size).over(series), "months": F.count("*").over(series)})
+    )
+    pooled = summed.groupBy("indicator_code").agg(F.avg(size).alias("pooled"))
+    blended, months = F.col("summed") + PRIOR_MONTHS * F.col("pooled"), F.col("months") + PRIOR_MONTHS
+    return lookup(summed, pooled, ["indicator_code"]).select(
+        *deviations.columns,
+        "months",
+        (_SIGMA * blended / months).alias("spread"),
+        (_SIGMA * (blended - size) / (months - 1)).alias("spread_of_others"),
+    )
+
+
+def _without_common_movement(deviations: DataFrame) -> DataFrame:
+    """Take off each `deviation` the median movement of everybody that month, in units of the series' spread."""
+    scaled = _with_spreads(deviations)
+    common = scaled.groupBy("indicator_code", "yyyymm").agg(
+        F.when(F.count("*") >= MIN_PEERS, F.percentile_approx(ratio("deviation", "spread"), 0.5)).alias("common")
+    )
+    own = F.col("deviation") - or_zero("common") * F.col("spread")
+    return lookup(scaled, common, ["indicator_code", "yyyymm"]).withColumn("deviation", own).select(deviations.columns)
+
+
+def _normal_score() -> Column:
+    """The deviation as a standard normal score.
+
+    A level and a spread learned from a few months are uncertain themselves, so the plain ratio has the heavy
+    tails of Student's t and would flag short series too often. This converts it (Wallace, 1959).
+    """
+    months = F.col("months")
+    t = or_zero(ratio("deviation", F.col("spread_of_others") * F.sqrt(1 + math.pi / 2 / months)))
+    freedom = months + PRIOR_MONTHS - 2
+    return F.signum(t) * F.sqrt((freedom - 0.5) * F.log1p(t * t / freedom))
+
+
 def score_results(card: DataFrame, outlier_score: float = OUTLIER_SCORE) -> DataFrame:
     """Every result with its `usual` level and an `anomaly_score`, in standard deviations.
 
-    The level is the median of the person's series. The spread leaves the result itself out, so that an
-    outlier cannot hide itself. What moved everybody that month, such as a market fall, is taken off.
+    The level is the median of the person's series. What moved everybody that month, such as a market fall,
+    is taken off. The rest is measured against the series' other months, so an outlier cannot hide itself.
     """
-    series = Window.partitionBy(*PAIR)
     results = card.where("realized IS NOT NULL").select(*CARD_KEY, "realized", "achievement")
-    deviations = checkpoint(
-        results.withColumn("usual", F.median(F.col("realized").cast("double")).over(series))
-        .withColumn("deviation", F.col("realized") - F.col("usual"))
-        .withColumn("others_deviation", F.sum(F.abs("deviation")).over(series) - F.abs("deviation"))
-        .withColumn("others", F.count("*").over(series) - 1)
-    )
-    pooled = deviations.groupBy("indicator_code").agg(F.avg(F.abs("deviation")).alias("pooled_deviation"))
-    spread = (F.col("others_deviation") + PRIOR_MONTHS * F.col("pooled_deviation")) / (F.col("others") + PRIOR_MONTHS)
-    standardised = lookup(deviations, pooled, ["indicator_code"]).withColumn(
-        "z", or_zero(ratio("deviation", _SIGMA * spread))
-    )
-    clipped = F.greatest(F.least("z", F.lit(outlier_score)), F.lit(-outlier_score))
-    common = standardised.groupBy("indicator_code", "yyyymm").agg(
-        (F.sum(clipped) / (F.count("*") + PRIOR_PEOPLE)).alias("common_z")
-    )
-    score = F.round(F.col("z") - F.col("common_z"), 4)
+    levelled = results.withColumn("usual", F.median(F.col("realized").cast("double")).over(Window.partitionBy(*PAIR)))
+    deviations = _without_common_movement(levelled.withColumn("deviation", F.col("realized") - F.col("usual")))
+    score = F.round(_normal_score(), 4)
     is_anomaly = F.abs(score) > outlier_score
-    return lookup(standardised, common, ["indicator_code", "yyyymm"]).select(
-        *results.columns,
-        "usual",
+    return _with_spreads(deviations).select(
+        *levelled.columns,
         score.alias("anomaly_score"),
         is_anomaly.alias("is_anomaly"),
         (is_anomaly & F.expr(f"({IS_IMPLAUSIBLE}) IS NOT TRUE")).alias("missed_by_limits"),

@@ -53,15 +53,23 @@ def build_features(ledger: DataFrame, snapshots: DataFrame, known_before: date)
     """
     history = Window.partitionBy("client_id").orderBy("month_no")
     spans = {"3m": history.rangeBetween(-2, 0), "12m": history.rangeBetween(-11, 0), "ever": history}
-    sums = {f"{name}_{span}": F.sum(name).over(frame) for span, frame in spans.items() for name in ("debits", "credits")}
-    outcomes = {f"net_{ahead}": or_zero(F.sum("net").over(history.rangeBetween(ahead, ahead))) for ahead in MONTHS_AHEAD}
+    sums = {
+        f"{name}_{span}": F.sum(name).over(frame) for span, frame in spans.items() for name in ("debits", "credits")
+    }
+    outcomes = {
+        f"net_{ahead}": or_zero(F.sum("net").over(history.rangeBetween(ahead, ahead))) for ahead in MONTHS_AHEAD
+    }
     others = {
         "usual_log_size": F.avg(F.log(F.abs("net"))).over(history),
         "wealth_before": F.avg("wealth").over(history.rangeBetween(-3, -1)),
         "last_debit": F.max("last_debit").over(history),
     }
     monthly = _client_months(ledger, snapshots, known_before).withColumns(
-        {"month_no": month_index("yyyymm"), "net": F.col("net").cast("double"), "wealth": F.col("wealth").cast("double")}
+        {
+            "month_no": month_index("yyyymm"),
+            "net": F.col("net").cast("double"),
+            "wealth": F.col("wealth").cast("double"),
+        }
     )
     return (
         monthly.withColumns(sums | outcomes | others)

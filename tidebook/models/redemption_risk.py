@@ -40,7 +40,9 @@ def with_outcome(scored: DataFrame, ledger: DataFrame, quarter_start: date) -> D
     """Each client's risk beside whether they really `withdrew` in the three months from `quarter_start`."""
     in_quarter = (F.col("flow_date") >= quarter_start) & (F.col("flow_date") < F.add_months(F.lit(quarter_start), 3))
     nets = cash_movements(ledger).where(in_quarter).groupBy("client_id").agg(F.sum("amount").alias("net"))
-    return scored.join(nets, "client_id", "left").selectExpr("client_id", "risk", "coalesce(net < 0, false) AS withdrew")
+    return scored.join(nets, "client_id", "left").selectExpr(
+        "client_id", "risk", "coalesce(net < 0, false) AS withdrew"
+    )
 
 
 def measure_quality(outcomes: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.plans.concurrency import side_by_side
 from tidebook.sources.landed import Landed
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Store
@@ -26,8 +28,7 @@ class Table:
 
     def upstream(self) -> set[str]:
         """The names of all tables that this one builds on, directly or not."""
-        further = (table.upstream() for table in self.inputs if isinstance(table, Table))
-        return {table.name for table in self.inputs}.union(*further)
+        return {name for table in self.inputs for name in (table.name, *table.upstream())}
 
 
 class Catalog:
@@ -40,9 +41,9 @@ class Catalog:
         self.spark = spark
         self.data_dir = data_dir
         self._given = dict(given or {})
-        self._built: dict[Table, DataFrame] = {}
+        self._built: dict[Table | Landed, DataFrame] = {}
         self._shared: dict[Table, DataFrame] = {}
-        self._locks: dict[Table, threading.Lock] = {}
+        self._locks: dict[Table | Landed, threading.Lock] = {}
 
     @classmethod
     def preferring(cls, store: Store, data_dir: str, *tables: Table) -> "Catalog":
@@ -50,28 +51,32 @@ class Catalog:
         return cls(store.spark, data_dir, {t.name: store.read(t.name) for t in tables if t.name in store})
 
     def __getitem__(self, table: Table | Landed) -> DataFrame:
-        if table.name in self._given:
-            return self._given[table.name]
         if isinstance(table, Landed):
-            return self._given.setdefault(table.name, table.read(self.spark, self.data_dir))
+            return self._once(self._built, table, partial(table.read, self.spark, self.data_dir))
         if table.shared or table in self._shared:
             return self.share(table)
-        if table not in self._built:
-            self._built[table] = self.build(table)
-        return self._built[table]
+        return self._once(self._built, table, partial(self.build, table))
+
+    def get_all(self, *tables: Table | Landed) -> list[DataFrame]:
+        """Several tables at once, so that the checkpoints behind them are computed side by side."""
+        side_by_side(self.spark, *(partial(self.__getitem__, table) for table in tables if isinstance(table, Table)))
+        return [self[table] for table in tables]
 
     def build(self, table: Table, **options) -> DataFrame:
         """Compute a table anew from its inputs; `options` go to its build function."""
-        return table.build(*(self[source] for source in table.inputs), **options)
+        return table.build(*self.get_all(*table.inputs), **options)
 
     def share(self, table: Table) -> DataFrame:
         """Checkpoint a table that the job at hand is about to read several times."""
+        return self._once(self._shared, table, lambda: checkpoint(self.build(table)))
+
+    def _once(self, known: dict, table: Table | Landed, make: Callable[[], DataFrame]) -> DataFrame:
         if table.name in self._given:
             return self._given[table.name]
         with self._locks.setdefault(table, threading.Lock()):
-            if table not in self._shared:
-                self._shared[table] = checkpoint(self.build(table))
-        return self._shared[table]
+            if table not in known:
+                known[table] = make()
+        return known[table]
 
     def with_rows(self, table: Table | Landed, rows: DataFrame) -> "Catalog":
         """A catalog in which `table` holds `rows`. It keeps whatever was built here without that table."""
@@ -83,5 +88,4 @@ class Catalog:
 
 def load(spark: SparkSession, data_dir: str, *tables: Table | Landed) -> list[DataFrame]:
     """The DataFrames of several tables, sharing whatever they have in common."""
-    catalog = Catalog(spark, data_dir)
-    return [catalog[table] for table in tables]
+    return Catalog(spark, data_dir).get_all(*tables)

@@ -11,7 +11,9 @@ MAX_CONCURRENT_ACTIONS = 8
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """The results of all actions, in order. A failure is raised once every action has ended."""
-    in_callers_job_group = inheritable_thread_target(spark)
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        pending = [pool.submit(in_callers_job_group(action)) for action in actions]
+        # Each thread gets its own copy of the caller's job group and tags.
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [result.result() for result in pending]

@@ -128,6 +128,8 @@ def dangling_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         (ORG_UNITS.name, memberships(units), "crm_id", people.select("crm_id")),
     ]
     return union_all(
-        count_dangling(rows, column, ids).select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "*")
+        count_dangling(rows, column, ids).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "*"
+        )
         for name, rows, column, ids in links
     )

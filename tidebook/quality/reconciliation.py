@@ -32,7 +32,9 @@ _CLIENTS_ADD_UP = "clients_only_in + clients_both = clients_in AND clients_only_
 def mark_synced(sheet: str, landed: DataFrame, trusted: DataFrame) -> DataFrame:
     """Each person and indicator that a sheet names, and whether it `is_synced` to the trusted table."""
     pairs = landed.selectExpr(*PAIR, "false AS is_trusted").union(trusted.selectExpr(*PAIR, "true")).dropna()
-    marked = pairs.groupBy(*PAIR).agg(F.expr("any(is_trusted) AS is_synced"), F.expr("any(NOT is_trusted) AS is_landed"))
+    marked = pairs.groupBy(*PAIR).agg(
+        F.expr("any(is_trusted) AS is_synced"), F.expr("any(NOT is_trusted) AS is_landed")
+    )
     return marked.where("is_landed").select(F.lit(sheet).alias("sheet"), *PAIR, "is_synced")
 
 
@@ -54,7 +56,9 @@ def reconcile_flows(calendar: DataFrame, facts: DataFrame, by_adviser: DataFrame
     """
     sides = {
         "fact": facts.selectExpr("flow_date AS day", "total_amount AS net", "true AS adds_up"),
-        "adviser": by_adviser.selectExpr("as_of AS day", "net_flow AS net", f"{_NET_ADDS_UP} AND {_CLIENTS_ADD_UP} AS adds_up"),
+        "adviser": by_adviser.selectExpr(
+            "as_of AS day", "net_flow AS net", f"{_NET_ADDS_UP} AND {_CLIENTS_ADD_UP} AS adds_up"
+        ),
         "client": by_client.selectExpr("as_of AS day", "net_flow AS net", f"{_NET_ADDS_UP} AS adds_up"),
     }
     months = calendar.select("yyyymm").distinct()
@@ -108,7 +112,7 @@ def flow_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None
     fact_tables, reporting_tables = (GROSS_INFLOWS, REDEMPTIONS), (NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT)
     catalog = Catalog.preferring(Store(spark, out_dir), data_dir, CALENDAR, *fact_tables, *reporting_tables)
     inflows, redemptions = side_by_side(spark, *(partial(catalog.share, table) for table in fact_tables))
-    by_adviser, by_client = (catalog[table] for table in reporting_tables)
+    by_adviser, by_client = catalog.get_all(*reporting_tables)
     months = checkpoint(reconcile_flows(catalog[CALENDAR], inflows.unionByName(redemptions), by_adviser, by_client))
     require_none(months.where("broken_rows > 0"), "net flow rows do not add up")
     return months.drop("broken_rows")

@@ -12,6 +12,12 @@ from tidebook.sources.landed import CLIENT_SNAPSHOTS
 # 2**14 registers: a standard error of about 0.8% in a sketch of 16 KiB at most.
 SKETCH_PRECISION = 14
 
+# When the sketch of the month `seen_in` counts towards the figure of a month that many `months_later`.
+_SKETCH_SPANS = {
+    "clients_month": "months_later = 0",
+    "clients_ytd": "seen_in % 100 + months_later <= 12",
+    "clients_12m": "months_later < 12",
+}
 _SHARE_BAND = """
     CASE WHEN sow_fraction = 0 THEN '0%' WHEN sow_fraction <= 0.25 THEN '1-25%'
          WHEN sow_fraction <= 0.5 THEN '26-50%' WHEN sow_fraction <= 0.75 THEN '51-75%'
@@ -62,12 +68,14 @@ def estimate_active_clients(snapshots: DataFrame) -> DataFrame:
         F.hll_sketch_agg("client_id", SKETCH_PRECISION).alias("sketch")
     )
     spread = sketches.withColumn("months_later", F.explode(F.sequence(F.lit(0), F.lit(11))))
-    spans = {"clients_month": "months_later = 0", "clients_ytd": "seen_in % 100 + months_later <= 12", "clients_12m": "true"}
     estimates = spread.groupBy("segment", month_index("seen_in") + F.col("months_later")).agg(
         F.expr("max(seen_in) FILTER (WHERE months_later = 0) AS yyyymm"),
-        *(F.expr(f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE {span})) AS {name}") for name, span in spans.items()),
+        *(
+            F.expr(f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE {span})) AS {name}")
+            for name, span in _SKETCH_SPANS.items()
+        ),
     )
-    return estimates.where("yyyymm IS NOT NULL").select("segment", "yyyymm", *spans)
+    return estimates.where("yyyymm IS NOT NULL").select("segment", "yyyymm", *_SKETCH_SPANS)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ def largest_clients(snapshots: DataFrame, places: int = 100) -> DataFrame:
 
 def break_down_register(current_register: DataFrame) -> DataFrame:
     """Declared wealth by adviser, segment and fee model. Advisers count only clients who declare some."""
-    labelled = current_register.unpivot("declared_total", ["adviser_code", "segment", "fee_based"], "dimension", "value")
+    labelled = current_register.unpivot(
+        "declared_total", ["adviser_code", "segment", "fee_based"], "dimension", "value"
+    )
     label = F.expr("coalesce(lower(trim(value)), '') AS label")
     return labelled.where("dimension <> 'adviser_code' OR declared_total > 0").groupBy("dimension", label).agg(
         F.count("*").alias("clients"),

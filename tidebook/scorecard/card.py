@@ -47,9 +47,15 @@ def assigned_months(standing: DataFrame, closing_month: int = CLOSING_MONTH) ->
     )
 
 
+def build_monthly_targets(targets: DataFrame) -> DataFrame:
+    """Each person's targets of a month as a map `by_indicator`, which the catalogue bounds."""
+    by_indicator = F.map_from_entries(F.collect_list(F.struct("indicator_code", "target_value")))
+    return targets.groupBy("crm_id", "yyyymm").agg(by_indicator.alias("by_indicator"))
+
+
 def build_scorecard(
     standing: DataFrame,
-    targets: DataFrame,
+    monthly_targets: DataFrame,
     results: DataFrame,
     indicators: DataFrame,
     people: DataFrame,
@@ -64,9 +70,6 @@ def build_scorecard(
         "indicator_code", "indicator_type", "is_inverted", "aggregation", "failure IS NOT NULL AS has_error"
     )
     measured = results.where("failure IS NULL").select("indicator_code", "adviser_code", "yyyymm", "realized")
-    # The catalogue bounds this map. One join with it both finds the target and requires that there is any.
-    by_indicator = F.map_from_entries(F.collect_list(F.struct("indicator_code", "target_value")))
-    monthly_targets = targets.groupBy("crm_id", "yyyymm").agg(by_indicator.alias("by_indicator"))
     due = (
         lookup(assigned_months(standing, closing_month), described, ["indicator_code"], "inner")
         .join(people.select("crm_id", "adviser_code"), "crm_id", "left")
@@ -88,8 +91,12 @@ def build_scorecard(
     )
 
 
+MONTHLY_TARGETS = Table("monthly_targets", build_monthly_targets, (TARGETS,), key=("crm_id", "yyyymm"))
 SCORECARD = Table(
-    "scorecard", build_scorecard, (STANDING_ASSIGNMENTS, TARGETS, FORMULA_RESULTS, INDICATOR_DIM, PEOPLE), key=CARD_KEY
+    "scorecard",
+    build_scorecard,
+    (STANDING_ASSIGNMENTS, MONTHLY_TARGETS, FORMULA_RESULTS, INDICATOR_DIM, PEOPLE),
+    key=CARD_KEY,
 )
 
 

@@ -1,11 +1,10 @@
 """Evaluate the catalogue's formulas, `expression FROM source [WHERE condition]`, per adviser and month.
 
-Spark parses and runs the expressions. A formula is never executed as a statement: its two parts become
-column expressions over one allowed source, so it can read nothing else and change nothing.
+Spark parses and runs the expressions. They are typed by hand, so they are resolved in a session of their own
+that knows only the allowed sources, and anything that could reach beyond a source is refused first.
 """
 
 import re
-import threading
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -17,7 +16,6 @@ from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.functions.periods import yyyymm
 from tidebook.goals.indicators import INDICATOR_DIM
 from tidebook.operators.stacking import literal_rows, union_all
 from tidebook.plans.catalog import Catalog, Table
@@ -45,8 +43,13 @@ _FORBIDDEN = {
     "a window function": r"\bover\b",
     "a function with side effects": r"\b(?:(?:try_)?reflect|java_method|identifier|raise_error|assert_true)\b",
 }
-_ANSI = "spark.sql.ansi.enabled"
-_analysis_lock = threading.Lock()
+_SANDBOX_SETTINGS = {
+    # A zero divisor or a bad cast gives null instead of stopping every other formula.
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.variable.substitute": "false",
+}
+_ALL_ROWS = "true"
 
 
 class FormulaError(ValueError):
@@ -69,8 +72,6 @@ class Formula:
             raise FormulaError("there is no formula")
         if aggregation not in AGGREGATIONS:
             raise FormulaError(f"unknown aggregation {aggregation}")
-        if re.search(r"""\\['"]""", text):
-            raise FormulaError("write a quote inside text by doubling it, not with a backslash")
         code = _without_literals(text)
         for what, pattern in _FORBIDDEN.items():
             if re.search(pattern, code, re.IGNORECASE):
@@ -80,17 +81,17 @@ class Formula:
             raise FormulaError("expected: expression FROM source [WHERE condition]")
         if shape["source"].lower() not in SOURCE_DATES:
             raise FormulaError(f"unknown source {shape['source']}")
-        condition = text[shape.start("condition") :] if shape["condition"] else "true"
-        return cls(aggregation, text[: shape.end("expression")], shape["source"].lower(), f"({condition.strip()})")
+        condition = text[shape.start("condition") :].strip() if shape["condition"] else _ALL_ROWS
+        return cls(aggregation, text[: shape.end("expression")], shape["source"].lower(), condition)
 
     @property
-    def scan(self) -> tuple[str, str | None]:
-        """Formulas with an equal scan share a pass. A CUSTOM condition cannot be a FILTER, so it needs its own."""
-        return self.source, self.condition if self.aggregation == "CUSTOM" and self.condition != "(true)" else None
+    def scan(self) -> tuple[str, str]:
+        """Formulas with equal scans share a pass. A CUSTOM condition cannot be a FILTER, so it needs its own."""
+        return self.source, self.condition if self.aggregation == "CUSTOM" else _ALL_ROWS
 
     @property
     def aggregate(self) -> str:
-        """The SQL aggregate that gives the formula's value within a pass."""
+        """The SQL aggregate that gives the formula's value within its pass."""
 
         def filtered(function: str) -> str:
             return f"{function}({self.expression}) FILTER (WHERE {self.condition})"
@@ -105,7 +106,9 @@ class Formula:
 
 def _without_literals(text: str) -> str:
     """The text with its quoted strings blanked out, so that nothing in them is taken for a keyword."""
-    code = re.sub(r"""'[^']*'|"[^"]*"|(`\w+`)|(`)""", lambda found: found[1] or found[2] or "?" * len(found[0]), text)
+    if re.search(r"""\\['"]""", text):
+        raise FormulaError("write a quote inside text by doubling it, not with a backslash")
+    code = re.sub("""'[^']*'|"[^"]*\"""", lambda literal: "?" * len(literal[0]), text)
     if re.search("""['"`]""", re.sub(r"`\w+`", "", code)):
         raise FormulaError("a quote is not closed")
     return code
@@ -117,66 +120,65 @@ def _is_balanced(code: str) -> bool:
 
 
 @contextmanager
-def _tolerant_analysis(spark: SparkSession) -> Iterator[None]:
-    """Expressions resolved in this block give null for a zero divisor or a bad cast, whenever they run.
-
-    Unresolvable ones are expected and recorded, so Spark is kept from logging a stack trace for each.
-    """
+def _sandbox(spark: SparkSession, sources: Mapping[str, DataFrame]) -> Iterator[SparkSession]:
+    """A session whose only views are the sources. What it resolves keeps its settings wherever it runs."""
+    sandbox = spark.newSession()
+    for name, value in _SANDBOX_SETTINGS.items():
+        sandbox.conf.set(name, value)
+    # A union belongs to the session of its left side.
+    nothing = sandbox.range(0).drop("id")
+    for name, rows in sources.items():
+        nothing.unionByName(rows, allowMissingColumns=True).createTempView(name)
+    # Broken formulas are expected and recorded, so Spark need not log a stack trace for each.
     error_log = PySparkLogger.getLogger("SQLQueryContextLogger")
-    with _analysis_lock:
-        ansi, muted = spark.conf.get(_ANSI), error_log.disabled
-        spark.conf.set(_ANSI, "false")
-        error_log.disabled = True
-        try:
-            yield
-        finally:
-            spark.conf.set(_ANSI, ansi)
-            error_log.disabled = muted
+    was_muted, error_log.disabled = error_log.disabled, True
+    try:
+        yield sandbox
+    finally:
+        error_log.disabled = was_muted
 
 
-def _one_pass(formulas: Mapping[str, Formula], sources: Mapping[str, DataFrame]) -> DataFrame:
+def _one_pass(sandbox: SparkSession, formulas: Mapping[str, Formula]) -> DataFrame:
     """Evaluate formulas of the same scan in a single aggregation, and give a row per indicator."""
     source = next(iter(formulas.values())).source
     day = SOURCE_DATES[source]
-    wanted = " OR ".join(formula.condition for formula in formulas.values())
-    results = (
-        F.struct(
-            F.lit(code).alias("indicator_code"),
-            F.expr(f"try_cast({formula.aggregate} AS decimal(28,4)) AS realized"),
-            F.expr(f"count_if({formula.condition}) AS source_rows"),
-        )
-        for code, formula in formulas.items()
+    results = ", ".join(
+        f"(:code_{number}, try_cast({formula.aggregate} AS decimal(28,4)), count_if({formula.condition}))"
+        for number, formula in enumerate(formulas.values())
     )
-    return (
-        sources[source]
-        .alias(source)
-        .where(f"adviser_code IS NOT NULL AND {day} IS NOT NULL AND ({wanted})")
-        .groupBy("adviser_code", yyyymm(day).alias("_month"))
-        .agg(F.array(*results).alias("results"))
-        .selectExpr("adviser_code", "_month AS yyyymm", "inline(results)", "string(NULL) AS failure")
-        .where("source_rows > 0")
-        .drop("source_rows")
+    wanted = " OR ".join(f"({formula.condition})" for formula in formulas.values())
+    return sandbox.sql(
+        f"""
+        SELECT indicator_code, adviser_code, _month AS yyyymm, realized, string(NULL) AS failure
+        FROM (
+            SELECT adviser_code, year({day}) * 100 + month({day}) AS _month, array({results}) AS results
+            FROM {source}
+            WHERE adviser_code IS NOT NULL AND {day} IS NOT NULL AND ({wanted})
+            GROUP BY 1, 2
+        )
+        LATERAL VIEW inline(results) result AS indicator_code, realized, source_rows
+        WHERE source_rows > 0""",
+        args={f"code_{number}": code for number, code in enumerate(formulas)},
     )
 
 
-def _working_pass(
-    formulas: Mapping[str, Formula], sources: Mapping[str, DataFrame], failures: dict[str, str]
-) -> list[DataFrame]:
+def _working_pass(sandbox: SparkSession, formulas: Mapping[str, Formula], failures: dict[str, str]) -> list[DataFrame]:
     """The pass over those formulas that Spark can resolve, if any. The others are added to `failures`."""
     try:
-        return [_one_pass(formulas, sources)] if formulas else []
+        return [_one_pass(sandbox, formulas)]
     except AnalysisException as error:
         if len(formulas) == 1:
             failures.update(dict.fromkeys(formulas, str(error).strip().splitlines()[0]))
             return []
-    working = {code: formula for code, formula in formulas.items() if _working_pass({code: formula}, sources, failures)}
-    return [_one_pass(working, sources)] if working else []
+    working = {code: formula for code, formula in formulas.items() if _working_pass(sandbox, {code: formula}, failures)}
+    return [_one_pass(sandbox, working)] if working else []
 
 
 def evaluate_formulas(indicators: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
     """`realized` per active indicator, adviser and month. A broken formula gives one row with its `failure`."""
     spark = indicators.sparkSession
-    active = indicators.where("is_active").select("indicator_code", "formula", "aggregation").take(MAX_FORMULAS + 1)
+    definitions = indicators.where("is_active").select("indicator_code", "formula", "aggregation")
+    active = definitions.take(MAX_FORMULAS + 1)
     if len(active) > MAX_FORMULAS:
         raise ValueError(f"the catalogue has more than {MAX_FORMULAS} active indicators")
     scans, failures = defaultdict(dict), {}
@@ -186,8 +188,8 @@ def evaluate_formulas(indicators: DataFrame, sources: Mapping[str, DataFrame]) -
             scans[formula.scan][code] = formula
         except FormulaError as error:
             failures[code] = str(error)
-    with _tolerant_analysis(spark):
-        passes = [result for formulas in scans.values() for result in _working_pass(formulas, sources, failures)]
+    with _sandbox(spark, sources) as sandbox:
+        passes = [result for formulas in scans.values() for result in _working_pass(sandbox, formulas, failures)]
     failed = literal_rows(spark, [(code, None, None, None, reason) for code, reason in failures.items()], _RESULT)
     return union_all([failed, *passes])
 

@@ -121,8 +121,7 @@ def rescale_weights(card: DataFrame) -> DataFrame:
 
 
 def _issues(catalog: Catalog, mode: str = "FULL", closing_month: int = CLOSING_MONTH) -> DataFrame:
-    standing = catalog.share(STANDING_ASSIGNMENTS)
-    return find_scorecard_issues(catalog.share(SCORECARD), standing, mode, closing_month)
+    return find_scorecard_issues(catalog.share(SCORECARD), catalog[STANDING_ASSIGNMENTS], mode, closing_month)
 
 
 def scorecard_validation(

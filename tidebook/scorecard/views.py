@@ -22,7 +22,12 @@ from tidebook.sources.scratch import checkpoint
 
 PIVOTED_INDICATORS = ("NET_FLOW", "GROSS_IN", "BIG_OPENINGS", "LOYALTY", "BIG_CLIENTS", "IDLE_SHARE")
 
-_PIVOTED_COLUMNS = {"realized": "realized", "target": "target_value", "achievement": "achievement", "weighted": "weighted"}
+_PIVOTED_COLUMNS = {
+    "realized": "realized",
+    "target": "target_value",
+    "achievement": "achievement",
+    "weighted": "weighted",
+}
 _SCORE_STEPS = ((80, "REGULAR"), (100, "BOM"), (120, "EXCELENTE"))
 _TIER = """
     CASE WHEN rank_indicator <= 3 THEN 'TOP 3'
@@ -31,6 +36,7 @@ _TIER = """
          WHEN rank_indicator <= ceil(participants * 0.50) THEN 'SEGUNDO QUARTIL'
          WHEN rank_indicator <= ceil(participants * 0.75) THEN 'TERCEIRO QUARTIL'
          ELSE 'QUARTO QUARTIL' END"""
+_TREND = "CASE sign(slope) WHEN 1 THEN 'CRESCENTE' WHEN -1 THEN 'DECRESCENTE' WHEN 0 THEN 'ESTAVEL' END"
 _PERSON_MONTH = ["crm_id", "yyyymm"]
 
 
@@ -133,7 +139,7 @@ def build_timeseries(card: DataFrame) -> DataFrame:
         moving_mean("realized", last_rows(PAIR, 12)).alias("mean_12"),
         growth_pct("realized", F.lag("realized", 1).over(series)).alias("mom_pct"),
         growth_pct("realized", F.lag("realized", 12).over(series)).alias("yoy_pct"),
-        F.expr("CASE sign(slope) WHEN 1 THEN 'CRESCENTE' WHEN -1 THEN 'DECRESCENTE' WHEN 0 THEN 'ESTAVEL' END AS trend"),
+        F.expr(_TREND).alias("trend"),
         F.when(F.isnotnull("realized"), F.rank().over(best_first)).cast("bigint").alias("history_rank"),
     )
 

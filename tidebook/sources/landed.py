@@ -14,6 +14,10 @@ class Landed:
     name: str
     schema: str
 
+    def upstream(self) -> set[str]:
+        """The tables that this one builds on: none."""
+        return set()
+
     def path(self, data_dir: str) -> str:
         """Where the table lies inside the input folder."""
         return f"{data_dir}/{self.name}.parquet"
