@@ -8,7 +8,7 @@ from tests.building import frame, values, write_landed
 from tidebook.gold.activations import build_activations
 from tidebook.gold.net_flow import NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT
 from tidebook.gold.wealth import build_month_end_wealth
-from tidebook.plans.catalog import Catalog, load
+from tidebook.plans.catalog import Catalog
 from tidebook.silver.calendar import build_calendar
 from tidebook.silver.events import ACCOUNT_EVENTS
 from tidebook.silver.flows import GROSS_INFLOWS, REDEMPTIONS
@@ -64,7 +64,7 @@ def test_transfers_are_valued_at_the_right_snapshot(spark, tmp_path):
             transfer("2024-04-20", "", "7"),
         ],
     )
-    inflows, redemptions = load(spark, data_dir, GROSS_INFLOWS, REDEMPTIONS)
+    inflows, redemptions = Catalog(spark, data_dir).get_all(GROSS_INFLOWS, REDEMPTIONS)
     assert values(inflows, "transfer_type", "total_amount") == [
         ("nova conta", 100.01),
         ("transferencia de escritorio", 200),
@@ -78,9 +78,8 @@ def test_a_month_without_inflow_is_not_reported_but_stays_in_the_clients_history
         (1, "2024-01-20", "7", "ted", -1, -20),
         (1, "2024-02-05", "7", "ted", -1, -5),
     ]
-    by_adviser, by_client = load(
-        spark, write_landed(tmp_path, flow_ledger=ledger), NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT
-    )
+    catalog = Catalog(spark, write_landed(tmp_path, flow_ledger=ledger))
+    by_adviser, by_client = catalog.get_all(NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT)
     assert values(by_adviser, "as_of", "net_flow", "clients_both", "adviser_status") == [
         ("2024-01-10", 30, 1, "Não definido")
     ]

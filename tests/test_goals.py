@@ -10,11 +10,12 @@ import pytest
 
 from tests.building import crashing_on, frame, values, write_landed
 from tests.comparison import assert_matches_statement
-from tidebook.goals.access import CURRENT_EXPORT, export_csv, visible_targets
+from tidebook.goals.access import visible_targets
 from tidebook.goals.sheets import GOAL_AUDIT, ROW_STATUS
 from tidebook.goals.validation import find_goal_inconsistencies, target_batch_report
 from tidebook.plans.goals import goal_run
 from tidebook.plans.statements import statement
+from tidebook.sources.csv_export import current_export, export_csv
 from tidebook.sources.store import Store
 
 STORED_STATEMENTS = {
@@ -100,7 +101,7 @@ def test_only_managers_see_other_peoples_targets(spark):
 
 def test_a_new_export_takes_over_and_reads_back_exactly(spark, store):
     rows = frame(spark, "code string, day date", [('a,"b"\nç\\', None), (" padded ", "2025-01-01"), (None, None)])
-    export_csv(store, rows.limit(1))
-    earlier = store.note(CURRENT_EXPORT)
-    assert values(export_csv(store, rows)) == values(rows)
-    assert store.note(CURRENT_EXPORT) != earlier
+    export_csv(store, "codes", rows.limit(1))
+    earlier = current_export(store, "codes")
+    assert values(export_csv(store, "codes", rows)) == values(rows)
+    assert current_export(store, "codes") != earlier

@@ -107,7 +107,11 @@ def test_an_undeclared_feed_lands_in_a_table_that_follows_its_headers(spark, sto
     )
     load_drop_zone(store, lines)
     assert values(store.read("raw_deals"), "título", "valor", "etapa") == [("Ação", None, None), ("B", None, "won")]
-    assert column_names(["A", "a", None, "line_no"]) == ["a", "a_2", "column_3", "line_no_4"]
+
+
+def test_every_header_cell_gets_a_column_name_of_its_own(spark):
+    headers = dropped(spark, file_rows("f", "2025-07-02", ["A.b", "a.b ", None, "line_no", "a.b#2"]))
+    assert values(headers.select(column_names("cells"))) == [["a.b", "a.b#2", "#3", "line_no#4", "a.b_2"]]
 
 
 def test_loaded_files_join_the_landed_history(spark, store, tmp_path):

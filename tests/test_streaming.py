@@ -38,6 +38,13 @@ def test_the_sink_skips_a_batch_that_it_has_applied(spark, store):
     assert values(store.read("latest")) == [(1, "b"), (2, "a"), (3, "a")]
 
 
+def test_the_sink_moves_a_row_out_of_its_old_partition(spark, store):
+    sink = UpsertSink(store, "latest", ("id",), partition="value", rows_can_move=True)
+    for batch_no, rows in enumerate(([(1, "a"), (2, "b")], [(1, "c")])):
+        sink(frame(spark, "id int, value string", rows), batch_no)
+    assert values(store.read("latest")) == [(1, "c"), (2, "b")]
+
+
 def test_a_flow_file_counts_once_however_often_it_is_delivered(spark, store):
     header = ["Cód do Cliente", "Data", "Assessor", "Tipo de Captação", "Aux", "Captação"]
     movement = ["1", "01/07/2025", "7", "TED", "C", "5"]

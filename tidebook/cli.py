@@ -7,22 +7,23 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tidebook.gold import net_flow_merge
-from tidebook.ingest.current import tables_after_ingest
 from tidebook.ingest.extracts import restore_zone
 from tidebook.jobs import all_jobs
 from tidebook.plans import drop_zone, goals
-from tidebook.plans.catalog import Catalog
+from tidebook.plans.inputs import open_catalog
 from tidebook.plans.warehouse import RefreshFailed, warehouse_refresh
 from tidebook.scorecard import validation
 from tidebook.scorecard.card import CLOSING_MONTH, scorecard
 from tidebook.session import build_session
+from tidebook.sources.csv_export import current_export, export_csv
 from tidebook.sources.drop_zone import read_zone
 from tidebook.sources.exports import read_exports
 from tidebook.sources.landed import DROP_FILES
 from tidebook.sources.scratch import checkpoint
-from tidebook.sources.store import Store
+from tidebook.sources.store import Store, UnknownTable
 
 SHOWN_ROWS = 50
 
@@ -44,11 +45,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild the trusted and reporting tables, or resume doing so. Exit code 1 if any step failed."""
-    try:
-        warehouse_refresh(spark, args.data, args.out).show(SHOWN_ROWS, truncate=False)
-    except RefreshFailed as failure:
-        logger.error("%s", failure)
-        return 1
+    warehouse_refresh(spark, args.data, args.out).show(SHOWN_ROWS, truncate=False)
     return 0
 
 
@@ -56,7 +53,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge a window of net flow into its stored table."""
     table = {"adviser": net_flow_merge.ADVISER_MERGE, "client": net_flow_merge.CLIENT_MERGE}[args.grain]
     run, store = net_flow_merge.MergeRun(args.run_date, args.mode, args.start, args.end), Store(spark, args.out)
-    table.merge(store, Catalog(spark, args.data, tables_after_ingest(store, args.data))[table.source], run)
+    table.merge(store, open_catalog(spark, args.data, args.out).build(table.source), run)
     return 0
 
 
@@ -86,7 +83,18 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     stores_tables = "out_dir" in inspect.signature(job).parameters
     result = job(spark, args.data, out_dir=args.out) if stores_tables else job(spark, args.data)
     with Store(spark, args.out).publishing() as draft:
-        draft.replace(f"{args.job}_result", result).show(SHOWN_ROWS, truncate=40)
+        written = draft.replace(f"{args.job}_result", result)
+    written.show(SHOWN_ROWS, truncate=40)
+    return 0
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write a stored table as CSV files, lists as JSON text, and print their folder."""
+    store = Store(spark, args.out)
+    rows = store.read(args.table)
+    nested = {name: F.to_json(name) for name, data_type in rows.dtypes if "<" in data_type}
+    export_csv(store, args.table, rows.withColumns(nested))
+    print(current_export(store, args.table))
     return 0
 
 
@@ -95,11 +103,8 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> int:
     store = Store(spark, args.out)
     if args.table is None:
         print("\n".join(store.tables()))
-    elif args.table in store:
-        store.read(args.table).show(SHOWN_ROWS, truncate=40)
     else:
-        logger.error("%s has no table %s", args.out, args.table)
-        return 1
+        store.read(args.table).show(SHOWN_ROWS, truncate=40)
     return 0
 
 
@@ -141,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--closing-month", type=int, default=CLOSING_MONTH, metavar="YYYYMM")
 
     command(_run).add_argument("job", choices=sorted(all_jobs()), metavar="job", help="one of: %(choices)s")
+    command(_export, reads_data=False).add_argument("table")
     command(_show, reads_data=False).add_argument("table", nargs="?")
     return parser
 
@@ -150,4 +156,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tidebook").setLevel(logging.INFO)
-    return args.action(spark or build_session(), args)
+    try:
+        return args.action(spark or build_session(), args)
+    except (RefreshFailed, UnknownTable) as failure:
+        logger.error("%s", failure)
+        return 1

@@ -1,7 +1,5 @@
 """Who may see which goals: row-level access to targets, and a masked export of the assignments."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,23 +7,12 @@ from tidebook.functions.measures import or_zero
 from tidebook.goals.assignments import ASSIGNMENT_ROWS
 from tidebook.goals.targets import TARGETS
 from tidebook.operators.joins import lookup
-from tidebook.plans.catalog import load
+from tidebook.plans.inputs import load
+from tidebook.sources.csv_export import export_csv
 from tidebook.sources.landed import ORG_UNITS, PEOPLE
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Store
 
-# The store's note that names the folder of the current export.
-CURRENT_EXPORT = "masked_assignments.folder"
-
-_CSV = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def mask_assignments(validated: DataFrame) -> DataFrame:
     """The error-free assignments, with a code in place of the person that cannot be traced back to them."""
@@ -35,15 +22,6 @@ def mask_assignments(validated: DataFrame) -> DataFrame:
     )
 
 
-def export_csv(store: Store, rows: DataFrame) -> DataFrame:
-    """Write CSV files to a new folder, make it the current export, and give the rows as read back."""
-    folder = f"masked_assignments/{uuid.uuid4().hex}"
-    with store.publishing() as draft:
-        rows.write.options(**_CSV).csv(f"{store.root}/{folder}")
-        draft.note(CURRENT_EXPORT, folder)
-    return store.spark.read.schema(rows.schema).options(**_CSV).csv(f"{store.root}/{folder}")
-
-
 def top_managers(units: DataFrame) -> DataFrame:
     """The `crm_id` of everyone who leads a root unit or a unit directly below one."""
     roots = units.where("parent_id IS NULL")
@@ -73,10 +51,11 @@ def audit_target_access(targets: DataFrame, viewers: DataFrame, managers: DataFr
 
 def masked_assignments_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the assignments as CSV for use outside production, with the person masked."""
-    return export_csv(Store(spark, out_dir), mask_assignments(*load(spark, data_dir, ASSIGNMENT_ROWS)))
+    masked = mask_assignments(*load(spark, data_dir, out_dir, ASSIGNMENT_ROWS))
+    return export_csv(Store(spark, out_dir), "masked_assignments", masked)
 
 
-def target_row_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_row_access(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each person can see of the targets, when the leaders of the top two levels are the managers."""
-    targets, people, units = load(spark, data_dir, TARGETS, PEOPLE, ORG_UNITS)
+    targets, people, units = load(spark, data_dir, out_dir, TARGETS, PEOPLE, ORG_UNITS)
     return audit_target_access(targets, people, top_managers(units))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.cells import as_iso_date, as_number, typed_text
 from tidebook.functions.measures import or_zero
-from tidebook.functions.periods import yyyymm
+from tidebook.functions.periods import first_day, yyyymm
 from tidebook.goals.assignments import PAIR, for_known_pairs, typed_pair
 from tidebook.goals.indicators import INDICATOR_DIM
 from tidebook.goals.sheets import Sheet, count_errors, error_list, errors_as_json, errors_as_list
@@ -19,6 +19,7 @@ from tidebook.sources.store import Store
 ALL_MONTHS = 0b1111_1111_1111
 TARGET_SERIES = ("loaded_at", *PAIR)
 
+_KEY = (*PAIR, "yyyymm")
 _VALUES = ("target_value", "stretch_value", "minimum_value")
 
 
@@ -65,39 +66,32 @@ def validate_targets(typed: DataFrame, indicators: DataFrame) -> DataFrame:
     )
 
 
+def _latest_revisions(revisions: DataFrame, *values: str) -> DataFrame:
+    """One row per target: the `values` of its latest row, and the earliest `created_at`."""
+    merged = revisions.groupBy(*_KEY).agg(
+        F.max(F.struct("loaded_at", "row_id", *values)).alias("latest"), F.min("created_at").alias("created_at")
+    )
+    return merged.select(*_KEY, "latest.*", "created_at")
+
+
 def apply_target_loads(
     validated: DataFrame, indicators: DataFrame, staff: DataFrame, stored: DataFrame | None = None
 ) -> DataFrame:
     """The target table after upserting the error-free rows into `stored`; the latest row wins, nulls and all."""
-    key = [*PAIR, "yyyymm"]
-    valid = validated.where("size(errors) = 0")
-    revisions = for_known_pairs(valid, indicators, staff, F.col("period_start")).select(
-        *PAIR,
-        yyyymm("period_start").alias("yyyymm"),
-        "loaded_at",
-        "row_id",
-        *_VALUES,
-        "unit_id",
-        F.col("loaded_at").alias("created_at"),
+    valid = validated.where("size(errors) = 0").withColumns(
+        {"yyyymm": yyyymm("period_start"), "created_at": F.col("loaded_at")}
     )
+    targets = for_known_pairs(_latest_revisions(valid, *_VALUES), indicators, staff, first_day("yyyymm"))
     if stored is not None:
-        last_loaded = stored.withColumn("loaded_at", F.coalesce("modified_at", "created_at"))
-        revisions = revisions.unionByName(last_loaded, allowMissingColumns=True)
-    merged = revisions.groupBy(key).agg(
-        F.max(F.struct("loaded_at", "row_id", *_VALUES, "unit_id")).alias("latest"),
-        F.min("created_at").alias("created_at"),
-    )
-    return merged.select(
-        *key,
-        *(f"latest.{name}" for name in (*_VALUES, "unit_id")),
-        "created_at",
-        F.nullif("latest.loaded_at", "created_at").alias("modified_at"),
-    )
+        known = stored.withColumn("loaded_at", F.coalesce("modified_at", "created_at"))
+        targets = _latest_revisions(targets.unionByName(known, allowMissingColumns=True), *_VALUES, "unit_id")
+    modified_at = F.nullif("loaded_at", "created_at").alias("modified_at")
+    return targets.select(*_KEY, *_VALUES, "unit_id", "created_at", modified_at)
 
 
 TYPED_TARGETS = Table("typed_targets", type_targets, (GOAL_SHEETS,), key=("row_id",), shared=True)
 TARGET_ROWS = Table("target_rows", validate_targets, (TYPED_TARGETS, INDICATOR_DIM), key=("row_id",))
-TARGETS = Table("targets", apply_target_loads, (TARGET_ROWS, INDICATOR_DIM, STAFF), key=(*PAIR, "yyyymm"))
+TARGETS = Table("targets", apply_target_loads, (TARGET_ROWS, INDICATOR_DIM, STAFF), key=_KEY)
 TARGET_SHEET_JOB = Sheet(
     "targets",
     TARGET_ROWS,

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.measures import MONEY, mean, total
 from tidebook.functions.periods import first_day, quarter_label
-from tidebook.goals.assignments import ASSIGNMENT_HISTORY, PAIR, STANDING_ASSIGNMENTS
+from tidebook.goals.assignments import PAIR, STANDING_ASSIGNMENTS
 from tidebook.goals.indicators import INDICATOR_DIM
 from tidebook.goals.targets import TARGET_ROWS, TARGET_SERIES, TARGETS, TYPED_TARGETS, incomplete_years
 from tidebook.operators.joins import lookup
 from tidebook.operators.stacking import union_all
-from tidebook.plans.catalog import Catalog, Table, load
+from tidebook.plans.catalog import Table
 from tidebook.plans.concurrency import side_by_side
+from tidebook.plans.inputs import load, open_catalog
 from tidebook.plans.rebuild import Rebuild
 from tidebook.sources.store import Store
 
@@ -123,22 +124,27 @@ def goal_validation(
 ) -> DataFrame:
     """Check the trusted goal tables, those in `out_dir` if it has them, and store the findings with a summary."""
     store = Store(spark, out_dir)
-    catalog = Catalog.preferring(store, data_dir, INDICATOR_DIM, ASSIGNMENT_HISTORY, TARGETS)
+    catalog = open_catalog(spark, data_dir, out_dir)
     side_by_side(spark, *(partial(catalog.share, table) for table in (STANDING_ASSIGNMENTS, TARGETS)))
     with store.publishing() as draft:
         return GOAL_FINDINGS_JOB.stage(catalog, draft, quarter=quarter, month=month, crm_id=crm_id)
 
 
-def target_year_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_year_completeness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The people and indicators whose target load lacks months, with the missing months."""
-    return list_missing_months(Catalog(spark, data_dir).build(TYPED_TARGETS))
+    return list_missing_months(open_catalog(spark, data_dir, out_dir).build(TYPED_TARGETS))
 
 
 def target_batch_report(
-    spark: SparkSession, data_dir: str, min_rows: int = 1_000, max_rows: int = 5_000_000, min_people: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_rows: int = 1_000,
+    max_rows: int = 5_000_000,
+    min_people: int = 20,
 ) -> DataFrame:
     """The quality of each target load, month by month. Logs a warning for each load of a suspect size."""
-    typed, validated = load(spark, data_dir, TYPED_TARGETS, TARGET_ROWS)
+    typed, validated = load(spark, data_dir, out_dir, TYPED_TARGETS, TARGET_ROWS)
     for suspect in find_suspect_loads(typed, min_rows, max_rows, min_people).toLocalIterator():
         logger.warning("the target load of %s has %d rows for %d people", *suspect)
     return summarise_target_loads(validated)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tidebook.functions.measures import MONEY, or_zero, ratio, total
 from tidebook.functions.periods import month_boundaries, yyyymm
 from tidebook.operators.joins import lookup
-from tidebook.plans.catalog import Catalog, Table
+from tidebook.plans.catalog import Table
+from tidebook.plans.inputs import open_catalog
 from tidebook.silver.clients import CLIENT_DIM, UNDEFINED
 from tidebook.silver.flows import GROSS_INFLOWS, REDEMPTIONS
 from tidebook.silver.staff import ADVISERS, NO_UNIT, unit_on
@@ -156,11 +157,11 @@ NET_FLOW_BY_CLIENT = Table(
 )
 
 
-def net_flow_by_adviser(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_flow_by_adviser(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly net flow per adviser, with client counts, mean tickets, status and unit."""
-    return Catalog(spark, data_dir)[NET_FLOW_BY_ADVISER]
+    return open_catalog(spark, data_dir, out_dir).build(NET_FLOW_BY_ADVISER)
 
 
-def net_flow_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_flow_by_client(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly net flow per client and adviser, with operation counts, tenure and first and last movements."""
-    return Catalog(spark, data_dir)[NET_FLOW_BY_CLIENT]
+    return open_catalog(spark, data_dir, out_dir).build(NET_FLOW_BY_CLIENT)

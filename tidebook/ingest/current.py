@@ -7,9 +7,7 @@ from tidebook.ingest import feeds
 from tidebook.sources.landed import ACCOUNT_MOVES, HOLDINGS, MONTHLY_RETURNS, SURVEY_RECORDS
 from tidebook.sources.store import Store
 
-# These feeds keep a complete table in the store.
-_COMPLETE = (feeds.SNAPSHOTS, feeds.FLOWS, feeds.REGISTER, feeds.RATES, feeds.EFFORT, feeds.CONSENTS)
-# These supply part of a landed table, whose rows they mark with constant columns.
+# The other feeds keep a complete table in the store. These supply part of one, marked by constant columns.
 _PARTIAL = (
     (feeds.ACCOUNT_EVENTS, ACCOUNT_MOVES, {}),
     (feeds.TRANSFERS, ACCOUNT_MOVES, {"kind": "transferencia"}),
@@ -22,12 +20,12 @@ _PARTIAL = (
 
 
 def tables_after_ingest(store: Store, data_dir: str) -> dict[str, DataFrame]:
-    """The input tables that loads into `store` have changed, by name, ready to be given to a `Catalog`."""
-    tables = {feed.table: store.read(feed.table) for feed in _COMPLETE if feed.table in store}
+    """By name, the landed tables that consist of their history and of feeds loaded into `store`."""
+    tables = {}
     for feed, landed, marks in _PARTIAL:
         if feed.table not in store:
             continue
-        history = tables.get(landed.name) or landed.read(store.spark, data_dir)
+        history = tables[landed.name] if landed.name in tables else landed.read(store.spark, data_dir)
         if feed.starts_from:
             history = history.where(f"NOT ({feed.starts_where})")
         loaded = store.read(feed.table).select("*", *(F.lit(value).alias(name) for name, value in marks.items()))

@@ -8,7 +8,7 @@ from tidebook.ingest import feeds
 from tidebook.ingest.strategies import KeepLatest
 from tidebook.ingest.tables import feed_table
 from tidebook.operators.merge import count_actions, merge_changes, surviving
-from tidebook.plans.catalog import load
+from tidebook.plans.catalog import Catalog
 from tidebook.plans.run_log import Step
 from tidebook.silver.clients import CURRENT_REGISTER
 from tidebook.sources.landed import DROP_FILES
@@ -37,4 +37,4 @@ def upsert_register(store: Store, lines: DataFrame, initial: DataFrame) -> DataF
 
 def register_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the dropped register files into the current register, and log what was inserted and updated."""
-    return upsert_register(Store(spark, out_dir), *load(spark, data_dir, DROP_FILES, CURRENT_REGISTER))
+    return upsert_register(Store(spark, out_dir), *Catalog(spark, data_dir).get_all(DROP_FILES, CURRENT_REGISTER))

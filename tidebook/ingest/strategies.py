@@ -20,7 +20,7 @@ from tidebook.sources.store import Draft
 _ORIGIN = ("file_path", "line_no")
 
 
-def _checked(write: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+def checked_write(write: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
     """Write `rows`, and refuse to go on unless as many can be read back as were expected."""
     written, expected = side_by_side(rows.sparkSession, partial(write, rows), rows.count)
     found = written.count()
@@ -39,7 +39,7 @@ class Append:
 
     def load(self, draft: Draft, table: str, accepted: DataFrame) -> DataFrame:
         """Apply the lines to the stored table, and give the rows written."""
-        return _checked(partial(draft.append, table), self.resolve(accepted))
+        return checked_write(partial(draft.append, table), self.resolve(accepted))
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ class AppendNewKeys:
                 first, last = accepted.agg(F.min(self.dated_by), F.max(self.dated_by)).first()
                 stored = stored.where(F.col(self.dated_by).between(first, last))
             rows = rows.join(stored.select(*self.key).distinct(), list(self.key), "left_anti").select(rows.columns)
-        return _checked(partial(draft.append, table), rows)
+        return checked_write(partial(draft.append, table), rows)
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class KeepLatest:
         """Apply the lines to the stored table, and give the rows written."""
         stored = draft.store.find(table)
         known = accepted if stored is None else accepted.unionByName(stored, allowMissingColumns=True)
-        return _checked(partial(draft.replace, table), self.resolve(known))
+        return checked_write(partial(draft.replace, table), self.resolve(known))
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,7 @@ class ReplaceMonths:
         if stored is not None:
             rows = rows.unionByName(stored.where(~self._period().isin(restated)))
         draft.note(note, held | current)
-        return _checked(partial(draft.append, table, partition=self.partition(), replacing=months), rows)
+        return checked_write(partial(draft.append, table, partition=self.partition(), replacing=months), rows)
 
 
 Strategy = Append | AppendNewKeys | KeepLatest | ReplaceMonths

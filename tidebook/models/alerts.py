@@ -13,8 +13,8 @@ from tidebook.models.learning import fit_size, with_size
 from tidebook.models.redemption_risk import NEXT_QUARTER_NET, fit_risk, score_risk
 from tidebook.operators.latest import first_per_key
 from tidebook.operators.ranking import with_rank
-from tidebook.plans.catalog import load
 from tidebook.plans.concurrency import side_by_side
+from tidebook.plans.inputs import load
 from tidebook.silver.returns import latest_reports
 from tidebook.silver.surveys import SURVEY_FACT
 from tidebook.sources.landed import CLIENT_SNAPSHOTS, FLOW_LEDGER, MONTHLY_RETURNS
@@ -97,7 +97,7 @@ def redemption_alerts(
 ) -> DataFrame:
     """Raise and store the alerts for the quarter after `as_of`, by default the latest extract day."""
     ledger, snapshots, returns, surveys = load(
-        spark, data_dir, FLOW_LEDGER, CLIENT_SNAPSHOTS, MONTHLY_RETURNS, SURVEY_FACT
+        spark, data_dir, out_dir, FLOW_LEDGER, CLIENT_SNAPSHOTS, MONTHLY_RETURNS, SURVEY_FACT
     )
     as_of = as_of or snapshots.agg(F.max("snap_date")).first()[0] or date.today()
     known_before = as_of + timedelta(days=1)

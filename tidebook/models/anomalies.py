@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.measures import or_zero, ratio
 from tidebook.goals.assignments import PAIR
 from tidebook.operators.joins import lookup
-from tidebook.plans.catalog import load
+from tidebook.plans.inputs import load
 from tidebook.scorecard.card import CARD_KEY, SCORECARD
 from tidebook.scorecard.validation import IS_IMPLAUSIBLE
 from tidebook.sources.scratch import checkpoint
@@ -85,6 +85,6 @@ def score_results(card: DataFrame, outlier_score: float = OUTLIER_SCORE) -> Data
     )
 
 
-def scorecard_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every score-card result against what is normal for it, and flag the outliers."""
-    return score_results(*load(spark, data_dir, SCORECARD))
+    return score_results(*load(spark, data_dir, out_dir, SCORECARD))

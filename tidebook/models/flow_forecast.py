@@ -14,8 +14,8 @@ from tidebook.functions.measures import or_zero, total
 from tidebook.functions.periods import first_day, month_of, yyyymm
 from tidebook.models.features import FEATURES, MONTHS_AHEAD, build_features, cash_movements, is_settled
 from tidebook.models.learning import SCORE_DECIMALS, fit_classifier, fit_size, with_probabilities, with_size
-from tidebook.plans.catalog import load
 from tidebook.plans.concurrency import side_by_side
+from tidebook.plans.inputs import load
 from tidebook.sources.landed import CLIENT_SNAPSHOTS, FLOW_LEDGER
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Store
@@ -71,7 +71,7 @@ def net_flow_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_month: date = date(2025, 4, 1)
 ) -> DataFrame:
     """Forecast three months from `first_month` on, using earlier rows only. Stores the forecast and its error."""
-    ledger, snapshots = load(spark, data_dir, FLOW_LEDGER, CLIENT_SNAPSHOTS)
+    ledger, snapshots = load(spark, data_dir, out_dir, FLOW_LEDGER, CLIENT_SNAPSHOTS)
     forecasts = forecast_flows(build_features(ledger, snapshots, first_month), first_month)
     with Store(spark, out_dir).publishing() as draft:
         compared = draft.replace(FORECAST_TABLE, with_actuals(forecasts, ledger, first_month))

@@ -12,7 +12,7 @@ from tidebook.functions.periods import month_of
 from tidebook.models.features import FEATURES, build_features, cash_movements, is_settled
 from tidebook.models.learning import SCORE_DECIMALS, fit_classifier, saved, with_probabilities
 from tidebook.operators.stacking import literal_rows
-from tidebook.plans.catalog import load
+from tidebook.plans.inputs import load
 from tidebook.sources.landed import CLIENT_SNAPSHOTS, FLOW_LEDGER
 from tidebook.sources.store import Store
 
@@ -59,7 +59,7 @@ def redemption_risk_model(
 
     Stores the feature table, the model, the scores and their held-out quality.
     """
-    ledger, snapshots = load(spark, data_dir, FLOW_LEDGER, CLIENT_SNAPSHOTS)
+    ledger, snapshots = load(spark, data_dir, out_dir, FLOW_LEDGER, CLIENT_SNAPSHOTS)
     features = list(FEATURES)
     with Store(spark, out_dir).publishing() as draft:
         table = draft.replace(FEATURE_TABLE, build_features(ledger, snapshots, quarter_start))

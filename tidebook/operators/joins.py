@@ -13,7 +13,9 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_SPLIT_KEYS = 1000
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", keys_like: DataFrame | None = None
+) -> DataFrame:
     """Join facts to a dimension that is usually small, but may grow with the data.
 
     The dimension is broadcast if Spark's estimate or, failing that, a measurement shows that it is small.
@@ -26,17 +28,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
         dimension = checkpoint(dimension)
         if _measured_bytes(dimension) <= MAX_BROADCAST_BYTES:
             return facts.join(F.broadcast(dimension), list(on), how)
-    return salted_join(facts, dimension, on, how)
+    return salted_join(facts, dimension, on, how, keys_like)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", keys_like: DataFrame | None = None
+) -> DataFrame:
     """Shuffle join that spreads each hot key of `facts` over several tasks.
 
     Only the dimension rows of hot keys are repeated. Finding them reads the key columns of `facts` once
-    more, so checkpoint facts that are expensive to compute.
+    more. If that is expensive, checkpoint the facts, or pass as `keys_like` cheaper rows with the same hot keys.
     """
     key_hash = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType.simpleString()) for name in on))
-    hot_hashes, slices = _hot_keys(facts, key_hash)
+    hot_hashes, slices = _hot_keys(facts if keys_like is None else keys_like, key_hash)
     if not hot_hashes:
         return facts.join(dimension, list(on), how)
     key_slices = F.when(key_hash.isin(hot_hashes), slices).otherwise(1)

@@ -35,9 +35,9 @@ def with_rank(
     """
     direction = F.desc if highest_first else F.asc
     group = F.struct(*by).alias("_group")
+    population = rows if population is None else population
     ties = (
-        (rows if population is None else population)
-        .where(F.col(value).isNotNull())
+        population.where(F.col(value).isNotNull())
         .groupBy(*by, value)
         .agg(F.count("*").alias("_ties"))
         .select(group, _bucket(value).alias("_bucket"), value, "_ties")
@@ -56,7 +56,7 @@ def with_rank(
         (F.col("_ahead") + F.sum("_ties").over(in_bucket) - F.col("_ties") + 1).alias(rank),
         *([F.col("_size").alias(size)] if size else []),
     )
-    ranked = salted_join(rows.select("*", group), ranks, ["_group", value])
+    ranked = salted_join(rows.select("*", group), ranks, ["_group", value], keys_like=population.select(group, value))
     return ranked.select(*rows.columns, *ranks.columns[2:])
 
 

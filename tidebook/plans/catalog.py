@@ -34,22 +34,24 @@ class Table:
 class Catalog:
     """Gives the DataFrame of any table over the landed data in `data_dir`.
 
-    Tables named in `given`, such as those already stored, are used as they are instead of being built.
+    A table that is `given` by name, or else found in the `store`, is used as it is instead of being built.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, given: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        given: Mapping[str, DataFrame] | None = None,
+        store: Store | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self._given = dict(given or {})
+        self._store = store
         self._built: dict[Table | Landed, DataFrame] = {}
         self._shared: dict[Table, DataFrame] = {}
         self._locks: dict[Table | Landed, threading.Lock] = {}
 
-    @classmethod
-    def preferring(cls, store: Store, data_dir: str, *tables: Table) -> "Catalog":
-        """A catalog that takes those of `tables` that the store holds from there."""
-        return cls(store.spark, data_dir, {t.name: store.read(t.name) for t in tables if t.name in store})
-
     def __getitem__(self, table: Table | Landed) -> DataFrame:
         if isinstance(table, Landed):
             return self._once(self._built, table, partial(table.read, self.spark, self.data_dir))
@@ -75,17 +77,13 @@ class Catalog:
             return self._given[table.name]
         with self._locks.setdefault(table, threading.Lock()):
             if table not in known:
-                known[table] = make()
+                is_stored = self._store is not None and table.name in self._store
+                known[table] = self._store.read(table.name) if is_stored else make()
         return known[table]
 
     def with_rows(self, table: Table | Landed, rows: DataFrame) -> "Catalog":
         """A catalog in which `table` holds `rows`. It keeps whatever was built here without that table."""
-        other = Catalog(self.spark, self.data_dir, self._given | {table.name: rows})
+        other = Catalog(self.spark, self.data_dir, self._given | {table.name: rows}, self._store)
         for mine, theirs in ((self._built, other._built), (self._shared, other._shared)):
             theirs.update({known: frame for known, frame in mine.copy().items() if table.name not in known.upstream()})
         return other
-
-
-def load(spark: SparkSession, data_dir: str, *tables: Table | Landed) -> list[DataFrame]:
-    """The DataFrames of several tables, sharing whatever they have in common."""
-    return Catalog(spark, data_dir).get_all(*tables)

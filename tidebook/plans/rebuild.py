@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.operators.constraints import repeated_keys, require_none
 from tidebook.plans.catalog import Catalog, Table
 from tidebook.plans.concurrency import side_by_side
+from tidebook.plans.inputs import open_catalog
 from tidebook.sources.store import Draft, Store
 
 
@@ -43,8 +44,8 @@ class Rebuild:
         return written
 
     def run(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-        """Rebuild the table from the landed data, publish it in `out_dir` and return it."""
+        """Rebuild the table, publish it in `out_dir` and return it."""
         store = Store(spark, out_dir)
         with store.publishing() as draft:
-            self.stage(Catalog(spark, data_dir), draft)
+            self.stage(open_catalog(spark, data_dir, out_dir), draft)
         return store.read(self.table.name)

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.operators.stacking import union_all
-from tidebook.plans.catalog import Catalog
+from tidebook.plans.inputs import open_catalog
 from tidebook.silver.events import ACCOUNT_EVENTS, UNATTRIBUTED_EVENTS
 from tidebook.silver.flows import GROSS_INFLOWS, REDEMPTIONS
 from tidebook.silver.surveys import SURVEY_FACT
 from tidebook.silver.wealth import WEALTH_FACT
 from tidebook.sources.landed import CLIENT_SNAPSHOTS, FLOW_LEDGER, MONTHLY_RETURNS
-from tidebook.sources.store import Store
 
 # The monitored tables, each with the column that dates its rows.
 _LANDED_DATES = {CLIENT_SNAPSHOTS: "snap_date", FLOW_LEDGER: "flow_date", MONTHLY_RETURNS: "report_date"}
@@ -55,23 +54,24 @@ def summarise_fact(rows: DataFrame, dated_by: str) -> DataFrame:
     )
 
 
-def load_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_monitoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each hour of loading brought into the large landed tables."""
+    catalog = open_catalog(spark, data_dir, out_dir)
     return union_all(
-        summarise_load_hours(table.read(spark, data_dir), day).select(F.lit(table.name).alias("table_name"), "*")
+        summarise_load_hours(catalog[table], day).select(F.lit(table.name).alias("table_name"), "*")
         for table, day in _LANDED_DATES.items()
     )
 
 
 def fact_table_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rows, clients, dates and completeness of each trusted fact table, from `out_dir` if it has them."""
-    catalog = Catalog.preferring(Store(spark, out_dir), data_dir, *_FACT_DATES)
+    """Rows, clients, dates and completeness of each trusted fact table."""
+    catalog = open_catalog(spark, data_dir, out_dir)
     return union_all(
         summarise_fact(catalog[table], day).select(F.lit(table.name).alias("table_name"), "*")
         for table, day in _FACT_DATES.items()
     )
 
 
-def unattributed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def unattributed_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The account events that no report shows because nobody holds their adviser code, per code and kind."""
-    return Catalog(spark, data_dir)[UNATTRIBUTED_EVENTS]
+    return open_catalog(spark, data_dir, out_dir).build(UNATTRIBUTED_EVENTS)

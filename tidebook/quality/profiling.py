@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.cells import as_iso_date
 from tidebook.functions.measures import percent, total
 from tidebook.operators.stacking import literal_rows, union_all
-from tidebook.plans.catalog import Catalog
+from tidebook.plans.inputs import load, open_catalog
 from tidebook.silver.staff import memberships
 from tidebook.sources.landed import (
     ACCOUNT_MOVES,
@@ -90,20 +90,20 @@ def count_dangling(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile every column of the snapshots, the register and the goal sheets."""
-    tables = (CLIENT_SNAPSHOTS, CLIENT_REGISTER, GOAL_SHEETS)
-    return profile_columns({table.name: table.read(spark, data_dir) for table in tables})
+    catalog = open_catalog(spark, data_dir, out_dir)
+    return profile_columns({table.name: catalog[table] for table in (CLIENT_SNAPSHOTS, CLIENT_REGISTER, GOAL_SHEETS)})
 
 
-def unparseable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def unparseable_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The values in the goal sheets' date columns that are no dates, with their frequency."""
-    return find_bad_dates(GOAL_SHEETS.read(spark, data_dir), ("valid_from", "valid_to", "period_start"))
+    return find_bad_dates(*load(spark, data_dir, out_dir, GOAL_SHEETS), ("valid_from", "valid_to", "period_start"))
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The business keys that occur more than once in the landed tables."""
-    tables = {table: table.read(spark, data_dir) for table in BUSINESS_KEYS}
+    tables = dict(zip(BUSINESS_KEYS, load(spark, data_dir, out_dir, *BUSINESS_KEYS)))
     # Client, day and adviser identify a snapshot, so its other columns need not be read to tell versions apart.
     tables[CLIENT_SNAPSHOTS] = tables[CLIENT_SNAPSHOTS].select("client_id", "snap_date", "adviser_code")
     return union_all(
@@ -112,9 +112,9 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dangling_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def dangling_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each foreign key of the landed tables, how much points at an unknown client, person or unit."""
-    catalog = Catalog(spark, data_dir)
+    catalog = open_catalog(spark, data_dir, out_dir)
     people, units = catalog[PEOPLE], catalog[ORG_UNITS]
     known = {"client_id": catalog[CLIENT_SNAPSHOTS].select("client_id"), "adviser_code": people.select("adviser_code")}
     links = [

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tidebook.functions.measures import or_zero, percent, total
 from tidebook.functions.periods import month_of, yyyymm
 from tidebook.goals.assignments import ASSIGNMENT_HISTORY, ASSIGNMENT_ROWS, PAIR
-from tidebook.goals.indicators import INDICATOR_DIM
 from tidebook.goals.targets import TARGETS, TYPED_TARGETS
 from tidebook.gold.net_flow import NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT
 from tidebook.gold.performance import REPORT_START, wealthy_months
 from tidebook.operators.constraints import require_none
-from tidebook.plans.catalog import Catalog, load
 from tidebook.plans.concurrency import side_by_side
+from tidebook.plans.inputs import load, open_catalog
 from tidebook.silver.calendar import CALENDAR
 from tidebook.silver.clients import CLIENT_DIM
 from tidebook.silver.flows import GROSS_INFLOWS, REDEMPTIONS
@@ -96,7 +95,7 @@ def count_funnel(returns: DataFrame, wealth: DataFrame, clients: DataFrame) -> D
 def goal_layer_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How much of the goal sheets reached the trusted tables. The missing pairs are stored for follow-up."""
     store = Store(spark, out_dir)
-    catalog = Catalog.preferring(store, data_dir, INDICATOR_DIM, ASSIGNMENT_HISTORY, TARGETS)
+    catalog = open_catalog(spark, data_dir, out_dir)
     assignments = mark_synced("assignments", catalog[ASSIGNMENT_ROWS], catalog[ASSIGNMENT_HISTORY])
     pairs = checkpoint(assignments.union(mark_synced("targets", catalog[TYPED_TARGETS], catalog[TARGETS])))
     with store.publishing() as draft:
@@ -110,7 +109,7 @@ def flow_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None
     Raises `CheckFailed` if a reporting row does not add up in itself.
     """
     fact_tables, reporting_tables = (GROSS_INFLOWS, REDEMPTIONS), (NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT)
-    catalog = Catalog.preferring(Store(spark, out_dir), data_dir, CALENDAR, *fact_tables, *reporting_tables)
+    catalog = open_catalog(spark, data_dir, out_dir)
     inflows, redemptions = side_by_side(spark, *(partial(catalog.share, table) for table in fact_tables))
     by_adviser, by_client = catalog.get_all(*reporting_tables)
     months = checkpoint(reconcile_flows(catalog[CALENDAR], inflows.unionByName(redemptions), by_adviser, by_client))
@@ -118,6 +117,6 @@ def flow_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None
     return months.drop("broken_rows")
 
 
-def return_coverage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_coverage_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many clients survive each filter of the return report."""
-    return count_funnel(*load(spark, data_dir, RETURNS, WEALTH_FACT, CLIENT_DIM))
+    return count_funnel(*load(spark, data_dir, out_dir, RETURNS, WEALTH_FACT, CLIENT_DIM))

@@ -9,7 +9,7 @@ from tidebook.functions.measures import MONEY, or_zero, percent, total
 from tidebook.functions.periods import yyyymm
 from tidebook.gold.net_flow import ADVISER_FLOWS, NET_FLOW_BY_ADVISER
 from tidebook.operators.ranking import top_per_group
-from tidebook.plans.catalog import load
+from tidebook.plans.inputs import load
 from tidebook.sources.landed import FLOW_LEDGER, PEOPLE
 
 
@@ -73,21 +73,23 @@ def total_by_channel(ledger: DataFrame) -> DataFrame:
     return monthly.withColumns({"net_flow": net_flow.cast(MONEY), "running_net": running.cast(MONEY)})
 
 
-def network_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_flow_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly inflow, redemptions and net flow over all advisers."""
-    return total_network_flows(*load(spark, data_dir, ADVISER_FLOWS))
+    return total_network_flows(*load(spark, data_dir, out_dir, ADVISER_FLOWS))
 
 
-def adviser_league(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
+def adviser_league(spark: SparkSession, data_dir: str, out_dir: str | None = None, places: int = 20) -> DataFrame:
     """The top advisers by net flow in every month."""
-    return top_advisers(*load(spark, data_dir, NET_FLOW_BY_ADVISER), places)
+    return top_advisers(*load(spark, data_dir, out_dir, NET_FLOW_BY_ADVISER), places)
 
 
-def adviser_flow_risk(spark: SparkSession, data_dir: str, run_date: date = date(2025, 7, 15)) -> DataFrame:
+def adviser_flow_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = date(2025, 7, 15)
+) -> DataFrame:
     """Flag the active advisers whose book is draining or idle."""
-    return flag_advisers_at_risk(*load(spark, data_dir, ADVISER_FLOWS, PEOPLE), run_date)
+    return flag_advisers_at_risk(*load(spark, data_dir, out_dir, ADVISER_FLOWS, PEOPLE), run_date)
 
 
-def flow_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_by_channel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly cash flow per payment channel."""
-    return total_by_channel(FLOW_LEDGER.read(spark, data_dir))
+    return total_by_channel(*load(spark, data_dir, out_dir, FLOW_LEDGER))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.measures import percent
 from tidebook.functions.periods import month_index, yyyymm
-from tidebook.plans.catalog import load
+from tidebook.plans.inputs import load
 from tidebook.silver.wealth import PROFILE_HISTORY
 from tidebook.sources.landed import CLIENT_SNAPSHOTS
 
@@ -78,16 +78,16 @@ def estimate_active_clients(snapshots: DataFrame) -> DataFrame:
     return estimates.where("yyyymm IS NOT NULL").select("segment", "yyyymm", *_SKETCH_SPANS)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Retention and share of wallet of each client cohort at every month end."""
-    return measure_retention(*load(spark, data_dir, PROFILE_HISTORY))
+    return measure_retention(*load(spark, data_dir, out_dir, PROFILE_HISTORY))
 
 
-def wallet_share_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def wallet_share_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How much of their declared wealth clients keep in house, as a histogram per extract day."""
-    return count_wallet_shares(*load(spark, data_dir, PROFILE_HISTORY))
+    return count_wallet_shares(*load(spark, data_dir, out_dir, PROFILE_HISTORY))
 
 
-def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_clients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimated active clients per segment: monthly, year to date and over twelve months."""
-    return estimate_active_clients(CLIENT_SNAPSHOTS.read(spark, data_dir))
+    return estimate_active_clients(*load(spark, data_dir, out_dir, CLIENT_SNAPSHOTS))

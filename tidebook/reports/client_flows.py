@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.measures import ratio, total
 from tidebook.gold.net_flow import CLIENT_FLOWS, IS_REPORTED
 from tidebook.operators.ranking import with_rank
-from tidebook.plans.catalog import load
+from tidebook.plans.inputs import load
 from tidebook.silver.clients import CLIENT_DIM, UNDEFINED
 from tidebook.sources.scratch import checkpoint
 
@@ -64,16 +64,18 @@ def compare_client_types(client_years: DataFrame) -> DataFrame:
     )
 
 
-def redemption_streaks(spark: SparkSession, data_dir: str, min_months: int = 3) -> DataFrame:
+def redemption_streaks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_months: int = 3
+) -> DataFrame:
     """The clients at risk: those with several consecutive periods of net withdrawal."""
-    return find_streaks(*load(spark, data_dir, CLIENT_FLOWS), min_months)
+    return find_streaks(*load(spark, data_dir, out_dir, CLIENT_FLOWS), min_months)
 
 
-def client_flow_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_flow_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All clients ranked by yearly net flow, flagging those who passed through more than three advisers."""
-    return rank_client_years(sum_client_years(*load(spark, data_dir, CLIENT_FLOWS, CLIENT_DIM)))
+    return rank_client_years(sum_client_years(*load(spark, data_dir, out_dir, CLIENT_FLOWS, CLIENT_DIM)))
 
 
-def flow_by_client_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_by_client_type(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How persons and companies differ in yearly net flow and ticket size."""
-    return compare_client_types(sum_client_years(*load(spark, data_dir, CLIENT_FLOWS, CLIENT_DIM)))
+    return compare_client_types(sum_client_years(*load(spark, data_dir, out_dir, CLIENT_FLOWS, CLIENT_DIM)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.measures import mean, total
 from tidebook.ingest.tables import CONSENTS
-from tidebook.plans.catalog import load
+from tidebook.plans.inputs import load
 
 _IS_RECEIVED = "status = 'recebido'"
 
@@ -34,11 +34,11 @@ def potential_by_institution(consents: DataFrame) -> DataFrame:
     return consents.where(f"{_IS_RECEIVED} AND institution <> ''").groupBy("institution", "yyyymm").agg(*_opportunity())
 
 
-def consent_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+def consent_potential(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Capture potential per adviser and month, with cumulative consents."""
-    return potential_by_adviser(*load(spark, data_dir, CONSENTS))
+    return potential_by_adviser(*load(spark, data_dir, out_dir, CONSENTS))
 
 
-def consent_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
+def consent_institutions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """At which competitors the capture potential lies, month by month."""
-    return potential_by_institution(*load(spark, data_dir, CONSENTS))
+    return potential_by_institution(*load(spark, data_dir, out_dir, CONSENTS))

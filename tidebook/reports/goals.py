@@ -9,7 +9,7 @@ from tidebook.goals.assignments import PAIR, STANDING_ASSIGNMENTS
 from tidebook.goals.indicators import INDICATOR_DIM
 from tidebook.goals.targets import TARGETS
 from tidebook.operators.joins import lookup
-from tidebook.plans.catalog import load
+from tidebook.plans.inputs import load
 
 
 def summarise_weights(standing: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -39,11 +39,11 @@ def measure_target_growth(targets: DataFrame) -> DataFrame:
     ).withColumn("yoy_pct", growth_pct("year_target", "prev_year_target"))
 
 
-def assignment_weight_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignment_weight_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each person is scored on per quarter, and whether those weights add up."""
-    return summarise_weights(*load(spark, data_dir, STANDING_ASSIGNMENTS, INDICATOR_DIM))
+    return summarise_weights(*load(spark, data_dir, out_dir, STANDING_ASSIGNMENTS, INDICATOR_DIM))
 
 
-def target_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_growth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Month-over-month and year-over-year growth of targets per person and indicator."""
-    return measure_target_growth(*load(spark, data_dir, TARGETS))
+    return measure_target_growth(*load(spark, data_dir, out_dir, TARGETS))

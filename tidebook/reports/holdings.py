@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.measures import WEALTH, mean, total
 from tidebook.operators.latest import at_latest
 from tidebook.operators.shares import with_share
+from tidebook.plans.inputs import load
 from tidebook.sources.landed import HOLDINGS
 
 
@@ -63,34 +64,38 @@ def largest_portfolios(positions: DataFrame, places: int) -> DataFrame:
     return portfolios.orderBy(F.desc("net_value"), "client_id", "adviser_code").limit(places)
 
 
-def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_mix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each client's latest in-house portfolio by product."""
-    return mix_products(latest_positions(HOLDINGS.read(spark, data_dir), "house"))
+    return mix_products(latest_positions(*load(spark, data_dir, out_dir, HOLDINGS), "house"))
 
 
-def issuer_concentration(spark: SparkSession, data_dir: str, above: int = 1_000_000) -> DataFrame:
+def issuer_concentration(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, above: int = 1_000_000
+) -> DataFrame:
     """The issuers to which an adviser's clients are heavily exposed."""
-    return find_concentrations(latest_positions(HOLDINGS.read(spark, data_dir), "house"), above)
+    return find_concentrations(latest_positions(*load(spark, data_dir, out_dir, HOLDINGS), "house"), above)
 
 
-def external_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def external_market_share(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The market share of competing institutions in the wealth that clients hold elsewhere."""
-    return measure_market_shares(latest_positions(HOLDINGS.read(spark, data_dir), "external"))
+    return measure_market_shares(latest_positions(*load(spark, data_dir, out_dir, HOLDINGS), "external"))
 
 
-def product_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_volumes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which products hold the money, in house and at competitors, side by side."""
-    holdings = HOLDINGS.read(spark, data_dir)
+    (holdings,) = load(spark, data_dir, out_dir, HOLDINGS)
     positions = latest_positions(holdings, "house").unionByName(latest_positions(holdings, "external"))
     return summarise_positions(positions, "custody", "product", "sub_product")
 
 
-def external_wealth_by_adviser(spark: SparkSession, data_dir: str) -> DataFrame:
+def external_wealth_by_adviser(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How much each adviser's clients hold at other institutions."""
-    positions = latest_positions(HOLDINGS.read(spark, data_dir), "external")
+    positions = latest_positions(*load(spark, data_dir, out_dir, HOLDINGS), "external")
     return summarise_positions(positions.where("adviser_code IS NOT NULL"), "adviser_code")
 
 
-def top_external_clients(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
+def top_external_clients(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, places: int = 100
+) -> DataFrame:
     """The clients with the most wealth at other institutions."""
-    return largest_portfolios(latest_positions(HOLDINGS.read(spark, data_dir), "external"), places)
+    return largest_portfolios(latest_positions(*load(spark, data_dir, out_dir, HOLDINGS), "external"), places)

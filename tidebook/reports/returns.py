@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.operators.ranking import with_rank
+from tidebook.plans.inputs import load
 from tidebook.silver.returns import latest_reports
 from tidebook.sources.landed import MONTHLY_RETURNS
 from tidebook.sources.scratch import checkpoint
@@ -29,11 +30,11 @@ def estimate_quartiles(returns: DataFrame) -> DataFrame:
     )
 
 
-def client_return_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_return_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every client ranked by portfolio return in every month."""
-    return rank_returns(MONTHLY_RETURNS.read(spark, data_dir))
+    return rank_returns(*load(spark, data_dir, out_dir, MONTHLY_RETURNS))
 
 
-def approx_return_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_return_quartiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The estimated quartiles of each month's returns, to place a client without a full ranking."""
-    return estimate_quartiles(MONTHLY_RETURNS.read(spark, data_dir))
+    return estimate_quartiles(*load(spark, data_dir, out_dir, MONTHLY_RETURNS))

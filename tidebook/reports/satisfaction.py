@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.measures import percent
 from tidebook.functions.periods import yyyymm
 from tidebook.operators.shares import with_share
-from tidebook.plans.catalog import load
+from tidebook.plans.inputs import load
 from tidebook.silver.surveys import DETRACTOR, PROMOTER, SURVEY_FACT
 
 _IS_COMPLAINT = f"adviser_class = '{DETRACTOR}' AND length(rtrim(remark)) > 10"
@@ -51,21 +51,21 @@ def score_reasons(surveys: DataFrame) -> DataFrame:
     )
 
 
-def survey_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_response_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Response rate, response time, pooled net promoter score and complaints per adviser."""
-    return summarise_responses(*load(spark, data_dir, SURVEY_FACT))
+    return summarise_responses(*load(spark, data_dir, out_dir, SURVEY_FACT))
 
 
-def survey_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_status_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Where each month's surveys ended up: bounced, expired, completed and so on."""
-    return count_statuses(*load(spark, data_dir, SURVEY_FACT))
+    return count_statuses(*load(spark, data_dir, out_dir, SURVEY_FACT))
 
 
-def survey_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_complaints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The written complaints of detractors, in full, for follow-up."""
-    return list_complaints(*load(spark, data_dir, SURVEY_FACT))
+    return list_complaints(*load(spark, data_dir, out_dir, SURVEY_FACT))
 
 
-def nps_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+def nps_by_reason(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which reasons lift the net promoter score and which pull it down."""
-    return score_reasons(*load(spark, data_dir, SURVEY_FACT))
+    return score_reasons(*load(spark, data_dir, out_dir, SURVEY_FACT))

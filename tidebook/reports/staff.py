@@ -7,7 +7,7 @@ from tidebook.functions.measures import WEALTH, mean, total
 from tidebook.ingest.tables import EFFORT
 from tidebook.operators.joins import lookup
 from tidebook.operators.ranking import with_rank
-from tidebook.plans.catalog import load
+from tidebook.plans.inputs import load
 from tidebook.silver.staff import STAFF, current_unit, memberships
 from tidebook.sources.landed import CLIENT_SNAPSHOTS, ORG_UNITS, PEOPLE
 from tidebook.sources.scratch import checkpoint
@@ -73,26 +73,26 @@ def summarise_books(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def effort_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def effort_averages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The network's mean effort per month, split into prospecting and relationship work."""
-    return average_effort(*load(spark, data_dir, EFFORT))
+    return average_effort(*load(spark, data_dir, out_dir, EFFORT))
 
 
-def effort_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def effort_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Advisers ranked by effort each month, against their previous value and the overall mean."""
-    return rank_effort(*load(spark, data_dir, EFFORT))
+    return rank_effort(*load(spark, data_dir, out_dir, EFFORT))
 
 
-def staff_roster(spark: SparkSession, data_dir: str, run_year: int = 2025) -> DataFrame:
+def staff_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_year: int = 2025) -> DataFrame:
     """The staff list with tenure, current unit, membership history and whether they hold clients."""
-    return build_roster(*load(spark, data_dir, STAFF, ORG_UNITS, CLIENT_SNAPSHOTS), run_year)
+    return build_roster(*load(spark, data_dir, out_dir, STAFF, ORG_UNITS, CLIENT_SNAPSHOTS), run_year)
 
 
-def staff_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def staff_by_level(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The head count of advisers per level."""
-    return count_levels(PEOPLE.read(spark, data_dir))
+    return count_levels(*load(spark, data_dir, out_dir, PEOPLE))
 
 
-def adviser_book_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def adviser_book_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each adviser's book on every extract day. A client under two advisers counts for both."""
-    return summarise_books(CLIENT_SNAPSHOTS.read(spark, data_dir))
+    return summarise_books(*load(spark, data_dir, out_dir, CLIENT_SNAPSHOTS))

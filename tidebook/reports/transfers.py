@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.measures import percent
 from tidebook.functions.periods import yyyymm
+from tidebook.plans.inputs import load
 from tidebook.silver.flows import IS_COMPLETED, IS_TRANSFER
 from tidebook.sources.landed import ACCOUNT_MOVES
 
@@ -68,16 +69,16 @@ def measure_approvals(moves: DataFrame) -> DataFrame:
     )
 
 
-def transfer_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_paths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The clients transferred more than once, with their path between advisers."""
-    return trace_paths(ACCOUNT_MOVES.read(spark, data_dir))
+    return trace_paths(*load(spark, data_dir, out_dir, ACCOUNT_MOVES))
 
 
-def transfer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_balance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clients won and lost per adviser and month."""
-    return balance_transfers(ACCOUNT_MOVES.read(spark, data_dir))
+    return balance_transfers(*load(spark, data_dir, out_dir, ACCOUNT_MOVES))
 
 
-def transfer_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_approvals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The network's monthly approval rate and turnaround for transfer requests."""
-    return measure_approvals(ACCOUNT_MOVES.read(spark, data_dir))
+    return measure_approvals(*load(spark, data_dir, out_dir, ACCOUNT_MOVES))

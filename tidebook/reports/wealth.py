@@ -8,7 +8,7 @@ from tidebook.functions.periods import month_boundaries, yyyymm
 from tidebook.gold.wealth import MONTH_END_WEALTH, WEALTH_BANDS
 from tidebook.operators.latest import at_latest
 from tidebook.operators.ranking import top_per_group
-from tidebook.plans.catalog import load
+from tidebook.plans.inputs import load
 from tidebook.silver.clients import CURRENT_REGISTER, daily_snapshots
 from tidebook.sources.landed import CLIENT_SNAPSHOTS
 
@@ -78,26 +78,28 @@ def break_down_register(current_register: DataFrame) -> DataFrame:
     )
 
 
-def wealth_opportunities(spark: SparkSession, data_dir: str, places: int = 50) -> DataFrame:
+def wealth_opportunities(spark: SparkSession, data_dir: str, out_dir: str | None = None, places: int = 50) -> DataFrame:
     """The best prospects of each month."""
-    return best_prospects(*load(spark, data_dir, MONTH_END_WEALTH), places)
+    return best_prospects(*load(spark, data_dir, out_dir, MONTH_END_WEALTH), places)
 
 
-def wealth_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def wealth_band_distribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly distribution of clients and wealth over the wealth bands."""
-    return distribute_bands(*load(spark, data_dir, MONTH_END_WEALTH))
+    return distribute_bands(*load(spark, data_dir, out_dir, MONTH_END_WEALTH))
 
 
-def wealth_evolution(spark: SparkSession, data_dir: str, min_months: int = 6) -> DataFrame:
+def wealth_evolution(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_months: int = 6) -> DataFrame:
     """How each established client's wealth has developed."""
-    return trace_growth(*load(spark, data_dir, MONTH_END_WEALTH), min_months)
+    return trace_growth(*load(spark, data_dir, out_dir, MONTH_END_WEALTH), min_months)
 
 
-def top_clients_by_wealth(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
+def top_clients_by_wealth(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, places: int = 100
+) -> DataFrame:
     """The network's largest active clients."""
-    return largest_clients(CLIENT_SNAPSHOTS.read(spark, data_dir), places)
+    return largest_clients(*load(spark, data_dir, out_dir, CLIENT_SNAPSHOTS), places)
 
 
-def register_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_breakdown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Declared wealth by adviser, by segment and by fee model."""
-    return break_down_register(*load(spark, data_dir, CURRENT_REGISTER))
+    return break_down_register(*load(spark, data_dir, out_dir, CURRENT_REGISTER))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.measures import band
 from tidebook.functions.periods import quarter_start
-from tidebook.goals.assignments import ASSIGNMENT_HISTORY, PAIR, STANDING_ASSIGNMENTS
+from tidebook.goals.assignments import PAIR, STANDING_ASSIGNMENTS
 from tidebook.goals.indicators import INDICATOR_DIM
 from tidebook.goals.targets import TARGETS
 from tidebook.operators.joins import lookup
-from tidebook.plans.catalog import Catalog, Table
+from tidebook.plans.catalog import Table
+from tidebook.plans.inputs import open_catalog
 from tidebook.plans.run_log import Step
 from tidebook.scorecard.formulas import FORMULA_RESULTS
 from tidebook.sources.landed import PEOPLE
@@ -100,11 +101,6 @@ SCORECARD = Table(
 )
 
 
-def goal_catalog(store: Store, data_dir: str) -> Catalog:
-    """A catalog that uses the goal tables and the score-card of the store, as far as it has them."""
-    return Catalog.preferring(store, data_dir, INDICATOR_DIM, ASSIGNMENT_HISTORY, TARGETS, SCORECARD)
-
-
 def scorecard(
     spark: SparkSession,
     data_dir: str,
@@ -114,7 +110,7 @@ def scorecard(
 ) -> DataFrame:
     """Calculate and store the score-card, or replace one `month` of it, and log how many results failed."""
     store, step = Store(spark, out_dir), Step("scorecard", str(month or "all months"))
-    card = goal_catalog(store, data_dir).build(SCORECARD, closing_month=closing_month)
+    card = open_catalog(spark, data_dir, out_dir).build(SCORECARD, closing_month=closing_month)
     replaced = store.partitions(SCORECARD.name)
     if month:
         card, replaced = card.where(F.col("yyyymm") == month), [str(month)]

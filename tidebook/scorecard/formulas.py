@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tidebook.goals.indicators import INDICATOR_DIM
 from tidebook.operators.stacking import literal_rows, union_all
-from tidebook.plans.catalog import Catalog, Table
+from tidebook.plans.catalog import Table
+from tidebook.plans.inputs import open_catalog
 from tidebook.silver.surveys import SURVEY_FACT
 from tidebook.sources.landed import ACCOUNT_MOVES, CLIENT_SNAPSHOTS, FLOW_LEDGER
 from tidebook.sources.store import Store
@@ -205,7 +206,8 @@ FORMULA_RESULTS = Table(
 
 def scorecard_formulas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every indicator's result per adviser and month. The reasons for failed formulas are stored."""
-    results = Catalog(spark, data_dir)[FORMULA_RESULTS]
-    with Store(spark, out_dir).publishing() as draft:
+    store = Store(spark, out_dir)
+    results = open_catalog(spark, data_dir, out_dir)[FORMULA_RESULTS]
+    with store.publishing() as draft:
         draft.replace(FORMULA_FAILURES, results.where("failure IS NOT NULL").select("indicator_code", "failure"))
     return results.withColumn("has_error", F.isnotnull("failure")).drop("failure")

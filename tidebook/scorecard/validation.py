@@ -8,16 +8,9 @@ from pyspark.sql import functions as F
 from tidebook.goals.assignments import PAIR, STANDING_ASSIGNMENTS
 from tidebook.plans.catalog import Catalog
 from tidebook.plans.concurrency import side_by_side
+from tidebook.plans.inputs import open_catalog
 from tidebook.plans.run_log import Step
-from tidebook.scorecard.card import (
-    CARD_KEY,
-    CLOSING_MONTH,
-    IS_CARD,
-    SCORECARD,
-    assigned_months,
-    goal_catalog,
-    weighted,
-)
+from tidebook.scorecard.card import CARD_KEY, CLOSING_MONTH, IS_CARD, SCORECARD, assigned_months, weighted
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Store
 
@@ -134,21 +127,21 @@ def scorecard_validation(
     """Check the score-card, the one in `out_dir` if it has one; store the findings and log a summary."""
     store, step = Store(spark, out_dir), Step(VALIDATION_JOB, mode)
     with store.publishing() as draft:
-        findings = draft.replace(FINDINGS, _issues(goal_catalog(store, data_dir), mode, closing_month))
+        findings = draft.replace(FINDINGS, _issues(open_catalog(spark, data_dir, out_dir), mode, closing_month))
         counts = count_severities(findings)
         step.record(draft, ("SUCCESS", "ERROR", "WARNING")[exit_code(**counts)], **counts)
     return findings
 
 
-def scorecard_recurring_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_recurring_issues(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The validation errors that keep coming back for the same person and indicator."""
-    return find_recurring_issues(_issues(Catalog(spark, data_dir)))
+    return find_recurring_issues(_issues(open_catalog(spark, data_dir, out_dir)))
 
 
 def scorecard_autofix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair the stored score-card's weights and log each correction. Gives every CARD row, old and new."""
     store = Store(spark, out_dir)
-    card = goal_catalog(store, data_dir)[SCORECARD]
+    card = open_catalog(spark, data_dir, out_dir)[SCORECARD]
     fixed = checkpoint(rescale_weights(card.withColumn("old_weighted", F.col("weighted"))))
     corrections = fixed.where("weight <> old_weight OR weighted IS DISTINCT FROM old_weighted").select(
         F.localtimestamp().alias("corrected_at"), *CARD_KEY, "old_weight", "weight", "old_weighted", "weighted"

@@ -14,7 +14,7 @@ from tidebook.functions.measures import band, growth_pct, mean, or_zero, percent
 from tidebook.functions.periods import first_day, month_boundaries, month_label
 from tidebook.goals.assignments import PAIR
 from tidebook.operators.ranking import with_rank
-from tidebook.plans.catalog import Catalog, load
+from tidebook.plans.inputs import load, open_catalog
 from tidebook.scorecard.card import CARD_KEY, IS_CARD, SCORECARD
 from tidebook.silver.staff import STAFF, current_unit
 from tidebook.sources.landed import PEOPLE
@@ -144,28 +144,28 @@ def build_timeseries(card: DataFrame) -> DataFrame:
     )
 
 
-def scorecard_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The score-card as one wide row per person and month."""
-    return pivot_cards(*load(spark, data_dir, SCORECARD))
+    return pivot_cards(*load(spark, data_dir, out_dir, SCORECARD))
 
 
-def scorecard_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The total weighted score per person and month, with class, percentile and consistency figures."""
-    return classify_scores(*load(spark, data_dir, SCORECARD))
+    return classify_scores(*load(spark, data_dir, out_dir, SCORECARD))
 
 
-def scorecard_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """People ranked each month by indicator, within their team, overall and within their level."""
-    catalog = Catalog(spark, data_dir)
+    catalog = open_catalog(spark, data_dir, out_dir)
     return rank_people(catalog.share(SCORECARD), catalog[STAFF])
 
 
-def scorecard_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flat score-card table behind the dashboards."""
-    catalog = Catalog(spark, data_dir)
+    catalog = open_catalog(spark, data_dir, out_dir)
     return build_dashboard(catalog.share(SCORECARD), catalog[PEOPLE])
 
 
-def scorecard_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_timeseries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How each person's results for each indicator develop from month to month."""
-    return build_timeseries(*load(spark, data_dir, SCORECARD))
+    return build_timeseries(*load(spark, data_dir, out_dir, SCORECARD))

@@ -5,14 +5,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.sources import files
+
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if named and not (current and current.startswith(files.qualified(spark, named))):
+        context.setCheckpointDir(named)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tidebook-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidebook-"))
     return context.getCheckpointDir()
 
 

@@ -24,6 +24,10 @@ from tidebook.sources.scratch import scratch_folder
 _UNPARTITIONED = ""
 
 
+class UnknownTable(LookupError):
+    """No table of that name has been published."""
+
+
 class Store:
     """The output tables under one folder; without `root`, a new folder in the shared scratch space."""
 
@@ -46,11 +50,11 @@ class Store:
 
     def partitions(self, table: str) -> list[str]:
         """The partition values of a table; none if it is not published."""
-        return sorted(self._manifest["tables"][table]["folders"]) if table in self else []
+        return sorted(self._entry(table)["folders"]) if table in self else []
 
     def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of a table or some of its partitions, relative to `root` unless adopted."""
-        by_partition = self._manifest["tables"][table]["folders"]
+        by_partition = self._entry(table)["folders"]
         wanted = by_partition if partitions is None else by_partition.keys() & set(partitions)
         return [folder for value in sorted(wanted) for folder in by_partition[value]]
 
@@ -63,7 +67,7 @@ class Store:
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A published table, or some of its partitions. Later changes do not affect the result."""
-        schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
+        schema = StructType.fromJson(self._entry(table)["schema"])
         return self.scan(schema, self.folders(table, partitions))
 
     def find(self, table: str, partitions: Collection[str] | None = None) -> DataFrame | None:
@@ -86,6 +90,11 @@ class Store:
             files.create_text(self.spark, self._manifest_path(self._version + 1), json.dumps(manifest))
             self._version, self._manifest = self._version + 1, manifest
 
+    def _entry(self, table: str) -> dict:
+        if table not in self:
+            raise UnknownTable(f"{self.root} has no table {table}")
+        return self._manifest["tables"][table]
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:010d}.json"
 

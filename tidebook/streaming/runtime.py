@@ -65,24 +65,31 @@ def replay(
 class UpsertSink:
     """Upserts each batch of changed rows into a stored table, rewriting only the partitions they fall in.
 
-    `partition` is an SQL expression of the `key`. The batch number is published with the rows, so a batch
-    that Spark delivers again after a failure is skipped.
+    `partition` is an SQL expression. If rows can move between partitions, the stored keys are searched for
+    where they were. The batch number is published with the rows, so a batch that Spark delivers again after a
+    failure is skipped.
     """
 
     store: Store
     table: str
     key: tuple[str, ...]
     partition: str
+    rows_can_move: bool = False
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
-        note, partition = f"{self.table}.last_batch", F.expr(self.partition)
+        note = f"{self.table}.last_batch"
         # Computing the batch is also what commits the stream's state, so a repeated batch is computed too.
-        rows = checkpoint(batch)
+        rows, touched = checkpoint(batch), []
         if batch_no <= self.store.note(note, -1):
             return
         if self.table in self.store:
-            touched = [str(row[0]) for row in rows.select(partition).distinct().collect()]
+            touched = self._partitions_of(rows)
             rows = rows.unionByName(self.store.read(self.table, touched).join(rows, list(self.key), "left_anti"))
         with self.store.publishing() as draft:
-            draft.replace_partitions(self.table, rows, partition)
+            draft.append(self.table, rows, F.expr(self.partition), replacing=touched)
             draft.note(note, batch_no)
+
+    def _partitions_of(self, changed: DataFrame) -> list[str]:
+        if self.rows_can_move:
+            changed = changed.unionByName(self.store.read(self.table).join(changed, list(self.key), "left_semi"))
+        return [str(value) for (value,) in changed.selectExpr(self.partition).distinct().collect()]

@@ -9,8 +9,8 @@ from tidebook.streaming.runtime import REPLAY_WAVES, UpsertSink, catch_up, repla
 
 SURVEY_STATE = "live_surveys"
 
-# A survey's dates can change, so its id decides its partition.
-_PARTITION = "pmod(xxhash64(survey_id), 16)"
+# By month, because a batch mostly changes recent surveys.
+_PARTITION = "coalesce(date_format(coalesce(delivered_on, answered_on), 'yyyyMM'), 'undated')"
 _COLUMNS = (
     "survey_id", "client_id", "adviser_code", "delivered_on", "answered_on", "status", "adviser_score",
     "adviser_class",
@@ -23,7 +23,7 @@ def follow_surveys(store: Store, inbox: str) -> None:
     The state of a survey is its best send and best answer so far, so order and repeats make no difference.
     """
     records = store.spark.readStream.schema(SURVEY_RECORDS.schema).option("recursiveFileLookup", True).parquet(inbox)
-    sink = UpsertSink(store, SURVEY_STATE, ("survey_id",), _PARTITION)
+    sink = UpsertSink(store, SURVEY_STATE, ("survey_id",), _PARTITION, rows_can_move=True)
     catch_up(build_survey_fact(records).select(*_COLUMNS), store, SURVEY_STATE, sink)
 
 
