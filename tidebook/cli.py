@@ -14,7 +14,7 @@ from tidebook.ingest.extracts import restore_zone
 from tidebook.jobs import all_jobs
 from tidebook.plans import drop_zone, goals
 from tidebook.plans.inputs import open_catalog
-from tidebook.plans.warehouse import RefreshFailed, warehouse_refresh
+from tidebook.plans.warehouse import RefreshFailed, close_refresh, warehouse_refresh
 from tidebook.scorecard import validation
 from tidebook.scorecard.card import CLOSING_MONTH, scorecard
 from tidebook.session import build_session
@@ -45,6 +45,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild the trusted and reporting tables, or resume doing so. Exit code 1 if any step failed."""
+    if args.start_over:
+        close_refresh(Store(spark, args.out))
     warehouse_refresh(spark, args.data, args.out).show(SHOWN_ROWS, truncate=False)
     return 0
 
@@ -127,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
     origin.add_argument("--exports", help="a folder tree of plain CSV and JSON exports")
     ingest.add_argument("--delimiter", default=",", help="the cell delimiter of --exports")
 
-    command(_refresh)
+    command(_refresh).add_argument("--start-over", action="store_true", help="do not resume an unfinished refresh")
 
     merge = command(_merge)
     merge.add_argument("grain", choices=("adviser", "client"))

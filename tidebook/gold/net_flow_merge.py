@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +112,9 @@ def catch_up(table: MergedTable, store: Store, data_dir: str, earlier: MergeRun,
     Gives the actions of the current run, which show what late rows did to months already reported.
     """
     today = Catalog(store.spark, data_dir)
-    # A transfer is worth the same whenever it is loaded, so both runs can share the valuations.
+    # Names, and what a transfer is worth, do not depend on when a movement was loaded. Both runs share them.
+    dimensions = (source for source in table.source.inputs if FLOW_LEDGER.name not in source.upstream())
+    side_by_side(store.spark, *(partial(today.share, source) for source in (TRANSFER_DAYS, *dimensions)))
     past = today.with_rows(TRANSFER_DAYS, today[TRANSFER_DAYS])
     for movements in (FLOW_LEDGER, ACCOUNT_MOVES):
         past = past.with_rows(movements, today[movements].where(loaded_before(earlier.run_date)))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tidebook.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-# A key outside the heaviest thousand holds under a thousandth of the rows and is joined unsplit.
-MAX_SPLIT_KEYS = 1000
+# Keys are counted by hash bucket, which keeps the count small however many keys there are.
+BUCKETS_PER_TASK = 16
+# A bucket outside the heaviest thousand holds under a thousandth of the rows and is joined unsplit.
+MAX_SPLIT_BUCKETS = 1000
 
 
 def lookup(
@@ -36,14 +38,15 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that spreads each hot key of `facts` over several tasks.
 
-    Only the dimension rows of hot keys are repeated. Finding them reads the key columns of `facts` once
-    more. If that is expensive, checkpoint the facts, or pass as `keys_like` cheaper rows with the same hot keys.
+    Only the dimension rows in their buckets are repeated. Finding them reads the keys of `facts` once more.
+    If that is expensive, checkpoint the facts, or pass as `keys_like` cheaper rows with the same hot keys.
     """
-    key_hash = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType.simpleString()) for name in on))
-    hot_hashes, slices = _hot_keys(facts if keys_like is None else keys_like, key_hash)
-    if not hot_hashes:
+    bucket = _bucket(facts, on)
+    hot = _hot_buckets(facts if keys_like is None else keys_like, bucket)
+    if not hot:
         return facts.join(dimension, list(on), how)
-    key_slices = F.when(key_hash.isin(hot_hashes), slices).otherwise(1)
+    slices_by_bucket = F.expr(f"map({', '.join(f'{number}, {slices}' for number, slices in hot.items())})")
+    key_slices = F.when(bucket.isin(*hot), slices_by_bucket[bucket]).otherwise(1)
     # The input partition tells identical rows apart and, unlike a random number, repeats on a retry.
     spread = F.xxhash64(*facts.columns, F.spark_partition_id())
     salted = facts.withColumn("_salt", F.pmod(spread, key_slices).cast("int"))
@@ -51,15 +54,23 @@ def salted_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column) -> tuple[list[int], int]:
-    """The hashes of keys that would fill over half a task, and how many slices the heaviest needs."""
-    counts = facts.groupBy(key_hash.alias("key")).agg(F.count("*").alias("rows"))
-    with_total = counts.rollup("key").agg(F.sum("rows").alias("rows"))
-    heaviest = dict(with_total.orderBy(F.desc("rows"), "key").take(MAX_SPLIT_KEYS + 1))
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task_rows = (heaviest.pop(None, 0) or 1) / tasks
-    hot = [key for key, rows in heaviest.items() if rows > task_rows / 2]
-    return hot, math.ceil(4 * max(heaviest.values(), default=0) / task_rows)
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _bucket(rows: DataFrame, key: Sequence[str]) -> Column:
+    """The hash bucket of a key, which is first given the types it has in `rows`."""
+    typed = (F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key)
+    return F.pmod(F.xxhash64(*typed), BUCKETS_PER_TASK * _tasks(rows)).cast("int")
+
+
+def _hot_buckets(rows: DataFrame, bucket: Column) -> dict[int, int]:
+    """The buckets that would fill over half a task, each with the slices that bring it down to a quarter."""
+    counts = rows.groupBy(bucket.alias("bucket")).count()
+    with_total = counts.rollup("bucket").agg(F.sum("count").alias("count"))
+    heaviest = dict(with_total.orderBy(F.desc("count"), "bucket").take(MAX_SPLIT_BUCKETS + 1))
+    task_rows = (heaviest.pop(None, 0) or 1) / _tasks(rows)
+    return {number: math.ceil(4 * count / task_rows) for number, count in heaviest.items() if count > task_rows / 2}
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

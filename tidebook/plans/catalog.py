@@ -17,7 +17,7 @@ from tidebook.sources.store import Store
 class Table:
     """A derived table: `build` is a plain function of the DataFrames of its `inputs`.
 
-    A `shared` table is read several times by whatever builds on it, and is therefore checkpointed.
+    A `shared` table is checkpointed: it is read several times, or is small and can be made ready meanwhile.
     """
 
     name: str

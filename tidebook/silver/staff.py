@@ -46,4 +46,4 @@ def current_unit() -> Column:
 
 
 STAFF = Table("staff", build_staff, (PEOPLE, ORG_UNITS), key=("crm_id",))
-ADVISERS = Table("advisers", build_advisers, (PEOPLE, ORG_UNITS), key=("adviser_code",))
+ADVISERS = Table("advisers", build_advisers, (PEOPLE, ORG_UNITS), key=("adviser_code",), shared=True)

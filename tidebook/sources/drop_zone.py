@@ -11,6 +11,8 @@ null cells.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.sources.files import ANY_FILE_AGE
+
 FILE = ("file_path", "arrived_at")
 LINES_PER_PART = 250_000
 
@@ -60,4 +62,4 @@ def read_zone(spark: SparkSession, zone: str) -> DataFrame:
 
 def watch_zone(spark: SparkSession, zone: str) -> DataFrame:
     """The lines of `zone` as a stream. The parts of one delivery must appear together."""
-    return _as_lines(spark.readStream.schema(_SCHEMA).json(zone))
+    return _as_lines(spark.readStream.schema(_SCHEMA).options(**ANY_FILE_AGE).json(zone))

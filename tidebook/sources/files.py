@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# A file stream would otherwise skip a late file that is a week older than the newest one.
+ANY_FILE_AGE = {"maxFileAge": "3650d"}
+
 
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

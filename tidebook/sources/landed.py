@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.sources.files import ANY_FILE_AGE
+
 
 @dataclass(frozen=True)
 class Landed:
@@ -26,6 +28,10 @@ class Landed:
         """All rows of the table."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def watch(self, spark: SparkSession, inbox: str) -> DataFrame:
+        """New rows of the table as a stream of the Parquet files that appear anywhere under `inbox`."""
+        return spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **ANY_FILE_AGE).parquet(inbox)
+
 
 def loaded_before(day: date) -> Column:
     """True for the rows that a run on `day` could see. A row without a load time was always there."""

@@ -31,7 +31,7 @@ def total_monthly_cash(ledger: DataFrame) -> DataFrame:
 
 def follow_ledger(store: Store, inbox: str) -> None:
     """Bring the stored totals up to date with the Parquet ledger files in `inbox`."""
-    ledger = store.spark.readStream.schema(FLOW_LEDGER.schema).option("recursiveFileLookup", True).parquet(inbox)
+    ledger = FLOW_LEDGER.watch(store.spark, inbox)
     sink = UpsertSink(store, MONTHLY_CASH, ("adviser_code", "yyyymm"), partition="yyyymm")
     catch_up(total_monthly_cash(ledger), store, MONTHLY_CASH, sink)
 

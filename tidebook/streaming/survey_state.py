@@ -22,7 +22,7 @@ def follow_surveys(store: Store, inbox: str) -> None:
 
     The state of a survey is its best send and best answer so far, so order and repeats make no difference.
     """
-    records = store.spark.readStream.schema(SURVEY_RECORDS.schema).option("recursiveFileLookup", True).parquet(inbox)
+    records = SURVEY_RECORDS.watch(store.spark, inbox)
     sink = UpsertSink(store, SURVEY_STATE, ("survey_id",), _PARTITION, rows_can_move=True)
     catch_up(build_survey_fact(records).select(*_COLUMNS), store, SURVEY_STATE, sink)
 
