@@ -85,6 +85,11 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(selected.columns) == 1 else found
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

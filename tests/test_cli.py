@@ -38,6 +38,15 @@ def test_any_job_can_be_run_stored_and_shown(spark, store, tmp_path, capsys):
     assert main(["show", "no_such_table", "--out", store.root], spark) == 1
 
 
+def test_a_merge_window_that_starts_in_mid_month_still_sums_the_whole_month(spark, store, tmp_path):
+    ledger = [(1, day, "7", "ted", 1, 10) for day in ("2025-01-20", "2025-02-03", "2025-02-20", "2025-03-20")]
+    folders = ["--data", write_landed(tmp_path, flow_ledger=ledger), "--out", store.root]
+    assert main(["merge", "adviser", "--start", "2025-02-15", "--end", "2025-03-10", *folders], spark) == 0
+    assert values(Store(spark, store.root).read("merged_net_flow_by_adviser"), "as_of", "inflow") == [
+        ("2025-02-20", 20)
+    ]
+
+
 def test_an_unknown_merge_mode_is_refused():
     with pytest.raises(SystemExit):
         main(["merge", "adviser", "--mode", "PARTIAL", "--data", "in", "--out", "out"])

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame, session_settings, values
+from tests.building import frame, plan_of, session_settings, values
 from tidebook.operators.asof import values_as_of
 from tidebook.operators.constraints import CheckFailed, repeated_keys, require_none
 from tidebook.operators.hierarchy import climb
@@ -15,9 +15,7 @@ from tidebook.operators.merge import count_actions, merge_changes, surviving
 from tidebook.operators.ranking import top_per_group, with_rank
 from tidebook.operators.shares import with_share
 
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+MANY_TASKS = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def test_picking_a_row_breaks_ties_by_the_other_columns(spark):
@@ -72,6 +70,16 @@ def test_distributed_rank_matches_brute_force(spark, no_broadcast, highest_first
             assert (row.place, row.size) == (ahead + 1, len(teams[row.team]))
 
 
+@pytest.mark.parametrize("amount", ["IF(id % 3 = 0, 0, id)", "1e9 + id / 100", "IF(id % 3 = 0, NULL, id)"])
+def test_ranking_one_large_group_stays_spread_over_the_tasks(spark, amount):
+    with session_settings(spark, MANY_TASKS):
+        rows = spark.range(60_000).selectExpr("id", "'all' AS team", f"CAST({amount} AS decimal(18,2)) AS amount")
+        ranked = with_rank(rows, ["team"], "amount", "place")
+        tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.min("place")).collect()
+    assert sum(task.rows for task in tasks) == 60_000
+    assert max(task.rows for task in tasks) < 6_000
+
+
 def test_top_per_group_keeps_ties_and_prunes_before_the_shuffle(spark):
     rows = spark.range(12, numPartitions=3).selectExpr("id % 2 AS team", "id div 4 AS points")
     top = top_per_group(rows, ["team"], [F.desc("points")], places=1)
@@ -89,8 +97,7 @@ def test_salted_join_equals_the_plain_join(spark, no_broadcast, how):
 
 
 def test_salted_join_spreads_identical_copies_of_a_hot_row(spark, no_broadcast):
-    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, MANY_TASKS):
         facts = spark.range(60_000, numPartitions=32).selectExpr("IF(id % 3 = 0, 1, id) AS key")
         joined = lookup(facts, spark.range(60_000).toDF("key"), ["key"], "inner")
         task_sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")

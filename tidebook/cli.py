@@ -13,7 +13,6 @@ from tidebook.gold import net_flow_merge
 from tidebook.ingest.extracts import restore_zone
 from tidebook.jobs import all_jobs
 from tidebook.plans import drop_zone, goals
-from tidebook.plans.inputs import open_catalog
 from tidebook.plans.warehouse import RefreshFailed, close_refresh, warehouse_refresh
 from tidebook.scorecard import validation
 from tidebook.scorecard.card import CLOSING_MONTH, scorecard
@@ -54,8 +53,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge a window of net flow into its stored table."""
     table = {"adviser": net_flow_merge.ADVISER_MERGE, "client": net_flow_merge.CLIENT_MERGE}[args.grain]
-    run, store = net_flow_merge.MergeRun(args.run_date, args.mode, args.start, args.end), Store(spark, args.out)
-    table.merge(store, open_catalog(spark, args.data, args.out).build(table.source), run)
+    run = net_flow_merge.MergeRun(args.run_date, args.mode, args.start, args.end)
+    net_flow_merge.merge_net_flow(table, Store(spark, args.out), args.data, run)
     return 0
 
 

@@ -13,8 +13,9 @@ from tidebook.gold.net_flow import NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT
 from tidebook.operators.merge import count_actions, merge_changes, surviving
 from tidebook.plans.catalog import Catalog, Table
 from tidebook.plans.concurrency import side_by_side
+from tidebook.plans.inputs import open_catalog
 from tidebook.plans.run_log import Step
-from tidebook.silver.flows import TRANSFER_DAYS
+from tidebook.silver.flows import GROSS_INFLOWS, REDEMPTIONS, TRANSFER_DAYS
 from tidebook.sources.landed import ACCOUNT_MOVES, FLOW_LEDGER, loaded_before
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Store
@@ -53,12 +54,16 @@ class MergeRun:
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A stored copy of `source`, partitioned by month. A change in a `compare` column updates a row."""
+    """A stored copy of `source`, partitioned by month. A change in a `compare` column updates a row.
+
+    Unless it `needs_history` from other months, a run reads only the facts of its window.
+    """
 
     name: str
     source: Table
     compare: tuple[str, ...]
     hashed: tuple[str, ...]
+    needs_history: bool = False
 
     def merge(self, store: Store, fresh: DataFrame, run: MergeRun) -> DataFrame:
         """Insert, update and delete within the run's window, all or nothing; other months are not even read.
@@ -103,9 +108,21 @@ CLIENT_MERGE = MergedTable(
         "months_as_client", "last_inflow", "last_redemption",
     ),
     hashed=("as_of", "client_id", "adviser_code", "inflow", "redeemed", "coalesce(months_as_client, 0)"),
+    needs_history=True,
 )
 
 
+def merge_net_flow(table: MergedTable, store: Store, data_dir: str, run: MergeRun) -> DataFrame:
+    """Carry out one run on the stored or landed facts. Gives the rows with the action taken on each."""
+    catalog = open_catalog(store.spark, data_dir, store.root)
+    if not table.needs_history:
+        start, end = run.window
+        in_months = F.col("flow_date").between(start.replace(day=1).isoformat(), F.last_day(F.lit(end.isoformat())))
+        for facts, rows in zip((GROSS_INFLOWS, REDEMPTIONS), catalog.get_all(GROSS_INFLOWS, REDEMPTIONS)):
+            catalog = catalog.with_rows(facts, rows.where(in_months))
+    return table.merge(store, catalog.build(table.source), run)
+
+
 def catch_up(table: MergedTable, store: Store, data_dir: str, earlier: MergeRun, current: MergeRun) -> DataFrame:
     """Restore the table as an earlier run left it, from the movements loaded by then, and merge today's.
 

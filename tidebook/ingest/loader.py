@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.functions.measures import total
 from tidebook.ingest import feeds
 from tidebook.ingest.extracts import data_lines, inventory, json_entries
 from tidebook.ingest.feed import Feed
@@ -23,6 +24,7 @@ FILE_AUDIT = "file_audit"
 QUARANTINE = "quarantine"
 FAILED_STATUSES = ("bad_name", "unreadable", "bad_columns")
 
+_AUDITED = ("feed", "handler", "missing_columns", "unknown_columns")
 # Takes no cell and refuses no header: the layout of files that no declared feed claims.
 _ANY_LAYOUT = Feed(feeds.GENERIC_HANDLER, "", ())
 
@@ -83,20 +85,19 @@ def _status(is_empty: Column) -> Column:
 def _bookkeeping(draft: Draft, feed: Feed, files: DataFrame, typed: DataFrame) -> list[Callable[[], DataFrame]]:
     """The two writes that account for every file and every rejected line."""
     files = files.withColumns(feed.header_findings())
-    counts = {
-        "rows_read": F.count("*"),
-        "rows_rejected": F.count("reject_reason"),
-        "values_nulled": F.sum("values_nulled"),
-    }
-    counted = typed.groupBy(*FILE).agg(*(count.alias(name) for name, count in counts.items()))
-    audit = files.join(counted, list(FILE), "left").fillna(0, list(counts)).select(
-        *FILE,
-        "feed",
-        "handler",
-        _status(F.col("rows_read") == 0).alias("status"),
-        *counts,
-        "missing_columns",
-        "unknown_columns",
+    counted = typed.groupBy(*FILE).agg(
+        F.count("*").alias("rows_read"),
+        F.count("reject_reason").alias("rows_rejected"),
+        F.sum("values_nulled").alias("values_nulled"),
+    )
+    described = files.select(*FILE, F.struct(*_AUDITED, "is_readable", "lacks_columns").alias("file"))
+    counts = counted.drop(*FILE).columns
+    audit = (
+        described.unionByName(counted, allowMissingColumns=True)
+        .groupBy(*FILE)
+        .agg(F.max("file").alias("file"), *(total(name, "bigint").alias(name) for name in counts))
+        .select(*FILE, "file.*", *counts)
+        .select(*FILE, _status(F.col("rows_read") == 0).alias("status"), *counts, *_AUDITED)
     )
     rejected_lines = typed.where("reject_reason IS NOT NULL").select(*FILE, "line_no", "reject_reason", "cells")
     refused_files = files.select(*FILE, _status(F.lit(False)).alias("reject_reason")).where("reject_reason <> 'loaded'")

@@ -1,20 +1,45 @@
 """Exact ranks within groups too large for one task, such as all clients of a month."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.operators.joins import salted_join
+# A bucket spans about 1/1024 of its values' magnitude, so a 38-digit decimal has under 180,000 buckets.
+BUCKETS_PER_LOG_UNIT = 1024
+# Wherever the values crowd, this many quantiles cut the buckets further.
+QUANTILES = 128
 
-# A bucket spans about 1/256 of its values' magnitude, so a 38-digit decimal has under 45,000 buckets.
-BUCKETS_PER_LOG_UNIT = 256
+_NO_VALUE = -(2**31)
 
 
-def _bucket(value: str) -> Column:
-    """An order-keeping bucket number that needs no sampling, and so repeats on a retry."""
+def _crowded_values(rows: DataFrame, value: str) -> list:
+    """The quantiles of `value` that lie within a bucket's width of a neighbour, such as a common tie."""
+    fractions = ", ".join(f"{step / QUANTILES}d" for step in range(QUANTILES + 1))
+    (sketched,) = rows.agg(F.percentile_approx(value, F.expr(f"array({fractions})"), 10 * QUANTILES)).first()
+    # The sketch works in doubles, and gives null for a value that rounds beyond its decimal type.
+    quantiles = [quantile for quantile in sketched or () if quantile is not None]
+    close = ((low, high) for low, high in pairwise(quantiles) if (high - low) * BUCKETS_PER_LOG_UNIT <= 1 + abs(low))
+    return sorted({quantile for pair in close for quantile in pair})
+
+
+def _cells(rows: DataFrame, by: Sequence[str], value: str) -> dict[str, Column]:
+    """Columns that cut each group into small cells: an order-keeping `_bucket`, and a `_slice` of a large tie.
+
+    A crowded value has a bucket to itself. Its rows all tie, so they may be sliced in any way.
+    """
     number = F.col(value).cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BUCKETS_PER_LOG_UNIT)
+    bucket = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BUCKETS_PER_LOG_UNIT)
+    all_tie = F.isnull(value)
+    if crowded := _crowded_values(rows, value):
+        cuts = F.lit(crowded).cast(f"array<{rows.schema[value].dataType.simpleString()}>")
+        is_cut = F.array_contains(cuts, F.col(value))
+        bucket += 2 * F.size(F.filter(cuts, lambda cut: cut < F.col(value))) + is_cut.cast("int")
+        all_tie |= is_cut
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tie_slice = F.when(all_tie, F.pmod(F.xxhash64(*rows.columns), slices)).otherwise(0)
+    return {"_group": F.struct(*by), "_bucket": F.coalesce(bucket, F.lit(_NO_VALUE)), "_slice": tie_slice}
 
 
 def with_rank(
@@ -26,38 +51,27 @@ def with_rank(
     highest_first: bool = True,
     population: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the rank of a numeric `value` within its `by` group and, if `size` is named, the group's size.
+    """Add the rank of a finite, numeric `value` within its `by` group and, if `size` is named, the group's size.
 
     Ties share a rank and leave gaps, a null in `by` is a group of its own, and null values get no rank.
-    Equal values are counted once, the distinct values are ranked inside narrow buckets, and each bucket
-    is offset by the count of those ahead of it. The input is read several times, so checkpoint it; when
-    adding several ranks in turn, pass that checkpoint as `population`.
+    Rows are ranked inside their cell and offset by the count of the buckets ahead, in one shuffle of the rows.
+    The input is read three times, so checkpoint it; when adding several ranks in turn, pass that checkpoint
+    as `population`.
     """
     direction = F.desc if highest_first else F.asc
-    group = F.struct(*by).alias("_group")
     population = rows if population is None else population
-    ties = (
-        population.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count("*").alias("_ties"))
-        .select(group, _bucket(value).alias("_bucket"), value, "_ties")
-    )
+    cells = _cells(population, by, value)
     in_group = Window.partitionBy("_group")
-    buckets = ties.groupBy("_group", "_bucket").agg(F.sum("_ties").alias("_rows")).select(
-        "_group",
-        "_bucket",
-        (F.sum("_rows").over(in_group.orderBy(direction("_bucket"))) - F.col("_rows")).alias("_ahead"),
-        F.sum("_rows").over(in_group).alias("_size"),
-    )
-    in_bucket = Window.partitionBy("_group", "_bucket").orderBy(direction(value))
-    ranks = ties.join(buckets, ["_group", "_bucket"]).select(
-        "_group",
-        value,
-        (F.col("_ahead") + F.sum("_ties").over(in_bucket) - F.col("_ties") + 1).alias(rank),
-        *([F.col("_size").alias(size)] if size else []),
+    ahead = in_group.orderBy(direction("_bucket")).rangeBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        population.withColumns(cells)
+        .groupBy(*cells)
+        .agg(F.count(value).alias("_rows"))
+        .select(*cells, F.sum("_rows").over(ahead).alias("_ahead"), F.sum("_rows").over(in_group).alias("_size"))
     )
-    ranked = salted_join(rows.select("*", group), ranks, ["_group", value], keys_like=population.select(group, value))
-    return ranked.select(*rows.columns, *ranks.columns[2:])
+    place = F.coalesce("_ahead", F.lit(0)) + F.rank().over(Window.partitionBy(*cells).orderBy(direction(value)))
+    added = [F.when(F.isnotnull(value), place).alias(rank), *([F.col("_size").alias(size)] if size else [])]
+    return rows.withColumns(cells).join(offsets, list(cells), "left").select(*rows.columns, *added)
 
 
 def top_per_group(
