@@ -45,7 +45,7 @@ def _reads(cell: Column | str, pattern: str) -> Column:
 
 def is_blank(cell: Column | str) -> Column:
     """True for null and for text made of white space only."""
-    return F.coalesce(_strip(cell) == "", F.lit(True))
+    return F.coalesce(~as_column(cell).rlike(r"\P{IsWhite_Space}"), F.lit(True))
 
 
 def as_trimmed(cell: Column | str) -> Column:

@@ -16,7 +16,7 @@ from tidebook.sources.scratch import scratch_folder
 RATE_FEED = "cdi"
 RATE_FIELDS = ("data", "valor")
 
-_CSV_NAME = r"(?s)^(.+)_(?:\d{4}-\d\d-\d\d|acumulado)\.csv\z"
+_CSV_NAME = r"(?s)^.+_(?:\d{4}-\d\d-\d\d|acumulado)\.csv\z"
 _JSON_NAME = rf"^{RATE_FEED}_\d{{4}}-\d\d-\d\d\.json\z"
 _FOOTER_LINES = 2
 
@@ -33,8 +33,9 @@ def file_name() -> Column:
 
 
 def feed_in_name() -> Column:
-    """The lower-cased feed that a CSV file's name claims; empty if the name has another form."""
-    return F.lower(F.regexp_extract(file_name(), _CSV_NAME, 1))
+    """The feed that a file's name claims: its lower-cased part before the last '_'. Cheap enough for every line."""
+    name = file_name()
+    return F.lower(F.left(name, F.length(name) - F.length(F.substring_index(name, "_", -1)) - 1))
 
 
 def inventory(lines: DataFrame) -> DataFrame:
@@ -63,11 +64,11 @@ def inventory(lines: DataFrame) -> DataFrame:
     )
     is_json = file_name().rlike(_JSON_NAME)
     file_date = as_iso_date(F.regexp_extract("file_path", r"_([\d-]{10})\.\w+\z", 1))
-    is_named = file_date.isNotNull() | F.col("file_path").endswith("_acumulado.csv")
-    feed = F.when(is_json, RATE_FEED).otherwise(F.nullif("feed", F.lit("")))
+    is_dated = file_date.isNotNull() | F.col("file_path").endswith("_acumulado.csv")
+    is_well_named = is_dated & (is_json | file_name().rlike(_CSV_NAME))
     return files.select(
         *FILE,
-        F.when(is_named, feed).alias("feed"),
+        F.when(is_well_named, F.col("feed")).alias("feed"),
         file_date.alias("file_date"),
         F.when(is_json, F.lit(list(RATE_FIELDS))).otherwise(F.col("header")).alias("header"),
         "footer_no",

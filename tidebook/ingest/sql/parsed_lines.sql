@@ -1,6 +1,7 @@
 -- Data lines with `under`: a map from header to parsed cell. A header's second occurrence ends in '#2'.
+-- The extra title keeps the lines of a file whose header is empty.
 WITH placed AS (
-    SELECT file_path, arrived_at, line_no, e.feed, e.file_date, header, unnest(header) AS title,
+    SELECT file_path, arrived_at, line_no, e.feed, e.file_date, header, unnest(header || ['']) AS title,
            unnest(cells) AS cell, generate_subscripts(cells, 1) AS column_no
     FROM read_extracts e JOIN named_files USING (file_path, arrived_at)
 ),

@@ -32,6 +32,7 @@ def deliver(lines: DataFrame, zone: str) -> None:
     """Lay archived lines out as deliveries under the folder `zone`, next to those already there."""
     segments = F.split("file_path", "/")
     depth = F.size(segments)
+    # `date_format` would go through the session's time zone, where some hours do not exist.
     arrival = F.translate(F.col("arrived_at").cast("string"), " :", "T~")
     parts = lines.repartition(*FILE, F.floor(F.col("line_no") / LINES_PER_PART)).select(
         "line_no",

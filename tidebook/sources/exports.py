@@ -20,7 +20,7 @@ def _text_rows(spark: SparkSession, folder: str, whole_files: bool) -> DataFrame
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return text.where(F.col("_metadata.file_name").endswith(".json") == whole_files).select(
         F.substr(location, F.lit(len(files.qualified(spark, folder)) + 2)).alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        F.expr("convert_timezone('UTC', _metadata.file_modification_time) AS arrived_at"),
         F.col("_metadata.file_block_start").alias("split"),
         # Only orders the lines of one split, which every attempt reads in the same order.
         F.monotonically_increasing_id().alias("position"),
@@ -67,7 +67,7 @@ def _cells(line: Column, delimiter: str) -> Column:
 
 
 def read_exports(spark: SparkSession, folder: str, delimiter: str = ",") -> DataFrame:
-    """The lines of all UTF-8 files under `folder`. A file arrives when it was last modified.
+    """The lines of all UTF-8 files under `folder`. A file arrives when it was last modified, in UTC.
 
     A JSON file is one line with one cell. A CSV file that breaks off inside a quoted cell gives a single
     unreadable line.
