@@ -12,8 +12,10 @@ from tidebook.plans.catalog import Catalog, Table
 from tidebook.plans.rebuild import Rebuild
 from tidebook.plans.run_log import RUN_LOG
 from tidebook.plans.warehouse import LAYERS, RefreshFailed, refresh_warehouse
+from tidebook.reports.satisfaction import survey_response_report
 from tidebook.silver.clients import client_dim
 from tidebook.silver.returns import RETURN_HISTORY, reload_returns
+from tidebook.silver.surveys import survey_fact
 from tidebook.sources.landed import MONTHLY_RETURNS, PEOPLE
 from tidebook.sources.store import Store
 
@@ -113,3 +115,11 @@ def test_reloading_returns_replaces_whole_months_and_logs_the_counts(spark, stor
         reload_returns(store, reports((1, 2)))
         assert values(store.read(RETURN_HISTORY), "client_id", "yyyymm") == [(1, 202501), (1, 202502)]
     assert values(store.read(RUN_LOG), "counts.preserved", "counts.replaced") == [(0, 0), (1, 1), (1, 2)]
+
+
+def test_a_report_reads_the_stored_table_when_given_the_store(spark, store, tmp_path):
+    send = {"survey_id": "s", "side": "send", "adviser_code": "7"}
+    survey_fact(spark, write_landed(tmp_path / "full", survey_records=[send]), store.root)
+    purged = write_landed(tmp_path / "purged")
+    assert values(survey_response_report(spark, purged, store.root), "adviser_code", "surveys") == [("7", 1)]
+    assert survey_response_report(spark, purged).isEmpty()

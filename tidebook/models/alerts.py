@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.measures import MONEY, band, or_zero
 from tidebook.functions.periods import month_index, yyyymm
-from tidebook.models.features import FEATURES, build_features, is_settled
-from tidebook.models.learning import fit_size, with_size
-from tidebook.models.redemption_risk import NEXT_QUARTER_NET, fit_risk, score_risk
+from tidebook.models.features import FEATURES, build_features, is_latest, is_settled
+from tidebook.models.learning import fit_log_size, with_predictions
+from tidebook.models.redemption_risk import NEXT_QUARTER_NET, fit_risk
 from tidebook.operators.latest import first_per_key
 from tidebook.operators.ranking import with_rank
 from tidebook.plans.concurrency import side_by_side
@@ -73,11 +73,12 @@ def raise_alerts(table: DataFrame, snapshots: DataFrame, as_of: date, min_risk:
     risk_model, size_model = side_by_side(
         table.sparkSession,
         partial(fit_risk, table, _FEATURES, known_before),
-        partial(fit_size, table.where(is_settled(3, known_before)), _FEATURES, withdrawn),
+        partial(fit_log_size, table.where(is_settled(3, known_before)), _FEATURES, withdrawn),
     )
-    scored = score_risk(table.where("wealth > 0"), _FEATURES, known_before, risk_model)
-    at_risk = with_size(scored.where(F.col("risk") >= min_risk), _FEATURES, size_model)
-    amount = F.least("size", "wealth").cast(MONEY)
+    invested = table.where(is_latest(known_before) & (F.col("wealth") > 0))
+    scored = with_predictions(invested, _FEATURES, risk=risk_model, log_size=size_model)
+    at_risk = scored.where(F.col("risk") >= min_risk)
+    amount = F.least(F.exp("log_size"), "wealth").cast(MONEY)
     alerts = at_risk.join(_current_advisers(snapshots, as_of), "client_id").select(
         F.lit(as_of).alias("as_of"),
         "client_id",

@@ -21,6 +21,8 @@ from tidebook.sources.scratch import checkpoint
 OUTLIER_SCORE = 3.5
 # A series' own spread is blended with this many months' worth of its indicator's spread.
 PRIOR_MONTHS = 4
+# A count cannot move by less than one, so a single step is no outlier even in a series that never moved.
+MIN_COUNT_SPREAD = 0.5
 # With fewer people than this, a month has no common movement to speak of.
 MIN_PEERS = 10
 
@@ -34,13 +36,15 @@ def _with_spreads(deviations: DataFrame) -> DataFrame:
     summed = checkpoint(
         deviations.withColumns({"summed": F.sum(size).over(series), "months": F.count("*").over(series)})
     )
-    pooled = summed.groupBy("indicator_code").agg(F.avg(size).alias("pooled"))
+    pooled = summed.groupBy("indicator_code").agg(
+        F.avg(size).alias("pooled"), F.when(F.every(F.col("realized") % 1 == 0), MIN_COUNT_SPREAD).alias("least")
+    )
     blended, months = F.col("summed") + PRIOR_MONTHS * F.col("pooled"), F.col("months") + PRIOR_MONTHS
     return lookup(summed, pooled, ["indicator_code"]).select(
         *deviations.columns,
         "months",
         (_SIGMA * blended / months).alias("spread"),
-        (_SIGMA * (blended - size) / (months - 1)).alias("spread_of_others"),
+        F.greatest(_SIGMA * (blended - size) / (months - 1), "least").alias("spread_of_others"),
     )
 
 

@@ -1,12 +1,12 @@
 """The client-month feature table: what was known about each client at the end of each month."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import or_zero
-from tidebook.functions.periods import month_index, yyyymm
+from tidebook.functions.periods import month_index, month_of, yyyymm
 
 MONTHS_AHEAD = (1, 2, 3)
 
@@ -86,6 +86,11 @@ def build_features(ledger: DataFrame, snapshots: DataFrame, known_before: date)
     )
 
 
-def is_settled(months_ahead: Column | int, known_before: date) -> Column:
+def is_latest(known_before: date) -> Column:
+    """Whether a row is of the last month known before that day."""
+    return F.col("yyyymm") == month_of(known_before - timedelta(days=1))
+
+
+def is_settled(months_ahead: int, known_before: date) -> Column:
     """Whether the month that many months after a row's `yyyymm` had ended before `known_before`."""
     return month_index("yyyymm") + months_ahead < known_before.year * 12 + known_before.month - 1

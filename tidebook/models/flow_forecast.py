@@ -1,7 +1,7 @@
 """Each client's net cash flow in the next three months.
 
 Most months see no movement and a few see huge ones, so a plain regression would chase the giants. Instead
-one model gives the chances of money going out, staying or coming in, and another how much moves when it does.
+three models say how likely money is to move, how likely it then is to come in, and how much typically moves.
 """
 
 from datetime import date, timedelta
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.measures import or_zero, total
 from tidebook.functions.periods import first_day, month_of, yyyymm
-from tidebook.models.features import FEATURES, MONTHS_AHEAD, build_features, cash_movements, is_settled
-from tidebook.models.learning import SCORE_DECIMALS, fit_classifier, fit_size, with_probabilities, with_size
+from tidebook.models.features import FEATURES, MONTHS_AHEAD, build_features, cash_movements, is_latest, is_settled
+from tidebook.models.learning import fit_chance, fit_log_size, with_predictions
 from tidebook.plans.concurrency import side_by_side
 from tidebook.plans.inputs import load
 from tidebook.sources.landed import CLIENT_SNAPSHOTS, FLOW_LEDGER
@@ -23,25 +23,26 @@ from tidebook.sources.store import Store
 FORECAST_TABLE = "net_flow_forecast"
 ERROR_TABLE = "net_flow_forecast_error"
 
-_FEATURES = (*FEATURES, "months_ahead")
-
 
 def forecast_flows(table: DataFrame, known_before: date) -> DataFrame:
-    """A `forecast` for each client of the last known month and each of the three months after it."""
-    pairs = ", ".join(f"{ahead}, net_{ahead}" for ahead in MONTHS_AHEAD)
-    cases = checkpoint(table).selectExpr("*", f"stack({len(MONTHS_AHEAD)}, {pairs}) AS (months_ahead, net)")
-    settled, net = cases.where(is_settled(F.col("months_ahead"), known_before)), F.col("net")
-    direction, size = side_by_side(
+    """A `forecast` for each client of the last known month and each of the three months after it.
+
+    Clients' habits change slowly, so the rate learned for the next month stands for all three.
+    """
+    table, features, net = checkpoint(table), list(FEATURES), F.col("net_1")
+    settled = table.where(is_settled(1, known_before))
+    moves, comes_in, log_size = side_by_side(
         table.sparkSession,
-        partial(fit_classifier, settled, _FEATURES, F.signum(net) + 1, classes=3),
-        partial(fit_size, settled, _FEATURES, net),
+        partial(fit_chance, settled, features, net != 0),
+        partial(fit_chance, settled.where(net != 0), features, net > 0),
+        partial(fit_log_size, settled, features, net),
     )
-    latest = cases.where(F.col("yyyymm") == month_of(known_before - timedelta(days=1)))
-    lean = F.round(F.col("probabilities")[2] - F.col("probabilities")[0], SCORE_DECIMALS)
-    return with_size(with_probabilities(latest, _FEATURES, direction), _FEATURES, size).select(
+    months = F.array(*(yyyymm(F.add_months(first_day("yyyymm"), ahead)) for ahead in MONTHS_AHEAD))
+    latest = table.where(is_latest(known_before))
+    return with_predictions(latest, features, moves=moves, comes_in=comes_in, log_size=log_size).select(
         "client_id",
-        yyyymm(F.add_months(first_day("yyyymm"), "months_ahead")).alias("yyyymm"),
-        F.round(lean * F.col("size"), 2).alias("forecast"),
+        F.explode(months).alias("yyyymm"),
+        F.expr("round(moves * (2 * comes_in - 1) * exp(log_size), 2) AS forecast"),
     )
 
 

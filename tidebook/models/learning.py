@@ -1,60 +1,57 @@
-"""Fit, save and apply the linear models. Spark ML trains them on all rows, across the cluster."""
+"""Fit, save and apply generalised linear models.
+
+Spark ML trains them on all rows, across the cluster. With a dozen features, Newton steps reach the exact
+optimum in a handful of passes over the data, so equal input gives an equal model.
+"""
 
 import uuid
 from collections.abc import Sequence
 
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegressionModel as LinearModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.sources.store import Draft
 
-# Partial sums merge in any order, which moves the last digits of a fit. Rounding makes reruns agree.
+# Partial sums merge in any order, which moves the last bits of a fit. Rounding hides that.
 SCORE_DECIMALS = 6
 _RIDGE = 0.001
 
 
-def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
+def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: Column, labels: int) -> DataFrame:
-    """The training rows plus one neutral example per label, so that a short history still gives a model."""
-    prior = rows.sparkSession.range(labels, numPartitions=1).withColumns(dict.fromkeys(features, F.lit(0.0)))
-    return rows.select(_vector(features), label.cast("double").alias("label")).union(
-        prior.select(_vector(features), F.col("id").cast("double"))
-    )
+def _fit(rows: DataFrame, features: Sequence[str], label: Column, family: str) -> LinearModel:
+    # Two neutral examples, labelled 0 and 1, give even an empty or one-sided history a finite model.
+    prior = rows.sparkSession.range(2, numPartitions=1).select(*(F.lit(0.0) for _ in features), "id")
+    examples = rows.select(*features, label.cast("double").alias("label")).union(prior)
+    return GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(_with_vector(examples, features))
 
 
-def fit_classifier(rows: DataFrame, features: Sequence[str], label: Column, classes: int) -> LogisticRegressionModel:
-    """Logistic regression for a `label` from 0 to `classes` - 1."""
-    return LogisticRegression(regParam=_RIDGE, maxIter=50, tol=1e-4).fit(_examples(rows, features, label, classes))
+def fit_chance(rows: DataFrame, features: Sequence[str], happened: Column) -> LinearModel:
+    """Logistic regression: predicts the probability that the condition holds."""
+    return _fit(rows, features, happened, "binomial")
 
 
-def fit_size(rows: DataFrame, features: Sequence[str], amount: Column) -> LinearRegressionModel:
+def fit_log_size(rows: DataFrame, features: Sequence[str], amount: Column) -> LinearModel:
     """Least squares on the logarithm of a non-zero amount, which keeps a few huge clients from ruling the fit."""
-    examples = _examples(rows.where(amount != 0), features, F.log(F.abs(amount)), labels=1)
-    return LinearRegression(regParam=_RIDGE, solver="normal").fit(examples)
-
-
-def with_probabilities(rows: DataFrame, features: Sequence[str], model: LogisticRegressionModel) -> DataFrame:
-    """Add `probabilities`, an array with one entry per class."""
-    scored = model.transform(rows.select("*", _vector(features)))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("probabilities"))
+    return _fit(rows.where(amount != 0), features, F.log(F.abs(amount)), "gaussian")
 
 
-def with_size(rows: DataFrame, features: Sequence[str], model: LinearRegressionModel) -> DataFrame:
-    """Add `size`, the typical magnitude of the amount that the model was fitted to."""
-    scored = model.transform(rows.select("*", _vector(features)))
-    return scored.select(*rows.columns, F.exp(F.round("prediction", SCORE_DECIMALS)).alias("size"))
+def with_predictions(rows: DataFrame, features: Sequence[str], **models: LinearModel) -> DataFrame:
+    """Add each model's prediction as a column named by its keyword."""
+    scored = _with_vector(rows, features)
+    for name, model in models.items():
+        scored = model.transform(scored).withColumnRenamed("prediction", name)
+    return scored.select(*rows.columns, *(F.round(name, SCORE_DECIMALS).alias(name) for name in models))
 
 
-def saved(draft: Draft, name: str, model: Model) -> Model:
+def saved(draft: Draft, name: str, model: LinearModel) -> LinearModel:
     """Save a model in the store, note its folder as `<name>.folder`, and give the copy read back."""
     folder = f"models/{name}/{uuid.uuid4().hex}"
     model.save(f"{draft.store.root}/{folder}")
     draft.note(f"{name}.folder", folder)
-    return type(model).load(f"{draft.store.root}/{folder}")
+    return LinearModel.load(f"{draft.store.root}/{folder}")

@@ -1,16 +1,14 @@
 """Who will withdraw more than they deposit in the next quarter."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.functions.periods import month_of
-from tidebook.models.features import FEATURES, build_features, cash_movements, is_settled
-from tidebook.models.learning import SCORE_DECIMALS, fit_classifier, saved, with_probabilities
+from tidebook.models.features import FEATURES, build_features, cash_movements, is_latest, is_settled
+from tidebook.models.learning import LinearModel, fit_chance, saved, with_predictions
 from tidebook.operators.stacking import literal_rows
 from tidebook.plans.inputs import load
 from tidebook.sources.landed import CLIENT_SNAPSHOTS, FLOW_LEDGER
@@ -22,18 +20,9 @@ QUALITY_TABLE = "redemption_risk_quality"
 NEXT_QUARTER_NET = "round(net_1 + net_2 + net_3, 2)"
 
 
-def fit_risk(table: DataFrame, features: Sequence[str], known_before: date) -> LogisticRegressionModel:
+def fit_risk(table: DataFrame, features: Sequence[str], known_before: date) -> LinearModel:
     """Learn from every client-month whose following quarter was over before `known_before`."""
-    return fit_classifier(table.where(is_settled(3, known_before)), features, F.expr(NEXT_QUARTER_NET) < 0, classes=2)
-
-
-def score_risk(
-    table: DataFrame, features: Sequence[str], known_before: date, model: LogisticRegressionModel
-) -> DataFrame:
-    """The feature rows of the last known month, with `risk`."""
-    latest = table.where(F.col("yyyymm") == month_of(known_before - timedelta(days=1)))
-    risk = F.round(F.col("probabilities")[1], SCORE_DECIMALS)
-    return with_probabilities(latest, features, model).withColumn("risk", risk).drop("probabilities")
+    return fit_chance(table.where(is_settled(3, known_before)), features, F.expr(NEXT_QUARTER_NET) < 0)
 
 
 def with_outcome(scored: DataFrame, ledger: DataFrame, quarter_start: date) -> DataFrame:
@@ -64,7 +53,7 @@ def redemption_risk_model(
     with Store(spark, out_dir).publishing() as draft:
         table = draft.replace(FEATURE_TABLE, build_features(ledger, snapshots, quarter_start))
         model = saved(draft, RISK_TABLE, fit_risk(table, features, quarter_start))
-        scored = score_risk(table, features, quarter_start, model)
+        scored = with_predictions(table.where(is_latest(quarter_start)), features, risk=model)
         outcomes = draft.replace(RISK_TABLE, with_outcome(scored, ledger, quarter_start))
         draft.replace(QUALITY_TABLE, measure_quality(outcomes))
     return outcomes

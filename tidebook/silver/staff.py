@@ -21,10 +21,14 @@ def memberships(units: DataFrame) -> DataFrame:
 
 
 def build_staff(people: DataFrame, units: DataFrame) -> DataFrame:
-    """People with their `career`: memberships in order of precedence, latest entry and lowest unit first."""
-    left_on = F.coalesce("left_on", F.lit(OPEN_END)).alias("left_on")
-    spell = F.struct(-F.unix_date("entered_on"), "unit_id", "unit_name", "entered_on", left_on)
-    careers = memberships(units).groupBy("crm_id").agg(F.sort_array(F.collect_set(spell)).alias("career"))
+    """People with their `career`: memberships in order of precedence, latest entry and lowest unit first.
+
+    Of memberships with equal dates only the lowest unit can ever count, so the calendar bounds a career.
+    """
+    dated = memberships(units).withColumn("left_on", F.coalesce("left_on", F.lit(OPEN_END)))
+    spells = first_per_key(dated, ["crm_id", "entered_on", "left_on"], ["unit_id"])
+    spell = F.struct(-F.unix_date("entered_on"), "unit_id", "unit_name", "entered_on", "left_on")
+    careers = spells.groupBy("crm_id").agg(F.sort_array(F.collect_list(spell)).alias("career"))
     return people.join(careers, "crm_id", "left")
 
 
