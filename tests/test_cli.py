@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.building import values, write_landed
+from tests.building import dropped, file_rows, values, write_landed
 from tidebook.cli import main
+from tidebook.sources.drop_zone import deliver
 from tidebook.sources.store import Store
 
 
@@ -29,6 +30,16 @@ def test_plain_exports_are_loaded_and_a_refused_file_fails_only_its_own_run(spar
     assert values(Store(spark, store.root).read("adviser_effort"), "adviser_code", "effort") == [("7", 0.5)]
 
 
+def test_a_zone_run_picks_up_a_delivery_that_is_older_than_those_already_loaded(spark, store, tmp_path):
+    zone = str(tmp_path / "zone")
+    command = ["ingest", "--data", write_landed(tmp_path), "--out", store.root, "--zone", zone]
+    for client, arrived_at in (("1", "2025-07-05"), ("2", "2025-07-02")):
+        file = file_rows("o/t/transferencia_clientes_2025-07-01.csv", arrived_at, ["Código do Cliente"], [client])
+        deliver(dropped(spark, file), zone)
+        assert main(command, spark) == 0
+    assert values(Store(spark, store.root).read("transfers"), "client_id") == [1, 2]
+
+
 def test_any_job_can_be_run_stored_and_shown(spark, store, tmp_path, capsys):
     data_dir = write_landed(tmp_path, people=[("P1", "Name", "7", "Senior")])
     assert main(["run", "staff_by_level", "--data", data_dir, "--out", store.root], spark) == 0

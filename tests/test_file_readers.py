@@ -2,6 +2,7 @@
 
 import csv
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import dropped, file_rows, session_settings, values
 from tidebook.ingest.extracts import inventory
 from tidebook.ingest.sheets import fixed_width_rows
-from tidebook.sources.drop_zone import deliver, read_zone
+from tidebook.sources.drop_zone import FILE, deliver, list_zone, read_zone
 from tidebook.sources.exports import read_exports
 
 CELLS = ["", " ", "ação 👍", 'a "quoted" word', "two\nlines", "\n\n", "a,b;c", '"', "back\\slash", "1,5"]
@@ -29,11 +30,13 @@ def test_drop_zone_round_trip_keeps_names_times_and_cells(spark, tmp_path):
     lines = dropped(spark, *files, file_rows("a.csv", "2025-01-01 00:00:00", ["again"]))
     deliver(lines, str(tmp_path))
     assert values(read_zone(spark, str(tmp_path))) == values(lines)
+    assert set(values(list_zone(spark, str(tmp_path)))) == set(values(lines, *FILE))
 
 
-def test_a_filter_on_the_name_skips_other_deliveries(spark, tmp_path):
-    deliver(dropped(spark, *(file_rows(f"o/f/{name}", "2025-01-01", ["x"]) for name in "ab")), str(tmp_path))
-    wanted = read_zone(spark, str(tmp_path)).where(F.col("file_path").endswith("a"))
+def test_filters_on_name_and_arrival_skip_other_deliveries(spark, tmp_path):
+    files = (file_rows(f"o/f/{name}", day, ["x"]) for name in "ab" for day in ("2025-01-01", "2025-02-01"))
+    deliver(dropped(spark, *files), str(tmp_path))
+    wanted = read_zone(spark, str(tmp_path), since=datetime(2025, 2, 1)).where(F.col("file_path").endswith("a"))
     assert len(wanted.collect()) == 1
     scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numFiles").value() == 1

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidebook.gold import net_flow_merge
 from tidebook.ingest.extracts import restore_zone
+from tidebook.ingest.loader import earliest_pending
 from tidebook.jobs import all_jobs
 from tidebook.plans import drop_zone, goals
 from tidebook.plans.warehouse import RefreshFailed, close_refresh, warehouse_refresh
@@ -18,8 +19,8 @@ from tidebook.scorecard import validation
 from tidebook.scorecard.card import CLOSING_MONTH, scorecard
 from tidebook.session import build_session
 from tidebook.sources.csv_export import current_export, export_csv
-from tidebook.sources.drop_zone import read_zone
-from tidebook.sources.exports import read_exports
+from tidebook.sources.drop_zone import list_zone, read_zone
+from tidebook.sources.exports import list_exports, read_exports
 from tidebook.sources.landed import DROP_FILES
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Store, UnknownTable
@@ -31,13 +32,15 @@ logger = logging.getLogger(__name__)
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load new dropped files. Exit code 1 if any was refused."""
+    store = Store(spark, args.out)
     if args.exports:
-        lines = checkpoint(read_exports(spark, args.exports, args.delimiter))
+        since = earliest_pending(store, list_exports(spark, args.exports))
+        lines = checkpoint(read_exports(spark, args.exports, args.delimiter, since))
     elif args.zone:
-        lines = read_zone(spark, args.zone)
+        lines = read_zone(spark, args.zone, earliest_pending(store, list_zone(spark, args.zone)))
     else:
         lines = restore_zone(DROP_FILES.read(spark, args.data))
-    audit = drop_zone.load_drop_zone(Store(spark, args.out), lines, args.data)
+    audit = drop_zone.load_drop_zone(store, lines, args.data)
     audit.groupBy("handler", "status").count().orderBy("handler", "status").show(SHOWN_ROWS, truncate=False)
     return drop_zone.exit_code(audit)
 

@@ -5,6 +5,7 @@ doubles as the list of processed files, so a stop at any moment neither loses a
 """
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,14 @@ _AUDITED = ("feed", "handler", "missing_columns", "unknown_columns")
 _ANY_LAYOUT = Feed(feeds.GENERIC_HANDLER, "", ())
 
 
+def earliest_pending(store: Store, listed: DataFrame) -> datetime:
+    """When the first of the listed files without an audit row arrived. Older files need not be opened again."""
+    if FILE_AUDIT not in store:
+        return datetime.min
+    unprocessed = listed.join(store.read(FILE_AUDIT), list(FILE), "left_anti")
+    return unprocessed.agg(F.min("arrived_at")).first()[0] or datetime.max
+
+
 def pending_files(store: Store, lines: DataFrame) -> DataFrame:
     """The inventory of the files that have no audit row yet, each with its `handler`."""
     files = inventory(lines).withColumn("handler", feeds.handler_of_feed(F.col("feed")))

@@ -8,6 +8,8 @@ Every reader gives *lines*: `file_path`, `arrived_at`, `line_no`, `cells`. A lin
 null cells.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from tidebook.sources.files import ANY_FILE_AGE
 FILE = ("file_path", "arrived_at")
 LINES_PER_PART = 250_000
 
-_SCHEMA = "line_no int, cells array<string>, office string, folder string, delivery string"
+_FOLDERS = "office string, folder string, delivery string"
+_SCHEMA = f"line_no int, cells array<string>, {_FOLDERS}"
 
 
 def _encoded(segment: Column) -> Column:
@@ -44,23 +47,31 @@ def deliver(lines: DataFrame, zone: str) -> None:
     parts.write.mode("append").partitionBy("office", "folder", "delivery").json(zone)
 
 
-def _as_lines(parts: DataFrame) -> DataFrame:
+def _delivery() -> list[Column]:
+    """The `FILE` columns, from the folder names."""
     name = F.substring_index("delivery", "@", 1)
     arrival = F.replace(F.substring_index("delivery", "@", -1), F.lit("~"), F.lit(":"))
     segments = (_decoded(segment) for segment in (F.col("office"), F.col("folder"), name))
-    return parts.select(
-        F.concat_ws("/", *segments).alias("file_path"),
-        arrival.cast("timestamp_ntz").alias("arrived_at"),
-        "line_no",
-        "cells",
-    )
+    return [F.concat_ws("/", *segments).alias("file_path"), arrival.cast("timestamp_ntz").alias("arrived_at")]
+
+
+def arrived_since(moment: datetime) -> Column:
+    """True for the files that arrived at that moment or later."""
+    return F.col("arrived_at") >= F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def list_zone(spark: SparkSession, zone: str) -> DataFrame:
+    """The `FILE` columns of every part under `zone`, without opening any."""
+    schema = f"path string, modificationTime timestamp, length bigint, content binary, {_FOLDERS}"
+    return spark.read.load(zone, "binaryFile", schema).select(*_delivery())
 
 
-def read_zone(spark: SparkSession, zone: str) -> DataFrame:
-    """Discover the deliveries under `zone`. Filters on `file_path` skip whole folders."""
-    return _as_lines(spark.read.schema(_SCHEMA).json(zone))
+def read_zone(spark: SparkSession, zone: str, since: datetime = datetime.min) -> DataFrame:
+    """The lines of the deliveries under `zone`. `since`, and filters on `file_path`, skip whole folders."""
+    return spark.read.schema(_SCHEMA).json(zone).select(*_delivery(), "line_no", "cells").where(arrived_since(since))
 
 
 def watch_zone(spark: SparkSession, zone: str) -> DataFrame:
     """The lines of `zone` as a stream. The parts of one delivery must appear together."""
-    return _as_lines(spark.readStream.schema(_SCHEMA).options(**ANY_FILE_AGE).json(zone))
+    parts = spark.readStream.schema(_SCHEMA).options(**ANY_FILE_AGE).json(zone)
+    return parts.select(*_delivery(), "line_no", "cells")

@@ -5,22 +5,38 @@ footers are found by position. So files are read as text, in splits, and two run
 together: of quotes, which says where a line break lies inside a cell, and of lines, which numbers them.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidebook.sources import files
-from tidebook.sources.drop_zone import FILE
+from tidebook.sources.drop_zone import FILE, arrived_since
 
 _SPLIT = (*FILE, "split")
 
 
-def _text_rows(spark: SparkSession, folder: str, whole_files: bool) -> DataFrame:
-    """The JSON files as one row each, or the physical lines of all other files."""
-    text = spark.read.text(folder, wholetext=whole_files, recursiveFileLookup=True)
+def _with_file(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the `FILE` columns to rows read from `folder`."""
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return text.where(F.col("_metadata.file_name").endswith(".json") == whole_files).select(
-        F.substr(location, F.lit(len(files.qualified(spark, folder)) + 2)).alias("file_path"),
-        F.expr("convert_timezone('UTC', _metadata.file_modification_time) AS arrived_at"),
+    return rows.withColumns(
+        {
+            "file_path": F.substr(location, F.lit(len(files.qualified(rows.sparkSession, folder)) + 2)),
+            "arrived_at": F.expr("convert_timezone('UTC', _metadata.file_modification_time)"),
+        }
+    )
+
+
+def list_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The `FILE` columns of every file under `folder` that has any content, without opening it."""
+    return _with_file(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder).select(*FILE)
+
+
+def _text_rows(spark: SparkSession, folder: str, since: datetime, whole_files: bool) -> DataFrame:
+    """The JSON files as one row each, or the physical lines of all other files."""
+    text = _with_file(spark.read.text(folder, wholetext=whole_files, recursiveFileLookup=True), folder)
+    return text.where(arrived_since(since) & (F.col("file_path").endswith(".json") == whole_files)).select(
+        *FILE,
         F.col("_metadata.file_block_start").alias("split"),
         # Only orders the lines of one split, which every attempt reads in the same order.
         F.monotonically_increasing_id().alias("position"),
@@ -66,17 +82,19 @@ def _cells(line: Column, delimiter: str) -> Column:
     return F.when(line == "", F.array()).otherwise(cells)
 
 
-def read_exports(spark: SparkSession, folder: str, delimiter: str = ",") -> DataFrame:
-    """The lines of all UTF-8 files under `folder`. A file arrives when it was last modified, in UTC.
+def read_exports(spark: SparkSession, folder: str, delimiter: str = ",", since: datetime = datetime.min) -> DataFrame:
+    """The lines of the UTF-8 files under `folder` that arrived, that is were last modified, `since` a UTC time.
 
     A JSON file is one line with one cell. A CSV file that breaks off inside a quoted cell gives a single
     unreadable line.
     """
-    numbered = _numbered(_text_rows(spark, folder, whole_files=False))
+    numbered = _numbered(_text_rows(spark, folder, since, whole_files=False))
     piece = F.when(F.isnotnull("line_no"), F.struct("split", "position", "text"))
     joined = numbered.groupBy(*FILE, "line_no").agg(
         F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n").alias("text")
     )
     cells = F.when(F.isnotnull("line_no"), _cells(F.col("text"), delimiter))
-    documents = _text_rows(spark, folder, whole_files=True).selectExpr(*FILE, "1 AS line_no", "array(text) AS cells")
+    documents = _text_rows(spark, folder, since, whole_files=True).selectExpr(
+        *FILE, "1 AS line_no", "array(text) AS cells"
+    )
     return joined.select(*FILE, "line_no", cells.alias("cells")).unionByName(documents)
