@@ -122,7 +122,7 @@ def goal_validation(
     month: int | None = None,
     crm_id: str | None = None,
 ) -> DataFrame:
-    """Check the trusted goal tables, those in `out_dir` if it has them, and store the findings with a summary."""
+    """Check the trusted goal tables against each other, and store the findings with a summary per check."""
     store = Store(spark, out_dir)
     catalog = open_catalog(spark, data_dir, out_dir)
     side_by_side(spark, *(partial(catalog.share, table) for table in (STANDING_ASSIGNMENTS, TARGETS)))

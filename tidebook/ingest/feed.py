@@ -56,7 +56,7 @@ class Feed:
     """The files of one `handler`, and the stored table they load.
 
     A file showing fewer than `min_headers` of the known headers is refused whole. On its first load the
-    table starts from the landed table `starts_from`, if there is one.
+    table starts from the rows of the landed table `starts_from` that meet `starts_where`.
     """
 
     handler: str
@@ -81,27 +81,33 @@ class Feed:
             "lacks_columns": F.size(missing) > len(known) - self.min_headers,
         }
 
+    def _reject_reason(self, raw: dict[str, Column]) -> Column:
+        """Why a typed line is unusable, or null."""
+        gaps = [F.when(F.isnull(field.column), field.column) for field in self.fields if field.required]
+        gaps += [F.when(as_trimmed(raw[field.column]).isNull(), field.column) for field in self.fields if field.filled]
+        own_fault = F.concat(F.lit("no usable "), F.nullif(F.concat_ws(", ", *gaps), F.lit("")))
+        if not self.min_headers:
+            return own_fault
+        findings = self.header_findings()
+        file_fault = F.concat(F.lit("file lacks "), F.array_join(findings["missing_columns"], ", "))
+        return F.when(findings["lacks_columns"], file_fault).otherwise(own_fault)
+
     def typed(self, records: DataFrame) -> DataFrame:
         """Every record with its typed columns, `values_nulled` and, if unusable, why and its raw `cells`."""
         raw = {field.column: F.col(f"raw_{field.column}") for field in self.fields}
-        typed = records.withColumns({f"raw_{field.column}": field.cell() for field in self.fields}).withColumns(
-            {field.column: field.rule(raw[field.column]) for field in self.fields}
-        )
-        gaps = [F.when(F.isnull(field.column), field.column) for field in self.fields if field.required]
-        gaps += [F.when(as_trimmed(raw[f.column]).isNull(), f.column) for f in self.fields if f.filled]
-        reason = F.concat(F.lit("no usable "), F.nullif(F.concat_ws(", ", *gaps), F.lit("")))
-        if self.min_headers:
-            findings = self.header_findings()
-            lacking = F.concat(F.lit("file lacks "), F.array_join(findings["missing_columns"], ", "))
-            reason = F.when(findings["lacks_columns"], lacking).otherwise(reason)
-        oversized = (is_oversized_number(raw[f.column]).cast("int") for f in self.fields if isinstance(f.rule, Number))
-        return typed.withColumn("reject_reason", reason).select(
-            *FILE,
-            "line_no",
-            *raw,
-            sum(oversized, F.lit(0)).alias("values_nulled"),
-            "reject_reason",
-            F.when(F.isnotnull("reject_reason"), F.col("cells")).alias("cells"),
+        numbers = [raw[field.column] for field in self.fields if isinstance(field.rule, Number)]
+        return (
+            records.withColumns({f"raw_{field.column}": field.cell() for field in self.fields})
+            .withColumns({field.column: field.rule(raw[field.column]) for field in self.fields})
+            .withColumn("reject_reason", self._reject_reason(raw))
+            .select(
+                *FILE,
+                "line_no",
+                *(field.column for field in self.fields),
+                sum((is_oversized_number(cell).cast("int") for cell in numbers), F.lit(0)).alias("values_nulled"),
+                "reject_reason",
+                F.when(F.isnotnull("reject_reason"), F.col("cells")).alias("cells"),
+            )
         )
 
     def accepted(self, typed: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The known feeds. Supporting another export means adding its declaration here."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def _rate_day(cell: Column) -> Column:
     return F.when(F.col("file_path").endswith(".json"), as_slashed_date(cell))
 
 
-def _whole_number(lowest: int, highest: int):
+def _whole_number(lowest: int, highest: int) -> Callable[[Column], Column]:
     return lambda cell: F.when(as_id(cell).between(lowest, highest), as_id(cell)).cast("int")
 
 

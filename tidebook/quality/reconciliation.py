@@ -104,7 +104,7 @@ def goal_layer_sync(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def flow_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reconcile net flow month by month, using the tables in `out_dir` if it has them.
+    """Reconcile net flow month by month between the facts and both reporting tables.
 
     Raises `CheckFailed` if a reporting row does not add up in itself.
     """

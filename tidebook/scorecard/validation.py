@@ -124,7 +124,7 @@ def scorecard_validation(
     mode: str = "FULL",
     closing_month: int = CLOSING_MONTH,
 ) -> DataFrame:
-    """Check the score-card, the one in `out_dir` if it has one; store the findings and log a summary."""
+    """Run the checks of `mode` on the score-card, store the findings and log a summary."""
     store, step = Store(spark, out_dir), Step(VALIDATION_JOB, mode)
     with store.publishing() as draft:
         findings = draft.replace(FINDINGS, _issues(open_catalog(spark, data_dir, out_dir), mode, closing_month))
