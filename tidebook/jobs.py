@@ -1,4 +1,4 @@
-"""Finds the jobs: the public functions of the package that take `(spark, data_dir)` and give a DataFrame."""
+"""Finds the warehouse's jobs: the public functions that take `(spark, data_dir)` and give a DataFrame."""
 
 import importlib
 import inspect
@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-import tidebook
+JOB_PACKAGES = ("goals", "gold", "ingest", "models", "plans", "quality", "reports", "scorecard", "silver", "streaming")
 
 
 def _is_job(name: str, function: Callable) -> bool:
@@ -21,8 +21,9 @@ def _is_job(name: str, function: Callable) -> bool:
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name."""
     jobs = {}
-    for found in pkgutil.walk_packages(tidebook.__path__, "tidebook."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            if function.__module__ == found.name and _is_job(name, function):
-                jobs[name] = function
+    for package in (importlib.import_module(f"tidebook.{name}") for name in JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+                if function.__module__ == found.name and _is_job(name, function):
+                    jobs[name] = function
     return jobs

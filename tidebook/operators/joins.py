@@ -3,16 +3,17 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tidebook.sources.scratch import checkpoint
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# What a row and each of its values take in a broadcast hash table, besides text and bytes.
+ROW_BYTES, VALUE_BYTES = 48, 8
 # Keys are counted by hash bucket, which keeps the count small however many keys there are.
 BUCKETS_PER_TASK = 16
-# A bucket outside the heaviest thousand holds under a thousandth of the rows and is joined unsplit.
-MAX_SPLIT_BUCKETS = 1000
 
 
 def lookup(
@@ -23,14 +24,13 @@ def lookup(
     The dimension is broadcast if Spark's estimate or, failing that, a measurement shows that it is small.
     Otherwise the join is salted. `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
-    threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold > 0:
-        if _estimated_bytes(dimension) <= threshold:
-            return facts.join(dimension, list(on), how)
-        dimension = checkpoint(dimension)
-        if _measured_bytes(dimension) <= MAX_BROADCAST_BYTES:
-            return facts.join(F.broadcast(dimension), list(on), how)
-    return salted_join(facts, dimension, on, how, keys_like)
+    dimension, is_small = _sized(dimension)
+    return facts.join(dimension, list(on), how) if is_small else salted_join(facts, dimension, on, how, keys_like)
+
+
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """The size check of `lookup` alone, for joins on keys that are spread evenly and need no salt."""
+    return _sized(dimension)[0]
 
 
 def salted_join(
@@ -47,36 +47,60 @@ def salted_join(
         return facts.join(dimension, list(on), how)
     slices_by_bucket = F.expr(f"map({', '.join(f'{number}, {slices}' for number, slices in hot.items())})")
     key_slices = F.when(bucket.isin(*hot), slices_by_bucket[bucket]).otherwise(1)
-    # The input partition tells identical rows apart and, unlike a random number, repeats on a retry.
-    spread = F.xxhash64(*facts.columns, F.spark_partition_id())
-    salted = facts.withColumn("_salt", F.pmod(spread, key_slices).cast("int"))
+    # The input partition tells identical rows apart, needs no column and, unlike a random number, repeats on a retry.
+    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), key_slices))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), key_slices - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size; for a plain scan, that of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _bucket(rows: DataFrame, key: Sequence[str]) -> Column:
     """The hash bucket of a key, which is first given the types it has in `rows`."""
     typed = (F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key)
-    return F.pmod(F.xxhash64(*typed), BUCKETS_PER_TASK * _tasks(rows)).cast("int")
+    return F.pmod(F.xxhash64(*typed), BUCKETS_PER_TASK * shuffle_tasks(rows)).cast("int")
 
 
 def _hot_buckets(rows: DataFrame, bucket: Column) -> dict[int, int]:
-    """The buckets that would fill over half a task, each with the slices that bring it down to a quarter."""
-    counts = rows.groupBy(bucket.alias("bucket")).count()
-    with_total = counts.rollup("bucket").agg(F.sum("count").alias("count"))
-    heaviest = dict(with_total.orderBy(F.desc("count"), "bucket").take(MAX_SPLIT_BUCKETS + 1))
-    task_rows = (heaviest.pop(None, 0) or 1) / _tasks(rows)
-    return {number: math.ceil(4 * count / task_rows) for number, count in heaviest.items() if count > task_rows / 2}
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _measured_bytes(rows: DataFrame) -> int:
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return rows.agg(F.sum(F.octet_length(as_json))).first()[0] or 0
+    """All buckets that would fill over half a task, each with the slices that bring it down to a quarter."""
+    counts = dict(rows.groupBy(bucket).count().collect())
+    task_rows = sum(counts.values()) / shuffle_tasks(rows)
+    return {number: math.ceil(4 * count / task_rows) for number, count in counts.items() if count > task_rows / 2}
+
+
+def _sized(dimension: DataFrame) -> tuple[DataFrame, bool]:
+    """The dimension, ready for joining, and whether it will be broadcast."""
+    threshold = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if threshold <= 0:
+        return dimension, False
+    if estimated_bytes(dimension) <= threshold:
+        return dimension, True
+    size = Observation()
+    row_bytes = ROW_BYTES + _value_bytes(F.struct("*"), dimension.schema)
+    dimension = checkpoint(dimension.observe(size, F.sum(row_bytes).alias("bytes")))
+    is_small = (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(dimension) if is_small else dimension, is_small
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """Roughly the memory that a value takes."""
+    nothing = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), nothing)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda total, item: total + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        content = F.octet_length(F.to_json(value))
+    else:
+        return F.lit(VALUE_BYTES)
+    return VALUE_BYTES + F.coalesce(content, nothing)

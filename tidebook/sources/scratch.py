@@ -29,3 +29,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for results that several steps read."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: more compact, and each reader loads only the columns it needs."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
