@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.llm.corpus import free_name, lot, text_of
-from tidebook.llm.tokenizer import ENCODING_CHUNK_BYTES, Encoder, id_blobs, load_vocabulary
+from tidebook.llm.tokenizer import ENCODING_CHUNK_BYTES, id_blobs, load_vocabulary
 from tidebook.llm.words import in_chunks, ranges
 from tidebook.operators.joins import shuffle_tasks
 from tidebook.sources.scratch import scratch_table
@@ -51,10 +51,10 @@ def token_sequences(
 
     `token_ids` holds little-endian unsigned integers: two bytes each, or four if the vocabulary needs them.
     """
-    vocabulary = load_vocabulary(tokenizer_file, end_id)
+    vocabulary = load_vocabulary(docs.sparkSession, tokenizer_file, end_id)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = vocabulary.encoder()
         for chunk in in_chunks(batches, ENCODING_CHUNK_BYTES):
             ids, counts = encoder.encode(chunk["text"], end_id)
             piece_counts = -(-counts // max_length)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.corpus import text_of
 from tidebook.llm.token_files import MANIFEST, Folder, Location, TokenReader, write_index_part
-from tidebook.llm.tokenizer import ENCODING_CHUNK_BYTES, Encoder, Vocabulary, id_blobs, load_vocabulary
+from tidebook.llm.tokenizer import ENCODING_CHUNK_BYTES, Vocabulary, id_blobs, load_vocabulary
 from tidebook.llm.words import bounds_of, in_chunks, nested
 from tidebook.operators.joins import shuffle_tasks
 from tidebook.sources import files
@@ -41,7 +41,7 @@ def write_token_store(
     location = files.qualified(spark, location)
     if MANIFEST in files.names_in(spark, location):
         raise FileExistsError(f"{location} already holds a token store.")
-    vocabulary = load_vocabulary(tokenizer_file, end_id)
+    vocabulary = load_vocabulary(spark, tokenizer_file, end_id)
     entries = scratch_table(_write_shards(docs, location, vocabulary, end_id, shards or shuffle_tasks(docs)), "entries")
     sizes = entries.groupBy("shard", "file").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("documents"))
     written = {row.shard: {"file": row.file, "tokens": row.tokens, "documents": row.documents} for row in sizes.collect()}
@@ -107,7 +107,7 @@ def _write_shards(docs: DataFrame, location: str, vocabulary: Vocabulary, end_id
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        encoder, shard, written = Encoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, shard, written = vocabulary.encoder(), TaskContext.get().partitionId(), 0
         name, file = Folder(location).create("shards", shard, ".bin")
         with file:
             for chunk in in_chunks(chain([first], batches), ENCODING_CHUNK_BYTES):

@@ -9,6 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tidebook.llm.words import bounds_of, cut_strings, nested, utf8_bytes
@@ -16,29 +18,40 @@ from tidebook.llm.words import bounds_of, cut_strings, nested, utf8_bytes
 DEFAULT_FILE_NAME = "byte_bpe_50k.json"
 # Larger chunks than usual, because looking words up in the cache has a fixed cost per chunk.
 ENCODING_CHUNK_BYTES = 8 * 1024 * 1024
-# A task forgets the words it has encoded when they take more memory than this.
+# An encoder forgets the words it has encoded when they take more memory than this.
 MAX_CACHE_BYTES = 48 * 1024 * 1024
-_LIBRARY_BATCH = 10_000
+_WORDS_PER_STRING, _STRINGS_PER_CALL = 64, 500
+_SPACED_WORD = r"^ [^\x00-\x20\x{85}\x{180E}\pZ]+$"
+# How byte-level vocabularies write the space.
+_SPACE_SYMBOL = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
 # In UTF-8, the last byte but one of every white-space character outside ASCII is one of these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer's definition in a form that can be sent to executors, which need not have its file."""
+    """A tokenizer in a form that can be sent to executors, which need not have its file."""
 
-    definition: str
+    shared: Broadcast
     id_type: str
     splits_at_words: bool
 
+    def encoder(self) -> "Encoder":
+        """This worker process's encoder. Kept inside the broadcast, it serves all of the worker's tasks of one job."""
+        state = self.shared.value
+        if "encoder" not in state:
+            state["encoder"] = Encoder(state["definition"], self.id_type, self.splits_at_words)
+        return state["encoder"]
 
-def load_vocabulary(path: str | None = None, end_id: int = 0) -> Vocabulary:
+
+def load_vocabulary(spark: SparkSession, path: str | None = None, end_id: int = 0) -> Vocabulary:
     """Read a local tokenizer file; by default the byte-level BPE in the folder that `TOKENIZER_DIR` names.
 
     `id_type` is the narrowest of little-endian uint16 and uint32 that holds all its ids and `end_id`.
     """
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE_NAME)).read_text(encoding="utf-8")
     highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    return Vocabulary(definition, "<u2" if highest < 2**16 else "<u4", _splits_at_words(json.loads(definition)))
+    shared = spark.sparkContext.broadcast({"definition": definition})
+    return Vocabulary(shared, "<u2" if highest < 2**16 else "<u4", _splits_at_words(json.loads(definition)))
 
 
 def _splits_at_words(settings: dict) -> bool:
@@ -68,13 +81,16 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes the texts of one task. The ids equal the library's for each whole text, without special tokens."""
+    """Encodes batches of texts. The ids equal the library's for each whole text, without special tokens."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+    def __init__(self, definition: str, id_type: str, splits_at_words: bool):
+        self._id_type, self._splits_at_words = id_type, splits_at_words
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        tokens = self._tokenizer.get_vocab()
+        self._begins_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._begins_word[[number for token, number in tokens.items() if token.startswith(_SPACE_SYMBOL)]] = True
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._forget()
@@ -84,7 +100,7 @@ class Encoder:
         data, text_bounds = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
-        if self._vocabulary.splits_at_words:
+        if self._splits_at_words:
             is_cut[_word_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_strings(data, cuts).dictionary_encode()
@@ -102,17 +118,30 @@ class Encoder:
         wanted = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
         places = np.full(len(pieces), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = pieces.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
-        encoded = (self._encode_each(new[at : at + _LIBRARY_BATCH]) for at in range(0, len(new), _LIBRARY_BATCH))
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *encoded])
+        unknown = np.flatnonzero(places < 0)
+        is_word = pc.match_substring_regex(pieces.take(unknown), _SPACED_WORD).to_numpy(zero_copy_only=False)
+        is_word = is_word & self._splits_at_words
+        words, others = pieces.take(unknown[is_word]), pieces.take(unknown[~is_word])
+        places[np.concatenate([unknown[is_word], unknown[~is_word]])] = len(self._pieces) + np.arange(len(unknown))
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(words), self._encode_each(others)])
+        self._pieces = pa.concat_arrays([self._pieces, words, others])
         return self._ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words per string, which saves calls, and cut the ids at the tokens that hold a space."""
+        data, bounds = utf8_bytes(words)
+        ids = self._encode_each(cut_strings(data, np.append(bounds[::_WORDS_PER_STRING], bounds[-1]))).values
+        starts = np.flatnonzero(self._begins_word[ids.to_numpy()])
+        return nested(ids, np.diff(starts, append=len(ids)))
+
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        strings = pieces.to_numpy(zero_copy_only=False).tolist()
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        return nested(np.fromiter(chain.from_iterable(lists), self._vocabulary.id_type), counts)
+        strings, counts, ids = pieces.to_numpy(zero_copy_only=False).tolist(), [], [np.empty(0, self._id_type)]
+        for first in range(0, len(strings), _STRINGS_PER_CALL):
+            some = strings[first : first + _STRINGS_PER_CALL]
+            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            counts += map(len, lists)
+            ids.append(np.fromiter(chain.from_iterable(lists), self._id_type))
+        return nested(np.concatenate(ids), np.array(counts, np.int64))
 
 
 def id_blobs(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
