@@ -1,13 +1,12 @@
 """Logistic regression over sparse features: fitted on a bounded sample, applied to all rows."""
 
-import json
 from collections import deque
 from collections.abc import Callable, Sequence
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,11 +18,19 @@ class LinearModel(NamedTuple):
 
     def probability(self, features: Column) -> Column:
         """The probability for an array of feature numbers. The weights are a constant of the plan: no join."""
-        weights = F.from_json(F.lit(json.dumps(self.weights.round(6).tolist())), "array<double>")
+        weights = _array_literal(self.weights)
         margin = F.aggregate(features, F.lit(self.bias), lambda so_far, feature: so_far + weights[feature])
         return (1 + F.tanh(margin / 2)) / 2
 
 
+def _array_literal(numbers: np.ndarray) -> Column:
+    """One array constant, sent to the JVM in one piece. `F.lit` would make a call per element."""
+    gateway = SparkSession.active().sparkContext._gateway
+    doubles = gateway.new_array(gateway.jvm.double, len(numbers))
+    gateway.jvm.java.nio.ByteBuffer.wrap(numbers.astype(">f8").tobytes()).asDoubleBuffer().get(doubles)
+    return F.lit(doubles)
+
+
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """The probability that has the given log-odds."""
     return (1 + np.tanh(margin / 2)) / 2
