@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.joins import lookup
-from tidebook.sources.scratch import checkpoint
+from tidebook.sources.scratch import checkpoint, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     by a constant factor, so chains need logarithmically many passes. Edges from a node to itself are ignored.
     """
     renamings: list[DataFrame] = []
-    while not (edges := checkpoint(_simple(edges))).isEmpty():
+    # A written table has a true size, whereas a checkpoint would multiply up the estimates of all passes before it.
+    while not (edges := scratch_table(_simple(edges), "edges")).isEmpty():
         renamings.append(checkpoint(_first_neighbours(edges, seed=len(renamings))))
         edges = relabel(relabel(edges, "a", renamings[-1]), "b", renamings[-1])
     labels = renamings.pop() if renamings else edges.toDF("node", "component").limit(0)
