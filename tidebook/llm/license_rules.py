@@ -6,8 +6,11 @@ of all punctuation except the points inside numbers.
 
 from typing import NamedTuple
 
-# Every known sentence contains one of these, so texts and sentences without any are skipped.
-KEYWORDS = "licen|copyright|rights reserved|permission|redistribut|warrant|liab|endorse|advertising|public domain"
+# A sentence is a legal one if a word in it begins with one of these.
+KEYWORDS = (
+    "licen|unlicen|copyright|rights reserved|permission|redistribut|warrant|liab|endorse|advertising|public domain"
+    "|creative commons|cc by|cc0|gpl|lgpl|agpl|apache 2|bsd"
+)
 
 # A sentence that matches `GRANT` but not `DENIAL` gets the identifier of every licence named after the granting words.
 GRANT = (

@@ -28,7 +28,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = license_rules.
 
     license_sentences (the identifiers in text order; `unknown` for a legal sentence that is not known), licenses
     (distinct SPDX identifiers, sorted) and license_category (the most restrictive of theirs; `unknown` if there are
-    only unknown legal sentences to go by, else `none`). An unknown sentence interrupts a rule's sequence, so a
+    legal sentences that fit no rule, else `none`). An unknown sentence interrupts a rule's sequence, so a
     licence with an added clause is left for review instead of being taken for the standard one.
 
     Every row stays, repeated or not, whatever its id. A null or empty text has no licence. Texts of any length are
@@ -39,7 +39,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = license_rules.
     def findings(sentences: Column) -> Column:
         def described(licences: Column) -> Column:
             strictest = F.get(F.lit(CATEGORIES), F.array_max(F.transform(licences, lambda name: restriction[name])))
-            unrecognised = F.when(F.array_contains(sentences, UNKNOWN), UNKNOWN).otherwise("none")
+            unrecognised = F.when(F.size(sentences) > 0, UNKNOWN).otherwise("none")
             category = F.coalesce(strictest, unrecognised).alias("license_category")
             return F.struct(sentences.alias("license_sentences"), licences.alias("licenses"), category)
 
@@ -54,12 +54,13 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = license_rules.
 
 def sentence_identifiers(text: Column) -> Column:
     """The identifiers of a non-null text's legal sentences, in order."""
-    sentences = F.transform(F.split(text, _SENTENCE_END), _normalised)
-    legal = F.filter(sentences, lambda sentence: sentence.rlike(KEYWORDS))
-    # Before normalising, the words of a key phrase may be apart, so its last word has to do.
-    key_words = "|".join(phrase.split()[-1] for phrase in KEYWORDS.split("|"))
-    nothing = F.array().cast("array<string>")
-    return F.when(F.lower(text).rlike(key_words), F.flatten(F.transform(legal, _identifiers))).otherwise(nothing)
+    legal = F.filter(F.split(text, _SENTENCE_END), _has_keyword)
+    identifiers = F.flatten(F.transform(F.transform(legal, _normalised), _identifiers))
+    return F.when(_has_keyword(text), identifiers).otherwise(F.array().cast("array<string>"))
+
+
+def _has_keyword(text: Column) -> Column:
+    return F.lower(text).rlike(f"(?<![a-z0-9])(?:{KEYWORDS.replace(' ', '[^a-z0-9]+')})")
 
 
 def _restrictions(rules: Sequence[LicenseRule]) -> dict[str, int]:
