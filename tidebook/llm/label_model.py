@@ -14,6 +14,10 @@ from tidebook.llm.logistic import sigmoid
 NO_PARENT = -1
 # The expectations weigh as this many documents of each class plus this share of the observed ones.
 PRIOR_DOCUMENTS, PRIOR_SHARE = 10, 0.01
+# A document of known class weighs as this many others, lest their mass pull the classes elsewhere (Nigam et al., 2000).
+KNOWN_WEIGHT = 10
+# A link must explain this share of a voter's entropy. Weaker ones only soak up what the class should explain.
+MIN_DEPENDENCE = 0.1
 
 
 class LabelModel(NamedTuple):
@@ -44,6 +48,7 @@ def fit_label_model(
     `expected[voter, class]` and `prevalence` are rough guesses of the firing rates and of the positive share. They
     start the search and say which class is which.
     """
+    counts = np.where(np.isnan(known), counts, KNOWN_WEIGHT * counts)
     model = LabelModel(prevalence, np.full(len(expected), NO_PARENT), np.stack([expected] * 2, axis=2), expected)
     for _ in range(steps):
         positive = np.where(np.isnan(known), model.posterior(votes), known)
@@ -79,8 +84,10 @@ def _shared_information(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _dependency_tree(votes: np.ndarray, by_class: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the maximum spanning forest of the links that are worth their two parameters (BIC)."""
-    gain = sum(_shared_information(votes, weights) for weights in by_class.T) - np.log(max(by_class.sum(), 2))
+    """Each voter's parent in the maximum spanning forest of the links that are strong and worth their parameters."""
+    shared = sum(_shared_information(votes, weights) for weights in by_class.T)
+    entropies = shared.diagonal()
+    gain = shared - np.maximum(np.log(max(by_class.sum(), 2)), MIN_DEPENDENCE * np.minimum.outer(entropies, entropies))
     parents, best = np.full(len(gain), NO_PARENT), np.zeros(len(gain))
     waiting = np.ones(len(gain), bool)
     while waiting.any():

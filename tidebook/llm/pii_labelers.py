@@ -67,6 +67,11 @@ def followed(cues: str, vote: int = FOR) -> Labeler:
     return lambda mention: vote if compiled.match(mention.after) else ABSTAIN
 
 
+def either(*labelers: Labeler) -> Labeler:
+    """The first vote of several labelers. Alternatives for the same evidence must vote as one to be weighed fairly."""
+    return lambda mention: next(filter(None, (labeler(mention) for labeler in labelers)), ABSTAIN)
+
+
 def _glued(mention: Mention) -> int:
     """A context labeler against candidates that are part of a longer code or number."""
     runs_on = re.search(r"(?:\w|\d[.,/-]|[$€£])$", mention.before[-2:]) or re.match(r"\w|[.,/-]\d|%", mention.after)
@@ -203,11 +208,12 @@ KINDS = (
         0.15,
         {
             "stutter": shaped(r"(\w+) \1\b.*", AGAINST),
-            "given name": listed(lists.GIVEN_NAMES, slice(-1)),
-            "family name": listed(lists.FAMILY_NAMES, _LAST),
+            "known name": either(listed(lists.GIVEN_NAMES, slice(-1)), listed(lists.FAMILY_NAMES, _LAST)),
             "impersonal word": listed(lists.IMPERSONAL_WORDS, vote=AGAINST),
-            "title": preceded(f"{_TITLES.lower()}|dear|name is|name|signed|sincerely|regards", reach=1),
-            "personal verb": followed("said|says|wrote|told|lives|was born|aged"),
+            "person cue": either(
+                preceded(f"{_TITLES.lower()}|dear|name is|name|signed|sincerely|regards", reach=1),
+                followed("said|says|wrote|told|lives|was born|aged"),
+            ),
         },
     ),
 )

@@ -16,6 +16,8 @@ from tidebook.llm.words import Words, fold, in_chunks, split_words
 
 STEM_MARK = "*"
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+# No single text can make a term look typical of its class. Texts count by their chance of being positive.
+MAX_USES, MIN_POSITIVE_TEXTS = 8, 1.5
 
 
 class TermCounts(NamedTuple):
@@ -41,18 +43,22 @@ def count_terms(words: Words, terms: Sequence[str]) -> TermCounts:
 def telling_terms(examples: DataFrame, min_evidence: float, min_precision: float, max_terms: int) -> list[str]:
     """The terms most typical of the positive class, among texts whose `target` is the chance that they are in it.
 
-    A term needs a log-likelihood ratio (Dunning, 1993) of `min_evidence`, and `min_precision` of the texts that have
-    it must be positive. The strongest `max_terms` are given, ties in alphabetical order.
+    A text uses a word once and a stem once per different word, up to `MAX_USES`. Of a term's uses, `min_precision`
+    must be in positive texts, with a log-likelihood ratio (Dunning, 1993) of `min_evidence` against chance. The
+    strongest `max_terms` are given, ties in alphabetical order.
     """
-    texts, positives = examples.agg(F.count("*"), F.sum("target")).first()
-    if not texts or not 0 < positives < texts:
+    size = F.length("text")
+    (rate,) = examples.agg(F.try_divide(F.sum(size * F.col("target")), F.sum(size))).first()
+    if rate is None or not 0 < rate < 1:
         return []
-    partial = examples.select("text", "target").mapInArrow(_tally, "term string, texts long, positives double")
-    tallies = partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("positives").alias("positives"))
-    having, hits, rate = F.col("texts"), F.col("positives"), positives / texts
-    evidence = F.round(2 * (_surprise(hits, having, rate) + _surprise(positives - hits, texts - having, rate)), 6)
-    telling = tallies.where((hits >= having * max(min_precision, rate)) & (evidence >= min_evidence))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    partial = examples.select("text", "target").mapInArrow(_tally, "term string, uses double, hits double, texts double")
+    tallies = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("uses", "hits", "texts")))
+    uses, hits = F.col("uses"), F.col("hits")
+    parts = ((hits, rate), (uses - hits, 1 - rate))
+    evidence = 2 * sum(F.when(seen > 1e-6, seen * F.log(seen / (uses * share))).otherwise(0) for seen, share in parts)
+    is_typical = (F.col("texts") >= MIN_POSITIVE_TEXTS) & (hits >= uses * max(min_precision, rate))
+    strongest = tallies.where(is_typical & (evidence >= min_evidence)).orderBy(F.round(evidence, 6).desc(), "term")
+    return [row.term for row in strongest.limit(max_terms).collect()]
 
 
 def _stems(words: pa.Array, length: int) -> pa.Array:
@@ -61,26 +67,19 @@ def _stems(words: pa.Array, length: int) -> pa.Array:
     return pc.if_else(pc.greater(pc.utf8_length(words), length), stems, None)
 
 
-def _surprise(positives: Column, texts: Column, rate: float) -> Column:
-    """How much likelier the texts are under their own positive rate than under `rate`, as a logarithm."""
-    parts = ((positives, rate), (texts - positives, 1 - rate))
-    return sum(F.when(seen > 1e-6, seen * F.log(seen / (texts * share))).otherwise(0) for seen, share in parts)
-
-
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk and term, the number of texts that have it and the sum of their targets."""
+    """Per chunk and term: its `uses`, those in positive texts (`hits`), and the positive `texts` that have it."""
     for chunk in in_chunks(batches):
         words, targets = split_words(fold(chunk["text"])), chunk["target"].to_numpy()
-        present = pa.table({"text": words.owners(), "word": words.codes}).group_by(["text", "word"], False).aggregate([])
+        occurrences = pa.table({"text": words.owners(), "word": words.codes})
+        present = occurrences.group_by(["text", "word"], use_threads=False).aggregate([])
         for form in (words.vocabulary, *(_stems(words.vocabulary, length) for length in STEM_LENGTHS)):
             terms = form.dictionary_encode()
             pairs = pa.table({"text": present["text"], "term": terms.indices.take(present["word"])}).drop_null()
-            pairs = pairs.group_by(["text", "term"], False).aggregate([])
-            numbers, size = pairs["term"].to_numpy(), len(terms.dictionary)
-            yield pa.record_batch(
-                {
-                    "term": terms.dictionary.cast(pa.string()),
-                    "texts": np.bincount(numbers, minlength=size),
-                    "positives": np.bincount(numbers, targets[pairs["text"].to_numpy()], size).astype(float),
-                }
-            )
+            pairs = pairs.group_by(["text", "term"], use_threads=False).aggregate([([], "count_all")])
+            uses, positive = np.minimum(pairs["count_all"].to_numpy(), MAX_USES), targets[pairs["text"].to_numpy()]
+            sums = {
+                name: np.bincount(pairs["term"].to_numpy(), weights, len(terms.dictionary)).astype(float)
+                for name, weights in (("uses", uses), ("hits", uses * positive), ("texts", positive))
+            }
+            yield pa.record_batch({"term": terms.dictionary.cast(pa.string()), **sums})

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.corpus import lot, row_key, text_of
+from tidebook.llm.corpus import lot, text_of
 from tidebook.llm.label_model import LabelModel, fit_label_model
 from tidebook.llm.logistic import LinearModel, fit_logistic, sigmoid
 from tidebook.llm.minhash import Banding, sketch
@@ -27,7 +27,7 @@ from tidebook.llm.words import chunk_slices, fold, nested, split_words
 from tidebook.sources.scratch import scratch_table
 
 # What is assumed before any document is seen: the toxic share, and the weight of the voters' terms and patterns.
-EXPECTED_PREVALENCE, EXPECTED_WEIGHT = 0.05, 1.5
+EXPECTED_PREVALENCE, EXPECTED_WEIGHT = 0.05, 2.5
 # A term counts in full in a text of this many words, and by the inverse square root of the length in others.
 REFERENCE_WORDS = 100
 # Sampled texts that agree on one of these minimum hashes are taken for near copies, and only one is learnt from.
@@ -81,7 +81,8 @@ def train_toxicity_model(
         return pa.array(label_model.posterior(_unpacked(votes.to_numpy(), voters)))
 
     drawn = _drawn_ids(docs, int(counts.sum()), training.max_training_documents)
-    examples = _examples(docs.join(drawn, "doc_id", "left_semi").withColumn("target", posterior(_votes(voters))))
+    sample = docs.join(F.broadcast(drawn.join(seeds, "doc_id", "left")), "doc_id")
+    examples = _examples(sample.withColumn("target", F.coalesce("target", posterior(_votes(voters)))))
     telling = telling_terms(examples, training.min_evidence, 0.5, training.max_classifier_terms)
     terms = sorted({*voters.terms, *telling})
     return ToxicityModel(voters, label_model, terms, _fit_classifier(examples, voters, terms, training.penalty))
@@ -107,28 +108,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score")
 
 
 def _drawn_ids(rows: DataFrame, count: int, limit: int) -> DataFrame:
-    """A repeatable sample of at most `limit` ids from `count` rows, ready to be broadcast."""
-    drawn = rows.select("doc_id").where(lot("doc_id") * count < limit)
-    return F.broadcast(drawn.orderBy(lot("doc_id")).limit(limit))
+    """A repeatable sample of at most `limit` ids from `count` rows. That bound makes it safe to broadcast."""
+    drawn = rows.select("doc_id").where(lot("doc_id") * count < limit).distinct()
+    return drawn.orderBy(lot("doc_id")).limit(limit)
 
 
 def _examples(sample: DataFrame) -> DataFrame:
     """text and target, for one text per id and family of near copies, lest a family's words pass for evidence."""
     bands = sketch(F.col("text"), 3, _NEAR_COPIES).bands.alias("bands")
-    sample = scratch_table(sample.select(F.xxhash64(row_key()).alias("key"), "doc_id", "text", "target", bands), "sample")
+    key = F.xxhash64("doc_id", "text").alias("key")
+    sample = scratch_table(sample.select(key, "doc_id", "text", "target", bands), "sample")
     marks = sample.select("key", F.explode(F.array_append("bands", F.xxhash64("doc_id"))).alias("mark"))
     firsts = marks.groupBy("mark").agg(F.min("key").alias("first"))
     later = marks.join(firsts, "mark").where(F.col("key") != F.col("first")).select("key").distinct()
-    return scratch_table(sample.join(later, "key", "left_anti").dropDuplicates(["key"]).select("text", "target"), "examples")
+    distinct = sample.join(F.broadcast(later), "key", "left_anti").dropDuplicates(["key"])
+    return scratch_table(distinct.select("text", "target"), "examples")
 
 
 def _seed_lexicons(docs: DataFrame, seeds: DataFrame, training: Training) -> dict[str, list[str]]:
     drawn = seeds.join(_drawn_ids(seeds, seeds.count(), training.max_seed_documents), "doc_id")
     examples = _examples(docs.join(F.broadcast(drawn), "doc_id"))
     terms = telling_terms(examples, training.min_evidence, 0.6, training.max_lexicon_terms)
+    stems = dict.fromkeys(term.removesuffix(STEM_MARK) for term in terms if term.endswith(STEM_MARK))
     lexicons = {
         "seed words": [term for term in terms if not term.endswith(STEM_MARK)],
-        "seed stems": [term for term in terms if term.endswith(STEM_MARK)],
+        # Stems of one word would count it several times, so only the shortest stays.
+        "seed stems": [stem + STEM_MARK for stem in stems if not any(stem[:n] in stems for n in range(len(stem)))],
     }
     return {name: terms for name, terms in lexicons.items() if terms}
 

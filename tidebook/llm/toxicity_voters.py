@@ -29,6 +29,8 @@ LEXICONS = {
         putain scheisse scheiße shit shitty slut whore
         """.split(),
 }
+# Abuse that draws a little on each list would otherwise be dense in none.
+LEXICONS["any abuse"] = [term for terms in LEXICONS.values() for term in terms]
 
 
 class Pattern(NamedTuple):
@@ -49,9 +51,9 @@ PATTERNS = {
     "shouting": Pattern(r"(?:[A-Z]{2,}[ ,!]+){4}[A-Z]{2,}!|[!?]{4}", WEAK),
 }
 
-# Each lexicon votes three times: on any hit, on two different terms, and on hits that are this share of the words.
+# Each lexicon votes twice: on any hit, and on two or more hits that are this share of the words.
 DENSE_SHARE = 0.008
-_LEXICON_VOTES = {"any": (0.02, 0.3), "varied": STRONG, "dense": STRONG}
+_LEXICON_VOTES = {"any": (0.02, 0.3), "dense": STRONG}
 
 
 class Voters:
@@ -69,9 +71,8 @@ class Voters:
         found, columns = count_terms(words, self.terms), []
         for terms in self.lexicons.values():
             own = np.isin(self.terms, terms)[found.terms]
-            different = np.bincount(found.texts[own], minlength=len(texts))
             hits = np.bincount(found.texts[own], found.counts[own], len(texts))
-            columns += [hits >= 1, different >= 2, hits >= np.maximum(2, DENSE_SHARE * words.counts())]
+            columns += [hits >= 1, hits >= np.maximum(2, DENSE_SHARE * words.counts())]
         return np.column_stack([*columns, *self.match_patterns(texts)]).astype(np.int64)
 
     def match_patterns(self, texts: pa.Array) -> list[np.ndarray]:
