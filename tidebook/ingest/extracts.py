@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.cells import as_iso_date, is_blank
 from tidebook.operators.joins import lookup
-from tidebook.sources.drop_zone import FILE, deliver, read_zone
+from tidebook.sources.drop_zone import FILE, deliver, feed_in_name, file_name, read_zone
 from tidebook.sources.landed import DROP_FILES
 from tidebook.sources.scratch import scratch_folder
 
@@ -27,17 +27,6 @@ _IS_FILTER_NOTE = "startswith(feed, 'contas_') AND contains(lower(concat_ws('|',
 _IS_BODY = f"line_no > {_HEADER_LINE} AND NOT ({_IS_FILTER_NOTE})"
 
 
-def file_name() -> Column:
-    """The part of `file_path` after the last '/'."""
-    return F.substring_index("file_path", "/", -1)
-
-
-def feed_in_name() -> Column:
-    """The feed that a file's name claims: its lower-cased part before the last '_'. Cheap enough for every line."""
-    name = file_name()
-    return F.lower(F.left(name, F.length(name) - F.length(F.substring_index(name, "_", -1)) - 1))
-
-
 def inventory(lines: DataFrame) -> DataFrame:
     """One row per file: `feed`, `file_date`, `header`, where the footer starts, and any JSON `entries`.
 

@@ -2,15 +2,16 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.cells import as_number, as_trimmed, is_oversized_number
 from tidebook.functions.measures import or_zero
-from tidebook.ingest.extracts import file_name
 from tidebook.ingest.strategies import Append, Strategy
-from tidebook.sources.drop_zone import FILE
+from tidebook.sources.drop_zone import FILE, file_name
 from tidebook.sources.landed import Landed
 
 
@@ -71,6 +72,15 @@ class Feed:
         """A cheap test on the file name that every file of this feed passes, to prune the scan with."""
         return F.lower(file_name()).startswith(f"{self.handler}_")
 
+    def archived_lines(self, archive: DataFrame) -> DataFrame:
+        """The lines of an archive that pass `may_own`, chosen so that Parquet can skip those of other feeds.
+
+        It cannot ignore case, so the handler's spellings are first found from the paths alone.
+        """
+        own = archive.where(self.may_own())
+        spellings = own.select(F.left(file_name(), F.lit(len(self.handler) + 1))).distinct().collect()
+        return own.where(reduce(or_, (F.col("file_path").contains(spelling) for (spelling,) in spellings), F.lit(False)))
+
     def header_findings(self) -> dict[str, Column]:
         """What a file's `header` lacks, what it has too many, and whether that refuses the file."""
         known = list(dict.fromkeys(field.header for field in self.fields if field.header))

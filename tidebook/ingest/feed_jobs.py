@@ -19,7 +19,7 @@ from tidebook.sources.store import Store
 
 def _added_rows(feed: Feed, store: Store, data_dir: str) -> DataFrame:
     def discover() -> tuple[DataFrame, DataFrame]:
-        lines = restore_zone(DROP_FILES.read(store.spark, data_dir).where(feed.may_own()))
+        lines = restore_zone(feed.archived_lines(DROP_FILES.read(store.spark, data_dir)))
         return lines, pending_files(store, lines)
 
     (lines, pending), _ = side_by_side(store.spark, discover, partial(start_table, store, feed, data_dir))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.cells import is_blank
-from tidebook.ingest.extracts import file_name, fitted
+from tidebook.ingest.extracts import fitted
 from tidebook.operators.joins import lookup
-from tidebook.sources.drop_zone import FILE
+from tidebook.sources.drop_zone import FILE, file_name
 from tidebook.sources.landed import DROP_FILES
 
 SHEET_PREFIX = "planilha_"

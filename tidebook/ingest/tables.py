@@ -11,10 +11,13 @@ from tidebook.ingest.feed import Feed
 from tidebook.plans.catalog import Table
 from tidebook.sources.landed import DROP_FILES
 
+# No landed table holds the history of these feeds.
+ARCHIVED_FEEDS = (feeds.RATES, feeds.EFFORT, feeds.CONSENTS)
+
 
 def feed_table(feed: Feed, lines: DataFrame) -> DataFrame:
     """The table that loading all of a feed's files into an empty one gives. Stores nothing."""
-    lines = lines.where(feed.may_own())
+    lines = feed.archived_lines(lines)
     files = inventory(lines).where(feeds.handler_of_feed(F.col("feed")) == feed.handler)
     records = json_entries(files) if feed is feeds.RATES else data_lines(lines, files)
     return feed.strategy.resolve(feed.accepted(feed.typed(records)))

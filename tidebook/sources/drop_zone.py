@@ -1,58 +1,73 @@
 """The drop zone: delivered files as a folder tree that Spark can list, prune and split.
 
-Each delivery is a folder `office=<office>/folder=<folder>/delivery=<name>@<arrival time>` of JSON Lines
-parts, one `{"line_no": 1, "cells": ["..."]}` per line of the export. Because lines carry their numbers and
-hold no raw line breaks, a file of any size is written and read by many tasks.
+    batch=<id>/content=list/                                           the path and arrival time of each delivery
+    batch=<id>/content=lines/feed=<feed>/delivery=<hash>@<arrival>/    its lines
+
+A batch appears in one rename, so nobody sees part of a delivery, and no folder name depends on the length of a
+file's name. Lines are JSON, one `{"line_no": 1, "cells": ["..."]}` per line of the export. Because they carry their
+numbers and hold no raw line breaks, a file of any size is written and read by many tasks.
 
 Every reader gives *lines*: `file_path`, `arrived_at`, `line_no`, `cells`. A line that cannot be read has
 null cells.
 """
 
+import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.sources.files import ANY_FILE_AGE
+from tidebook.operators.joins import lookup
+from tidebook.plans.concurrency import side_by_side
+from tidebook.sources import files
 
 FILE = ("file_path", "arrived_at")
 LINES_PER_PART = 250_000
 
-_FOLDERS = "office string, folder string, delivery string"
-_SCHEMA = f"line_no int, cells array<string>, {_FOLDERS}"
+_LIST = "file_path string, arrived_at string, delivery string"
+_LINES = "line_no int, cells array<string>, feed string, delivery string"
 
 
-def _encoded(segment: Column) -> Column:
-    """URL-encode with '~' as the escape, which Spark leaves alone. A lone '~' is the empty segment."""
-    return F.when(segment == "", "~").otherwise(F.replace(F.url_encode(segment), F.lit("%"), F.lit("~")))
+def file_name() -> Column:
+    """The part of `file_path` after the last '/'."""
+    return F.substring_index("file_path", "/", -1)
 
 
-def _decoded(segment: Column) -> Column:
-    return F.when(segment == "~", "").otherwise(F.url_decode(F.replace(segment, F.lit("~"), F.lit("%"))))
+def feed_in_name() -> Column:
+    """The feed that a file's name claims: its lower-cased part before the last '_'. Cheap enough for every line."""
+    name = file_name()
+    return F.lower(F.left(name, F.length(name) - F.length(F.substring_index(name, "_", -1)) - 1))
 
 
-def deliver(lines: DataFrame, zone: str) -> None:
-    """Lay archived lines out as deliveries under the folder `zone`, next to those already there."""
-    segments = F.split("file_path", "/")
-    depth = F.size(segments)
+def feed_folder(feed: Column) -> Column:
+    """A short, plain folder name for a feed. Feeds with odd names may share one."""
+    plain = F.regexp_replace(F.left(feed, F.lit(64)), "[^a-z0-9]", "_")
+    return F.when(plain != "", plain).otherwise("unnamed")
+
+
+def write_batch(lines: DataFrame, folder: str) -> None:
+    """Lay archived lines out in a new folder, which then has to be renamed to `<zone>/<name>=<value>`."""
     # `date_format` would go through the session's time zone, where some hours do not exist.
-    arrival = F.translate(F.col("arrived_at").cast("string"), " :", "T~")
+    arrival = F.col("arrived_at").cast("string")
+    hashed = F.md5(F.concat(F.lit(uuid.uuid4().hex), "file_path"))
+    delivery = F.concat_ws("@", hashed, F.translate(arrival, " :", "T~")).alias("delivery")
+    listed = lines.select(*FILE).distinct().select("file_path", arrival, delivery)
     parts = lines.repartition(*FILE, F.floor(F.col("line_no") / LINES_PER_PART)).select(
-        "line_no",
-        "cells",
-        F.when(depth > 1, _encoded(segments[0])).alias("office"),
-        F.when(depth > 2, _encoded(F.array_join(F.slice(segments, 2, depth - 2), "/"))).alias("folder"),
-        F.concat_ws("@", _encoded(F.element_at(segments, -1)), arrival).alias("delivery"),
+        "line_no", "cells", feed_folder(feed_in_name()).alias("feed"), delivery
+    )
+    side_by_side(
+        lines.sparkSession,
+        partial(listed.write.json, f"{folder}/content=list"),
+        partial(parts.write.partitionBy("feed", "delivery").json, f"{folder}/content=lines"),
     )
-    parts.write.mode("append").partitionBy("office", "folder", "delivery").json(zone)
 
 
-def _delivery() -> list[Column]:
-    """The `FILE` columns, from the folder names."""
-    name = F.substring_index("delivery", "@", 1)
-    arrival = F.replace(F.substring_index("delivery", "@", -1), F.lit("~"), F.lit(":"))
-    segments = (_decoded(segment) for segment in (F.col("office"), F.col("folder"), name))
-    return [F.concat_ws("/", *segments).alias("file_path"), arrival.cast("timestamp_ntz").alias("arrived_at")]
+def deliver(lines: DataFrame, zone: str) -> None:
+    """Add archived lines to the folder `zone`, all at once."""
+    batch = uuid.uuid4().hex
+    write_batch(lines, f"{zone}/_incoming/{batch}")
+    files.move(lines.sparkSession, f"{zone}/_incoming/{batch}", f"{zone}/batch={batch}")
 
 
 def arrived_since(moment: datetime) -> Column:
@@ -60,18 +75,28 @@ def arrived_since(moment: datetime) -> Column:
     return F.col("arrived_at") >= F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def list_zone(spark: SparkSession, zone: str) -> DataFrame:
-    """The `FILE` columns of every part under `zone`, without opening any."""
-    schema = f"path string, modificationTime timestamp, length bigint, content binary, {_FOLDERS}"
-    return spark.read.load(zone, "binaryFile", schema).select(*_delivery())
+def _listed(reader, zone: str) -> DataFrame:
+    listed = reader.schema(_LIST).option("recursiveFileLookup", True).json(f"{zone}/*=*/content=list")
+    return listed.withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
 
 
-def read_zone(spark: SparkSession, zone: str, since: datetime = datetime.min) -> DataFrame:
-    """The lines of the deliveries under `zone`. `since`, and filters on `file_path`, skip whole folders."""
-    return spark.read.schema(_SCHEMA).json(zone).select(*_delivery(), "line_no", "cells").where(arrived_since(since))
+def list_zone(spark: SparkSession, zone: str) -> DataFrame:
+    """The `FILE` columns of every delivery under `zone`, without opening any."""
+    return _listed(spark.read, zone).select(*FILE)
 
 
 def watch_zone(spark: SparkSession, zone: str) -> DataFrame:
-    """The lines of `zone` as a stream. The parts of one delivery must appear together."""
-    parts = spark.readStream.schema(_SCHEMA).options(**ANY_FILE_AGE).json(zone)
-    return parts.select(*_delivery(), "line_no", "cells")
+    """A stream with one row per delivery, so that no batch can hold part of a file. See `read_deliveries`."""
+    return _listed(spark.readStream.options(**files.ANY_FILE_AGE), zone)
+
+
+def read_deliveries(listed: DataFrame, zone: str) -> DataFrame:
+    """The lines of some rows of `watch_zone`. A file that was delivered several times is read once."""
+    stored = listed.sparkSession.read.schema(_LINES).option("basePath", zone).json(f"{zone}/*=*/content=lines")
+    once = listed.groupBy(*FILE).agg(F.min("delivery").alias("delivery"))
+    return lookup(stored, once, ["delivery"], "inner").select(*FILE, "line_no", "cells")
+
+
+def read_zone(spark: SparkSession, zone: str, since: datetime = datetime.min) -> DataFrame:
+    """The lines of the deliveries under `zone`. `since`, and filters on `file_path`, skip whole folders."""
+    return read_deliveries(_listed(spark.read, zone).where(arrived_since(since)), zone)

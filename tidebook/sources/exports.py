@@ -14,6 +14,8 @@ from tidebook.sources import files
 from tidebook.sources.drop_zone import FILE, arrived_since
 
 _SPLIT = (*FILE, "split")
+# The file and folder names that Spark takes for its own or for unfinished copies.
+_HIDDEN = r"(^|/)(\.|_[^/=]*(/|\z))|\._COPYING_(/|\z)"
 
 
 def _with_file(rows: DataFrame, folder: str) -> DataFrame:
@@ -28,8 +30,15 @@ def _with_file(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The `FILE` columns of every file under `folder` that has any content, without opening it."""
-    return _with_file(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder).select(*FILE)
+    """The `FILE` columns and the `size` of every file under `folder`, also of those that Spark's readers skip."""
+    listed = spark.createDataFrame(list(files.walk(spark, folder)), "file_path string, modified long, size long")
+    return listed.selectExpr("file_path", "convert_timezone('UTC', timestamp_millis(modified)) AS arrived_at", "size")
+
+
+def _skipped_files(listed: DataFrame) -> DataFrame:
+    """A stand-in line for each file that Spark does not open: blank if the file is empty, else unreadable."""
+    skipped = listed.where((F.col("size") == 0) | F.col("file_path").rlike(_HIDDEN))
+    return skipped.selectExpr(*FILE, "1 AS line_no", "IF(size = 0, array_repeat('', 0), NULL) AS cells")
 
 
 def _text_rows(spark: SparkSession, folder: str, since: datetime, whole_files: bool) -> DataFrame:
@@ -85,8 +94,8 @@ def _cells(line: Column, delimiter: str) -> Column:
 def read_exports(spark: SparkSession, folder: str, delimiter: str = ",", since: datetime = datetime.min) -> DataFrame:
     """The lines of the UTF-8 files under `folder` that arrived, that is were last modified, `since` a UTC time.
 
-    A JSON file is one line with one cell. A CSV file that breaks off inside a quoted cell gives a single
-    unreadable line.
+    Every file gives at least one line. A JSON file is one line with one cell. A CSV file that breaks off inside a
+    quoted cell, or whose name hides it from Spark, gives a single unreadable line.
     """
     numbered = _numbered(_text_rows(spark, folder, since, whole_files=False))
     piece = F.when(F.isnotnull("line_no"), F.struct("split", "position", "text"))
@@ -97,4 +106,5 @@ def read_exports(spark: SparkSession, folder: str, delimiter: str = ",", since:
     documents = _text_rows(spark, folder, since, whole_files=True).selectExpr(
         *FILE, "1 AS line_no", "array(text) AS cells"
     )
-    return joined.select(*FILE, "line_no", cells.alias("cells")).unionByName(documents)
+    skipped = _skipped_files(list_exports(spark, folder).where(arrived_since(since)))
+    return joined.select(*FILE, "line_no", cells.alias("cells")).unionByName(documents).unionByName(skipped)

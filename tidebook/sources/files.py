@@ -1,11 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 # A file stream would otherwise skip a late file that is a week older than the newest one.
-ANY_FILE_AGE = {"maxFileAge": "3650d"}
+ANY_FILE_AGE = {"maxFileAge": f"{(date.max - date.min).days}d"}
 
 
 def _locate(spark: SparkSession, location: str):
@@ -27,6 +29,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The relative path, modification time in epoch milliseconds and size of every file under a folder."""
+    file_system, path = _locate(spark, folder)
+    for status in file_system.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            yield from ((f"{name}/{below}", *rest) for below, *rest in walk(spark, f"{folder}/{name}"))
+        else:
+            yield name, status.getModificationTime(), status.getLen()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _locate(spark, location)

@@ -100,6 +100,16 @@ GOAL_SHEETS = Landed(
     indicator_type string, weight string, valid_from string, valid_to string, period_start string,
     target_value string, stretch_value string, minimum_value string""",
 )
+PROCESSING_LOG = Landed(
+    "processing_log",
+    """log_id bigint, processing_id bigint, processing_type string, period_start date, crm_id string,
+    start_time timestamp_ntz, end_time timestamp_ntz, duration_seconds int, total_calculations int,
+    failed_calculations int, status string, executed_by string""",
+)
 DROP_FILES = Landed(
     "drop_files", "file_path string, arrived_at timestamp_ntz, line_no int, cells array<string>"
 )
+LANDED_TABLES = (
+    CLIENT_SNAPSHOTS, FLOW_LEDGER, ACCOUNT_MOVES, CLIENT_REGISTER, MONTHLY_RETURNS, HOLDINGS, SURVEY_RECORDS, PEOPLE,
+    ORG_UNITS, INDICATOR_SHEET, GOAL_SHEETS, PROCESSING_LOG, DROP_FILES,
+)

@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.ingest.feeds import FLOWS
 from tidebook.ingest.loader import load_feed, pending_files, start_table
-from tidebook.sources.drop_zone import FILE, deliver, watch_zone
+from tidebook.sources.drop_zone import FILE, read_deliveries, watch_zone, write_batch
 from tidebook.sources.landed import DROP_FILES
 from tidebook.sources.store import Store
 from tidebook.streaming.runtime import REPLAY_WAVES, catch_up, replay
 
 
 def apply_flow_files(store: Store, batch: DataFrame) -> None:
-    """Load one batch of lines. Files that were processed before, and lines that came twice, are ignored."""
+    """Load a batch of whole files. Those that were processed before, and lines that came twice, are ignored."""
     lines = batch.dropDuplicates([*FILE, "line_no", "cells"])
     load_feed(store, FLOWS, lines, pending_files(store, batch))
 
 
 def follow_flow_files(store: Store, zone: str) -> None:
     """Bring the stored ledger up to date with the cash movement files in the drop zone."""
-    lines = watch_zone(store.spark, zone).where(FLOWS.may_own())
-    catch_up(lines, store, FLOWS.table, lambda batch, _: apply_flow_files(store, batch))
+    deliveries = watch_zone(store.spark, zone).where(FLOWS.may_own())
+    catch_up(deliveries, store, FLOWS.table, lambda listed, _: apply_flow_files(store, read_deliveries(listed, zone)))
 
 
 def stream_flow_ingest(
@@ -28,7 +28,7 @@ def stream_flow_ingest(
     """Replay the archived cash movement files as a stream onto the landed ledger. Gives the final ledger."""
     store = Store(spark, out_dir)
     start_table(store, FLOWS, data_dir)
-    archived = DROP_FILES.read(spark, data_dir).where(FLOWS.may_own())
-    for zone in replay(store, FLOWS.table, archived, "arrived_at", waves, write=deliver):
+    archived = FLOWS.archived_lines(DROP_FILES.read(spark, data_dir))
+    for zone in replay(store, FLOWS.table, archived, "arrived_at", waves, write=write_batch):
         follow_flow_files(store, zone)
     return store.read(FLOWS.table)
