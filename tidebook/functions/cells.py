@@ -57,12 +57,13 @@ def as_trimmed(cell: Column | str) -> Column:
 def as_text(cell: Column | str) -> Column:
     """Lower-case ASCII text: accents and compatibility forms are decomposed (NFKD), the rest dropped.
 
-    Spark has no normalisation function, so this calls the ICU library that Spark ships. Spark treats any
-    such call as non-deterministic: select the result before using it in a join condition.
+    Spark has no normalisation function, so cells that are not plain ASCII go to the ICU library that Spark ships.
+    Spark treats any such call as non-deterministic: select the result before using it in a join condition.
     """
     lowered = F.coalesce(F.lower(as_trimmed(cell)), F.lit(""))
     decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), lowered, F.lit(True))
-    return _non_empty(_strip(F.regexp_replace(decomposed, r"[^\x00-\x7F]+", "")))
+    reduced = _strip(F.regexp_replace(decomposed, r"[^\x00-\x7F]+", ""))
+    return _non_empty(F.when(F.octet_length(cell) > F.length(cell), reduced).otherwise(lowered))
 
 
 def as_code(cell: Column | str) -> Column:

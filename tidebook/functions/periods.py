@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The day on which only open-ended memberships are still valid.
@@ -29,6 +29,16 @@ def yyyymm(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def dating_column(rows: DataFrame) -> str:
+    """What dates the rows of a warehouse table: its first date column, or else its `yyyymm`."""
+    return next((name for name, data_type in rows.dtypes if data_type == "date"), "yyyymm")
+
+
+def month_of_rows(rows: DataFrame) -> Column:
+    """The month of a warehouse table's rows."""
+    return F.col("yyyymm") if "yyyymm" in rows.columns else yyyymm(dating_column(rows))
+
+
 def year_part(month: Column | str) -> Column:
     """The year of a `yyyymm`."""
     return F.floor(as_column(month) / 100).cast("int")

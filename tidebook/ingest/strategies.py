@@ -7,23 +7,23 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidebook.functions.periods import yyyymm
 from tidebook.operators.constraints import CheckFailed
 from tidebook.operators.latest import first_per_key, last_per_key
-from tidebook.plans.concurrency import side_by_side
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Draft
 
 _ORIGIN = ("file_path", "line_no")
 
 
-def checked_write(write: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
-    """Write `rows`, and refuse to go on unless as many can be read back as were expected."""
-    written, expected = side_by_side(rows.sparkSession, partial(write, rows), rows.count)
-    found = written.count()
+def checked_write(write: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+    """Write `rows` with a method of `Draft`, and refuse to go on unless as many can be read back as were sent."""
+    counter = Observation()
+    written = write(rows, counter=counter)
+    found, expected = written.count(), counter.get["rows"]
     if found != expected:
         raise CheckFailed(f"expected to write {expected} rows, but read back {found}")
     return written

@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from tidebook.sources import files
 from tidebook.sources.store import Store
 
 _CSV = {
@@ -16,16 +17,20 @@ _CSV = {
 }
 
 
-def current_export(store: Store, name: str) -> str | None:
-    """The folder of the latest complete export of that name, if there is one."""
-    folder = store.note(f"{name}.export")
-    return folder and f"{store.root}/{folder}"
+def export_folder(store: Store, name: str) -> str:
+    """The one folder in which outside readers find the latest export of that name, and nothing else."""
+    return f"{store.root}/exports/{name}"
 
 
 def export_csv(store: Store, name: str, rows: DataFrame) -> DataFrame:
-    """Write UTF-8 CSV files that supersede any earlier export of that name. Gives the rows as read back."""
-    folder = f"exports/{name}/{uuid.uuid4().hex}"
-    with store.publishing() as draft:
-        rows.write.options(**_CSV).csv(f"{store.root}/{folder}")
-        draft.note(f"{name}.export", folder)
-    return store.spark.read.schema(rows.schema).options(**_CSV).csv(current_export(store, name))
+    """Write UTF-8 CSV files in place of any earlier export of that name. Gives the rows as read back.
+
+    The files are finished aside and then renamed. Like an old table version, the earlier export is kept, under
+    `_superseded`, for as long as the store's retention says.
+    """
+    spark, folder, version = store.spark, export_folder(store, name), f"{name}-{uuid.uuid4().hex}"
+    rows.write.options(**_CSV).csv(f"{store.root}/_incoming/{version}")
+    if files.names_in(spark, folder):
+        files.move(spark, folder, f"{store.root}/_superseded/{version}")
+    files.move(spark, f"{store.root}/_incoming/{version}", folder)
+    return spark.read.schema(rows.schema).options(**_CSV).csv(folder)

@@ -14,13 +14,15 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidebook.sources import files
 from tidebook.sources.scratch import scratch_folder
 
+MAX_FOLDERS = 32
+
 _UNPARTITIONED = ""
 
 
@@ -62,13 +64,13 @@ class Store:
         """The rows in the given folders, published or not."""
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        paths = (folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders)
+        paths = (folder if _is_adopted(folder) else f"{self.root}/{folder}" for folder in folders)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """A published table, or some of its partitions. Later changes do not affect the result."""
+    def read(self, table: str, partitions: Collection[str] | None = None, adopted: bool = True) -> DataFrame:
+        """A published table or some of its partitions, with or without `adopted` data, as it is now."""
         schema = StructType.fromJson(self._entry(table)["schema"])
-        return self.scan(schema, self.folders(table, partitions))
+        return self.scan(schema, [name for name in self.folders(table, partitions) if adopted or not _is_adopted(name)])
 
     def find(self, table: str, partitions: Collection[str] | None = None) -> DataFrame | None:
         """Like `read`, but None before the table's first load."""
@@ -90,6 +92,16 @@ class Store:
             files.create_text(self.spark, self._manifest_path(self._version + 1), json.dumps(manifest))
             self._version, self._manifest = self._version + 1, manifest
 
+    def compact(self, max_folders: int = MAX_FOLDERS) -> None:
+        """Rewrite into one folder each table that appends have spread over more, which keeps the manifest small."""
+        for table in self.tables():
+            if len(folders := self.folders(table, [_UNPARTITIONED])) > max_folders:
+                rows = self.read(table, adopted=False)
+                with self.publishing() as draft:
+                    draft.replace(table, rows.hint("rebalance"))
+                    for folder in filter(_is_adopted, folders):
+                        draft.adopt(table, folder, rows.schema)
+
     def _entry(self, table: str) -> dict:
         if table not in self:
             raise UnknownTable(f"{self.root} has no table {table}")
@@ -106,19 +118,30 @@ class Draft:
         self.store = store
         self.changes: list[Callable[[dict], None]] = []
 
-    def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Make `rows` the whole table. Gives them as read back, for checking."""
+    def forget(self, table: str) -> None:
+        """Take a table out of the manifest. Its files stay."""
         self.changes.append(lambda manifest: manifest["tables"].pop(table, None))
-        return self.append(table, rows, partition)
+
+    def replace(
+        self, table: str, rows: DataFrame, partition: Column | None = None, counter: Observation | None = None
+    ) -> DataFrame:
+        """Make `rows` the whole table. Gives them as read back, for checking."""
+        self.forget(table)
+        return self.append(table, rows, partition, counter=counter)
 
     def append(
-        self, table: str, rows: DataFrame, partition: Column | None = None, replacing: Collection[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        partition: Column | None = None,
+        replacing: Collection[str] = (),
+        counter: Observation | None = None,
     ) -> DataFrame:
         """Add `rows`, after dropping the partitions named in `replacing`. Gives them as read back.
 
-        New columns widen the table and are null in its older rows.
+        New columns widen the table and are null in its older rows. A `counter` learns how many `rows` were sent.
         """
-        written = self._write(table, rows, partition)
+        written = self._write(table, rows, partition, counter)
         self._add(table, rows.schema, written, replacing)
         return self.store.scan(rows.schema, written.values())
 
@@ -136,15 +159,22 @@ class Draft:
         """Record a small JSON value, such as the last batch applied."""
         self.changes.append(lambda manifest: manifest["notes"].update({name: value}))
 
-    def _write(self, table: str, rows: DataFrame, partition: Column | None) -> dict[str, str]:
+    def _write(
+        self, table: str, rows: DataFrame, partition: Column | None, counter: Observation | None = None
+    ) -> dict[str, str]:
         """Write to a new folder, and give the folder of each partition value."""
         folder = f"{re.sub(r'[^0-9A-Za-z]', '_', table)}/{uuid.uuid4().hex}"
         path = f"{self.store.root}/{folder}"
+        if partition is not None:
+            # Rebalancing gives small partitions one file each and splits large ones over many tasks.
+            rows = rows.withColumn("part", partition).hint("rebalance", "part")
+        if counter is not None:
+            # Counted in the last stage, where Spark adds each partition once however often its task is tried.
+            rows = rows.observe(counter, F.count("*").alias("rows"))
         if partition is None:
             rows.write.parquet(path)
             return {_UNPARTITIONED: folder}
-        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        rows.withColumn("part", partition).hint("rebalance", "part").write.parquet(path, partitionBy="part")
+        rows.write.parquet(path, partitionBy="part")
         names = [name for name in files.names_in(self.store.spark, path) if name.startswith("part=")]
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
 
@@ -160,6 +190,10 @@ class Draft:
         self.changes.append(change)
 
 
+def _is_adopted(folder: str) -> bool:
+    return ":/" in folder
+
+
 def _widened(table: str, stored: StructType, added: StructType) -> StructType:
     types = {field.name: field.dataType.simpleString() for field in stored}
     for field in added:
