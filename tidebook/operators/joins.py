@@ -1,7 +1,7 @@
 """Joins for facts in which one key, such as the busiest adviser, holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -24,8 +24,17 @@ def lookup(
     The dimension is broadcast if Spark's estimate or, failing that, a measurement shows that it is small.
     Otherwise the join is salted. `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
+    return lookups_in(dimension)(facts, on, how, keys_like)
+
+
+def lookups_in(dimension: DataFrame) -> Callable[..., DataFrame]:
+    """`lookup` with its dimension computed and measured once, for joining it several times."""
     dimension, is_small = _sized(dimension)
-    return facts.join(dimension, list(on), how) if is_small else salted_join(facts, dimension, on, how, keys_like)
+
+    def join(facts: DataFrame, on: Sequence[str], how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
+        return facts.join(dimension, list(on), how) if is_small else salted_join(facts, dimension, on, how, keys_like)
+
+    return join
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
@@ -47,8 +56,10 @@ def salted_join(
         return facts.join(dimension, list(on), how)
     slices_by_bucket = F.expr(f"map({', '.join(f'{number}, {slices}' for number, slices in hot.items())})")
     key_slices = F.when(bucket.isin(*hot), slices_by_bucket[bucket]).otherwise(1)
-    # The input partition tells identical rows apart, needs no column and, unlike a random number, repeats on a retry.
-    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), key_slices))
+    # The input partition tells identical rows apart and, unlike a random number, repeats on a retry. The first
+    # column, usually an id, spreads the rows of one partition; all others can still be pruned.
+    spread = F.xxhash64(F.spark_partition_id(), facts[0])
+    salted = facts.withColumn("_salt", F.pmod(spread, key_slices).cast("int"))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), key_slices - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
@@ -82,7 +93,7 @@ def _sized(dimension: DataFrame) -> tuple[DataFrame, bool]:
     if threshold <= 0:
         return dimension, False
     if estimated_bytes(dimension) <= threshold:
-        return dimension, True
+        return F.broadcast(dimension), True
     size = Observation()
     row_bytes = ROW_BYTES + _value_bytes(F.struct("*"), dimension.schema)
     dimension = checkpoint(dimension.observe(size, F.sum(row_bytes).alias("bytes")))

@@ -1,77 +1,79 @@
-"""Exact ranks within groups too large for one task, such as all clients of a month."""
+"""Exact ranks within groups too large for one task, such as all clients of a month.
 
-from collections.abc import Sequence
-from itertools import pairwise
+The rows are never sorted. They are counted per group and distinct value, the counts are ranked, and the ranks are
+looked up. However many rows tie, they are one count, and their lookup is broadcast or salted.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A bucket spans about 1/1024 of its values' magnitude, so a 38-digit decimal has under 180,000 buckets.
-BUCKETS_PER_LOG_UNIT = 1024
-# Wherever the values crowd, this many quantiles cut the buckets further.
-QUANTILES = 128
+from tidebook.operators.joins import lookups_in
+from tidebook.sources.scratch import checkpoint
 
-_NO_VALUE = -(2**31)
 
+class Contest(NamedTuple):
+    """A finite, numeric `value` is ranked within each `by` group, whose size goes to the column `size`, if named.
 
-def _crowded_values(rows: DataFrame, value: str) -> list:
-    """The quantiles of `value` that lie within a bucket's width of a neighbour, such as a common tie."""
-    fractions = ", ".join(f"{step / QUANTILES}d" for step in range(QUANTILES + 1))
-    (sketched,) = rows.agg(F.percentile_approx(value, F.expr(f"array({fractions})"), 10 * QUANTILES)).first()
-    # The sketch works in doubles, and gives null for a value that rounds beyond its decimal type.
-    quantiles = [quantile for quantile in sketched or () if quantile is not None]
-    close = ((low, high) for low, high in pairwise(quantiles) if (high - low) * BUCKETS_PER_LOG_UNIT <= 1 + abs(low))
-    return sorted({quantile for pair in close for quantile in pair})
+    Only the rows that meet `counted` take up places. The others get the rank of a counted row with their value.
+    """
 
+    by: Sequence[str]
+    value: str
+    size: str | None = None
+    counted: str = "true"
 
-def _cells(rows: DataFrame, by: Sequence[str], value: str) -> dict[str, Column]:
-    """Columns that cut each group into small cells: an order-keeping `_bucket`, and a `_slice` of a large tie.
 
-    A crowded value has a bucket to itself. Its rows all tie, so they may be sliced in any way.
+def with_ranks(
+    rows: DataFrame, contests: Mapping[str, Contest], highest_first: bool = True, few_values: bool = False
+) -> DataFrame:
+    """Add a rank column for each contest. The input is read twice, so checkpoint it.
+
+    Ties share a rank and leave gaps, a null in `by` is a group of its own, and null values get no rank.
+    `few_values` promises that the values' type or range allows no more distinct ones than one task can sort.
     """
-    number = F.col(value).cast("double")
-    bucket = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BUCKETS_PER_LOG_UNIT)
-    all_tie = F.isnull(value)
-    if crowded := _crowded_values(rows, value):
-        cuts = F.lit(crowded).cast(f"array<{rows.schema[value].dataType.simpleString()}>")
-        is_cut = F.array_contains(cuts, F.col(value))
-        bucket += 2 * F.size(F.filter(cuts, lambda cut: cut < F.col(value))) + is_cut.cast("int")
-        all_tie |= is_cut
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tie_slice = F.when(all_tie, F.pmod(F.xxhash64(*rows.columns), slices)).otherwise(0)
-    return {"_group": F.struct(*by), "_bucket": F.coalesce(bucket, F.lit(_NO_VALUE)), "_slice": tie_slice}
+    standings = [
+        F.struct(
+            F.array(F.lit(rank), *(F.col(name).cast("string") for name in contest.by)).alias("group"),
+            F.col(contest.value).alias("value"),
+        )
+        for rank, contest in contests.items()
+    ]
+    entries = F.array(*(F.when(F.expr(contest.counted), entry) for contest, entry in zip(contests.values(), standings)))
+    ties = rows.select(F.inline(entries)).where("value IS NOT NULL").groupBy("group", "value").count()
+    ranked = _ranked(ties, F.desc if highest_first else F.asc, few_values)
+    look_up = lookups_in(ranked)
+    for (rank, contest), standing in zip(contests.items(), standings):
+        added = [F.col("_rank").alias(rank), *([F.col("_size").alias(contest.size)] if contest.size else [])]
+        keyed = rows.withColumn("_standing", standing.cast(ranked.schema["_standing"].dataType.simpleString()))
+        rows = look_up(keyed, ["_standing"]).select(*rows.columns, *added)
+    return rows
 
 
 def with_rank(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    rank: str,
-    size: str | None = None,
-    highest_first: bool = True,
-    population: DataFrame | None = None,
+    rows: DataFrame, by: Sequence[str], value: str, rank: str, size: str | None = None, highest_first: bool = True
 ) -> DataFrame:
-    """Add the rank of a finite, numeric `value` within its `by` group and, if `size` is named, the group's size.
+    """`with_ranks` for a single contest."""
+    return with_ranks(rows, {rank: Contest(by, value, size)}, highest_first)
 
-    Ties share a rank and leave gaps, a null in `by` is a group of its own, and null values get no rank.
-    Rows are ranked inside their cell and offset by the count of the buckets ahead, in one shuffle of the rows.
-    The input is read three times, so checkpoint it; when adding several ranks in turn, pass that checkpoint
-    as `population`.
-    """
-    direction = F.desc if highest_first else F.asc
-    population = rows if population is None else population
-    cells = _cells(population, by, value)
-    in_group = Window.partitionBy("_group")
-    ahead = in_group.orderBy(direction("_bucket")).rangeBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        population.withColumns(cells)
-        .groupBy(*cells)
-        .agg(F.count(value).alias("_rows"))
-        .select(*cells, F.sum("_rows").over(ahead).alias("_ahead"), F.sum("_rows").over(in_group).alias("_size"))
-    )
-    place = F.coalesce("_ahead", F.lit(0)) + F.rank().over(Window.partitionBy(*cells).orderBy(direction(value)))
-    added = [F.when(F.isnotnull(value), place).alias(rank), *([F.col("_size").alias(size)] if size else [])]
-    return rows.withColumns(cells).join(offsets, list(cells), "left").select(*rows.columns, *added)
+
+def _ranked(ties: DataFrame, direction, few_values: bool) -> DataFrame:
+    """`_standing`, `_rank` and `_size` from the `count` of each `group` and `value`."""
+
+    def count_ahead(order: str, *within: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(direction(order))) - F.col("count")
+
+    ahead, size = count_ahead("value", "group"), F.sum("count").over(Window.partitionBy("group"))
+    if not few_values:
+        # Ranges of equally many distinct values, however those crowd. The checkpoint fixes the sampled bounds.
+        ties = checkpoint(ties.repartitionByRange("group", "value").withColumn("bucket", F.spark_partition_id()))
+        buckets = ties.groupBy("group", "bucket").agg(F.sum("count").alias("count"))
+        offsets = buckets.select("group", "bucket", count_ahead("bucket", "group").alias("ahead"), size.alias("size"))
+        ties = ties.join(offsets, ["group", "bucket"])
+        ahead, size = F.col("ahead") + count_ahead("value", "group", "bucket"), F.col("size")
+    return ties.select(F.struct("group", "value").alias("_standing"), (ahead + 1).alias("_rank"), size.alias("_size"))
 
 
 def top_per_group(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.measures import ratio, total
 from tidebook.gold.net_flow import CLIENT_FLOWS, IS_REPORTED
-from tidebook.operators.ranking import with_rank
+from tidebook.operators.ranking import Contest, with_ranks
 from tidebook.plans.inputs import load
 from tidebook.silver.clients import CLIENT_DIM, UNDEFINED
 from tidebook.sources.scratch import checkpoint
@@ -50,8 +50,8 @@ def rank_client_years(client_years: DataFrame) -> DataFrame:
             "client_id", "flow_year", "client_type", "net_flow", "months", "advisers", "advisers > 3 AS is_hopping"
         )
     )
-    overall = with_rank(yearly, ["flow_year"], "net_flow", "place")
-    return with_rank(overall, ["flow_year", "client_type"], "net_flow", "place_in_type", population=yearly)
+    overall, in_type = Contest(["flow_year"], "net_flow"), Contest(["flow_year", "client_type"], "net_flow")
+    return with_ranks(yearly, {"place": overall, "place_in_type": in_type})
 
 
 def compare_client_types(client_years: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Views of the score-card: wide rows, total scores, rankings, the dashboard and time series.
 
 A person has one row per indicator and month, so the catalogue and the calendar bound every window here.
-Ranks across people are distributed.
+Ranks across people are distributed; achievements and scores are hundredths within a narrow range, so they have few
+distinct values however many people there are.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from tidebook.functions.horizons import last_rows, moving_mean
 from tidebook.functions.measures import band, growth_pct, mean, or_zero, percent, ratio, total
 from tidebook.functions.periods import first_day, month_boundaries, month_label
 from tidebook.goals.assignments import PAIR
-from tidebook.operators.ranking import with_rank
+from tidebook.operators.ranking import Contest, with_ranks
 from tidebook.plans.inputs import load, open_catalog
 from tidebook.scorecard.card import CARD_KEY, IS_CARD, SCORECARD
 from tidebook.silver.staff import STAFF, current_unit
@@ -67,7 +68,8 @@ def total_scores(card: DataFrame) -> DataFrame:
 def classify_scores(card: DataFrame) -> DataFrame:
     """Total scores with their class, and their percentile among the month's scores."""
     scores = checkpoint(total_scores(card))
-    ranked = with_rank(scores, ["yyyymm"], "score", "from_bottom", size="scored", highest_first=False)
+    contests = {"from_bottom": Contest(["yyyymm"], "score", size="scored")}
+    ranked = with_ranks(scores, contests, highest_first=False, few_values=True)
     return ranked.select(
         *_PERSON_MONTH,
         "score",
@@ -80,15 +82,18 @@ def classify_scores(card: DataFrame) -> DataFrame:
 def rank_people(card: DataFrame, staff: DataFrame) -> DataFrame:
     """Each achievement ranked by indicator and in the person's current team; their score overall and by level."""
     placed = staff.select("crm_id", "adviser_level", current_unit().unit_id.alias("unit_id"))
-    results = checkpoint(card.select(*CARD_KEY, "achievement").dropna().join(placed, "crm_id", "left"))
-    scores = checkpoint(total_scores(card).select(*_PERSON_MONTH, "score").join(placed, "crm_id", "left"))
-
-    contest = ["yyyymm", "indicator_code"]
-    by_indicator = with_rank(results, contest, "achievement", "rank_indicator", size="participants")
-    by_team = with_rank(by_indicator, [*contest, "unit_id"], "achievement", "rank_team", population=results)
-    overall = with_rank(scores, ["yyyymm"], "score", "rank_overall")
-    by_level = with_rank(overall, ["yyyymm", "adviser_level"], "score", "rank_level", population=scores)
-    return by_team.join(by_level, _PERSON_MONTH, "left").selectExpr(
+    scores = total_scores(card).select(*_PERSON_MONTH, "score")
+    # A score stands beside each of the person's results that month, and takes up a place beside the first.
+    is_first = F.row_number().over(Window.partitionBy(_PERSON_MONTH).orderBy("indicator_code")) == 1
+    results = card.select(*CARD_KEY, "achievement", is_first.alias("is_first")).join(scores, _PERSON_MONTH, "left")
+    contests = {
+        "rank_indicator": Contest(["yyyymm", "indicator_code"], "achievement", size="participants"),
+        "rank_team": Contest(["yyyymm", "indicator_code", "unit_id"], "achievement"),
+        "rank_overall": Contest(["yyyymm"], "score", counted="is_first"),
+        "rank_level": Contest(["yyyymm", "adviser_level"], "score", counted="is_first"),
+    }
+    ranked = with_ranks(checkpoint(results.join(placed, "crm_id", "left")), contests, few_values=True)
+    return ranked.where("achievement IS NOT NULL").selectExpr(
         *CARD_KEY,
         "achievement",
         "rank_indicator",
