@@ -40,12 +40,11 @@ def sum_client_months(inflows: DataFrame, redemptions: DataFrame) -> DataFrame:
     )
 
 
-def _closed(monthly: DataFrame) -> DataFrame:
+def close_months(monthly: DataFrame) -> DataFrame:
     """Add the net flow, the mean tickets and `as_of`: the month's last inflow date over all advisers.
 
-    A month without any inflow has a null `as_of` and is not reported.
+    A month without any inflow has a null `as_of` and is not reported. The input is read twice.
     """
-    monthly = checkpoint(monthly)
     # One row per calendar month.
     closings = monthly.groupBy("yyyymm").agg(F.max("last_inflow").alias("as_of"))
     return monthly.join(F.broadcast(closings), "yyyymm").withColumns(
@@ -64,15 +63,15 @@ def _adviser_labels() -> dict[str, Column]:
     }
 
 
-def build_client_flows(inflows: DataFrame, redemptions: DataFrame) -> DataFrame:
+def build_client_flows(client_months: DataFrame) -> DataFrame:
     """The amounts per month, client and adviser, without names and including the unreported months."""
-    return _closed(sum_client_months(inflows, redemptions).drop("net_transfer"))
+    return close_months(checkpoint(client_months.drop("net_transfer")))
 
 
-def build_adviser_flows(inflows: DataFrame, redemptions: DataFrame) -> DataFrame:
+def build_adviser_flows(client_months: DataFrame) -> DataFrame:
     """The amounts and client counts per `as_of` and adviser, before any names are attached."""
     pays_in, takes_out = F.col("n_inflows") > 0, F.col("n_redemptions") > 0
-    monthly = sum_client_months(inflows, redemptions).groupBy("yyyymm", "adviser_code").agg(
+    monthly = client_months.groupBy("yyyymm", "adviser_code").agg(
         *(total(amount).alias(amount) for amount in ("inflow", "redeemed", "net_transfer")),
         *(F.sum(count).alias(count) for count in ("n_inflows", "n_redemptions")),
         F.count_if(pays_in).alias("clients_in"),
@@ -82,7 +81,7 @@ def build_adviser_flows(inflows: DataFrame, redemptions: DataFrame) -> DataFrame
         F.count_if(~pays_in).alias("clients_only_out"),
         F.max("last_inflow").alias("last_inflow"),
     )
-    return _closed(monthly).where(IS_REPORTED)
+    return close_months(checkpoint(monthly)).where(IS_REPORTED)
 
 
 def build_net_flow_by_adviser(adviser_flows: DataFrame, advisers: DataFrame) -> DataFrame:
@@ -110,13 +109,19 @@ def build_net_flow_by_adviser(adviser_flows: DataFrame, advisers: DataFrame) ->
     )
 
 
-def build_net_flow_by_client(client_flows: DataFrame, clients: DataFrame, advisers: DataFrame) -> DataFrame:
-    """Client flows with names, tenure, and the first and last movements of the client's whole history."""
-    histories = client_flows.groupBy("client_id").agg(
+def build_flow_histories(dated: DataFrame) -> DataFrame:
+    """Each client's first movement, last inflow and last redemption, from rows that have those dates."""
+    return dated.groupBy("client_id").agg(
         F.min("first_flow").alias("first_flow"),
         F.max("last_inflow").alias("last_inflow"),
         F.max("last_redemption").alias("last_redemption"),
     )
+
+
+def build_net_flow_by_client(
+    client_flows: DataFrame, histories: DataFrame, clients: DataFrame, advisers: DataFrame
+) -> DataFrame:
+    """Client flows with names, tenure, and the first and last movements of the client's whole history."""
     profiles = histories.join(
         clients.select("client_id", "client_name", "client_type", "signup_date"), "client_id", "left"
     )
@@ -144,15 +149,17 @@ def build_net_flow_by_client(client_flows: DataFrame, clients: DataFrame, advise
     )
 
 
-ADVISER_FLOWS = Table("adviser_flows", build_adviser_flows, (GROSS_INFLOWS, REDEMPTIONS))
-CLIENT_FLOWS = Table("client_flows", build_client_flows, (GROSS_INFLOWS, REDEMPTIONS))
+CLIENT_MONTHS = Table("client_months", sum_client_months, (GROSS_INFLOWS, REDEMPTIONS))
+ADVISER_FLOWS = Table("adviser_flows", build_adviser_flows, (CLIENT_MONTHS,))
+CLIENT_FLOWS = Table("client_flows", build_client_flows, (CLIENT_MONTHS,))
+FLOW_HISTORIES = Table("flow_histories", build_flow_histories, (CLIENT_FLOWS,))
 NET_FLOW_BY_ADVISER = Table(
     "net_flow_by_adviser", build_net_flow_by_adviser, (ADVISER_FLOWS, ADVISERS), key=("as_of", "adviser_code")
 )
 NET_FLOW_BY_CLIENT = Table(
     "net_flow_by_client",
     build_net_flow_by_client,
-    (CLIENT_FLOWS, CLIENT_DIM, ADVISERS),
+    (CLIENT_FLOWS, FLOW_HISTORIES, CLIENT_DIM, ADVISERS),
     key=("as_of", "client_id", "adviser_code"),
 )
 

@@ -1,15 +1,16 @@
 """Keep the stored net flow tables current by merging a window of dates instead of rewriting them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import row_sha256
 from tidebook.functions.periods import month_of, yyyymm
-from tidebook.gold.net_flow import NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT
+from tidebook.gold.net_flow import FLOW_HISTORIES, NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT, build_flow_histories
 from tidebook.operators.merge import count_actions, merge_changes, surviving
 from tidebook.plans.catalog import Catalog, Table
 from tidebook.plans.concurrency import side_by_side
@@ -56,14 +57,14 @@ class MergeRun:
 class MergedTable:
     """A stored copy of `source`, partitioned by month. A change in a `compare` column updates a row.
 
-    Unless it `needs_history` from other months, a run reads only the facts of its window.
+    `hashed` makes up the row hash, and `shown` are the values that reports on the merge give beside the key.
     """
 
     name: str
     source: Table
     compare: tuple[str, ...]
     hashed: tuple[str, ...]
-    needs_history: bool = False
+    shown: tuple[str, ...]
 
     def merge(self, store: Store, fresh: DataFrame, run: MergeRun) -> DataFrame:
         """Insert, update and delete within the run's window, all or nothing; other months are not even read.
@@ -99,6 +100,9 @@ ADVISER_MERGE = MergedTable(
     NET_FLOW_BY_ADVISER,
     compare=("inflow", "redeemed", "clients_in", "clients_out", "adviser_name", "adviser_status", "unit_name"),
     hashed=("as_of", "adviser_code", "inflow", "redeemed", "clients_in"),
+    shown=(
+        "adviser_name", "adviser_status", "unit_name", "inflow", "redeemed", "net_flow", "clients_in", "clients_out",
+    ),
 )
 CLIENT_MERGE = MergedTable(
     "merged_net_flow_by_client",
@@ -108,27 +112,53 @@ CLIENT_MERGE = MergedTable(
         "months_as_client", "last_inflow", "last_redemption",
     ),
     hashed=("as_of", "client_id", "adviser_code", "inflow", "redeemed", "coalesce(months_as_client, 0)"),
-    needs_history=True,
+    shown=(
+        "inflow", "redeemed", "net_flow", "n_inflows", "n_redemptions", "months_as_client", "last_inflow",
+        "last_redemption",
+    ),
 )
+# The earlier and the current run that are replayed by default.
+ADVISER_RUNS = (MergeRun(date(2025, 3, 15)), MergeRun(date(2025, 7, 15)))
+CLIENT_RUNS = (MergeRun(date(2025, 3, 15), "FULL"), MergeRun(date(2025, 7, 15), start=date(2025, 2, 1)))
+
+
+class Replay(NamedTuple):
+    """The table as stored after each of two runs, and every row with the `action` that the second took on it."""
+
+    after_earlier: DataFrame
+    after_current: DataFrame
+    actions: DataFrame
+
+
+def window_catalog(catalog: Catalog, run: MergeRun) -> Catalog:
+    """A catalog that sums only the months of the run's window.
+
+    All that is needed from other months is three dates per client, which a narrow pass reads if they are asked for.
+    """
+    if run.window == (date.min, date.max):
+        return catalog
+    inflows, redemptions = catalog.get_all(GROSS_INFLOWS, REDEMPTIONS)
+    dated = inflows.selectExpr("client_id", "flow_date AS first_flow", "flow_date AS last_inflow").unionByName(
+        redemptions.selectExpr("client_id", "flow_date AS first_flow", "flow_date AS last_redemption"), True
+    )
+    windowed = catalog.within_months({GROSS_INFLOWS: "flow_date", REDEMPTIONS: "flow_date"}, *map(month_of, run.window))
+    return windowed.with_rows(FLOW_HISTORIES, build_flow_histories(dated))
 
 
 def merge_net_flow(table: MergedTable, store: Store, data_dir: str, run: MergeRun) -> DataFrame:
     """Carry out one run on the stored or landed facts. Gives the rows with the action taken on each."""
-    catalog = open_catalog(store.spark, data_dir, store.root)
-    if not table.needs_history:
-        start, end = run.window
-        in_months = F.col("flow_date").between(start.replace(day=1).isoformat(), F.last_day(F.lit(end.isoformat())))
-        for facts, rows in zip((GROSS_INFLOWS, REDEMPTIONS), catalog.get_all(GROSS_INFLOWS, REDEMPTIONS)):
-            catalog = catalog.with_rows(facts, rows.where(in_months))
+    catalog = window_catalog(open_catalog(store.spark, data_dir, store.root), run)
     return table.merge(store, catalog.build(table.source), run)
 
 
-def catch_up(table: MergedTable, store: Store, data_dir: str, earlier: MergeRun, current: MergeRun) -> DataFrame:
-    """Restore the table as an earlier run left it, from the movements loaded by then, and merge today's.
+def replay_runs(table: MergedTable, store: Store, today: Catalog, earlier: MergeRun, current: MergeRun) -> Replay:
+    """Show what late rows did to months already reported: run `earlier` on the movements loaded by then, then today's.
 
-    Gives the actions of the current run, which show what late rows did to months already reported.
+    The replay has a table of its own, which starts empty every time. The live table is neither read nor changed.
     """
-    today = Catalog(store.spark, data_dir)
+    table = replace(table, name=f"replayed_{table.source.name}")
+    with store.publishing() as draft:
+        draft.forget(table.name)
     # Names, and what a transfer is worth, do not depend on when a movement was loaded. Both runs share them.
     dimensions = (source for source in table.source.inputs if FLOW_LEDGER.name not in source.upstream())
     side_by_side(store.spark, *(partial(today.share, source) for source in (TRANSFER_DAYS, *dimensions)))
@@ -136,34 +166,25 @@ def catch_up(table: MergedTable, store: Store, data_dir: str, earlier: MergeRun,
     for movements in (FLOW_LEDGER, ACCOUNT_MOVES):
         past = past.with_rows(movements, today[movements].where(loaded_before(earlier.run_date)))
     _, fresh = side_by_side(
-        store.spark, lambda: table.merge(store, past[table.source], earlier), lambda: today[table.source]
+        store.spark,
+        lambda: table.merge(store, window_catalog(past, earlier).build(table.source), earlier),
+        lambda: window_catalog(today, current).build(table.source),
     )
-    return table.merge(store, fresh, current)
+    after_earlier = store.read(table.name)
+    actions = table.merge(store, fresh, current)
+    reported = actions.select(*table.source.key, "action", *table.shown, "loaded_on", "row_hash")
+    return Replay(after_earlier, store.read(table.name), reported)
 
 
 def net_flow_adviser_merge(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    earlier: MergeRun = MergeRun(date(2025, 3, 15)),
-    current: MergeRun = MergeRun(date(2025, 7, 15)),
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: tuple[MergeRun, MergeRun] = ADVISER_RUNS
 ) -> DataFrame:
     """Merge adviser net flow in two runs, and give each stored row with what the second run did to it."""
-    return catch_up(ADVISER_MERGE, Store(spark, out_dir), data_dir, earlier, current).select(
-        "as_of", "adviser_code", "action", "adviser_name", "adviser_status", "unit_name", "inflow",
-        "redeemed", "net_flow", "clients_in", "clients_out", "loaded_on", "row_hash",
-    )
+    return replay_runs(ADVISER_MERGE, Store(spark, out_dir), Catalog(spark, data_dir), *runs).actions
 
 
 def net_flow_client_merge(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    earlier: MergeRun = MergeRun(date(2025, 3, 15), "FULL"),
-    current: MergeRun = MergeRun(date(2025, 7, 15), start=date(2025, 2, 1)),
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: tuple[MergeRun, MergeRun] = CLIENT_RUNS
 ) -> DataFrame:
     """Load client net flow in full, merge a recent window, and give each row with what the merge did to it."""
-    return catch_up(CLIENT_MERGE, Store(spark, out_dir), data_dir, earlier, current).select(
-        "as_of", "client_id", "adviser_code", "action", "inflow", "redeemed", "net_flow", "n_inflows",
-        "n_redemptions", "months_as_client", "last_inflow", "last_redemption", "loaded_on", "row_hash",
-    )
+    return replay_runs(CLIENT_MERGE, Store(spark, out_dir), Catalog(spark, data_dir), *runs).actions

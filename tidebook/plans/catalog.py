@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidebook.functions.periods import first_day
 from tidebook.plans.concurrency import side_by_side
 from tidebook.sources.landed import Landed
 from tidebook.sources.scratch import checkpoint
@@ -18,6 +20,7 @@ class Table:
     """A derived table: `build` is a plain function of the DataFrames of its `inputs`.
 
     A `shared` table is checkpointed: it is read several times, or is small and can be made ready meanwhile.
+    A table that incremental jobs read is stored `by_month` of that date column.
     """
 
     name: str
@@ -25,6 +28,7 @@ class Table:
     inputs: tuple["Table | Landed", ...]
     key: tuple[str, ...] = ()
     shared: bool = False
+    by_month: str | None = None
 
     def upstream(self) -> set[str]:
         """The names of all tables that this one builds on, directly or not."""
@@ -81,6 +85,21 @@ class Catalog:
                 known[table] = self._store.read(table.name) if is_stored else make()
         return known[table]
 
+    def within_months(self, dates: Mapping[Table | Landed, str], first: int, last: int) -> "Catalog":
+        """A catalog in which some tables hold only their rows of the months `first` to `last`.
+
+        `dates` names each table's date column or `yyyymm`. The range reaches the scans, and of a table that is
+        stored by the month of that column, no other folder is listed.
+        """
+        catalog = self
+        for (table, day), rows in zip(dates.items(), self.get_all(*dates)):
+            stored = [] if self._store is None or table.name in self._given else self._store.partitions(table.name)
+            if any(stored):
+                rows = self._store.read(table.name, [month for month in stored if first <= int(month) <= last])
+            bounds = (first, last) if day == "yyyymm" else (first_day(F.lit(first)), F.last_day(first_day(F.lit(last))))
+            catalog = catalog.with_rows(table, rows.where(F.col(day).between(*bounds)))
+        return catalog
+
     def with_rows(self, table: Table | Landed, rows: DataFrame) -> "Catalog":
         """A catalog in which `table` holds `rows`. It keeps whatever was built here without that table."""
         other = Catalog(self.spark, self.data_dir, self._given | {table.name: rows}, self._store)

@@ -5,6 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.functions.measures import or_zero
+from tidebook.functions.periods import yyyymm
 from tidebook.operators.constraints import repeated_keys, require_none
 from tidebook.plans.catalog import Catalog, Table
 from tidebook.plans.concurrency import side_by_side
@@ -27,7 +29,8 @@ class Rebuild:
 
     def stage(self, catalog: Catalog, draft: Draft, **options) -> DataFrame:
         """Write the table, built with `options`, then run its checks and reports on the rows as written."""
-        written = draft.replace(self.table.name, catalog.build(self.table, **options))
+        month = or_zero(yyyymm(self.table.by_month)) if self.table.by_month else None
+        written = draft.replace(self.table.name, catalog.build(self.table, **options), month)
         staged = catalog.with_rows(self.table, written)
 
         def verify(check: Table) -> None:

@@ -1,7 +1,5 @@
 """Whether the layers agree with each other."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +7,9 @@ from tidebook.functions.measures import or_zero, percent, total
 from tidebook.functions.periods import month_of, yyyymm
 from tidebook.goals.assignments import ASSIGNMENT_HISTORY, ASSIGNMENT_ROWS, PAIR
 from tidebook.goals.targets import TARGETS, TYPED_TARGETS
-from tidebook.gold.net_flow import NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT
+from tidebook.gold.net_flow import CLIENT_FLOWS, CLIENT_MONTHS, NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT, close_months
 from tidebook.gold.performance import REPORT_START, wealthy_months
 from tidebook.operators.constraints import require_none
-from tidebook.plans.concurrency import side_by_side
 from tidebook.plans.inputs import load, open_catalog
 from tidebook.silver.calendar import CALENDAR
 from tidebook.silver.clients import CLIENT_DIM
@@ -108,10 +105,11 @@ def flow_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Raises `CheckFailed` if a reporting row does not add up in itself.
     """
-    fact_tables, reporting_tables = (GROSS_INFLOWS, REDEMPTIONS), (NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT)
-    catalog = open_catalog(spark, data_dir, out_dir)
-    inflows, redemptions = side_by_side(spark, *(partial(catalog.share, table) for table in fact_tables))
-    by_adviser, by_client = catalog.get_all(*reporting_tables)
+    catalog, reporting_tables = open_catalog(spark, data_dir, out_dir), (NET_FLOW_BY_ADVISER, NET_FLOW_BY_CLIENT)
+    if out_dir is None:
+        # Nothing is stored, so both reporting tables are derived, from one aggregate of the facts.
+        catalog = catalog.with_rows(CLIENT_FLOWS, close_months(catalog.share(CLIENT_MONTHS)))
+    inflows, redemptions, by_adviser, by_client = catalog.get_all(GROSS_INFLOWS, REDEMPTIONS, *reporting_tables)
     months = checkpoint(reconcile_flows(catalog[CALENDAR], inflows.unionByName(redemptions), by_adviser, by_client))
     require_none(months.where("broken_rows > 0"), "net flow rows do not add up")
     return months.drop("broken_rows")

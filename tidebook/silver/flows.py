@@ -99,8 +99,8 @@ def total_by_origin(flows: DataFrame) -> DataFrame:
 
 TRANSFER_DAYS = Table("transfer_days", value_transfer_days, (ACCOUNT_MOVES, CLIENT_SNAPSHOTS), shared=True)
 _INPUTS = (FLOW_LEDGER, ACCOUNT_MOVES, TRANSFER_DAYS)
-GROSS_INFLOWS = Table("gross_inflows", build_gross_inflows, _INPUTS)
-REDEMPTIONS = Table("redemptions", build_redemptions, _INPUTS)
+GROSS_INFLOWS = Table("gross_inflows", build_gross_inflows, _INPUTS, by_month="flow_date")
+REDEMPTIONS = Table("redemptions", build_redemptions, _INPUTS, by_month="flow_date")
 GROSS_INFLOWS_JOB = Rebuild(GROSS_INFLOWS, reports=(Table("inflow_origins", total_by_origin, (GROSS_INFLOWS,)),))
 REDEMPTIONS_JOB = Rebuild(REDEMPTIONS)
 

@@ -16,10 +16,11 @@ def score_class(score: Column | str) -> Column:
     return band(score, None, ((0, DETRACTOR), (7, NEUTRAL), (9, PROMOTER)))
 
 
-def build_survey_fact(records: DataFrame) -> DataFrame:
+def build_survey_fact(records: DataFrame, **further: Column) -> DataFrame:
     """Merge each survey's latest send and latest answer; within one load the greatest row wins.
 
     A single aggregate does the work of two de-duplications and a full join, and runs unchanged on a stream.
+    Any `further` aggregates over a survey's records are added under their names.
     """
     details = [name for name in records.columns if name not in ("survey_id", "side", "remark", "loaded_at")]
 
@@ -37,6 +38,7 @@ def build_survey_fact(records: DataFrame) -> DataFrame:
             latest("send").alias("send"),
             latest("answer").alias("answer"),
             latest("answer", "remark").alias("remarked"),
+            *(aggregate.alias(name) for name, aggregate in further.items()),
         )
     )
     return surveys.select(
@@ -54,10 +56,11 @@ def build_survey_fact(records: DataFrame) -> DataFrame:
         "answer.would_recommend",
         "answer.reason",
         "remarked.remark",
+        *further,
     )
 
 
-SURVEY_FACT = Table("survey_fact", build_survey_fact, (SURVEY_RECORDS,), key=("survey_id",))
+SURVEY_FACT = Table("survey_fact", build_survey_fact, (SURVEY_RECORDS,), key=("survey_id",), by_month="answered_on")
 SURVEY_FACT_JOB = Rebuild(SURVEY_FACT, checks=(key_check(SURVEY_FACT),))
 
 

@@ -3,10 +3,12 @@
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.sources import files
 from tidebook.sources.scratch import checkpoint
@@ -15,16 +17,22 @@ from tidebook.sources.store import Store
 REPLAY_WAVES = 3
 
 
+def start(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply_batch: Callable[[DataFrame, int], None],
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Start on what has arrived since the last run, and go on `every` so often if given. Progress is in the store."""
+    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{store.root}/_progress/{name}").start()
+
+
 def catch_up(stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
-    """Process whatever has arrived since the last call, then stop. Progress is kept beside the tables."""
-    (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{store.root}/_progress/{name}")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    """Process whatever has arrived since the last call, then stop."""
+    start(stream, store, name, apply_batch).awaitTermination()
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
@@ -65,16 +73,16 @@ def replay(
 class UpsertSink:
     """Upserts each batch of changed rows into a stored table, rewriting only the partitions they fall in.
 
-    `partition` is an SQL expression. If rows can move between partitions, the stored keys are searched for
-    where they were. The batch number is published with the rows, so a batch that Spark delivers again after a
-    failure is skipped.
+    `partition` is an SQL expression. If rows can move between partitions, `may_be_in` is another, for the array of
+    all partitions that a row can have been in. No others are read. The batch number is published with the rows, so
+    a batch that Spark delivers again after a failure is skipped.
     """
 
     store: Store
     table: str
     key: tuple[str, ...]
     partition: str
-    rows_can_move: bool = False
+    may_be_in: str | None = None
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
         note = f"{self.table}.last_batch"
@@ -90,6 +98,5 @@ class UpsertSink:
             draft.note(note, batch_no)
 
     def _partitions_of(self, changed: DataFrame) -> list[str]:
-        if self.rows_can_move:
-            changed = changed.unionByName(self.store.read(self.table).join(changed, list(self.key), "left_semi"))
-        return [str(value) for (value,) in changed.selectExpr(self.partition).distinct().collect()]
+        values = changed.selectExpr(f"explode({self.may_be_in})" if self.may_be_in else self.partition)
+        return [str(value) for (value,) in values.distinct().collect()]

@@ -1,7 +1,9 @@
 """One current row per satisfaction survey, as send and answer exports arrive in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidebook.functions.periods import yyyymm
 from tidebook.silver.surveys import build_survey_fact
 from tidebook.sources.landed import SURVEY_RECORDS
 from tidebook.sources.store import Store
@@ -9,8 +11,8 @@ from tidebook.streaming.runtime import REPLAY_WAVES, UpsertSink, catch_up, repla
 
 SURVEY_STATE = "live_surveys"
 
-# By month, because a batch mostly changes recent surveys.
-_PARTITION = "coalesce(date_format(coalesce(delivered_on, answered_on), 'yyyyMM'), 'undated')"
+# By the month of a survey's first export, because a batch mostly changes recent surveys.
+_PARTITION = "array_min(load_months)"
 _COLUMNS = (
     "survey_id", "client_id", "adviser_code", "delivered_on", "answered_on", "status", "adviser_score",
     "adviser_class",
@@ -21,10 +23,12 @@ def follow_surveys(store: Store, inbox: str) -> None:
     """Bring the stored surveys up to date with the Parquet exports in `inbox`.
 
     The state of a survey is its best send and best answer so far, so order and repeats make no difference.
+    It also lists the months of the survey's exports, which are the only partitions that can hold its old row.
     """
     records = SURVEY_RECORDS.watch(store.spark, inbox)
-    sink = UpsertSink(store, SURVEY_STATE, ("survey_id",), _PARTITION, rows_can_move=True)
-    catch_up(build_survey_fact(records).select(*_COLUMNS), store, SURVEY_STATE, sink)
+    sink = UpsertSink(store, SURVEY_STATE, ("survey_id",), _PARTITION, may_be_in="load_months")
+    surveys = build_survey_fact(records, load_months=F.collect_set(yyyymm("loaded_at")))
+    catch_up(surveys.select(*_COLUMNS, "load_months"), store, SURVEY_STATE, sink)
 
 
 def stream_survey_state(
@@ -34,4 +38,4 @@ def stream_survey_state(
     store = Store(spark, out_dir)
     for inbox in replay(store, SURVEY_STATE, SURVEY_RECORDS.read(spark, data_dir), "loaded_at", waves):
         follow_surveys(store, inbox)
-    return store.read(SURVEY_STATE)
+    return store.read(SURVEY_STATE).select(*_COLUMNS)
