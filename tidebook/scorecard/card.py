@@ -9,10 +9,10 @@ from tidebook.goals.assignments import PAIR, STANDING_ASSIGNMENTS
 from tidebook.goals.indicators import INDICATOR_DIM
 from tidebook.goals.targets import TARGETS
 from tidebook.operators.joins import lookup
-from tidebook.plans.catalog import Table
+from tidebook.plans.catalog import Catalog, Table
 from tidebook.plans.inputs import open_catalog
 from tidebook.plans.run_log import Step
-from tidebook.scorecard.formulas import FORMULA_RESULTS
+from tidebook.scorecard.formulas import FORMULA_RESULTS, SOURCES
 from tidebook.sources.landed import PEOPLE
 from tidebook.sources.store import Store
 
@@ -40,6 +40,11 @@ def weighted() -> Column:
     return F.expr(f"IF({IS_CARD}, achievement * weight / 100, NULL)").cast(_PERCENT)
 
 
+def achievement_status() -> Column:
+    """The label of an `achievement`."""
+    return band("achievement", "NAO_ATINGIDO", _STATUS_STEPS)
+
+
 def assigned_months(standing: DataFrame, closing_month: int = CLOSING_MONTH) -> DataFrame:
     """Each standing assignment once per closed month of its quarter."""
     first = quarter_start("quarter")
@@ -87,7 +92,7 @@ def build_scorecard(
         "realized",
         "achievement",
         weighted().alias("weighted"),
-        band("achievement", "NAO_ATINGIDO", _STATUS_STEPS).alias("status"),
+        achievement_status().alias("status"),
         "has_error",
     )
 
@@ -101,6 +106,13 @@ SCORECARD = Table(
 )
 
 
+def calculate(catalog: Catalog, month: int | None = None, closing_month: int = CLOSING_MONTH) -> DataFrame:
+    """The score-card of all months or of one, for which the formulas read only that month's rows."""
+    if month is None:
+        return catalog.build(SCORECARD, closing_month=closing_month)
+    return calculate(catalog.within_months(SOURCES, month, month), None, closing_month).where(F.col("yyyymm") == month)
+
+
 def scorecard(
     spark: SparkSession,
     data_dir: str,
@@ -110,10 +122,8 @@ def scorecard(
 ) -> DataFrame:
     """Calculate and store the score-card, or replace one `month` of it, and log how many results failed."""
     store, step = Store(spark, out_dir), Step("scorecard", str(month or "all months"))
-    card = open_catalog(spark, data_dir, out_dir).build(SCORECARD, closing_month=closing_month)
-    replaced = store.partitions(SCORECARD.name)
-    if month:
-        card, replaced = card.where(F.col("yyyymm") == month), [str(month)]
+    card = calculate(open_catalog(spark, data_dir, out_dir), month, closing_month)
+    replaced = [str(month)] if month else store.partitions(SCORECARD.name)
     with store.publishing() as draft:
         written = draft.append(SCORECARD.name, card, F.col("yyyymm"), replacing=replaced)
         good, failed = written.selectExpr("count_if(NOT has_error)", "count_if(has_error)").first()

@@ -1,161 +1,102 @@
-"""Evaluate the catalogue's formulas, `expression FROM source [WHERE condition]`, per adviser and month.
+"""Evaluate the catalogue's formulas per adviser and month, so that a broken one stops no other.
 
 Spark parses and runs the expressions. They are typed by hand, so they are resolved in a session of their own
-that knows only the allowed sources, and anything that could reach beyond a source is refused first.
+that knows only the allowed sources.
 """
 
-import re
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark import errors
+from pyspark.errors.exceptions.captured import convert_exception
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.goals.indicators import INDICATOR_DIM
+from tidebook.operators.joins import shuffle_tasks
 from tidebook.operators.stacking import literal_rows, union_all
 from tidebook.plans.catalog import Table
+from tidebook.plans.concurrency import side_by_side
 from tidebook.plans.inputs import open_catalog
+from tidebook.scorecard.formula_text import Formula, FormulaError
 from tidebook.silver.surveys import SURVEY_FACT
 from tidebook.sources.landed import ACCOUNT_MOVES, CLIENT_SNAPSHOTS, FLOW_LEDGER
+from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Store
 
 FORMULA_FAILURES = "formula_failures"
 # The allowed sources, each with the column that dates its rows.
-SOURCE_DATES = {
-    "flow_ledger": "flow_date",
-    "account_moves": "move_date",
-    "client_snapshots": "snap_date",
-    "survey_fact": "answered_on",
+SOURCES = {
+    FLOW_LEDGER: "flow_date",
+    ACCOUNT_MOVES: "move_date",
+    CLIENT_SNAPSHOTS: "snap_date",
+    SURVEY_FACT: "answered_on",
 }
-AGGREGATIONS = ("SUM", "AVG", "COUNT", "MIN", "MAX", "CUSTOM")
-# Every formula becomes part of one query plan. A larger catalogue is refused, not cut.
-MAX_FORMULAS = 10_000
+SOURCE_DATES = {table.name: day for table, day in SOURCES.items()}
+# A source is read once for up to this many formulas, which keeps each query plan small.
+FORMULAS_PER_PASS = 100
 
 _RESULT = "indicator_code string, adviser_code string, yyyymm int, realized decimal(28,4), failure string"
-_SHAPE = re.compile(r"(?is)(?P<expression>.+?)\bFROM\s+(?P<source>\w+)\s*(?:\bWHERE\b(?P<condition>.+))?")
-_FORBIDDEN = {
-    "a second statement or a comment": r";|--|/\*",
-    "a subquery": r"\b(?:select|table|values)\b|\(\s*(?:from|with)\b",
-    "a window function": r"\bover\b",
-    "a function with side effects": r"\b(?:(?:try_)?reflect|java_method|identifier|raise_error|assert_true)\b",
-}
-_SANDBOX_SETTINGS = {
-    # A zero divisor or a bad cast gives null instead of stopping every other formula.
-    "spark.sql.ansi.enabled": "false",
-    "spark.sql.runSQLOnFiles": "false",
-    "spark.sql.variable.substitute": "false",
-}
-_ALL_ROWS = "true"
-
-
-class FormulaError(ValueError):
-    """A formula that cannot be evaluated."""
-
-
-@dataclass(frozen=True)
-class Formula:
-    """A catalogue formula, split into its parts."""
-
-    aggregation: str
-    expression: str
-    source: str
-    condition: str
-
-    @classmethod
-    def read(cls, text: str | None, aggregation: str) -> "Formula":
-        """Split a formula, or raise `FormulaError` if it is malformed or tries to leave its source."""
-        if text is None:
-            raise FormulaError("there is no formula")
-        if aggregation not in AGGREGATIONS:
-            raise FormulaError(f"unknown aggregation {aggregation}")
-        code = _without_literals(text)
-        for what, pattern in _FORBIDDEN.items():
-            if re.search(pattern, code, re.IGNORECASE):
-                raise FormulaError(f"the formula holds {what}")
-        shape = _SHAPE.fullmatch(code)
-        if not shape or not all(_is_balanced(shape[part] or "") for part in ("expression", "condition")):
-            raise FormulaError("expected: expression FROM source [WHERE condition]")
-        if shape["source"].lower() not in SOURCE_DATES:
-            raise FormulaError(f"unknown source {shape['source']}")
-        condition = text[shape.start("condition") :].strip() if shape["condition"] else _ALL_ROWS
-        return cls(aggregation, text[: shape.end("expression")], shape["source"].lower(), condition)
-
-    @property
-    def scan(self) -> tuple[str, str]:
-        """Formulas with equal scans share a pass. A CUSTOM condition cannot be a FILTER, so it needs its own."""
-        return self.source, self.condition if self.aggregation == "CUSTOM" else _ALL_ROWS
-
-    @property
-    def aggregate(self) -> str:
-        """The SQL aggregate that gives the formula's value within its pass."""
-
-        def filtered(function: str) -> str:
-            return f"{function}({self.expression}) FILTER (WHERE {self.condition})"
-
-        if self.aggregation == "CUSTOM":
-            return f"({self.expression})"
-        if self.aggregation == "AVG":
-            # Spark rounds a mean of decimals early, which would round the result twice.
-            return f"{filtered('SUM')} / {filtered('COUNT')}"
-        return filtered(self.aggregation)
-
-
-def _without_literals(text: str) -> str:
-    """The text with its quoted strings blanked out, so that nothing in them is taken for a keyword."""
-    if re.search(r"""\\['"]""", text):
-        raise FormulaError("write a quote inside text by doubling it, not with a backslash")
-    code = re.sub("""'[^']*'|"[^"]*\"""", lambda literal: "?" * len(literal[0]), text)
-    if re.search("""['"`]""", re.sub(r"`\w+`", "", code)):
-        raise FormulaError("a quote is not closed")
-    return code
-
-
-def _is_balanced(code: str) -> bool:
-    depths = list(accumulate(((char == "(") - (char == ")") for char in code), initial=0))
-    return min(depths) == 0 and depths[-1] == 0
+_SANDBOX_SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
+# Faults of loose typing, such as `is_active = 1` or a cast of text that is no number, which lenient SQL forgives.
+_LOOSE_TYPING = (errors.AnalysisException, errors.NumberFormatException, errors.DateTimeException)
+# What an expression can raise. A lost executor or an unreadable file is none of these, and stops the job.
+_EXPRESSION_ERRORS = (
+    *_LOOSE_TYPING,
+    errors.ArithmeticException,
+    errors.ArrayIndexOutOfBoundsException,
+    errors.IllegalArgumentException,
+    errors.SparkRuntimeException,
+    errors.SparkUpgradeException,
+    errors.UnsupportedOperationException,
+)
 
 
-@contextmanager
-def _sandbox(spark: SparkSession, sources: Mapping[str, DataFrame]) -> Iterator[SparkSession]:
-    """A session whose only views are the sources. What it resolves keeps its settings wherever it runs."""
-    sandbox = spark.newSession()
-    for name, value in _SANDBOX_SETTINGS.items():
+def _sandbox(source: str, rows: DataFrame, strict: bool) -> SparkSession:
+    """A session whose only view is the source."""
+    sandbox = rows.sparkSession.newSession()
+    own = {"spark.sql.ansi.enabled": strict, "spark.sql.shuffle.partitions": shuffle_tasks(rows)}
+    for name, value in (_SANDBOX_SETTINGS | own).items():
         sandbox.conf.set(name, value)
     # A union belongs to the session of its left side.
-    nothing = sandbox.range(0).drop("id")
-    for name, rows in sources.items():
-        nothing.unionByName(rows, allowMissingColumns=True).createTempView(name)
-    # Broken formulas are expected and recorded, so Spark need not log a stack trace for each.
+    sandbox.range(0).drop("id").unionByName(rows, allowMissingColumns=True).createTempView(source)
+    return sandbox
+
+
+@contextmanager
+def _without_stack_traces() -> Iterator[None]:
+    """Broken formulas are expected and recorded, so Spark need not log each."""
     error_log = PySparkLogger.getLogger("SQLQueryContextLogger")
     was_muted, error_log.disabled = error_log.disabled, True
     try:
-        yield sandbox
+        yield
     finally:
         error_log.disabled = was_muted
 
 
-def _one_pass(sandbox: SparkSession, formulas: Mapping[str, Formula]) -> DataFrame:
-    """Evaluate formulas of the same scan in a single aggregation, and give a row per indicator."""
+def plan_pass(rows: DataFrame, dated_by: str, formulas: Mapping[str, Formula], strict: bool = True) -> DataFrame:
+    """Formulas over the same source `rows` as a single aggregation, with a row per indicator, adviser and month."""
     source = next(iter(formulas.values())).source
-    day = SOURCE_DATES[source]
+    month = dated_by if dated_by == "yyyymm" else f"year({dated_by}) * 100 + month({dated_by})"
+    groups = list(dict.fromkeys(formula.grouped_rows for formula in formulas.values()))
+    memberships = ", ".join(f"IF({condition}, {number}, NULL)" for number, condition in enumerate(groups))
     results = ", ".join(
-        f"(:code_{number}, try_cast({formula.aggregate} AS decimal(28,4)), count_if({formula.condition}))"
+        f"IF(_group = {groups.index(formula.grouped_rows)}, (:code_{number},"
+        f" try_cast({formula.aggregate} AS decimal(28,4)), count_if({formula.condition})), NULL)"
         for number, formula in enumerate(formulas.values())
     )
-    wanted = " OR ".join(f"({formula.condition})" for formula in formulas.values())
-    return sandbox.sql(
+    wanted = " OR ".join(dict.fromkeys(f"({formula.condition})" for formula in formulas.values()))
+    return _sandbox(source, rows, strict).sql(
         f"""
         SELECT indicator_code, adviser_code, _month AS yyyymm, realized, string(NULL) AS failure
         FROM (
-            SELECT adviser_code, year({day}) * 100 + month({day}) AS _month, array({results}) AS results
-            FROM {source}
-            WHERE adviser_code IS NOT NULL AND {day} IS NOT NULL AND ({wanted})
-            GROUP BY 1, 2
+            SELECT adviser_code, {month} AS _month, _group, array({results}) AS results
+            FROM {source} LATERAL VIEW explode(array({memberships})) AS _group
+            WHERE adviser_code IS NOT NULL AND {dated_by} IS NOT NULL AND _group IS NOT NULL AND ({wanted})
+            GROUP BY 1, 2, 3
         )
         LATERAL VIEW inline(results) result AS indicator_code, realized, source_rows
         WHERE source_rows > 0""",
@@ -163,45 +104,82 @@ def _one_pass(sandbox: SparkSession, formulas: Mapping[str, Formula]) -> DataFra
     )
 
 
-def _working_pass(sandbox: SparkSession, formulas: Mapping[str, Formula], failures: dict[str, str]) -> list[DataFrame]:
-    """The pass over those formulas that Spark can resolve, if any. The others are added to `failures`."""
+def _failed(spark: SparkSession, reasons: Mapping[str, str]) -> DataFrame:
+    return literal_rows(spark, [(code, None, None, None, reason) for code, reason in reasons.items()], _RESULT)
+
+
+def _computed(results: DataFrame) -> DataFrame:
+    """Checkpoint a pass. Spark wraps a task's plain Java exceptions, such as a bad regex; these are unwrapped."""
     try:
-        return [_one_pass(sandbox, formulas)]
-    except AnalysisException as error:
-        if len(formulas) == 1:
-            failures.update(dict.fromkeys(formulas, str(error).strip().splitlines()[0]))
-            return []
-    working = {code: formula for code, formula in formulas.items() if _working_pass(sandbox, {code: formula}, failures)}
-    return [_one_pass(sandbox, working)] if working else []
-
-
-def evaluate_formulas(indicators: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
-    """`realized` per active indicator, adviser and month. A broken formula gives one row with its `failure`."""
-    spark = indicators.sparkSession
+        return checkpoint(results)
+    except Py4JJavaError as error:
+        failure = error.java_exception
+        if failure.getCause() is None or not str(failure.getMessage()).startswith("Job aborted due to stage failure"):
+            raise
+        raise convert_exception(failure.getCause()) from error
+
+
+def _run_pass(rows: DataFrame, dated_by: str, formulas: dict[str, Formula], strict: bool = True) -> list[DataFrame]:
+    """Compute a pass. If an expression fails, halve the pass until the formulas at fault stand alone."""
+    try:
+        return [_computed(plan_pass(rows, dated_by, formulas, strict))]
+    except _EXPRESSION_ERRORS as error:
+        if len(formulas) > 1:
+            halves = (dict(list(formulas.items())[half::2]) for half in range(2))
+            return [part for half in halves for part in _run_pass(rows, dated_by, half)]
+        if strict and isinstance(error, _LOOSE_TYPING):
+            return _run_pass(rows, dated_by, formulas, strict=False)
+        return [_failed(rows.sparkSession, dict.fromkeys(formulas, str(error).strip().splitlines()[0]))]
+
+
+def _resolves(rows: DataFrame, dated_by: str, formulas: dict[str, Formula]) -> bool:
+    try:
+        plan_pass(rows, dated_by, formulas)
+    except _EXPRESSION_ERRORS:
+        return False
+    return True
+
+
+def _evaluate_batch(rows: DataFrame, dated_by: str, formulas: dict[str, Formula]) -> list[DataFrame]:
+    """Set apart the formulas that do not even resolve, which costs no scan, so that the rest stay in one pass."""
+    suspects = []
+    if not _resolves(rows, dated_by, formulas):
+        suspects = [code for code, formula in formulas.items() if not _resolves(rows, dated_by, {code: formula})]
+    sound = {code: formula for code, formula in formulas.items() if code not in suspects}
+    passes = [sound, *({code: formulas[code]} for code in suspects)]
+    return [part for some in passes if some for part in _run_pass(rows, dated_by, some)]
+
+
+def evaluate_formulas(
+    indicators: DataFrame, sources: Mapping[str, DataFrame], dates: Mapping[str, str] = SOURCE_DATES
+) -> DataFrame:
+    """`realized` per active indicator, adviser and month. A broken formula gives one row with its `failure`.
+
+    `dates` names each source's date column, or its `yyyymm`. A zero divisor gives null and an overflow is a failure.
+    """
+    spark, by_source, failures = indicators.sparkSession, {name: [] for name in sources}, {}
     definitions = indicators.where("is_active").select("indicator_code", "formula", "aggregation")
-    active = definitions.take(MAX_FORMULAS + 1)
-    if len(active) > MAX_FORMULAS:
-        raise ValueError(f"the catalogue has more than {MAX_FORMULAS} active indicators")
-    scans, failures = defaultdict(dict), {}
-    for code, text, aggregation in sorted(active, key=lambda row: row.indicator_code):
+    for code, text, aggregation in sorted(definitions.collect(), key=lambda row: row.indicator_code):
         try:
-            formula = Formula.read(text, aggregation)
-            scans[formula.scan][code] = formula
+            formula = Formula.read(text, aggregation, sources)
+            by_source[formula.source].append((code, formula))
         except FormulaError as error:
             failures[code] = str(error)
-    with _sandbox(spark, sources) as sandbox:
-        passes = [result for formulas in scans.values() for result in _working_pass(sandbox, formulas, failures)]
-    failed = literal_rows(spark, [(code, None, None, None, reason) for code, reason in failures.items()], _RESULT)
-    return union_all([failed, *passes])
+    batches = (
+        partial(_evaluate_batch, sources[name], dates[name], dict(formulas[first : first + FORMULAS_PER_PASS]))
+        for name, formulas in by_source.items()
+        for first in range(0, len(formulas), FORMULAS_PER_PASS)
+    )
+    with _without_stack_traces():
+        results = side_by_side(spark, *batches)
+    return union_all([_failed(spark, failures), *(part for parts in results for part in parts)])
 
 
 def _evaluate_over(indicators: DataFrame, *sources: DataFrame) -> DataFrame:
     return evaluate_formulas(indicators, dict(zip(SOURCE_DATES, sources, strict=True)))
 
 
-FORMULA_RESULTS = Table(
-    "formula_results", _evaluate_over, (INDICATOR_DIM, FLOW_LEDGER, ACCOUNT_MOVES, CLIENT_SNAPSHOTS, SURVEY_FACT)
-)
+FORMULA_RESULTS = Table("formula_results", _evaluate_over, (INDICATOR_DIM, *SOURCES))
 
 
 def scorecard_formulas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The checks that gate publication of the score-card, and the repair of weights that miss 100."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,14 +10,17 @@ from tidebook.goals.assignments import PAIR, STANDING_ASSIGNMENTS
 from tidebook.plans.catalog import Catalog
 from tidebook.plans.concurrency import side_by_side
 from tidebook.plans.inputs import open_catalog
-from tidebook.plans.run_log import Step
+from tidebook.plans.run_log import RUN_LOG, Step
 from tidebook.scorecard.card import CARD_KEY, CLOSING_MONTH, IS_CARD, SCORECARD, assigned_months, weighted
+from tidebook.sources.landed import PROCESSING_LOG
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Store
 
 FINDINGS = "scorecard_findings"
 CORRECTIONS = "scorecard_corrections"
 VALIDATION_JOB = "scorecard_validation"
+# The logged status of each exit code.
+OUTCOMES = ("SUCCESS", "ERROR", "WARNING")
 IS_IMPLAUSIBLE = "achievement < -50 OR achievement > 300"
 
 # Each check is an aggregate over a group of rows that gives the severity of its finding, or null.
@@ -87,25 +91,47 @@ def find_recurring_issues(findings: DataFrame, min_months: int = 3) -> DataFrame
     return issues.where(F.col("occurrences") >= min_months)
 
 
-def monitor_validations(run_log: DataFrame) -> DataFrame:
-    """Per day, from the run log: how many validations ran, how they ended and how long they took."""
-    return run_log.where(F.col("job") == VALIDATION_JOB).groupBy(F.to_date("logged_at").alias("day")).agg(
+def monitor_validations(log: DataFrame, run_date: date, recent_days: int = 30) -> DataFrame:
+    """How many validations ran, how they ended and how long they took: per day, and per mode for the recent ones."""
+    tidied = log.withColumns({name: F.upper(F.trim(name)) for name in ("processing_type", "status")})
+    validations = tidied.where(F.col("processing_type").startswith("VALIDATION"))
+    day = F.to_date("start_time")
+    scopes = F.array_compact(F.array(F.lit("day"), F.when(day >= F.date_sub(F.lit(run_date), recent_days), "mode")))
+    is_daily = F.col("scope") == "day"
+    groups = validations.withColumn("scope", F.explode(scopes)).groupBy(
+        "scope",
+        F.when(is_daily, day).alias("validation_date"),
+        F.when(~is_daily, F.col("processing_type")).alias("processing_type"),
+    )
+    return groups.agg(
         F.count("*").alias("validations"),
-        F.expr("count_if(status = 'SUCCESS') AS passed"),
+        F.expr("count_if(status = 'SUCCESS') AS successful"),
+        F.expr("count_if(status = 'WARNING') AS warned"),
         F.expr("count_if(status = 'ERROR') AS failed"),
-        F.avg("seconds").alias("mean_seconds"),
-        F.max("seconds").alias("max_seconds"),
+        F.avg("duration_seconds").alias("mean_seconds"),
+        F.min("duration_seconds").alias("min_seconds"),
+        F.max("duration_seconds").alias("max_seconds"),
+    )
+
+
+def logged_validations(run_log: DataFrame) -> DataFrame:
+    """The validations in a store's own run log, in the shape of the landed processing log."""
+    return run_log.where(F.col("job") == VALIDATION_JOB).selectExpr(
+        "concat('VALIDATION_', step) AS processing_type",
+        "logged_at - make_dt_interval(0, 0, 0, seconds) AS start_time",
+        "int(round(seconds)) AS duration_seconds",
+        "status",
     )
 
 
 def rescale_weights(card: DataFrame) -> DataFrame:
-    """The score-card with each month's CARD weights scaled to 100, beside `old_weight` and `was_fixed`.
+    """The score-card with each month's CARD weights scaled to 100, beside their old values and `was_fixed`.
 
     Every weighted achievement is worked out anew. Rounding remainders are not shared out.
     """
     weight_sum = F.sum(F.expr(f"IF({IS_CARD}, weight, 0)")).over(Window.partitionBy("crm_id", "yyyymm"))
     return (
-        card.withColumns({"old_weight": F.col("weight"), "weight_sum": weight_sum})
+        card.withColumns({"old_weight": F.col("weight"), "old_weighted": F.col("weighted"), "weight_sum": weight_sum})
         .withColumn("was_fixed", F.expr(f"{IS_CARD} AND weight_sum > 0 AND abs(weight_sum - 100) >= 0.01"))
         .withColumn("weight", F.expr("IF(was_fixed, CAST(100 * weight / weight_sum AS decimal(18,2)), weight)"))
         .withColumn("weighted", weighted())
@@ -113,6 +139,13 @@ def rescale_weights(card: DataFrame) -> DataFrame:
     )
 
 
+def list_corrections(rescaled: DataFrame) -> DataFrame:
+    """The rows that `rescale_weights` changed, with their old and new values."""
+    return rescaled.where("weight <> old_weight OR weighted IS DISTINCT FROM old_weighted").select(
+        F.localtimestamp().alias("corrected_at"), *CARD_KEY, "old_weight", "weight", "old_weighted", "weighted"
+    )
+
+
 def _issues(catalog: Catalog, mode: str = "FULL", closing_month: int = CLOSING_MONTH) -> DataFrame:
     return find_scorecard_issues(catalog.share(SCORECARD), catalog[STANDING_ASSIGNMENTS], mode, closing_month)
 
@@ -129,10 +162,20 @@ def scorecard_validation(
     with store.publishing() as draft:
         findings = draft.replace(FINDINGS, _issues(open_catalog(spark, data_dir, out_dir), mode, closing_month))
         counts = count_severities(findings)
-        step.record(draft, ("SUCCESS", "ERROR", "WARNING")[exit_code(**counts)], **counts)
+        step.record(draft, OUTCOMES[exit_code(**counts)], **counts)
     return findings
 
 
+def validation_monitoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = date(2025, 7, 15)
+) -> DataFrame:
+    """Outcomes and durations of the validations in the processing log, and of those run on the store since."""
+    log = PROCESSING_LOG.read(spark, data_dir)
+    if out_dir and RUN_LOG in (store := Store(spark, out_dir)):
+        log = log.unionByName(logged_validations(store.read(RUN_LOG)), allowMissingColumns=True)
+    return monitor_validations(log, run_date)
+
+
 def scorecard_recurring_issues(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The validation errors that keep coming back for the same person and indicator."""
     return find_recurring_issues(_issues(open_catalog(spark, data_dir, out_dir)))
@@ -142,14 +185,11 @@ def scorecard_autofix(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Repair the stored score-card's weights and log each correction. Gives every CARD row, old and new."""
     store = Store(spark, out_dir)
     card = open_catalog(spark, data_dir, out_dir)[SCORECARD]
-    fixed = checkpoint(rescale_weights(card.withColumn("old_weighted", F.col("weighted"))))
-    corrections = fixed.where("weight <> old_weight OR weighted IS DISTINCT FROM old_weighted").select(
-        F.localtimestamp().alias("corrected_at"), *CARD_KEY, "old_weight", "weight", "old_weighted", "weighted"
-    )
+    fixed = checkpoint(rescale_weights(card))
     with store.publishing() as draft:
         side_by_side(
             spark,
             partial(draft.replace, SCORECARD.name, fixed.select(card.columns), F.col("yyyymm")),
-            partial(draft.append, CORRECTIONS, corrections),
+            partial(draft.append, CORRECTIONS, list_corrections(fixed)),
         )
     return fixed.where(IS_CARD).select(*CARD_KEY, "old_weight", "weight", "achievement", "weighted", "was_fixed")
