@@ -1,10 +1,4 @@
 -- Rows and advisers per month in the adviser reporting tables.
-WITH reported(table_name, yyyymm, adviser_code, unit_id) AS (
-    SELECT 'activations_by_adviser', yyyymm, adviser_code, unit_id FROM activations_by_adviser
-    UNION ALL SELECT 'effort_by_adviser', yyyymm, adviser_code, unit_id FROM effort_by_adviser
-    UNION ALL SELECT 'nps_by_adviser', yyyymm, adviser_code, unit_id FROM nps_by_adviser
-    UNION ALL SELECT 'return_vs_benchmark', yyyymm, adviser_code, unit_id FROM return_vs_benchmark
-)
 SELECT table_name, yyyymm, count(*) AS row_count, count(DISTINCT adviser_code) AS advisers,
-       count(DISTINCT adviser_code) FILTER (unit_id IS NULL) AS advisers_without_unit
-FROM reported GROUP BY ALL
+       count(DISTINCT adviser_code) FILTER (lacks_unit) AS advisers_without_unit
+FROM adviser_placements GROUP BY ALL

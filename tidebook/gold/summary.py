@@ -3,31 +3,78 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.measures import total
+from tidebook.functions.periods import month_of_rows
 from tidebook.gold.activations import ACTIVATIONS
-from tidebook.gold.effort import EFFORT_BY_ADVISER
 from tidebook.gold.nps import NPS_BY_ADVISER
 from tidebook.gold.performance import RETURN_VS_BENCHMARK
 from tidebook.operators.stacking import union_all
-from tidebook.plans.inputs import load
+from tidebook.plans.catalog import Catalog
+from tidebook.plans.inputs import load, open_catalog
+from tidebook.plans.warehouse import LAYERS
+from tidebook.silver.staff import ADVISERS, NO_UNIT
 
-_ADVISER_TABLES = (ACTIVATIONS, EFFORT_BY_ADVISER, NPS_BY_ADVISER, RETURN_VS_BENCHMARK)
+ADVISER_TABLES = tuple(job.table for job in LAYERS["gold"] if "client_id" not in job.table.key)
 
 
-def count_advisers_by_month(rows: DataFrame) -> DataFrame:
-    """Rows and advisers per month, and how many of those advisers have a row outside any unit."""
-    advisers = rows.groupBy("yyyymm", "adviser_code").agg(
-        F.count("*").alias("row_count"), F.bool_or(F.isnull("unit_id")).alias("lacks_unit")
+def _adviser_months(catalog: Catalog) -> DataFrame:
+    """Per adviser reporting table, month and adviser: the `row_count`, and whether any row `lacks_unit`."""
+    placed = union_all(
+        rows.select(
+            F.lit(table.name).alias("table_name"),
+            month_of_rows(rows).alias("yyyymm"),
+            "adviser_code",
+            (F.isnull("unit_id") if "unit_id" in rows.columns else F.col("unit_name") == NO_UNIT).alias("lacks_unit"),
+        )
+        for table, rows in zip(ADVISER_TABLES, catalog.get_all(*ADVISER_TABLES))
     )
-    return advisers.groupBy("yyyymm").agg(
+    return placed.groupBy("table_name", "yyyymm", "adviser_code").agg(
+        F.count("*").alias("row_count"), F.bool_or("lacks_unit").alias("lacks_unit")
+    )
+
+
+def total_business(nps: DataFrame, returns: DataFrame, activations: DataFrame) -> DataFrame:
+    """Sums per month over all advisers, and means that weigh every adviser alike."""
+    monthly = "horizon = 'month'"
+    openings = (f"{name}_large + {name}_small AS {name}" for name in ("activations", "enablements"))
+    figures = (
+        nps.select("yyyymm", "sent", "answered", "response_rate")
+        .unionByName(returns.where(monthly).select("yyyymm", "clients", "above", "share_above"), True)
+        .unionByName(activations.where(monthly).selectExpr("yyyymm", *openings), True)
+    )
+    sums = {name: total(name, "bigint").alias(name) for name in figures.columns}
+    return figures.groupBy("yyyymm").agg(
+        sums["sent"],
+        sums["answered"],
+        F.avg("response_rate").alias("mean_response_rate"),
+        sums["clients"],
+        sums["above"],
+        F.avg("share_above").alias("mean_share_above"),
+        sums["activations"],
+        sums["enablements"],
+    )
+
+
+def reporting_table_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows, advisers and advisers without a unit, per adviser reporting table and month."""
+    return _adviser_months(open_catalog(spark, data_dir, out_dir)).groupBy("table_name", "yyyymm").agg(
         F.sum("row_count").alias("row_count"),
         F.count("*").alias("advisers"),
         F.count_if("lacks_unit").alias("advisers_without_unit"),
     )
 
 
-def reporting_table_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rows, advisers and advisers without a unit, per adviser reporting table and month."""
-    return union_all(
-        count_advisers_by_month(rows).select(F.lit(table.name).alias("table_name"), "*")
-        for table, rows in zip(_ADVISER_TABLES, load(spark, data_dir, out_dir, *_ADVISER_TABLES))
+def advisers_without_unit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The advisers whom a reporting table places in no unit, and in which months, so that memberships get mended."""
+    catalog = open_catalog(spark, data_dir, out_dir)
+    unplaced = _adviser_months(catalog).where("lacks_unit").groupBy("table_name", "adviser_code").agg(
+        F.count("*").alias("months"), F.min("yyyymm").alias("first_yyyymm"), F.max("yyyymm").alias("last_yyyymm")
     )
+    return unplaced.join(catalog[ADVISERS], "adviser_code", "left").selectExpr(
+        "table_name", "adviser_code", "crm_id", "person_name AS adviser_name", "months", "first_yyyymm", "last_yyyymm"
+    )
+
+
+def monthly_business_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The network's surveys, clients above the benchmark, activations and enablements of every month."""
+    return total_business(*load(spark, data_dir, out_dir, NPS_BY_ADVISER, RETURN_VS_BENCHMARK, ACTIVATIONS))

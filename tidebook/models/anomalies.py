@@ -23,8 +23,8 @@ OUTLIER_SCORE = 3.5
 PRIOR_MONTHS = 4
 # A count cannot move by less than one, so a single step is no outlier even in a series that never moved.
 MIN_COUNT_SPREAD = 0.5
-# With fewer people than this, a month has no common movement to speak of.
-MIN_PEERS = 10
+# The median movement of n people is trusted to the extent n / (n + this).
+PRIOR_PEERS = 1
 
 # The standard deviation of a normal distribution per unit of mean absolute deviation.
 _SIGMA = math.sqrt(math.pi / 2)
@@ -51,8 +51,9 @@ def _with_spreads(deviations: DataFrame) -> DataFrame:
 def _without_common_movement(deviations: DataFrame) -> DataFrame:
     """Take off each `deviation` the median movement of everybody that month, in units of the series' spread."""
     scaled = _with_spreads(deviations)
+    trust = F.count("*") / (F.count("*") + PRIOR_PEERS)
     common = scaled.groupBy("indicator_code", "yyyymm").agg(
-        F.when(F.count("*") >= MIN_PEERS, F.percentile_approx(ratio("deviation", "spread"), 0.5)).alias("common")
+        (trust * F.percentile_approx(ratio("deviation", "spread"), 0.5)).alias("common")
     )
     own = F.col("deviation") - or_zero("common") * F.col("spread")
     return lookup(scaled, common, ["indicator_code", "yyyymm"]).withColumn("deviation", own).select(deviations.columns)

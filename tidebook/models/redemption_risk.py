@@ -37,7 +37,7 @@ def with_outcome(scored: DataFrame, ledger: DataFrame, quarter_start: date) -> D
 def measure_quality(outcomes: DataFrame) -> DataFrame:
     """One row: the area under the ROC curve of `risk` against `withdrew`."""
     labelled = outcomes.selectExpr("risk AS rawPrediction", "double(withdrew) AS label")
-    area = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(labelled)
+    area = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0).evaluate(labelled)
     return literal_rows(outcomes.sparkSession, [(area,)], "area_under_roc double")
 
 

@@ -3,23 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.periods import dating_column, first_day
 from tidebook.operators.stacking import union_all
-from tidebook.plans.inputs import open_catalog
-from tidebook.silver.events import ACCOUNT_EVENTS, UNATTRIBUTED_EVENTS
-from tidebook.silver.flows import GROSS_INFLOWS, REDEMPTIONS
-from tidebook.silver.surveys import SURVEY_FACT
-from tidebook.silver.wealth import WEALTH_FACT
+from tidebook.plans.inputs import load, open_catalog
+from tidebook.plans.warehouse import LAYERS
+from tidebook.silver.events import UNATTRIBUTED_EVENTS
 from tidebook.sources.landed import CLIENT_SNAPSHOTS, FLOW_LEDGER, MONTHLY_RETURNS
 
 # The monitored tables, each with the column that dates its rows.
 _LANDED_DATES = {CLIENT_SNAPSHOTS: "snap_date", FLOW_LEDGER: "flow_date", MONTHLY_RETURNS: "report_date"}
-_FACT_DATES = {
-    GROSS_INFLOWS: "flow_date",
-    REDEMPTIONS: "flow_date",
-    ACCOUNT_EVENTS: "move_date",
-    WEALTH_FACT: "snap_date",
-    SURVEY_FACT: "delivered_on",
-}
+_FACT_TABLES = [job.table for job in LAYERS["silver"] if not job.table.name.endswith("_dim")]
 # `date_trunc` would go through the session's time zone, where some hours do not exist.
 _LOAD_HOUR = "make_timestamp_ntz(year(loaded_at), month(loaded_at), day(loaded_at), hour(loaded_at), 0, 0)"
 
@@ -37,17 +30,23 @@ def summarise_load_hours(rows: DataFrame, dated_by: str) -> DataFrame:
     return hours.withColumn("is_latest", F.col("load_hour") == latest)
 
 
-def summarise_fact(rows: DataFrame, dated_by: str) -> DataFrame:
-    """One row: the size and date range of a fact table, and how many of its rows lack a key."""
-    per_client = rows.groupBy("client_id").agg(
+def summarise_fact(rows: DataFrame) -> DataFrame:
+    """One row: the size and date range of a fact table, and the share of rows that have all the keys it knows.
+
+    A month counts as its first day, and `clients` is null for a table that is not about clients.
+    """
+    dated_by, has_clients = dating_column(rows), "client_id" in rows.columns
+    day = first_day(dated_by) if dated_by == "yyyymm" else F.col(dated_by)
+    keys = [name for name in ("client_id", "adviser_code", dated_by) if name in rows.columns]
+    per_client = rows.groupBy("client_id" if has_clients else dated_by).agg(
         F.count("*").alias("row_count"),
-        F.min(dated_by).alias("first_date"),
-        F.max(dated_by).alias("last_date"),
-        F.expr(f"count_if(client_id IS NULL OR adviser_code IS NULL OR {dated_by} IS NULL) AS incomplete_rows"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+        F.expr(f"count_if({' IS NULL OR '.join(keys)} IS NULL) AS incomplete_rows"),
     )
     return per_client.selectExpr(
         "coalesce(sum(row_count), 0) AS row_count",
-        "count(client_id) AS clients",
+        f"{'count(client_id)' if has_clients else 'bigint(NULL)'} AS clients",
         "min(first_date) AS first_date",
         "max(last_date) AS last_date",
         "100 - 100 * sum(incomplete_rows) / sum(row_count) AS complete_pct",
@@ -65,10 +64,9 @@ def load_monitoring(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def fact_table_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows, clients, dates and completeness of each trusted fact table."""
-    catalog = open_catalog(spark, data_dir, out_dir)
     return union_all(
-        summarise_fact(catalog[table], day).select(F.lit(table.name).alias("table_name"), "*")
-        for table, day in _FACT_DATES.items()
+        summarise_fact(rows).select(F.lit(table.name).alias("table_name"), "*")
+        for table, rows in zip(_FACT_TABLES, load(spark, data_dir, out_dir, *_FACT_TABLES))
     )
 
 

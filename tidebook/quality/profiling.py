@@ -6,18 +6,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.functions.cells import as_iso_date
+from tidebook.functions.cells import as_iso_date, typed_code
 from tidebook.functions.measures import percent, total
+from tidebook.goals.assignments import typed_pair
 from tidebook.operators.stacking import literal_rows, union_all
 from tidebook.plans.inputs import load, open_catalog
-from tidebook.silver.staff import memberships
 from tidebook.sources.landed import (
     ACCOUNT_MOVES,
     CLIENT_REGISTER,
     CLIENT_SNAPSHOTS,
-    FLOW_LEDGER,
     GOAL_SHEETS,
-    HOLDINGS,
+    INDICATOR_SHEET,
+    LANDED_TABLES,
     MONTHLY_RETURNS,
     ORG_UNITS,
     PEOPLE,
@@ -31,6 +31,16 @@ BUSINESS_KEYS = {
     SURVEY_RECORDS: ("side", "survey_id"),
     PEOPLE: ("adviser_code",),
 }
+# What a column of this name points at, in whichever landed table it stands.
+FOREIGN_KEYS = {
+    "client_id": (CLIENT_SNAPSHOTS, "client_id"),
+    "adviser_code": (PEOPLE, "adviser_code"),
+    "origin_code": (PEOPLE, "adviser_code"),
+    "crm_id": (PEOPLE, "crm_id"),
+    "leader_crm_id": (PEOPLE, "crm_id"),
+    "parent_id": (ORG_UNITS, "unit_id"),
+    "indicator_code": (INDICATOR_SHEET, "indicator_code"),
+}
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -113,19 +123,19 @@ def duplicate_keys(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def dangling_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """For each foreign key of the landed tables, how much points at an unknown client, person or unit."""
+    """For each foreign key of the landed tables, how much points at an unknown client, person, unit or indicator."""
     catalog = open_catalog(spark, data_dir, out_dir)
-    people, units = catalog[PEOPLE], catalog[ORG_UNITS]
-    known = {"client_id": catalog[CLIENT_SNAPSHOTS].select("client_id"), "adviser_code": people.select("adviser_code")}
+    tables = {table: catalog[table] for table in LANDED_TABLES}
+    # An empty code on a transfer stands for another firm.
+    tables[ACCOUNT_MOVES] = tables[ACCOUNT_MOVES].replace("", None, ["adviser_code", "origin_code"])
+    # Codes typed into sheets count as the sheet loads read them.
+    tables[GOAL_SHEETS] = tables[GOAL_SHEETS].select(*typed_pair())
+    tables[INDICATOR_SHEET] = tables[INDICATOR_SHEET].select(typed_code("indicator_code").alias("indicator_code"))
     links = [
-        (table.name, catalog[table], column, ids)
-        for table in (FLOW_LEDGER, ACCOUNT_MOVES, HOLDINGS, SURVEY_RECORDS)
-        for column, ids in known.items()
-    ]
-    links += [
-        (ORG_UNITS.name, units, "parent_id", units.select("unit_id")),
-        (ORG_UNITS.name, units, "leader_crm_id", people.select("crm_id")),
-        (ORG_UNITS.name, memberships(units), "crm_id", people.select("crm_id")),
+        (table.name, rows, column, tables[home].select(key))
+        for table, rows in (*tables.items(), (ORG_UNITS, tables[ORG_UNITS].select(F.inline("members"))))
+        for column, (home, key) in FOREIGN_KEYS.items()
+        if column in rows.columns and (table, column) != (home, key)
     ]
     return union_all(
         count_dangling(rows, column, ids).select(

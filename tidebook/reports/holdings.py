@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import WEALTH, mean, total
-from tidebook.operators.latest import at_latest
+from tidebook.operators.latest import at_latest, first_per_key
 from tidebook.operators.shares import with_share
 from tidebook.plans.inputs import load
 from tidebook.sources.landed import HOLDINGS
@@ -57,11 +57,18 @@ def summarise_positions(positions: DataFrame, *by: str) -> DataFrame:
 
 
 def largest_portfolios(positions: DataFrame, places: int) -> DataFrame:
-    """The clients with the most value, with their adviser and how widely that value is spread."""
-    portfolios = positions.dropna(subset=["client_id", "adviser_code"]).groupBy("client_id", "adviser_code").agg(
+    """The clients with the most value over all their positions, and how widely that value is spread.
+
+    The adviser shown is the one named on most of that value, the lowest code in a tie; null if none is named.
+    """
+    held = positions.dropna(subset="client_id")
+    portfolios = held.groupBy("client_id").agg(
         _net_value(), _distinct("institution", "institutions"), _distinct("product", "products")
     )
-    return portfolios.orderBy(F.desc("net_value"), "client_id", "adviser_code").limit(places)
+    advised = held.dropna(subset="adviser_code").groupBy("client_id", "adviser_code").agg(_net_value())
+    advisers = first_per_key(advised, ["client_id"], [-F.col("net_value"), "adviser_code"]).drop("net_value")
+    largest = portfolios.join(advisers, "client_id", "left").orderBy(F.desc("net_value"), "client_id").limit(places)
+    return largest.select("client_id", "adviser_code", "net_value", "institutions", "products")
 
 
 def product_mix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
