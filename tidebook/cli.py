@@ -3,29 +3,31 @@
 import argparse
 import inspect
 import logging
+import threading
 from collections.abc import Sequence
-from datetime import date
+from contextlib import suppress
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.gold import net_flow_merge
-from tidebook.ingest.extracts import restore_zone
-from tidebook.ingest.loader import earliest_pending
 from tidebook.jobs import all_jobs
 from tidebook.plans import drop_zone, goals
+from tidebook.plans.daily import refresh_loaded
 from tidebook.plans.warehouse import RefreshFailed, close_refresh, warehouse_refresh
+from tidebook.quality.staleness import live_staleness
 from tidebook.scorecard import validation
 from tidebook.scorecard.card import CLOSING_MONTH, scorecard
+from tidebook.scorecard.close import scorecard_close
 from tidebook.session import build_session
-from tidebook.sources.csv_export import current_export, export_csv
-from tidebook.sources.drop_zone import list_zone, read_zone
-from tidebook.sources.exports import list_exports, read_exports
-from tidebook.sources.landed import DROP_FILES
+from tidebook.sources.csv_export import export_csv, export_folder
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Store, UnknownTable
+from tidebook.streaming.drop_zone import follow_exports, follow_zone
 
 SHOWN_ROWS = 50
+MERGED_TABLES = {"adviser": net_flow_merge.ADVISER_MERGE, "client": net_flow_merge.CLIENT_MERGE}
 
 logger = logging.getLogger(__name__)
 
@@ -34,17 +36,33 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load new dropped files. Exit code 1 if any was refused."""
     store = Store(spark, args.out)
     if args.exports:
-        since = earliest_pending(store, list_exports(spark, args.exports))
-        lines = checkpoint(read_exports(spark, args.exports, args.delimiter, since))
+        audit = drop_zone.load_exports(store, args.exports, args.data, args.delimiter)
     elif args.zone:
-        lines = read_zone(spark, args.zone, earliest_pending(store, list_zone(spark, args.zone)))
+        audit = drop_zone.load_zone(store, args.zone, args.data)
     else:
-        lines = restore_zone(DROP_FILES.read(spark, args.data))
-    audit = drop_zone.load_drop_zone(store, lines, args.data)
+        audit = drop_zone.load_archive(store, args.data)
     audit.groupBy("handler", "status").count().orderBy("handler", "status").show(SHOWN_ROWS, truncate=False)
     return drop_zone.exit_code(audit)
 
 
+def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load new dropped files, then refresh the warehouse. Exit code 1 if a file was refused or a step failed."""
+    code = _ingest(spark, args)
+    refresh_loaded(Store(spark, args.out), args.data)
+    return code
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Keep loading the files that arrive in a folder, until interrupted."""
+    store, every = Store(spark, args.out), timedelta(seconds=args.every)
+    with suppress(KeyboardInterrupt):
+        if args.exports:
+            follow_exports(store, args.exports, args.data, every, threading.Event(), args.delimiter)
+        else:
+            follow_zone(store, args.zone, args.data, every).awaitTermination()
+    return 0
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild the trusted and reporting tables, or resume doing so. Exit code 1 if any step failed."""
     if args.start_over:
@@ -55,12 +73,18 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge a window of net flow into its stored table."""
-    table = {"adviser": net_flow_merge.ADVISER_MERGE, "client": net_flow_merge.CLIENT_MERGE}[args.grain]
     run = net_flow_merge.MergeRun(args.run_date, args.mode, args.start, args.end)
-    net_flow_merge.merge_net_flow(table, Store(spark, args.out), args.data, run)
+    net_flow_merge.merge_net_flow(MERGED_TABLES[args.grain], Store(spark, args.out), args.data, run)
     return 0
 
 
+def _staleness(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show the months in which a merged net flow table differs from a fresh calculation. Exit code 1 if any does."""
+    stale = checkpoint(live_staleness(MERGED_TABLES[args.grain], Store(spark, args.out), args.data).where("is_stale"))
+    stale.orderBy("yyyymm").show(SHOWN_ROWS)
+    return 0 if stale.isEmpty() else 1
+
+
 def _goals(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the indicator, assignment and target sheets."""
     goals.goal_run(spark, args.data, args.out, args.mode).orderBy("loaded_at").show(SHOWN_ROWS, truncate=False)
@@ -81,6 +105,13 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
     return validation.exit_code(**validation.count_severities(findings))
 
 
+def _close(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Calculate, check and repair the score-card, and publish the passing months. Exit codes as for validate."""
+    months = scorecard_close(spark, args.data, args.out, args.month, args.person, args.closing_month)
+    months.orderBy("yyyymm").show(SHOWN_ROWS)
+    return validation.exit_code(*months.agg(F.sum("errors_left"), F.sum("warnings_left")).first())
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run any job by name, and store what it gives as the table `<job>_result`."""
     job = all_jobs()[args.job]
@@ -98,7 +129,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> int:
     rows = store.read(args.table)
     nested = {name: F.to_json(name) for name, data_type in rows.dtypes if "<" in data_type}
     export_csv(store, args.table, rows.withColumns(nested))
-    print(current_export(store, args.table))
+    print(export_folder(store, args.table))
     return 0
 
 
@@ -125,28 +156,33 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action)
         return sub
 
-    ingest = command(_ingest)
-    origin = ingest.add_mutually_exclusive_group()
-    origin.add_argument("--zone", help="a drop zone; by default the archive in --data is restored to one")
-    origin.add_argument("--exports", help="a folder tree of plain CSV and JSON exports")
-    ingest.add_argument("--delimiter", default=",", help="the cell delimiter of --exports")
+    ingest, daily, follow = command(_ingest), command(_daily), command(_follow)
+    for sub in (ingest, daily, follow):
+        origin = sub.add_mutually_exclusive_group(required=sub is follow)
+        origin.add_argument("--zone", help="a drop zone; without this and --exports, the archive in --data is loaded")
+        origin.add_argument("--exports", help="a folder tree of plain CSV and JSON exports")
+        sub.add_argument("--delimiter", default=",", help="the cell delimiter of --exports")
+    follow.add_argument("--every", type=float, default=60, metavar="SECONDS", help="how often to look for new files")
 
     command(_refresh).add_argument("--start-over", action="store_true", help="do not resume an unfinished refresh")
 
     merge = command(_merge)
-    merge.add_argument("grain", choices=("adviser", "client"))
+    merge.add_argument("grain", choices=MERGED_TABLES)
     merge.add_argument("--mode", choices=net_flow_merge.MODES, default="INCREMENTAL")
     merge.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     merge.add_argument("--start", type=date.fromisoformat, help="first day of the window")
     merge.add_argument("--end", type=date.fromisoformat, help="last day of the window")
+    command(_staleness).add_argument("grain", choices=MERGED_TABLES)
 
     command(_goals).add_argument("--mode", choices=goals.MODES, default="load")
 
-    card, validate = command(_scorecard), command(_validate)
-    card.add_argument("--month", type=int, metavar="YYYYMM")
+    card, validate, close = command(_scorecard), command(_validate), command(_close)
+    for sub in (card, close):
+        sub.add_argument("--month", type=int, metavar="YYYYMM")
+    close.add_argument("--person", metavar="CRM_ID", help="recalculate only this person")
     validate.add_argument("--mode", choices=validation.MODES, default="FULL")
     validate.add_argument("--fix", action="store_true", help="first rescale weights that miss 100")
-    for sub in (card, validate):
+    for sub in (card, validate, close):
         sub.add_argument("--closing-month", type=int, default=CLOSING_MONTH, metavar="YYYYMM")
 
     command(_run).add_argument("job", choices=sorted(all_jobs()), metavar="job", help="one of: %(choices)s")
