@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidebook.sources import landed
-from tidebook.sources.landed import DROP_FILES, Landed
+from tidebook.sources.landed import DROP_FILES, LANDED_TABLES, Landed
 from tidebook.sources.store import Draft
 
-LANDED_TABLES = [table for table in vars(landed).values() if isinstance(table, Landed)]
 LOADED_AT = "2025-01-01 00:00:00"
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

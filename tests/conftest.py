@@ -1,12 +1,12 @@
 """Fixtures: one Spark session, the sample tables, and ways to make small inputs."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tests.building import NO_BROADCAST, session_settings
+from tests.building import NO_BROADCAST, session_settings, write_landed
 from tidebook.session import build_session
 from tidebook.sources.store import Store
 
@@ -55,6 +55,12 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory) -> Callable[..., DataFrame]:
+    """Run a job on the given landed rows; all other tables are empty."""
+    return lambda job, **tables: job(spark, write_landed(tmp_path_factory.mktemp("landed"), **tables))
+
+
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
     """Plan as on large data, where no side of a join is small."""

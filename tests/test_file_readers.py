@@ -37,7 +37,8 @@ def test_filters_on_name_and_arrival_skip_other_deliveries(spark, tmp_path):
     files = (file_rows(f"o/f/{name}", day, ["x"]) for name in "ab" for day in ("2025-01-01", "2025-02-01"))
     deliver(dropped(spark, *files), str(tmp_path))
     wanted = read_zone(spark, str(tmp_path), since=datetime(2025, 2, 1)).where(F.col("file_path").endswith("a"))
-    assert len(wanted.collect()) == 1
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(wanted.collect()) == 1
     scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numFiles").value() == 1
 

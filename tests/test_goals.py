@@ -15,7 +15,7 @@ from tidebook.goals.sheets import GOAL_AUDIT, ROW_STATUS
 from tidebook.goals.validation import find_goal_inconsistencies, target_batch_report
 from tidebook.plans.goals import goal_run
 from tidebook.plans.statements import statement
-from tidebook.sources.csv_export import current_export, export_csv
+from tidebook.sources.csv_export import export_csv
 from tidebook.sources.store import Store
 
 STORED_STATEMENTS = {
@@ -102,6 +102,6 @@ def test_only_managers_see_other_peoples_targets(spark):
 def test_a_new_export_takes_over_and_reads_back_exactly(spark, store):
     rows = frame(spark, "code string, day date", [('a,"b"\nç\\', None), (" padded ", "2025-01-01"), (None, None)])
     export_csv(store, "codes", rows.limit(1))
-    earlier = current_export(store, "codes")
     assert values(export_csv(store, "codes", rows)) == values(rows)
-    assert current_export(store, "codes") != earlier
+    found = spark.read.csv(f"{store.root}/exports", header=True, multiLine=True, escape='"', recursiveFileLookup=True)
+    assert found.count() == 3

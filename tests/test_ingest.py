@@ -5,7 +5,7 @@ from tidebook.ingest import feeds
 from tidebook.ingest.current import tables_after_ingest
 from tidebook.ingest.feed_jobs import ingest_snapshots
 from tidebook.ingest.loader import FILE_AUDIT, QUARANTINE, load_feed, pending_files, start_table
-from tidebook.ingest.other_feeds import column_names
+from tidebook.ingest.other_feeds import column_names, read_raw_feed
 from tidebook.ingest.register import register_upsert
 from tidebook.ingest.tables import feed_table
 from tidebook.plans.drop_zone import exit_code, load_drop_zone
@@ -106,7 +106,8 @@ def test_an_undeclared_feed_lands_in_a_table_that_follows_its_headers(spark, sto
         file_rows("o/f/deals_2025-07-02.csv", "2025-07-03", ["Etapa", "Título"], ["won", "B"]),
     )
     load_drop_zone(store, lines)
-    assert values(store.read("raw_deals"), "título", "valor", "etapa") == [("Ação", None, None), ("B", None, "won")]
+    deals = read_raw_feed(store, "deals")
+    assert values(deals, "título", "valor", "etapa") == [("Ação", None, None), ("B", None, "won")]
 
 
 def test_every_header_cell_gets_a_column_name_of_its_own(spark):

@@ -71,7 +71,7 @@ def test_distributed_rank_matches_brute_force(spark, no_broadcast, highest_first
 
 
 @pytest.mark.parametrize("amount", ["IF(id % 3 = 0, 0, id)", "1e9 + id / 100", "IF(id % 3 = 0, NULL, id)"])
-def test_ranking_one_large_group_stays_spread_over_the_tasks(spark, amount):
+def test_ranking_one_large_group_stays_spread_over_the_tasks(spark, no_broadcast, amount):
     with session_settings(spark, MANY_TASKS):
         rows = spark.range(60_000).selectExpr("id", "'all' AS team", f"CAST({amount} AS decimal(18,2)) AS amount")
         ranked = with_rank(rows, ["team"], "amount", "place")
@@ -80,6 +80,13 @@ def test_ranking_one_large_group_stays_spread_over_the_tasks(spark, amount):
     assert max(task.rows for task in tasks) < 6_000
 
 
+def test_a_tie_that_fills_one_of_many_groups_is_spread_too(spark, no_broadcast):
+    with session_settings(spark, MANY_TASKS):
+        rows = spark.range(60_000).selectExpr("id", "IF(id % 4 = 0, -1, id % 500) AS team", "IF(team < 0, 7, id) AS amount")
+        tasks = with_rank(rows, ["team"], "amount", "place").groupBy(F.spark_partition_id()).agg(F.count("place"))
+        assert max(count for _, count in tasks.collect()) < 6_000
+
+
 def test_top_per_group_keeps_ties_and_prunes_before_the_shuffle(spark):
     rows = spark.range(12, numPartitions=3).selectExpr("id % 2 AS team", "id div 4 AS points")
     top = top_per_group(rows, ["team"], [F.desc("points")], places=1)

@@ -1,17 +1,25 @@
 """Properties of the query plans that large data depends on."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tests.building import NO_BROADCAST, plan_of, session_settings
+from tidebook.gold.net_flow import CLIENT_MONTHS, FLOW_HISTORIES
+from tidebook.gold.net_flow_merge import MergeRun, window_catalog
+from tidebook.ingest import feeds
 from tidebook.plans.catalog import Catalog
+from tidebook.plans.inputs import open_catalog
 from tidebook.plans.warehouse import LAYERS
 from tidebook.reports.holdings import issuer_concentration
 from tidebook.reports.satisfaction import nps_by_reason
-from tidebook.silver.flows import REDEMPTIONS
+from tidebook.scorecard.formula_text import Formula
+from tidebook.scorecard.formulas import SOURCE_DATES, SOURCES, plan_pass
+from tidebook.silver.flows import REDEMPTIONS, gross_inflows, redemptions
 from tidebook.silver.returns import RETURNS
 from tidebook.silver.wealth import PROFILE_HISTORY, WEALTH_FACT
+from tidebook.sources.landed import CLIENT_SNAPSHOTS, DROP_FILES
 
 
 @pytest.fixture
@@ -39,3 +47,25 @@ def test_windows_and_joins_on_a_client_share_one_shuffle(catalog):
     assert plan_of(catalog[RETURNS]).count("Exchange") == 2
     # Two for the snapshots, and one each for the register and the holdings.
     assert plan_of(catalog[PROFILE_HISTORY]).count("Exchange") == 4
+
+
+def test_a_feed_is_picked_out_of_the_archive_by_a_pushed_filter(catalog):
+    assert "StringContains(file_path,cdi_)" in plan_of(feeds.RATES.archived_lines(catalog[DROP_FILES]))
+
+
+def test_the_formulas_of_one_month_read_that_month_once(catalog):
+    texts = {"SUM": "net_wealth FROM client_snapshots", "CUSTOM": "MAX(funds) FROM client_snapshots WHERE is_active"}
+    formulas = {kind: Formula.read(text, kind, SOURCE_DATES) for kind, text in texts.items()}
+    plan = plan_of(plan_pass(catalog.within_months(SOURCES, 202402, 202402)[CLIENT_SNAPSHOTS], "snap_date", formulas))
+    assert plan.count("FileScan") == 1
+    assert re.search(r"DataFilters: \[[^]]*>= 2024-02-01", plan)
+    assert "LessThanOrEqual(snap_date,2024-02-29)" in plan_of(catalog.within_months(SOURCES, 202402, 202402)[CLIENT_SNAPSHOTS])
+
+
+def test_a_windowed_merge_sums_only_its_months_and_reads_only_dates_of_the_others(spark, tiny_data, store):
+    for job in (gross_inflows, redemptions):
+        job(spark, tiny_data, store.root)
+    run = MergeRun(date(2025, 4, 1), start=date(2025, 2, 10))
+    catalog = window_catalog(open_catalog(spark, tiny_data, store.root), run)
+    assert set(re.findall(r"part=(\d+)", " ".join(catalog[CLIENT_MONTHS].inputFiles()))) == {"202502", "202503"}
+    assert set(re.findall("ReadSchema: (.*)", plan_of(catalog[FLOW_HISTORIES]))) == {"struct<client_id:bigint,flow_date:date>"}

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import crashing_on, frame, values, write_landed
-from tidebook.gold.net_flow_merge import ADVISER_MERGE, MergeRun
+from tidebook.gold.net_flow_merge import ADVISER_MERGE, CLIENT_MERGE, MergeRun, merge_net_flow, net_flow_client_merge
 from tidebook.plans.catalog import Catalog, Table
 from tidebook.plans.rebuild import Rebuild
 from tidebook.plans.run_log import RUN_LOG
 from tidebook.plans.warehouse import LAYERS, RefreshFailed, refresh_warehouse
+from tidebook.quality.staleness import live_staleness
 from tidebook.reports.satisfaction import survey_response_report
 from tidebook.silver.clients import client_dim
 from tidebook.silver.returns import RETURN_HISTORY, reload_returns
@@ -96,6 +97,28 @@ def test_a_merge_changes_only_its_window_survives_a_stop_and_repeats_without_eff
     assert values(store.read(SMALL_MERGE.name)) == merged
 
 
+def test_a_replay_repeats_its_actions_and_leaves_the_live_table_alone(spark, store, tmp_path):
+    on_time, late = (1, "2025-01-10", "7", "ted", 1, 5, "2025-01-11"), (1, "2025-01-09", "7", "ted", 1, 2, "2025-04-01")
+    data_dir = write_landed(tmp_path, flow_ledger=[on_time, late, (1, "2025-05-10", "7", "ted", 1, 1, "2025-05-11")])
+    merge_net_flow(CLIENT_MERGE, store, data_dir, MergeRun(date(2025, 7, 1), "FULL"))
+    for _ in range(2):
+        assert values(net_flow_client_merge(spark, data_dir, store.root), "action", "inflow") == [("insert", 1), ("keep", 5)]
+    assert values(Store(spark, store.root).read(CLIENT_MERGE.name), "inflow") == [1, 7]
+
+
+def test_staleness_shows_the_months_that_a_windowed_merge_left_behind(spark, store, tmp_path):
+    january, may = (1, "2025-01-10", "7", "ted", 1, 5), (1, "2025-05-10", "7", "ted", 1, 1)
+    early = write_landed(tmp_path / "early", flow_ledger=[january])
+    merge_net_flow(CLIENT_MERGE, store, early, MergeRun(date(2025, 2, 1), "FULL"))
+    later = write_landed(tmp_path / "later", flow_ledger=[january, january, (2, *january[1:]), may])
+    merge_net_flow(CLIENT_MERGE, store, later, MergeRun(date(2025, 6, 1), start=date(2025, 5, 1)))
+    assert values(store.read(CLIENT_MERGE.name), "as_of", "first_flow")[1] == ("2025-05-10", "2025-01-10")
+    assert values(live_staleness(CLIENT_MERGE, store, later)) == [
+        (202501, 1, 2, 1, 2, 5, 15, 1, 0, 1, 1, True),
+        (202505, 1, 1, 1, 1, 1, 1, 0, 0, 0, 0, False),
+    ]
+
+
 @pytest.mark.parametrize("options", [{"mode": "PARTIAL"}, {"start": date(2026, 1, 1)}])
 def test_a_merge_refuses_an_unknown_mode_or_an_empty_window(options):
     with pytest.raises(ValueError):

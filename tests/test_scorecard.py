@@ -3,16 +3,16 @@
 import pytest
 
 from tests.building import frame, values, write_landed
-from tidebook.plans.run_log import RUN_LOG
 from tidebook.scorecard.card import achievement, scorecard, weighted
-from tidebook.scorecard.formulas import Formula, FormulaError, evaluate_formulas
+from tidebook.scorecard.formula_text import Formula, FormulaError
+from tidebook.scorecard.formulas import SOURCE_DATES, evaluate_formulas
 from tidebook.scorecard.validation import (
     CORRECTIONS,
     exit_code,
     find_scorecard_issues,
-    monitor_validations,
     scorecard_autofix,
     scorecard_validation,
+    validation_monitoring,
 )
 from tidebook.scorecard.views import total_scores
 from tidebook.sources.landed import FLOW_LEDGER
@@ -30,6 +30,11 @@ WORKING_FORMULAS = {
     ("SUM", "CAST(channel AS int) FROM flow_ledger"): None,
     ("CUSTOM", "SUM(amount) / COUNT(*) FILTER (WHERE amount = 0) FROM flow_ledger"): None,
     ("CUSTOM", "MAX(amount) - MIN(amount) FROM flow_ledger WHERE direction = 1"): 9,
+    ("SUM", "amount /* it's; signed */ FROM flow_ledger -- net, don't filter"): 7,
+    ("COUNT", "* FROM flow_ledger WHERE channel <> '--' AND 1 / -abs(direction + 1) / 2e-1 < 0"): 2,
+    ("SUM", "8 / CASE WHEN amount > 5 THEN 0 ELSE 2 END * 3 % 5 FROM flow_ledger"): 4,
+    ("COUNT", "* FROM flow_ledger WHERE (amount > 0) = 1"): 2,
+    ("MAX", "direction * 2000000000.0 * 2 FROM flow_ledger"): 4_000_000_000,
 }
 BROKEN_FORMULAS = [
     ("SUM", "missing_column FROM flow_ledger"),
@@ -40,7 +45,15 @@ BROKEN_FORMULAS = [
     ("MAX", "flow_date FROM flow_ledger"),
     ("SUM", "no_such_function(amount) FROM flow_ledger"),
     ("SUM", None),
+    ("SUM", "amount FROM flow_ledger WHERE date_format(flow_date, 'YYYY') = '2024'"),
+    ("SUM", "amount FROM flow_ledger WHERE channel RLIKE '('"),
+    ("SUM", "amount FROM flow_ledger WHERE 'x' RLIKE channel"),
+    ("SUM", "to_number(channel, '999') FROM flow_ledger"),
+    ("SUM", "array(1, 2)[direction + 5] FROM flow_ledger"),
+    ("MAX", "direction * 2000000000 * 2 FROM flow_ledger"),
+    ("SUM", "amount FROM flow_ledger /* never closed"),
 ]
+INDICATORS = "indicator_code string, aggregation string, formula string, is_active boolean"
 CARD = """indicator_code string, weight decimal(18,2), achievement decimal(5,2), weighted decimal(5,2), crm_id string,
     yyyymm int, indicator_type string, has_error boolean, realized int, target_value int, status string"""
 SOUND = ("P1", 202501, "CARD", False, 1, 1)
@@ -55,7 +68,7 @@ def test_formulas_are_evaluated_and_broken_ones_stop_no_other(spark):
     definitions = [*WORKING_FORMULAS, *BROKEN_FORMULAS, ("SUM", "amount FROM flow_ledger WHERE false")]
     indicators = frame(
         spark,
-        "indicator_code string, aggregation string, formula string, is_active boolean",
+        INDICATORS,
         [(str(number), *definition, True) for number, definition in enumerate(definitions)],
     )
     results = evaluate_formulas(indicators, {"flow_ledger": frame(spark, FLOW_LEDGER, ledger)})
@@ -65,6 +78,22 @@ def test_formulas_are_evaluated_and_broken_ones_stop_no_other(spark):
     assert results.sparkSession.conf.get("spark.sql.ansi.enabled") == "true"
 
 
+def test_a_catalogue_of_any_size_is_evaluated_in_batches(spark, monkeypatch):
+    monkeypatch.setattr("tidebook.scorecard.formulas.FORMULAS_PER_PASS", 2)
+    definitions = [(str(factor), "SUM", f"{factor} * amount FROM flow_ledger", True) for factor in range(5)]
+    indicators = frame(spark, INDICATORS, definitions)
+    ledger = frame(spark, FLOW_LEDGER, [(1, "2025-01-06", "7", "ted", 1, 1)])
+    assert values(evaluate_formulas(indicators, {"flow_ledger": ledger}), "realized") == [0, 1, 2, 3, 4]
+
+
+def test_an_unreadable_source_stops_the_job_instead_of_blaming_the_formula(spark, tmp_path):
+    (tmp_path / "flow_ledger.parquet").write_text("This stands in for a damaged file.")
+    definitions = [("NET", "SUM", "amount FROM flow_ledger", True)]
+    indicators = frame(spark, INDICATORS, definitions)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        evaluate_formulas(indicators, {"flow_ledger": FLOW_LEDGER.read(spark, str(tmp_path))})
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -84,7 +113,7 @@ def test_formulas_are_evaluated_and_broken_ones_stop_no_other(spark):
 )
 def test_a_formula_cannot_leave_its_source(text):
     with pytest.raises(FormulaError):
-        Formula.read(text, "SUM")
+        Formula.read(text, "SUM", SOURCE_DATES)
 
 
 def test_achievement_is_mirrored_limited_and_rounded_once(spark):
@@ -159,4 +188,4 @@ def test_a_stored_scorecard_is_reprocessed_by_month_repaired_and_validated(spark
 
     final = Store(spark, store.root)
     assert values(final.read(CORRECTIONS), "old_weight", "weight") == [(50, 100)] * 3
-    assert values(monitor_validations(final.read(RUN_LOG)), "validations", "passed") == [(1, 1)]
+    assert values(validation_monitoring(spark, restated, store.root), "validations", "successful") == [(1, 1)] * 2

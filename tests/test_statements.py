@@ -24,6 +24,10 @@ ESTIMATING_JOBS = {
     "redemption_risk_model",
     "scorecard_anomalies",
 }
+# Its inputs are the outputs of other jobs; `test_daily` applies the statements of both in turn.
+CHAINED_JOBS = {"refresh_after_ingest"}
+# These are also run with salted joins by default; `-m sweep` adds all others.
+SALTED_BY_DEFAULT = {"client_return_ranking", "ingest_flows", "net_flow_by_client", "scorecard_ranking", "wealth_by_client"}
 
 
 def for_selected_jobs(request, check: Callable[[str], None]) -> dict[str, Future]:
@@ -55,8 +59,8 @@ def on_empty_tables(request, spark, tmp_path_factory):
     return for_selected_jobs(request, lambda name: all_jobs()[name](spark, data_dir).collect())
 
 
-def test_only_estimates_lack_a_statement():
-    assert set(all_jobs()) - set(STATED_JOBS) == ESTIMATING_JOBS
+def test_only_estimates_and_chains_lack_a_statement():
+    assert set(all_jobs()) - set(STATED_JOBS) == ESTIMATING_JOBS | CHAINED_JOBS
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
@@ -64,8 +68,9 @@ def test_job_matches_its_statement_on_awkward_data(on_awkward_data, name):
     on_awkward_data[name].result()
 
 
-@pytest.mark.sweep
-@pytest.mark.parametrize("name", STATED_JOBS)
+@pytest.mark.parametrize(
+    "name", [pytest.param(name, marks=() if name in SALTED_BY_DEFAULT else pytest.mark.sweep) for name in STATED_JOBS]
+)
 def test_job_matches_its_statement_with_shuffled_and_salted_joins(without_broadcasts, name):
     without_broadcasts[name].result()
 

@@ -75,3 +75,14 @@ def test_scratch_space_is_never_machine_local_on_a_cluster(spark):
     cluster.conf.get.return_value = "hdfs:/shared"
     scratch_folder(cluster, "trial")
     cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:/shared")
+
+
+def test_compacting_keeps_the_rows_and_leaves_adopted_data_in_place(spark, store, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "history"))
+    with store.publishing() as draft:
+        draft.adopt("ids", str(tmp_path / "history"), spark.range(1).schema)
+        for number in (1, 2, 3):
+            draft.append("ids", spark.range(number, number + 1))
+    store.compact(max_folders=3)
+    assert len(store.folders("ids")) == 2
+    assert (values(store.read("ids")), values(store.read("ids", adopted=False))) == ([0, 1, 2, 3], [1, 2, 3])

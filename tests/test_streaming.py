@@ -1,5 +1,7 @@
 """The streams end in the same tables wherever batches end, and after stops and repeated batches."""
 
+from unittest import mock
+
 from tests.building import crashing_on, dropped, file_rows, frame, values
 from tests.comparison import assert_matches_statement
 from tidebook.plans.statements import statement
@@ -38,11 +40,13 @@ def test_the_sink_skips_a_batch_that_it_has_applied(spark, store):
     assert values(store.read("latest")) == [(1, "b"), (2, "a"), (3, "a")]
 
 
-def test_the_sink_moves_a_row_out_of_its_old_partition(spark, store):
-    sink = UpsertSink(store, "latest", ("id",), partition="value", rows_can_move=True)
-    for batch_no, rows in enumerate(([(1, "a"), (2, "b")], [(1, "c")])):
-        sink(frame(spark, "id int, value string", rows), batch_no)
-    assert values(store.read("latest")) == [(1, "c"), (2, "b")]
+def test_the_sink_moves_a_row_out_of_its_old_partition_and_touches_no_other(spark, store):
+    sink = UpsertSink(store, "latest", ("id",), partition="value", may_be_in="history")
+    sink(frame(spark, "id int, value string, history array<string>", [(1, "a", ["a"]), (2, "b", ["b"])]), 0)
+    with mock.patch.object(store, "scan", wraps=store.scan) as scan:
+        sink(frame(spark, "id int, value string, history array<string>", [(1, "c", ["a", "c"])]), 1)
+    assert not any(folder.endswith("=b") for call in scan.call_args_list for folder in call.args[1])
+    assert values(store.read("latest"), "id", "value") == [(1, "c"), (2, "b")]
 
 
 def test_a_flow_file_counts_once_however_often_it_is_delivered(spark, store):
