@@ -36,7 +36,8 @@ def test_batches_are_full_numbered_without_gaps_and_the_same_on_any_cluster(spar
     sequences = with_clashes(frame(spark, "doc_id bigint, n_tokens int", [*enumerate(lengths), (0, lengths[0])]))
     placed = assign_batches(sequences, SMALL)
     assert kept_clashes(placed) == set(CLASHING_COLUMNS) - {"bucket"}
-    rows = values(placed, "batch_id", "slot", "padded_length", "n_tokens", "doc_id")
+    shown = ("batch_id", "slot", "padded_length", "n_tokens", "doc_id")
+    rows = values(placed, *shown)
     boundaries = optimal_boundaries(Counter(row[3] or 1 for row in rows), SMALL.buckets)
     assert len(rows) == 601 and all(row[2] == min(b for b in boundaries if b >= (row[3] or 1)) for row in rows)
     expected, first = [], 0
@@ -46,7 +47,7 @@ def test_batches_are_full_numbered_without_gaps_and_the_same_on_any_cluster(spar
         first = expected[-1][0] + 1
     assert [row[:3] for row in rows] == expected
     with session_settings(spark, {"spark.sql.shuffle.partitions": "11"}):
-        assert values(assign_batches(sequences, SMALL), "batch_id", "slot", "padded_length", "n_tokens", "doc_id") == rows
+        assert values(assign_batches(sequences, SMALL), *shown) == rows
 
 
 def test_one_crowded_bucket_is_ranked_by_many_tasks(spark):

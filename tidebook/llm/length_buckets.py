@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.corpus import free_name, lot, text_of
 from tidebook.llm.tokenizer import ENCODING_CHUNK_BYTES, id_blobs, load_vocabulary
-from tidebook.llm.words import in_chunks, ranges
+from tidebook.llm.words import bounds_of, in_chunks, ranges
 from tidebook.operators.joins import shuffle_tasks
 from tidebook.sources.scratch import scratch_table
 
 # The end-of-text token of the default vocabulary.
 END_OF_TEXT = 50256
+# Many slices of equally many tokens each load the tasks evenly.
+SLICES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -107,18 +109,18 @@ def assign_batches(
     histogram = dict(sequences.groupBy(F.least(length, F.lit(batching.max_length + 1))).count().collect())
     if max(histogram, default=0) > batching.max_length:
         raise ValueError(f"A sequence is longer than {batching.max_length} tokens; cut it first.")
-    bucket = _bucket_of(length, histogram, batching)
+    bucket = _bucket_of(length, histogram, batching, SLICES_PER_TASK * shuffle_tasks(sequences))
 
     # A bucket may hold most rows, so it is ranked in slices of the shuffled order, offset by the slices before.
     cell, ahead, rank = (free_name(sequences, stem) for stem in ("cell", "ahead", "rank"))
     order = lot(*shuffle_by, "n_tokens")
-    slice_number = F.floor(order * shuffle_tasks(sequences))
+    slice_number = F.floor(order * bucket["slices"])
     celled = sequences.withColumn(cell, F.struct(bucket["number"].alias("bucket"), slice_number.alias("slice")))
     earlier = Window.partitionBy(f"{cell}.bucket").orderBy(f"{cell}.slice")
     offsets = celled.groupBy(cell).count().select(cell, (F.sum("count").over(earlier) - F.col("count")).alias(ahead))
     in_cell = F.row_number().over(Window.partitionBy(cell).orderBy(order, *shuffle_by)) - 1
-    # There is one offset per bucket and task, whatever the size of the data.
-    ranked = celled.join(F.broadcast(offsets), cell).withColumn(rank, F.col(ahead) + in_cell)
+    # One shuffle of the sequences serves both the join and the window.
+    ranked = celled.join(offsets, cell).withColumn(rank, F.col(ahead) + in_cell)
     placed = {
         "bucket": bucket["number"],
         "padded_length": bucket["length"],
@@ -128,13 +130,19 @@ def assign_batches(
     return ranked.withColumns(placed).drop(cell, ahead, rank)
 
 
-def _bucket_of(length: Column, histogram: Mapping[int, int], batching: Batching) -> Column:
-    """A struct of the bucket's number, padded length, sequences per batch and first batch id."""
-    buckets, below, first_batch = [], 0, 0
-    for number, boundary in enumerate(optimal_boundaries(histogram, batching.buckets) or [batching.max_length]):
-        capacity = batching.token_budget // boundary
-        fields = {"number": number, "length": boundary, "capacity": capacity, "first_batch": np.int64(first_batch)}
-        buckets.append(F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
-        first_batch += -(-sum(count for size, count in histogram.items() if below < size <= boundary) // capacity)
-        below = boundary
+def _bucket_of(length: Column, histogram: Mapping[int, int], batching: Batching, slices: int) -> Column:
+    """A struct of the bucket's number, padded length, sequences per batch, first batch id and share of `slices`."""
+    boundaries = optimal_boundaries(histogram, batching.buckets) or [batching.max_length]
+    counts = np.zeros(len(boundaries), np.int64)
+    np.add.at(counts, np.searchsorted(boundaries, list(histogram)), np.fromiter(histogram.values(), np.int64))
+    tokens, capacities = counts * boundaries, batching.token_budget // np.array(boundaries)
+    columns = {
+        "number": range(len(boundaries)),
+        "length": boundaries,
+        "capacity": capacities,
+        "first_batch": bounds_of(-(-counts // capacities)),
+        "slices": np.ceil(tokens / max(tokens.sum(), 1) * slices),
+    }
+    fields = ([F.lit(value).alias(name) for value in values] for name, values in columns.items())
+    buckets = map(F.struct, *fields)
     return F.filter(F.array(*buckets), lambda bucket: bucket["length"] >= length)[0]
