@@ -20,7 +20,9 @@ _RULES = {
     "people": ({"crm_id", "person_name", "started_on"}, ("crm_id",)),
     "org_units": ({"unit_id", "unit_name"}, ("unit_id",)),
     "goal_sheets": ({"loaded_at", "row_id", "sheet"}, ("row_id",)),
-    "processing_log": ({"log_id", "processing_id", "processing_type", "start_time", "status", "executed_by"}, ("log_id",)),
+    "processing_log": (
+        {"log_id", "processing_id", "processing_type", "start_time", "status", "executed_by"}, ("log_id",)
+    ),
 }
 _ODD_CELLS = (
     None, "", " ", "\N{NO-BREAK SPACE}\t", "nan", " None ", "A", "-", "a-20001 ", "31/02/2025", "01.07.2025",

@@ -22,7 +22,9 @@ def landed(folder, amount: int, february: int) -> str:
     return write_landed(
         folder,
         people=[("P1", "Name", "1"), ("P2", "Name", "2")],
-        indicator_sheet=[(1, "2025-01-01", "NET", "Net", None, None, None, "amount FROM flow_ledger", None, "1", "card")],
+        indicator_sheet=[
+            (1, "2025-01-01", "NET", "Net", None, None, None, "amount FROM flow_ledger", None, "1", "card")
+        ],
         goal_sheets=[{**row, "row_id": number} for number, row in enumerate(sheets)],
         flow_ledger=[
             (1, f"2025-0{month}-05", code, "ted", 1, february if month == 2 else amount)

@@ -31,7 +31,9 @@ AFTER_LOADING = {
     "client_snapshots": ("true", {"ingest_snapshots": ""}),
     "client_register": ("true", {"ingest_register": ""}),
     "monthly_returns": ("true", {"ingest_returns": ""}),
-    "holdings": ("true", {"ingest_positions": "'house' AS custody", "ingest_external_positions": "'external' AS custody"}),
+    "holdings": (
+        "true", {"ingest_positions": "'house' AS custody", "ingest_external_positions": "'external' AS custody"}
+    ),
     "survey_records": ("true", {"ingest_survey_sends": "'send' AS side", "ingest_survey_answers": "'answer' AS side"}),
 }
 EFFORT_HEADER = ["Ano/Mês", "Código AAI", "IEA final"]
@@ -45,18 +47,24 @@ def write_loaded_tables(data_dir: str, folder) -> str:
             parts = [f"FROM {table.name} WHERE {remaining}"]
             parts += [f"SELECT *, {marks} FROM ({statement(job)})" for job, marks in jobs.items()]
             landed = connection.table(table.name)
-            typed = ", ".join(f'try_cast("{name}" AS {kind}) AS "{name}"' for name, kind in zip(landed.columns, landed.types))
+            typed = ", ".join(
+                f'try_cast("{name}" AS {kind}) AS "{name}"' for name, kind in zip(landed.columns, landed.types)
+            )
             rows = connection.sql(f"SELECT {typed} FROM ({' UNION ALL BY NAME '.join(parts)})")
             pq.write_table(rows.to_arrow_table(), table.path(str(folder)))
     return str(folder)
 
 
-def test_the_daily_run_equals_a_refresh_of_the_loaded_tables_and_takes_in_later_files(spark, tiny_data, store, tmp_path):
+def test_the_daily_run_equals_a_refresh_of_the_loaded_tables_and_takes_in_later_files(
+    spark, tiny_data, store, tmp_path
+):
     expected = []
     with connect(write_loaded_tables(tiny_data, tmp_path)) as connection:
         for layer, name in ((layer, job.table.name) for layer, jobs in LAYERS.items() for job in jobs):
             rows = connection.sql(statement(name))
-            dates = [f"strftime({column}, '%Y%m')::INT" for column, kind in zip(rows.columns, rows.types) if kind == "DATE"]
+            dates = [
+                f"strftime({column}, '%Y%m')::INT" for column, kind in zip(rows.columns, rows.types) if kind == "DATE"
+            ]
             month = "yyyymm" if "yyyymm" in rows.columns else dates[0]
             sums = "".join(f" + coalesce(sum({column}), 0)" for column in CONTROL_COLUMNS if column in rows.columns)
             expected += [(name, layer, *row) for row in rows.aggregate(f"{month}, count(*), 0{sums}", month).fetchall()]
@@ -102,7 +110,9 @@ def test_a_first_export_adds_to_the_archived_history_and_every_file_is_audited(s
 def test_a_running_watch_loads_a_delivery_of_many_parts_whole_and_once(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr("tidebook.sources.drop_zone.LINES_PER_PART", 2)
     zone, clients = str(tmp_path / "zone"), [[str(client)] for client in range(10)]
-    file = dropped(spark, file_rows("transferencia_clientes_2025-07-01.csv", "2025-07-02", ["Código do Cliente"], *clients))
+    file = dropped(
+        spark, file_rows("transferencia_clientes_2025-07-01.csv", "2025-07-02", ["Código do Cliente"], *clients)
+    )
     deliver(dropped(spark, file_rows("notes.txt", "2025-07-01", ["not a feed"])), zone)
     watch = follow_zone(store, zone, every=timedelta(milliseconds=100))
     try:

@@ -33,6 +33,10 @@ def test_drop_zone_round_trip_keeps_names_times_and_cells(spark, tmp_path):
     assert set(values(list_zone(spark, str(tmp_path)))) == set(values(lines, *FILE))
 
 
+def test_a_zone_without_deliveries_is_empty(spark, tmp_path):
+    assert list_zone(spark, str(tmp_path)).isEmpty() and read_zone(spark, str(tmp_path)).isEmpty()
+
+
 def test_filters_on_name_and_arrival_skip_other_deliveries(spark, tmp_path):
     files = (file_rows(f"o/f/{name}", day, ["x"]) for name in "ab" for day in ("2025-01-01", "2025-02-01"))
     deliver(dropped(spark, *files), str(tmp_path))

@@ -82,7 +82,9 @@ def test_ranking_one_large_group_stays_spread_over_the_tasks(spark, no_broadcast
 
 def test_a_tie_that_fills_one_of_many_groups_is_spread_too(spark, no_broadcast):
     with session_settings(spark, MANY_TASKS):
-        rows = spark.range(60_000).selectExpr("id", "IF(id % 4 = 0, -1, id % 500) AS team", "IF(team < 0, 7, id) AS amount")
+        rows = spark.range(60_000).selectExpr(
+            "id", "IF(id % 4 = 0, -1, id % 500) AS team", "IF(team < 0, 7, id) AS amount"
+        )
         tasks = with_rank(rows, ["team"], "amount", "place").groupBy(F.spark_partition_id()).agg(F.count("place"))
         assert max(count for _, count in tasks.collect()) < 6_000
 

@@ -56,10 +56,11 @@ def test_a_feed_is_picked_out_of_the_archive_by_a_pushed_filter(catalog):
 def test_the_formulas_of_one_month_read_that_month_once(catalog):
     texts = {"SUM": "net_wealth FROM client_snapshots", "CUSTOM": "MAX(funds) FROM client_snapshots WHERE is_active"}
     formulas = {kind: Formula.read(text, kind, SOURCE_DATES) for kind, text in texts.items()}
-    plan = plan_of(plan_pass(catalog.within_months(SOURCES, 202402, 202402)[CLIENT_SNAPSHOTS], "snap_date", formulas))
+    february = catalog.within_months(SOURCES, 202402, 202402)[CLIENT_SNAPSHOTS]
+    plan = plan_of(plan_pass(february, "snap_date", formulas))
     assert plan.count("FileScan") == 1
     assert re.search(r"DataFilters: \[[^]]*>= 2024-02-01", plan)
-    assert "LessThanOrEqual(snap_date,2024-02-29)" in plan_of(catalog.within_months(SOURCES, 202402, 202402)[CLIENT_SNAPSHOTS])
+    assert "LessThanOrEqual(snap_date,2024-02-29)" in plan_of(february)
 
 
 def test_a_windowed_merge_sums_only_its_months_and_reads_only_dates_of_the_others(spark, tiny_data, store):
@@ -68,4 +69,6 @@ def test_a_windowed_merge_sums_only_its_months_and_reads_only_dates_of_the_other
     run = MergeRun(date(2025, 4, 1), start=date(2025, 2, 10))
     catalog = window_catalog(open_catalog(spark, tiny_data, store.root), run)
     assert set(re.findall(r"part=(\d+)", " ".join(catalog[CLIENT_MONTHS].inputFiles()))) == {"202502", "202503"}
-    assert set(re.findall("ReadSchema: (.*)", plan_of(catalog[FLOW_HISTORIES]))) == {"struct<client_id:bigint,flow_date:date>"}
+    assert set(re.findall("ReadSchema: (.*)", plan_of(catalog[FLOW_HISTORIES]))) == {
+        "struct<client_id:bigint,flow_date:date>"
+    }

@@ -60,7 +60,11 @@ def test_net_flow_counts_among_the_adviser_tables(run):
 
 
 def test_a_month_with_only_redemptions_does_not_reconcile(run):
-    ledger = [(1, "2025-01-31", "7", "ted", 1, 5), (2, "2025-01-01", "7", "ted", -1, -2), (1, "2025-02-01", "7", "ted", -1, -1)]
+    ledger = [
+        (1, "2025-01-31", "7", "ted", 1, 5),
+        (2, "2025-01-01", "7", "ted", -1, -2),
+        (1, "2025-02-01", "7", "ted", -1, -1),
+    ]
     months = run(flow_reconciliation, flow_ledger=ledger, client_snapshots=[snapshot(1, "2025-01-15")])
     assert values(months.where("yyyymm BETWEEN 202501 AND 202503")) == [
         (202501, 2, 1, 2, 3, 3, 3, "ok"),
@@ -103,9 +107,15 @@ def test_a_share_of_exactly_100_is_no_excess_and_ties_for_the_worst_go_to_the_lo
 
 
 def test_segments_are_read_on_the_latest_day_only(run):
-    snapshots = [snapshot(1, day, is_active=True, net_wealth=25, declared_wealth=100) for day in ("2025-01-15", "2025-01-31")]
-    register = [{"client_id": client, "tax_id": "1/2", "segment": name} for client, name in ((1, " Ação"), (2, "AÇÃO "))]
-    found = run(wealth_by_status_and_segment, client_snapshots=[*snapshots, snapshot(2, "2025-01-31")], client_register=register)
+    snapshots = [
+        snapshot(1, day, is_active=True, net_wealth=25, declared_wealth=100) for day in ("2025-01-15", "2025-01-31")
+    ]
+    register = [
+        {"client_id": client, "tax_id": "1/2", "segment": name} for client, name in ((1, " Ação"), (2, "AÇÃO "))
+    ]
+    found = run(
+        wealth_by_status_and_segment, client_snapshots=[*snapshots, snapshot(2, "2025-01-31")], client_register=register
+    )
     assert values(found) == [
         ("company_segment", "2025-01-31", "ação", 2, 25, 25),
         ("status", "2025-01-15", "ativo", 1, 25, 25),

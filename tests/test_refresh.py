@@ -102,7 +102,9 @@ def test_a_replay_repeats_its_actions_and_leaves_the_live_table_alone(spark, sto
     data_dir = write_landed(tmp_path, flow_ledger=[on_time, late, (1, "2025-05-10", "7", "ted", 1, 1, "2025-05-11")])
     merge_net_flow(CLIENT_MERGE, store, data_dir, MergeRun(date(2025, 7, 1), "FULL"))
     for _ in range(2):
-        assert values(net_flow_client_merge(spark, data_dir, store.root), "action", "inflow") == [("insert", 1), ("keep", 5)]
+        assert values(net_flow_client_merge(spark, data_dir, store.root), "action", "inflow") == [
+            ("insert", 1), ("keep", 5)
+        ]
     assert values(Store(spark, store.root).read(CLIENT_MERGE.name), "inflow") == [1, 7]
 
 

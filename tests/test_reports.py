@@ -63,7 +63,9 @@ def test_a_tie_for_twentieth_place_lengthens_the_league(run):
 
 def test_draining_starts_above_three_negative_months_and_idling_before_three_months(run):
     ledger = [cash(1, f"2025-0{month}-15", "other", 1) for month in (1, 2, 3, 4)]
-    ledger += [cash(1, f"2025-0{month}-01", code, -2) for code, months in (("3", "123"), ("4", "1234")) for month in months]
+    ledger += [
+        cash(1, f"2025-0{month}-01", code, -2) for code, months in (("3", "123"), ("4", "1234")) for month in months
+    ]
     flagged = run(adviser_flow_risk, flow_ledger=ledger, people=[(f"P{code}", "Name", code) for code in "034"])
     assert values(flagged, "adviser_code", "negative_sum", "is_draining", "last_as_of", "is_idle") == [
         ("0", 0, False, None, True),
@@ -80,7 +82,9 @@ def test_a_missing_month_does_not_break_a_streak_but_a_zero_does(run):
 
 
 def test_channel_totals_take_amounts_as_stored_and_run_on(run):
-    ledger = [cash(1, "2025-01-31", "a", 10)] * 2 + [(2, "2025-02-01", "a", "ted", -1, 3), (2, "2025-02-01", "a", "ted", 0, 7)]
+    ledger = [cash(1, "2025-01-31", "a", 10)] * 2 + [
+        (2, "2025-02-01", "a", "ted", -1, 3), (2, "2025-02-01", "a", "ted", 0, 7)
+    ]
     assert values(run(flow_by_channel, flow_ledger=[*ledger, cash(1, "2025-02-01", "a", -4, "TED")])) == [
         ("TED", 202502, 1, 1, 0, -4, -4, -4),
         ("ted", 202501, 2, 1, 20, 0, 20, 20),

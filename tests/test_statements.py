@@ -27,7 +27,9 @@ ESTIMATING_JOBS = {
 # Its inputs are the outputs of other jobs; `test_daily` applies the statements of both in turn.
 CHAINED_JOBS = {"refresh_after_ingest"}
 # These are also run with salted joins by default; `-m sweep` adds all others.
-SALTED_BY_DEFAULT = {"client_return_ranking", "ingest_flows", "net_flow_by_client", "scorecard_ranking", "wealth_by_client"}
+SALTED_BY_DEFAULT = {
+    "client_return_ranking", "ingest_flows", "net_flow_by_client", "scorecard_ranking", "wealth_by_client"
+}
 
 
 def for_selected_jobs(request, check: Callable[[str], None]) -> dict[str, Future]:

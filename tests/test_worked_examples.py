@@ -45,8 +45,8 @@ def card_of(spark, *rows: tuple):
 
 def test_the_benchmark_compounds_over_months_with_rates_and_restarts_each_year(run):
     rates = rate_file(d31_12_2024=10, d02_01_2025=10, d31_01_2025=10, d01_04_2025=-50)
-    months = run(benchmark_compounded, drop_files=rates).select("yyyymm", "r_month", "r_3m", "r_qtd", "r_ytd").distinct()
-    assert values(months) == [
+    months = run(benchmark_compounded, drop_files=rates).select("yyyymm", "r_month", "r_3m", "r_qtd", "r_ytd")
+    assert values(months.distinct()) == [
         approx((202412, 0.1, 0.1, 0.1, 0.1)),
         approx((202501, 0.21, 0.331, 0.21, 0.21)),
         approx((202504, -0.5, -0.3345, -0.5, -0.395)),
@@ -87,7 +87,9 @@ def test_a_profile_ages_on_the_birthday_and_counts_started_months(run):
         return {**known, "snap_date": day, "net_wealth": net, "declared_wealth": declared}
 
     snapshots = [snapshot("2025-01-01", 5, 0), snapshot("2025-01-31", None, 4), snapshot("2025-02-01", 5, 4)]
-    profiles = run(client_profile_history, client_snapshots=[*snapshots, {**snapshot("2025-02-01", 1, 4), "adviser_code": "8"}])
+    profiles = run(
+        client_profile_history, client_snapshots=[*snapshots, {**snapshot("2025-02-01", 1, 4), "adviser_code": "8"}]
+    )
     assert values(profiles, "months_as_client", "age_band", "sow_fraction", "status") == [
         (0, "Menor de 18", None, "INATIVO"),
         (1, "18-25", 0, "INATIVO"),
@@ -106,7 +108,9 @@ def test_the_client_table_keeps_months_with_only_flows_and_carries_the_last_scor
             for name, day, score in answers
         ],
     )
-    assert values(rows, "yyyymm", "net_wealth", "net_flow", "last_score") == [(202501, 50, 0, None), (202503, None, 3, 8)]
+    assert values(rows, "yyyymm", "net_wealth", "net_flow", "last_score") == [
+        (202501, 50, 0, None), (202503, None, 3, 8)
+    ]
 
 
 def test_four_reporting_tables_add_up_to_one_score_beside_a_broken_formula(spark, store, run):

@@ -37,9 +37,10 @@ def build_client_360(
     surveys: DataFrame,
 ) -> DataFrame:
     """Every month in which a client has wealth or flows, with their return and their latest score by then."""
+    client_day = ["client_id", "snap_date"]
     month_ends = (
-        wealth.select("client_id", "snap_date", "adviser_code", "unit_name", "net_wealth", "potential")
-        .join(profiles.select("client_id", "snap_date", "status", "months_as_client"), ["client_id", "snap_date"], "left")
+        wealth.select(*client_day, "adviser_code", "unit_name", "net_wealth", "potential")
+        .join(profiles.select(*client_day, "status", "months_as_client"), client_day, "left")
         .withColumn("yyyymm", yyyymm("snap_date"))
     )
     flows = client_flows.where(IS_REPORTED).groupBy(_CLIENT_MONTH).agg(*(total(name).alias(name) for name in _AMOUNTS))

@@ -79,7 +79,8 @@ class Feed:
         """
         own = archive.where(self.may_own())
         spellings = own.select(F.left(file_name(), F.lit(len(self.handler) + 1))).distinct().collect()
-        return own.where(reduce(or_, (F.col("file_path").contains(spelling) for (spelling,) in spellings), F.lit(False)))
+        spelled = (F.col("file_path").contains(spelling) for (spelling,) in spellings)
+        return own.where(reduce(or_, spelled, F.lit(False)))
 
     def header_findings(self) -> dict[str, Column]:
         """What a file's `header` lacks, what it has too many, and whether that refuses the file."""

@@ -6,7 +6,8 @@ WITH facts(table_name, client_id, adviser_code, dated) AS (
     UNION ALL SELECT 'wealth_fact', client_id, adviser_code, snap_date FROM wealth_fact
     UNION ALL SELECT 'survey_fact', client_id, adviser_code, delivered_on FROM survey_fact
     UNION ALL SELECT 'client_profile_history', client_id, adviser_code, snap_date FROM client_profile_history
-    UNION ALL SELECT 'returns_compounded', client_id, '', make_date(yyyymm // 100, yyyymm % 100, 1) FROM returns_compounded
+    UNION ALL
+    SELECT 'returns_compounded', client_id, '', make_date(yyyymm // 100, yyyymm % 100, 1) FROM returns_compounded
     UNION ALL SELECT 'effort_index', 0, adviser_code, make_date(yyyymm // 100, yyyymm % 100, 1) FROM effort_index
     UNION ALL SELECT 'benchmark_compounded', 0, '', rate_date FROM benchmark_compounded
 )

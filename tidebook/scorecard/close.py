@@ -43,16 +43,18 @@ _SUMMARY = f"yyyymm int, {' bigint, '.join(_FIGURES)} bigint, exit_code int, is_
 def compare_findings(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every finding of either check: whether it `was_found` before the repair, and whether it `is_fixed` now."""
     both = before.withColumn("is_early", F.lit(True)).union(after.withColumn("is_early", F.lit(False)))
-    return both.groupBy(before.columns).agg(F.some("is_early").alias("was_found"), F.every("is_early").alias("is_fixed"))
+    return both.groupBy(before.columns).agg(
+        F.some("is_early").alias("was_found"), F.every("is_early").alias("is_fixed")
+    )
 
 
 def count_months(card: DataFrame, findings: DataFrame) -> DataFrame:
     """The figures of each month that has a row on the repaired card or a finding."""
-    counted = (
+    by_card, by_finding = (
         rows.groupBy("yyyymm").agg(*(F.expr(count).alias(name) for name, count in counts.items()))
         for rows, counts in ((card, _CARD_COUNTS), (findings, _FINDING_COUNTS))
     )
-    return next(counted).join(next(counted), "yyyymm", "full").fillna(0).select("yyyymm", *_FIGURES)
+    return by_card.join(by_finding, "yyyymm", "full").fillna(0).select("yyyymm", *_FIGURES)
 
 
 def _replace_scope(draft: Draft, table: str, rows: DataFrame, month: int | None, person: str | None) -> DataFrame:
@@ -103,7 +105,8 @@ def scorecard_close(
             partial(draft.append, CORRECTIONS, list_corrections(fixed)),
         )
         # One row per calendar month.
-        months = {row: exit_code(row.errors_left, row.warnings_left) for row in count_months(repaired, findings).collect()}
+        counted = count_months(repaired, findings).collect()
+        months = {row: exit_code(row.errors_left, row.warnings_left) for row in counted}
         left = {name: sum(row[f"{name}_left"] for row in months) for name in ("errors", "warnings")}
         validation.record(draft, OUTCOMES[exit_code(**left)], **left)
 

@@ -15,8 +15,9 @@ import uuid
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tidebook.operators.joins import lookup
 from tidebook.plans.concurrency import side_by_side
@@ -75,28 +76,33 @@ def arrived_since(moment: datetime) -> Column:
     return F.col("arrived_at") >= F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def _listed(reader, zone: str) -> DataFrame:
-    listed = reader.schema(_LIST).option("recursiveFileLookup", True).json(f"{zone}/*=*/content=list")
+def _folders(spark: SparkSession, zone: str, content: str) -> list[str]:
+    return [f"{zone}/{name}/content={content}" for name in files.names_in(spark, zone) if "=" in name]
+
+
+def _listed(reader: DataFrameReader | DataStreamReader, folders: str | list[str]) -> DataFrame:
+    listed = reader.schema(_LIST).option("recursiveFileLookup", True).json(folders)
     return listed.withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
 
 
 def list_zone(spark: SparkSession, zone: str) -> DataFrame:
     """The `FILE` columns of every delivery under `zone`, without opening any."""
-    return _listed(spark.read, zone).select(*FILE)
+    return _listed(spark.read, _folders(spark, zone, "list")).select(*FILE)
 
 
 def watch_zone(spark: SparkSession, zone: str) -> DataFrame:
     """A stream with one row per delivery, so that no batch can hold part of a file. See `read_deliveries`."""
-    return _listed(spark.readStream.options(**files.ANY_FILE_AGE), zone)
+    return _listed(spark.readStream.options(**files.ANY_FILE_AGE), f"{zone}/*=*/content=list")
 
 
 def read_deliveries(listed: DataFrame, zone: str) -> DataFrame:
     """The lines of some rows of `watch_zone`. A file that was delivered several times is read once."""
-    stored = listed.sparkSession.read.schema(_LINES).option("basePath", zone).json(f"{zone}/*=*/content=lines")
+    spark = listed.sparkSession
+    stored = spark.read.schema(_LINES).option("basePath", zone).json(_folders(spark, zone, "lines"))
     once = listed.groupBy(*FILE).agg(F.min("delivery").alias("delivery"))
     return lookup(stored, once, ["delivery"], "inner").select(*FILE, "line_no", "cells")
 
 
 def read_zone(spark: SparkSession, zone: str, since: datetime = datetime.min) -> DataFrame:
     """The lines of the deliveries under `zone`. `since`, and filters on `file_path`, skip whole folders."""
-    return read_deliveries(_listed(spark.read, zone).where(arrived_since(since)), zone)
+    return read_deliveries(_listed(spark.read, _folders(spark, zone, "list")).where(arrived_since(since)), zone)
