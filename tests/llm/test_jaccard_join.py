@@ -56,7 +56,7 @@ def test_bands_agree_as_often_as_the_similarity_predicts(spark):
 
 
 def test_classes_and_link_counts_equal_brute_force_when_families_span_many_tiles(spark, no_broadcast, monkeypatch):
-    monkeypatch.setattr("tidebook.llm.jaccard_join.BLOCK_TEXTS", 4)
+    monkeypatch.setattr("tidebook.llm.candidate_tiles.BLOCK_TEXTS", 4)
     rows = list(enumerate(families()))
     assert values(similarity_classes(documents(spark, rows))) == brute_force.similarity_classes(rows)
 
@@ -72,7 +72,9 @@ def test_pairs_carry_the_exact_similarity_and_the_threshold_itself_links(spark):
 
 
 def test_odd_rows_get_a_class_and_one_row_of_each_stays(spark):
-    rows = [*ODD_ROWS, (8, prose("no id", 30).upper() + "!", "c"), (9, with_changes(prose("long", 60_000), [5], 0), "c")]
+    rows = [
+        *ODD_ROWS, (8, prose("no id", 30).upper() + "!", "c"), (9, with_changes(prose("long", 60_000), [5], 0), "c")
+    ]
     docs = with_clashes(documents(spark, rows))
     expected = brute_force.similarity_classes([row[:2] for row in rows])
     assert ordered(similarity_classes(docs).collect()) == ordered(expected)
@@ -82,7 +84,16 @@ def test_odd_rows_get_a_class_and_one_row_of_each_stays(spark):
 
 
 def test_dropping_near_duplicates_keeps_the_first_of_each_brute_force_class(spark, monkeypatch):
-    monkeypatch.setattr("tidebook.llm.jaccard_join.BLOCK_TEXTS", 4)
+    monkeypatch.setattr("tidebook.llm.candidate_tiles.BLOCK_TEXTS", 4)
     rows = list(enumerate(families()))
     firsts = sorted({class_id for _, class_id, _ in brute_force.similarity_classes(rows)})
     assert values(drop_near_duplicates(documents(spark, rows)), "doc_id") == firsts
+
+
+def test_a_tight_family_is_counted_exactly_without_comparing_its_members(spark, monkeypatch):
+    def refuse(*arguments):
+        raise AssertionError("a tile was verified")
+
+    monkeypatch.setattr("tidebook.llm.jaccard_join.tile_links", refuse)
+    family = [with_changes(prose("base", 300), [number % 300], number) for number in range(1200)]
+    assert values(similarity_classes(numbered(spark, family))) == [(number, 0, 1199) for number in range(1200)]

@@ -1,13 +1,10 @@
 """Self-join of documents on the Jaccard similarity of their word n-gram sets, by MinHash banding.
 
-Exact copies become one *text* first. Texts are shuffled on their band hashes, and those that meet in a bucket are
-candidates. A bucket is never expanded into pairs. Instead each candidate joins one *block* of bounded size, chosen
-so that texts that meet tend to share it, and every two blocks that meet in some bucket form a *tile*. One task
-compares the full n-gram sets of a tile with a matrix product. A pair lies in exactly one tile however many bands it
-shares, and a huge bucket becomes many ordinary tiles.
-
-Words are runs of letters and digits, in any case. A text of fewer than `ngram` words is a single n-gram. Null is the
-empty text, and texts without words are linked only to their exact copies.
+Exact copies become one *text* first. Texts are shuffled on their band hashes (`minhash`), and those that meet are
+verified on their full n-gram sets (`candidate_tiles`).
+
+Words are runs of letters and digits, in any case. A text of fewer than `ngram` words is a single n-gram, and one of
+any length counts whole. Null is the empty text, and texts without words are linked only to their exact copies.
 """
 
 from dataclasses import dataclass
@@ -15,21 +12,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.llm.candidate_tiles import find_candidates, find_cores, tile_links, tiles
 from tidebook.llm.components import connected_components, relabel
-from tidebook.llm.corpus import one_row_of_each, row_key, rows_without, text_of, with_texts
+from tidebook.llm.corpus import one_row_of_each, row_key, rows_without, text_of
 from tidebook.llm.minhash import choose_banding, sketch
-from tidebook.llm.words import fold, shingles, split_words
 from tidebook.operators.joins import lookup
 from tidebook.sources.scratch import checkpoint, scratch_table
 
-# A block is filled to this many n-grams or texts, whichever comes first. That bounds the memory of a tile.
-BLOCK_NGRAMS, BLOCK_TEXTS = 500_000, 500
-# A tile's incidence matrix is multiplied this many n-grams at a time.
-_MATRIX_COLUMNS = 4096
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -55,12 +47,15 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     that are similar enough, exact copies and repeated rows included. Rows with a null id take part like any other,
     but name no class. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _classified_rows(docs, similarity).select("key.doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
+    # Jaccard distance is a metric, so texts within half the allowed distance of a third are linked to each other.
+    rows = _classified_rows(docs, similarity, core_closeness=(1 + similarity.threshold) / 2)
+    return rows.select("key.doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each similarity class with all its columns: the lowest doc_id, and one copy if it is repeated."""
-    rows = _classified_rows(docs, similarity).where(F.col("n_links") > 0)
+    # Texts that are linked to a third share its class, whether or not they are linked to each other.
+    rows = _classified_rows(docs, similarity, core_closeness=similarity.threshold).where(F.col("n_links") > 0)
     linked = checkpoint(rows.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count())
     kept = rows_without(docs, linked.where(~F.col("stays") | (F.col("count") > 1)))
     repeated = linked.where(F.col("stays") & (F.col("count") > 1))
@@ -76,10 +71,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Tex
     texts = _distinct_texts(rows)
 
     def list_links(tile: pa.Table) -> pa.Table:
-        left, right, jaccard = _links(tile, similarity)
+        left, right, jaccard = tile_links(tile, similarity.ngram, similarity.threshold)
         return pa.table({"a": tile["doc_id"].take(left), "b": tile["doc_id"].take(right), "jaccard": jaccard})
 
-    links = _tiles(texts, docs).applyInArrow(list_links, "a long, b long, jaccard double")
+    links = tiles(find_candidates(texts, docs)).applyInArrow(list_links, "a long, b long, jaccard double")
     ends = F.sort_array(F.array("a", "b"))
     pairs = links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "jaccard")
     named = texts.select("digest", F.col("key.doc_id").alias("representative_id"))
@@ -107,72 +102,6 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     return scratch_table(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
 
 
-def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """bucket, node, count: the members of every band bucket that holds several texts."""
-    members = texts.select(F.explode("bands").alias("bucket"), "node")
-    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-    return checkpoint(lookup(members, sizes, ["bucket"], "inner"))
-
-
-def _blocks(buckets: DataFrame, texts: DataFrame) -> DataFrame:
-    """node, key, copies, block, buckets for every candidate.
-
-    A text follows the largest bucket of any text it meets, which gathers a family of near copies under one anchor.
-    Anchors that attract too much are cut into several blocks. Any choice would be correct; this one saves tiles.
-    """
-    largest = F.max(F.struct("count", "bucket")).alias("anchor")
-    own = buckets.groupBy("node").agg(largest, F.collect_list("bucket").alias("buckets"))
-    met = own.select(F.explode("buckets").alias("bucket"), "anchor").groupBy("bucket").agg(F.max("anchor").alias("met"))
-    anchored = (
-        lookup(buckets, met, ["bucket"], "inner")
-        .groupBy("node")
-        .agg(F.max("met")["bucket"].alias("anchor"), F.collect_list("bucket").alias("buckets"))
-        .join(texts.select("node", "key", "copies", "size"), "node")
-    )
-    anchored = checkpoint(anchored)
-    load = F.sum(F.greatest(F.col("size") / BLOCK_NGRAMS, F.lit(1 / BLOCK_TEXTS)))
-    crowded = anchored.groupBy("anchor").agg(F.ceil(load).alias("blocks")).where(F.col("blocks") > 1)
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), F.coalesce("blocks", F.lit(1))))
-    return lookup(anchored, crowded, ["anchor"]).select("node", "key", "copies", block.alias("block"), "buckets")
-
-
-def _tiles(texts: DataFrame, docs: DataFrame) -> GroupedData:
-    """The candidates with their texts, grouped by tile. A text visits only the tiles in which it has a partner."""
-    placed = _blocks(_shared_buckets(texts), texts).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    present = placed.select("bucket", F.col("block").alias("other")).distinct()
-    meetings = lookup(placed, present, ["bucket"], "inner")
-    visitors = checkpoint(meetings.groupBy("node", "key", "copies", "block").agg(F.collect_set("other").alias("others")))
-    visits = with_texts(visitors, docs).withColumn("other", F.explode("others"))
-    tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return visits.select(*tile, "block", "node", "key.doc_id", "copies", "text").groupBy("low", "high")
-
-
-def _links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers and exact Jaccard similarity of the tile's linked pairs, each pair once."""
-    block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    hashes, counts = shingles(split_words(fold(tile["text"].combine_chunks())), similarity.ngram)
-    order = np.argsort(hashes, kind="stable")
-    hashes, owners = hashes[order], np.repeat(np.arange(len(tile)), counts)[order]
-    new_gram = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-    in_set = new_gram | (np.diff(owners, prepend=-1) != 0)
-    new_gram, owners = new_gram[in_set], owners[in_set]
-    sizes = np.bincount(owners, minlength=len(tile))
-    in_several = ~(new_gram & np.append(new_gram[1:], True))
-    columns, owners = np.cumsum(new_gram[in_several]) - 1, owners[in_several]
-
-    common, width = np.zeros((len(left), len(right))), columns.max(initial=-1) + 1
-    for first in range(0, width, _MATRIX_COLUMNS):
-        entries = slice(*np.searchsorted(columns, [first, first + _MATRIX_COLUMNS]))
-        incidence = np.zeros((len(tile), min(_MATRIX_COLUMNS, width - first)), np.float32)
-        incidence[owners[entries], columns[entries] - first] = 1
-        common += incidence[left] @ incidence[right].T
-    jaccard = common / (sizes[left, None] + sizes[right] - common)
-    linked = jaccard >= similarity.threshold
-    at = np.nonzero(np.triu(linked, 1) if low[0] == high[0] else linked)
-    return left[at[0]], right[at[1]], jaccard[at]
-
-
 def _summarise_links(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
     """For each linked text: how many rows it is linked to in this tile, and the lowest node it reaches there."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
@@ -184,15 +113,18 @@ def _summarise_links(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.
     return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
-def _linked_texts(texts: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """node, component, links for every text that is linked to a different one."""
+def _linked_texts(candidates: DataFrame, similarity: Similarity, core_closeness: float) -> DataFrame:
+    """node, component, links for every text that is linked to a different one. All texts of a core count as linked."""
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _summarise_links(tile, *_links(tile, similarity)[:2])
+        return _summarise_links(tile, *tile_links(tile, similarity.ngram, similarity.threshold)[:2])
 
-    verified = _tiles(texts, docs).applyInArrow(verify, "node long, root long, links long")
+    cores = find_cores(candidates, similarity.ngram, core_closeness)
+    core_sizes = cores.groupBy("core").agg(F.sum("copies").alias("rows"))
+    implied = lookup(cores, core_sizes, ["core"], "inner").select("node", "core", F.col("rows") - F.col("copies"))
+    verified = tiles(candidates, cores).applyInArrow(verify, "node long, root long, links long")
     linked = checkpoint(
-        verified.groupBy("node").agg(
+        verified.union(implied).groupBy("node").agg(
             F.min("root").alias("component"), F.sum("links").alias("links"), F.collect_set("root").alias("roots")
         )
     )
@@ -201,12 +133,12 @@ def _linked_texts(texts: DataFrame, docs: DataFrame, similarity: Similarity) ->
     return relabel(linked.drop("roots"), "component", connected_components(bridges))
 
 
-def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classified_rows(docs: DataFrame, similarity: Similarity, core_closeness: float) -> DataFrame:
     """key, n_links, and as `first` the lowest key of the row's class."""
     rows = _sketched_rows(docs, similarity)
     texts = _distinct_texts(rows)
     related = checkpoint(
-        texts.join(_linked_texts(texts, docs, similarity), "node", "left")
+        texts.join(_linked_texts(find_candidates(texts, docs), similarity, core_closeness), "node", "left")
         .select(
             "digest",
             "key",
