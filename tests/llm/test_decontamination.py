@@ -6,7 +6,16 @@ import pytest
 
 from tests.building import frame, values
 from tests.llm import brute_force
-from tests.llm.samples import CLASHING_COLUMNS, ODD_ROWS, documents, kept_clashes, numbered, ordered, prose, with_clashes
+from tests.llm.samples import (
+    CLASHING_COLUMNS,
+    ODD_ROWS,
+    documents,
+    kept_clashes,
+    numbered,
+    ordered,
+    prose,
+    with_clashes,
+)
 from tidebook.llm.decontamination import Overlap, contamination, drop_contaminated
 
 ITEMS = "item_id bigint, text string"

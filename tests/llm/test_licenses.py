@@ -56,7 +56,8 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
 
 def test_the_sentence_identifiers_are_given_in_text_order(spark):
     (sentences,) = values(scan_licenses(numbered(spark, [BSD.format(ENDORSEMENT)])), "license_sentences")
-    assert sentences == "copyright rights_reserved bsd_permission bsd_source bsd_binary bsd_endorsement bsd_as_is".split()
+    clauses = ["bsd_permission", "bsd_source", "bsd_binary", "bsd_endorsement", "bsd_as_is"]
+    assert sentences == ["copyright", "rights_reserved", *clauses]
 
 
 def test_odd_rows_are_read_to_their_end_without_a_shuffle(spark):

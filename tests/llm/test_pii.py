@@ -8,7 +8,16 @@ from hypothesis import strategies as st
 
 from tests.building import values
 from tests.llm import brute_force
-from tests.llm.samples import CLASHING_COLUMNS, ODD_ROWS, documents, kept_clashes, numbered, ordered, prose, with_clashes
+from tests.llm.samples import (
+    CLASHING_COLUMNS,
+    ODD_ROWS,
+    documents,
+    kept_clashes,
+    numbered,
+    ordered,
+    prose,
+    with_clashes,
+)
 from tidebook.llm.pii import estimate_reliabilities, find_personal_data, redact_personal_data, train_pii_model
 from tidebook.llm.pii_labelers import KINDS
 

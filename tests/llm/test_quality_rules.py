@@ -4,7 +4,16 @@ import random
 
 from tests.building import values
 from tests.llm import brute_force
-from tests.llm.samples import CLASHING_COLUMNS, ODD_ROWS, documents, kept_clashes, numbered, ordered, prose, with_clashes
+from tests.llm.samples import (
+    CLASHING_COLUMNS,
+    ODD_ROWS,
+    documents,
+    kept_clashes,
+    numbered,
+    ordered,
+    prose,
+    with_clashes,
+)
 from tidebook.llm.quality_rules import STATISTICS, QualityLimits, apply_quality_rules, filter_by_quality
 
 FOOTER = prose("footer", 20)
@@ -46,7 +55,9 @@ def test_a_document_is_depleted_if_over_half_goes_or_under_twenty_words_stay(spa
     own_words_and_footers = [(19, 1), (20, 1), (39, 2), (40, 2), (50, 1), (60, 1)]
     texts = ["\n".join([prose(size, size), *[FOOTER] * times]) for size, times in own_words_and_footers]
     rejected = apply_quality_rules(numbered(spark, texts)).where("depleted")
-    assert values(rejected, "doc_id", "n_removed_lines", "n_removed_words", "kept") == [(0, 1, 20, False), (2, 2, 40, False)]
+    assert values(rejected, "doc_id", "n_removed_lines", "n_removed_words", "kept") == [
+        (0, 1, 20, False), (2, 2, 40, False)
+    ]
 
 
 def test_odd_rows_each_get_their_own_verdict(spark):

@@ -19,7 +19,9 @@ from tidebook.llm.length_buckets import END_OF_TEXT
 from tidebook.plans.statements import statement
 from tidebook.sources.scratch import scratch_table
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [
+    query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__
+]
 SCHEMAS = {
     "documents": "doc_id bigint, text string, source string, lang string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -44,7 +46,8 @@ def test_a_query_matches_its_statement(spark, small_data, query):
 
 
 @pytest.mark.parametrize(
-    "query, kinds", [(queries.personal_data_report, brute_force.PERSONAL_DATA), (queries.secret_report, brute_force.SECRETS)]
+    "query, kinds",
+    [(queries.personal_data_report, brute_force.PERSONAL_DATA), (queries.secret_report, brute_force.SECRETS)],
 )
 def test_a_span_report_matches_brute_force(spark, tiny_data, texts, query, kinds):
     expected = [(doc_id, *brute_force.span_report(text, kinds)) for doc_id, text in texts]

@@ -67,7 +67,9 @@ def test_only_the_hex_rule_needs_a_full_scan():
 
 def test_spans_equal_a_plain_scan_of_random_texts(spark, no_broadcast):
     draw = random.Random(6)
-    parts = ["Token", "passwd", "api_key", "SECRET", "ſecret", "=", ": ", '"', " ", "AKIA", "ABC1234", "0f0f0f0f", "👍", "İ"]
+    parts = [
+        "Token", "passwd", "api_key", "SECRET", "ſecret", "=", ": ", '"', " ", "AKIA", "ABC1234", "0f0f0f0f", "👍", "İ"
+    ]
     texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(400)] + ["token=secret: abcdefghijklmn"]
     found = values(scan_secrets(numbered(spark, texts), BASE_RULES), "doc_id", "secrets")
     expected = [brute_force.spans(text, brute_force.SECRETS) for text in texts]

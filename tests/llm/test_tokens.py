@@ -44,7 +44,9 @@ def named_encoder(request, spark):
 def test_encoding_word_by_word_equals_encoding_whole_texts(named_encoder, texts):
     name, encoder = named_encoder
     ids, counts = encoder.encode(pa.array(texts), 2)
-    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [encoded(text, 2, name) for text in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [
+        encoded(text, 2, name) for text in texts
+    ]
 
 
 def test_a_full_cache_is_emptied_without_changing_the_ids(spark, monkeypatch):

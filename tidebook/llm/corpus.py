@@ -39,7 +39,9 @@ def free_name(rows: DataFrame, stem: str) -> str:
     return next(name for number in itertools.count() if (name := f"_{stem}{number}") not in taken)
 
 
-def annotate(rows: DataFrame, key: Column, table: DataFrame, derive: Callable[[Column], dict[str, Column]]) -> DataFrame:
+def annotate(
+    rows: DataFrame, key: Column, table: DataFrame, derive: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
     """Add to `rows` the columns that `derive` makes from the row of `table` whose `key` column matches.
 
     `derive` gets that row as a struct, null if there is none. Columns of the same name are replaced.

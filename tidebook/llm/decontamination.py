@@ -83,7 +83,9 @@ def _anchors(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
                 yield pa.record_batch({"item_id": chunk["item_id"].take(items), **columns})
 
     items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text"))
-    found = items.mapInArrow(winnow_items, "item_id string, fingerprint long, window int, lead int, context array<long>")
+    found = items.mapInArrow(
+        winnow_items, "item_id string, fingerprint long, window int, lead int, context array<long>"
+    )
     item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
     return found.groupBy("fingerprint", "window", "lead", "context").agg(item_ids)
 

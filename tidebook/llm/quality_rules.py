@@ -105,7 +105,8 @@ def _removals(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame:
     hosts = lines.groupBy("key.host").agg(texts.alias("host_texts")).where(F.col("host_texts") > limits.line_documents)
     common = lines.groupBy("key.host", "line").agg(texts.alias("texts")).where(F.col("texts") > limits.line_documents)
     limit = F.least(F.col("host_texts") * limits.line_share, F.lit(limits.line_documents_anywhere))
-    frequent = lookup(common, hosts, ["host"], "inner", keys_like=lines.select("key.host")).where(F.col("texts") > limit)
+    hosted = lookup(common, hosts, ["host"], "inner", keys_like=lines.select("key.host"))
+    frequent = hosted.where(F.col("texts") > limit)
     removed = lookup(lines, frequent.select("line"), ["line"], "left_semi").select("key", "number", "words").distinct()
     return removed.groupBy("key").agg(F.collect_list("number").alias("lines"), F.sum("words").alias("words"))
 

@@ -49,7 +49,10 @@ DEFAULT_RULES = (*BASE_RULES, *FORMAT_RULES)
 
 
 def scan_secrets(
-    docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, index: DataFrame | None = None, output: str = "secrets"
+    docs: DataFrame,
+    rules: Sequence[SecretRule] = DEFAULT_RULES,
+    index: DataFrame | None = None,
+    output: str = "secrets",
 ) -> DataFrame:
     """`docs` with an array `output` of (start, end, kind, secret_start), by start and then in the order of the rules.
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.words import Words, fold, in_chunks, split_words
@@ -51,7 +51,9 @@ def telling_terms(examples: DataFrame, min_evidence: float, min_precision: float
     (rate,) = examples.agg(F.try_divide(F.sum(size * F.col("target")), F.sum(size))).first()
     if rate is None or not 0 < rate < 1:
         return []
-    partial = examples.select("text", "target").mapInArrow(_tally, "term string, uses double, hits double, texts double")
+    partial = examples.select("text", "target").mapInArrow(
+        _tally, "term string, uses double, hits double, texts double"
+    )
     tallies = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("uses", "hits", "texts")))
     uses, hits = F.col("uses"), F.col("hits")
     parts = ((hits, rate), (uses - hits, 1 - rate))

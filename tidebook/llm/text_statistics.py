@@ -37,9 +37,9 @@ def _repeated_words(words: Column) -> Column:
         return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, REPEAT_WINDOW)))
 
     def repeated(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda hashed, at: F.struct(hashed.alias("hashed"), at.alias("at"))))
+        placed = F.transform(windows, lambda hashed, at: F.struct(hashed.alias("hashed"), at.alias("at")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(ordered, _starts_of_twins), _words_covered))
+        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), _starts_of_twins), _words_covered))
 
     return let(let(F.transform(words, lambda word: F.xxhash64(word)), windows_of), repeated)
 

@@ -43,8 +43,8 @@ def write_token_store(
         raise FileExistsError(f"{location} already holds a token store.")
     vocabulary = load_vocabulary(spark, tokenizer_file, end_id)
     entries = scratch_table(_write_shards(docs, location, vocabulary, end_id, shards or shuffle_tasks(docs)), "entries")
-    sizes = entries.groupBy("shard", "file").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("documents"))
-    written = {row.shard: {"file": row.file, "tokens": row.tokens, "documents": row.documents} for row in sizes.collect()}
+    sizes = entries.groupBy("shard", "file").agg(F.sum("n_tokens"), F.count("*")).collect()
+    written = {shard: {"file": file, "tokens": tokens, "documents": rows} for shard, file, tokens, rows in sizes}
     parts = max(shuffle_tasks(docs), math.ceil(sum(shard["documents"] for shard in written.values()) / KEYS_PER_PART))
     index = dict(_write_index(entries, location, parts).collect())
     unused = {"file": None, "tokens": 0, "documents": 0}

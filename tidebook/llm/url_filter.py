@@ -61,7 +61,9 @@ def train_url_model(labelled: DataFrame, max_examples: int = 20_000, penalty: fl
     return fit_logistic([row[0] for row in examples], [row[1] for row in examples], FEATURES, penalty)
 
 
-def judge_urls(pages: DataFrame, model: LinearModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, model: LinearModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
+) -> DataFrame:
     """`pages` with host, path, rule, block_probability and verdict, which replace any columns of the same name.
 
     The longest rule that fits decides and is named in `rule`; among equally long ones, the longer host and then
