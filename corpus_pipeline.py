@@ -3,6 +3,10 @@
 Each stage takes the session, the documents that the stage before it kept, and the input folder. All but the last give
 the columns of `documents`. `run` writes every stage as Parquet under `spark.checkpoint.dir` and reads it back, so a
 lost executor costs at most part of one stage.
+
+Every stage reads whole texts, takes a null text as empty and a null id or source like any other value, and passes
+extra columns on untouched, whatever their names. Repeated rows are treated alike until `deduplicate` keeps one, and no
+rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
