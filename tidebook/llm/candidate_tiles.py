@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.corpus import with_texts
 from tidebook.llm.exact_jaccard import jaccard_matrix
+from tidebook.llm.words import fold
 from tidebook.operators.joins import lookup
 from tidebook.sources.scratch import checkpoint, scratch_table
 
@@ -25,7 +26,7 @@ _NO_CORE = -1
 
 
 def find_candidates(texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """The `texts` that share a bucket, each with its `text`, those `buckets` and the `anchor` of its family.
+    """The `texts` that share a bucket, each with its folded `text`, those `buckets` and the `anchor` of its family.
 
     A text's anchor is the largest bucket of any text it meets, which gathers near copies under one anchor. Any choice
     would be correct; this one saves tiles. `company` adds up the sizes of its buckets and is highest for typical texts.
@@ -45,7 +46,8 @@ def find_candidates(texts: DataFrame, docs: DataFrame) -> DataFrame:
         .agg(F.max("met")["bucket"].alias("anchor"), F.collect_list("bucket").alias("buckets"))
         .join(texts.select("node", "key", "copies", "size"), "node")
     )
-    return scratch_table(with_texts(checkpoint(anchored), docs), "candidates")
+    folded = F.arrow_udf(fold, "string")("text")
+    return scratch_table(with_texts(checkpoint(anchored), docs).withColumn("text", folded), "candidates")
 
 
 def find_cores(candidates: DataFrame, ngram: int, closeness: float) -> DataFrame:

@@ -3,15 +3,18 @@
 import numpy as np
 import pyarrow as pa
 
-from tidebook.llm.words import fold, shingles, split_words
+from tidebook.llm.words import shingles, split_words
 
 # The incidence matrix of texts and n-grams is multiplied this many n-grams at a time.
 _MATRIX_COLUMNS = 4096
 
 
 def jaccard_matrix(texts: pa.ChunkedArray, left: np.ndarray, right: np.ndarray, ngram: int) -> np.ndarray:
-    """The similarity of the full n-gram sets of each text numbered in `left` and each in `right`. All have words."""
-    hashes, counts = shingles(split_words(fold(texts.combine_chunks())), ngram)
+    """The similarity of the full n-gram sets of each text numbered in `left` and each in `right`.
+
+    The texts have been through `words.fold`, and all have words.
+    """
+    hashes, counts = shingles(split_words(texts.combine_chunks()), ngram)
     order = np.argsort(hashes, kind="stable")
     hashes, owners = hashes[order], np.repeat(np.arange(len(texts)), counts)[order]
     new_gram = np.concatenate([[True], hashes[1:] != hashes[:-1]])
