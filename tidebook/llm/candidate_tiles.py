@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from tidebook.llm.corpus import with_texts
 from tidebook.llm.exact_jaccard import jaccard_matrix
 from tidebook.llm.words import fold
-from tidebook.operators.joins import lookup
+from tidebook.operators.joins import lookup, shuffle_tasks
 from tidebook.sources.scratch import checkpoint, scratch_table
 
 # A block is filled to this many n-grams or texts, whichever comes first. That bounds the memory of a tile.
 BLOCK_NGRAMS, BLOCK_TEXTS = 500_000, 500
+# Where that exceeds a task's share of the candidates, blocks shrink by up to this factor to keep all tasks busy.
+MAX_SHRINKING = 4
 
 _NO_CORE = -1
 
@@ -53,7 +55,7 @@ def find_candidates(texts: DataFrame, docs: DataFrame) -> DataFrame:
 def find_cores(candidates: DataFrame, ngram: int, closeness: float) -> DataFrame:
     """node, copies and `core` for the texts of large families whose similarity to the node `core` is `closeness`."""
     typical = F.max_by("node", F.struct("company", "key")).alias("core")
-    families = candidates.groupBy("anchor").agg(_blocks_needed(), typical).where(F.col("blocks") > 1)
+    families = candidates.groupBy("anchor").agg(_blocks_needed(candidates), typical).where(F.col("blocks") > 1)
     is_typical = F.col("node") == F.col("core")
     slices = F.when(is_typical, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_slice()))
 
@@ -72,17 +74,18 @@ def tiles(candidates: DataFrame, cores: DataFrame | None = None) -> GroupedData:
     cored = candidates.withColumn("core", F.lit(_NO_CORE))
     if cores is not None:
         cored = candidates.join(cores.select("node", "core"), "node", "left").fillna(_NO_CORE, "core")
-    crowded = cored.groupBy("anchor", "core").agg(_blocks_needed()).where(F.col("blocks") > 1)
+    crowded = cored.groupBy("anchor", "core").agg(_blocks_needed(candidates)).where(F.col("blocks") > 1)
     block = F.xxhash64("anchor", "core", _slice()).alias("block")
     placed = checkpoint(lookup(cored, crowded, ["anchor", "core"]).select("node", "core", block, "buckets"))
     placed = placed.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
-    # Texts meet the cores in their buckets first and only then those cores' blocks, so as to skip their own at once.
-    present = placed.select("bucket", F.col("core").alias("other_core"), F.col("block").alias("other"))
+    # A bucket lists its blocks, not its texts, and core by core, so that a text skips its own core in one step.
+    present = placed.groupBy("bucket", F.col("core").alias("other_core")).agg(
+        F.sort_array(F.collect_set("block")).alias("others")
+    )
     is_foreign = (F.col("core") == _NO_CORE) | (F.col("core") != F.col("other_core"))
-    foreign = lookup(placed, present.drop("other").distinct(), ["bucket"], "inner").where(is_foreign)
-    meetings = lookup(foreign, present.distinct(), ["bucket", "other_core"], "inner")
-    routes = meetings.groupBy("node", "block").agg(F.collect_set("other").alias("others"))
+    meetings = lookup(placed, present, ["bucket"], "inner").where(is_foreign)
+    routes = meetings.groupBy("node", "block").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
     visits = candidates.join(routes, "node").withColumn("other", F.explode("others"))
     tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     return visits.select(*tile, "block", "node", "key.doc_id", "copies", "text").groupBy("low", "high")
@@ -97,9 +100,11 @@ def tile_links(tile: pa.Table, ngram: int, threshold: float) -> tuple[np.ndarray
     return left[at[0]], right[at[1]], jaccard[at]
 
 
-def _blocks_needed() -> Column:
+def _blocks_needed(candidates: DataFrame) -> Column:
+    """The aggregate that says into how many `blocks` a group of these candidates is cut."""
     load = F.sum(F.greatest("size", F.lit(BLOCK_NGRAMS // BLOCK_TEXTS)))
-    return F.ceil(load / BLOCK_NGRAMS).alias("blocks")
+    task_share = (candidates.agg(load).first()[0] or 0) // shuffle_tasks(candidates)
+    return F.ceil(load / min(max(task_share, BLOCK_NGRAMS // MAX_SHRINKING), BLOCK_NGRAMS)).alias("blocks")
 
 
 def _slice() -> Column:
