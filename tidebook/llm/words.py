@@ -47,7 +47,10 @@ def chunk_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def in_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches with a `text` column, cut down to about `limit` bytes of it."""
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], limit))
+    for batch in batches:
+        yield from (batch[rows] for rows in chunk_slices(batch["text"], limit))
+    # The worker outlives its task, and would sit on this memory while the executor runs other stages.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
