@@ -56,6 +56,7 @@ def test_a_merge_window_that_starts_in_mid_month_still_sums_the_whole_month(spar
     assert values(Store(spark, store.root).read("merged_net_flow_by_adviser"), "as_of", "inflow") == [
         ("2025-02-20", 20)
     ]
+    assert main(["staleness", "adviser", *folders], spark) == 1
 
 
 def test_an_unknown_merge_mode_is_refused():

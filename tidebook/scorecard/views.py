@@ -39,6 +39,8 @@ _TIER = """
          ELSE 'QUARTO QUARTIL' END"""
 _TREND = "CASE sign(slope) WHEN 1 THEN 'CRESCENTE' WHEN -1 THEN 'DECRESCENTE' WHEN 0 THEN 'ESTAVEL' END"
 _PERSON_MONTH = ["crm_id", "yyyymm"]
+_IS_SCORED = f"{IS_CARD} AND NOT has_error"
+_MIN_WEIGHT_SUM = 99
 
 
 def pivot_cards(card: DataFrame, indicators: Sequence[str] = PIVOTED_INDICATORS) -> DataFrame:
@@ -53,7 +55,7 @@ def pivot_cards(card: DataFrame, indicators: Sequence[str] = PIVOTED_INDICATORS)
 
 def total_scores(card: DataFrame) -> DataFrame:
     """The total score of each person and month whose working CARD rows weigh at least 99."""
-    totals = card.where(f"{IS_CARD} AND NOT has_error").groupBy(_PERSON_MONTH).agg(
+    totals = card.where(_IS_SCORED).groupBy(_PERSON_MONTH).agg(
         total("weighted", "decimal(15,2)").alias("score"),
         total("weight").alias("weight_sum"),
         F.count("*").alias("cards"),
@@ -62,7 +64,7 @@ def total_scores(card: DataFrame) -> DataFrame:
         mean("achievement").alias("mean_achievement"),
         F.expr("max(achievement) - min(achievement) AS spread"),
     )
-    return totals.where("weight_sum >= 99")
+    return totals.where(F.col("weight_sum") >= _MIN_WEIGHT_SUM)
 
 
 def classify_scores(card: DataFrame) -> DataFrame:
@@ -82,10 +84,12 @@ def classify_scores(card: DataFrame) -> DataFrame:
 def rank_people(card: DataFrame, staff: DataFrame) -> DataFrame:
     """Each achievement ranked by indicator and in the person's current team; their score overall and by level."""
     placed = staff.select("crm_id", "adviser_level", current_unit().unit_id.alias("unit_id"))
-    scores = total_scores(card).select(*_PERSON_MONTH, "score")
+    month = Window.partitionBy(_PERSON_MONTH)
+    points, weights = (F.sum(F.expr(f"IF({_IS_SCORED}, {name}, NULL)")).over(month) for name in ("weighted", "weight"))
+    score = F.when(weights >= _MIN_WEIGHT_SUM, or_zero(points)).alias("score")
     # A score stands beside each of the person's results that month, and takes up a place beside the first.
-    is_first = F.row_number().over(Window.partitionBy(_PERSON_MONTH).orderBy("indicator_code")) == 1
-    results = card.select(*CARD_KEY, "achievement", is_first.alias("is_first")).join(scores, _PERSON_MONTH, "left")
+    is_first = F.row_number().over(month.orderBy("indicator_code")) == 1
+    results = card.select(*CARD_KEY, "achievement", score, is_first.alias("is_first"))
     contests = {
         "rank_indicator": Contest(["yyyymm", "indicator_code"], "achievement", size="participants"),
         "rank_team": Contest(["yyyymm", "indicator_code", "unit_id"], "achievement"),
@@ -161,8 +165,7 @@ def scorecard_score(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def scorecard_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """People ranked each month by indicator, within their team, overall and within their level."""
-    catalog = open_catalog(spark, data_dir, out_dir)
-    return rank_people(catalog.share(SCORECARD), catalog[STAFF])
+    return rank_people(*load(spark, data_dir, out_dir, SCORECARD, STAFF))
 
 
 def scorecard_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
