@@ -6,7 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -19,7 +19,6 @@ from tidebook.llm.spans import mask
 from tidebook.llm.words import chunk_slices, shingles, split_words
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.text("aB1 _-é👍\n", max_size=30), min_size=1, max_size=6))
 def test_words_and_shingles_never_cross_from_one_text_into_the_next(texts):
     words = split_words(pa.array(["ignored", *texts])[1:])

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -18,7 +18,6 @@ from tidebook.llm.length_buckets import END_OF_TEXT, Batching, assign_batches, o
 SMALL = Batching(max_length=100, buckets=4, token_budget=500)
 
 
-@settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 4096), st.integers(1, 10**11), min_size=1, max_size=9), st.integers(1, 10))
 def test_no_other_boundaries_need_less_padding(histogram, buckets):
     def padded(boundaries) -> int:

@@ -55,7 +55,7 @@ def sentences(seed: int) -> list[tuple[str, str]]:
     return pairs
 
 
-@settings(deadline=None, database=None, max_examples=1000)
+@settings(max_examples=1000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_the_linear_searches_equal_the_plain_patterns(text):
     found = [(kind.name, *span) for kind in KINDS if kind.base for span in kind.find(text)]

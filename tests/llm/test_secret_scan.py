@@ -40,7 +40,7 @@ PATTERNS = st.recursive(
 )
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(max_examples=300)
 @given(PATTERNS, st.data())
 def test_every_match_of_a_regex_satisfies_its_query(pattern, data):
     text, query = data.draw(st.from_regex(pattern, fullmatch=True)), trigram_query(pattern)

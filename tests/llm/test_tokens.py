@@ -39,7 +39,7 @@ def named_encoder(request, spark):
     return request.param, load_vocabulary(spark, tokenizer_file(request.param)).encoder()
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5))
 def test_encoding_word_by_word_equals_encoding_whole_texts(named_encoder, texts):
     name, encoder = named_encoder
