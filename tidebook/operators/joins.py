@@ -29,7 +29,7 @@ def lookup(
 
 def lookups_in(dimension: DataFrame) -> Callable[..., DataFrame]:
     """`lookup` with its dimension computed and measured once, for joining it several times."""
-    dimension, is_small = _sized(dimension)
+    dimension, is_small = sized_for_join(dimension)
 
     def join(facts: DataFrame, on: Sequence[str], how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
         return facts.join(dimension, list(on), how) if is_small else salted_join(facts, dimension, on, how, keys_like)
@@ -39,7 +39,21 @@ def lookups_in(dimension: DataFrame) -> Callable[..., DataFrame]:
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """The size check of `lookup` alone, for joins on keys that are spread evenly and need no salt."""
-    return _sized(dimension)[0]
+    return sized_for_join(dimension)[0]
+
+
+def sized_for_join(dimension: DataFrame) -> tuple[DataFrame, bool]:
+    """The dimension, ready for joining, and whether it will be broadcast."""
+    threshold = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if threshold <= 0:
+        return dimension, False
+    if estimated_bytes(dimension) <= threshold:
+        return F.broadcast(dimension), True
+    size = Observation()
+    row_bytes = ROW_BYTES + _value_bytes(F.struct("*"), dimension.schema)
+    dimension = checkpoint(dimension.observe(size, F.sum(row_bytes).alias("bytes")))
+    is_small = (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(dimension) if is_small else dimension, is_small
 
 
 def salted_join(
@@ -87,20 +101,6 @@ def _hot_buckets(rows: DataFrame, bucket: Column) -> dict[int, int]:
     return {number: math.ceil(4 * count / task_rows) for number, count in counts.items() if count > task_rows / 2}
 
 
-def _sized(dimension: DataFrame) -> tuple[DataFrame, bool]:
-    """The dimension, ready for joining, and whether it will be broadcast."""
-    threshold = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold <= 0:
-        return dimension, False
-    if estimated_bytes(dimension) <= threshold:
-        return F.broadcast(dimension), True
-    size = Observation()
-    row_bytes = ROW_BYTES + _value_bytes(F.struct("*"), dimension.schema)
-    dimension = checkpoint(dimension.observe(size, F.sum(row_bytes).alias("bytes")))
-    is_small = (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
-    return F.broadcast(dimension) if is_small else dimension, is_small
-
-
 def _value_bytes(value: Column, kind: DataType) -> Column:
     """Roughly the memory that a value takes."""
     nothing = F.lit(0).cast("long")
