@@ -6,7 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidebook.operators.joins import broadcast_if_small, estimated_bytes
+from tidebook.llm.key_filter import flag_possible_matches
+from tidebook.operators.joins import broadcast_if_small, estimated_bytes, sized_for_join
+from tidebook.sources.scratch import scratch_table
 
 # Spark does not cut files into splits below this size.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -51,20 +53,34 @@ def annotate(
     return rows.withColumn(on, key).join(packed, on, "left").withColumns(derive(F.col(found))).drop(on, found)
 
 
+def _screened(docs: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """The rows that may have one of `keys`, any that are known not to, and the keys; each with its `row_key` as `on`.
+
+    Few keys are broadcast as they are. More need a shuffle, from which a Bloom filter spares nearly all other texts.
+    """
+    keyed, (keys, is_small) = docs.withColumn(on, row_key()), sized_for_join(keys.select(F.col("key").alias(on)))
+    if is_small:
+        return keyed, None, keys
+    keys, possible = scratch_table(keys, "keys"), free_name(docs, "possible")
+    flagged = flag_possible_matches(keyed, keys, on, possible)
+    return flagged.where(F.col(possible)).drop(possible), flagged.where(~F.col(possible)).drop(possible), keys
+
+
 def rows_without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `docs` whose `row_key` is not in the `key` column of `keys`."""
     on = free_name(docs, "key")
-    unwanted = broadcast_if_small(keys.select(F.col("key").alias(on)))
-    return docs.withColumn(on, row_key()).join(unwanted, on, "left_anti").drop(on)
+    doubtful, cleared, unwanted = _screened(docs, keys, on)
+    checked = doubtful.join(unwanted, on, "left_anti").drop(on)
+    return checked if cleared is None else checked.union(cleared.drop(on))
 
 
 def one_row_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of `docs` for each `row_key` in the `key` column of `keys`."""
     on, copy = free_name(docs, "key"), free_name(docs, "copy")
-    wanted = broadcast_if_small(keys.select(F.col("key").alias(on)))
+    doubtful, _, wanted = _screened(docs, keys, on)
     # Spark drops the surplus copies inside each input partition, before the shuffle.
     number = F.row_number().over(Window.partitionBy(on).orderBy(F.lit(0)))
-    chosen = docs.withColumn(on, row_key()).join(wanted, on, "left_semi")
+    chosen = doubtful.join(wanted, on, "left_semi")
     return chosen.withColumn(copy, number).where(F.col(copy) == 1).drop(on, copy)
 
 
