@@ -9,6 +9,7 @@ from tests.llm.samples import CLASHING_COLUMNS, kept_clashes, prose, with_clashe
 from tidebook.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
 
 LABELLED = "url string, blocked boolean"
+RULE_TABLE = "verdict string, host string, path string"
 RULES = (
     UrlRule(BLOCK, "net", "/"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -39,7 +40,8 @@ def test_the_model_is_right_on_sites_that_it_has_not_seen(spark, model):
     assert "Exchange" not in plan_of(judged)
 
 
-def test_hosts_paths_and_the_longest_fitting_rule(spark, model):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_hosts_paths_and_the_longest_fitting_rule(spark, model, as_table):
     cases = {
         "HTTP://WWW.Example.NET/en/Casino?q=/x#y": ("www.example.net", "/en/Casino", "example.net/en/", ALLOW),
         "https://example.net/EN/": ("example.net", "/EN/", "net/", BLOCK),
@@ -53,10 +55,41 @@ def test_hosts_paths_and_the_longest_fitting_rule(spark, model):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    judged = judge_urls(frame(spark, "url string", zip(cases)), model, RULES)
+    rules = frame(spark, RULE_TABLE, RULES) if as_table else RULES
+    judged = judge_urls(frame(spark, "url string", zip(cases)), model, rules)
     assert {url: tuple(rest) for url, *rest in values(judged, "url", "host", "path", "rule", "verdict")} == cases
 
 
+def test_a_large_table_of_rules_equals_brute_force(spark, model, no_broadcast):
+    draw = random.Random(4)
+
+    def place() -> tuple[str, str]:
+        host = "hot.test" if draw.random() < 0.4 else ".".join([*draw.choices("abcdef", k=draw.randint(1, 3)), "test"])
+        return host, "/" + "".join(draw.choices("xyé/", k=draw.randint(1, 5)))
+
+    def deciding(host: str, path: str) -> tuple[str, str] | None:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
+        return best and (best.host + best.path, best.verdict)
+
+    rules, places = [UrlRule(draw.choice([ALLOW, BLOCK]), *place()) for _ in range(600)], [place() for _ in range(500)]
+    pages = frame(spark, "url string", [(f"https://{host}{path}",) for host, path in places])
+    found = values(judge_urls(pages, model, frame(spark, RULE_TABLE, rules)), "host", "path", "rule", "verdict")
+    assert [(host, path, rule and (rule, verdict)) for host, path, rule, verdict in found] == [
+        (*each, deciding(*each)) for each in sorted(places)
+    ]
+
+
+def test_odd_rows_in_a_table_of_rules_and_an_empty_one(spark, model):
+    rules = [(BLOCK, "a.test", None), (ALLOW, "a.test", ""), (None, "b.test", ""), ("ask", "b.test", ""), (BLOCK,)]
+    urls = [(1, "https://a.test"), (1, "https://a.test"), (2, "https://b.test/"), (3, f"x://{'a.' * 50_000}test"), (4,)]
+    pages = with_clashes(frame(spark, "page_id bigint, url string", urls))
+    judged = judge_urls(pages, model, frame(spark, RULE_TABLE, rules))
+    assert kept_clashes(judged) == set(CLASHING_COLUMNS) - {"host"}
+    assert values(judged.where("rule IS NOT NULL"), "page_id", "verdict") == [(1, BLOCK), (1, BLOCK), (3, BLOCK)]
+    assert values(judge_urls(pages, model, frame(spark, RULE_TABLE, [])), "rule") == [None] * 5
+
+
 def test_repeated_and_very_long_urls_beside_clashing_columns(spark, model):
     url = "https://example.com/" + "a" * 100_000 + "-casino"
     judged = judge_urls(with_clashes(frame(spark, "page_id bigint, url string", [(None, url)] * 2)), model)

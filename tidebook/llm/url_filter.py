@@ -1,6 +1,6 @@
 """Allow or block pages by URL: explicit rules first, then a classifier on the character n-grams of host and path.
 
-Parsing, feature hashing and scoring are built from Spark's own functions and need no shuffle.
+Parsing, feature hashing and scoring are built from Spark's own functions. Only a table of rules needs a shuffle.
 """
 
 import string
@@ -10,8 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.corpus import lot, text_of
+from tidebook.llm.corpus import annotate, lot, text_of
 from tidebook.llm.logistic import LinearModel, fit_logistic
+from tidebook.operators.joins import lookup
+from tidebook.sources.scratch import scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
@@ -62,28 +64,65 @@ def train_url_model(labelled: DataFrame, max_examples: int = 20_000, penalty: fl
 
 
 def judge_urls(
-    pages: DataFrame, model: LinearModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
+    pages: DataFrame, model: LinearModel, rules: Sequence[UrlRule] | DataFrame = (), threshold: float = 0.5
 ) -> DataFrame:
-    """`pages` with host, path, rule, block_probability and verdict, which replace any columns of the same name.
+    """`pages` with host, path, block_probability, rule and verdict, which replace any columns of the same name.
+
+    `rules` is a short list, or a table of any size with the columns of `UrlRule`, such as a public blocklist. There a
+    null path is empty, and rows with a null host or any other verdict than `allow` and `block` are ignored.
 
     The longest rule that fits decides and is named in `rule`; among equally long ones, the longer host and then
     `block`. Without one, a URL is blocked if its probability is above `threshold`. A null URL, or one without `://`,
     has an empty host and path and gets the model's base rate. Every row stays, repeated or not. URLs of any length
     are read whole, and an empty table gives an empty result.
     """
-    host, path = F.col("host"), F.col("path")
+    parsed = pages.withColumns({"host": url_host(text_of("url")), "path": url_path(text_of("url"))})
+    scored = parsed.withColumn("block_probability", model.probability(url_features(F.col("host"), F.col("path"))))
+    predicted = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
+
+    def decide(chosen: Column) -> dict[str, Column]:
+        return {"rule": chosen.rule, "verdict": F.coalesce(chosen.verdict, predicted)}
+
+    if isinstance(rules, DataFrame):
+        key = F.struct("host", "path")
+        return annotate(scored, key, _best_of_table(parsed.select(key.alias("key")), rules), decide)
+    return scored.withColumns(decide(_best_of_list(rules)))
+
+
+def _best_of_list(rules: Sequence[UrlRule]) -> Column:
+    """A struct of the rule and verdict that decide on a row's `host` and `path`; null if none fits."""
     ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
     fitting = (
         F.when(
-            F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
+            F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
             F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in ranked
     )
-    chosen = F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
-    predicted = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    return (
-        pages.withColumns({"host": url_host(text_of("url")), "path": url_path(text_of("url"))})
-        .withColumns({"rule": chosen.rule, "block_probability": model.probability(url_features(host, path))})
-        .withColumn("verdict", F.coalesce(chosen.verdict, predicted))
-    )
+    return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
+
+
+def _best_of_table(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """key, rule and verdict for each distinct `key`, a struct of host and path, that some row of `rules` fits.
+
+    A URL asks for each of its parent domains, and there for each length of path that the domain's rules have. Both are
+    joins on equal keys, so a host with a million rules costs a URL little more than a host with one.
+    """
+    usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & F.isnotnull("host"))
+    scopes = usable.groupBy(F.col("host").alias("domain"), text_of("path").alias("prefix"))
+    verdicts = scratch_table(scopes.agg(F.max("verdict").alias("verdict")), "rules")
+    lengths = verdicts.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    most_labels = verdicts.agg(F.max(_label_count("domain"))).first()[0] or 1
+
+    depths = F.sequence(F.lit(1), F.least(_label_count("key.host"), F.lit(most_labels)))
+    parents = F.transform(depths, lambda depth: F.call_function("substring_index", "key.host", F.lit("."), -depth))
+    ruled = lookup(urls.withColumn("domain", F.explode(parents)), lengths, ["domain"], "inner")
+    prefixes = F.array_distinct(F.transform("lengths", lambda length: F.left("key.path", length)))
+    asked = ruled.select("key", "domain", F.explode(prefixes).alias("prefix"))
+    fitting = lookup(asked, verdicts, ["domain", "prefix"], "inner").withColumn("rule", F.concat("domain", "prefix"))
+    best = F.max(F.struct(F.length("rule"), F.length("domain"), "rule", "verdict")).alias("best")
+    return fitting.groupBy("key").agg(best).select("key", "best.rule", "best.verdict")
+
+
+def _label_count(host: str) -> Column:
+    return F.size(F.split(host, r"\."))
