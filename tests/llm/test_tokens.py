@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.building import frame, values
@@ -97,6 +98,19 @@ def test_odd_rows_are_all_written_and_a_wide_end_id_widens_the_payload(spark, tm
         assert reader[doc_id].tolist() in [encoded(text, 70_000) for key, text, _ in ODD_ROWS if key == doc_id]
 
 
+def test_a_row_that_is_most_of_the_table_is_written_and_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidebook.llm.token_store.READS_PER_SLICE", 7)
+    docs = spark.range(1_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id, 555) AS doc_id", "'same words' AS text")
+    write_token_store(docs, str(tmp_path), end_id=2)
+    ids = encoded("same words")
+    shard_rows = np.diff(TokenReader(str(tmp_path)).shard_starts) // len(ids)
+    assert shard_rows.sum() == 1_000 and shard_rows.max() < 450
+
+    fetched = fetch_tokens(docs, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert [(row.start, row.token_ids) for row in fetched if row.doc_id == 555] == [(56 * len(ids), ids)] * 900
+    assert len(fetched) == 1_000 and np.bincount([row.task for row in fetched]).max() < 450
+
+
 def test_a_shard_that_was_cut_short_is_noticed(spark, tmp_path):
     write_token_store(numbered(spark, ["some words"]), str(tmp_path), end_id=2)
     shard = next(Path(tmp_path, "shards").glob("*.bin"))

@@ -25,6 +25,8 @@ from tidebook.sources.scratch import scratch_table
 
 # An index part is built in one task's memory, so the parts are made numerous enough to hold about this many keys.
 KEYS_PER_PART = 1_000_000
+# A key that is asked for more often than this is read by several tasks.
+READS_PER_SLICE = 1_000
 _TOKENS_PER_BATCH = 2_000_000
 
 
@@ -71,8 +73,9 @@ def fetch_tokens(keys: DataFrame, location: str, as_bytes: bool = False) -> Data
         reader = TokenReader(location)
         for batch in batches:
             doc_ids = batch["doc_id"].to_pylist()
-            if found := [(doc_id, *place) for doc_id, place in zip(doc_ids, reader.locate(doc_ids)) if place]:
-                yield pa.record_batch(list(np.array(found, np.int64).T), ["doc_id", *Location._fields])
+            answers = zip(doc_ids, reader.locate(doc_ids), batch["count"].to_pylist())
+            if found := [(doc_id, *place, count) for doc_id, place, count in answers if place]:
+                yield pa.record_batch(list(np.array(found, np.int64).T), ["doc_id", *Location._fields, "count"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = TokenReader(location)
@@ -86,15 +89,24 @@ def fetch_tokens(keys: DataFrame, location: str, as_bytes: bool = False) -> Data
                 yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": lengths, "token_ids": token_ids})
 
     # Keys meet by index part and then by shard, so that a task opens few files and reads them front to back.
-    wanted = keys.select(F.col("doc_id").cast("long")).dropna().withColumn("part", _part(parts))
+    wanted = keys.select(F.col("doc_id").cast("long")).dropna().groupBy("doc_id").count()
     located = (
-        wanted.repartition("part")
+        wanted.withColumn("part", _part(parts))
+        .repartition("part")
         .sortWithinPartitions("part")
-        .mapInArrow(locate, "doc_id long, shard long, offset long, length long")
+        .mapInArrow(locate, "doc_id long, shard long, offset long, length long, count long")
     )
-    ordered = located.repartition(shuffle_tasks(keys), "shard").sortWithinPartitions("shard", "offset")
     id_column = "binary" if as_bytes else "array<int>"
-    return ordered.mapInArrow(read, f"doc_id long, start long, n_tokens long, token_ids {id_column}")
+    return _reads(located).mapInArrow(read, f"doc_id long, start long, n_tokens long, token_ids {id_column}")
+
+
+def _reads(located: DataFrame) -> DataFrame:
+    """Each located key `count` times, in file order within a task. A much-repeated key is spread over the tasks."""
+    firsts = F.sequence(F.lit(0).cast("long"), F.col("count") - 1, F.lit(READS_PER_SLICE))
+    sliced = located.withColumn("first", F.explode(firsts)).repartition(shuffle_tasks(located), "shard", "first")
+    copies = F.array_repeat(F.lit(0), F.least(F.col("count") - F.col("first"), F.lit(READS_PER_SLICE)).cast("int"))
+    ordered = sliced.sortWithinPartitions("shard", "offset")
+    return ordered.withColumn("copy", F.explode(copies)).select("doc_id", *Location._fields)
 
 
 def _part(parts: int) -> Column:
@@ -124,9 +136,11 @@ def _write_shards(docs: DataFrame, location: str, vocabulary: Vocabulary, end_id
                 )
                 written += len(ids)
 
-    order = ("doc_id", F.xxhash64("text"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(shards, *order)
-    ordered = texts.sortWithinPartitions(*order).withColumn("text", text_of())
+    # The input partition tells repeated rows apart, so that a range can end among them.
+    order = ("doc_id", F.xxhash64("text"), "origin")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))
+    ranged = texts.repartitionByRange(shards, *order)
+    ordered = ranged.sortWithinPartitions(*order).select("doc_id", text_of().alias("text"))
     return ordered.mapInArrow(write, "doc_id long, shard int, file string, offset long, n_tokens long")
 
 
