@@ -1,14 +1,17 @@
 """From raw documents to training batches: filter, deduplicate, decontaminate, redact and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. All but the last give
-the columns of `documents`. `run` writes every stage as Parquet under `spark.checkpoint.dir` and reads it back, so a
-lost executor costs at most part of one stage.
+the columns of `documents`. `run` writes every stage as Parquet and reads it back, so a lost executor costs at most
+part of one stage, and a stopped run goes on after the last stage that it finished.
 
 Every stage reads whole texts, takes a null text as empty and a null id or source like any other value, and passes
 extra columns on untouched, whatever their names. Repeated rows are treated alike until `deduplicate` keeps one, and no
 rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,12 @@ from tidebook.llm.jaccard_join import drop_near_duplicates
 from tidebook.llm.length_buckets import pack_documents
 from tidebook.llm.quality_rules import filter_by_quality
 from tidebook.llm.secret_scan import redact_secrets
-from tidebook.sources.scratch import scratch_table
+from tidebook.plans.run_log import Step
+from tidebook.session import build_session
+from tidebook.sources import files
+from tidebook.sources.store import Store
+
+JOB = "corpus_pipeline"
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -59,9 +67,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed training sequences of all `documents` in the folder; none if there are no documents."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The packed training sequences of all `documents` in the folder; none if there are no documents.
+
+    Each stage is published under its name, with a row in the run log, in the store `out_dir` or else in a new one under
+    `spark.checkpoint.dir`. Stages that the store already holds are not run again, so changed input needs a new store.
+    A store that was begun from another folder is refused.
+    """
+    store, source, note = Store(spark, out_dir), files.qualified(spark, sf_dir), f"{JOB}.input"
+    if store.note(note, source) != source:
+        raise ValueError(f"{store.root} holds the stages of {store.note(note)}, not of {source}.")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
+        if name not in store:
+            step = Step(JOB, name)
+            with store.publishing() as draft:
+                written = draft.replace(name, stage(spark, docs, sf_dir))
+                step.record(draft, "SUCCESS", rows_in=docs.count(), rows=written.count())
+                draft.note(note, source)
+        docs = store.read(name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left and where."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="the store that receives every stage")
+    options = parser.parse_args(arguments)
+    spark = build_session(JOB)
+    run(spark, options.data, options.out)
+    store = Store(spark, options.out)
+    for name, _ in STAGES:
+        print(name, store.read(name).count(), *(f"{store.root}/{folder}" for folder in store.folders(name)), sep="\t")
+
+
+if __name__ == "__main__":
+    main()
