@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.building import arrow_table, plan_of, values
+from tests.building import arrow_table, crashing_on, plan_of, values
 from tests.comparison import assert_matches_statement
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, prose, with_changes, with_clashes
@@ -18,6 +18,7 @@ from tidebook.llm import queries
 from tidebook.llm.length_buckets import END_OF_TEXT
 from tidebook.plans.statements import statement
 from tidebook.sources.scratch import scratch_table
+from tidebook.sources.store import Store
 
 QUERIES = [
     query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__
@@ -87,6 +88,26 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert found == {doc_id: encoded(text, END_OF_TEXT) for doc_id, text in expected.items()}
 
 
+def test_a_stopped_pipeline_goes_on_after_its_last_stage_and_only_with_the_same_input(
+    spark, tmp_path, monkeypatch, capsys
+):
+    started = []
+
+    def dropping(doc_id: int):
+        return f"without_{doc_id}", lambda _, docs, __: started.append(doc_id) or docs.where(f"doc_id <> {doc_id}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(dropping, range(3))))
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+    data_dir, out_dir = write_corpus(tmp_path, documents=[(n, "text") for n in range(5)]), str(tmp_path / "store")
+    with crashing_on("without_1"):
+        corpus_pipeline.run(spark, data_dir, out_dir)
+    corpus_pipeline.main(["--data", data_dir, "--out", out_dir])
+    assert started == [0, 1, 1, 2] and values(Store(spark, out_dir).read("without_2"), "doc_id") == [3, 4]
+    assert [line.split("\t")[1] for line in capsys.readouterr().out.splitlines()] == ["4", "3", "2"]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run(spark, str(tmp_path / "other"), out_dir)
+
+
 def test_the_stages_pass_odd_rows_on_with_all_their_columns(spark, tmp_path):
     docs = with_clashes(documents(spark, ODD_ROWS)).selectExpr("*", "bigint(NULL) AS n_chars")
     data_dir, columns, survivors = write_corpus(tmp_path, benchmark=[(1, prose("first", 10))]), docs.dtypes, []
