@@ -35,6 +35,9 @@ WORKING_FORMULAS = {
     ("SUM", "8 / CASE WHEN amount > 5 THEN 0 ELSE 2 END * 3 % 5 FROM flow_ledger"): 4,
     ("COUNT", "* FROM flow_ledger WHERE (amount > 0) = 1"): 2,
     ("MAX", "direction * 2000000000.0 * 2 FROM flow_ledger"): 4_000_000_000,
+    ("MAX", "direction*2000000000*2 FROM flow_ledger WHERE (amount > 0) = 1 AND channel <> '2 * 3'"): 4_000_000_000,
+    ("CUSTOM", "COUNT(*) * MAX(direction + 2147483647) FROM flow_ledger WHERE (amount > 0) = 1"): 2**32,
+    ("COUNT", "* FROM flow_ledger WHERE (direction * 50000 * 50000 > 0) = 1"): 2,
 }
 BROKEN_FORMULAS = [
     ("SUM", "missing_column FROM flow_ledger"),

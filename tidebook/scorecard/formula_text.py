@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 AGGREGATIONS = ("SUM", "AVG", "COUNT", "MIN", "MAX", "CUSTOM")
@@ -22,6 +22,8 @@ _DIVISION = re.compile(r"(?i)[/%]|\bDIV\b(?!\s*\()")
 _OPERAND = re.compile(
     r"(?i)[-+\s]*(?:[\d.]+e[-+]\d+|[\w.?`]*)(?:\s*\( *\))?(?:\s*FILTER\s*\( *\))?(?:\s*::\s*\w+(?:\( *\))?)*"
 )
+# A star between two operands, and a whole number that is large enough to make a sum overflow.
+_PRODUCT_OR_LARGE_INTEGER = re.compile(r"(?P<product>(?<=[\w?`)\]])\s*\*(?=\s*[^\s)]))|(?<![\w.])\d{8,}(?![\w.])")
 
 
 class FormulaError(ValueError):
@@ -77,6 +79,10 @@ class Formula:
             return f"try_divide({filtered('SUM')}, {filtered('COUNT')})"
         return filtered(self.aggregation)
 
+    def with_decimal_arithmetic(self) -> "Formula":
+        """The same formula with products and large numbers as decimals, since lenient SQL lets integers wrap."""
+        return replace(self, expression=_as_decimals(self.expression), condition=_as_decimals(self.condition))
+
 
 def _without_literals(text: str) -> str:
     """The text with its quoted strings blanked out, so that nothing in them is taken for a keyword."""
@@ -97,6 +103,12 @@ def _is_balanced(code: str) -> bool:
     return min(depths) == 0 and depths[-1] == 0
 
 
+def _as_decimals(text: str) -> str:
+    for found in reversed(list(_PRODUCT_OR_LARGE_INTEGER.finditer(_without_literals(text)))):
+        text = text[: found.end()] + (" 1BD *" if found["product"] else "BD") + text[found.end() :]
+    return text
+
+
 def _with_guarded_divisors(text: str) -> str:
     """Wrap every divisor in `nullif`, so that zero gives null while an overflow is still an error."""
     for division in reversed(list(_DIVISION.finditer(_without_literals(text)))):

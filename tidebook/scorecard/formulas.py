@@ -128,7 +128,8 @@ def _run_pass(rows: DataFrame, dated_by: str, formulas: dict[str, Formula], stri
             halves = (dict(list(formulas.items())[half::2]) for half in range(2))
             return [part for half in halves for part in _run_pass(rows, dated_by, half)]
         if strict and isinstance(error, _LOOSE_TYPING):
-            return _run_pass(rows, dated_by, formulas, strict=False)
+            widened = {code: formula.with_decimal_arithmetic() for code, formula in formulas.items()}
+            return _run_pass(rows, dated_by, widened, strict=False)
         return [_failed(rows.sparkSession, dict.fromkeys(formulas, str(error).strip().splitlines()[0]))]
 
 
