@@ -1,5 +1,6 @@
 """Joins for facts in which one key, such as the busiest adviser, holds a large share of the rows."""
 
+import itertools
 import math
 from collections.abc import Callable, Sequence
 
@@ -73,9 +74,11 @@ def salted_join(
     # The input partition tells identical rows apart and, unlike a random number, repeats on a retry. The first
     # column, usually an id, spreads the rows of one partition; all others can still be pruned.
     spread = F.xxhash64(F.spark_partition_id(), facts[0])
-    salted = facts.withColumn("_salt", F.pmod(spread, key_slices).cast("int"))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), key_slices - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    taken = {name.lower() for name in (*facts.columns, *dimension.columns)}
+    salt = next(name for number in itertools.count() if (name := f"_salt{number or ''}") not in taken)
+    salted = facts.withColumn(salt, F.pmod(spread, key_slices).cast("int"))
+    repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), key_slices - 1)))
+    return salted.join(repeated, [*on, salt], how).drop(salt)
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
