@@ -1,11 +1,12 @@
-"""The Bloom filter loses no match, and the joins behind it stay exact however full it is."""
+"""Joins by keys that are not broadcast: the Bloom filter loses no match, and no hot key lands in one task."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import plan_of, session_settings, values
 from tests.llm.samples import CLASHING_COLUMNS, ODD_ROWS, documents, kept_clashes, ordered, with_clashes
 from tidebook.llm import key_filter
-from tidebook.llm.corpus import one_row_of_each, row_key, rows_without
+from tidebook.llm.corpus import annotate, one_row_of_each, row_key, rows_without
 
 
 @pytest.mark.parametrize(
@@ -36,3 +37,25 @@ def test_rows_that_cannot_match_stay_in_their_partition(spark, no_broadcast):
     docs = spark.range(3_000, numPartitions=3).selectExpr("id AS doc_id", "string(id) AS text")
     kept = rows_without(docs, docs.where("doc_id % 100 = 0").select(row_key().alias("key")))
     assert sorted(size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()) == [990] * 3
+
+
+@pytest.fixture
+def mostly_one_row(spark, no_broadcast):
+    """6,000 rows of which 5,400 are the same, in a session that does not mend skew by itself."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield spark.range(6_000, numPartitions=24).selectExpr("IF(id % 10 = 0, id, NULL) AS doc_id", "'same' AS text")
+
+
+def test_the_copies_of_a_row_are_dropped_before_any_text_is_shuffled(mostly_one_row):
+    found = one_row_of_each(mostly_one_row, mostly_one_row.where("doc_id IS NULL").select(row_key().alias("key")))
+    plan = plan_of(found)
+    assert values(found) == [(None, "same")]
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("row_number(), 1, Partial")
+
+
+def test_a_hot_key_is_annotated_by_several_tasks(spark, mostly_one_row):
+    table, key = spark.range(0, 20, 10).selectExpr("id AS key", "id + 1 AS mark"), F.expr("coalesce(doc_id, 10)")
+    marked = annotate(with_clashes(mostly_one_row), key, table, lambda found: {"mark": found.mark})
+    assert values(marked.groupBy("mark").count()) == [(None, 598), (1, 1), (11, 5_401)]
+    assert max(values(marked.groupBy(F.spark_partition_id()).count(), "count")) < 3_500
+    assert kept_clashes(marked) == set(CLASHING_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidebook.llm.key_filter import flag_possible_matches
-from tidebook.operators.joins import broadcast_if_small, estimated_bytes, sized_for_join
+from tidebook.operators.joins import estimated_bytes, lookup, sized_for_join
 from tidebook.sources.scratch import scratch_table
 
 # Spark does not cut files into splits below this size.
@@ -42,15 +42,24 @@ def free_name(rows: DataFrame, stem: str) -> str:
 
 
 def annotate(
-    rows: DataFrame, key: Column, table: DataFrame, derive: Callable[[Column], dict[str, Column]]
+    rows: DataFrame,
+    key: Column,
+    table: DataFrame,
+    derive: Callable[[Column], dict[str, Column]],
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add to `rows` the columns that `derive` makes from the row of `table` whose `key` column matches.
 
     `derive` gets that row as a struct, null if there is none. Columns of the same name are replaced.
+    If `table` is too large to broadcast, hot keys are salted. They are sought in `rows` or, where those are costly to
+    read again, in the `key` column of `keys_like`.
     """
     on, found = free_name(rows, "key"), free_name(rows, "found")
-    packed = broadcast_if_small(table.select(F.col("key").alias(on), F.struct(*table.drop("key").columns).alias(found)))
-    return rows.withColumn(on, key).join(packed, on, "left").withColumns(derive(F.col(found))).drop(on, found)
+    packed = table.select(F.col("key").alias(on), F.struct(*table.drop("key").columns).alias(found))
+    if keys_like is not None:
+        keys_like = keys_like.select(F.col("key").alias(on))
+    joined = lookup(rows.select(key.alias(on), "*"), packed, [on], keys_like=keys_like)
+    return joined.withColumns(derive(F.col(found))).drop(on, found)
 
 
 def _screened(docs: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame | None, DataFrame]:
@@ -77,11 +86,17 @@ def rows_without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def one_row_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of `docs` for each `row_key` in the `key` column of `keys`."""
     on, copy = free_name(docs, "key"), free_name(docs, "copy")
-    doubtful, _, wanted = _screened(docs, keys, on)
-    # Spark drops the surplus copies inside each input partition, before the shuffle.
-    number = F.row_number().over(Window.partitionBy(on).orderBy(F.lit(0)))
-    chosen = doubtful.join(wanted, on, "left_semi")
-    return chosen.withColumn(copy, number).where(F.col(copy) == 1).drop(on, copy)
+
+    def first_copies(rows: DataFrame) -> DataFrame:
+        # Spark drops the surplus copies inside each input partition, before the shuffle.
+        number = F.row_number().over(Window.partitionBy(on).orderBy(F.lit(0)))
+        return rows.withColumn(copy, number).where(F.col(copy) == 1).drop(copy)
+
+    doubtful, cleared, wanted = _screened(docs, keys, on)
+    if cleared is None:
+        return first_copies(doubtful.join(wanted, on, "left_semi")).drop(on)
+    # A semi join would be moved ahead of the window, and its shuffle would take all copies of a row to one task.
+    return first_copies(doubtful).join(wanted.distinct(), on).drop(on)
 
 
 def with_texts(keyed: DataFrame, docs: DataFrame) -> DataFrame:

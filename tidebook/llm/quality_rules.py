@@ -84,7 +84,8 @@ def _judged(docs: DataFrame, host: str, limits: QualityLimits, verdict: str) ->
 
     # Coming out of a generator, the statistics are computed once, however many filters later use them.
     measured = docs.withColumn(verdict, F.explode(F.array(text_statistics(text_of()))))
-    return annotate(measured, _hosted_key(host), _removals(docs, host, limits), judge)
+    lines = scratch_table(_hashed_lines(docs, host), "lines")
+    return annotate(measured, _hosted_key(host), _removals(lines, limits), judge, keys_like=lines)
 
 
 def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
@@ -98,9 +99,8 @@ def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
     return lines.where(F.col("line") != "").select("key", "number", hashed.alias("line"), words.alias("words"))
 
 
-def _removals(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame:
+def _removals(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     """key, the numbers of the `lines` to remove, and their `words`, for each document that loses any."""
-    lines = scratch_table(_hashed_lines(docs, host), "lines")
     texts = F.count_distinct("key.row.text_hash")
     hosts = lines.groupBy("key.host").agg(texts.alias("host_texts")).where(F.col("host_texts") > limits.line_documents)
     common = lines.groupBy("key.host", "line").agg(texts.alias("texts")).where(F.col("texts") > limits.line_documents)
