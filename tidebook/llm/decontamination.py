@@ -55,7 +55,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows of `docs`, with all their columns, in which no window of the benchmark occurs."""
-    return rows_without(docs, _scan(docs, benchmark, overlap)[1])
+    # A template can be shared by thousands of items, whose ids would travel with every document that quotes it.
+    unnamed = benchmark.select(F.lit(None).alias("item_id"), "text")
+    return rows_without(docs, _scan(docs, unnamed, overlap)[1])
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
