@@ -38,13 +38,8 @@ def lookups_in(dimension: DataFrame) -> Callable[..., DataFrame]:
     return join
 
 
-def broadcast_if_small(dimension: DataFrame) -> DataFrame:
-    """The size check of `lookup` alone, for joins on keys that are spread evenly and need no salt."""
-    return sized_for_join(dimension)[0]
-
-
 def sized_for_join(dimension: DataFrame) -> tuple[DataFrame, bool]:
-    """The dimension, ready for joining, and whether it will be broadcast."""
+    """The size check of `lookup` alone: the dimension, ready for joining, and whether it will be broadcast."""
     threshold = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if threshold <= 0:
         return dimension, False
