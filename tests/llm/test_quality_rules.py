@@ -12,6 +12,7 @@ from tests.llm.samples import (
     numbered,
     ordered,
     prose,
+    with_changes,
     with_clashes,
 )
 from tidebook.llm.quality_rules import STATISTICS, QualityLimits, apply_quality_rules, filter_by_quality
@@ -43,12 +44,36 @@ def test_a_line_goes_where_too_many_different_documents_of_one_host_have_it(spar
     assert changed == {**{n: f"{prose(n, 30)}\n" for n in range(6)}, **{n: prose(n, 30) for n in range(40, 46)}}
 
 
-def test_a_large_host_needs_a_larger_count_up_to_the_limit_for_any_host(spark):
-    docs = numbered(spark, [f"{prose(n, 30)}\n{'menu' * (n < 10)}" for n in range(20)])
-    cases = {(0.5, 100): 0, (0.49, 100): 10, (0.5, 9): 10}
-    for (share, anywhere), removed in cases.items():
-        limits = QualityLimits(line_share=share, line_documents_anywhere=anywhere)
-        assert apply_quality_rules(docs, limits=limits).where("n_removed_lines = 1").count() == removed
+def test_the_line_limit_is_the_same_on_a_large_host(spark):
+    notice = prose("notice", 60)
+    texts = [f"{prose(n, 25)}\n{notice * (n < 6)}\n{'menu' * (10 <= n < 15)}" for n in range(1000)]
+    docs = numbered(spark, texts)
+    stripped = apply_quality_rules(docs).where("n_removed_lines > 0")
+    assert values(stripped, "doc_id", "n_removed_words", "kept") == [(n, 60, False) for n in range(6)]
+    assert apply_quality_rules(docs, limits=QualityLimits(line_documents=4)).where("n_removed_lines = 1").count() == 11
+
+
+def test_near_copies_keep_their_lines_and_lose_only_the_footer(spark, no_broadcast):
+    article = "\n".join(prose(f"paragraph {n}", 60) for n in range(2))
+    bodies = [*(prose(n, 120) for n in range(5)), *(with_changes(article, [n], "") for n in range(0, 118, 3))]
+    cleaned = filter_by_quality(numbered(spark, [f"{body}\n{FOOTER}" for body in bodies]))
+    assert values(cleaned, "doc_id", "text") == list(enumerate(bodies))
+
+
+def test_each_family_of_near_copies_counts_once(spark):
+    def copies(families: int) -> list[str]:
+        articles = [f"{prose(n, 50)}\n{prose(f'end {n}', 50)}\n{FOOTER}" for n in range(families)]
+        return [with_changes(article, [place], "") for article in articles for place in range(3)]
+
+    rows = [(n, text, host) for host, families in (("five", 5), ("six", 6)) for n, text in enumerate(copies(families))]
+    judged = apply_quality_rules(documents(spark, rows))
+    assert set(values(judged, "source", "n_removed_words")) == {("five", 0), ("six", 20)}
+
+
+def test_a_long_menu_does_not_make_different_documents_one_family(spark):
+    menu = "\n".join(prose(f"entry {n}", 2) for n in range(40))
+    judged = apply_quality_rules(numbered(spark, [f"{menu}\n{prose(n, 30)}" for n in range(6)]))
+    assert values(judged, "n_removed_lines") == [40] * 6
 
 
 def test_a_document_is_depleted_if_over_half_goes_or_under_twenty_words_stay(spark):

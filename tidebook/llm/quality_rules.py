@@ -1,7 +1,8 @@
 """Strip the lines that a host repeats across its documents, and reject documents that are junk or little else.
 
 Menus, banners and footers are found by counting alone. Lines are compared in lower case, with every number as 0 and
-white space collapsed. Everything here is built from Spark's own functions, and only line hashes are counted.
+white space collapsed. Everything here is built from Spark's own functions. Line hashes are counted, and texts are
+compared only to tell near copies from different documents.
 """
 
 from dataclasses import dataclass
@@ -20,16 +21,15 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """Documents count by distinct text, so copies do not turn each other into boilerplate.
+    """Copies and near copies count as one document, so they do not turn each other into boilerplate.
 
-    A line goes if more than `line_documents` of its host's documents have it and they are over `line_share` of the
-    host, or if more than `line_documents_anywhere` have it, however large the host. A document needs `min_words`
-    before and after that, may lose `max_removed_percent` of them, and may have `max_repeat_percent` in repeats.
+    A line goes if more than `line_documents` of its host's documents have it, however large the host. Near copies share
+    a line, and have `near_copy_percent` of each other's size and distinct word pairs. A document needs `min_words`
+    before and after losing lines, may lose `max_removed_percent` of them, and may have `max_repeat_percent` in repeats.
     """
 
     line_documents: int = 5
-    line_share: float = 0.01
-    line_documents_anywhere: int = 10_000
+    near_copy_percent: int = 80
     min_words: int = 20
     max_removed_percent: int = 50
     max_repeat_percent: int = 30
@@ -84,33 +84,80 @@ def _judged(docs: DataFrame, host: str, limits: QualityLimits, verdict: str) ->
 
     # Coming out of a generator, the statistics are computed once, however many filters later use them.
     measured = docs.withColumn(verdict, F.explode(F.array(text_statistics(text_of()))))
-    lines = scratch_table(_hashed_lines(docs, host), "lines")
-    return annotate(measured, _hosted_key(host), _removals(lines, limits), judge, keys_like=lines)
+    texts = docs.select(_hosted_key(host).alias("key"), text_of().alias("text"))
+    lines = scratch_table(_hashed_lines(texts), "lines")
+    return annotate(measured, _hosted_key(host), _removals(texts, lines, limits), judge, keys_like=lines)
 
 
-def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
-    """key, number, line (a hash of host and normalised line) and words, for every line that has any."""
-    spaced = F.regexp_replace(F.lower(text_of()), r"[\x20\t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
-    normalised = F.split(F.regexp_replace(spaced, "[0-9]+", "0"), "\n")
-    keyed = docs.select(_hosted_key(host).alias("key"), "text")
-    lines = keyed.select("key", F.posexplode(normalised).alias("number", "line")).withColumn("line", F.trim("line"))
+def _normalised(text: str) -> Column:
+    spaced = F.regexp_replace(F.lower(text), r"[\x20\t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
+    return F.regexp_replace(spaced, "[0-9]+", "0")
+
+
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """key, size (of the text), number, line (a hash of host and normalised line) and words, for every line with any."""
+    sized = texts.withColumn("size", F.octet_length("text").cast("long"))
+    numbered = F.posexplode(F.split(_normalised("text"), "\n")).alias("number", "line")
+    lines = sized.select("key", "size", numbered).withColumn("line", F.trim("line")).where(F.col("line") != "")
     words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
-    hashed = F.xxhash64("key.host", "line")
-    return lines.where(F.col("line") != "").select("key", "number", hashed.alias("line"), words.alias("words"))
+    return lines.select("key", "size", "number", F.xxhash64("key.host", "line").alias("line"), words.alias("words"))
 
 
-def _removals(lines: DataFrame, limits: QualityLimits) -> DataFrame:
+def _removals(texts: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
     """key, the numbers of the `lines` to remove, and their `words`, for each document that loses any."""
-    texts = F.count_distinct("key.row.text_hash")
-    hosts = lines.groupBy("key.host").agg(texts.alias("host_texts")).where(F.col("host_texts") > limits.line_documents)
-    common = lines.groupBy("key.host", "line").agg(texts.alias("texts")).where(F.col("texts") > limits.line_documents)
-    limit = F.least(F.col("host_texts") * limits.line_share, F.lit(limits.line_documents_anywhere))
-    hosted = lookup(common, hosts, ["host"], "inner", keys_like=lines.select("key.host"))
-    frequent = hosted.where(F.col("texts") > limit)
-    removed = lookup(lines, frequent.select("line"), ["line"], "left_semi").select("key", "number", "words").distinct()
+    own = F.col("key.row.text_hash")
+    counted = lines.groupBy("line").agg(F.count_distinct(own).alias("texts"))
+    repeated = counted.where(F.col("texts") > min(1, limits.line_documents))
+    shared = scratch_table(lookup(lines, repeated, ["line"], "inner"), "shared-lines")
+    firsts = shared.groupBy("line").agg(F.min(F.struct("key", "size")).alias("first"))
+    led = lookup(shared, firsts, ["line"], "inner")
+
+    # A document counts as the line's first one if it is a copy of that, else as its earliest original, else as itself.
+    first = F.col("first.key")
+    copies_first = (own == first.row.text_hash) | F.array_contains("originals", first)
+    family = F.when(copies_first, first).otherwise(F.coalesce(F.array_min("originals"), "key")).row.text_hash
+    common = led.where(F.col("texts") > limits.line_documents)
+    traced = lookup(common, _near_copies(texts, led, limits), ["key"], keys_like=shared)
+    families = traced.groupBy("line").agg(F.count_distinct(family).alias("families"))
+    frequent = families.where(F.col("families") > limits.line_documents).select("line")
+    removed = lookup(shared, frequent, ["line"], "left_semi").select("key", "number", "words").distinct()
     return removed.groupBy("key").agg(F.collect_list("number").alias("lines"), F.sum("words").alias("words"))
 
 
+def _near_copies(texts: DataFrame, led: DataFrame, limits: QualityLimits) -> DataFrame:
+    """key and the keys of its `originals`, for each near copy that has a line at stake.
+
+    A document is compared with the `first` one of each of its lines, so a family costs its size and not the square.
+    Comparing whole texts keeps different documents apart, which a minimum hash that fell on their footer would not.
+    """
+
+    def nearly_all(part: Column, *wholes: Column) -> Column:
+        return 100 * part.cast("long") >= limits.near_copy_percent * F.greatest(*wholes).cast("long")
+
+    def alike(both: Column) -> Column:
+        return nearly_all(F.size(F.array_intersect(both[0], both[1])), F.size(both[0]), F.size(both[1]))
+
+    sizes = F.col("size"), F.col("first.size")
+    possible = (F.col("key.row.text_hash") != F.col("first.key.row.text_hash")) & nearly_all(F.least(*sizes), *sizes)
+    others = F.collect_set(F.when(possible, F.col("first.key"))).alias("others")
+    at_stake = led.groupBy("key").agg(others, F.max("texts").alias("most")).where(F.col("most") > limits.line_documents)
+    pairs = scratch_table(at_stake.select("key", F.explode("others").alias("other")), "possible-copies")
+    offered = texts.toDF("other", "other_text")
+    wanted = lookup(offered, pairs.select("other").distinct(), ["other"], "left_semi")
+    compared = lookup(lookup(texts, pairs, ["key"], "inner"), wanted.distinct(), ["other"], "inner", keys_like=pairs)
+    copies = compared.where(let(F.array(_word_pairs("text"), _word_pairs("other_text")), alike))
+    return copies.groupBy("key").agg(F.collect_set("other").alias("originals"))
+
+
+def _word_pairs(text: str) -> Column:
+    """The distinct hashes of each normalised word together with the next."""
+
+    def hashed(words: Column) -> Column:
+        return F.array_distinct(F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1))))
+
+    return let(F.array_remove(F.split(F.replace(_normalised(text), F.lit("\n"), F.lit(" ")), " "), ""), hashed)
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def remaining(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
