@@ -45,6 +45,10 @@ NOTICES = {
     "Their essay compares the MIT License with others.": ([], "unknown"),
     "Licensed under the Apache License, Version 1.1.": ([], "unknown"),
     "The island is governed by a council mit dem Rat.": ([], "none"),
+    "The novel was published under a pseudonym by MIT Press.": ([], "none"),
+    "Parking is available under the bridge.": ([], "none"),
+    "This file is not released under MIT.": ([], "unknown"),
+    "# Distributed\n# under the terms of either ISC or MIT.": (["ISC", "MIT"], "permissive"),
     prose("plain", 50): ([], "none"),
 }
 
@@ -54,6 +58,19 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     assert {text: (licences, category) for text, licences, category in found} == NOTICES
 
 
+def test_every_grant_is_recognised_without_the_word_license(spark):
+    verbs = ["Released", "Distributed", "Published", "Provided", "Available", "Offered", "You may modify it"]
+    grants = [*(f"{verb} under" for verb in verbs), "Governed by", "Subject to the terms of"]
+    names = {
+        "MIT": "MIT", "Expat": "MIT", "ISC": "ISC", "MPL 2.0": "MPL-2.0", "Mozilla Public 2.0": "MPL-2.0",
+        "EPL-2.0": "EPL-2.0", "Eclipse Public v2": "EPL-2.0", "BSL-1.0": "BSL-1.0", "Boost Software 1.0": "BSL-1.0",
+        "Apache v2": "Apache-2.0", "Apache2": "Apache-2.0", "GNU General Public v3": "GPL-3.0-only",
+        "Lesser General Public 2.1 or later": "LGPL-2.1-or-later", "Affero General Public 3": "AGPL-3.0-only",
+    }
+    expected = {f"{grant} {name}.": [licence] for grant in grants for name, licence in names.items()}
+    assert dict(values(scan_licenses(numbered(spark, expected)), "text", "licenses")) == expected
+
+
 def test_the_sentence_identifiers_are_given_in_text_order(spark):
     (sentences,) = values(scan_licenses(numbered(spark, [BSD.format(ENDORSEMENT)])), "license_sentences")
     clauses = ["bsd_permission", "bsd_source", "bsd_binary", "bsd_endorsement", "bsd_as_is"]

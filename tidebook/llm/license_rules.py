@@ -6,17 +6,19 @@ of all punctuation except the points inside numbers.
 
 from typing import NamedTuple
 
-# A sentence is a legal one if a word in it begins with one of these.
+# A sentence is a legal one if a word in it begins with one of these, or if it matches `NAMED_GRANT`.
 KEYWORDS = (
     "licen|unlicen|copyright|rights reserved|permission|redistribut|warrant|liab|endorse|advertising|public domain"
     "|creative commons|cc by|cc0|gpl|lgpl|agpl|apache 2|bsd"
 )
 
-# A sentence that matches `GRANT` but not `DENIAL` gets the identifier of every licence named after the granting words.
-GRANT = (
-    r"(?:(?:licensed|released|distributed|published|provided|available|offered|modify it) under"
-    r"|governed by|subject to the terms of|^spdx license identifier|^license)\b"
+GRANT_PHRASES = (
+    "(?:licensed|released|distributed|published|provided|available|offered|modify it) under"
+    "|governed by|subject to the terms of"
 )
+
+# A sentence that matches `GRANT` but not `DENIAL` gets the identifier of every licence named after the granting words.
+GRANT = rf"(?:{GRANT_PHRASES}|^spdx license identifier|^license)\b"
 DENIAL = r"\b(?:not|never|no longer) (?:be |been )?" + GRANT
 
 _VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version | ?v ?| )?"
@@ -88,6 +90,12 @@ def _licence_names() -> dict[str, tuple[str, str]]:
 _NAMES = _licence_names()
 GRANT_SENTENCES = {f"grant:{licence}": pattern for licence, (pattern, _) in _NAMES.items()}
 
+# These names are also everyday words or institutions, so without a keyword they must be the object of the grant.
+_AMBIGUOUS = ("MIT", "ISC")
+_LEAD_IN = r"(?:(?: \S+){1,4} or)?(?: (?:the|an?|terms|and|conditions|of|either|both|permissive|open source)){0,8} "
+_GRANTED = ((_LEAD_IN if licence in _AMBIGUOUS else ".*") + pattern for licence, (pattern, _) in _NAMES.items())
+NAMED_GRANT = f"{GRANT}(?:{'|'.join(_GRANTED)})"
+
 # The sentences of licence texts and notices, in the order in which they usually appear.
 TEXT_SENTENCES = {
     "copyright": r"\bcopyright (?:c )?[0-9]{4}\b|^copyright c\b",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidebook.llm import license_rules
 from tidebook.llm.arrays import let
 from tidebook.llm.corpus import free_name, text_of
-from tidebook.llm.license_rules import CATEGORIES, KEYWORDS, NEUTRAL_SENTENCES, LicenseRule
+from tidebook.llm.license_rules import CATEGORIES, GRANT_PHRASES, KEYWORDS, NEUTRAL_SENTENCES, LicenseRule
 
 UNKNOWN = "unknown"
 
@@ -54,13 +54,19 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = license_rules.
 
 def sentence_identifiers(text: Column) -> Column:
     """The identifiers of a non-null text's legal sentences, in order."""
-    legal = F.filter(F.split(text, _SENTENCE_END), _has_keyword)
+    legal = F.filter(F.split(text, _SENTENCE_END), _is_legal)
     identifiers = F.flatten(F.transform(F.transform(legal, _normalised), _identifiers))
-    return F.when(_has_keyword(text), identifiers).otherwise(F.array().cast("array<string>"))
+    may_be_legal = _mentions(text, f"{KEYWORDS}|{GRANT_PHRASES}")
+    return F.when(may_be_legal, identifiers).otherwise(F.array().cast("array<string>"))
 
 
-def _has_keyword(text: Column) -> Column:
-    return F.lower(text).rlike(f"(?<![a-z0-9])(?:{KEYWORDS.replace(' ', '[^a-z0-9]+')})")
+def _is_legal(sentence: Column) -> Column:
+    grants = _mentions(sentence, GRANT_PHRASES) & _normalised(sentence).rlike(license_rules.NAMED_GRANT)
+    return _mentions(sentence, KEYWORDS) | grants
+
+
+def _mentions(text: Column, phrases: str) -> Column:
+    return F.lower(text).rlike(f"(?<![a-z0-9])(?:{phrases.replace(' ', '[^a-z0-9]+')})")
 
 
 def _restrictions(rules: Sequence[LicenseRule]) -> dict[str, int]:
