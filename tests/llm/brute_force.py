@@ -125,3 +125,54 @@ def similarity_classes(rows: list[tuple], threshold: float = 0.8) -> list[tuple]
         (doc_id, min({ids[member] for member in groups.get(at, {at})} - {None}, default=None), degrees[at])
         for at, doc_id in enumerate(ids)
     ]
+
+
+def prefix_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_tokens and the digest of the ends."""
+    members: dict[tuple, list[int]] = {}
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(conv_id)
+    children, rows = Counter(prefix[:-1] for prefix in members if prefix), []
+    for prefix, ids in members.items():
+        below = [other for other in members if other[: len(prefix)] == prefix]
+        rows.append(
+            (
+                ids[0],
+                len(prefix),
+                members[prefix[:-1]][0] if prefix else None,
+                len(ids),
+                children[prefix],
+                sum(not children[other] for other in below),
+                sum((len(members[other]) - 1) * len(other[-1][1]) for other in below if other),
+                sha256(",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix))),
+            )
+        )
+    return rows
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[A-Za-z\u00c0-\u00ff]+", (text or "").translate(_ASCII_LOWER))
+
+
+def are_near(word: str, other: str) -> bool:
+    shorter, longer = sorted((word, other), key=len)
+    if len(shorter) == len(longer):
+        return sum(left != right for left, right in zip(word, other)) == 1
+    return len(longer) == len(shorter) + 1 and any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+
+
+def spelling_groups(occurrences: list[str], min_length: int = 5, min_count: int = 3) -> list[tuple]:
+    """word, form, root, n, n_near and form_n, from comparing all pairs."""
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= min_length and n >= min_count}
+    near = {word: [other for other in sorted(counts) if are_near(word, other)] for word in counts}
+    commonest = {word: max(others, key=counts.get) for word, others in near.items() if others}
+    forms = {word: other for word, other in commonest.items() if counts[other] >= 2 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.llm.bpe import PACKED_ID, Codec, decode_documents, encode_documents
 from tidebook.llm.corpus import read_documents, read_table
 from tidebook.llm.decontamination import contamination
 from tidebook.llm.jaccard_join import similarity_classes
@@ -82,3 +83,15 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Per document: how many BPE tokens it has, and the SHA-256 of their ids and of the text that they decode to."""
+    codec = Codec(tokenizer_file)
+    encoded = encode_documents(read_documents(spark, data_dir), codec, packed=True)
+    return decode_documents(encoded, codec).select(
+        "doc_id",
+        (F.octet_length("token_ids") / PACKED_ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -51,11 +51,11 @@ def load_vocabulary(spark: SparkSession, path: str | None = None, end_id: int =
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE_NAME)).read_text(encoding="utf-8")
     highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     shared = spark.sparkContext.broadcast({"definition": definition})
-    return Vocabulary(shared, "<u2" if highest < 2**16 else "<u4", _splits_at_words(json.loads(definition)))
+    return Vocabulary(shared, "<u2" if highest < 2**16 else "<u4", is_plain_byte_level(json.loads(definition)))
 
 
-def _splits_at_words(settings: dict) -> bool:
-    """Whether no token can span one of the cuts of `_word_cuts`, as with plain byte-level BPE."""
+def is_plain_byte_level(settings: dict) -> bool:
+    """Whether no token can span one of the cuts of `word_cuts`, as with plain byte-level BPE."""
     splitter = settings.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -70,7 +70,7 @@ def _splits_at_words(settings: dict) -> bool:
     )
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
+def word_cuts(data: np.ndarray) -> np.ndarray:
     """Positions where byte-level BPE always starts a new token: where white space or punctuation follows a word."""
     before, here = data[:-1], data[1:]
     gap_begins = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" "))
@@ -101,7 +101,7 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         if self._splits_at_words:
-            is_cut[_word_cuts(data)] = True
+            is_cut[word_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_strings(data, cuts).dictionary_encode()
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)

@@ -38,11 +38,15 @@ class Words(NamedTuple):
         return hash_strings(self.vocabulary)[self.codes]
 
 
+def size_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive runs of rows that, laid end to end with these sizes, start within `limit` of each other."""
+    firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit, prepend=-1)).tolist()
+    return map(slice, firsts, [*firsts[1:], len(sizes)])
+
+
 def chunk_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows whose texts start within `limit` bytes of each other."""
-    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    firsts = np.flatnonzero(np.diff(starts // limit, prepend=-1)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
+    return size_slices(pc.binary_length(texts).to_numpy(), limit)
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
