@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.building import frame, values, write_landed
+from tests.building import frame, session_settings, values, write_landed
 from tidebook.scorecard.card import achievement, scorecard, weighted
 from tidebook.scorecard.formula_text import Formula, FormulaError
 from tidebook.scorecard.formulas import SOURCE_DATES, evaluate_formulas
@@ -38,6 +38,12 @@ WORKING_FORMULAS = {
     ("MAX", "direction*2000000000*2 FROM flow_ledger WHERE (amount > 0) = 1 AND channel <> '2 * 3'"): 4_000_000_000,
     ("CUSTOM", "COUNT(*) * MAX(direction + 2147483647) FROM flow_ledger WHERE (amount > 0) = 1"): 2**32,
     ("COUNT", "* FROM flow_ledger WHERE (direction * 50000 * 50000 > 0) = 1"): 2,
+    ("MAX", "direction * 2000000000 * 2 FROM flow_ledger;"): 4_000_000_000,
+    ("SUM", "mod(amount - 1, direction - 1) + pmod(7, direction - 1) * 0 + 4 DIV (direction - 1) FROM flow_ledger"): -3,
+    ("COUNT", "* FROM flow_ledger WHERE adviser_code IN (7, 8) AND amount NOT BETWEEN 2 AND 9 OR channel = 1"): 3,
+    ("COUNT", "* FROM flow_ledger WHERE TRIM(LEADING 't' FROM channel) || '%' LIKE 'e_!%' ESCAPE '!'"): 2,
+    ("MAX", "position('e' IN substring(trim(channel), 1, 3)) FROM flow_ledger WHERE flow_date > DATE '2025-01-05'"): 2,
+    ("CUSTOM", "percentile(amount, 0.5) + AVG(DISTINCT direction) FROM flow_ledger WHERE amount < 10"): -1.5,
 }
 BROKEN_FORMULAS = [
     ("SUM", "missing_column FROM flow_ledger"),
@@ -53,7 +59,11 @@ BROKEN_FORMULAS = [
     ("SUM", "amount FROM flow_ledger WHERE 'x' RLIKE channel"),
     ("SUM", "to_number(channel, '999') FROM flow_ledger"),
     ("SUM", "array(1, 2)[direction + 5] FROM flow_ledger"),
-    ("MAX", "direction * 2000000000 * 2 FROM flow_ledger"),
+    ("MAX", "direction * 9000000000000000000 * 2 FROM flow_ledger"),
+    ("SUM", "xpath_int(channel, 'a') FROM flow_ledger"),
+    ("MAX", "CAST(amount * 30 AS tinyint) FROM flow_ledger WHERE (amount > 0) = 1"),
+    ("SUM", "amount * 1e30 FROM flow_ledger"),
+    ("MAX", "exp(amount * 1000) FROM flow_ledger"),
     ("SUM", "amount FROM flow_ledger /* never closed"),
 ]
 INDICATORS = "indicator_code string, aggregation string, formula string, is_active boolean"
@@ -89,6 +99,15 @@ def test_a_catalogue_of_any_size_is_evaluated_in_batches(spark, monkeypatch):
     assert values(evaluate_formulas(indicators, {"flow_ledger": ledger}), "realized") == [0, 1, 2, 3, 4]
 
 
+def test_formulas_are_strict_even_in_a_lenient_session(spark):
+    texts = {"NET": "amount FROM flow_ledger", "WRAPS": "CAST(amount AS tinyint) FROM flow_ledger"}
+    indicators = frame(spark, INDICATORS, [(code, "SUM", text, True) for code, text in texts.items()])
+    ledger = frame(spark, FLOW_LEDGER, [(1, "2025-01-06", "7", "ted", 1, 300)])
+    with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        results = evaluate_formulas(indicators, {"flow_ledger": ledger})
+    assert values(results.selectExpr("realized", "failure IS NOT NULL")) == [(None, True), (300, False)]
+
+
 def test_an_unreadable_source_stops_the_job_instead_of_blaming_the_formula(spark, tmp_path):
     (tmp_path / "flow_ledger.parquet").write_text("This stands in for a damaged file.")
     definitions = [("NET", "SUM", "amount FROM flow_ledger", True)]
@@ -111,10 +130,14 @@ def test_an_unreadable_source_stops_the_job_instead_of_blaming_the_formula(spark
         "IDENTIFIER('ref' || 'lect')('java.lang.System', 'gc') FROM flow_ledger",
         "length('\\'' || java_method('java.lang.System', 'gc') || '\\'') FROM flow_ledger",
         "amount /* ' */ FROM flow_ledger WHERE raise_error(1) /* ' */",
+        "amount FROM flow_ledger UNION SELECT 1",
+        "amount FROM parquet.`/flow_ledger`",
+        "SUM(amount) OVER () FROM flow_ledger",
+        "amount, direction FROM flow_ledger",
         "fill in by hand",
     ],
 )
-def test_a_formula_cannot_leave_its_source(text):
+def test_a_formula_cannot_leave_its_source(spark, text):
     with pytest.raises(FormulaError):
         Formula.read(text, "SUM", SOURCE_DATES)
 

@@ -1,5 +1,7 @@
 """Calendar arithmetic. A month is an integer `yyyymm` throughout the warehouse."""
 
+from calendar import monthrange
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,17 @@ def month_of(day: date) -> int:
     return day.year * 100 + day.month
 
 
+def months_before(month: int, count: int) -> int:
+    """The `yyyymm` that lies `count` months before another."""
+    year, index = divmod(month // 100 * 12 + month % 100 - 1 - count, 12)
+    return year * 100 + index + 1
+
+
+def years_before(day: date, count: int) -> date:
+    """The same day `count` calendar years earlier, or the last of that month if it is shorter."""
+    return date(day.year - count, day.month, min(day.day, monthrange(day.year - count, day.month)[1]))
+
+
 def yyyymm(day: Column | str) -> Column:
     """The month of a date, as year times 100 plus month."""
     return F.year(day) * 100 + F.month(day)
@@ -34,9 +47,33 @@ def dating_column(rows: DataFrame) -> str:
     return next((name for name, data_type in rows.dtypes if data_type == "date"), "yyyymm")
 
 
+def month_column(rows: DataFrame) -> str:
+    """What places the rows of a warehouse table in a month: its `yyyymm`, or else its first date column."""
+    return "yyyymm" if "yyyymm" in rows.columns else dating_column(rows)
+
+
+def month_in(dated_by: str) -> Column:
+    """The month in a date column or in `yyyymm`."""
+    return F.col("yyyymm") if dated_by == "yyyymm" else yyyymm(dated_by)
+
+
 def month_of_rows(rows: DataFrame) -> Column:
     """The month of a warehouse table's rows."""
-    return F.col("yyyymm") if "yyyymm" in rows.columns else yyyymm(dating_column(rows))
+    return month_in(month_column(rows))
+
+
+def from_month(dated_by: str, first: int) -> Column:
+    """Whether a date column or `yyyymm` lies in that month or later, as a condition that reaches the scan."""
+    return F.col(dated_by) >= (first if dated_by == "yyyymm" else first_day(F.lit(first)))
+
+
+def in_months(dated_by: str, months: Collection[int]) -> Column:
+    """Whether it lies in one of the months, where 0 stands for null. Never null, and its range reaches the scan."""
+    is_undated = F.isnull(dated_by) if 0 in months else F.lit(False)
+    if not (dated := sorted(set(months) - {0})):
+        return is_undated
+    in_range = from_month(dated_by, dated[0]) & ~from_month(dated_by, months_before(dated[-1], -1))
+    return is_undated | (F.isnotnull(dated_by) & in_range & month_in(dated_by).isin(dated))
 
 
 def year_part(month: Column | str) -> Column:

@@ -1,121 +1,169 @@
-"""Split a hand-typed formula, `expression FROM source [WHERE condition]`, and refuse what could leave its source."""
+"""Read a hand-typed formula, `expression FROM source [WHERE condition]`, into a tree of allowed parts.
+
+Spark's own parser reads the text. Its syntax tree is then walked, and whatever is not listed here is refused: other
+tables, subqueries, windows, and any function that could reach outside a row. The text itself is never run.
+"""
 
-import re
 from collections.abc import Collection
-from dataclasses import dataclass, replace
-from itertools import accumulate
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 
 AGGREGATIONS = ("SUM", "AVG", "COUNT", "MIN", "MAX", "CUSTOM")
-ALL_ROWS = "true"
-
-_SHAPE = re.compile(r"(?is)(?P<expression>.+?)\bFROM\s+(?P<source>\w+)\s*(?:\bWHERE\b(?P<condition>.+))?")
-_LITERAL_OR_COMMENT = re.compile(r"""(?s)(?P<literal>'[^']*'|"[^"]*")|--[^\r\n]*|/\*.*?\*/""")
-_FORBIDDEN = {
-    "a second statement": ";",
-    "a comment that is not closed": r"/\*",
-    "a subquery": r"\b(?:select|table|values)\b|\(\s*(?:from|with)\b",
-    "a window function": r"\bover\b",
-    "a function with side effects": r"\b(?:(?:try_)?reflect|java_method|identifier|raise_error|assert_true)\b",
-}
-_DIVISION = re.compile(r"(?i)[/%]|\bDIV\b(?!\s*\()")
-# A signed number, name, call or bracket, in text whose brackets have been emptied.
-_OPERAND = re.compile(
-    r"(?i)[-+\s]*(?:[\d.]+e[-+]\d+|[\w.?`]*)(?:\s*\( *\))?(?:\s*FILTER\s*\( *\))?(?:\s*::\s*\w+(?:\( *\))?)*"
+
+# All of these skip null values, which is how they are kept to the rows that meet a condition.
+AGGREGATES = frozenset(
+    """any approx_count_distinct approx_percentile avg bool_and bool_or corr count count_if covar_pop covar_samp every
+    max max_by mean median min min_by percentile percentile_approx some stddev stddev_pop stddev_samp sum var_pop
+    var_samp variance""".split()
+)
+FUNCTIONS = frozenset(
+    """between coalesce greatest if ifnull isnan isnotnull isnull least nanvl nullif nullifzero nvl nvl2 zeroifnull
+    abs bround cbrt ceil ceiling div exp floor ln log log10 log1p log2 mod pmod pow power round sign signum sqrt
+    try_add try_divide try_mod try_multiply try_subtract width_bucket
+    bigint boolean date decimal double float int smallint string tinyint to_date to_number try_to_date try_to_number
+    add_months date_add date_diff date_format date_part date_sub date_trunc datediff day dayofmonth dayofweek dayofyear
+    extract hour last_day make_date minute month months_between quarter trunc weekday weekofyear year
+    btrim char_length concat concat_ws contains endswith initcap instr lcase left len length locate lower lpad ltrim
+    position regexp_extract regexp_like regexp_replace replace right rpad rtrim split_part startswith substr substring
+    translate trim ucase upper""".split()
 )
-# A star between two operands, and a whole number that is large enough to make a sum overflow.
-_PRODUCT_OR_LARGE_INTEGER = re.compile(r"(?P<product>(?<=[\w?`)\]])\s*\*(?=\s*[^\s)]))|(?<![\w.])\d{8,}(?![\w.])")
+# The parser's nodes for operators and keywords, each with the function that does the same.
+_OPERATORS = {
+    "Add": "+", "Subtract": "-", "Multiply": "*", "Divide": "/", "Remainder": "mod", "IntegralDivide": "div",
+    "UnaryMinus": "negative", "UnaryPositive": "positive",
+    "EqualTo": "=", "EqualNullSafe": "<=>", "LessThan": "<", "LessThanOrEqual": "<=", "GreaterThan": ">",
+    "GreaterThanOrEqual": ">=", "In": "in", "And": "and", "Or": "or", "Not": "not", "CaseWhen": "when",
+    "IsNull": "isnull", "IsNotNull": "isnotnull", "Like": "like", "ILike": "ilike", "RLike": "rlike",
+    "Concat": "concat", "Substring": "substring", "StringLocate": "locate",
+}
+_TRIMS = {"StringTrim": "trim", "StringTrimLeft": "ltrim", "StringTrimRight": "rtrim"}
+_SHAPE = "expected: expression FROM source [WHERE condition]"
 
 
 class FormulaError(ValueError):
     """A formula that cannot be evaluated."""
 
 
+class Name(NamedTuple):
+    """A column of the source."""
+
+    column: str
+
+
+class Constant(NamedTuple):
+    """A piece of text as it is, or any other value as SQL."""
+
+    value: str
+    is_text: bool = False
+
+
+class Conversion(NamedTuple):
+    """A cast, which gives null for what it cannot convert if it `is_lenient`."""
+
+    operand: "Node"
+    data_type: str
+    is_lenient: bool
+
+
+class Call(NamedTuple):
+    """An operator or function. An aggregate may take only `distinct` values, or only the rows that meet `where`."""
+
+    function: str
+    arguments: tuple["Node", ...]
+    distinct: bool = False
+    where: "Node | None" = None
+
+
+Node = Name | Constant | Conversion | Call
+
+
 @dataclass(frozen=True)
 class Formula:
-    """A catalogue formula, split into its parts."""
+    """A catalogue formula: an aggregating `value` over the rows of `source` that meet `condition`."""
 
-    aggregation: str
-    expression: str
+    value: Node
     source: str
-    condition: str
+    condition: Node
 
     @classmethod
     def read(cls, text: str | None, aggregation: str, sources: Collection[str]) -> "Formula":
-        """Split a formula, or raise `FormulaError` if it is malformed or tries to read anything but `sources`."""
+        """Parse a formula, or raise `FormulaError` if it is malformed or holds anything that is not allowed."""
         if text is None:
             raise FormulaError("there is no formula")
         if aggregation not in AGGREGATIONS:
             raise FormulaError(f"unknown aggregation {aggregation}")
-        text = _LITERAL_OR_COMMENT.sub(lambda found: found["literal"] or " ", text).rstrip().removesuffix(";")
-        code = _without_literals(text)
-        for what, pattern in _FORBIDDEN.items():
-            if re.search(pattern, code, re.IGNORECASE):
-                raise FormulaError(f"the formula holds {what}")
-        shape = _SHAPE.fullmatch(code)
-        if not shape or not all(_is_balanced(shape[part] or "") for part in ("expression", "condition")):
-            raise FormulaError("expected: expression FROM source [WHERE condition]")
-        if shape["source"].lower() not in sources:
-            raise FormulaError(f"unknown source {shape['source']}")
-        expression = _with_guarded_divisors(text[: shape.end("expression")])
-        condition = _with_guarded_divisors(text[shape.start("condition") :].strip()) if shape["condition"] else ALL_ROWS
-        return cls(aggregation, expression, shape["source"].lower(), condition)
-
-    @property
-    def grouped_rows(self) -> str:
-        """The rows that are aggregated together. A CUSTOM condition cannot be a FILTER, so it needs its own group."""
-        return self.condition if self.aggregation == "CUSTOM" else ALL_ROWS
-
-    @property
-    def aggregate(self) -> str:
-        """The SQL aggregate that gives the formula's value from its `grouped_rows`."""
-
-        def filtered(function: str) -> str:
-            return f"{function}({self.expression}) FILTER (WHERE {self.condition})"
-
-        if self.aggregation == "CUSTOM":
-            return f"({self.expression})"
-        if self.aggregation == "AVG":
-            # Spark rounds a mean of decimals early, which would round the result twice.
-            return f"try_divide({filtered('SUM')}, {filtered('COUNT')})"
-        return filtered(self.aggregation)
-
-    def with_decimal_arithmetic(self) -> "Formula":
-        """The same formula with products and large numbers as decimals, since lenient SQL lets integers wrap."""
-        return replace(self, expression=_as_decimals(self.expression), condition=_as_decimals(self.condition))
-
-
-def _without_literals(text: str) -> str:
-    """The text with its quoted strings blanked out, so that nothing in them is taken for a keyword."""
-    if re.search(r"""\\['"]""", text):
-        raise FormulaError("write a quote inside text by doubling it, not with a backslash")
-    code = re.sub("""'[^']*'|"[^"]*\"""", lambda literal: "?" * len(literal[0]), text)
-    if re.search("""['"`]""", re.sub(r"`\w+`", "", code)):
-        raise FormulaError("a quote is not closed")
-    return code
-
-
-def _depths(code: str) -> list[int]:
-    return list(accumulate(((char == "(") - (char == ")") for char in code), initial=0))
-
-
-def _is_balanced(code: str) -> bool:
-    depths = _depths(code)
-    return min(depths) == 0 and depths[-1] == 0
-
-
-def _as_decimals(text: str) -> str:
-    for found in reversed(list(_PRODUCT_OR_LARGE_INTEGER.finditer(_without_literals(text)))):
-        text = text[: found.end()] + (" 1BD *" if found["product"] else "BD") + text[found.end() :]
-    return text
-
-
-def _with_guarded_divisors(text: str) -> str:
-    """Wrap every divisor in `nullif`, so that zero gives null while an overflow is still an error."""
-    for division in reversed(list(_DIVISION.finditer(_without_literals(text)))):
-        start = division.end()
-        rest = re.sub(r"(?i)\bEND\b", "  )", re.sub(r"(?i)\bCASE\b", "(   ", _without_literals(text)[start:]))
-        depths = _depths(rest)
-        emptied = "".join(" " if min(depths[at : at + 2]) > 0 else char for at, char in enumerate(rest))
-        end = start + _OPERAND.match(emptied).end()
-        text = f"{text[:start]} nullif({text[start:end]}, 0.0){text[end:]}"
-    return text
+        clauses, plan = {}, _parsed(f"SELECT {text}")
+        for clause in ("Distinct", "Project", "Filter"):
+            if _kind(plan) == clause:
+                clauses[clause], plan = plan, plan.child()
+        if _kind(plan) != "UnresolvedRelation" or "Project" not in clauses:
+            raise FormulaError(_SHAPE)
+        if (source := ".".join(_items(plan.multipartIdentifier())).lower()) not in sources:
+            raise FormulaError(f"unknown source {source}")
+        expression, *others = _items(clauses["Project"].projectList())
+        if others or ("Distinct" in clauses and aggregation == "CUSTOM"):
+            raise FormulaError(_SHAPE)
+        try:
+            counts_rows = (aggregation, _kind(expression)) == ("COUNT", "UnresolvedStar") and "Distinct" not in clauses
+            value = Constant("1") if counts_rows else _checked(expression, source)
+            condition = _checked(clauses["Filter"].condition(), source) if "Filter" in clauses else Constant("true")
+        except RecursionError as error:
+            raise FormulaError("the formula is nested too deeply") from error
+        if aggregation != "CUSTOM":
+            value = Call(aggregation.lower(), (value,), "Distinct" in clauses)
+        return cls(value, source, condition)
+
+
+def _parsed(query: str):
+    """The query's syntax tree. Unlike the session's parser, this one never fills in variables."""
+    parser = getattr(SparkSession.active()._jvm, "org.apache.spark.sql.catalyst.parser.CatalystSqlParser")()
+    try:
+        return parser.parsePlan(query)
+    except PySparkException as error:
+        raise FormulaError(str(error).strip().splitlines()[0]) from error
+
+
+def _kind(node) -> str:
+    return node.getClass().getSimpleName()
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
+def _checked(node, source: str) -> Node:
+    """One of the parser's expressions as a tree of allowed parts."""
+
+    def all_checked(nodes) -> tuple[Node, ...]:
+        return tuple(_checked(each, source) for each in _items(nodes))
+
+    match kind := _kind(node):
+        case "UnresolvedAlias":
+            return _checked(node.child(), source)
+        case "Literal":
+            is_text = node.dataType().typeName() == "string"
+            return Constant(node.value().toString(), is_text) if is_text else Constant(node.sql())
+        case "UnresolvedAttribute":
+            *table, column = (part.lower() for part in _items(node.nameParts()))
+            if table not in ([], [source]):
+                raise FormulaError(f"unknown column {node.name()}")
+            return Name(column)
+        case "Cast":
+            return Conversion(_checked(node.child(), source), node.dataType().sql(), node.isTryCast())
+        case "UnresolvedFunction":
+            name = ".".join(_items(node.nameParts())).lower()
+            where = _checked(node.filter().get(), source) if node.filter().isDefined() else None
+            allowed = AGGREGATES if where or node.isDistinct() else AGGREGATES | FUNCTIONS
+            if name not in allowed or node.orderingWithinGroup().nonEmpty():
+                raise FormulaError(f"the function {name} is not allowed here")
+            return Call(name, all_checked(node.arguments()), node.isDistinct(), where)
+        case "Like" | "ILike":
+            return Call(_OPERATORS[kind], (*all_checked(node.children()), Constant(node.escapeChar(), is_text=True)))
+        case _ if kind in _TRIMS:
+            return Call(_TRIMS[kind], all_checked(node.children())[::-1])
+        case _ if kind in _OPERATORS:
+            return Call(_OPERATORS[kind], all_checked(node.children()))
+    raise FormulaError(f"the formula holds something that is not allowed ({kind})")

@@ -1,12 +1,13 @@
 """Evaluate the catalogue's formulas per adviser and month, so that a broken one stops no other.
 
-Spark parses and runs the expressions. They are typed by hand, so they are resolved in a session of their own
-that knows only the allowed sources.
+All formulas over one source are a single aggregation. They run under strict SQL whatever the caller's session says,
+so a number that does not fit is an error and never a wrong result.
 """
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from py4j.protocol import Py4JJavaError
 from pyspark import errors
@@ -15,13 +16,15 @@ from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.periods import month_in
 from tidebook.goals.indicators import INDICATOR_DIM
-from tidebook.operators.joins import shuffle_tasks
 from tidebook.operators.stacking import literal_rows, union_all
 from tidebook.plans.catalog import Table
 from tidebook.plans.concurrency import side_by_side
 from tidebook.plans.inputs import open_catalog
+from tidebook.scorecard.formula_columns import REALIZED, FormulaColumns
 from tidebook.scorecard.formula_text import Formula, FormulaError
+from tidebook.session import session_with
 from tidebook.silver.surveys import SURVEY_FACT
 from tidebook.sources.landed import ACCOUNT_MOVES, CLIENT_SNAPSHOTS, FLOW_LEDGER
 from tidebook.sources.scratch import checkpoint
@@ -39,13 +42,13 @@ SOURCE_DATES = {table.name: day for table, day in SOURCES.items()}
 # A source is read once for up to this many formulas, which keeps each query plan small.
 FORMULAS_PER_PASS = 100
 
-_RESULT = "indicator_code string, adviser_code string, yyyymm int, realized decimal(28,4), failure string"
-_SANDBOX_SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
-# Faults of loose typing, such as `is_active = 1` or a cast of text that is no number, which lenient SQL forgives.
-_LOOSE_TYPING = (errors.AnalysisException, errors.NumberFormatException, errors.DateTimeException)
+_RESULT = f"indicator_code string, adviser_code string, yyyymm int, realized {REALIZED}, failure string"
 # What an expression can raise. A lost executor or an unreadable file is none of these, and stops the job.
 _EXPRESSION_ERRORS = (
-    *_LOOSE_TYPING,
+    FormulaError,
+    errors.AnalysisException,
+    errors.NumberFormatException,
+    errors.DateTimeException,
     errors.ArithmeticException,
     errors.ArrayIndexOutOfBoundsException,
     errors.IllegalArgumentException,
@@ -55,21 +58,16 @@ _EXPRESSION_ERRORS = (
 )
 
 
-def _sandbox(source: str, rows: DataFrame, strict: bool) -> SparkSession:
-    """A session whose only view is the source."""
-    sandbox = rows.sparkSession.newSession()
-    own = {"spark.sql.ansi.enabled": strict, "spark.sql.shuffle.partitions": shuffle_tasks(rows)}
-    for name, value in (_SANDBOX_SETTINGS | own).items():
-        sandbox.conf.set(name, value)
+def _under_strict_sql(rows: DataFrame) -> DataFrame:
+    strict = session_with(rows.sparkSession, {"spark.sql.ansi.enabled": "true"})
     # A union belongs to the session of its left side.
-    sandbox.range(0).drop("id").unionByName(rows, allowMissingColumns=True).createTempView(source)
-    return sandbox
+    return rows if strict is rows.sparkSession else strict.range(0).drop("id").unionByName(rows, True)
 
 
 @contextmanager
 def _without_stack_traces() -> Iterator[None]:
     """Broken formulas are expected and recorded, so Spark need not log each."""
-    error_log = PySparkLogger.getLogger("SQLQueryContextLogger")
+    error_log = PySparkLogger.getLogger("DataFrameQueryContextLogger")
     was_muted, error_log.disabled = error_log.disabled, True
     try:
         yield
@@ -77,30 +75,17 @@ def _without_stack_traces() -> Iterator[None]:
         error_log.disabled = was_muted
 
 
-def plan_pass(rows: DataFrame, dated_by: str, formulas: Mapping[str, Formula], strict: bool = True) -> DataFrame:
+def plan_pass(rows: DataFrame, dated_by: str, formulas: Mapping[str, Formula]) -> DataFrame:
     """Formulas over the same source `rows` as a single aggregation, with a row per indicator, adviser and month."""
-    source = next(iter(formulas.values())).source
-    month = dated_by if dated_by == "yyyymm" else f"year({dated_by}) * 100 + month({dated_by})"
-    groups = list(dict.fromkeys(formula.grouped_rows for formula in formulas.values()))
-    memberships = ", ".join(f"IF({condition}, {number}, NULL)" for number, condition in enumerate(groups))
-    results = ", ".join(
-        f"IF(_group = {groups.index(formula.grouped_rows)}, (:code_{number},"
-        f" try_cast({formula.aggregate} AS decimal(28,4)), count_if({formula.condition})), NULL)"
-        for number, formula in enumerate(formulas.values())
+    conditions, values = zip(*map(FormulaColumns(rows).build, formulas.values()))
+    results = (
+        F.struct(F.lit(code).alias("indicator_code"), value.alias("realized"), F.count_if(condition).alias("rows"))
+        for code, condition, value in zip(formulas, conditions, values)
     )
-    wanted = " OR ".join(dict.fromkeys(f"({formula.condition})" for formula in formulas.values()))
-    return _sandbox(source, rows, strict).sql(
-        f"""
-        SELECT indicator_code, adviser_code, _month AS yyyymm, realized, string(NULL) AS failure
-        FROM (
-            SELECT adviser_code, {month} AS _month, _group, array({results}) AS results
-            FROM {source} LATERAL VIEW explode(array({memberships})) AS _group
-            WHERE adviser_code IS NOT NULL AND {dated_by} IS NOT NULL AND _group IS NOT NULL AND ({wanted})
-            GROUP BY 1, 2, 3
-        )
-        LATERAL VIEW inline(results) result AS indicator_code, realized, source_rows
-        WHERE source_rows > 0""",
-        args={f"code_{number}": code for number, code in enumerate(formulas)},
+    wanted = rows.where(F.isnotnull("adviser_code") & F.isnotnull(dated_by) & reduce(or_, conditions))
+    months = wanted.groupBy("adviser_code", month_in(dated_by).alias("_month")).agg(F.array(*results).alias("results"))
+    return months.select("adviser_code", "_month", F.inline("results")).where("rows > 0").selectExpr(
+        "indicator_code", "adviser_code", "_month AS yyyymm", "realized", "string(NULL) AS failure"
     )
 
 
@@ -119,17 +104,14 @@ def _computed(results: DataFrame) -> DataFrame:
         raise convert_exception(failure.getCause()) from error
 
 
-def _run_pass(rows: DataFrame, dated_by: str, formulas: dict[str, Formula], strict: bool = True) -> list[DataFrame]:
+def _run_pass(rows: DataFrame, dated_by: str, formulas: dict[str, Formula]) -> list[DataFrame]:
     """Compute a pass. If an expression fails, halve the pass until the formulas at fault stand alone."""
     try:
-        return [_computed(plan_pass(rows, dated_by, formulas, strict))]
+        return [_computed(plan_pass(rows, dated_by, formulas))]
     except _EXPRESSION_ERRORS as error:
         if len(formulas) > 1:
             halves = (dict(list(formulas.items())[half::2]) for half in range(2))
             return [part for half in halves for part in _run_pass(rows, dated_by, half)]
-        if strict and isinstance(error, _LOOSE_TYPING):
-            widened = {code: formula.with_decimal_arithmetic() for code, formula in formulas.items()}
-            return _run_pass(rows, dated_by, widened, strict=False)
         return [_failed(rows.sparkSession, dict.fromkeys(formulas, str(error).strip().splitlines()[0]))]
 
 
@@ -143,7 +125,7 @@ def _resolves(rows: DataFrame, dated_by: str, formulas: dict[str, Formula]) -> b
 
 def _evaluate_batch(rows: DataFrame, dated_by: str, formulas: dict[str, Formula]) -> list[DataFrame]:
     """Set apart the formulas that do not even resolve, which costs no scan, so that the rest stay in one pass."""
-    suspects = []
+    rows, suspects = _under_strict_sql(rows), []
     if not _resolves(rows, dated_by, formulas):
         suspects = [code for code, formula in formulas.items() if not _resolves(rows, dated_by, {code: formula})]
     sound = {code: formula for code, formula in formulas.items() if code not in suspects}

@@ -17,7 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Adaptive execution describes the whole plan again after every stage.
     "spark.sql.ui.explainMode": "simple",
-    # Streaming state has a row per survey, which would outgrow the heap.
+    # Streaming state has a row per adviser and month, which could outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -32,3 +32,15 @@ def build_session(app_name: str = "tidebook", settings: Mapping[str, str] | None
         .config(map={**DEFAULT_SETTINGS, **(settings or {})})
         .getOrCreate()
     )
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """The session itself if it has these settings, and else a new one like it that does."""
+    if all(spark.conf.get(name) == value for name, value in settings.items()):
+        return spark
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value and (name not in inherited or spark.conf.isModifiable(name)):
+            other.conf.set(name, value)
+    return other
