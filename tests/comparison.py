@@ -1,6 +1,7 @@
 """Compare a DataFrame with a DuckDB statement: same columns, same types, same rows in any order."""
 
 import math
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -9,12 +10,13 @@ from pyspark.sql import DataFrame
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table in the folder."""
+def connect(data_dir: str, before: date | None = None, timed_by: str = "loaded_at") -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view for each table in the folder, without any rows timed from `before` on."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        files = f"{path}/*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+        rows = connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path))
+        is_cut = before and timed_by in rows.columns
+        (rows.filter(f"coalesce({timed_by} < '{before}', true)") if is_cut else rows).create_view(path.stem)
     return connection
 
 

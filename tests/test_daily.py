@@ -1,8 +1,6 @@
 """The daily run, and following a folder. The stray and oddly named files are made up for the tests."""
 
-import os
-import threading
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 
@@ -19,7 +17,7 @@ from tidebook.silver.effort import effort_index
 from tidebook.sources.drop_zone import deliver
 from tidebook.sources.landed import LANDED_TABLES
 from tidebook.sources.store import Store
-from tidebook.streaming.drop_zone import follow_exports, follow_zone
+from tidebook.streaming.drop_zone import follow_zone
 
 # What remains of each landed table, and the jobs whose rows are added to it with some constant columns.
 AFTER_LOADING = {
@@ -39,9 +37,9 @@ AFTER_LOADING = {
 EFFORT_HEADER = ["Ano/Mês", "Código AAI", "IEA final"]
 
 
-def write_loaded_tables(data_dir: str, folder) -> str:
-    """The landed tables as the statements of the ingest jobs leave them."""
-    with connect(data_dir) as connection:
+def write_loaded_tables(data_dir: str, folder, before: date | None = None) -> str:
+    """The landed tables as the statements of the ingest jobs leave them, given all files or those `before` a day."""
+    with connect(data_dir, before, "arrived_at") as connection:
         for table in LANDED_TABLES:
             remaining, jobs = AFTER_LOADING.get(table.name, ("true", {}))
             parts = [f"FROM {table.name} WHERE {remaining}"]
@@ -123,19 +121,3 @@ def test_a_running_watch_loads_a_delivery_of_many_parts_whole_and_once(spark, st
         watch.stop()
     assert values(store.read("transfers"), "client_id") == list(range(10))
     assert values(store.read(FILE_AUDIT), "status", "rows_read") == [("bad_name", 0), ("loaded", 10)]
-
-
-def test_a_followed_export_is_taken_only_once_it_has_settled(store, tmp_path):
-    data_dir, path = write_landed(tmp_path), tmp_path / "exports" / "transferencia_clientes_2025-07-01.csv"
-    path.parent.mkdir()
-    path.write_text("Código do Cliente\n1\n", encoding="utf-8")
-
-    class AfterTwoLooks(threading.Event):
-        def wait(self, timeout=None):
-            if "transfers" in store or path.stat().st_mtime == 0:
-                return self.set()
-            path.write_text("Código do Cliente\n1\n2\n", encoding="utf-8")
-            os.utime(path, (0, 0))
-
-    follow_exports(store, str(path.parent), data_dir, timedelta(minutes=5), AfterTwoLooks())
-    assert values(store.read("transfers"), "client_id") == [1, 2]

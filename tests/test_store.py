@@ -86,3 +86,12 @@ def test_compacting_keeps_the_rows_and_leaves_adopted_data_in_place(spark, store
     store.compact(max_folders=3)
     assert len(store.folders("ids")) == 2
     assert (values(store.read("ids")), values(store.read("ids", adopted=False))) == ([0, 1, 2, 3], [1, 2, 3])
+
+
+def test_compacting_leaves_large_folders_alone(spark, store):
+    for rows in (50_000, 1, 1, 1):
+        with store.publishing() as draft:
+            draft.append("ids", spark.range(rows, numPartitions=1))
+    large = store.folders("ids")[0]
+    store.compact(max_folders=3, small_bytes=50_000)
+    assert len(store.folders("ids")) == 2 and large in store.folders("ids") and store.read("ids").count() == 50_003

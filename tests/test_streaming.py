@@ -1,7 +1,5 @@
 """The streams end in the same tables wherever batches end, and after stops and repeated batches."""
 
-from unittest import mock
-
 from tests.building import crashing_on, dropped, file_rows, frame, values
 from tests.comparison import assert_matches_statement
 from tidebook.plans.statements import statement
@@ -40,13 +38,20 @@ def test_the_sink_skips_a_batch_that_it_has_applied(spark, store):
     assert values(store.read("latest")) == [(1, "b"), (2, "a"), (3, "a")]
 
 
-def test_the_sink_moves_a_row_out_of_its_old_partition_and_touches_no_other(spark, store):
-    sink = UpsertSink(store, "latest", ("id",), partition="value", may_be_in="history")
-    sink(frame(spark, "id int, value string, history array<string>", [(1, "a", ["a"]), (2, "b", ["b"])]), 0)
-    with mock.patch.object(store, "scan", wraps=store.scan) as scan:
-        sink(frame(spark, "id int, value string, history array<string>", [(1, "c", ["a", "c"])]), 1)
-    assert not any(folder.endswith("=b") for call in scan.call_args_list for folder in call.args[1])
-    assert values(store.read("latest"), "id", "value") == [(1, "c"), (2, "b")]
+def test_a_survey_moves_to_its_first_month_no_other_month_is_rewritten_and_the_stream_has_no_state(
+    spark, store, tmp_path
+):
+    def send(survey: str, day: str) -> dict:
+        return {"survey_id": survey, "side": "send", "status": day, "loaded_at": day}
+
+    folders = []
+    for batch in ([send("a", "2025-02-01"), send("b", "2025-03-01")], [send("a", "2020-01-01")]):
+        frame(spark, SURVEY_RECORDS, batch).write.mode("append").parquet(str(tmp_path / "inbox"))
+        follow_surveys(store, str(tmp_path / "inbox"))
+        folders.append(store.folders(SURVEY_STATE, ["202503"]))
+    assert values(store.read(SURVEY_STATE), "survey_id", "status") == [("a", "2025-02-01"), ("b", "2025-03-01")]
+    assert store.partitions(SURVEY_STATE) == ["202001", "202503"] and folders[0] == folders[1]
+    assert not list((tmp_path / "store" / "_progress").glob("*/state"))
 
 
 def test_a_flow_file_counts_once_however_often_it_is_delivered(spark, store):

@@ -40,14 +40,16 @@ def sum_client_months(inflows: DataFrame, redemptions: DataFrame) -> DataFrame:
     )
 
 
-def close_months(monthly: DataFrame) -> DataFrame:
+def close_months(monthly: DataFrame, closings: DataFrame | None = None) -> DataFrame:
     """Add the net flow, the mean tickets and `as_of`: the month's last inflow date over all advisers.
 
-    A month without any inflow has a null `as_of` and is not reported. The input is read twice.
+    A month without any inflow has a null `as_of` and is not reported. The input is read twice, unless it is only a part
+    of its months and their `closings` (yyyymm, as_of) are given.
     """
+    if closings is None:
+        closings = monthly.groupBy("yyyymm").agg(F.max("last_inflow").alias("as_of"))
     # One row per calendar month.
-    closings = monthly.groupBy("yyyymm").agg(F.max("last_inflow").alias("as_of"))
-    return monthly.join(F.broadcast(closings), "yyyymm").withColumns(
+    return monthly.join(F.broadcast(closings), "yyyymm", "left").withColumns(
         {
             "net_flow": (F.col("inflow") + F.col("redeemed")).cast(MONEY),
             "mean_inflow": or_zero(ratio("inflow", "n_inflows")),
@@ -63,9 +65,9 @@ def _adviser_labels() -> dict[str, Column]:
     }
 
 
-def build_client_flows(client_months: DataFrame) -> DataFrame:
+def build_client_flows(client_months: DataFrame, closings: DataFrame | None = None) -> DataFrame:
     """The amounts per month, client and adviser, without names and including the unreported months."""
-    return close_months(checkpoint(client_months.drop("net_transfer")))
+    return close_months(checkpoint(client_months.drop("net_transfer")), closings)
 
 
 def build_adviser_flows(client_months: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.ingest import feeds
-from tidebook.sources.landed import ACCOUNT_MOVES, HOLDINGS, MONTHLY_RETURNS, SURVEY_RECORDS
-from tidebook.sources.store import Store
+from tidebook.sources.archive import WithArchives, archive_of
+from tidebook.sources.landed import ACCOUNT_MOVES, HOLDINGS, LANDED_TABLES, MONTHLY_RETURNS, SURVEY_RECORDS
 
 # The other feeds keep a complete table in the store. These supply part of one, marked by constant columns.
 _PARTIAL = (
@@ -17,11 +17,13 @@ _PARTIAL = (
     (feeds.SURVEY_SENDS, SURVEY_RECORDS, {"side": "send"}),
     (feeds.SURVEY_ANSWERS, SURVEY_RECORDS, {"side": "answer"}),
 )
+# The stored tables that hold nothing but what was loaded on top of the landed history.
+ADDED_TO_HISTORY = {feed.table for feed, _, _ in _PARTIAL if not feed.starts_from}
 
 
-def tables_after_ingest(store: Store, data_dir: str) -> dict[str, DataFrame]:
-    """By name, the landed tables that consist of their history and of feeds loaded into `store`."""
-    tables = {}
+def tables_after_ingest(store: WithArchives, data_dir: str) -> dict[str, DataFrame]:
+    """By name, the landed tables that consist of their history and of feeds loaded into `store` or archived there."""
+    tables = {table.name: store.read(table.name) for table in LANDED_TABLES if archive_of(table.name) in store}
     for feed, landed, marks in _PARTIAL:
         if feed.table not in store:
             continue

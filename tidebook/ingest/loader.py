@@ -16,6 +16,7 @@ from tidebook.ingest import feeds
 from tidebook.ingest.extracts import data_lines, inventory, json_entries
 from tidebook.ingest.feed import Feed
 from tidebook.ingest.strategies import ReplaceMonths
+from tidebook.plans.catalog import stored_by_note
 from tidebook.plans.concurrency import side_by_side
 from tidebook.sources.drop_zone import FILE
 from tidebook.sources.scratch import checkpoint
@@ -25,7 +26,7 @@ FILE_AUDIT = "file_audit"
 QUARANTINE = "quarantine"
 FAILED_STATUSES = ("bad_name", "unreadable", "bad_columns")
 
-_AUDITED = ("feed", "handler", "missing_columns", "unknown_columns")
+_AUDITED = ("feed", "handler", "missing_columns", "unknown_columns", "dropped_columns")
 # Takes no cell and refuses no header: the layout of files that no declared feed claims.
 _ANY_LAYOUT = Feed(feeds.GENERIC_HANDLER, "", ())
 
@@ -59,6 +60,7 @@ def start_table(store: Store, feed: Feed, data_dir: str) -> None:
         if isinstance(feed.strategy, ReplaceMonths):
             rows = history.where(feed.starts_where).select(*(field.column for field in feed.fields), "loaded_at")
             draft.replace(feed.table, rows, feed.strategy.partition())
+            draft.note(stored_by_note(feed.table), feed.strategy.month_column)
         else:
             draft.adopt(feed.table, feed.starts_from.path(data_dir), history.schema)
 
@@ -94,6 +96,8 @@ def _status(is_empty: Column) -> Column:
 def _bookkeeping(draft: Draft, feed: Feed, files: DataFrame, typed: DataFrame) -> list[Callable[[], DataFrame]]:
     """The two writes that account for every file and every rejected line."""
     files = files.withColumns(feed.header_findings())
+    if "dropped_columns" not in files.columns:
+        files = files.withColumn("dropped_columns", F.array().cast("array<string>"))
     counted = typed.groupBy(*FILE).agg(
         F.count("*").alias("rows_read"),
         F.count("reject_reason").alias("rows_rejected"),

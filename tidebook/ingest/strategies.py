@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.periods import yyyymm
 from tidebook.operators.constraints import CheckFailed
 from tidebook.operators.latest import first_per_key, last_per_key
+from tidebook.sources.archive import WithArchives, archive_of
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Draft
 
@@ -60,7 +61,7 @@ class AppendNewKeys:
 
     def load(self, draft: Draft, table: str, accepted: DataFrame) -> DataFrame:
         """Apply the lines to the stored table, and give the rows written."""
-        rows, stored = self.resolve(accepted), draft.store.find(table)
+        rows, stored = self.resolve(accepted), WithArchives.of(draft.store).find(table)
         if stored is not None:
             if self.dated_by:
                 first, last = accepted.agg(F.min(self.dated_by), F.max(self.dated_by)).first()
@@ -132,9 +133,12 @@ class ReplaceMonths:
         current = {period: day for period, day in self._latest_days(accepted).items() if day >= held.get(period, "")}
         restated = [period for period, day in current.items() if day != held.get(period)]
         months = {period.split("/")[0] for period in current}
-        rows, stored = self._delivered_on(accepted, current), draft.store.find(table, months)
+        rows, stored = self._delivered_on(accepted, current), WithArchives.of(draft.store).find(table, months)
         if stored is not None:
             rows = rows.unionByName(stored.where(~self._period().isin(restated)))
+        if months.intersection(draft.store.partitions(archive_of(table))):
+            # A restated month is whole in the table again, until retention next looks at it.
+            draft.append(archive_of(table), rows.limit(0), self.partition(), replacing=months)
         draft.note(note, held | current)
         return checked_write(partial(draft.append, table, partition=self.partition(), replacing=months), rows)
 

@@ -1,18 +1,28 @@
 """Put results together from parts."""
 
+import json
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, matched by column name."""
-    return reduce(DataFrame.unionByName, parts)
+    first, *others = parts = list(parts)
+    # Spark analyses a union anew at every step, so halves are much quicker than a chain.
+    return union_all(parts[: len(parts) // 2]).unionByName(union_all(parts[len(parts) // 2 :])) if others else first
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows written into the plan, which unlike `createDataFrame` needs no Python workers."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
     return spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))
+
+
+def json_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Like `literal_rows` for some thousands of rows of text and numbers, which reach the JVM as one constant."""
+    names = StructType.fromDDL(schema).names
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))

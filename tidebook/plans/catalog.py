@@ -35,6 +35,11 @@ class Table:
         return {name for table in self.inputs for name in (table.name, *table.upstream())}
 
 
+def stored_by_note(table: str) -> str:
+    """The note that names the column by whose month a stored table is partitioned."""
+    return f"{table}.stored_by"
+
+
 class Catalog:
     """Gives the DataFrame of any table over the landed data in `data_dir`.
 
@@ -85,17 +90,23 @@ class Catalog:
                 known[table] = self._store.read(table.name) if is_stored else make()
         return known[table]
 
+    def folders_of(self, table: Table | Landed, dated_by: str, is_wanted: Callable[[int], bool]) -> DataFrame:
+        """A table or, if it is stored by the month of that column, only the folders of the wanted months."""
+        if self._store is None or table.name in self._given or self._store.note(stored_by_note(table.name)) != dated_by:
+            return self[table]
+        months = [month for month in self._store.partitions(table.name) if is_wanted(int(month))]
+        return self._store.read(table.name, months)
+
     def within_months(self, dates: Mapping[Table | Landed, str], first: int, last: int) -> "Catalog":
         """A catalog in which some tables hold only their rows of the months `first` to `last`.
 
         `dates` names each table's date column or `yyyymm`. The range reaches the scans, and of a table that is
-        stored by the month of that column, no other folder is listed.
+        stored by the month of that column, no other folder is read.
         """
         catalog = self
-        for (table, day), rows in zip(dates.items(), self.get_all(*dates)):
-            stored = [] if self._store is None or table.name in self._given else self._store.partitions(table.name)
-            if any(stored):
-                rows = self._store.read(table.name, [month for month in stored if first <= int(month) <= last])
+        self.get_all(*dates)
+        for table, day in dates.items():
+            rows = self.folders_of(table, day, lambda month: first <= month <= last)
             bounds = (first, last) if day == "yyyymm" else (first_day(F.lit(first)), F.last_day(first_day(F.lit(last))))
             catalog = catalog.with_rows(table, rows.where(F.col(day).between(*bounds)))
         return catalog

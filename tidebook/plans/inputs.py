@@ -1,19 +1,32 @@
 """Where a job's inputs come from: the store as far as it holds them, and else the landed data."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.ingest.current import tables_after_ingest
 from tidebook.plans.catalog import Catalog, Table
-from tidebook.sources.landed import Landed
+from tidebook.sources.archive import WithArchives
+from tidebook.sources.landed import LANDED_TABLES, Landed, loaded_before
 from tidebook.sources.store import Store
 
 
+def catalog_over(store: Store, data_dir: str) -> Catalog:
+    """A catalog of the landed data, the files loaded into the store, archived or not, and the tables stored there."""
+    return Catalog(store.spark, data_dir, tables_after_ingest(WithArchives.of(store), data_dir), store)
+
+
 def open_catalog(spark: SparkSession, data_dir: str, out_dir: str | None) -> Catalog:
     """A catalog of the landed data and, with an `out_dir`, of the files loaded and the tables stored there."""
-    if out_dir is None:
-        return Catalog(spark, data_dir)
-    store = Store(spark, out_dir)
-    return Catalog(spark, data_dir, tables_after_ingest(store, data_dir), store)
+    return Catalog(spark, data_dir) if out_dir is None else catalog_over(Store(spark, out_dir), data_dir)
+
+
+def as_known_on(catalog: Catalog, day: date, *tables: Table) -> Catalog:
+    """A catalog that derives these tables anew from the rows that had been loaded before `day`."""
+    needed = set().union(*(table.upstream() for table in tables))
+    inputs = {table.name: catalog[table] for table in LANDED_TABLES if table.name in needed}
+    known = {name: rows.where(loaded_before(day)) for name, rows in inputs.items() if "loaded_at" in rows.columns}
+    return Catalog(catalog.spark, catalog.data_dir, inputs | known)
 
 
 def load(spark: SparkSession, data_dir: str, out_dir: str | None, *tables: Table | Landed) -> list[DataFrame]:

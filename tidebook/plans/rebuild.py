@@ -1,16 +1,18 @@
 """Replace a stored table, all or nothing, together with its load reports."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.functions.measures import or_zero
-from tidebook.functions.periods import yyyymm
+from tidebook.functions.periods import month_column, month_in
 from tidebook.operators.constraints import repeated_keys, require_none
-from tidebook.plans.catalog import Catalog, Table
+from tidebook.plans.catalog import Catalog, Table, stored_by_note
+from tidebook.plans.changes import note_basis
 from tidebook.plans.concurrency import side_by_side
-from tidebook.plans.inputs import open_catalog
+from tidebook.plans.inputs import catalog_over
+from tidebook.sources.archive import WithArchives, is_retained
 from tidebook.sources.store import Draft, Store
 
 
@@ -21,20 +23,39 @@ def key_check(table: Table) -> Table:
 
 @dataclass(frozen=True)
 class Rebuild:
-    """The job that reloads `table`. `checks` must come out empty; `reports` are stored beside it."""
+    """The job that reloads `table`. `checks` must come out empty; `reports` are stored beside it.
+
+    If `monthly`, the table is stored by the month of its rows, whatever it declares itself.
+    """
 
     table: Table
     reports: tuple[Table, ...] = ()
     checks: tuple[Table, ...] = ()
+    monthly: bool = False
+
+    def with_key_check(self) -> "Rebuild":
+        """The job with the check of the table's key, if it declares one, among its checks."""
+        checks = {check.name: check for check in (*self.checks, *([key_check(self.table)] if self.table.key else []))}
+        return replace(self, checks=tuple(checks.values()))
 
     def stage(self, catalog: Catalog, draft: Draft, **options) -> DataFrame:
         """Write the table, built with `options`, then run its checks and reports on the rows as written."""
-        month = or_zero(yyyymm(self.table.by_month)) if self.table.by_month else None
-        written = draft.replace(self.table.name, catalog.build(self.table, **options), month)
-        staged = catalog.with_rows(self.table, written)
+        name, rows = self.table.name, catalog.build(self.table, **options)
+        rows = rows.where(is_retained(draft.store, name, month_in(month_column(rows))))
+        stored_by = month_column(rows) if self.monthly else self.table.by_month
+        written = draft.replace(name, rows, or_zero(month_in(stored_by)) if stored_by else None)
+        draft.note(stored_by_note(name), stored_by)
+        note_basis(draft, name, None)
+        self.review(catalog, draft, written, written)
+        return written
+
+    def review(self, catalog: Catalog, draft: Draft, whole: DataFrame, written: DataFrame) -> None:
+        """Run the checks and store the reports on the `whole` table. Keys are checked in the months just `written`."""
+        staged = catalog.with_rows(self.table, whole)
 
         def verify(check: Table) -> None:
-            require_none(staged.build(check), check.name)
+            is_of_key = check.name == key_check(self.table).name
+            require_none(check.build(written) if is_of_key else staged.build(check), check.name)
 
         def summarise(report: Table) -> None:
             draft.replace(report.name, staged.build(report))
@@ -44,11 +65,10 @@ class Rebuild:
             *(partial(verify, check) for check in self.checks),
             *(partial(summarise, report) for report in self.reports),
         )
-        return written
 
     def run(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
         """Rebuild the table, publish it in `out_dir` and return it."""
         store = Store(spark, out_dir)
         with store.publishing() as draft:
-            self.stage(open_catalog(spark, data_dir, out_dir), draft)
+            self.stage(catalog_over(WithArchives.of(store), data_dir), draft)
         return store.read(self.table.name)

@@ -4,6 +4,7 @@ import logging
 import time
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.sources.store import Draft
@@ -23,9 +24,13 @@ class Step:
 
     def record(self, draft: Draft, status: str = "SUCCESS", message: str | None = None, **counts: int) -> None:
         """Append the outcome of the step to the run log, and tell the application log."""
+        draft.append(RUN_LOG, self.entry(draft.store.spark, status, message, **counts))
+
+    def entry(self, spark: SparkSession, status: str, message: str | None = None, **counts: int) -> DataFrame:
+        """The step's row of the run log, for writing several at once."""
         logger.info("%s %s: %s %s %s", self.job, self.name, status, counts or "", message or "")
         pairs = (F.lit(part) for pair in counts.items() for part in pair)
-        entry = draft.store.spark.range(1, numPartitions=1).select(
+        return spark.range(1, numPartitions=1).select(
             F.localtimestamp().alias("logged_at"),
             F.lit(self.job).alias("job"),
             F.lit(self.name).alias("step"),
@@ -34,4 +39,3 @@ class Step:
             F.create_map(*pairs).cast("map<string,bigint>").alias("counts"),
             F.lit(message).cast("string").alias("message"),
         )
-        draft.append(RUN_LOG, entry)

@@ -61,12 +61,21 @@ def build_client_dim(snapshots: DataFrame, current_register: DataFrame) -> DataF
     )
 
 
+def build_client_spans(snapshots: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The first and last of each client's snapshot days and sign-up dates, also counting the spans `stored` so far."""
+    ends = {"first_seen": F.min, "last_seen": F.max, "first_signup": F.min, "last_signup": F.max}
+    days = snapshots.select("client_id", "snap_date", "snap_date", "signup_date", "signup_date").toDF("client_id", *ends)
+    known = days if stored is None else days.unionByName(stored)
+    return known.groupBy("client_id").agg(*(extreme(name).alias(name) for name, extreme in ends.items()))
+
+
 def count_client_mix(clients: DataFrame) -> DataFrame:
     """Clients per type and sex."""
     return clients.groupBy("client_type", "sex").agg(F.count("*").alias("clients"))
 
 
 CURRENT_REGISTER = Table("current_register", build_current_register, (CLIENT_REGISTER,), key=("client_id",))
+CLIENT_SPANS = Table("client_spans", build_client_spans, (CLIENT_SNAPSHOTS,), key=("client_id",))
 CLIENT_DIM = Table("client_dim", build_client_dim, (CLIENT_SNAPSHOTS, CURRENT_REGISTER), key=("client_id",))
 CLIENT_DIM_JOB = Rebuild(CLIENT_DIM, reports=(Table("client_mix", count_client_mix, (CLIENT_DIM,)),))
 

@@ -16,11 +16,14 @@ from tidebook.sources.landed import MONTHLY_RETURNS, loaded_before
 from tidebook.sources.store import Store
 
 
+def dated_reports(returns: DataFrame) -> DataFrame:
+    """The reports for a real month, with its `yyyymm`."""
+    return returns.where("ret_month BETWEEN 1 AND 12").withColumn("yyyymm", F.expr("ret_year * 100 + ret_month"))
+
+
 def latest_reports(returns: DataFrame) -> DataFrame:
     """One `return_pct` per client and `yyyymm`: latest report, then latest load, then highest value."""
-    reported = returns.where("ret_month BETWEEN 1 AND 12").selectExpr(
-        "client_id", "ret_year * 100 + ret_month AS yyyymm", "report_date", "loaded_at", "return_pct"
-    )
+    reported = dated_reports(returns).select("client_id", "yyyymm", "report_date", "loaded_at", "return_pct")
     latest = last_per_key(reported, ["client_id", "yyyymm"], ["report_date", "loaded_at", "return_pct"])
     return latest.select("client_id", "yyyymm", "return_pct")
 

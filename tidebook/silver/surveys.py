@@ -16,50 +16,55 @@ def score_class(score: Column | str) -> Column:
     return band(score, None, ((0, DETRACTOR), (7, NEUTRAL), (9, PROMOTER)))
 
 
-def build_survey_fact(records: DataFrame, **further: Column) -> DataFrame:
-    """Merge each survey's latest send and latest answer; within one load the greatest row wins.
+def best_records(records: DataFrame, **further: Column) -> DataFrame:
+    """Each survey's latest `send` and latest `answer` as structs; within one load the greatest row wins.
 
-    A single aggregate does the work of two de-duplications and a full join, and runs unchanged on a stream.
-    Any `further` aggregates over a survey's records are added under their names.
+    A single aggregate does the work of two de-duplications and a full join. Any `further` aggregates over a survey's
+    records are added under their names.
     """
     details = [name for name in records.columns if name not in ("survey_id", "side", "remark", "loaded_at")]
 
     def latest(side: str, *more: str) -> Column:
         return F.max(F.when(F.col("side") == side, F.struct("loaded_at", *details, *more)))
 
-    def answer_first(name: str) -> Column:
-        return F.coalesce(f"answer.{name}", f"send.{name}").alias(name)
-
     # The long remark is the last tie-breaker. Its own aggregate lets Spark skip it wherever it is not used.
-    surveys = (
-        records.where("survey_id IS NOT NULL AND side IN ('send', 'answer')")
-        .groupBy("survey_id")
-        .agg(
-            latest("send").alias("send"),
-            latest("answer").alias("answer"),
-            latest("answer", "remark").alias("remarked"),
-            *(aggregate.alias(name) for name, aggregate in further.items()),
-        )
-    )
-    return surveys.select(
-        "survey_id",
-        answer_first("client_id"),
-        answer_first("adviser_code"),
-        "send.delivered_on",
-        answer_first("answered_on"),
-        "send.status",
-        "send.opened",
-        "answer.adviser_score",
-        "answer.firm_score",
-        score_class("answer.adviser_score").alias("adviser_class"),
-        score_class("answer.firm_score").alias("firm_class"),
-        "answer.would_recommend",
-        "answer.reason",
-        "remarked.remark",
-        *further,
+    return records.where("survey_id IS NOT NULL AND side IN ('send', 'answer')").groupBy("survey_id").agg(
+        latest("send").alias("send"),
+        latest("answer").alias("answer"),
+        latest("answer", "remark").alias("remarked"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
 
 
+def survey_columns() -> dict[str, Column]:
+    """What a survey shows of its `send` and its `answer`. Where both have a value, the answer's counts."""
+
+    def answer_first(name: str) -> Column:
+        return F.coalesce(f"answer.{name}", f"send.{name}")
+
+    return {
+        "survey_id": F.col("survey_id"),
+        "client_id": answer_first("client_id"),
+        "adviser_code": answer_first("adviser_code"),
+        "delivered_on": F.col("send.delivered_on"),
+        "answered_on": answer_first("answered_on"),
+        "status": F.col("send.status"),
+        "opened": F.col("send.opened"),
+        "adviser_score": F.col("answer.adviser_score"),
+        "firm_score": F.col("answer.firm_score"),
+        "adviser_class": score_class("answer.adviser_score"),
+        "firm_class": score_class("answer.firm_score"),
+        "would_recommend": F.col("answer.would_recommend"),
+        "reason": F.col("answer.reason"),
+    }
+
+
+def build_survey_fact(records: DataFrame) -> DataFrame:
+    """Merge each survey's latest send and latest answer."""
+    shown = (column.alias(name) for name, column in survey_columns().items())
+    return best_records(records).select(*shown, "remarked.remark")
+
+
 SURVEY_FACT = Table("survey_fact", build_survey_fact, (SURVEY_RECORDS,), key=("survey_id",), by_month="answered_on")
 SURVEY_FACT_JOB = Rebuild(SURVEY_FACT, checks=(key_check(SURVEY_FACT),))
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import WEALTH, band, or_zero, ratio
@@ -35,22 +35,37 @@ def build_wealth_fact(snapshots: DataFrame, current_register: DataFrame, externa
     )
 
 
-def _with_base_day(snapshots: DataFrame, history_start: date) -> DataFrame:
+def base_day(history_start: date = HISTORY_START) -> Column:
+    """The day from which a client's tenure counts, given their `first_seen` and `last_signup`."""
+    return F.when(F.col("first_seen") == history_start, F.col("last_signup")).otherwise(F.col("first_seen"))
+
+
+def _with_base_day(snapshots: DataFrame, history_start: date, spans: DataFrame | None) -> DataFrame:
     """One snapshot per client and day, with the day from which the client's tenure counts."""
     shown = F.struct("adviser_code", "net_wealth", "declared_wealth", "is_active", "birth_date")
     days = snapshots.groupBy("client_id", "snap_date").agg(
         F.min(shown).alias("shown"), F.max("signup_date").alias("signup_date")
     )
-    history = Window.partitionBy("client_id")
-    first_seen = F.min("snap_date").over(history)
-    base_day = F.when(first_seen == history_start, F.max("signup_date").over(history)).otherwise(first_seen)
-    return days.select("client_id", "snap_date", "shown.*", base_day.alias("base_day"))
+    if spans is None:
+        history = Window.partitionBy("client_id")
+        ends = {"first_seen": F.min("snap_date").over(history), "last_signup": F.max("signup_date").over(history)}
+        spanned = days.withColumns(ends)
+    else:
+        spanned = days.join(spans, "client_id")
+    return spanned.select("client_id", "snap_date", "shown.*", base_day(history_start).alias("base_day"))
 
 
 def build_profile_history(
-    snapshots: DataFrame, current_register: DataFrame, external: DataFrame, history_start: date = HISTORY_START
+    snapshots: DataFrame,
+    current_register: DataFrame,
+    external: DataFrame,
+    history_start: date = HISTORY_START,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
-    """Each client's profile per day: share of wallet, fee model, status, age band, cohort and tenure."""
+    """Each client's profile per day: share of wallet, fee model, status, age band, cohort and tenure.
+
+    With the clients' `spans`, the snapshots need not be their whole history.
+    """
     is_company = F.col("tax_id").contains("/") | tax_id_of_length(CNPJ_LENGTH).isNotNull()
     registered = current_register.select(
         "client_id",
@@ -60,7 +75,7 @@ def build_profile_history(
     )
     clipped_share = F.least(F.greatest(ratio(or_zero("net_wealth"), "declared_wealth"), F.lit(0.0)), F.lit(1.0))
     return (
-        _with_base_day(snapshots, history_start)
+        _with_base_day(snapshots, history_start, spans)
         .join(registered, "client_id", "left")
         .join(external, "client_id", "left")
         .withColumn("age", completed_years("birth_date", "snap_date"))

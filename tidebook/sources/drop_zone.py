@@ -25,6 +25,7 @@ from tidebook.sources import files
 
 FILE = ("file_path", "arrived_at")
 LINES_PER_PART = 250_000
+LISTS_PER_TRIGGER = 1_000
 
 _LIST = "file_path string, arrived_at string, delivery string"
 _LINES = "line_no int, cells array<string>, feed string, delivery string"
@@ -82,7 +83,8 @@ def _folders(spark: SparkSession, zone: str, content: str) -> list[str]:
 
 def _listed(reader: DataFrameReader | DataStreamReader, folders: str | list[str]) -> DataFrame:
     listed = reader.schema(_LIST).option("recursiveFileLookup", True).json(folders)
-    return listed.withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
+    batch = F.regexp_extract("_metadata.file_path", r"([^/]+)/content=list/[^/]+\z", 1)
+    return listed.withColumns({"arrived_at": F.col("arrived_at").cast("timestamp_ntz"), "batch": batch})
 
 
 def list_zone(spark: SparkSession, zone: str) -> DataFrame:
@@ -92,13 +94,14 @@ def list_zone(spark: SparkSession, zone: str) -> DataFrame:
 
 def watch_zone(spark: SparkSession, zone: str) -> DataFrame:
     """A stream with one row per delivery, so that no batch can hold part of a file. See `read_deliveries`."""
-    return _listed(spark.readStream.options(**files.ANY_FILE_AGE), f"{zone}/*=*/content=list")
+    reader = spark.readStream.options(maxFilesPerTrigger=LISTS_PER_TRIGGER, **files.ANY_FILE_AGE)
+    return _listed(reader, f"{zone}/*=*/content=list")
 
 
 def read_deliveries(listed: DataFrame, zone: str) -> DataFrame:
-    """The lines of some rows of `watch_zone`. A file that was delivered several times is read once."""
-    spark = listed.sparkSession
-    stored = spark.read.schema(_LINES).option("basePath", zone).json(_folders(spark, zone, "lines"))
+    """The lines of some rows of `watch_zone`, from their own batches alone. A file delivered twice is read once."""
+    folders = [f"{zone}/{batch}/content=lines" for (batch,) in listed.select("batch").distinct().collect()]
+    stored = listed.sparkSession.read.schema(_LINES).option("basePath", zone).json(folders)
     once = listed.groupBy(*FILE).agg(F.min("delivery").alias("delivery"))
     return lookup(stored, once, ["delivery"], "inner").select(*FILE, "line_no", "cells")
 

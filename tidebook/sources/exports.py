@@ -1,110 +1,178 @@
 """Read plain exported files, CSV and JSON, as the same *lines* that the drop zone gives.
 
-Spark's CSV reader drops blank lines and cannot split a file whose cells hold line breaks, while titles and
-footers are found by position. So files are read as text, in splits, and two running counts put the CSV lines
-together: of quotes, which says where a line break lies inside a cell, and of lines, which numbers them.
+Spark's CSV reader drops blank lines and cannot split a file whose cells hold line breaks, while titles and footers are
+found by position. So files are read as text, in splits, and put together by a parallel scan of a state machine. At a
+line break the machine is either between records or inside a quoted cell. Each physical line says how it leaves the
+machine for either way of entering it. These transitions are composed within each split, and then across the splits,
+which tells every split how it begins without reading those before it.
+
+A quote opens a cell only at the cell's start. Anywhere else outside quotes it is ordinary text.
 """
 
-from datetime import datetime
+import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidebook.operators.stacking import json_rows, union_all
 from tidebook.sources import files
-from tidebook.sources.drop_zone import FILE, arrived_since
+from tidebook.sources.drop_zone import FILE
+
+ENCODINGS = {"utf-8": "UTF-8", "latin-1": "ISO-8859-1"}
 
 _SPLIT = (*FILE, "split")
 # The file and folder names that Spark takes for its own or for unfinished copies.
-_HIDDEN = r"(^|/)(\.|_[^/=]*(/|\z))|\._COPYING_(/|\z)"
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|\Z))|\._COPYING_(/|\Z)")
+_QUOTED = '"(?:[^"]++|"")*+"'
 
 
-def _with_file(rows: DataFrame, folder: str) -> DataFrame:
-    """Add the `FILE` columns to rows read from `folder`."""
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return rows.withColumns(
-        {
-            "file_path": F.substr(location, F.lit(len(files.qualified(rows.sparkSession, folder)) + 2)),
-            "arrived_at": F.expr("convert_timezone('UTC', _metadata.file_modification_time)"),
-        }
-    )
+def is_invisible(export: files.Entry) -> bool:
+    """Whether Spark's readers and streams pass over a file: it is empty, or its name hides it."""
+    return not export.size or bool(_HIDDEN.search(export.path))
+
 
+def describe_exports(spark: SparkSession, exports: Sequence[files.Entry]) -> DataFrame:
+    """Listed files as rows: the `FILE` columns, `modified` and `size`. A file arrives when it is last modified."""
+    listed = json_rows(spark, exports, "file_path string, modified long, size long")
+    return listed.withColumn("arrived_at", F.expr("convert_timezone('UTC', timestamp_millis(modified))"))
 
-def list_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The `FILE` columns and the `size` of every file under `folder`, also of those that Spark's readers skip."""
-    listed = spark.createDataFrame(list(files.walk(spark, folder)), "file_path string, modified long, size long")
-    return listed.selectExpr("file_path", "convert_timezone('UTC', timestamp_millis(modified)) AS arrived_at", "size")
 
+def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the `file_path` of each new file, oldest first and so many at a time. No file is opened."""
+    options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFilesPerTrigger": files_per_batch}
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
+    found = reader.load(folder, "binaryFile", **options, **files.ANY_FILE_AGE)
+    return found.select(_relative(spark, F.col("path"), folder).alias("file_path"))
 
-def _skipped_files(listed: DataFrame) -> DataFrame:
-    """A stand-in line for each file that Spark does not open: blank if the file is empty, else unreadable."""
-    skipped = listed.where((F.col("size") == 0) | F.col("file_path").rlike(_HIDDEN))
-    return skipped.selectExpr(*FILE, "1 AS line_no", "IF(size = 0, array_repeat('', 0), NULL) AS cells")
 
+def read_exports(
+    spark: SparkSession,
+    folder: str,
+    delimiter: str = ",",
+    encoding: str = "utf-8",
+    only: Sequence[files.Entry] | None = None,
+) -> DataFrame:
+    """The lines of all files under `folder`, or of `only` some, in which case the folder is not listed.
 
-def _text_rows(spark: SparkSession, folder: str, since: datetime, whole_files: bool) -> DataFrame:
-    """The JSON files as one row each, or the physical lines of all other files."""
-    text = _with_file(spark.read.text(folder, wholetext=whole_files, recursiveFileLookup=True), folder)
-    return text.where(arrived_since(since) & (F.col("file_path").endswith(".json") == whole_files)).select(
-        *FILE,
+    Cells keep their white space and line breaks as they are. Every file gives at least one line: an empty one a blank
+    line, and a JSON file one with a single cell. A file whose name hides it from Spark, that is not in the `encoding`,
+    or that breaks off inside a quoted cell gives a single unreadable line.
+    """
+    if encoding not in ENCODINGS or len(delimiter) != 1 or delimiter in '"\r\n':
+        raise ValueError(f"Exports need a delimiter of one plain character, and one of {', '.join(ENCODINGS)}.")
+    exports = list(files.walk(spark, folder)) if only is None else only
+    unopened = describe_exports(spark, list(filter(is_invisible, exports)))
+    parts = [unopened.selectExpr(*FILE, "1 AS line_no", "IF(size = 0, array_repeat('', 0), NULL) AS cells")]
+    paths = [export.path for export in exports if not is_invisible(export)]
+    if documents := [path for path in paths if path.endswith(".json")]:
+        cells = F.when(F.col("is_legible"), F.array(F.ltrim("text", F.lit("\N{BYTE ORDER MARK}"))))
+        whole = _text_rows(spark, folder, documents, encoding, whole_files=True)
+        parts.append(whole.select(*FILE, F.lit(1).alias("line_no"), cells.alias("cells")))
+    if tables := [path for path in paths if not path.endswith(".json")]:
+        parts.append(_csv_lines(_text_rows(spark, folder, tables, encoding), delimiter))
+    return union_all(parts)
+
+
+def _relative(spark: SparkSession, location: Column, folder: str) -> Column:
+    return F.substr(location, F.lit(len(files.qualified(spark, folder)) + 2))
+
+
+def _text_rows(spark: SparkSession, folder: str, paths: list[str], encoding: str, whole_files: bool = False) -> DataFrame:
+    """The `text` of whole files or between their line feeds, with the `split` and the `position` in it."""
+    # The names are taken literally, whatever brackets or stars they hold.
+    reader = spark.read.options(recursiveFileLookup=True, __globPaths__=False)
+    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    text = F.col("value") if encoding == "utf-8" else F.decode(F.col("value").cast("binary"), ENCODINGS[encoding])
+    return reader.text([f"{folder}/{path}" for path in paths], whole_files, lineSep="\n").select(
+        _relative(spark, location, folder).alias("file_path"),
+        F.expr("convert_timezone('UTC', _metadata.file_modification_time)").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("split"),
         # Only orders the lines of one split, which every attempt reads in the same order.
         F.monotonically_increasing_id().alias("position"),
-        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("text"),
+        text.alias("text"),
+        F.is_valid_utf8(text).alias("is_legible"),
     )
 
 
-def _numbered(physical: DataFrame) -> DataFrame:
-    """Give each physical line the `line_no` of the CSV line that it is part of, or null in a broken file."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
-    counted = physical.withColumn("quotes", F.regexp_count("text", F.lit('"'))).withColumn(
-        "parity", (F.sum("quotes").over(in_split) - F.col("quotes")) % 2
-    )
-    # Which of a split's lines start a CSV line depends on whether the split begins inside a quoted cell.
-    in_file = Window.partitionBy(*FILE)
-    so_far = in_file.orderBy("split")
-    splits = (
-        counted.groupBy(*_SPLIT)
-        .agg(F.sum("quotes").alias("quotes"), F.sum("parity").alias("odd_lines"), F.count("*").alias("lines"))
-        .withColumn("entry_parity", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
-        .withColumn("starts", F.expr("IF(entry_parity = 1, odd_lines, lines - odd_lines)"))
-        .select(
-            *_SPLIT,
-            "entry_parity",
-            (F.sum("starts").over(so_far) - F.col("starts")).alias("lines_before"),
-            (F.sum("quotes").over(in_file) % 2 == 0).alias("is_whole"),
-        )
-    )
-    line_no = F.col("lines_before") + F.count_if(F.col("parity") == F.col("entry_parity")).over(in_split)
-    return counted.join(splits, list(_SPLIT)).withColumn("line_no", F.when(F.col("is_whole"), line_no).cast("int"))
+def _cell_pattern(delimiter: str) -> tuple[str, str]:
+    """The regular expressions of the delimiter and of one cell whose quotes, if it has any, are closed."""
+    separator = f"\\x{{{ord(delimiter):x}}}"
+    return separator, f'(?:{_QUOTED}|(?!"))[^{separator}]*+'
 
 
-def _cells(line: Column, delimiter: str) -> Column:
-    """Split a CSV line. An empty cell is null unless it is quoted."""
-    separator = f"\\x{{{ord(delimiter):x}}}"
-    cell_pattern = f'{separator}((?:"[^"]*+"|[^"{separator}]++)*+)'
+def _with_transitions(text_rows: DataFrame, delimiter: str) -> DataFrame:
+    """The physical lines with their line breaks, and whether each ends inside quotes: `from_outside`, `from_inside`."""
+    separator, cell = _cell_pattern(delimiter)
+    ended, line = F.concat("text", F.lit("\n")), F.col("text")
+    # A carriage return by itself also ends a line.
+    has_return = F.instr("text", "\r").between(1, F.length("text") - 1)
+    pieces = F.when(has_return, F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
 
-    def unquoted(cell: Column) -> Column:
-        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"') & cell.endswith('"'), inner).when(cell != "", cell)
+    def ends_inside(opening: str) -> Column:
+        is_closed = F.concat(F.lit(opening), line).rlike(rf"\A{cell}(?:{separator}{cell})*+\z")
+        return F.when(line.contains('"'), ~is_closed).otherwise(bool(opening)).cast("int")
 
-    cells = F.transform(F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(cell_pattern)), unquoted)
-    return F.when(line == "", F.array()).otherwise(cells)
+    lines = text_rows.select(*_SPLIT, "position", "is_legible", F.posexplode(pieces).alias("piece", "text"))
+    return lines.withColumns({"from_outside": ends_inside(""), "from_inside": ends_inside('"')})
 
 
-def read_exports(spark: SparkSession, folder: str, delimiter: str = ",", since: datetime = datetime.min) -> DataFrame:
-    """The lines of the UTF-8 files under `folder` that arrived, that is were last modified, `since` a UTC time.
+def _composed(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Replace each step's transition by that of all steps up to it, and add `if_outside` and `if_inside` before it.
 
-    Every file gives at least one line. A JSON file is one line with one cell. A CSV file that breaks off inside a
-    quoted cell, or whose name hides it from Spark, gives a single unreadable line.
+    A step either settles the state, whatever it was, or keeps or swaps it. So the state is the one last settled, or
+    else the first, changed by the parity of the swaps since.
     """
-    numbered = _numbered(_text_rows(spark, folder, since, whole_files=False))
-    piece = F.when(F.isnotnull("line_no"), F.struct("split", "position", "text"))
-    joined = numbered.groupBy(*FILE, "line_no").agg(
-        F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n").alias("text")
+    outside, inside, swaps = F.col("from_outside"), F.col("from_inside"), F.col("swaps")
+    settled = F.last(F.when(outside == inside, outside + swaps), ignorenulls=True).over(so_far)
+    entries = {"outside": 0, "inside": 1}
+    return (
+        steps.withColumn("swaps", F.count_if(outside > inside).over(so_far))
+        .withColumns({f"from_{name}": (F.coalesce(settled, F.lit(entry)) + swaps) % 2 for name, entry in entries.items()})
+        .withColumns({f"if_{name}": F.lag(f"from_{name}", 1, entry).over(so_far) for name, entry in entries.items()})
     )
-    cells = F.when(F.isnotnull("line_no"), _cells(F.col("text"), delimiter))
-    documents = _text_rows(spark, folder, since, whole_files=True).selectExpr(
-        *FILE, "1 AS line_no", "array(text) AS cells"
+
+
+def _csv_lines(text_rows: DataFrame, delimiter: str) -> DataFrame:
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position", "piece")
+    lines = _composed(_with_transitions(text_rows, delimiter), in_split)
+    summaries = lines.withColumn("number", F.row_number().over(in_split)).groupBy(*_SPLIT).agg(
+        *(F.max_by(f"from_{entry}", "number").alias(f"from_{entry}") for entry in ("outside", "inside")),
+        *(F.count_if(F.col(f"if_{entry}") == 0).alias(f"starts_{entry}") for entry in ("outside", "inside")),
+        F.every("is_legible").alias("is_legible"),
+    )
+    # These windows hold one row per split of a file.
+    in_file = Window.partitionBy(*FILE)
+    so_far = in_file.orderBy("split")
+    starts = F.expr("IF(if_outside = 1, starts_inside, starts_outside)")
+    splits = _composed(summaries, so_far).select(
+        *_SPLIT,
+        (F.col("if_outside") == 1).alias("begins_inside"),
+        (F.sum(starts).over(so_far) - starts).alias("records_before"),
+        (F.every("is_legible").over(in_file) & (F.max_by("from_outside", "split").over(in_file) == 0)).alias("is_whole"),
     )
-    skipped = _skipped_files(list_exports(spark, folder).where(arrived_since(since)))
-    return joined.select(*FILE, "line_no", cells.alias("cells")).unionByName(documents).unionByName(skipped)
+    is_first = F.expr("IF(begins_inside, if_inside, if_outside) = 0")
+    is_last = F.expr("IF(begins_inside, from_inside, from_outside) = 0")
+    line_no = (F.col("records_before") + F.count_if(is_first).over(in_split)).cast("int")
+    numbered = lines.join(splits.where("is_whole"), list(_SPLIT)).withColumn("line_no", line_no)
+
+    # Only the records that span several lines are shuffled again.
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "position", "piece", "text")))["text"], "")
+    spanning = numbered.where(~(is_first & is_last)).groupBy(*FILE, "line_no").agg(joined.alias("text"))
+    records = numbered.where(is_first & is_last).select(spanning.columns).union(spanning)
+    cells = _cells(F.rtrim("text", F.lit("\r\n")), delimiter)
+    broken = splits.where("NOT is_whole").select(*FILE).distinct()
+    return records.select(*FILE, "line_no", cells.alias("cells")).unionByName(broken, allowMissingColumns=True)
+
+
+def _cells(record: Column, delimiter: str) -> Column:
+    """Split a record. An empty cell is null unless it is quoted, and text after a closing quote joins its cell."""
+    separator, cell = _cell_pattern(delimiter)
+
+    def unquoted(raw: Column) -> Column:
+        closed_at = F.length(F.regexp_extract(raw, _QUOTED, 0))
+        inner = F.replace(F.substr(raw, F.lit(2), closed_at - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.startswith('"'), F.concat(inner, F.substr(raw, closed_at + 1))).when(raw != "", raw)
+
+    raw_cells = F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(f"{separator}({cell})"))
+    return F.when(record == "", F.array()).otherwise(F.transform(raw_cells, unquoted))

@@ -1,8 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,14 @@ from pyspark.sql import SparkSession
 ANY_FILE_AGE = {"maxFileAge": f"{(date.max - date.min).days}d"}
 
 
+class Entry(NamedTuple):
+    """A file's path within some folder, its modification time in epoch milliseconds, and its size."""
+
+    path: str
+    modified: int
+    size: int
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -29,15 +38,31 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
-    """The relative path, modification time in epoch milliseconds and size of every file under a folder."""
+def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """Every file under a folder, also those that Spark's readers skip."""
     file_system, path = _locate(spark, folder)
     for status in file_system.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory():
-            yield from ((f"{name}/{below}", *rest) for below, *rest in walk(spark, f"{folder}/{name}"))
+            yield from (Entry(f"{name}/{below}", *rest) for below, *rest in walk(spark, f"{folder}/{name}"))
         else:
-            yield name, status.getModificationTime(), status.getLen()
+            yield Entry(name, status.getModificationTime(), status.getLen())
+
+
+def entries(spark: SparkSession, folder: str, names: Iterable[str]) -> list[Entry]:
+    """Those of the named files under a folder that exist."""
+    located = {name: _locate(spark, f"{folder}/{name}") for name in names}
+    found = {name: system.getFileStatus(path) for name, (system, path) in located.items() if system.exists(path)}
+    return [Entry(name, status.getModificationTime(), status.getLen()) for name, status in found.items()]
+
+
+def stamp(spark: SparkSession, location: str) -> tuple[int, int, int]:
+    """The bytes, the number of files and the modification time of a file or folder; zeros if it does not exist."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return 0, 0, 0
+    content = file_system.getContentSummary(path)
+    return content.getLength(), content.getFileCount(), file_system.getFileStatus(path).getModificationTime()
 
 
 def read_text(spark: SparkSession, location: str) -> str:

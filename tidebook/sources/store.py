@@ -11,7 +11,7 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +22,7 @@ from tidebook.sources import files
 from tidebook.sources.scratch import scratch_folder
 
 MAX_FOLDERS = 32
+SMALL_FOLDER_BYTES = 128 * 1024 * 1024
 
 _UNPARTITIONED = ""
 
@@ -31,17 +32,21 @@ class UnknownTable(LookupError):
 
 
 class Store:
-    """The output tables under one folder; without `root`, a new folder in the shared scratch space."""
+    """The output tables under one folder; without `root`, a new folder in the shared scratch space.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    An earlier `version` can be read, but not published to.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
         self.spark = spark
         self.root = str(root or scratch_folder(spark, "store")).rstrip("/")
         self._lock = threading.Lock()
-        names = files.names_in(spark, f"{self.root}/_manifests")
-        self._version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
-        self._manifest = {"tables": {}, "notes": {}}
-        if self._version:
-            self._manifest = json.loads(files.read_text(spark, self._manifest_path(self._version)))
+        if version is None:
+            names = files.names_in(spark, f"{self.root}/_manifests")
+            version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        self.version, self._manifest = version, {"tables": {}, "notes": {}}
+        if version:
+            self._manifest = json.loads(files.read_text(spark, self._manifest_path(version)))
 
     def __contains__(self, table: str) -> bool:
         return table in self._manifest["tables"]
@@ -50,6 +55,10 @@ class Store:
         """The names of the published tables."""
         return sorted(self._manifest["tables"])
 
+    def schema(self, table: str) -> StructType:
+        """The columns of a published table."""
+        return StructType.fromJson(self._entry(table)["schema"])
+
     def partitions(self, table: str) -> list[str]:
         """The partition values of a table; none if it is not published."""
         return sorted(self._entry(table)["folders"]) if table in self else []
@@ -69,8 +78,8 @@ class Store:
 
     def read(self, table: str, partitions: Collection[str] | None = None, adopted: bool = True) -> DataFrame:
         """A published table or some of its partitions, with or without `adopted` data, as it is now."""
-        schema = StructType.fromJson(self._entry(table)["schema"])
-        return self.scan(schema, [name for name in self.folders(table, partitions) if adopted or not _is_adopted(name)])
+        folders = [name for name in self.folders(table, partitions) if adopted or not _is_adopted(name)]
+        return self.scan(self.schema(table), folders)
 
     def find(self, table: str, partitions: Collection[str] | None = None) -> DataFrame | None:
         """Like `read`, but None before the table's first load."""
@@ -89,18 +98,20 @@ class Store:
             manifest = copy.deepcopy(self._manifest)
             for change in draft.changes:
                 change(manifest)
-            files.create_text(self.spark, self._manifest_path(self._version + 1), json.dumps(manifest))
-            self._version, self._manifest = self._version + 1, manifest
+            files.create_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
+            self.version, self._manifest = self.version + 1, manifest
 
-    def compact(self, max_folders: int = MAX_FOLDERS) -> None:
-        """Rewrite into one folder each table that appends have spread over more, which keeps the manifest small."""
+    def compact(self, max_folders: int = MAX_FOLDERS, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Merge the small folders of each table that appends have given too many. Large ones are never rewritten."""
         for table in self.tables():
-            if len(folders := self.folders(table, [_UNPARTITIONED])) > max_folders:
-                rows = self.read(table, adopted=False)
+            if len(appended := self.folders(table, [_UNPARTITIONED])) <= max_folders:
+                continue
+            own = (folder for folder in appended if not _is_adopted(folder))
+            small = [folder for folder in own if files.stamp(self.spark, f"{self.root}/{folder}")[0] < small_bytes]
+            if len(small) >= max_folders:
                 with self.publishing() as draft:
-                    draft.replace(table, rows.hint("rebalance"))
-                    for folder in filter(_is_adopted, folders):
-                        draft.adopt(table, folder, rows.schema)
+                    draft.append(table, self.scan(self.schema(table), small).hint("rebalance"), None, [_UNPARTITIONED])
+                    draft.keep(table, [folder for folder in appended if folder not in small])
 
     def _entry(self, table: str) -> dict:
         if table not in self:
@@ -136,12 +147,14 @@ class Draft:
         partition: Column | None = None,
         replacing: Collection[str] = (),
         counter: Observation | None = None,
+        sort_by: Sequence[str] = (),
     ) -> DataFrame:
         """Add `rows`, after dropping the partitions named in `replacing`. Gives them as read back.
 
         New columns widen the table and are null in its older rows. A `counter` learns how many `rows` were sent.
+        Within a partition's files, the rows are in the order of `sort_by`.
         """
-        written = self._write(table, rows, partition, counter)
+        written = self._write(table, rows, partition, counter, sort_by)
         self._add(table, rows.schema, written, replacing)
         return self.store.scan(rows.schema, written.values())
 
@@ -155,12 +168,21 @@ class Draft:
         """Add existing Parquet data to a table without copying it. The data must stay where it is."""
         self._add(table, schema, {_UNPARTITIONED: files.qualified(self.store.spark, path)})
 
+    def keep(self, table: str, folders: Collection[str]) -> None:
+        """Put back some of the unpartitioned folders that this draft has replaced."""
+        self.changes.append(lambda manifest: manifest["tables"][table]["folders"][_UNPARTITIONED].extend(folders))
+
     def note(self, name: str, value) -> None:
         """Record a small JSON value, such as the last batch applied."""
         self.changes.append(lambda manifest: manifest["notes"].update({name: value}))
 
     def _write(
-        self, table: str, rows: DataFrame, partition: Column | None, counter: Observation | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        partition: Column | None,
+        counter: Observation | None = None,
+        sort_by: Sequence[str] = (),
     ) -> dict[str, str]:
         """Write to a new folder, and give the folder of each partition value."""
         folder = f"{re.sub(r'[^0-9A-Za-z]', '_', table)}/{uuid.uuid4().hex}"
@@ -168,6 +190,8 @@ class Draft:
         if partition is not None:
             # Rebalancing gives small partitions one file each and splits large ones over many tasks.
             rows = rows.withColumn("part", partition).hint("rebalance", "part")
+            if sort_by:
+                rows = rows.sortWithinPartitions("part", *sort_by)
         if counter is not None:
             # Counted in the last stage, where Spark adds each partition once however often its task is tried.
             rows = rows.observe(counter, F.count("*").alias("rows"))

@@ -1,6 +1,5 @@
-"""Follow a drop zone or a folder of plain exports, and load the files of every feed as they arrive."""
+"""Follow a drop zone, and load the files of every feed as they arrive."""
 
-import threading
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.ingest import feeds
 from tidebook.operators.stacking import literal_rows, union_all
-from tidebook.plans.drop_zone import load_drop_zone, load_exports, start_tables
+from tidebook.plans.drop_zone import load_drop_zone, start_tables
 from tidebook.sources.drop_zone import read_deliveries, watch_zone, write_batch
 from tidebook.sources.landed import DROP_FILES
 from tidebook.sources.store import Store
@@ -43,18 +42,6 @@ def follow_zone(store: Store, zone: str, data_dir: str | None = None, every: tim
     return start(watch_zone(store.spark, zone), store, _STREAM, load, every)
 
 
-def follow_exports(
-    store: Store, folder: str, data_dir: str, every: timedelta, stop: threading.Event, delimiter: str = ","
-) -> None:
-    """Load plain exports until `stop` is set. A file is taken once it has been left alone for `every`.
-
-    Spark's file stream does not see empty and hidden files, so the folder is listed; the file audit is the progress.
-    """
-    while not stop.is_set():
-        load_exports(store, folder, data_dir, delimiter, settled_for=every)
-        stop.wait(every.total_seconds())
-
-
 def count_loaded_rows(store: Store) -> DataFrame:
     """The stored rows of each feed by load time, without the landed history that a table merely builds on."""
     loaded = (

@@ -73,16 +73,14 @@ def replay(
 class UpsertSink:
     """Upserts each batch of changed rows into a stored table, rewriting only the partitions they fall in.
 
-    `partition` is an SQL expression. If rows can move between partitions, `may_be_in` is another, for the array of
-    all partitions that a row can have been in. No others are read. The batch number is published with the rows, so
-    a batch that Spark delivers again after a failure is skipped.
+    `partition` is an SQL expression that is the same for all versions of a row. The batch number is published with
+    the rows, so a batch that Spark delivers again after a failure is skipped.
     """
 
     store: Store
     table: str
     key: tuple[str, ...]
     partition: str
-    may_be_in: str | None = None
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
         note = f"{self.table}.last_batch"
@@ -91,12 +89,8 @@ class UpsertSink:
         if batch_no <= self.store.note(note, -1):
             return
         if self.table in self.store:
-            touched = self._partitions_of(rows)
+            touched = [str(value) for (value,) in rows.selectExpr(self.partition).distinct().collect()]
             rows = rows.unionByName(self.store.read(self.table, touched).join(rows, list(self.key), "left_anti"))
         with self.store.publishing() as draft:
             draft.append(self.table, rows, F.expr(self.partition), replacing=touched)
             draft.note(note, batch_no)
-
-    def _partitions_of(self, changed: DataFrame) -> list[str]:
-        values = changed.selectExpr(f"explode({self.may_be_in})" if self.may_be_in else self.partition)
-        return [str(value) for (value,) in values.distinct().collect()]

@@ -1,34 +1,58 @@
-"""One current row per satisfaction survey, as send and answer exports arrive in any order."""
+"""One current row per satisfaction survey, as send and answer exports arrive in any order.
+
+The stream itself keeps no state. Each stored row carries the survey's best send and best answer so far, and a batch is
+merged with the rows of the surveys that it names. An export therefore counts however late it is.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.measures import or_zero
 from tidebook.functions.periods import yyyymm
-from tidebook.silver.surveys import build_survey_fact
+from tidebook.operators.joins import lookups_in
+from tidebook.silver.surveys import best_records, survey_columns
 from tidebook.sources.landed import SURVEY_RECORDS
+from tidebook.sources.scratch import scratch_table
 from tidebook.sources.store import Store
-from tidebook.streaming.runtime import REPLAY_WAVES, UpsertSink, catch_up, replay
+from tidebook.streaming.runtime import REPLAY_WAVES, catch_up, replay
 
 SURVEY_STATE = "live_surveys"
 
-# By the month of a survey's first export, because a batch mostly changes recent surveys.
-_PARTITION = "array_min(load_months)"
 _COLUMNS = (
     "survey_id", "client_id", "adviser_code", "delivered_on", "answered_on", "status", "adviser_score",
     "adviser_class",
 )
 
 
-def follow_surveys(store: Store, inbox: str) -> None:
-    """Bring the stored surveys up to date with the Parquet exports in `inbox`.
+def merge_survey_exports(store: Store, records: DataFrame) -> None:
+    """Upsert the surveys of some records. Only the better record wins, so order and repeats make no difference.
 
-    The state of a survey is its best send and best answer so far, so order and repeats make no difference.
-    It also lists the months of the survey's exports, which are the only partitions that can hold its old row.
+    The table is stored by the month of a survey's first export, because a batch mostly changes recent surveys. The
+    months that hold its surveys are found from their ids, and only those are read whole and rewritten.
     """
+    first_month = or_zero(F.min(yyyymm("loaded_at")))
+    best = scratch_table(best_records(records, first_month=first_month).drop("remarked"), "surveys")
+    touched, others = [], None
+    if SURVEY_STATE in store:
+        in_batch = lookups_in(best.select("survey_id"))
+        placed = in_batch(store.read(SURVEY_STATE).select("survey_id", "first_month"), ["survey_id"], "left_semi")
+        touched = [str(month) for (month,) in placed.select("first_month").distinct().collect()]
+        stored = store.read(SURVEY_STATE, touched)
+        others = in_batch(stored, ["survey_id"], "left_anti")
+        rivals = best.union(in_batch(stored.select(best.columns), ["survey_id"], "left_semi"))
+        best = rivals.groupBy("survey_id").agg(
+            F.max("send").alias("send"), F.max("answer").alias("answer"), F.min("first_month").alias("first_month")
+        )
+    shown = survey_columns()
+    rows = best.select(*(shown[name].alias(name) for name in _COLUMNS), "send", "answer", "first_month")
+    with store.publishing() as draft:
+        draft.append(SURVEY_STATE, rows if others is None else rows.union(others), F.col("first_month"), touched)
+
+
+def follow_surveys(store: Store, inbox: str) -> None:
+    """Bring the stored surveys up to date with the Parquet exports in `inbox`."""
     records = SURVEY_RECORDS.watch(store.spark, inbox)
-    sink = UpsertSink(store, SURVEY_STATE, ("survey_id",), _PARTITION, may_be_in="load_months")
-    surveys = build_survey_fact(records, load_months=F.collect_set(yyyymm("loaded_at")))
-    catch_up(surveys.select(*_COLUMNS, "load_months"), store, SURVEY_STATE, sink)
+    catch_up(records, store, SURVEY_STATE, lambda batch, _: merge_survey_exports(store, batch))
 
 
 def stream_survey_state(
