@@ -101,6 +101,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def logged_in_as(spark: SparkSession, user: str) -> Iterator[None]:
+    """Make the session belong to a user for the length of a block, the way a shared SQL service does."""
+    current = getattr(spark._jvm, "org.apache.spark.sql.catalyst.CurrentUserContext").CURRENT_USER()
+    current.set(user)
+    try:
+        yield
+    finally:
+        current.remove()
+
+
 class Crash(RuntimeError):
     """A stop in the middle of a job, brought about by a test."""
 

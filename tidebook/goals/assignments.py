@@ -71,7 +71,7 @@ def validate_assignments(goal_sheets: DataFrame, indicators: DataFrame) -> DataF
     )
 
 
-def _opened_quarters(validated: DataFrame, indicators: DataFrame, staff: DataFrame) -> DataFrame:
+def opened_quarters(validated: DataFrame, indicators: DataFrame, staff: DataFrame) -> DataFrame:
     """What each load opens: a row per quarter of an assignment's first year that its validity overlaps."""
     quarters = (
         validated.where("size(errors) = 0 AND valid_from IS NOT NULL")
@@ -101,7 +101,7 @@ def apply_assignment_loads(
     A load closes the current rows of every person and indicator that it names, even in a faulty row, and
     then opens its own. So a row is closed by the first later load that names its pair, which one join finds.
     """
-    opened = _opened_quarters(validated, indicators, staff)
+    opened = opened_quarters(validated, indicators, staff)
     history = opened.withColumn("since", F.struct("loaded_at"))
     if stored is not None:
         # Every load here is later than what is stored, which a null stands for.

@@ -16,7 +16,7 @@ INDICATOR_TYPES = ("CARD", "GATILHO", "PPI", "KPI")
 SOURCE_TABLES = ("flow_ledger", "survey_fact", "account_moves", "client_snapshots")
 
 _TYPED = ("indicator_name", "category", "unit", "aggregation", "formula", "is_inverted", "is_active")
-_VERSIONED = (
+VERSIONED = (
     "indicator_name", "indicator_type", "category", "unit", "aggregation", "formula", "source_table",
     "is_inverted", "is_active",
 )
@@ -51,24 +51,27 @@ def build_indicator_loads(validated: DataFrame) -> DataFrame:
     return rows.withColumn("change_kind", change_kind).drop("row_id", "errors")
 
 
-def merge_indicator_loads(loads: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The dimension after merging the loads into `stored` in time order. Only a change makes a version."""
-    candidates = loads.withColumns(
+def with_defaults(loads: DataFrame) -> DataFrame:
+    """The loaded rows with the default category and aggregation, and the source table that their formula names."""
+    return loads.withColumns(
         {
             "category": F.coalesce("category", F.lit("OUTROS")),
             "aggregation": F.coalesce(F.upper("aggregation"), F.lit("SUM")),
             "source_table": first_mentioned("formula", SOURCE_TABLES, default="custom"),
-            "version": F.lit(1),
-            "created_at": F.col("loaded_at"),
-            "modified_at": F.col("loaded_at"),
         }
     )
+
+
+def merge_indicator_loads(loads: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The dimension after merging the loads into `stored` in time order. Only a change makes a version."""
+    stamps = {"version": F.lit(1), "created_at": F.col("loaded_at"), "modified_at": F.col("loaded_at")}
+    candidates = with_defaults(loads).withColumns(stamps)
     if stored is not None:
         # A stored row has no `loaded_at` and so comes first. It stands for all of its versions.
         candidates = candidates.unionByName(stored, allowMissingColumns=True)
     in_order = Window.partitionBy("indicator_code").orderBy("loaded_at")
     versions = (
-        candidates.withColumn("values", F.struct(*_VERSIONED))
+        candidates.withColumn("values", F.struct(*VERSIONED))
         .withColumn("previous", F.lag("values").over(in_order))
         .where("previous IS DISTINCT FROM values")
     )

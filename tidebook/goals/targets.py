@@ -18,9 +18,9 @@ from tidebook.sources.store import Store
 
 ALL_MONTHS = 0b1111_1111_1111
 TARGET_SERIES = ("loaded_at", *PAIR)
+TARGET_VALUES = ("target_value", "stretch_value", "minimum_value")
 
 _KEY = (*PAIR, "yyyymm")
-_VALUES = ("target_value", "stretch_value", "minimum_value")
 
 
 def type_targets(goal_sheets: DataFrame) -> DataFrame:
@@ -81,12 +81,12 @@ def apply_target_loads(
     valid = validated.where("size(errors) = 0").withColumns(
         {"yyyymm": yyyymm("period_start"), "created_at": F.col("loaded_at")}
     )
-    targets = for_known_pairs(_latest_revisions(valid, *_VALUES), indicators, staff, first_day("yyyymm"))
+    targets = for_known_pairs(_latest_revisions(valid, *TARGET_VALUES), indicators, staff, first_day("yyyymm"))
     if stored is not None:
         known = stored.withColumn("loaded_at", F.coalesce("modified_at", "created_at"))
-        targets = _latest_revisions(targets.unionByName(known, allowMissingColumns=True), *_VALUES, "unit_id")
+        targets = _latest_revisions(targets.unionByName(known, allowMissingColumns=True), *TARGET_VALUES, "unit_id")
     modified_at = F.nullif("loaded_at", "created_at").alias("modified_at")
-    return targets.select(*_KEY, *_VALUES, "unit_id", "created_at", modified_at)
+    return targets.select(*_KEY, *TARGET_VALUES, "unit_id", "created_at", modified_at)
 
 
 TYPED_TARGETS = Table("typed_targets", type_targets, (GOAL_SHEETS,), key=("row_id",), shared=True)

@@ -1,17 +1,23 @@
 """The monthly close: calculate the score-card, check it, repair it once, and publish the months without errors."""
 
+from collections.abc import Iterable
+from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.periods import month_of, months_before
 from tidebook.goals.assignments import STANDING_ASSIGNMENTS
 from tidebook.operators.stacking import literal_rows
 from tidebook.plans.concurrency import side_by_side
-from tidebook.plans.inputs import open_catalog
+from tidebook.plans.inputs import as_known_on, open_catalog
 from tidebook.plans.run_log import Step
-from tidebook.scorecard.card import CLOSING_MONTH, calculate
+from tidebook.scorecard.card import CLOSING_MONTH, SCORECARD, calculate
+from tidebook.scorecard.history import last_closed_on, record_close, score_history
 from tidebook.scorecard.validation import (
+    CLOSE_JOB,
     CORRECTIONS,
     OUTCOMES,
     exit_code,
@@ -22,7 +28,6 @@ from tidebook.scorecard.validation import (
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Draft, Store, UnknownTable
 
-CLOSE_JOB = "scorecard_close"
 REPAIRED_CARD, CLOSE_FINDINGS, PUBLISHED_CARD = "repaired_scorecard", "close_findings", "published_scorecard"
 
 _CARD_COUNTS = {
@@ -40,6 +45,20 @@ _FIGURES = ("people", "calculations", "failed", "errors_found", "people_fixed",
 _SUMMARY = f"yyyymm int, {' bigint, '.join(_FIGURES)} bigint, exit_code int, is_published boolean"
 
 
+class Close(NamedTuple):
+    """The day of a close and, if it publishes even the months with errors, the reason."""
+
+    closed_on: date
+    override: str | None = None
+
+
+PAST_CLOSES = (
+    Close(date(2024, 7, 5), "First half-year review"),
+    Close(date(2025, 1, 5)),
+    Close(date(2025, 8, 5), "Restatement before the bonus payment"),
+)
+
+
 def compare_findings(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every finding of either check: whether it `was_found` before the repair, and whether it `is_fixed` now."""
     both = before.withColumn("is_early", F.lit(True)).union(after.withColumn("is_early", F.lit(False)))
@@ -72,13 +91,22 @@ def scorecard_close(
     month: int | None = None,
     person: str | None = None,
     closing_month: int = CLOSING_MONTH,
+    closed_on: date | None = None,
+    override: str | None = None,
 ) -> DataFrame:
     """Close all months or one, and give each month's counts and `exit_code`: 1 with errors left, 2 with warnings.
 
-    A month with errors keeps what was published for it before. With a `person`, only their rows are worked out
-    again, in months that have been closed before; whether a month passes still depends on everybody.
+    A month with errors keeps what was published for it before, unless an `override` gives a reason to publish it all
+    the same. With a `person`, only their rows are worked out again, in months that have been closed before; whether a
+    month passes still depends on everybody. A close is made today, from all input. One that is `closed_on` a given day
+    covers only earlier months, and ignores what was loaded from that day on. Either is added to the history.
     """
-    store, catalog = Store(spark, out_dir), open_catalog(spark, data_dir, out_dir)
+    store, catalog, day = Store(spark, out_dir), open_catalog(spark, data_dir, out_dir), closed_on or date.today()
+    if day < last_closed_on(store):
+        raise ValueError(f"The history already goes up to {last_closed_on(store)}, and is never rewritten.")
+    if closed_on:
+        catalog = as_known_on(catalog, closed_on, SCORECARD)
+        closing_month = min(closing_month, months_before(month_of(closed_on), 1))
     standing = catalog.share(STANDING_ASSIGNMENTS)
     in_scope = F.col("yyyymm") == month if month else F.lit(True)
     if person:
@@ -110,7 +138,25 @@ def scorecard_close(
         left = {name: sum(row[f"{name}_left"] for row in months) for name in ("errors", "warnings")}
         validation.record(draft, OUTCOMES[exit_code(**left)], **left)
 
-        passing = [row.yyyymm for row, code in months.items() if code != 1]
+        passing = [row.yyyymm for row, code in months.items() if code != 1 or override]
+        if override:
+            Step(CLOSE_JOB, "override").record(draft, "WARNING", override, months=list(months.values()).count(1))
         published = repaired.where(F.col("yyyymm").isin(passing)).drop("was_fixed")
-        draft.append(PUBLISHED_CARD, published, F.col("yyyymm"), replacing=list(map(str, passing)))
-    return literal_rows(spark, [(*row, code, code != 1) for row, code in months.items()], _SUMMARY)
+        decisions = {row.yyyymm: (code, row.yyyymm in passing) for row, code in months.items()}
+        side_by_side(
+            spark,
+            partial(draft.append, PUBLISHED_CARD, published, F.col("yyyymm"), replacing=list(map(str, passing))),
+            partial(record_close, draft, repaired.drop("was_fixed"), decisions, day, override),
+        )
+    return literal_rows(spark, [(*row, *decisions[row.yyyymm]) for row in months], _SUMMARY)
+
+
+def published_scorecard_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, closes: Iterable[Close] = PAST_CLOSES
+) -> DataFrame:
+    """Make the closes that the store has not had yet. Gives what each published or held back, and what that changed."""
+    root = Store(spark, out_dir).root
+    for closed_on, override in sorted(closes, key=lambda close: close.closed_on):
+        if closed_on > last_closed_on(Store(spark, root)):
+            scorecard_close(spark, data_dir, root, closed_on=closed_on, override=override)
+    return score_history(Store(spark, root))

@@ -18,7 +18,7 @@ from tidebook.sources.store import Store
 
 FINDINGS = "scorecard_findings"
 CORRECTIONS = "scorecard_corrections"
-VALIDATION_JOB = "scorecard_validation"
+VALIDATION_JOB, CLOSE_JOB = "scorecard_validation", "scorecard_close"
 # The logged status of each exit code.
 OUTCOMES = ("SUCCESS", "ERROR", "WARNING")
 IS_IMPLAUSIBLE = "achievement < -50 OR achievement > 300"
@@ -115,9 +115,11 @@ def monitor_validations(log: DataFrame, run_date: date, recent_days: int = 30) -
 
 
 def logged_validations(run_log: DataFrame) -> DataFrame:
-    """The validations in a store's own run log, in the shape of the landed processing log."""
-    return run_log.where(F.col("job") == VALIDATION_JOB).selectExpr(
-        "concat('VALIDATION_', step) AS processing_type",
+    """The validations in a store's own run log, also those of its closes, in the shape of the processing log."""
+    job, step = F.col("job"), F.col("step")
+    mode = F.when(job == VALIDATION_JOB, step).when((job == CLOSE_JOB) & (step == "validation"), "FULL")
+    return run_log.withColumn("mode", mode).where("mode IS NOT NULL").selectExpr(
+        "concat('VALIDATION_', mode) AS processing_type",
         "logged_at - make_dt_interval(0, 0, 0, seconds) AS start_time",
         "int(round(seconds)) AS duration_seconds",
         "status",
