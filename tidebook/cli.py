@@ -3,28 +3,37 @@
 import argparse
 import inspect
 import logging
-import threading
 from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import fields
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.goals.change_log import goal_change_log
 from tidebook.gold import net_flow_merge
+from tidebook.ingest.export_folder import FILES_PER_BATCH, ExportFolder
 from tidebook.jobs import all_jobs
 from tidebook.plans import drop_zone, goals
 from tidebook.plans.daily import refresh_loaded
+from tidebook.plans.incremental import refresh_changes
+from tidebook.plans.retention import Periods, retention_run
 from tidebook.plans.warehouse import RefreshFailed, close_refresh, warehouse_refresh
+from tidebook.quality.digest_tree import Version, compare_versions
 from tidebook.quality.staleness import live_staleness
 from tidebook.scorecard import validation
 from tidebook.scorecard.card import CLOSING_MONTH, scorecard
-from tidebook.scorecard.close import scorecard_close
+from tidebook.scorecard.close import PUBLISHED_CARD, scorecard_close
+from tidebook.scorecard.history import published_on
+from tidebook.scorecard.secured import open_secured_views
 from tidebook.session import build_session
 from tidebook.sources.csv_export import export_csv, export_folder
+from tidebook.sources.exports import ENCODINGS
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Store, UnknownTable
-from tidebook.streaming.drop_zone import follow_exports, follow_zone
+from tidebook.streaming.drop_zone import follow_zone
+from tidebook.streaming.exports import ExportWatch
 
 SHOWN_ROWS = 50
 MERGED_TABLES = {"adviser": net_flow_merge.ADVISER_MERGE, "client": net_flow_merge.CLIENT_MERGE}
@@ -32,11 +41,15 @@ MERGED_TABLES = {"adviser": net_flow_merge.ADVISER_MERGE, "client": net_flow_mer
 logger = logging.getLogger(__name__)
 
 
+def _export_folder(args: argparse.Namespace) -> ExportFolder:
+    return ExportFolder(args.exports, args.delimiter, args.encoding, args.files_per_batch)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load new dropped files. Exit code 1 if any was refused."""
     store = Store(spark, args.out)
     if args.exports:
-        audit = drop_zone.load_exports(store, args.exports, args.data, args.delimiter)
+        audit = drop_zone.load_exports(store, _export_folder(args), args.data)
     elif args.zone:
         audit = drop_zone.load_zone(store, args.zone, args.data)
     else:
@@ -46,9 +59,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load new dropped files, then refresh the warehouse. Exit code 1 if a file was refused or a step failed."""
+    """Load new dropped files, then refresh what they change. Exit code 1 if a file was refused or a step failed."""
     code = _ingest(spark, args)
-    refresh_loaded(Store(spark, args.out), args.data)
+    (refresh_loaded if args.full else refresh_changes)(Store(spark, args.out), args.data)
     return code
 
 
@@ -57,7 +70,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     store, every = Store(spark, args.out), timedelta(seconds=args.every)
     with suppress(KeyboardInterrupt):
         if args.exports:
-            follow_exports(store, args.exports, args.data, every, threading.Event(), args.delimiter)
+            ExportWatch(store, _export_folder(args), args.data, settled_for=every).follow(every)
         else:
             follow_zone(store, args.zone, args.data, every).awaitTermination()
     return 0
@@ -71,6 +84,23 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _retain(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Move the rows that have outlived their layer's period to the archive tables."""
+    periods = Periods(*(getattr(args, period.name) for period in fields(Periods)))
+    counts = retention_run(spark, args.data, args.out, args.run_date, periods).groupBy("layer", "table_name", "cutoff")
+    counts.sum("kept_rows", "archived_rows").orderBy("layer", "table_name").show(SHOWN_ROWS, truncate=False)
+    return 0
+
+
+def _diff(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Name the keys in which a table differs from its copy in another store or version. Exit code 1 if any does."""
+    copy = Version(Store(spark, args.copy or args.out, args.version), args.table)
+    differences, agreed, read = compare_versions(copy, Version(Store(spark, args.out), args.table), args.key)
+    differences.orderBy("key_values").show(SHOWN_ROWS, truncate=False)
+    print(f"{agreed} parts agreed, {read} were read")
+    return 1 if read else 0
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge a window of net flow into its stored table."""
     run = net_flow_merge.MergeRun(args.run_date, args.mode, args.start, args.end)
@@ -86,8 +116,10 @@ def _staleness(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _goals(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load the indicator, assignment and target sheets."""
+    """Load the indicator, assignment and target sheets, and log what they change."""
     goals.goal_run(spark, args.data, args.out, args.mode).orderBy("loaded_at").show(SHOWN_ROWS, truncate=False)
+    if args.mode == "load":
+        goal_change_log(spark, args.data, args.out)
     return 0
 
 
@@ -107,11 +139,25 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _close(spark: SparkSession, args: argparse.Namespace) -> int:
     """Calculate, check and repair the score-card, and publish the passing months. Exit codes as for validate."""
-    months = scorecard_close(spark, args.data, args.out, args.month, args.person, args.closing_month)
+    scope = (args.month, args.person, args.closing_month)
+    months = scorecard_close(spark, args.data, args.out, *scope, args.closed_on, args.override)
     months.orderBy("yyyymm").show(SHOWN_ROWS)
     return validation.exit_code(*months.agg(F.sum("errors_left"), F.sum("warnings_left")).first())
 
 
+def _published(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show the published score-card as it stood on a day."""
+    published_on(Store(spark, args.out), args.on).orderBy(F.desc("yyyymm"), "crm_id").show(SHOWN_ROWS)
+    return 0
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Query the five score-card views, which show only what the session's user may see."""
+    open_secured_views(Store(spark, args.out), args.card)
+    spark.sql(args.query).show(SHOWN_ROWS, truncate=40)
+    return 0
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run any job by name, and store what it gives as the table `<job>_result`."""
     job = all_jobs()[args.job]
@@ -162,10 +208,24 @@ def build_parser() -> argparse.ArgumentParser:
         origin.add_argument("--zone", help="a drop zone; without this and --exports, the archive in --data is loaded")
         origin.add_argument("--exports", help="a folder tree of plain CSV and JSON exports")
         sub.add_argument("--delimiter", default=",", help="the cell delimiter of --exports")
+        sub.add_argument("--encoding", choices=ENCODINGS, default="utf-8", help="the encoding of --exports")
+        sub.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="exports loaded at a time")
+    daily.add_argument("--full", action="store_true", help="rebuild every table instead of the affected months")
     follow.add_argument("--every", type=float, default=60, metavar="SECONDS", help="how often to look for new files")
 
     command(_refresh).add_argument("--start-over", action="store_true", help="do not resume an unfinished refresh")
 
+    retain = command(_retain)
+    retain.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    for period in fields(Periods):
+        retain.add_argument(f"--{period.name.replace('_', '-')}", type=int, default=period.default)
+
+    diff = command(_diff, reads_data=False)
+    diff.add_argument("table")
+    diff.add_argument("--key", nargs="+", required=True, metavar="COLUMN")
+    diff.add_argument("--copy", help="the store that holds the copy; by default the same")
+    diff.add_argument("--version", type=int, help="the version of that store; by default its latest")
+
     merge = command(_merge)
     merge.add_argument("grain", choices=MERGED_TABLES)
     merge.add_argument("--mode", choices=net_flow_merge.MODES, default="INCREMENTAL")
@@ -180,6 +240,12 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in (card, close):
         sub.add_argument("--month", type=int, metavar="YYYYMM")
     close.add_argument("--person", metavar="CRM_ID", help="recalculate only this person")
+    close.add_argument("--closed-on", type=date.fromisoformat, help="close as of that day, ignoring later input")
+    close.add_argument("--override", metavar="REASON", help="publish even the months with errors")
+    command(_published, reads_data=False).add_argument("--on", type=date.fromisoformat, default=date.today())
+    sql = command(_sql, reads_data=False)
+    sql.add_argument("query")
+    sql.add_argument("--card", default=PUBLISHED_CARD, help="the stored card that the views show")
     validate.add_argument("--mode", choices=validation.MODES, default="FULL")
     validate.add_argument("--fix", action="store_true", help="first rescale weights that miss 100")
     for sub in (card, validate, close):
