@@ -24,8 +24,10 @@ ESTIMATING_JOBS = {
     "redemption_risk_model",
     "scorecard_anomalies",
 }
-# Its inputs are the outputs of other jobs; `test_daily` applies the statements of both in turn.
-CHAINED_JOBS = {"refresh_after_ingest"}
+# These run other jobs on changing input, or name the session's user. Their own tests apply the statements in turn.
+CHAINED_JOBS = {
+    "goal_change_log", "incremental_refresh", "published_scorecard_history", "refresh_after_ingest", "warehouse_diff"
+}
 # These are also run with salted joins by default; `-m sweep` adds all others.
 SALTED_BY_DEFAULT = {
     "client_return_ranking", "ingest_flows", "net_flow_by_client", "scorecard_ranking", "wealth_by_client"

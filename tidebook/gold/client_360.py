@@ -16,7 +16,7 @@ from tidebook.silver.surveys import SURVEY_FACT
 from tidebook.silver.wealth import PROFILE_HISTORY
 
 _CLIENT_MONTH = ["client_id", "yyyymm"]
-_AMOUNTS = ("inflow", "redeemed", "net_flow")
+AMOUNTS = ("inflow", "redeemed", "net_flow")
 
 
 def _score_histories(surveys: DataFrame) -> DataFrame:
@@ -35,32 +35,43 @@ def build_client_360(
     benchmark: DataFrame,
     clients: DataFrame,
     surveys: DataFrame,
+    colocated: bool = False,
 ) -> DataFrame:
-    """Every month in which a client has wealth or flows, with their return and their latest score by then."""
+    """Every month in which a client has wealth or flows, with their return and their latest score by then.
+
+    If the inputs are `colocated` in buckets by client, a full join is avoided, after which Spark would shuffle again.
+    """
     client_day = ["client_id", "snap_date"]
     month_ends = (
         wealth.select(*client_day, "adviser_code", "unit_name", "net_wealth", "potential")
         .join(profiles.select(*client_day, "status", "months_as_client"), client_day, "left")
         .withColumn("yyyymm", yyyymm("snap_date"))
     )
-    flows = client_flows.where(IS_REPORTED).groupBy(_CLIENT_MONTH).agg(*(total(name).alias(name) for name in _AMOUNTS))
+    flows = client_flows.where(IS_REPORTED).groupBy(_CLIENT_MONTH).agg(*(total(name).alias(name) for name in AMOUNTS))
     # One row per calendar month: the figure is equal on all of its days.
     yardsticks = benchmark.groupBy("yyyymm").agg(F.max("r_12m").alias("benchmark_12m"))
     answer = F.get(F.filter("answers", lambda given: yyyymm(given.answered_on) <= F.col("yyyymm")), 0)
-    return (
-        month_ends.join(flows, _CLIENT_MONTH, "full")
-        .join(returns.select(*_CLIENT_MONTH, "r_month", "r_12m"), _CLIENT_MONTH, "left")
-        .join(F.broadcast(yardsticks), "yyyymm", "left")
-        .join(clients.select("client_id", "client_name", "client_type"), "client_id", "left")
-        .join(_score_histories(surveys), "client_id", "left")
-        .withColumn("answer", answer)
-        .select(
-            *_CLIENT_MONTH, "client_name", "client_type", "adviser_code", "unit_name", "status", "months_as_client",
-            "net_wealth", "potential", *(or_zero(name).alias(name) for name in _AMOUNTS),
-            "r_month", "r_12m", "benchmark_12m",
-            F.col("answer.adviser_score").alias("last_score"), F.col("answer.answered_on").alias("last_answered_on"),
+
+    def described(months: DataFrame) -> DataFrame:
+        return (
+            months.join(returns.select(*_CLIENT_MONTH, "r_month", "r_12m"), _CLIENT_MONTH, "left")
+            .join(F.broadcast(yardsticks), "yyyymm", "left")
+            .join(clients.select("client_id", "client_name", "client_type"), "client_id", "left")
+            .join(_score_histories(surveys), "client_id", "left")
+            .withColumn("answer", answer)
+            .select(
+                *_CLIENT_MONTH, "client_name", "client_type", "adviser_code", "unit_name", "status", "months_as_client",
+                "net_wealth", "potential", *(or_zero(name).alias(name) for name in AMOUNTS),
+                "r_month", "r_12m", "benchmark_12m",
+                F.col("answer.adviser_score").alias("last_score"),
+                F.col("answer.answered_on").alias("last_answered_on"),
+            )
         )
-    )
+
+    if not colocated:
+        return described(month_ends.join(flows, _CLIENT_MONTH, "full"))
+    only_flows = flows.join(month_ends, _CLIENT_MONTH, "left").where("snap_date IS NULL")
+    return described(month_ends.join(flows, _CLIENT_MONTH, "left")).union(described(only_flows))
 
 
 CLIENT_360 = Table(
