@@ -67,6 +67,27 @@ def text_statistics(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def line_verdicts(rows: list[tuple], limit: int = 5, spare_originals: bool = False) -> list[tuple]:
+    """doc_id, kept and the cleaned text for rows of (doc_id, text, host)."""
+
+    def normal(line: str) -> tuple[str, ...]:
+        return tuple(re.findall(r"[^\x20\x09-\x0D]+", re.sub("[0-9]+", "0", line.lower())))
+
+    def judged(doc_id: int, text: str, host: str | None, spared: bool) -> tuple:
+        def stays(line: str) -> bool:
+            holders = [row for row in rows if row[2] == host and normal(line) in map(normal, row[1].split("\n"))]
+            return not normal(line) or len({row[1] for row in holders}) <= limit or spared and min(holders)[0] == doc_id
+
+        cleaned = "\n".join(filter(stays, text.split("\n")))
+        (words, *_, repeated), left = text_statistics(text), len(normal(cleaned))
+        depleted = left < words and (left < 20 or 2 * left < words)
+        if depleted and spare_originals and not spared:
+            return judged(doc_id, text, host, True)
+        return doc_id, words >= 20 and 100 * repeated <= 30 * words and not depleted, cleaned
+
+    return [judged(*row, False) for row in rows]
+
+
 def ascii_words(text: str | None) -> tuple[str, ...]:
     return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(_ASCII_LOWER)))
 
@@ -159,7 +180,8 @@ def are_near(word: str, other: str) -> bool:
     shorter, longer = sorted((word, other), key=len)
     if len(shorter) == len(longer):
         return sum(left != right for left, right in zip(word, other)) == 1
-    return len(longer) == len(shorter) + 1 and any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+    deletions = (longer[:at] + longer[at + 1 :] for at in range(len(longer)))
+    return len(longer) == len(shorter) + 1 and shorter in deletions
 
 
 def spelling_groups(occurrences: list[str], min_length: int = 5, min_count: int = 3) -> list[tuple]:

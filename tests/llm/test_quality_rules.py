@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tests.building import values
 from tests.llm import brute_force
 from tests.llm.samples import (
@@ -53,24 +55,36 @@ def test_the_line_limit_is_the_same_on_a_large_host(spark):
     assert apply_quality_rules(docs, limits=QualityLimits(line_documents=4)).where("n_removed_lines = 1").count() == 11
 
 
-def test_near_copies_keep_their_lines_and_lose_only_the_footer(spark, no_broadcast):
-    article = "\n".join(prose(f"paragraph {n}", 60) for n in range(2))
-    bodies = [*(prose(n, 120) for n in range(5)), *(with_changes(article, [n], "") for n in range(0, 118, 3))]
-    cleaned = filter_by_quality(numbered(spark, [f"{body}\n{FOOTER}" for body in bodies]))
-    assert values(cleaned, "doc_id", "text") == list(enumerate(bodies))
+@pytest.mark.parametrize("spare_originals", [False, True])
+def test_verdicts_and_cleaned_texts_equal_brute_force(spark, spare_originals):
+    draw = random.Random(8)
+    stock = [f"{prose(n, draw.randint(1, 25))} {{}}" for n in range(25)]
+
+    def line() -> str:
+        shared = draw.choice([str, str.upper, " {}\t".format])(draw.choice(stock).format(draw.randrange(99)))
+        return draw.choice([shared, shared, prose(draw.random(), 15), " "])
+
+    texts = ["\n".join(line() for _ in range(draw.randint(1, 7))) for _ in range(90)]
+    rows = [(n, draw.choice(texts), draw.choice(["a", "a", "a", None])) for n in range(130)]
+    judged = apply_quality_rules(documents(spark, rows), limits=QualityLimits(spare_originals=spare_originals))
+    assert values(judged, "doc_id", "kept", "clean_text") == brute_force.line_verdicts(rows, 5, spare_originals)
+
 
+def test_pages_lose_their_template_however_much_of_them_it_is(spark):
+    template = "\n".join(prose(f"template {n}", 15) for n in range(12))
+    rows = [(n, f"{template}\n{prose((n, own), own)}", str(own)) for own in (60, 32, 9) for n in range(40)]
+    assert values(apply_quality_rules(documents(spark, rows)), "n_removed_lines", "kept") == [(12, False)] * 120
 
-def test_each_family_of_near_copies_counts_once(spark):
-    def copies(families: int) -> list[str]:
-        articles = [f"{prose(n, 50)}\n{prose(f'end {n}', 50)}\n{FOOTER}" for n in range(families)]
-        return [with_changes(article, [place], "") for article in articles for place in range(3)]
 
-    rows = [(n, text, host) for host, families in (("five", 5), ("six", 6)) for n, text in enumerate(copies(families))]
-    judged = apply_quality_rules(documents(spark, rows))
-    assert set(values(judged, "source", "n_removed_words")) == {("five", 0), ("six", 20)}
+def test_the_original_of_many_near_copies_can_be_spared_and_still_loses_the_footer(spark, no_broadcast):
+    article = "\n".join(prose(f"paragraph {n}", 20) for n in range(6))
+    bodies = [*(prose(n, 120) for n in range(5)), *(with_changes(article, [n], "") for n in range(0, 115, 3))]
+    docs = numbered(spark, [f"{body}\n{FOOTER}" for body in bodies])
+    cleaned = filter_by_quality(docs, limits=QualityLimits(spare_originals=True))
+    assert values(cleaned, "doc_id", "text") == list(enumerate(bodies[:6]))
 
 
-def test_a_long_menu_does_not_make_different_documents_one_family(spark):
+def test_a_long_menu_goes_whole(spark):
     menu = "\n".join(prose(f"entry {n}", 2) for n in range(40))
     judged = apply_quality_rules(numbered(spark, [f"{menu}\n{prose(n, 30)}" for n in range(6)]))
     assert values(judged, "n_removed_lines") == [40] * 6

@@ -62,6 +62,20 @@ def annotate(
     return joined.withColumns(derive(F.col(found))).drop(on, found)
 
 
+def annotate_few(
+    rows: DataFrame, key: Column, table: DataFrame, derive: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    """`annotate` where most rows have no match. If the join needs a shuffle, a Bloom filter keeps those out of it."""
+    table = scratch_table(table, "annotations")
+    if sized_for_join(table)[1]:
+        return annotate(rows, key, table, derive)
+    on, possible = free_name(rows, "key"), free_name(rows, "possible")
+    flagged = flag_possible_matches(rows.withColumn(on, key), table.select(F.col("key").alias(on)), on, possible)
+    doubtful, cleared = (flagged.where(F.col(possible) == wanted).drop(on, possible) for wanted in (True, False))
+    no_match = F.lit(None).cast(table.drop("key").schema)
+    return annotate(doubtful, key, table, derive).union(cleared.withColumns(derive(no_match)))
+
+
 def _screened(docs: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame | None, DataFrame]:
     """The rows that may have one of `keys`, any that are known not to, and the keys; each with its `row_key` as `on`.
 

@@ -1,8 +1,8 @@
 """Strip the lines that a host repeats across its documents, and reject documents that are junk or little else.
 
 Menus, banners and footers are found by counting alone. Lines are compared in lower case, with every number as 0 and
-white space collapsed. Everything here is built from Spark's own functions. Line hashes are counted, and texts are
-compared only to tell near copies from different documents.
+white space collapsed. One pass over the texts takes their statistics and hashes their lines, and every verdict follows
+from those narrow rows. Everything here is built from Spark's own functions.
 """
 
 from dataclasses import dataclass
@@ -11,151 +11,126 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import let
-from tidebook.llm.corpus import annotate, free_name, row_key, text_of
+from tidebook.llm.corpus import annotate, annotate_few, free_name, row_key, text_of
 from tidebook.llm.text_statistics import text_statistics
 from tidebook.operators.joins import lookup
 from tidebook.sources.scratch import scratch_table
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+VERDICT = (*STATISTICS, "base_failed", "n_removed_lines", "n_removed_words", "depleted", "kept")
 
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """Copies and near copies count as one document, so they do not turn each other into boilerplate.
+    """A line goes if more than `line_documents` different texts of its host have it, however large the host.
 
-    A line goes if more than `line_documents` of its host's documents have it, however large the host. Near copies share
-    a line, and have `near_copy_percent` of each other's size and distinct word pairs. A document needs `min_words`
-    before and after losing lines, may lose `max_removed_percent` of them, and may have `max_repeat_percent` in repeats.
+    A document needs `min_words` before and after losing lines, may lose `max_removed_percent` of them, and may have
+    `max_repeat_percent` in repeats.
+
+    Many edited copies of one article deplete each other, just as the pages of one template do. To leave one of them,
+    set `spare_originals`: a document that would be depleted then keeps the lines of which it has the lowest id.
     """
 
     line_documents: int = 5
-    near_copy_percent: int = 80
     min_words: int = 20
     max_removed_percent: int = 50
     max_repeat_percent: int = 30
+    spare_originals: bool = False
 
+    def depletes(self, words: Column, removed: Column) -> Column:
+        """Whether a document of so many words is depleted by losing some."""
+        return (removed > 0) & ((words - removed < self.min_words) | (100 * removed > self.max_removed_percent * words))
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """`docs` with the five `text_statistics` and these columns, which replace any of the same name:
 
-    base_failed (too short or too repetitive), n_removed_lines, n_removed_words, clean_text (without those lines),
-    depleted (too little is left), and kept (neither failed nor depleted).
+def judge_quality(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """For each row of `docs`, its doc_id, the five `text_statistics`, and these columns. No text is shuffled.
+
+    base_failed (too short or too repetitive), n_removed_lines, n_removed_words, depleted (too little is left), and
+    kept (neither failed nor depleted).
 
     Every row stays, and repeated rows get the same result. A null text is empty and so fails. Rows with a null host
-    form one host, and a null id is like any other. A count exactly on a limit is within it. Lines without words are
-    never removed. Texts of any length are read whole, and an empty table gives an empty result.
+    form one host, and a null id is like any other but never the lowest. A count exactly on a limit is within it. Lines
+    without words are never removed. Texts of any length are read whole, and an empty table gives an empty result.
     """
-    verdict = free_name(docs, "verdict")
-    judged = _judged(docs, host, limits, verdict)
-    names = judged.schema[verdict].dataType.names
-    return judged.withColumns({name: F.col(verdict)[name] for name in names}).drop(verdict)
+    return _verdicts(docs, host, limits).select("key.row.doc_id", *VERDICT)
+
+
+def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """`docs` with the columns of `judge_quality` and with clean_text, which replace any of the same name."""
+
+    def shown(verdict: Column) -> dict[str, Column]:
+        return {name: verdict[name] for name in VERDICT} | {"clean_text": _without_lines(text_of(), verdict.lines)}
+
+    return annotate(docs, _hosted_key(host), _verdicts(docs, host, limits).distinct(), shown)
 
 
 def filter_by_quality(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """The rows that `apply_quality_rules` keeps, with their own columns and the cleaned `text`."""
-    verdict = free_name(docs, "verdict")
-    kept = _judged(docs, host, limits, verdict).where(F.col(verdict).kept)
-    return kept.withColumn("text", F.col(verdict).clean_text).drop(verdict)
+    """The rows that `judge_quality` keeps, with their own columns and the cleaned `text`."""
+    kept = free_name(docs, "kept")
+
+    def applied(verdict: Column) -> dict[str, Column]:
+        return {kept: F.coalesce(verdict.kept, F.lit(True)), "text": _without_lines(text_of(), verdict.lines)}
+
+    affected = _verdicts(docs, host, limits).where("NOT kept OR n_removed_lines > 0")
+    changes = affected.select("key", "kept", F.when(F.col("kept"), F.col("lines")).alias("lines")).distinct()
+    return annotate_few(docs, _hosted_key(host), changes, applied).where(F.col(kept)).drop(kept)
 
 
 def _hosted_key(host: str) -> Column:
     return F.struct(F.xxhash64(host).alias("host"), row_key().alias("row"))
 
 
-def _judged(docs: DataFrame, host: str, limits: QualityLimits, verdict: str) -> DataFrame:
-    """`docs` with all results in one struct named `verdict`."""
-    counts = F.col(verdict)
+def _hashed_lines(text: Column, host: Column) -> Column:
+    """The `number`, `line` (a hash of the host and the normalised line) and `words` of every line that has any."""
+
+    def hashed(line: Column, number: Column) -> Column:
+        words = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+        described = F.struct(number.alias("number"), F.xxhash64(host, line).alias("line"), words.alias("words"))
+        return F.when(line != "", described)
+
+    spaced = F.regexp_replace(F.lower(text), r"[\x20\t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
+    lines = F.transform(F.split(F.regexp_replace(spaced, "[0-9]+", "0"), "\n"), lambda line: F.trim(line))
+    return F.array_compact(F.transform(lines, hashed))
+
+
+def _verdicts(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame:
+    """For each row, its `key`, the `VERDICT` columns, and the numbers of the `lines` that it loses."""
+    texts, text = docs.select(_hosted_key(host).alias("key"), text_of().alias("text")), F.col("text")
+    measures = (text_statistics(text).alias("counts"), _hashed_lines(text, F.col("key.host")).alias("hashed"))
+    measured = scratch_table(texts.select("key", *measures), "measures")
 
     def judge(removal: Column) -> dict[str, Column]:
-        words, removed = counts.n_words, F.coalesce(removal.words, F.lit(0))
-        failed = (words < limits.min_words) | (100 * counts.n_repeat_words > limits.max_repeat_percent * words)
-        too_little = (words - removed < limits.min_words) | (100 * removed > limits.max_removed_percent * words)
-        depleted = (removed > 0) & too_little
-        results = {
-            **{name: counts[name] for name in STATISTICS},
+        words, removed = F.col("n_words"), F.coalesce(removal.words, F.lit(0))
+        failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * words)
+        depleted = limits.depletes(words, removed)
+        return {
             "base_failed": failed,
             "n_removed_lines": F.coalesce(F.array_size(removal.lines), F.lit(0)).cast("long"),
             "n_removed_words": removed,
-            "clean_text": F.when(removed > 0, _without_lines(text_of(), removal.lines)).otherwise(text_of()),
             "depleted": depleted,
             "kept": ~failed & ~depleted,
+            "lines": removal.lines,
         }
-        return {verdict: F.struct(*(result.alias(name) for name, result in results.items()))}
-
-    # Coming out of a generator, the statistics are computed once, however many filters later use them.
-    measured = docs.withColumn(verdict, F.explode(F.array(text_statistics(text_of()))))
-    texts = docs.select(_hosted_key(host).alias("key"), text_of().alias("text"))
-    lines = scratch_table(_hashed_lines(texts), "lines")
-    return annotate(measured, _hosted_key(host), _removals(texts, lines, limits), judge, keys_like=lines)
-
-
-def _normalised(text: str) -> Column:
-    spaced = F.regexp_replace(F.lower(text), r"[\x20\t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
-    return F.regexp_replace(spaced, "[0-9]+", "0")
-
-
-def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """key, size (of the text), number, line (a hash of host and normalised line) and words, for every line with any."""
-    sized = texts.withColumn("size", F.octet_length("text").cast("long"))
-    numbered = F.posexplode(F.split(_normalised("text"), "\n")).alias("number", "line")
-    lines = sized.select("key", "size", numbered).withColumn("line", F.trim("line")).where(F.col("line") != "")
-    words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
-    return lines.select("key", "size", "number", F.xxhash64("key.host", "line").alias("line"), words.alias("words"))
-
-
-def _removals(texts: DataFrame, lines: DataFrame, limits: QualityLimits) -> DataFrame:
-    """key, the numbers of the `lines` to remove, and their `words`, for each document that loses any."""
-    own = F.col("key.row.text_hash")
-    counted = lines.groupBy("line").agg(F.count_distinct(own).alias("texts"))
-    repeated = counted.where(F.col("texts") > min(1, limits.line_documents))
-    shared = scratch_table(lookup(lines, repeated, ["line"], "inner"), "shared-lines")
-    firsts = shared.groupBy("line").agg(F.min(F.struct("key", "size")).alias("first"))
-    led = lookup(shared, firsts, ["line"], "inner")
-
-    # A document counts as the line's first one if it is a copy of that, else as its earliest original, else as itself.
-    first = F.col("first.key")
-    copies_first = (own == first.row.text_hash) | F.array_contains("originals", first)
-    family = F.when(copies_first, first).otherwise(F.coalesce(F.array_min("originals"), "key")).row.text_hash
-    common = led.where(F.col("texts") > limits.line_documents)
-    traced = lookup(common, _near_copies(texts, led, limits), ["key"], keys_like=shared)
-    families = traced.groupBy("line").agg(F.count_distinct(family).alias("families"))
-    frequent = families.where(F.col("families") > limits.line_documents).select("line")
-    removed = lookup(shared, frequent, ["line"], "left_semi").select("key", "number", "words").distinct()
-    return removed.groupBy("key").agg(F.collect_list("number").alias("lines"), F.sum("words").alias("words"))
-
-
-def _near_copies(texts: DataFrame, led: DataFrame, limits: QualityLimits) -> DataFrame:
-    """key and the keys of its `originals`, for each near copy that has a line at stake.
-
-    A document is compared with the `first` one of each of its lines, so a family costs its size and not the square.
-    Comparing whole texts keeps different documents apart, which a minimum hash that fell on their footer would not.
-    """
-
-    def nearly_all(part: Column, *wholes: Column) -> Column:
-        return 100 * part.cast("long") >= limits.near_copy_percent * F.greatest(*wholes).cast("long")
-
-    def alike(both: Column) -> Column:
-        return nearly_all(F.size(F.array_intersect(both[0], both[1])), F.size(both[0]), F.size(both[1]))
 
-    sizes = F.col("size"), F.col("first.size")
-    possible = (F.col("key.row.text_hash") != F.col("first.key.row.text_hash")) & nearly_all(F.least(*sizes), *sizes)
-    others = F.collect_set(F.when(possible, F.col("first.key"))).alias("others")
-    at_stake = led.groupBy("key").agg(others, F.max("texts").alias("most")).where(F.col("most") > limits.line_documents)
-    pairs = scratch_table(at_stake.select("key", F.explode("others").alias("other")), "possible-copies")
-    offered = texts.toDF("other", "other_text")
-    wanted = lookup(offered, pairs.select("other").distinct(), ["other"], "left_semi")
-    compared = lookup(lookup(texts, pairs, ["key"], "inner"), wanted.distinct(), ["other"], "inner", keys_like=pairs)
-    copies = compared.where(let(F.array(_word_pairs("text"), _word_pairs("other_text")), alike))
-    return copies.groupBy("key").agg(F.collect_set("other").alias("originals"))
+    removals = _removals(measured.select("key", "counts.n_words", F.inline("hashed")), limits)
+    return annotate(measured.select("key", "counts.*"), F.col("key"), removals, judge)
 
 
-def _word_pairs(text: str) -> Column:
-    """The distinct hashes of each normalised word together with the next."""
+def _removals(lines: DataFrame, limits: QualityLimits) -> DataFrame:
+    """key, the numbers of the `lines` to remove, and their `words`, for each document that has a frequent line."""
+    doc_id, texts = F.col("key.row.doc_id"), F.count_distinct("key.row.text_hash")
+    counted = lines.groupBy("line").agg(texts.alias("texts"), F.min(doc_id).alias("first"))
+    frequent = counted.where(F.col("texts") > limits.line_documents).drop("texts")
+    is_own = (F.lit(limits.spare_originals) & (doc_id == F.col("first")).eqNullSafe(True)).alias("is_own")
+    found = lookup(lines, frequent, ["line"], "inner").select("key", "n_words", "number", "words", is_own).distinct()
 
-    def hashed(words: Column) -> Column:
-        return F.array_distinct(F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1))))
+    def loss(is_lost: Column) -> Column:
+        numbers, words = (F.when(is_lost, F.col(name)) for name in ("number", "words"))
+        return F.struct(F.sort_array(F.collect_list(numbers)).alias("lines"), F.sum(words).alias("words"))
 
-    return let(F.array_remove(F.split(F.replace(_normalised(text), F.lit("\n"), F.lit(" ")), " "), ""), hashed)
+    losses = found.groupBy("key", "n_words").agg(loss(F.lit(True)).alias("all"), loss(~F.col("is_own")).alias("others"))
+    chosen = F.when(limits.depletes(F.col("n_words"), F.col("all.words")), F.col("others")).otherwise(F.col("all"))
+    return losses.select("key", chosen.alias("loss")).select("key", "loss.*")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -163,4 +138,4 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    return let(F.split(text, "\n"), remaining)
+    return F.when(F.array_size(numbers) > 0, let(F.split(text, "\n"), remaining)).otherwise(text)

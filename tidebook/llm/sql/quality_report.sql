@@ -1,4 +1,4 @@
--- Each document's statistics, and the lines that over five documents of its source have. Near copies count once.
+-- Each document's statistics, and the lines that over five different texts of its source have.
 WITH worded AS (
     SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
@@ -15,38 +15,13 @@ repeats AS (
     GROUP BY doc_id
 ),
 normalised AS (
-    SELECT doc_id, source, md5(body) AS version, strlen(body) AS size,
+    SELECT doc_id, source, md5(body) AS version,
            regexp_extract_all(regexp_replace(lower(unnest(lines)), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') AS line
     FROM worded
 ),
-led AS (
-    SELECT *, min(doc_id) OVER holders AS first_id, arg_min(version, doc_id) OVER holders AS first_version,
-           arg_min(size, doc_id) OVER holders AS first_size
-    FROM normalised
-    WINDOW holders AS (PARTITION BY source, line)
-),
-paired AS (
-    SELECT doc_id, list_distinct([concat_ws(' ', pair[1], pair[2]) FOR pair IN list_zip(terms, terms[2:])]) AS pairs
-    FROM (SELECT doc_id,
-                 regexp_extract_all(regexp_replace(lower(body), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') AS terms
-          FROM worded)
-),
-near_copies AS (
-    SELECT possible.doc_id, list(first_id) AS originals, arg_min(first_version, first_id) AS earliest
-    FROM (SELECT DISTINCT doc_id, first_id, first_version FROM led
-          WHERE version <> first_version AND 100 * least(size, first_size) >= 80 * greatest(size, first_size)) possible
-    JOIN paired own ON own.doc_id = possible.doc_id
-    JOIN paired other ON other.doc_id = first_id
-    WHERE 100 * (len(own.pairs) + len(other.pairs) - len(list_distinct(own.pairs || other.pairs)))
-              >= 80 * greatest(len(own.pairs), len(other.pairs))
-    GROUP BY possible.doc_id
-),
 removals AS (
     SELECT doc_id, count(*) AS lost_lines, sum(len(line))::BIGINT AS lost_words
-    FROM (SELECT * FROM led LEFT JOIN near_copies USING (doc_id)
-          QUALIFY count(DISTINCT CASE WHEN version = first_version OR list_contains(originals, first_id)
-                                      THEN first_version ELSE coalesce(earliest, version) END)
-                      OVER (PARTITION BY source, line) > 5)
+    FROM (SELECT * FROM normalised QUALIFY count(DISTINCT version) OVER (PARTITION BY source, line) > 5)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
