@@ -1,7 +1,12 @@
 """Licence notices as they are found in the wild. The copyright holders and added clauses are made up."""
 
+import random
+import re
+from itertools import chain
+
 from tests.building import plan_of, values
 from tests.llm.samples import CLASHING_COLUMNS, ODD_ROWS, documents, kept_clashes, numbered, prose, with_clashes
+from tidebook.llm import license_rules as known
 from tidebook.llm.licenses import scan_licenses
 
 BSD = """/* Copyright (c) 2020 Nobody Ltd. All rights reserved.
@@ -21,8 +26,57 @@ GPL_HEADER = """# This program is free software: you can redistribute it and/or
 # it under the terms of the GNU {}General Public License as published by
 # the Free Software Foundation, either version {} of the License, or
 # (at your option) any later version."""
+GNU_NOTICE = """
+#
+# This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY. See the
+# GNU General Public License for more details.
+#
+# You should have received a copy of the GNU General Public License
+# along with this program.  If not, see <https://www.gnu.org/licenses/>."""
+APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND.
+See the License for the specific language governing permissions and limitations under the License."""
+APACHE_TEXT = """Apache License
+Version 2.0, January 2004
+http://www.apache.org/licenses/
+
+TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+
+1. Definitions. "Licensor" shall mean the copyright owner. """
+GPL_TEXT = """GNU GENERAL PUBLIC LICENSE
+Version 3, 29 June 2007
+
+Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.
+
+Preamble
+
+The GNU General Public License is a free, copyleft license for software and other kinds of works."""
+MIT_TEXT = MIT_PERMISSION + MIT_CONDITION + "{}" + MIT_AS_IS
 
 NOTICES = {
+    "MIT License\n\nCopyright (c) 2020 Nobody\n\n" + MIT_TEXT.format(""): (["MIT"], "permissive"),
+    MIT_TEXT.format("This license does not permit commercial use or redistribution. "): ([], "unknown"),
+    MIT_TEXT.format("Banks are left out. "): ([], "unknown"),
+    MIT_TEXT.format("") + " The Software may not be used commercially.": (["MIT"], "unknown"),
+    "Released under MIT. The rest is licensed under the GNU General Public License.": (["MIT"], "unknown"),
+    "Released under MIT. For research purposes only.": (["MIT"], "unknown"),
+    "Released under MIT. It is the only commercial port in town.": (["MIT"], "permissive"),
+    "No part of this work is in the public domain.": ([], "unknown"),
+    "This code isn't licensed under the MIT license.": ([], "unknown"),
+    "Licensed under a proprietary agreement with MIT.": ([], "unknown"),
+    "SPDX-License-Identifier: GPL-2.0+": (["GPL-2.0-or-later"], "copyleft"),
+    "Released under GPLv3+.": (["GPL-3.0-or-later"], "copyleft"),
+    GPL_HEADER.format("", 2) + GNU_NOTICE: (["GPL-2.0-or-later"], "copyleft"),
+    APACHE_NOTICE: (["Apache-2.0"], "permissive"),
+    APACHE_TEXT: (["Apache-2.0"], "permissive"),
+    APACHE_TEXT + "The Work may not be sold.": (["Apache-2.0"], "unknown"),
+    GPL_TEXT: (["GPL-3.0-only"], "copyleft"),
     BSD.format(""): (["BSD-2-Clause"], "permissive"),
     BSD.format(ENDORSEMENT): (["BSD-3-Clause"], "permissive"),
     BSD.format(ADVERTISING + ENDORSEMENT): (["BSD-4-Clause"], "permissive"),
@@ -58,6 +112,51 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     assert {text: (licences, category) for text, licences, category in found} == NOTICES
 
 
+def plain_identifiers(sentence: str) -> list[str]:
+    words = " ".join(re.findall(r"[a-z0-9]+(?:(?<=[0-9])\.[0-9]+)*", sentence.lower().replace("+", " or later")))
+    grant = not re.search(known.DENIAL, words) and re.search(f"{known.GRANT}(.*)", words)
+    found = [name for name, pattern in known.GRANT_SENTENCES.items() if grant and re.search(pattern, grant[1])]
+    found += [name for name, pattern in known.TEXT_SENTENCES.items() if re.search(pattern, words)]
+    return found or ["unknown" if re.search(rf"\b(?:{known.KEYWORDS})|{known.NAMED_GRANT}", words) else "prose"]
+
+
+def plain_match(steps: list[str], names: list[str], at: int) -> int | None:
+    """Where a rule's steps end if they match from that place on."""
+    for number, step in enumerate(steps):
+        while number and names[at] in known.NEUTRAL_SENTENCES:
+            at += 1
+        while step == "..." and not names[at].startswith(("$", "[", *known.BODY_ENDS)):
+            at += 1
+        if names[at] == step.rstrip("?"):
+            at += step != "$"
+        elif not step.endswith(("?", "...")):
+            return None
+    return at
+
+
+def test_shuffled_sentences_equal_plain_recognition_and_matching(spark):
+    draw = random.Random(4)
+    mit = [part.strip(" .") for part in (MIT_PERMISSION, MIT_CONDITION, MIT_AS_IS)]
+    others = [
+        "Released under GPLv2+", "It isn't released under MIT", "Copyright 2020 Nobody", "The weather is fine",
+        "It may not be sold", "Ask about our license", "This map is in the public domain",
+        "END OF TERMS AND CONDITIONS",
+        "Photos are licensed under CC BY-NC 4.0", "See the GNU General Public License for more details",
+    ]
+    runs = [mit, mit[:2], mit[::2], APACHE_TEXT.split("\n\n")[:2], *zip(mit + others)]
+    texts = [["Copyright 2021", *chain(*draw.choices(runs, k=draw.randint(1, 4)))] for _ in range(300)]
+    scanned = scan_licenses(numbered(spark, (". ".join(sentences) for sentences in texts)))
+    for sentences, row in zip(texts, values(scanned, "doc_id", "license_sentences", "licenses", "license_category")):
+        names, matched = [*(name for sentence in sentences for name in plain_identifiers(sentence)), "$"], []
+        assert row[1] == [name for name in names[:-1] if name != "prose"]
+        for rule, at in ((rule, at) for rule in known.RULES for at in range(len(names))):
+            if at < len(names) and (end := plain_match(rule.sequence.split(), names, at)):
+                names[at:end], matched = ["["], [*matched, rule]
+        doubts = set(names) - {"$", "[", "prose", *known.NEUTRAL_SENTENCES}
+        categories = [rule.category for rule in matched] + ["unknown"] * bool(doubts or not matched)
+        assert row[2:] == (sorted({rule.license for rule in matched}), max(categories, key=known.CATEGORIES.index))
+
+
 def test_every_grant_is_recognised_without_the_word_license(spark):
     verbs = ["Released", "Distributed", "Published", "Provided", "Available", "Offered", "You may modify it"]
     grants = [*(f"{verb} under" for verb in verbs), "Governed by", "Subject to the terms of"]

@@ -1,17 +1,20 @@
 """The known licence sentences, and the rules that turn sequences of them into SPDX licence identifiers.
 
-Patterns are searched in normalised sentences: lower case, American spelling of "license", and single spaces in place
-of all punctuation except the points inside numbers.
+Patterns are searched in normalised sentences: lower case, American spelling of "license", "or later" for a plus after
+a version, and single spaces in place of all other punctuation except the points inside numbers.
 """
 
 from typing import NamedTuple
 
-# A sentence is a legal one if a word in it begins with one of these, or if it matches `NAMED_GRANT`.
+# A sentence is legal if a word in it begins with one of these, or if it matches `NAMED_GRANT` or a known sentence.
 KEYWORDS = (
     "licen|unlicen|copyright|rights reserved|permission|redistribut|warrant|liab|endorse|advertising|public domain"
     "|creative commons|cc by|cc0|gpl|lgpl|agpl|apache 2|bsd"
 )
 
+# Some known sentences have no keyword. In a text that has one, they are found by these words.
+HINTS = "commercial|noncommercial|only|not be|terms and conditions|mpl"
+
 GRANT_PHRASES = (
     "(?:licensed|released|distributed|published|provided|available|offered|modify it) under"
     "|governed by|subject to the terms of"
@@ -19,7 +22,8 @@ GRANT_PHRASES = (
 
 # A sentence that matches `GRANT` but not `DENIAL` gets the identifier of every licence named after the granting words.
 GRANT = rf"(?:{GRANT_PHRASES}|^spdx license identifier|^license)\b"
-DENIAL = r"\b(?:not|never|no longer) (?:be |been )?" + GRANT
+_NEGATION = r"\b(?:not|cannot|never|no|none|nothing|neither|nor|[a-z]{1,8}n t)\b"
+DENIAL = f"^(?>.*?{_NEGATION}).*{GRANT}"
 
 _VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version | ?v ?| )?"
 _LATER = r"(?: of the license)? or(?: at your option)?(?: any)? later"
@@ -42,13 +46,14 @@ _CREATIVE_COMMONS_FAMILIES = {
     "CC-BY-NC-ND": (_NON_COMMERCIAL + _NO_DERIVATIVES, "non_commercial"),
 }
 
-# From the least to the most restrictive.
-CATEGORIES = "public_domain permissive weak_copyleft copyleft no_derivatives non_commercial reserved".split()
+# From the least to the most restrictive. What is unknown ranks above every licence that allows any use.
+CATEGORIES = "public_domain permissive weak_copyleft copyleft unknown no_derivatives non_commercial reserved".split()
 
 
 class LicenseRule(NamedTuple):
     """Consecutive sentence identifiers, separated by spaces, that state a licence; `?` marks an optional one.
 
+    `...` stands for the body of a long licence, up to its end, a grant or a restriction. `$` is the end of the text.
     A `fallback` counts only in texts where no earlier rule found anything.
     """
 
@@ -88,16 +93,38 @@ def _licence_names() -> dict[str, tuple[str, str]]:
 
 
 _NAMES = _licence_names()
-GRANT_SENTENCES = {f"grant:{licence}": pattern for licence, (pattern, _) in _NAMES.items()}
 
-# These names are also everyday words or institutions, so without a keyword they must be the object of the grant.
+# These names are also everyday words or institutions. They must be the object of the grant, or be called a licence.
 _AMBIGUOUS = ("MIT", "ISC")
-_LEAD_IN = r"(?:(?: \S+){1,4} or)?(?: (?:the|an?|terms|and|conditions|of|either|both|permissive|open source)){0,8} "
+_LEAD_IN = (
+    r"(?:(?: \S+){1,6} (?:or|and))?(?: (?:the|an?|terms|and|conditions|of|either|both|permissive|open source)){0,8} "
+)
+GRANT_SENTENCES = {
+    f"grant:{licence}": f"^{_LEAD_IN}{pattern}|{pattern}(?: style)? license" if licence in _AMBIGUOUS else pattern
+    for licence, (pattern, _) in _NAMES.items()
+}
 _GRANTED = ((_LEAD_IN if licence in _AMBIGUOUS else ".*") + pattern for licence, (pattern, _) in _NAMES.items())
 NAMED_GRANT = f"{GRANT}(?:{'|'.join(_GRANTED)})"
 
+# Clauses that take back some of what a licence gives.
+_RESTRICTIONS = (
+    _NEGATION + r"(?: \w+){0,6} commercial",
+    r"commercial (?:\w+ ){1,4}(?:prohibited|forbidden|requires|not)\b",
+    r"(?:non ?commercial|research|educational|academic|personal|evaluation|internal) (?:\w+ ){0,3}only\b",
+    r"\bonly (?:\w+ ){0,3}for (?:non ?commercial|research|educational|academic|personal|evaluation|internal)\b",
+    r"(?:may|must|shall) not be (?:sold|copied|redistributed|modified|used (?!to endorse))",
+)
+
 # The sentences of licence texts and notices, in the order in which they usually appear.
 TEXT_SENTENCES = {
+    "title": r"^(?:the )?(?:mit|isc|bsd [234] clause) license(?: mit)?(?:$| copyright)",
+    "apache_title": r"^apache license version 2\.0 january 2004",
+    "mpl_title": r"^mozilla public license version 2\.0",
+    **{
+        f"title:{family}-{number}": rf"^(?:gnu )?{name}{_version(number)} (?:[0-9]+ )?[a-z]+ [0-9]{{4}}"
+        for family, (name, versions, _) in _GNU_FAMILIES.items()
+        for number in versions
+    },
     "copyright": r"\bcopyright (?:c )?[0-9]{4}\b|^copyright c\b",
     "rights_reserved": r"\ball rights reserved\b",
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
@@ -118,24 +145,53 @@ TEXT_SENTENCES = {
     "gnu_as_is": r"in the hope that it will be useful but without any warranty",
     "gnu_see": r"see the gnu (?:\w+ )?general public license for more details",
     "gnu_copy": r"you should have received a copy of the gnu (?:\w+ )?general public license",
+    "gnu_verbatim": r"everyone is permitted to copy and distribute verbatim copies of this license document",
+    "mpl_copy": r"if a copy of the mpl was not distributed with this file",
+    "license_link": r"^(?:if not see )?https? www (?:apache|gnu) org licenses(?: license 2\.0)?$",
+    "apache_terms": r"terms and conditions for use reproduction and distribution",
+    "end_of_terms": r"^end of terms and conditions",
     "no_liability": r"in no event shall (?:\w+ ){1,12}be liable for any",
     "unlicense_release": r"free and unencumbered software released into the public domain",
-    "public_domain": r"(?<!not )\b(?:dedicated to|placed in|released into|is in) the public domain",
+    "public_domain": rf"^(?!.*{_NEGATION}).*\b(?:dedicated to|placed in|released into|is in) the public domain",
+    "restriction": "|".join(_RESTRICTIONS),
 }
 
 # Sentences that may stand anywhere in a notice without interrupting it.
-NEUTRAL_SENTENCES = ("copyright", "rights_reserved")
+NEUTRAL_SENTENCES = ("title", "copyright", "rights_reserved", "license_link", "no_liability")
+
+# The sentences that follow the grant in the standard notice of a family of licences.
+_NOTICES = {
+    "Apache": "apache_compliance? apache_copy? apache_as_is? apache_see?",
+    "MPL": "mpl_copy?",
+    **dict.fromkeys(_GNU_FAMILIES, "gnu_as_is? gnu_see? gnu_copy?"),
+}
+
+# The identifiers at which `...` stops.
+BODY_ENDS = ("restriction", "end_of_terms", "gnu_verbatim", "grant:")
 
 # Earlier rules use up their sentences, so a longer licence must come before one that it begins with.
 RULES = (
-    LicenseRule("BSD-4-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_advertising bsd_endorsement"),
-    LicenseRule("BSD-3-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_endorsement"),
+    LicenseRule(
+        "BSD-4-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_advertising bsd_endorsement bsd_as_is?"
+    ),
+    LicenseRule("BSD-3-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_endorsement bsd_as_is?"),
     LicenseRule("BSD-2-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_as_is"),
-    LicenseRule("MIT", "permissive", "mit_permission mit_condition mit_as_is?"),
+    LicenseRule("MIT", "permissive", "mit_permission mit_condition mit_as_is"),
+    LicenseRule("MIT", "permissive", "mit_permission mit_condition $"),
     LicenseRule("MIT-0", "permissive", "mit_permission mit_as_is"),
     LicenseRule("ISC", "permissive", "isc_permission isc_as_is"),
     LicenseRule("Unlicense", "public_domain", "unlicense_release public_domain?"),
-    *(LicenseRule(licence, category, f"grant:{licence}") for licence, (_, category) in _NAMES.items()),
+    LicenseRule("Apache-2.0", "permissive", "apache_title apache_terms ... end_of_terms?"),
+    LicenseRule("MPL-2.0", "weak_copyleft", "mpl_title ..."),
+    *(
+        LicenseRule(f"{family}-{number}-only", category, f"title:{family}-{number} ... gnu_verbatim ... end_of_terms?")
+        for family, (_, versions, category) in _GNU_FAMILIES.items()
+        for number in versions
+    ),
+    *(
+        LicenseRule(licence, category, f"grant:{licence} {_NOTICES.get(licence.split('-')[0], '')}")
+        for licence, (_, category) in _NAMES.items()
+    ),
     LicenseRule("LicenseRef-Public-Domain", "public_domain", "public_domain"),
     LicenseRule("LicenseRef-All-Rights-Reserved", "reserved", "rights_reserved", fallback=True),
 )

@@ -16,8 +16,10 @@ from tidebook.llm.arrays import let
 from tidebook.llm.corpus import free_name, text_of
 from tidebook.llm.license_rules import CATEGORIES, GRANT_PHRASES, KEYWORDS, NEUTRAL_SENTENCES, LicenseRule
 
-UNKNOWN = "unknown"
+# The identifiers of a legal sentence that is not known, and of any other sentence.
+UNKNOWN, PROSE = "unknown", "prose"
 
+_NEUTRAL = "|".join(NEUTRAL_SENTENCES)
 # Notices are wrapped and wear comment marks, so a line break ends a sentence only before a blank line or an opener.
 _OPENERS = "Copyright|SPDX|Licen[cs]e:|Licen[cs]ed under|Released under|This |All rights"
 _SENTENCE_END = rf"""[.!?](?<!\b[vV]\.)["')*#/]*\s|\n(?=[ \t\r/*#;>-]{{0,40}}(?:\n|{_OPENERS}))"""
@@ -27,9 +29,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = license_rules.
     """`docs` with these columns, which replace any of the same name:
 
     license_sentences (the identifiers in text order; `unknown` for a legal sentence that is not known), licenses
-    (distinct SPDX identifiers, sorted) and license_category (the most restrictive of theirs; `unknown` if there are
-    legal sentences that fit no rule, else `none`). An unknown sentence interrupts a rule's sequence, so a
-    licence with an added clause is left for review instead of being taken for the standard one.
+    (distinct SPDX identifiers, sorted) and license_category (the most restrictive of theirs, or `none`). The scan
+    fails safe: any sentence that a rule does not expect interrupts it, and a legal sentence that no rule accounts for,
+    such as an added clause, makes the category `unknown` unless it is already a restrictive one.
 
     Every row stays, repeated or not, whatever its id. A null or empty text has no licence. Texts of any length are
     read whole, and an empty table gives an empty result.
@@ -37,13 +39,17 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = license_rules.
     restriction = F.create_map(*(F.lit(part) for pair in _restrictions(rules).items() for part in pair))
 
     def findings(sentences: Column) -> Column:
-        def described(licences: Column) -> Column:
-            strictest = F.get(F.lit(CATEGORIES), F.array_max(F.transform(licences, lambda name: restriction[name])))
-            unrecognised = F.when(F.size(sentences) > 0, UNKNOWN).otherwise("none")
-            category = F.coalesce(strictest, unrecognised).alias("license_category")
-            return F.struct(sentences.alias("license_sentences"), licences.alias("licenses"), category)
-
-        return let(F.when(F.size(sentences) > 0, _apply_rules(sentences, rules)).otherwise(sentences), described)
+        def described(rewritten: Column) -> Column:
+            licences = F.sort_array(F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[([^\]]+)\]"), 1)))
+            doubt = F.when(rewritten.rlike(f"<(?!(?:{PROSE}|{_NEUTRAL})>)"), CATEGORIES.index(UNKNOWN))
+            strictest = F.greatest(F.array_max(F.transform(licences, lambda name: restriction[name])), doubt)
+            legal = F.array_remove(sentences, PROSE)
+            unmatched = F.when(F.size(legal) > 0, UNKNOWN).otherwise("none")
+            category = F.coalesce(F.get(F.lit(CATEGORIES), strictest), unmatched)
+            named = {"license_sentences": legal, "licenses": licences, "license_category": category}
+            return F.struct(*(column.alias(name) for name, column in named.items()))
+
+        return let(F.when(F.size(sentences) > 0, _apply_rules(sentences, rules)).otherwise(""), described)
 
     found = free_name(docs, "found")
     # Coming out of a generator, the findings are computed once, however many filters later use them.
@@ -53,11 +59,17 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = license_rules.
 
 
 def sentence_identifiers(text: Column) -> Column:
-    """The identifiers of a non-null text's legal sentences, in order."""
-    legal = F.filter(F.split(text, _SENTENCE_END), _is_legal)
-    identifiers = F.flatten(F.transform(F.transform(legal, _normalised), _identifiers))
-    may_be_legal = _mentions(text, f"{KEYWORDS}|{GRANT_PHRASES}")
-    return F.when(may_be_legal, identifiers).otherwise(F.array().cast("array<string>"))
+    """The identifiers of a non-null text's sentences in order; none if it has no legal word at all."""
+    worded = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(r"\p{L}{3}"))
+
+    def identified(sentence: Column) -> Column:
+        otherwise = F.array(F.when(_is_legal(sentence), UNKNOWN).otherwise(PROSE))
+        known = let(let(_normalised(sentence), _identifiers), lambda found: F.when(F.size(found) > 0, found))
+        may_be_legal = _mentions(sentence, f"{KEYWORDS}|{GRANT_PHRASES}|{license_rules.HINTS}")
+        return F.when(may_be_legal, F.coalesce(known, otherwise)).otherwise(F.array(F.lit(PROSE)))
+
+    identifiers = F.when(_mentions(text, f"{KEYWORDS}|{GRANT_PHRASES}"), F.flatten(F.transform(worded, identified)))
+    return identifiers.otherwise(F.array().cast("array<string>"))
 
 
 def _is_legal(sentence: Column) -> Column:
@@ -74,7 +86,8 @@ def _restrictions(rules: Sequence[LicenseRule]) -> dict[str, int]:
 
 
 def _normalised(sentence: Column) -> Column:
-    spaced = F.regexp_replace(F.lower(sentence), r"(?!(?<=[0-9])\.[0-9])[^a-z0-9]+", " ")
+    spelled = F.regexp_replace(F.lower(sentence), r"(?<=[0-9])\+", " or later ")
+    spaced = F.regexp_replace(spelled, r"(?!(?<=[0-9])\.[0-9])[^a-z0-9]+", " ")
     return F.replace(F.trim(spaced), F.lit("licence"), F.lit("license"))
 
 
@@ -85,23 +98,25 @@ def _matching(sentence: Column, patterns: Mapping[str, str]) -> Column:
 def _identifiers(sentence: Column) -> Column:
     """Usually one identifier, but a sentence may name two licences or run several clauses together."""
     granted = F.when(~sentence.rlike(license_rules.DENIAL), F.regexp_extract(sentence, f"{license_rules.GRANT}(.*)", 1))
-    known = F.concat(
+    return F.concat(
         let(granted, lambda names: _matching(names, license_rules.GRANT_SENTENCES)),
         _matching(sentence, license_rules.TEXT_SENTENCES),
     )
-    return let(known, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(UNKNOWN))))
 
 
 def _apply_rules(sentences: Column, rules: Sequence[LicenseRule]) -> Column:
-    """Write the sequence as `<a><b>`, let each rule in turn replace its sentences by `[licence]`, and list those."""
-    neutral = f"(?:<(?:{'|'.join(NEUTRAL_SENTENCES)})>)*+"
+    """Write the sequence as `<a><b>`, and let each rule in turn replace its sentences by `[licence]`."""
+    neutral = f"(?:<(?:{_NEUTRAL})>)*+"
+    special = {"$": "$", "...": f"(?:<(?!{'|'.join(license_rules.BODY_ENDS)})[^>]*+>)*+"}
+
+    def pattern(step: str) -> str:
+        return special.get(step) or f"(?:<{re.escape(step.rstrip('?'))}>)" + "?" * step.endswith("?")
 
     def rewrite(sequence: Column, rule: LicenseRule) -> Column:
-        steps = (f"(?:<{re.escape(step.rstrip('?'))}>)" + "?" * step.endswith("?") for step in rule.sequence.split())
+        steps = map(pattern, rule.sequence.split())
         replace = partial(F.regexp_replace, pattern=neutral.join(steps), replacement=f"[{rule.license}]")
         if rule.fallback:
             return let(sequence, lambda so_far: F.when(so_far.contains("["), so_far).otherwise(replace(so_far)))
         return replace(sequence)
 
-    rewritten = reduce(rewrite, rules, F.concat(F.lit("<"), F.array_join(sentences, "><"), F.lit(">")))
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[([^\]]+)\]"), 1)))
+    return reduce(rewrite, rules, F.concat(F.lit("<"), F.array_join(sentences, "><"), F.lit(">")))
