@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.building import plan_of, session_settings, values
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING_COLUMNS, ODD_ROWS, documents, kept_clashes, numbered, ordered, with_clashes
-from tidebook.llm.secret_scan import BASE_RULES, DEFAULT_RULES, redact_secrets, scan_secrets
+from tidebook.llm.secret_scan import BASE_RULES, CONTACT_RULES, DEFAULT_RULES, redact_secrets, scan_secrets
 from tidebook.llm.trigram_index import build_trigram_index, search_index
 from tidebook.llm.trigram_query import ANY_TEXT, trigram_query
 
@@ -29,6 +29,14 @@ EXAMPLES = {
     "bearer": f"Authorization: Bearer {FILLER}",
     "url_password": "https://nobody:made-up@example.com",
 }
+BEGIN, END = "-----BEGIN TEST PRIVATE KEY-----", "-----END TEST PRIVATE KEY-----"
+KEY_BLOCKS = [
+    "\\n".join([BEGIN, f"{FILLER}\\/{FILLER}", "Xy==", END]),
+    "\n".join([BEGIN, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", FILLER, END]),
+    "\n# ".join([BEGIN, *[FILLER] * 3000]),
+    '\\n" +\n  "'.join([BEGIN, FILLER, FILLER, END]),
+    BEGIN,
+]
 PATTERNS = st.recursive(
     st.sampled_from(["a", "B", "abc", "Cab", "é", "[ab]", "[a-z]", "[^a]", ".", r"\d"]),
     lambda inner: st.one_of(
@@ -85,6 +93,19 @@ def test_every_rule_finds_its_format_and_redaction_leaves_nothing_to_find(spark)
     assert not any(re.search(rule.pattern, text) for rule in DEFAULT_RULES for text in texts)
 
 
+def test_a_key_is_redacted_whole_however_it_is_quoted_and_the_prose_after_it_stays(spark):
+    docs = numbered(spark, [f"See {block} and then some more words" for block in KEY_BLOCKS])
+    assert set(values(redact_secrets(docs), "text")) == {"See [SECRET] and then some more words"}
+
+
+def test_contact_rules_find_what_a_plain_scan_does(spark):
+    draw, parts = random.Random(9), ["a.b", "@", "x.test", " ", "+", "4111 1111 1111 1111", "0", "-", "(202) 555", "é"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(300)]
+    kinds = {rule.kind: brute_force.PERSONAL_DATA[rule.kind] for rule in CONTACT_RULES}
+    found = values(scan_secrets(numbered(spark, texts), CONTACT_RULES), "doc_id", "secrets.kind")
+    assert [set(own) for _, own in found] == [{span[0] for span in brute_force.spans(text, kinds)} for text in texts]
+
+
 def test_a_stored_index_decides_which_documents_are_verified(spark, tmp_path):
     docs = documents(spark, [(0, EXAMPLES["access"]), (1, "aki"), (63, "Akia"), (-1, "kia aki"), (64, "nothing")])
     build_trigram_index(docs).write.parquet(str(tmp_path / "index"))

@@ -3,13 +3,13 @@
 Everything here is built from Spark's own functions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import let
+from tidebook.llm.arrays import let, total
 from tidebook.llm.corpus import annotate, free_name, text_of
 from tidebook.llm.spans import mask, match_ends
 from tidebook.llm.trigram_index import bit_of, block_of, build_trigram_index, search_index
@@ -20,15 +20,36 @@ from tidebook.llm.trigram_query import ANY_TEXT, trigram_query
 class SecretRule:
     """Leftmost, non-overlapping matches of `pattern`, which must not match the empty text.
 
-    The secret itself is `secret_group`, which ends the match. Matches with a secret under `min_length` are dropped.
+    The secret itself is `secret_group`, which ends the match. Matches with a secret under `min_length` are dropped,
+    and so are those for which `confirms`, a function of the secret, is false.
     """
 
     kind: str
     pattern: str
     secret_group: int = 0
     min_length: int = 1
+    confirms: Callable[[Column], Column] = F.isnotnull
 
 
+def _digits(number: Column) -> Column:
+    return F.regexp_extract_all(number, F.lit("[0-9]"), 0).cast("array<int>")
+
+
+def _is_card(number: Column) -> Column:
+    """14 to 19 digits that pass the Luhn check."""
+
+    def weighed(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
+
+    return F.size(_digits(number)).between(14, 19) & (total(F.transform(F.reverse(_digits(number)), weighed)) % 10 == 0)
+
+
+# A key block goes on for as long as it looks like one: in a file, a comment or an escaped string, and with any headers.
+_GAP = r"""(?:[\s"',#>*]|\+\s|\\+[nrt]|\\\s)*+"""
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\/|\\u00(?:2[bB]|3[dD]))"
+_KEY_LINE = rf"(?:Proc-Type|DEK-Info): *[\w,-]*|(?:Version|Comment): [^\r\n\\]*|{_BASE64}{{16,}}+"
+_KEY_END = rf"(?:{_GAP}{_BASE64}++){{0,2}}{_GAP}-----END [A-Z ]*-----"
+
 BASE_RULES = (
     SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 2, 12),
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
@@ -36,7 +57,7 @@ BASE_RULES = (
 )
 # Published formats of common credentials.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*KEY-----)?"),
+    SecretRule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?:{_GAP}(?:{_KEY_LINE}))*+(?:{_KEY_END})?"),
     SecretRule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,})"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"\b[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"),
@@ -46,6 +67,12 @@ FORMAT_RULES = (
     SecretRule("url_password", r"://[\w.~%+-]+:([\w.~%!$&*+,;=-]+)(?=@)", 1),
 )
 DEFAULT_RULES = (*BASE_RULES, *FORMAT_RULES)
+# What lets a stranger charge or reach a person, for callers who keep that out of a corpus too.
+CONTACT_RULES = (
+    SecretRule("email", r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    SecretRule("card", r"[0-9](?:[ -]?[0-9]){13,}+", confirms=_is_card),
+    SecretRule("phone", r"\+[0-9][ ().0-9-]+[0-9]", confirms=lambda number: F.size(_digits(number)).between(10, 15)),
+)
 
 
 def scan_secrets(
@@ -100,7 +127,7 @@ def _matches(text: Column, rule: SecretRule, rank: int) -> Column:
         zipped = F.arrays_zip(matches, secrets, match_ends(text, rule.pattern, matches))
         parts = zipped.cast("array<struct<match: string, secret: string, end: int>>")
         return F.transform(
-            F.filter(parts, lambda part: F.length(part.secret) >= rule.min_length),
+            F.filter(parts, lambda part: (F.length(part.secret) >= rule.min_length) & rule.confirms(part.secret)),
             lambda part: F.struct(
                 (part.end - F.length(part.match)).alias("start"),
                 F.lit(rank).alias("rank"),
