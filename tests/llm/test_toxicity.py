@@ -1,8 +1,11 @@
 """The label model and the toxicity classifier. The abusive texts are made up for the tests."""
 
+import math
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.building import frame, values
@@ -10,6 +13,8 @@ from tests.llm.samples import CLASHING_COLUMNS, ODD_ROWS, documents, kept_clashe
 from tidebook.llm.label_model import NO_PARENT, fit_label_model
 from tidebook.llm.queries import toxicity_scores
 from tidebook.llm.toxicity import score_toxicity, train_toxicity_model
+from tidebook.llm.toxicity_voters import AMBIGUOUS, LEXICONS, Voters
+from tidebook.llm.words import fold, split_words
 
 SEEDS = "doc_id bigint, toxic int"
 VOCABULARY = prose("vocabulary", 1500).split(" ")
@@ -59,6 +64,45 @@ def test_seed_labels_teach_stems_and_a_family_of_near_copies_counts_once(spark):
     assert unseen_forms > 0.3 > family_words
 
 
+def test_votes_posteriors_and_scores_of_over_a_hundred_voters_equal_plain_python(spark):
+    draw, extra = random.Random(12), {word: [word, f"{word}x*"] for word in VOCABULARY[:50]}
+    abuse = ["Idiot", "trash", "clown", "merde", "shut up", f"{VOCABULARY[0]}xyz"]
+    texts = [text_with(n, *draw.choices(abuse, k=draw.choice([0, 0, 1, 3]))) for n in range(150)]
+    model = train_toxicity_model(numbered(spark, texts), voters=Voters(LEXICONS | extra))
+    voters, labels = model.voters, model.label_model
+    votes = voters.vote(pa.array(texts), split_words(fold(pa.array(texts))))
+    assert votes.shape[1] > 100
+
+    def hits(words: list[str], terms: list[str]) -> list[str]:
+        found = [(word, [term for term in terms if re.fullmatch(term.replace("*", ".+"), word)]) for word in words]
+        found = [(word, own) for word, own in found if own]
+        return [term for word, own in found if len(found) > 1 or word not in AMBIGUOUS for term in own]
+
+    for text, fired, posterior, score in zip(texts, votes, labels.posterior(votes), scores(spark, model, *texts)):
+        words = text.lower().split()
+        matched = [bool(re.search(pattern.regex, text)) for pattern in voters.patterns.values()]
+        found = hits(words, voters.terms)
+        counts = [sum(term in terms for term in found) for terms in voters.lexicons.values()]
+        assert fired.tolist() == [*(n >= least for n in counts for least in (1, max(2, 0.008 * len(words)))), *matched]
+        joint = [1 - labels.prevalence, labels.prevalence]
+        for voter, parent in enumerate(labels.parents):
+            rates = labels.rates[voter, :, 0 if parent == NO_PARENT else fired[parent]]
+            joint = joint * (rates if fired[voter] else 1 - rates)
+        assert posterior == pytest.approx(joint[1] / sum(joint), abs=1e-9)
+        weights, bias = model.classifier
+        margin = sum(weights[model.terms.index(term)] for term in hits(words, model.terms))
+        margin = bias + margin * math.sqrt(200 / (len(words) + 100)) + 2 * weights[len(model.terms) :] @ matched
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-9)
+
+
+def test_a_word_with_an_everyday_sense_is_harmless_by_itself(spark, small_data):
+    docs, labels = (spark.read.parquet(f"{small_data}/{name}.parquet") for name in ("documents", "labels"))
+    harmless = ("Take out the trash.", "The clown came to the party.")
+    abusive = ("You are trash.", "Pathetic clown", "I will kill you")
+    found = scores(spark, train_toxicity_model(docs, labels), *harmless, *abusive)
+    assert max(found[:2]) < 0.3 < min(found[2:])
+
+
 def test_held_out_documents_are_classified_well(spark, medium_data):
     labels = spark.read.parquet(f"{medium_data}/labels.parquet")
     held_out = toxicity_scores(spark, medium_data).where("held_out").join(labels, "doc_id")

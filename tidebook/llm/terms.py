@@ -28,24 +28,28 @@ class TermCounts(NamedTuple):
     counts: np.ndarray
 
 
-def count_terms(words: Words, terms: Sequence[str]) -> TermCounts:
-    """How often each text has each of the given distinct terms."""
-    wanted, owners = pa.array(terms, pa.large_string()), words.owners()
+def count_terms(words: Words, terms: Sequence[str], ambiguous: Sequence[str] = ()) -> TermCounts:
+    """How often each text has each of the given distinct terms. An `ambiguous` word counts only beside another hit."""
+    wanted = pa.array(terms, pa.large_string())
     lengths = {len(term) - 1 for term in terms if term.endswith(STEM_MARK)}
-    cells = []
-    for form in (words.vocabulary, *(_stems(words.vocabulary, length) for length in lengths)):
-        numbers = pc.index_in(form, wanted).fill_null(-1).to_numpy()[words.codes]
-        cells.append(owners[numbers >= 0] * len(terms) + numbers[numbers >= 0])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    forms = (words.vocabulary, *(_stems(words.vocabulary, length) for length in lengths))
+    numbers = np.array([pc.index_in(form, wanted).fill_null(-1).to_numpy() for form in forms])
+    is_hit = (numbers >= 0).any(axis=0)[words.codes]
+    owners, codes = words.owners()[is_hit], words.codes[is_hit]
+    is_ambiguous = pc.is_in(words.vocabulary, pa.array(ambiguous, pa.large_string())).to_numpy(zero_copy_only=False)
+    is_sure = ~is_ambiguous[codes] | (np.bincount(owners)[owners] > 1)
+    found = numbers[:, codes[is_sure]]
+    cells = (owners[is_sure] * len(terms) + found)[found >= 0]
+    cells, counts = np.unique(cells, return_counts=True)
     return TermCounts(*np.divmod(cells, max(len(terms), 1)), counts)
 
 
-def telling_terms(examples: DataFrame, min_evidence: float, min_precision: float, max_terms: int) -> list[str]:
+def telling_terms(examples: DataFrame, min_evidence: float, min_precision: float) -> list[str]:
     """The terms most typical of the positive class, among texts whose `target` is the chance that they are in it.
 
     A text uses a word once and a stem once per different word, up to `MAX_USES`. Of a term's uses, `min_precision`
-    must be in positive texts, with a log-likelihood ratio (Dunning, 1993) of `min_evidence` against chance. The
-    strongest `max_terms` are given, ties in alphabetical order.
+    must be in positive texts, with a log-likelihood ratio (Dunning, 1993) of `min_evidence` against chance. All
+    such terms are given, strongest first. The examples are a bounded sample, which bounds their terms too.
     """
     size = F.length("text")
     (rate,) = examples.agg(F.try_divide(F.sum(size * F.col("target")), F.sum(size))).first()
@@ -60,7 +64,7 @@ def telling_terms(examples: DataFrame, min_evidence: float, min_precision: float
     evidence = 2 * sum(F.when(seen > 1e-6, seen * F.log(seen / (uses * share))).otherwise(0) for seen, share in parts)
     is_typical = (F.col("texts") >= MIN_POSITIVE_TEXTS) & (hits >= uses * max(min_precision, rate))
     strongest = tallies.where(is_typical & (evidence >= min_evidence)).orderBy(F.round(evidence, 6).desc(), "term")
-    return [row.term for row in strongest.limit(max_terms).collect()]
+    return [row.term for row in strongest.collect()]
 
 
 def _stems(words: pa.Array, length: int) -> pa.Array:

@@ -22,11 +22,11 @@ from tidebook.llm.label_model import LabelModel, fit_label_model
 from tidebook.llm.logistic import LinearModel, fit_logistic, sigmoid
 from tidebook.llm.minhash import Banding, sketch
 from tidebook.llm.terms import STEM_MARK, count_terms, telling_terms
-from tidebook.llm.toxicity_voters import STRONG, Voters
+from tidebook.llm.toxicity_voters import AMBIGUOUS, STRONG, Voters
 from tidebook.llm.words import chunk_slices, fold, nested, split_words
 from tidebook.sources.scratch import scratch_table
 
-# What is assumed before any document is seen: the toxic share, and the weight of the voters' terms and patterns.
+# What is assumed before any document is seen: the toxic share, and the weight of a trusted term or pattern.
 EXPECTED_PREVALENCE, EXPECTED_WEIGHT = 0.05, 2.5
 # A term counts in full in a text of this many words, and by the inverse square root of the length in others.
 REFERENCE_WORDS = 100
@@ -36,12 +36,10 @@ _NEAR_COPIES = Banding(bands=6, rows=3)
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the samples and of what is learnt from them. The label model always covers all documents."""
+    """The bounds of the samples, and how they are learnt from. The label model always covers all documents."""
 
     max_seed_documents: int = 20_000
     max_training_documents: int = 30_000
-    max_lexicon_terms: int = 2_000
-    max_classifier_terms: int = 5_000
     min_evidence: float = 15.0
     penalty: float = 1.0
 
@@ -72,20 +70,22 @@ def train_toxicity_model(
 
     voted = docs.select("doc_id", _votes(voters).alias("votes")).join(seeds, "doc_id", "left")
     patterns = sorted(voted.fillna(-1, "target").groupBy("votes", "target").count().collect())
-    packed, known, counts = (np.array([row[at] for row in patterns], np.int64) for at in range(3))
+    packed = [bytes(row.votes) for row in patterns]
+    known, counts = (np.array([row[name] for row in patterns], np.int64) for name in ("target", "count"))
     known = np.where(known < 0, np.nan, known)
     label_model = fit_label_model(_unpacked(packed, voters), counts, known, voters.expected, EXPECTED_PREVALENCE)
 
     @F.arrow_udf("double")
     def posterior(votes: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(_unpacked(votes.to_numpy(), voters)))
+        return pa.array(label_model.posterior(_unpacked(votes.to_pylist(), voters)))
 
     drawn = _drawn_ids(docs, int(counts.sum()), training.max_training_documents)
     sample = docs.join(F.broadcast(drawn.join(seeds, "doc_id", "left")), "doc_id")
     examples = _examples(sample.withColumn("target", F.coalesce("target", posterior(_votes(voters)))))
-    telling = telling_terms(examples, training.min_evidence, 0.5, training.max_classifier_terms)
+    telling = telling_terms(examples, training.min_evidence, 0.5)
     terms = sorted({*voters.terms, *telling})
-    return ToxicityModel(voters, label_model, terms, _fit_classifier(examples, voters, terms, training.penalty))
+    classifier = _fit_classifier(examples, voters, terms, _prior(voters, label_model, terms), training.penalty)
+    return ToxicityModel(voters, label_model, terms, classifier)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
@@ -128,7 +128,7 @@ def _examples(sample: DataFrame) -> DataFrame:
 def _seed_lexicons(docs: DataFrame, seeds: DataFrame, training: Training) -> dict[str, list[str]]:
     drawn = seeds.join(_drawn_ids(seeds, seeds.count(), training.max_seed_documents), "doc_id")
     examples = _examples(docs.join(F.broadcast(drawn), "doc_id"))
-    terms = telling_terms(examples, training.min_evidence, 0.6, training.max_lexicon_terms)
+    terms = telling_terms(examples, training.min_evidence, 0.6)
     stems = dict.fromkeys(term.removesuffix(STEM_MARK) for term in terms if term.endswith(STEM_MARK))
     lexicons = {
         "seed words": [term for term in terms if not term.endswith(STEM_MARK)],
@@ -139,26 +139,40 @@ def _seed_lexicons(docs: DataFrame, seeds: DataFrame, training: Training) -> dic
 
 
 def _votes(voters: Voters) -> Column:
-    """The votes on `text` as the bits of one number."""
-    if len(voters.names) > 63:
-        raise ValueError("There can be 63 voters at most.")
+    """The votes on `text`, one bit each."""
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("binary")
     def vote(texts: pa.Array) -> pa.Array:
         votes = [voters.vote(texts[rows], split_words(fold(texts[rows]))) for rows in chunk_slices(texts)]
-        return pa.array(np.concatenate(votes) @ (1 << np.arange(len(voters.names))))
+        return pa.array([row.tobytes() for row in np.packbits(np.concatenate(votes), axis=1)], pa.binary())
 
     return vote("text")
 
 
-def _unpacked(packed: np.ndarray, voters: Voters) -> np.ndarray:
-    return packed[:, None] >> np.arange(len(voters.names)) & 1
+def _unpacked(packed: list[bytes], voters: Voters) -> np.ndarray:
+    rows = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, (len(voters.names) + 7) // 8)
+    return np.unpackbits(rows, axis=1, count=len(voters.names)).astype(np.int64)
+
+
+def _prior(voters: Voters, label_model: LabelModel, terms: list[str]) -> LinearModel:
+    """The weights before any example. A lexicon's terms are trusted only as far as the label model found it accurate.
+
+    Its dense vote takes two hits, so each term has half of that vote's evidence.
+    """
+    evidence = dict(zip(voters.names, np.log(label_model.firing[:, 1] / label_model.firing[:, 0])))
+    weights = dict.fromkeys(terms, 0.0)
+    for name, members in voters.lexicons.items():
+        earned = min(evidence[f"{name}: dense"] / 2, EXPECTED_WEIGHT)
+        weights |= {term: max(weights[term], earned) for term in members}
+    patterns = (EXPECTED_WEIGHT * (pattern.expected == STRONG) for pattern in voters.patterns.values())
+    odds = np.log(EXPECTED_PREVALENCE / (1 - EXPECTED_PREVALENCE))
+    return LinearModel(np.array([*weights.values(), *patterns]), odds)
 
 
 def _features(texts: pa.Array, voters: Voters, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text number, feature number and value of every feature that the texts have, sorted by text."""
     words = split_words(fold(texts))
-    found = count_terms(words, terms)
+    found = count_terms(words, terms, AMBIGUOUS)
     scale = np.sqrt(2 * REFERENCE_WORDS / (words.counts() + REFERENCE_WORDS))
     patterns, matched = np.nonzero(np.reshape(voters.match_patterns(texts), (-1, len(texts))))
     owners = np.concatenate([found.texts, matched])
@@ -168,7 +182,9 @@ def _features(texts: pa.Array, voters: Voters, terms: list[str]) -> tuple[np.nda
     return owners[order], features[order], values[order]
 
 
-def _fit_classifier(examples: DataFrame, voters: Voters, terms: list[str], penalty: float) -> LinearModel:
+def _fit_classifier(
+    examples: DataFrame, voters: Voters, terms: list[str], prior: LinearModel, penalty: float
+) -> LinearModel:
     def chunk_features(texts: pa.Array) -> pa.Array:
         owners, features, values = _features(texts, voters, terms)
         counts = np.bincount(owners, minlength=len(texts))
@@ -180,7 +196,4 @@ def _fit_classifier(examples: DataFrame, voters: Voters, terms: list[str], penal
 
     rows = sorted(examples.select("target", featurise("text").alias("found")).select("target", "found.*").collect())
     targets, features, values = ([row[at] for row in rows] for at in range(3))
-    is_trusted = [*np.isin(terms, voters.terms), *(pattern.expected == STRONG for pattern in voters.patterns.values())]
-    odds = np.log(EXPECTED_PREVALENCE / (1 - EXPECTED_PREVALENCE))
-    prior = LinearModel(EXPECTED_WEIGHT * np.array(is_trusted), odds)
-    return fit_logistic(features, targets, len(is_trusted), penalty, values, prior)
+    return fit_logistic(features, targets, len(prior.weights), penalty, values, prior)

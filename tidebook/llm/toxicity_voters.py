@@ -31,6 +31,8 @@ LEXICONS = {
 }
 # Abuse that draws a little on each list would otherwise be dense in none.
 LEXICONS["any abuse"] = [term for terms in LEXICONS.values() for term in terms]
+# Those of the words that also have an everyday sense. By itself, one of them is no sign of abuse.
+AMBIGUOUS = "clown degenerate escoria escória filth fool jerk loser losers ordure parasites scum trash vermin".split()
 
 
 class Pattern(NamedTuple):
@@ -68,7 +70,7 @@ class Voters:
 
     def vote(self, texts: pa.Array, words: Words) -> np.ndarray:
         """A row of 0/1 votes for each text, in the order of `names`."""
-        found, columns = count_terms(words, self.terms), []
+        found, columns = count_terms(words, self.terms, AMBIGUOUS), []
         for terms in self.lexicons.values():
             own = np.isin(self.terms, terms)[found.terms]
             hits = np.bincount(found.texts[own], found.counts[own], len(texts))
