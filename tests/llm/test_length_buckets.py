@@ -49,10 +49,12 @@ def test_batches_are_full_numbered_without_gaps_and_the_same_on_any_cluster(spar
         assert values(assign_batches(sequences, SMALL), *shown) == rows
 
 
-def test_one_crowded_bucket_is_ranked_by_many_tasks(spark):
+@pytest.mark.parametrize("doc_id", ["id", "least(id, 12000)"], ids=["distinct", "repeated"])
+def test_one_crowded_bucket_is_ranked_by_many_tasks(spark, doc_id):
     many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, many_tasks):
-        placed = assign_batches(spark.range(32_000).selectExpr("id AS doc_id", "7 AS n_tokens"), SMALL)
+        placed = assign_batches(spark.range(32_000).selectExpr(f"{doc_id} AS doc_id", "7 AS n_tokens"), SMALL)
+        assert values(placed, "batch_id", "slot") == [divmod(rank, SMALL.token_budget // 7) for rank in range(32_000)]
         assert max(count for _, count in placed.groupBy(F.spark_partition_id()).agg(F.count("slot")).collect()) < 6000
 
 

@@ -18,6 +18,8 @@ from tidebook.sources.scratch import scratch_table
 END_OF_TEXT = 50256
 # Many slices of equally many tokens each load the tasks evenly.
 SLICES_PER_TASK = 32
+# A slice below this size is no burden to any task, whatever share of a small table it has.
+_MIN_CROWD_TOKENS = 20_000
 
 
 @dataclass(frozen=True)
@@ -102,8 +104,9 @@ def assign_batches(
     """Add bucket, padded_length, batch_id and slot to sequences of `n_tokens` tokens, replacing such columns.
 
     Batches are numbered from 0 without gaps, and all but the last of each bucket are full. Within a bucket the
-    order is a repeatable shuffle by `shuffle_by`; rows that tie on it and on length take neighbouring slots. A null
-    or zero length counts as one token, and one above `max_length` is an error. The input is read three times.
+    order is a repeatable shuffle by `shuffle_by`; rows that tie on it and on length take nearby slots. A null or
+    zero length counts as one token, and one above `max_length` is an error. The input is read four times, and must give
+    its rows in the same order each time, as a stored table does.
     """
     length = F.greatest("n_tokens", F.lit(1))
     histogram = dict(sequences.groupBy(F.least(length, F.lit(batching.max_length + 1))).count().collect())
@@ -115,8 +118,9 @@ def assign_batches(
     cell, ahead, rank = (free_name(sequences, stem) for stem in ("cell", "ahead", "rank"))
     order = lot(*shuffle_by, "n_tokens")
     slice_number = F.floor(order * bucket["slices"])
-    celled = sequences.withColumn(cell, F.struct(bucket["number"].alias("bucket"), slice_number.alias("slice")))
-    earlier = Window.partitionBy(f"{cell}.bucket").orderBy(f"{cell}.slice")
+    sliced = F.struct(bucket["number"].alias("bucket"), slice_number.alias("slice"))
+    celled = sequences.withColumn(cell, sliced.withField("share", _share_of_slice(sequences, sliced, bucket["length"])))
+    earlier = Window.partitionBy(f"{cell}.bucket").orderBy(cell)
     offsets = celled.groupBy(cell).count().select(cell, (F.sum("count").over(earlier) - F.col("count")).alias(ahead))
     in_cell = F.row_number().over(Window.partitionBy(cell).orderBy(order, *shuffle_by)) - 1
     # One shuffle of the sequences serves both the join and the window.
@@ -130,6 +134,23 @@ def assign_batches(
     return ranked.withColumns(placed).drop(cell, ahead, rank)
 
 
+def _share_of_slice(sequences: DataFrame, sliced: Column, padded_length: Column) -> Column:
+    """Which part of its slice a row is ranked in: 0, unless repeated rows have crowded the slice.
+
+    Only their place in the input tells such rows apart. Unlike a random number, it is the same when a task runs again.
+    """
+    tasks = shuffle_tasks(sequences)
+    # The settings bound the number of slices.
+    tokens = dict(sequences.groupBy(sliced).agg(F.sum(padded_length)).collect())
+    limit = max(sum(tokens.values()) / tasks / 4, _MIN_CROWD_TOKENS)
+    crowded = [f"{bucket} {number}" for (bucket, number), count in tokens.items() if count > limit]
+    if not crowded:
+        return F.lit(0)
+    is_crowded = F.concat_ws(" ", sliced.bucket, sliced.slice).isin(crowded)
+    shares = SLICES_PER_TASK * tasks // len(crowded)
+    return is_crowded.cast("int") * F.pmod(F.xxhash64(F.monotonically_increasing_id()), shares)
+
+
 def _bucket_of(length: Column, histogram: Mapping[int, int], batching: Batching, slices: int) -> Column:
     """A struct of the bucket's number, padded length, sequences per batch, first batch id and share of `slices`."""
     boundaries = optimal_boundaries(histogram, batching.buckets) or [batching.max_length]
