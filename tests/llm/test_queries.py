@@ -1,5 +1,6 @@
-"""The whole-table queries and the pipeline. The credential in the pipeline's input is made up for the test."""
+"""The whole-table queries and the pipeline. The credentials and contacts in its input are made up for the test."""
 
+import hashlib
 import inspect
 import re
 import zlib
@@ -12,7 +13,9 @@ import corpus_pipeline
 from tests.building import arrow_table, crashing_on, plan_of, values
 from tests.comparison import assert_matches_statement
 from tests.llm import brute_force
-from tests.llm.samples import ODD_ROWS, documents, prose, with_changes, with_clashes
+from tests.llm.samples import ODD_ROWS, documents, ordered, prose, with_changes, with_clashes
+from tests.llm.test_bpe import WORD_BPE
+from tests.llm.test_secret_scan import KEY_BLOCKS
 from tests.llm.test_tokens import encoded
 from tidebook.llm import queries
 from tidebook.llm.length_buckets import END_OF_TEXT
@@ -26,6 +29,7 @@ QUERIES = [
 SCHEMAS = {
     "documents": "doc_id bigint, text string, source string, lang string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
+    "pages": "page_id bigint, url string",
     "labels": "doc_id bigint, toxic int",
 }
 
@@ -62,7 +66,25 @@ def test_the_stored_tokens_are_those_of_the_library(spark, tiny_data, texts):
     assert values(queries.stored_token_checksums(spark, tiny_data)) == expected
 
 
-@pytest.mark.parametrize("query", [queries.license_report, queries.secret_report, queries.quality_report])
+def test_rows_with_null_and_shared_ids_are_read_back_too(spark, tmp_path):
+    rows = queries.stored_token_checksums(spark, write_corpus(tmp_path, documents=ODD_ROWS)).orderBy("start").collect()
+    assert [row.start for row in rows] == np.cumsum([0, *(row.n_tokens for row in rows[:-1])]).tolist()
+    expected = ((doc_id, zlib.crc32(np.array(encoded(text), "<u4"))) for doc_id, text, _ in ODD_ROWS)
+    assert ordered((row.doc_id, row.ids_crc32) for row in rows) == ordered(expected)
+
+
+def test_the_round_trip_is_that_of_the_package(spark, tiny_data, texts):
+    def digests(text: str) -> tuple:
+        ids = WORD_BPE.encode(text, add_special_tokens=False).ids
+        decoded = WORD_BPE.decode(ids, skip_special_tokens=False)
+        return len(ids), hashlib.sha256(np.array(ids, "<u4")).hexdigest(), brute_force.sha256(decoded)
+
+    assert values(queries.bpe_round_trip(spark, tiny_data)) == [(doc_id, *digests(text)) for doc_id, text in texts]
+
+
+@pytest.mark.parametrize(
+    "query", [queries.license_report, queries.secret_report, queries.quality_report, queries.url_verdicts]
+)
 def test_a_native_query_stays_in_the_jvm(spark, tiny_data, no_broadcast, query):
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoopJoin", plan_of(query(spark, tiny_data)))
 
@@ -80,10 +102,12 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         12: with_changes(bodies[1], [40], 0),
         13: f"{prose(13, 50)} {prose('item', 12)}",
         14: f'{prose(14, 50)} password = "made-up-for-the-test"',
+        15: "; ".join([prose(15, 50), *KEY_BLOCKS[:2], "nobody@example.com", "4111 1111 1111 1111", "+1 202 555 0100"]),
     }
     rows = [(doc_id, f"Home | Page {doc_id}\n{body}", "site") for doc_id, body in bodies.items()]
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows, benchmark=[(1, prose("item", 30))]))
     expected = {**{number: bodies[number] for number in range(6)}, 14: f'{prose(14, 50)} password = "[SECRET]"'}
+    expected[15] = prose(15, 50) + "; [SECRET]" * 5
     found = {row.doc_id: np.frombuffer(row.token_ids, "<u2").tolist() for row in packed.collect()}
     assert found == {doc_id: encoded(text, END_OF_TEXT) for doc_id, text in expected.items()}
 
@@ -116,3 +140,4 @@ def test_the_stages_pass_odd_rows_on_with_all_their_columns(spark, tmp_path):
         assert docs.dtypes == columns and docs.where("n_chars IS DISTINCT FROM length(text)").isEmpty()
         survivors.append(values(docs, "doc_id"))
     assert survivors == [[None, 4, 4, 5, 5, 6], [None, 4, 5, 5, 6], [None, 4, 5, 6], [None, 4, 5, 6]]
+    assert values(corpus_pipeline.pack(spark, docs, data_dir).where("piece = 0"), "doc_id") == survivors[-1]

@@ -1,12 +1,16 @@
 """URL parsing, rule precedence and the classifier. All sites are made up and lie under reserved domains."""
 
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import frame, plan_of, values
 from tests.llm.samples import CLASHING_COLUMNS, kept_clashes, prose, with_clashes
-from tidebook.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
+from tidebook.llm.queries import URL_RULES, url_verdicts
+from tidebook.llm.url_filter import ALLOW, BLOCK, FEATURES, UrlRule, judge_urls, train_url_model
+from tidebook.llm.url_labels import ALLOWED_WORDS, BLOCKED_WORDS, starter_labels
 
 LABELLED = "url string, blocked boolean"
 RULE_TABLE = "verdict string, host string, path string"
@@ -80,6 +84,43 @@ def test_a_large_table_of_rules_equals_brute_force(spark, model, no_broadcast):
     ]
 
 
+def test_the_query_equals_plain_parsing_rules_and_sums(spark, model, tmp_path):
+    def parts(url: str) -> tuple[str, str]:
+        host, slash, path = url.partition("://")[2].split("?")[0].split("#")[0].partition("/")
+        return host.encode().lower().decode(), slash + path
+
+    def grams(url: str) -> set[tuple[str, str]]:
+        marked = {name: f"^{part.lower()}$" for name, part in zip(("host", "path"), parts(url))}
+        cuts = ((name, at, n) for name, text in marked.items() for n in (3, 4, 5) for at in range(len(text) - n + 1))
+        return {(name, marked[name][at : at + n]) for name, at, n in cuts}
+
+    draw = random.Random(5)
+    pieces = (["https://", "x://", "//"], ["", "Casino.", "É"], ["example.", "EXAMPLE.", "a."], ["net", "com", "org"])
+    tails = ["/en/", "/de/", "/fr/", "/", "?", "#", "pills", "://"]
+    urls = ["".join([*map(draw.choice, pieces), *draw.choices(tails, k=draw.randrange(4))]) for _ in range(400)]
+    frame(spark, "page_id bigint, url string", enumerate(urls)).write.parquet(str(tmp_path / "pages.parquet"))
+    hashed = frame(spark, "name string, gram string", set().union(*map(grams, urls))).select("*", F.hash("*"))
+    buckets = {(name, gram): number % FEATURES for name, gram, number in hashed.collect()}
+    judged = url_verdicts(spark, str(tmp_path), frame(spark, LABELLED, labelled_urls(1, 300)))
+    for url, row in zip(urls, values(judged), strict=True):
+        host, path = parts(url)
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        chance = 1 / (1 + math.exp(-model.bias - model.weights[list({buckets[gram] for gram in grams(url)})].sum()))
+        verdict = rule.verdict if rule else BLOCK if chance > 0.5 else ALLOW
+        assert row[1:] == (host, path, rule and rule.host + rule.path, verdict, pytest.approx(chance))
+
+
+def test_the_starter_table_teaches_its_words_and_leaves_sites_with_unseen_words_alone(spark):
+    def blocked_shares(half: int) -> list[float]:
+        judged = judge_urls(starter_labels(spark, BLOCKED_WORDS[half::2], ALLOWED_WORDS[half::2], seed=1), trained)
+        return [share for _, share in values(judged.groupBy("blocked").agg(F.expr("avg(int(verdict = 'block'))")))]
+
+    trained = train_url_model(starter_labels(spark, BLOCKED_WORDS[::2], ALLOWED_WORDS[::2]))
+    (false_alarms, caught), (unseen_false_alarms, _) = map(blocked_shares, range(2))
+    assert caught > 0.9 and max(false_alarms, unseen_false_alarms) < 0.1
+
+
 def test_odd_rows_in_a_table_of_rules_and_an_empty_one(spark, model):
     rules = [(BLOCK, "a.test", None), (ALLOW, "a.test", ""), (None, "b.test", ""), ("ask", "b.test", ""), (BLOCK,)]
     urls = [(1, "https://a.test"), (1, "https://a.test"), (2, "https://b.test/"), (3, f"x://{'a.' * 50_000}test"), (4,)]

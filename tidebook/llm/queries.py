@@ -11,15 +11,23 @@ from tidebook.llm.length_buckets import pack_documents
 from tidebook.llm.licenses import scan_licenses
 from tidebook.llm.pii import find_personal_data
 from tidebook.llm.pii_labelers import BASE_KINDS
-from tidebook.llm.quality_rules import STATISTICS, apply_quality_rules
+from tidebook.llm.quality_rules import STATISTICS, judge_quality
 from tidebook.llm.secret_scan import BASE_RULES, scan_secrets
 from tidebook.llm.spans import span_report
-from tidebook.llm.token_store import fetch_tokens, write_token_store
+from tidebook.llm.token_store import fetch_tokens, read_tokens_at, write_token_store
 from tidebook.llm.toxicity import score_toxicity, train_toxicity_model
+from tidebook.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
+from tidebook.llm.url_labels import starter_labels
 from tidebook.sources.scratch import scratch_folder
 
 TOXIC_FROM = 0.3
 DOCUMENT_END_ID = 2
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +53,12 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its toxicity score and verdict. A quarter of the labels is held out, to judge the model by."""
+    """Per document: its toxicity score and verdict.
+
+    A quarter of the labels is held out, to judge the model by. A null id has no label, and is not `held_out`.
+    """
     docs = read_documents(spark, data_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
@@ -61,18 +72,33 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its signs of junk, the boilerplate of its source that it carries, and whether it is kept."""
-    judged = apply_quality_rules(read_documents(spark, data_dir))
+    judged = judge_quality(read_documents(spark, data_dir))
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "n_removed_lines", "n_removed_words")
 
 
 def stored_token_checksums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the corpus as a token store, fetch every document back by key, and give its place, size and CRC-32."""
+    """Write the corpus as a token store, fetch every document back by key, and give its place, size and CRC-32.
+
+    Rows that no key leads to, because their id is null or another row's too, are read back from their offsets.
+    """
     docs, location = read_table(spark, data_dir, "documents"), out_dir or scratch_folder(spark, "tokens")
-    write_token_store(docs, location, DOCUMENT_END_ID)
-    fetched = fetch_tokens(docs, location, as_bytes=True)
+    keyless = write_token_store(docs, location, DOCUMENT_END_ID)
+    fetched = fetch_tokens(docs.select("doc_id").distinct(), location, as_bytes=True)
+    if not keyless.isEmpty():
+        fetched = fetched.union(read_tokens_at(keyless, location, as_bytes=True))
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Per page: its host and path, the rule that fits, and whether it is allowed.
+
+    Where no rule fits, a model decides that is trained on `labelled` (url, blocked), or else on the starter table.
+    """
+    model = train_url_model(starter_labels(spark) if labelled is None else labelled)
+    judged = judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words lie in ten-word passages of the benchmark, and from which items."""
     return contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(

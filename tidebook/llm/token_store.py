@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tidebook.llm.corpus import text_of
 from tidebook.llm.token_files import MANIFEST, Folder, Location, TokenReader, write_index_part
 from tidebook.llm.tokenizer import ENCODING_CHUNK_BYTES, Vocabulary, id_blobs, load_vocabulary
-from tidebook.llm.words import bounds_of, in_chunks, nested
-from tidebook.operators.joins import shuffle_tasks
+from tidebook.llm.words import bounds_of, in_chunks, nested, size_slices
+from tidebook.operators.joins import lookup, shuffle_tasks
 from tidebook.sources import files
 from tidebook.sources.scratch import scratch_table
 
@@ -32,12 +32,14 @@ _TOKENS_PER_BATCH = 2_000_000
 
 def write_token_store(
     docs: DataFrame, location: str, end_id: int, tokenizer_file: str | None = None, shards: int | None = None
-) -> None:
+) -> DataFrame:
     """Write every text's ids and `end_id` in ascending doc_id order to a shared folder that has no store yet.
 
     There are up to `shards` shards, by default one per shuffle task. A null or empty text is `end_id` alone. Every
     row is written: null ids first and without a key, and rows that share an id next to each other, the key leading
     to the first. Other columns are ignored, and an empty table makes an empty store.
+
+    Gives doc_id, shard, offset and length of the rows that no key leads to, for `read_tokens_at`.
     """
     spark = docs.sparkSession
     location = files.qualified(spark, location)
@@ -57,6 +59,7 @@ def write_token_store(
         "index": [index.get(part) for part in range(parts)],
     }
     files.create_text(spark, f"{location}/{MANIFEST}", json.dumps(manifest))
+    return _keyless(entries)
 
 
 def fetch_tokens(keys: DataFrame, location: str, as_bytes: bool = False) -> DataFrame:
@@ -77,17 +80,6 @@ def fetch_tokens(keys: DataFrame, location: str, as_bytes: bool = False) -> Data
             if found := [(doc_id, *place, count) for doc_id, place, count in answers if place]:
                 yield pa.record_batch(list(np.array(found, np.int64).T), ["doc_id", *Location._fields, "count"])
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = TokenReader(location)
-        for batch in batches:
-            places = np.column_stack([column.to_numpy() for column in batch.columns])
-            for some in np.split(places, np.flatnonzero(np.diff(np.cumsum(places[:, -1]) // _TOKENS_PER_BATCH)) + 1):
-                doc_ids, shards, offsets, lengths = some.T
-                ids = np.concatenate([reader.read(Location(*place)) for place in some[:, 1:].tolist()]).astype("<u4")
-                token_ids = id_blobs(ids, lengths) if as_bytes else nested(ids.view("<i4"), lengths)
-                starts = reader.shard_starts[shards] + offsets
-                yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": lengths, "token_ids": token_ids})
-
     # Keys meet by index part and then by shard, so that a task opens few files and reads them front to back.
     wanted = keys.select(F.col("doc_id").cast("long")).dropna().groupBy("doc_id").count()
     located = (
@@ -96,8 +88,32 @@ def fetch_tokens(keys: DataFrame, location: str, as_bytes: bool = False) -> Data
         .sortWithinPartitions("part")
         .mapInArrow(locate, "doc_id long, shard long, offset long, length long, count long")
     )
-    id_column = "binary" if as_bytes else "array<int>"
-    return _reads(located).mapInArrow(read, f"doc_id long, start long, n_tokens long, token_ids {id_column}")
+    return read_tokens_at(_reads(located), location, as_bytes)
+
+
+def read_tokens_at(located: DataFrame, location: str, as_bytes: bool = False) -> DataFrame:
+    """The columns of `fetch_tokens` for each row of doc_id, shard, offset and length."""
+    location = files.qualified(located.sparkSession, location)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = TokenReader(location)
+        for batch in batches:
+            for some in (batch[rows] for rows in size_slices(batch["length"].to_numpy(), _TOKENS_PER_BATCH)):
+                shards, offsets, lengths = places = np.array([some[name].to_numpy() for name in Location._fields])
+                ids = np.concatenate([reader.read(Location(*place)) for place in places.T.tolist()]).astype("<u4")
+                token_ids = id_blobs(ids, lengths) if as_bytes else nested(ids.view("<i4"), lengths)
+                found = {"start": reader.shard_starts[shards] + offsets, "n_tokens": lengths, "token_ids": token_ids}
+                yield pa.record_batch({"doc_id": some["doc_id"], **found})
+
+    schema = f"doc_id long, start long, n_tokens long, token_ids {'binary' if as_bytes else 'array<int>'}"
+    return located.select("doc_id", *Location._fields).mapInArrow(read, schema)
+
+
+def _keyless(entries: DataFrame) -> DataFrame:
+    place = F.struct("shard", "offset")
+    shared = entries.groupBy("doc_id").agg(F.min(place).alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    later = lookup(entries, shared, ["doc_id"], "inner").where(place != F.col("first")).select(entries.columns)
+    return later.union(entries.where("doc_id IS NULL")).withColumnRenamed("n_tokens", "length").drop("file")
 
 
 def _reads(located: DataFrame) -> DataFrame:
