@@ -4,9 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the columns of `documents`. `run` writes every stage as Parquet and reads it back, so a lost executor costs at most
 part of one stage, and a stopped run goes on after the last stage that it finished.
 
-Every stage reads whole texts, takes a null text as empty and a null id or source like any other value, and passes
-extra columns on untouched, whatever their names. Repeated rows are treated alike until `deduplicate` keeps one, and no
-rows give no rows.
+Every stage reads whole texts, takes a null text as empty and a null id or source like any other value. Extra columns
+are passed on untouched, whatever their names, until `pack` ignores them. Repeated rows are treated alike until
+`deduplicate` keeps one, and no rows give no rows.
 """
 
 import argparse
@@ -19,8 +19,8 @@ from tidebook.llm.corpus import read_documents, read_table
 from tidebook.llm.decontamination import drop_contaminated
 from tidebook.llm.jaccard_join import drop_near_duplicates
 from tidebook.llm.length_buckets import pack_documents
-from tidebook.llm.quality_rules import filter_by_quality
-from tidebook.llm.secret_scan import redact_secrets
+from tidebook.llm.quality_rules import QualityLimits, filter_by_quality
+from tidebook.llm.secret_scan import CONTACT_RULES, DEFAULT_RULES, redact_secrets
 from tidebook.plans.run_log import Step
 from tidebook.session import build_session
 from tidebook.sources import files
@@ -34,8 +34,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate lines. Null, short, repetitive and depleted documents go."""
-    return _recounted(filter_by_quality(docs))
+    """Strip each source's boilerplate lines. Null, short, repetitive and depleted documents go.
+
+    Copies have not been removed yet, so the earliest of a family is spared from being depleted by the others.
+    """
+    return _recounted(filter_by_quality(docs, limits=QualityLimits(spare_originals=True)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +52,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Secrets are replaced by a placeholder. Every row stays."""
-    return _recounted(redact_secrets(docs))
+    """Credentials, e-mail addresses, and card and phone numbers are replaced by a placeholder. Every row stays."""
+    return _recounted(redact_secrets(docs, (*DEFAULT_RULES, *CONTACT_RULES)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
