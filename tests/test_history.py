@@ -31,7 +31,8 @@ def closed(spark, tmp_path_factory) -> tuple[str, Store]:
     sheets = []
     for person in ("P1", "P2"):
         goal = {"crm_id": person, "indicator_code": "NET"}
-        sheets.append({**goal, "sheet": "assignments", "indicator_type": "CARD", "weight": "100", "valid_from": "2025-01-01"})
+        weighted = {"indicator_type": "CARD", "weight": "100", "valid_from": "2025-01-01"}
+        sheets.append({**goal, **weighted, "sheet": "assignments"})
         sheets += [
             {**goal, "sheet": "targets", "period_start": f"2025-{month:02}-01", "target_value": "100"}
             for month in range(1, 13)
@@ -45,10 +46,13 @@ def closed(spark, tmp_path_factory) -> tuple[str, Store]:
             (2, "Region", 1, "LEAD", [("P2", "2019-01-01", "2019-12-31")]),
             (3, "Office", 2, None, [("P1", "2020-01-01", None)]),
         ],
-        indicator_sheet=[(1, "2025-01-01", "NET", "Net", None, None, None, "amount FROM flow_ledger", None, "1", "card")],
+        indicator_sheet=[
+            (1, "2025-01-01", "NET", "Net", None, None, None, "amount FROM flow_ledger", None, "1", "card")
+        ],
         goal_sheets=[{**row, "row_id": number} for number, row in enumerate(sheets)],
         flow_ledger=[
-            (1, f"2025-0{month}-01", code, "ted", 1, amount, f"2025-0{loaded}-02") for code, month, amount, loaded in flows
+            (1, f"2025-0{month}-01", code, "ted", 1, amount, f"2025-0{loaded}-02")
+            for code, month, amount, loaded in flows
         ],
     )
     root = str(tmp_path_factory.mktemp("store"))
@@ -136,7 +140,8 @@ def test_the_goal_log_is_the_same_when_two_users_fill_it_and_a_run_is_repeated(s
         log_changes(store, accepted)
     log = goal_change_log(spark, data_dir, store.root)
     assert_matches_statement(log.drop("changed_by"), statement("goal_versions"), data_dir)
-    assert values(log.selectExpr(f"valid_from > '{moment}'", "changed_by").distinct()) == [(False, "early"), (True, "late")]
+    stamps = log.selectExpr(f"valid_from > '{moment}'", "changed_by").distinct()
+    assert values(stamps) == [(False, "early"), (True, "late")]
     held = log.where(f"table_name = 'assignments' AND valid_from <= '{moment}' AND nvl(valid_to > '{moment}', true)")
     weights = goals_as_of(store, moment).where("table_name = 'assignments'")
     assert values(weights, "followed.weight") == values(held.selectExpr("new_values[0]")) != []

@@ -50,7 +50,7 @@ def accepted_values(
 
 
 def find_changes(accepted: DataFrame, logged: DataFrame | None = None) -> DataFrame:
-    """The versions that some loads add to those `logged` before them. A key has one row a load, which bounds windows."""
+    """The versions that some loads add to those `logged` before them. A key has at most one row a load."""
     states = accepted.withColumn("known_versions", F.lit(None).cast("int"))
     if logged is not None:
         latest = last_per_key(logged.select(*accepted.columns, "version"), CHANGE_KEY, ["version"])
@@ -100,7 +100,9 @@ def goals_as_of(store: Store, moment: datetime) -> DataFrame:
     return standing.select(*shown, F.map_from_arrays("names", "texts").alias("followed"))
 
 
-GOAL_VALUES = Table("goal_values", accepted_values, (INDICATOR_LOADS, ASSIGNMENT_ROWS, TARGET_ROWS, INDICATOR_DIM, STAFF))
+GOAL_VALUES = Table(
+    "goal_values", accepted_values, (INDICATOR_LOADS, ASSIGNMENT_ROWS, TARGET_ROWS, INDICATOR_DIM, STAFF)
+)
 
 
 def goal_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,8 +22,8 @@ WITH accepted AS (
 changes AS (
     SELECT *, [i FOR i IN generate_series(1, len(names))
                IF previous IS NULL OR previous[i] IS DISTINCT FROM texts[i]] AS places
-    FROM (SELECT *, lag(texts) OVER (PARTITION BY table_name, crm_id, indicator_code, period ORDER BY loaded_at) AS previous
-          FROM accepted)
+    FROM (SELECT *, lag(texts) OVER (PARTITION BY table_name, crm_id, indicator_code, period
+                                    ORDER BY loaded_at) AS previous FROM accepted)
 )
 SELECT table_name, crm_id, indicator_code, period, (row_number() OVER versions)::INT AS version,
        if(previous IS NULL, 'I', 'U') AS operation, loaded_at AS valid_from, lead(loaded_at) OVER versions AS valid_to,

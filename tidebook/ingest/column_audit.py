@@ -45,7 +45,9 @@ def audit_columns(records: DataFrame, files: DataFrame) -> DataFrame:
         filled.alias("filled"),
         ((filled == 0) & (handler_of_feed(F.col("feed")) == GENERIC_HANDLER)).alias("is_dropped"),
     )
-    lacking = lookup(covered, known, ["feed"], "inner").where("header_since < day AND NOT array_contains(headers, header)")
+    lacking = lookup(covered, known, ["feed"], "inner").where(
+        "header_since < day AND NOT array_contains(headers, header)"
+    )
     return present.union(lacking.selectExpr(*FILE, "0", "header", "feed", "'missing'", "0", "false"))
 
 

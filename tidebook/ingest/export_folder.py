@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import or_zero
@@ -62,6 +62,10 @@ def _unaudited(store: Store, listed: list[files.Entry]) -> list[tuple[files.Entr
     return [(files.Entry(*row[:3]), row.is_known) for row in judged.where("NOT is_audited").collect()]
 
 
+def _filled_cell(header: str) -> Column:
+    return F.nullif(F.get("cells", F.array_position("header", header).cast("int") - 1), F.lit("")).alias(header)
+
+
 def load_free_text(store: Store, folder: ExportFolder, table: str, columns: Sequence[str]) -> DataFrame:
     """Append the records of the folder's new files to `table`, exactly as typed, and give the table.
 
@@ -71,8 +75,7 @@ def load_free_text(store: Store, folder: ExportFolder, table: str, columns: Sequ
     for lines in folder.batches(store.spark, folder.pending(store)):
         headed = lines.groupBy(*FILE).agg(F.expr("max(IF(line_no = 1, cells, NULL)) AS header"))
         records = lookup(lines.where("line_no > 1 AND size(cells) > 0"), headed, FILE, "inner")
-        cells = {name: F.get("cells", F.array_position("header", name).cast("int") - 1) for name in columns}
-        rows = records.select(*FILE, "line_no", *(F.nullif(cell, F.lit("")).alias(name) for name, cell in cells.items()))
+        rows = records.select(*FILE, "line_no", *map(_filled_cell, columns))
         with store.publishing() as draft:
             counts = checked_write(partial(draft.append, table), rows).groupBy(*FILE).count()
             status = F.expr("CASE WHEN header IS NULL THEN 'unreadable' WHEN count > 0 THEN 'loaded' ELSE 'empty' END")

@@ -20,5 +20,6 @@ SELECT file_path, arrived_at, column_no::INT AS column_no, headers[column_no] AS
        filled, filled = 0 AND handler = 'generic' AS is_dropped
 FROM compared JOIN filled_cells USING (file_path, arrived_at)
 UNION ALL
-SELECT file_path, arrived_at, 0, unnest([h FOR h IN earlier IF NOT list_contains(headers, h)]), feed, 'missing', 0, false
+SELECT file_path, arrived_at, 0, unnest([h FOR h IN earlier IF NOT list_contains(headers, h)]), feed,
+       'missing', 0, false
 FROM compared

@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType
 
 
 def comparable(rows: DataFrame, name: str) -> Column:
-    """A column as a value that can be hashed and ordered. Nested ones become JSON, which shows where their nulls are."""
+    """A column as a value that can be hashed and ordered. Nested ones become JSON, which shows their nulls."""
     is_plain = isinstance(rows.schema[name].dataType, AtomicType)
     return F.col(name) if is_plain else F.to_json(name, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
 

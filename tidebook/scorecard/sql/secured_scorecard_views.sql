@@ -11,7 +11,8 @@ superiors AS (
     GROUP BY crm_id
 ),
 viewers AS (
-    SELECT crm_id AS viewer, 'scorecard_' || unnest(['pivot', 'score', 'ranking', 'dashboard', 'timeseries']) AS view_name,
+    SELECT crm_id AS viewer,
+           'scorecard_' || unnest(['pivot', 'score', 'ranking', 'dashboard', 'timeseries']) AS view_name,
            CASE WHEN crm_id IN (SELECT leader_crm_id FROM org_units WHERE parent_id IS NULL) THEN 'executive'
                 WHEN crm_id IN (SELECT leader_crm_id FROM org_units) THEN 'manager' ELSE 'adviser' END AS viewer_role
     FROM people

@@ -64,8 +64,8 @@ def build_client_dim(snapshots: DataFrame, current_register: DataFrame) -> DataF
 def build_client_spans(snapshots: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The first and last of each client's snapshot days and sign-up dates, also counting the spans `stored` so far."""
     ends = {"first_seen": F.min, "last_seen": F.max, "first_signup": F.min, "last_signup": F.max}
-    days = snapshots.select("client_id", "snap_date", "snap_date", "signup_date", "signup_date").toDF("client_id", *ends)
-    known = days if stored is None else days.unionByName(stored)
+    days = snapshots.select("client_id", "snap_date", "snap_date", "signup_date", "signup_date")
+    known = days.toDF("client_id", *ends) if stored is None else stored.union(days)
     return known.groupBy("client_id").agg(*(extreme(name).alias(name) for name, extreme in ends.items()))
 
 

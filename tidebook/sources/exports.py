@@ -70,7 +70,7 @@ def read_exports(
         whole = _text_rows(spark, folder, documents, encoding, whole_files=True)
         parts.append(whole.select(*FILE, F.lit(1).alias("line_no"), cells.alias("cells")))
     if tables := [path for path in paths if not path.endswith(".json")]:
-        parts.append(_csv_lines(_text_rows(spark, folder, tables, encoding), delimiter))
+        parts.append(_csv_lines(_text_rows(spark, folder, tables, encoding, whole_files=False), delimiter))
     return union_all(parts)
 
 
@@ -78,7 +78,7 @@ def _relative(spark: SparkSession, location: Column, folder: str) -> Column:
     return F.substr(location, F.lit(len(files.qualified(spark, folder)) + 2))
 
 
-def _text_rows(spark: SparkSession, folder: str, paths: list[str], encoding: str, whole_files: bool = False) -> DataFrame:
+def _text_rows(spark: SparkSession, folder: str, paths: list[str], encoding: str, whole_files: bool) -> DataFrame:
     """The `text` of whole files or between their line feeds, with the `split` and the `position` in it."""
     # The names are taken literally, whatever brackets or stars they hold.
     reader = spark.read.options(recursiveFileLookup=True, __globPaths__=False)
@@ -126,11 +126,9 @@ def _composed(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
     outside, inside, swaps = F.col("from_outside"), F.col("from_inside"), F.col("swaps")
     settled = F.last(F.when(outside == inside, outside + swaps), ignorenulls=True).over(so_far)
     entries = {"outside": 0, "inside": 1}
-    return (
-        steps.withColumn("swaps", F.count_if(outside > inside).over(so_far))
-        .withColumns({f"from_{name}": (F.coalesce(settled, F.lit(entry)) + swaps) % 2 for name, entry in entries.items()})
-        .withColumns({f"if_{name}": F.lag(f"from_{name}", 1, entry).over(so_far) for name, entry in entries.items()})
-    )
+    after = {f"from_{name}": (F.coalesce(settled, F.lit(entry)) + swaps) % 2 for name, entry in entries.items()}
+    before = {f"if_{name}": F.lag(f"from_{name}", 1, entry).over(so_far) for name, entry in entries.items()}
+    return steps.withColumn("swaps", F.count_if(outside > inside).over(so_far)).withColumns(after).withColumns(before)
 
 
 def _csv_lines(text_rows: DataFrame, delimiter: str) -> DataFrame:
@@ -145,11 +143,12 @@ def _csv_lines(text_rows: DataFrame, delimiter: str) -> DataFrame:
     in_file = Window.partitionBy(*FILE)
     so_far = in_file.orderBy("split")
     starts = F.expr("IF(if_outside = 1, starts_inside, starts_outside)")
+    ends_outside = F.max_by("from_outside", "split").over(in_file) == 0
     splits = _composed(summaries, so_far).select(
         *_SPLIT,
         (F.col("if_outside") == 1).alias("begins_inside"),
         (F.sum(starts).over(so_far) - starts).alias("records_before"),
-        (F.every("is_legible").over(in_file) & (F.max_by("from_outside", "split").over(in_file) == 0)).alias("is_whole"),
+        (F.every("is_legible").over(in_file) & ends_outside).alias("is_whole"),
     )
     is_first = F.expr("IF(begins_inside, if_inside, if_outside) = 0")
     is_last = F.expr("IF(begins_inside, from_inside, from_outside) = 0")

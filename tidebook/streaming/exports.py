@@ -77,7 +77,8 @@ class ExportWatch:
         while True:
             if (latest := files.entries(self.store.spark, self.folder.path, names)) != exports:
                 exports, unchanged_since = latest, time.monotonic()
-            if all(map(self._is_old, exports)) or time.monotonic() - unchanged_since >= self.settled_for.total_seconds():
+            has_waited = time.monotonic() - unchanged_since >= self.settled_for.total_seconds()
+            if has_waited or all(map(self._is_old, exports)):
                 return exports
             if self.stop.wait(_POLL_SECONDS):
                 raise InterruptedError("The watch was stopped. This batch is loaded when it is started again.")
