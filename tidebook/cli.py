@@ -42,7 +42,7 @@ logger = logging.getLogger(__name__)
 
 
 def _export_folder(args: argparse.Namespace) -> ExportFolder:
-    return ExportFolder(args.exports, args.delimiter, args.encoding, args.files_per_batch)
+    return ExportFolder(args.exports, args.delimiter, args.encoding, args.files_per_batch, args.drop_empty_columns)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -210,6 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--delimiter", default=",", help="the cell delimiter of --exports")
         sub.add_argument("--encoding", choices=ENCODINGS, default="utf-8", help="the encoding of --exports")
         sub.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="exports loaded at a time")
+        sub.add_argument("--drop-empty-columns", action="store_true", help="in the undeclared feeds of --exports")
     daily.add_argument("--full", action="store_true", help="rebuild every table instead of the affected months")
     follow.add_argument("--every", type=float, default=60, metavar="SECONDS", help="how often to look for new files")
 

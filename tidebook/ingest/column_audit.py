@@ -54,7 +54,7 @@ def audit_columns(records: DataFrame, files: DataFrame) -> DataFrame:
 def extract_column_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the archived files of undeclared feeds without their empty columns, and audit every file's columns."""
     store, lines = Store(spark, out_dir), restore_zone(DROP_FILES.read(spark, data_dir))
-    land_other_feeds(store, lines, pending_files(store, lines))
+    land_other_feeds(store, lines, pending_files(store, lines), drop_empty_columns=True)
     files = scratch_table(inventory(lines), "inventory")
     with store.publishing() as draft:
         draft.replace(COLUMN_AUDIT, audit_columns(data_lines(lines, files), files))

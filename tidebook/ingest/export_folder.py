@@ -25,12 +25,13 @@ _LISTED_AT_ONCE = 20_000
 
 @dataclass(frozen=True)
 class ExportFolder:
-    """Where exports arrive, how they are written, and how many are loaded at a time."""
+    """Where exports arrive, how they are written, how many are loaded at a time, and what undeclared feeds keep."""
 
     path: str
     delimiter: str = ","
     encoding: str = "utf-8"
     files_per_batch: int = FILES_PER_BATCH
+    drop_empty_columns: bool = False
 
     def pending(self, store: Store, unwatched_only: bool = False) -> list[files.Entry]:
         """The files without an audit row. Asking writes nothing.

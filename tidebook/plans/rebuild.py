@@ -25,7 +25,7 @@ def key_check(table: Table) -> Table:
 class Rebuild:
     """The job that reloads `table`. `checks` must come out empty; `reports` are stored beside it.
 
-    If `monthly`, the table is stored by the month of its rows, whatever it declares itself.
+    If `monthly`, a dated table is stored by the month of its rows, whatever it declares itself.
     """
 
     table: Table
@@ -41,8 +41,9 @@ class Rebuild:
     def stage(self, catalog: Catalog, draft: Draft, **options) -> DataFrame:
         """Write the table, built with `options`, then run its checks and reports on the rows as written."""
         name, rows = self.table.name, catalog.build(self.table, **options)
-        rows = rows.where(is_retained(draft.store, name, month_in(month_column(rows))))
-        stored_by = month_column(rows) if self.monthly else self.table.by_month
+        dated_by = month_column(rows)
+        rows = rows.where(is_retained(draft.store, name, month_in(dated_by)))
+        stored_by = dated_by if self.monthly and dated_by in rows.columns else self.table.by_month
         written = draft.replace(name, rows, or_zero(month_in(stored_by)) if stored_by else None)
         draft.note(stored_by_note(name), stored_by)
         note_basis(draft, name, None)

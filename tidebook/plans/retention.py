@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import or_zero
-from tidebook.functions.periods import month_of, month_of_rows, years_before, yyyymm
+from tidebook.functions.periods import month_in, month_of, month_of_rows, years_before, yyyymm
 from tidebook.ingest.feeds import FEEDS
 from tidebook.ingest.loader import start_table
 from tidebook.ingest.strategies import ReplaceMonths
 from tidebook.ingest.tables import ARCHIVED_FEEDS
 from tidebook.operators.constraints import CheckFailed
 from tidebook.operators.stacking import union_all
+from tidebook.plans.catalog import stored_by_note
 from tidebook.plans.concurrency import side_by_side
 from tidebook.plans.run_log import Step
 from tidebook.plans.warehouse import LAYERS, refresh_warehouse
@@ -34,7 +35,7 @@ _BRONZE = (
     landed.CLIENT_SNAPSHOTS, landed.FLOW_LEDGER, landed.ACCOUNT_MOVES, landed.CLIENT_REGISTER, landed.MONTHLY_RETURNS,
     landed.HOLDINGS, landed.SURVEY_RECORDS,
 )
-_RESTATED = {feed.table: feed.strategy for feed in FEEDS if isinstance(feed.strategy, ReplaceMonths)}
+_RESTATED = {feed.table: feed.strategy.month_column for feed in FEEDS if isinstance(feed.strategy, ReplaceMonths)}
 
 
 @dataclass(frozen=True)
@@ -66,10 +67,6 @@ class Policy:
             return F.isnotnull(self.timed_by) & (F.col(self.timed_by) < F.lit(self.cutoff).cast("timestamp_ntz"))
         return (self.month(rows) < month_of(self.cutoff)).eqNullSafe(True)
 
-    def partition(self, rows: DataFrame) -> Column:
-        """By the month of their age, so that the next run touches few rows, unless loads restate other months."""
-        return _RESTATED[self.table].partition() if self.table in _RESTATED else or_zero(self.month(rows))
-
 
 def policies(store: Store, run_date: date, periods: Periods) -> list[Policy]:
     """The policy of every stored table that has one. Feeds that are the only source of their history have none."""
@@ -102,7 +99,9 @@ def take_over_landed(store: Store, data_dir: str) -> None:
 def expire(store: Store, policy: Policy) -> None:
     """Move a table's expired rows to its archive. Only the partitions that hold any are rewritten."""
     step, rows = Step(RETENTION_JOB, policy.table), store.read(policy.table)
-    is_expired, partition = policy.is_expired(rows), policy.partition(rows)
+    # A table keeps the months that it is stored by. Any other gets those of its rows' age, so that few are touched.
+    stored_by = store.note(stored_by_note(policy.table)) or _RESTATED.get(policy.table)
+    is_expired, partition = policy.is_expired(rows), or_zero(month_in(stored_by) if stored_by else policy.month(rows))
     # One row per calendar month.
     due = dict(rows.where(is_expired).groupBy(partition.cast("string")).count().collect())
     with store.publishing() as draft:

@@ -66,7 +66,7 @@ class ExportWatch:
     def _load(self, exports: list[files.Entry]) -> None:
         with self._loading:
             for lines in self.folder.batches(self.store.spark, exports):
-                load_drop_zone(self.store, lines, self.data_dir)
+                load_drop_zone(self.store, lines, self.data_dir, self.folder.drop_empty_columns)
 
     def _is_old(self, export: files.Entry) -> bool:
         return time.time() - export.modified / 1000 >= self.settled_for.total_seconds()
