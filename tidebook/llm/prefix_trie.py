@@ -32,7 +32,7 @@ _SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 _NODE = ("conv_id", "depth", "parent_conv_id", *_SUMS, "turn_length")
 # A node as one shard sees it. `prefix` names a boundary node in all shards, and is null for any other.
 _SHARD_NODE = f"{' long, '.join(_NODE)} long, shard long, prefix binary, parent_prefix binary, ends array<long>"
-_DIGESTS_PER_BATCH = 10_000
+_ID_RANGE_BITS, _DIGESTS_PER_BATCH = 16, 10_000
 
 
 class PrefixTrie(NamedTuple):
@@ -86,15 +86,16 @@ def build_prefix_trie(
 def with_end_digests(trie: PrefixTrie) -> DataFrame:
     """The nodes with `ends_sha256`: the hash of the ids that end there, ascending and joined by commas.
 
-    Spark sorts the ids, on disk if need be, and they stream through the hash, so no list of them is ever built.
+    Many tasks sort and spell a node's ids, a range each. Only the hash itself cannot be split, and the finished pieces
+    stream through it.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, done = (row for batch in batches for row in zip(*batch.to_pydict().values())), []
-        for (conv_id, depth), members in groupby(rows, itemgetter(0, 1)):
-            hashed = hashlib.sha256(b"%d" % next(members)[2])
-            for _, _, member in members:
-                hashed.update(b",%d" % member)
+        for (conv_id, depth), pieces in groupby(rows, itemgetter(0, 1)):
+            hashed = hashlib.sha256(next(pieces)[-1].encode())
+            for *_, piece in pieces:
+                hashed.update(f",{piece}".encode())
             done.append({"conv_id": conv_id, "depth": depth, "ends_sha256": hashed.hexdigest()})
             if len(done) == _DIGESTS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(done)
@@ -103,7 +104,9 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
             yield pa.RecordBatch.from_pylist(done)
 
     node = ["conv_id", "depth"]
-    ordered = trie.ends.repartition(*node).sortWithinPartitions(*node, "member")
+    spelled = F.array_join(F.sort_array(F.collect_list("member")).cast("array<string>"), ",").alias("ids")
+    ranges = trie.ends.groupBy(*node, F.shiftright("member", _ID_RANGE_BITS).alias("range")).agg(spelled)
+    ordered = ranges.repartition(*node).sortWithinPartitions(*node, "range")
     digests = ordered.mapInArrow(digest, "conv_id long, depth long, ends_sha256 string")
     return trie.nodes.join(digests, node, "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
 
@@ -112,7 +115,8 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """conv_id, and in order the digests (`path`) and the `lengths` of its turns."""
     role, text, conv_id = text_of("role"), text_of(), F.col("conv_id").cast("long")
     digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).substr(1, DIGEST_BYTES)
-    steps = turns.select(conv_id, F.struct("turn", digest.alias("digest"), F.length(text).alias("length")).alias("step"))
+    step = F.struct("turn", digest.alias("digest"), F.length(text).alias("length"))
+    steps = turns.select(conv_id, step.alias("step"))
     if conversations is not None:
         steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
     whole = steps.dropna(subset="conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
