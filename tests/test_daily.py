@@ -53,6 +53,10 @@ def write_loaded_tables(data_dir: str, folder, before: date | None = None) -> st
     return str(folder)
 
 
+def stored_folders(store: Store) -> set[str]:
+    return {folder for jobs in LAYERS.values() for job in jobs for folder in store.folders(job.table.name)}
+
+
 def test_the_daily_run_equals_a_refresh_of_the_loaded_tables_and_takes_in_later_files(
     spark, tiny_data, store, tmp_path
 ):
@@ -74,7 +78,14 @@ def test_the_daily_run_equals_a_refresh_of_the_loaded_tables_and_takes_in_later_
     (exports / "captacao_2025-10-31.csv").write_text(
         "Cód do Cliente,Data,Assessor,Tipo de Captação,Aux,Captação\n1,02/10/2025,7,TED,C,5\n", encoding="utf-8"
     )
-    assert main(["daily", "--data", tiny_data, "--out", store.root, "--exports", str(exports)], spark) == 0
+    daily = ["daily", "--data", tiny_data, "--out", store.root, "--exports", str(exports)]
+    before = stored_folders(Store(spark, store.root))
+    assert main(daily, spark) == 0
+    after = stored_folders(Store(spark, store.root))
+    assert before < after and {(folder.split("/")[0], folder[-6:]) for folder in after - before} == {
+        (table, "202510") for table in ("gross_inflows", "net_flow_by_adviser", "net_flow_by_client")
+    }
+    assert main(daily, spark) == 0 and stored_folders(Store(spark, store.root)) == after
     october = Store(spark, store.root).read("net_flow_by_adviser").where("as_of = '2025-10-02'")
     assert values(october, "adviser_code", "net_flow") == [("7", 5)]
 

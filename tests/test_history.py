@@ -116,14 +116,18 @@ def test_every_past_close_equals_the_statements_over_the_input_of_its_day(spark,
     expected = []
     for closed_on, override in PAST_CLOSES:
         with connect(small_data, before=closed_on) as connection:
-            expected += connection.sql(
-                f"""SELECT DATE '{closed_on}', yyyymm, crm_id, exit_code, exit_code <> 1 OR {bool(override)},
+            # The statements spell out the latest formulas. Two of them were different at first.
+            rows = connection.sql(statement("indicator_dim_merge")).select("indicator_code, aggregation, formula")
+            catalogue = {code: definition for code, *definition in rows.fetchall()}
+            query = f"""SELECT DATE '{closed_on}', yyyymm, crm_id, exit_code, exit_code <> 1 OR {bool(override)},
                            coalesce(sum(fixed.weighted), 0)::DECIMAL(15, 2)
                     FROM ({statement("scorecard_autofix")}) fixed JOIN ({statement("scorecard_close")}) USING (yyyymm)
                     JOIN ({statement("scorecard")}) USING (crm_id, indicator_code, yyyymm)
                     WHERE NOT has_error AND yyyymm < {closed_on:%Y%m}
                     GROUP BY yyyymm, crm_id, exit_code HAVING sum(fixed.weight) >= 99"""
-            ).fetchall()
+            query = query.replace("net_wealth > 300000", catalogue["BIG_CLIENTS"][1].partition("WHERE ")[2])
+            query = query.replace("max(amount)", f"{catalogue['TOP_TICKET'][0]}(amount)")
+            expected += connection.sql(query).fetchall()
     scored = published_scorecard_history(spark, small_data).where("score IS NOT NULL")
     assert_same_rows((row[:6] for row in scored.collect()), expected)
 
