@@ -20,9 +20,9 @@ from tidebook.llm.bpe_merges import merge_table, merge_words
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 WORD_BPE = Tokenizer.from_file(str(FOLDER / DEFAULT_FILE_NAME))
 FRAGMENTS = [
-    " ", "  ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0", "　", ".", ",", "'", "'s", "'LL", "'re", "!?", "7", "½",
-    "the", "Word", "aaa", "É", "ß", "ÿ", "×", "é", "̸", "İ", "ΟΣ", "中文", "한", "ᅡ", "👍🏽", "\x00", "<",
-    "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>",
+    " ", "  ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0", "\u3000", ".", ",", "'", "'s", "'LL", "'re",
+    "!?", "7", "½", "the", "Word", "aaa", "É", "ß", "ÿ", "×", "e\u0301", "\u0338", "İ", "ΟΣ",
+    "中文", "한", "\u1161", "👍🏽", "\x00", "<", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>",
 ]
 
 
