@@ -62,7 +62,7 @@ def test_any_text_is_read_like_python_does_at_any_split_size(spark, exports, enc
 def test_free_text_stays_whole_and_every_file_is_audited_once(store, exports):
     long_remark = 'a "b";\r\n' * 30_000
     quoted = long_remark.replace('"', '""')
-    (exports / "a.csv").write_bytes(f'﻿id;remark\n1;a 15" screen\n2; x \n;\n4;24"\n5;"{quoted}"\n'.encode())
+    (exports / "a.csv").write_bytes(f'\ufeffid;remark\n1;a 15" screen\n2; x \n;\n4;24"\n5;"{quoted}"\n'.encode())
     (exports / "b.csv").write_bytes("id;remark\n6;não\n".encode("latin-1"))
     (exports / "c.csv").write_text("")
     for _ in range(2):
