@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.building import plan_of, session_settings, values
+from tests.building import NO_BROADCAST, plan_of, session_settings, values
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING_COLUMNS, ODD_ROWS, documents, kept_clashes, numbered, ordered, with_clashes
 from tidebook.llm.secret_scan import BASE_RULES, CONTACT_RULES, DEFAULT_RULES, redact_secrets, scan_secrets
@@ -118,6 +118,25 @@ def test_a_stored_index_decides_which_documents_are_verified(spark, tmp_path):
         assert scan_secrets(docs, index=postings).where("size(secrets) > 0").count() == count
 
 
+def test_without_broadcasts_the_same_secrets_are_found(spark):
+    ids = [None, None, 0, 0, 63, 64, -1, -65, 2**63 - 1, -(2**63)]
+    rows = [*zip(ids, EXAMPLES.values()), (0, "clean"), (1, "clean"), (2, EXAMPLES["hex"]), (3, None)]
+    docs = with_clashes(documents(spark, rows * 2))
+    expected = values(redact_secrets(docs), "doc_id", "text")
+    with session_settings(spark, NO_BROADCAST):
+        redacted = redact_secrets(docs)
+        assert values(redacted, "doc_id", "text") == expected and redacted.columns == docs.columns
+    assert sum("[SECRET]" in (text or "") for _, text in expected) == 2 * (len(rows) - 3)
+
+
+def test_without_broadcasts_texts_that_are_no_candidates_stay_in_their_partition(spark, no_broadcast):
+    text = F.when(F.col("id") % 100 == 0, EXAMPLES["access"]).otherwise("plain words").alias("text")
+    found = scan_secrets(spark.range(3_000, numPartitions=3).select(F.col("id").alias("doc_id"), text))
+    sizes = found.groupBy(F.size("secrets").alias("secrets"), F.spark_partition_id()).count().collect()
+    assert [row["count"] for row in sizes if not row.secrets] == [990] * 3
+    assert sum(row["count"] for row in sizes if row.secrets) == 30
+
+
 def test_odd_rows_and_a_text_full_of_secrets(spark):
     rows = [(doc_id, text and f"{text} {EXAMPLES['assign']}", source) for doc_id, text, source in ODD_ROWS]
     docs = with_clashes(documents(spark, [*rows, (8, f"é {EXAMPLES['hex']} " * 20_000, None)]))

@@ -1,6 +1,7 @@
 """Find and redact credentials. A trigram index picks the documents on which each rule's regex has to run.
 
-Everything here is built from Spark's own functions.
+While the candidates' bitmaps are small enough to broadcast, no text is shuffled. Beyond that, a Bloom filter keeps
+nearly all other texts out of the join. Everything here is built from Spark's own functions.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import let, total
-from tidebook.llm.corpus import annotate, free_name, text_of
+from tidebook.llm.corpus import annotate, annotate_few, free_name, text_of
 from tidebook.llm.spans import mask, match_ends
-from tidebook.llm.trigram_index import bit_of, block_of, build_trigram_index, search_index
+from tidebook.llm.trigram_index import bit_of, block_of, build_trigram_index, candidate_documents, search_index
 from tidebook.llm.trigram_query import ANY_TEXT, trigram_query
+from tidebook.operators.joins import sized_for_join
+from tidebook.sources.scratch import scratch_table
 
 
 @dataclass(frozen=True)
@@ -106,8 +109,10 @@ def scan_secrets(
 
     if not indexed:
         return docs.withColumns(secrets(None))
-    blocks = search_index(build_trigram_index(docs) if index is None else index, indexed)
-    return annotate(docs, block_of(doc_id), blocks, secrets)
+    blocks = scratch_table(search_index(build_trigram_index(docs) if index is None else index, indexed), "candidates")
+    if sized_for_join(blocks)[1]:
+        return annotate(docs, block_of(doc_id), blocks, secrets)
+    return annotate_few(docs, doc_id.cast("long"), candidate_documents(blocks), secrets)
 
 
 def redact_secrets(

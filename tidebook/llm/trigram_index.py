@@ -6,6 +6,7 @@ That keeps the lists of common trigrams small, spreads them over all tasks, and
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,18 @@ from pyspark.sql import functions as F
 from tidebook.llm.corpus import text_of
 from tidebook.llm.trigram_query import Query
 
+BLOCK_BITS = 6
+BLOCK_SIZE = 2**BLOCK_BITS
+
 
 def block_of(doc_id: Column) -> Column:
     """The block that holds a document's postings."""
-    return F.shiftright(doc_id.cast("long"), 6)
+    return F.shiftright(doc_id.cast("long"), BLOCK_BITS)
 
 
 def bit_of(doc_id: Column) -> Column:
     """The document's bit within its block."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(doc_id, F.lit(64)).cast("int"))
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(doc_id, F.lit(BLOCK_SIZE)).cast("int"))
 
 
 def build_trigram_index(docs: DataFrame) -> DataFrame:
@@ -63,3 +67,11 @@ def search_index(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
 
     found = blocks.select("key", *(query.evaluate(postings).bits.alias(name) for name, query in queries.items()))
     return found.where(F.exists(F.array(*queries), lambda bits: bits != 0))
+
+
+def candidate_documents(blocks: DataFrame) -> DataFrame:
+    """The rows of `search_index`, once for each document that satisfies any query, with its doc_id as `key`."""
+    bitmaps, first = blocks.drop("key").columns, F.shiftleft("key", BLOCK_BITS)
+    marked = reduce(lambda left, right: left.bitwiseOR(right), map(F.col, bitmaps))
+    members = blocks.select(F.explode(F.sequence(first, first + (BLOCK_SIZE - 1))).alias("key"), *bitmaps)
+    return members.where(marked.bitwiseAND(bit_of(F.col("key"))) != 0)
