@@ -1,4 +1,8 @@
-"""How far the merged net flow tables have drifted from a fresh calculation. A merge leaves old months as they are."""
+"""How far the merged net flow tables have drifted from a fresh calculation. A merge leaves old months as they are.
+
+Each side is summed up by month and range of keys, with a digest of its rows. Sizes and totals follow from those sums,
+and so does the verdict on a range that agrees or that one side lacks. Only the rows of the other ranges are joined.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import total
-from tidebook.functions.periods import yyyymm
+from tidebook.functions.periods import in_months, yyyymm
 from tidebook.gold.net_flow_merge import (
     ADVISER_MERGE,
     ADVISER_RUNS,
@@ -17,38 +21,90 @@ from tidebook.gold.net_flow_merge import (
     MergeRun,
     replay_runs,
 )
+from tidebook.operators.digests import row_hash
+from tidebook.operators.joins import lookups_in
 from tidebook.operators.stacking import union_all
 from tidebook.plans.catalog import Catalog
 from tidebook.plans.concurrency import side_by_side
 from tidebook.plans.inputs import open_catalog
+from tidebook.sources.scratch import scratch_table
 from tidebook.sources.store import Store
 
+# A range has 64 consecutive client ids, so one 64-bit word can say which of them occur.
+RANGE_BITS = 6
+ADVISER_RANGES = 4096
+
+_SIDES = ("stored", "fresh")
+_RANGE = ["_month", "_range"]
+_DIFFERENCES = ("missing_rows", "extra_rows", "changed_rows", "changed_amounts")
+
+
+def _with_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    of_advisers = F.pmod(F.xxhash64(*(name for name in key if name != "as_of")), ADVISER_RANGES)
+    key_range = F.shiftright("client_id", RANGE_BITS) if "client_id" in key else of_advisers
+    return rows.withColumns(dict(zip(_RANGE, (yyyymm("as_of"), key_range))))
+
+
+def sum_up_ranges(stored: DataFrame, fresh: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per month and range of keys: each side's rows, clients and net flow, and whether both have rows but disagree."""
+    bit = F.expr(f"shiftleft(1L, int(pmod(client_id, {2**RANGE_BITS})))" if "client_id" in key else "0L")
+
+    def marked(side: str, rows: DataFrame) -> DataFrame:
+        marks = {"side": F.lit(side), "hash": row_hash(rows, [*key, *values]), "bit": bit}
+        return _with_ranges(rows, key).withColumns(marks).select(*_RANGE, *marks, "net_flow")
+
+    def of(side: str, name: str) -> Column:
+        return F.when(F.col("side") == side, F.col(name))
+
+    return union_all(map(marked, _SIDES, (stored, fresh))).groupBy(_RANGE).agg(
+        *(F.count(of(side, "side")).alias(f"{side}_rows") for side in _SIDES),
+        *(F.bit_count(F.bit_or(of(side, "bit"))).alias(f"{side}_clients") for side in _SIDES),
+        *(F.sum(of(side, "net_flow")).alias(f"{side}_net") for side in _SIDES),
+        (F.sum(of("stored", "hash")) != F.sum(of("fresh", "hash"))).eqNullSafe(True).alias("is_disputed"),
+    )
+
+
+def count_differences(stored: DataFrame, fresh: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per month of `as_of`, from a full join: the rows that are missing, extra, or differ in `values` or in amounts."""
+    stored, fresh = (rows.select(*key, F.struct(*values).alias(side)) for side, rows in zip(_SIDES, (stored, fresh)))
+    conditions = (
+        F.isnull("stored"),
+        F.isnull("fresh"),
+        F.col("stored") != F.col("fresh"),
+        F.expr("stored.inflow <> fresh.inflow OR stored.redeemed <> fresh.redeemed"),
+    )
+    months = stored.join(fresh, list(key), "full").groupBy(yyyymm("as_of").alias("yyyymm"))
+    return months.agg(*(F.count_if(condition).alias(name) for name, condition in zip(_DIFFERENCES, conditions)))
+
 
 def compare_months(stored: DataFrame, fresh: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per month of `as_of`: the size of both sides, and the rows that are missing, extra or differ in `values`."""
-    sides = ("stored", "fresh")
-    stored, fresh = (rows.select(*key, F.struct(*values).alias(side)) for side, rows in zip(sides, (stored, fresh)))
-
-    def clients(side: str) -> Column:
-        if "client_id" not in key:
-            return F.lit(None).cast("bigint")
-        return F.count_distinct(F.when(F.isnotnull(side), F.col("client_id")))
-
-    months = stored.join(fresh, list(key), "full").groupBy(yyyymm("as_of").alias("yyyymm")).agg(
-        *(F.count(side).alias(f"{side}_rows") for side in sides),
-        *(clients(side).alias(f"{side}_clients") for side in sides),
-        *(total(f"{side}.net_flow").alias(f"{side}_net") for side in sides),
-        F.count_if(F.isnull("stored")).alias("missing_rows"),
-        F.count_if(F.isnull("fresh")).alias("extra_rows"),
-        F.count_if(F.col("stored") != F.col("fresh")).alias("changed_rows"),
-        F.expr("count_if(stored.inflow <> fresh.inflow OR stored.redeemed <> fresh.redeemed) AS changed_amounts"),
+    """Per month of `as_of`: the size of both sides, and the rows that are missing, extra or differ in `values`.
+
+    Both sides are unique by a non-null `key`. They are read once whole, and once more in the months that disagree.
+    """
+    ranges = scratch_table(sum_up_ranges(stored, fresh, key, values), "key-ranges")
+    disputed = ranges.where("is_disputed").select(_RANGE)
+    # The calendar bounds these.
+    is_reread = in_months("as_of", [month for month, in disputed.select("_month").distinct().collect()])
+    among_disputed = lookups_in(disputed)
+    sides = (among_disputed(_with_ranges(rows.where(is_reread), key), _RANGE, "left_semi") for rows in (stored, fresh))
+    settled = ranges.withColumnRenamed("_month", "yyyymm").selectExpr(
+        "*", "IF(stored_rows = 0, fresh_rows, 0) AS missing_rows", "IF(fresh_rows = 0, stored_rows, 0) AS extra_rows"
+    )
+    figures = settled.unionByName(count_differences(*sides, key, values), allowMissingColumns=True)
+    has_clients = F.lit("client_id" in key)
+    months = figures.groupBy("yyyymm").agg(
+        *(total(f"{side}_rows", "bigint").alias(f"{side}_rows") for side in _SIDES),
+        *(F.when(has_clients, total(f"{side}_clients", "bigint")).alias(f"{side}_clients") for side in _SIDES),
+        *(total(f"{side}_net").alias(f"{side}_net") for side in _SIDES),
+        *(total(name, "bigint").alias(name) for name in _DIFFERENCES),
     )
     return months.withColumn("is_stale", F.expr("missing_rows + extra_rows + changed_rows > 0"))
 
 
 def live_staleness(table: MergedTable, store: Store, data_dir: str) -> DataFrame:
     """Compare the table that the merges keep with a calculation from the current facts. Changes nothing."""
-    fresh = open_catalog(store.spark, data_dir, store.root).build(table.source)
+    fresh = scratch_table(open_catalog(store.spark, data_dir, store.root).build(table.source), "fresh-flows")
     return compare_months(store.read(table.name), fresh, table.source.key, table.shown)
 
 
