@@ -8,9 +8,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import crashing_on, frame, values, write_landed
+from tests.building import crashing_on, frame, logged_in_as, values, write_landed
 from tests.comparison import assert_matches_statement
-from tidebook.goals.access import visible_targets
+from tidebook.cli import main
+from tidebook.goals.access import SECURED_GOALS, open_secured_goals, target_row_access, visible_targets
 from tidebook.goals.sheets import GOAL_AUDIT, ROW_STATUS
 from tidebook.goals.validation import find_goal_inconsistencies, target_batch_report
 from tidebook.plans.goals import goal_run
@@ -99,6 +100,30 @@ def test_only_managers_see_other_peoples_targets(spark):
     assert visible_targets(targets, "P3", is_manager=True).count() == 3
 
 
+def test_the_goal_views_go_by_the_session_user_and_agree_with_the_audit(spark, store, tmp_path, capsys):
+    def seen(user: str) -> list[list[str]]:
+        with logged_in_as(spark, user):
+            return [values(spark.sql(f"SELECT crm_id FROM {view}")) for view in SECURED_GOALS]
+
+    owners = [None, "LOW", "P1", "P1", "p1"]
+    shares = {"BOSS": owners, "LEAD": owners, "LOW": ["LOW"], "P1": ["P1", "P1"], "boss": []}
+    units = [(1, "Root", None, "BOSS"), (2, "Region", 1, "LEAD"), (3, "Office", 2, "LOW"), (4, "Unled", None, None)]
+    data_dir = write_landed(tmp_path / "in", people=[(user, "Name") for user in shares], org_units=units)
+    with store.publishing() as draft:
+        for name in SECURED_GOALS:
+            draft.replace(name, frame(spark, "crm_id string", zip(owners)))
+    open_secured_goals(store)
+    assert seen("BOSS") == [[], []]
+
+    audit = target_row_access(spark, data_dir, store.root)
+    assert values(audit, "crm_id", "visible_rows") == [(user, len(rows)) for user, rows in shares.items()]
+    with logged_in_as(spark, "LOW"):
+        assert main(["sql", "SELECT concat('rows: ', count(*)) FROM targets", "--out", store.root], spark) == 0
+    assert "rows: 1" in capsys.readouterr().out
+    for user, rows in (shares | {"stranger": []}).items():
+        assert seen(user) == [rows, rows]
+
+
 def test_a_new_export_takes_over_and_reads_back_exactly(spark, store):
     rows = frame(spark, "code string, day date", [('a,"b"\nç\\', None), (" padded ", "2025-01-01"), (None, None)])
     export_csv(store, "codes", rows.limit(1))

@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.goals.access import open_secured_goals
 from tidebook.goals.change_log import goal_change_log
 from tidebook.gold import net_flow_merge
 from tidebook.ingest.export_folder import FILES_PER_BATCH, ExportFolder
@@ -26,7 +27,7 @@ from tidebook.scorecard import validation
 from tidebook.scorecard.card import CLOSING_MONTH, scorecard
 from tidebook.scorecard.close import PUBLISHED_CARD, scorecard_close
 from tidebook.scorecard.history import published_on
-from tidebook.scorecard.secured import open_secured_views
+from tidebook.scorecard.secured import VIEW_ACCESS, open_secured_views
 from tidebook.session import build_session
 from tidebook.sources.csv_export import export_csv, export_folder
 from tidebook.sources.exports import ENCODINGS
@@ -152,8 +153,11 @@ def _published(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Query the five score-card views, which show only what the session's user may see."""
-    open_secured_views(Store(spark, args.out), args.card)
+    """Query the goal tables and the five score-card views, which show only what the session's user may see."""
+    store = Store(spark, args.out)
+    open_secured_goals(store)
+    if VIEW_ACCESS in store:
+        open_secured_views(store, args.card)
     spark.sql(args.query).show(SHOWN_ROWS, truncate=40)
     return 0
 

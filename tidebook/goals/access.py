@@ -1,10 +1,14 @@
-"""Who may see which goals: row-level access to targets, and a masked export of the assignments."""
+"""Who may see which goals: row-level access to targets and weights, and a masked export of the assignments.
+
+The views ask the session whom it belongs to whenever they are queried, and look that user up among the stored
+managers. They protect only against users who reach the data through SQL; the files need permissions of their own.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import or_zero
-from tidebook.goals.assignments import ASSIGNMENT_ROWS
+from tidebook.goals.assignments import ASSIGNMENT_HISTORY, ASSIGNMENT_ROWS
 from tidebook.goals.targets import TARGETS
 from tidebook.operators.joins import lookup
 from tidebook.plans.inputs import load
@@ -13,6 +17,9 @@ from tidebook.sources.landed import ORG_UNITS, PEOPLE
 from tidebook.sources.scratch import checkpoint
 from tidebook.sources.store import Store
 
+GOAL_MANAGERS = "goal_managers"
+SECURED_GOALS = (TARGETS.name, ASSIGNMENT_HISTORY.name)
+
 
 def mask_assignments(validated: DataFrame) -> DataFrame:
     """The error-free assignments, with a code in place of the person that cannot be traced back to them."""
@@ -34,6 +41,19 @@ def visible_targets(targets: DataFrame, viewer: str, is_manager: bool = False) -
     return targets if is_manager else targets.where(F.col("crm_id") == viewer)
 
 
+def for_session_user(goals: DataFrame, managers: DataFrame | None) -> DataFrame:
+    """The rows of the session's user, or all if that user is the `crm_id` of one of the `managers`."""
+    is_user = F.col("crm_id") == F.session_user()
+    return goals.where(is_user if managers is None else is_user | managers.where(is_user).exists())
+
+
+def open_secured_goals(store: Store) -> None:
+    """Offer the stored targets and weights as views in the session. Until managers are stored, nobody is one."""
+    for name in SECURED_GOALS:
+        if name in store:
+            for_session_user(store.read(name), store.find(GOAL_MANAGERS)).createOrReplaceTempView(name)
+
+
 def audit_target_access(targets: DataFrame, viewers: DataFrame, managers: DataFrame) -> DataFrame:
     """How much `visible_targets` shows to each viewer, from counts instead of viewer and row pairs."""
     own = checkpoint(targets.groupBy("crm_id").agg(F.count("*").alias("own_rows")))
@@ -55,7 +75,15 @@ def masked_assignments_export(spark: SparkSession, data_dir: str, out_dir: str |
     return export_csv(Store(spark, out_dir), "masked_assignments", masked)
 
 
-def target_row_access(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """What each person can see of the targets, when the leaders of the top two levels are the managers."""
+def target_row_access(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, managers: DataFrame | None = None
+) -> DataFrame:
+    """Store the `managers` that the secured goal views go by, and give what each person can see of the targets.
+
+    By default they are the leaders of the top two levels.
+    """
     targets, people, units = load(spark, data_dir, out_dir, TARGETS, PEOPLE, ORG_UNITS)
-    return audit_target_access(targets, people, top_managers(units))
+    named = (top_managers(units) if managers is None else managers).select("crm_id").dropna().distinct()
+    with Store(spark, out_dir).publishing() as draft:
+        stored = draft.replace(GOAL_MANAGERS, named)
+    return audit_target_access(targets, people, stored)
