@@ -1,14 +1,25 @@
-"""Bucketed client tables join without a shuffle, and follow their sources month by month."""
+"""Bucketed client tables join without a shuffle, and follow their sources by month or by load."""
 
 import re
 
 from pyspark.sql import functions as F
 
-from tests.building import frame, plan_of, values
+from tests.building import file_rows, frame, plan_of, values, write_landed
 from tidebook.gold.client_360 import build_client_360
 from tidebook.gold.client_mart import CLIENT_MART, open_client_mart
 from tidebook.plans.catalog import Catalog, stored_by_note
+from tidebook.plans.drop_zone import load_archive
+from tidebook.plans.inputs import catalog_over
+from tidebook.silver.colocated_flows import WEALTH_SERIES, flow_facts_colocated, value_transfers_in_buckets
 from tidebook.sources.buckets import colocating_session
+from tidebook.sources.landed import CLIENT_SNAPSHOTS
+from tidebook.sources.store import Store
+
+DEPARTURE = (1, "transferencia", "2025-07-20", None, "7", None, "concluido")
+
+
+def snapshot(day: str, wealth: int, adviser: str = "7") -> dict:
+    return {"client_id": 1, "snap_date": day, "adviser_code": adviser, "net_wealth": wealth}
 
 
 def test_the_all_round_table_shuffles_no_client_table(spark, store, tiny_data, no_broadcast):
@@ -34,3 +45,43 @@ def test_only_replaced_months_are_bucketed_again(spark, store):
     publish([(1, 202502, 0.5)], ["202502", "202503"])
     assert copy.update(store, catalog, 2) == ["202502"]
     assert values(copy.open(store, colocating_session(spark)), "yyyymm", "r_month") == [(202501, 0.1), (202502, 0.5)]
+
+
+def test_valuing_transfers_shuffles_no_snapshot(spark, store, tiny_data, no_broadcast):
+    plan = plan_of(value_transfers_in_buckets(store, Catalog(spark, tiny_data), buckets=3)).splitlines()
+    scan = next(number for number, line in enumerate(plan) if "Bucketed: true" in line)
+    depth, above = len(plan[scan]), []
+    for line in reversed(plan[: scan + 1]):
+        if (indent := re.search(r"\w", line).start()) < depth:
+            depth = indent
+            above.append(line[indent:].split()[0])
+    assert "SortMergeJoin" in above and "Exchange" not in above
+
+
+def test_a_load_of_snapshots_is_bucketed_without_the_landed_history(spark, store, tmp_path):
+    header = ["data_ref", "Cliente", "Assessor", "Net Em M"]
+    file = file_rows("o/p/positivador_2025-07-15.csv", "2025-07-16", header, ["2025-07-15", "1", "7", "250"])
+    history = [snapshot("2025-06-30", 100)]
+    data_dir = write_landed(tmp_path / "in", client_snapshots=history, account_moves=[DEPARTURE], drop_files=file)
+    assert values(flow_facts_colocated(spark, data_dir, store.root, 2), "total_amount") == [-100]
+    store = Store(spark, store.root)
+    load_archive(store, data_dir)
+    _, loaded = sorted(store.folders(CLIENT_SNAPSHOTS.name), key=lambda folder: data_dir not in folder)
+    assert [WEALTH_SERIES.update(store, catalog_over(store, data_dir), 2) for _ in range(2)] == [[loaded], []]
+    assert values(flow_facts_colocated(spark, data_dir, store.root), "fact", "total_amount") == [("redemptions", -250)]
+
+
+def test_a_growing_copy_follows_replaced_files_and_merged_loads(spark, store, tmp_path):
+    def worth(data_dir: str) -> list[float]:
+        return values(value_transfers_in_buckets(store, catalog_over(store, data_dir), 2), "wealth_before")
+
+    for history in ([], [snapshot("2025-06-30", 100)]):
+        data_dir = write_landed(tmp_path / "in", client_snapshots=history, account_moves=[DEPARTURE])
+        assert worth(data_dir) == [100 if history else None]
+    for adviser, wealth, expected in (("8", 20, 20), ("6", 30, 30), ("9", 10, 30)):
+        load = frame(spark, CLIENT_SNAPSHOTS, [snapshot("2025-07-15", wealth, adviser)])
+        with store.publishing() as draft:
+            draft.append(CLIENT_SNAPSHOTS.name, load)
+        assert worth(data_dir) == [expected]
+    store.compact(max_folders=2)
+    assert worth(data_dir) == [30] and len(store.note(WEALTH_SERIES.name)["parts"]) == 1

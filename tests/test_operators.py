@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame, plan_of, session_settings, values
-from tidebook.operators.asof import values_as_of
+from tidebook.operators.asof import colocated_values_as_of, values_as_of
 from tidebook.operators.constraints import CheckFailed, repeated_keys, require_none
 from tidebook.operators.hierarchy import climb
 from tidebook.operators.joins import lookup, salted_join
@@ -26,12 +26,13 @@ def test_picking_a_row_breaks_ties_by_the_other_columns(spark):
     assert values(first_per_key(rows, ["key"], [-F.col("day")])) == [(None, "x", None), (1, None, 2)]
 
 
-def test_as_of_values_match_brute_force(spark):
+@pytest.mark.parametrize("look_up", [values_as_of, colocated_values_as_of])
+def test_as_of_values_match_brute_force(spark, look_up):
     rng = random.Random(1)
     series = list({(rng.randrange(8), rng.randrange(5, 25), rng.choice("ab")) for _ in range(80)})
     series = [(*row, rng.choice([None, rng.randrange(100)]), rng.randrange(100)) for row in series]
     asked = [(rng.choice([None, 0, 0, *range(10)]), rng.choice([None, *range(30)])) for _ in range(300)]
-    found = values_as_of(
+    found = look_up(
         frame(spark, "key int, day int", asked),
         frame(spark, "key int, day int, source string, value int, joined int", series),
         "key",

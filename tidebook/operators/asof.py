@@ -39,3 +39,25 @@ def values_as_of(asked: DataFrame, series: DataFrame, by: str, day: str, least_e
         *(F.min(name).over(history).alias(name) for name in least_ever),
     )
     return answered.where("is_asked").drop("is_asked")
+
+
+def colocated_values_as_of(
+    asked: DataFrame, series: DataFrame, by: str, day: str, least_ever: Sequence[str] = ()
+) -> DataFrame:
+    """`values_as_of` for a `series` that is bucketed by its key. Only the questions are shuffled.
+
+    A union with the questions would lose the buckets. Each key's observations become one sorted list instead, with an
+    element a day, in which all of its questions are looked up.
+    """
+    values = F.struct(*series.drop(by, day, *least_ever).columns)
+    least = [F.min(name).alias(name) for name in least_ever]
+    # Grouped by the key alone, these would have a partitioning of their own, to which Spark might shuffle the series.
+    questions = asked.select(by, day).dropna().distinct()
+    wanted = series.dropna(subset=day).join(questions, by, "left_semi")
+    daily = wanted.groupBy(by, day).agg(F.min(values).alias("seen"), *least)
+    timelines = daily.groupBy(by).agg(F.sort_array(F.collect_list(F.struct(day, "seen"))).alias("timeline"), *least)
+    up_to = F.size(F.filter("timeline", lambda point: point[day] <= F.col(day)))
+    earlier = F.size(F.filter("timeline", lambda point: point[day] < F.col(day)))
+    places = {"before": up_to - 1, "after": earlier, "first": F.lit(0)}
+    found = (F.get("timeline", place).seen.alias(name) for name, place in places.items())
+    return questions.join(timelines, by, "left").select(by, day, *found, *least_ever)

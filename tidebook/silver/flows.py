@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import total
-from tidebook.operators.asof import values_as_of
+from tidebook.operators.asof import colocated_values_as_of, values_as_of
 from tidebook.operators.joins import lookup
 from tidebook.plans.catalog import Table
 from tidebook.plans.rebuild import Rebuild
@@ -34,10 +34,14 @@ def _completed_transfers(moves: DataFrame) -> DataFrame:
     return completed.selectExpr("client_id", "move_date AS flow_date", "adviser_code", "origin_code")
 
 
-def value_transfer_days(moves: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """For each client and day with a completed transfer: the sign-up date and the wealth around that day."""
+def value_transfer_days(moves: DataFrame, snapshots: DataFrame, colocated: bool = False) -> DataFrame:
+    """For each client and day with a completed transfer: the sign-up date and the wealth around that day.
+
+    Snapshots that are `colocated` in buckets by client are not shuffled.
+    """
+    look_up = colocated_values_as_of if colocated else values_as_of
     series = snapshots.selectExpr("client_id", "snap_date AS flow_date", "adviser_code", "net_wealth", "signup_date")
-    found = values_as_of(_completed_transfers(moves), series, *_CLIENT_DAY, least_ever=["signup_date"])
+    found = look_up(_completed_transfers(moves), series, *_CLIENT_DAY, least_ever=["signup_date"])
     wealth = (F.col(f"{when}.net_wealth").cast(_CENTS).alias(f"wealth_{when}") for when in ("first", "before", "after"))
     return found.select(*_CLIENT_DAY, "signup_date", *wealth)
 

@@ -1,6 +1,6 @@
 """Bucketed copies of tables. They are shuffled by their key once, and then join and group by it without a shuffle.
 
-A copy follows its stored source month by month, so after an incremental refresh only the replaced months are bucketed
+A copy follows its source month by month or load by load, so after a daily run only what has changed is bucketed
 again. Spark learns of buckets only through its catalog. The copies are therefore declared there as external tables
 whenever they are opened, which needs no metastore.
 """
@@ -18,6 +18,8 @@ from tidebook.functions.periods import month_in
 from tidebook.plans.catalog import Catalog, Table, stored_by_note
 from tidebook.session import session_with
 from tidebook.sources import files
+from tidebook.sources.archive import WithArchives
+from tidebook.sources.landed import Landed
 from tidebook.sources.store import Store
 
 PART = "part"
@@ -35,7 +37,7 @@ class BucketedCopy:
     `narrow` keeps the column `PART`, and leaves a key only a few rows a day, so that no bucket is hot.
     """
 
-    source: Table
+    source: Table | Landed
     key: str
     narrow: Callable[[DataFrame], DataFrame]
     monthly: bool = True
@@ -60,13 +62,7 @@ class BucketedCopy:
             return []
         rows = store.read(self.source.name, stale) if stored_by else catalog[self.source]
         rows = self.narrow(rows.withColumn(PART, or_zero(month_in(stored_by)) if stored_by else F.lit(0)))
-        folder = self._write(store, rows, buckets)
-        written = files.names_in(store.spark, f"{store.root}/{folder}")
-        for month in stale:
-            own = f"{folder}/{PART}={month}" if f"{PART}={month}" in written else None
-            parts[month] = {"origin": origins[month], "folder": own}
-        with store.publishing() as draft:
-            draft.note(self.name, {"buckets": buckets, "columns": rows.schema.toNullable().toDDL(), "parts": parts})
+        self._publish(store, parts, rows, {month: origins[month] for month in stale}, buckets)
         return stale
 
     def open(self, store: Store, session: SparkSession) -> DataFrame:
@@ -86,6 +82,16 @@ class BucketedCopy:
             session.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
         return session.table(table).drop(PART)
 
+    def _publish(self, store: Store, kept: dict, rows: DataFrame, origins: dict, buckets: int) -> None:
+        """Make the copy consist of the `kept` parts and of `rows`, whose parts come from `origins`."""
+        folder, parts = self._write(store, rows, buckets), dict(kept)
+        written = files.names_in(store.spark, f"{store.root}/{folder}")
+        for part, origin in origins.items():
+            own = f"{folder}/{PART}={part}" if f"{PART}={part}" in written else None
+            parts[part] = {"origin": origin, "folder": own}
+        with store.publishing() as draft:
+            draft.note(self.name, {"buckets": buckets, "columns": rows.schema.toNullable().toDDL(), "parts": parts})
+
     def _write(self, store: Store, rows: DataFrame, buckets: int) -> str:
         """Write one file per month and bucket to a new folder, and give that folder."""
         version = uuid.uuid4().hex
@@ -97,3 +103,31 @@ class BucketedCopy:
         # The table is external, so its files stay.
         store.spark.sql(f"DROP TABLE {table}")
         return folder
+
+
+class GrowingCopy(BucketedCopy):
+    """The copy of a landed table to which loads only add rows. Each update buckets the new loads as one more part.
+
+    A key's rows of one day may lie in several parts. When the store merges small loads, their parts are merged too.
+    """
+
+    def update(self, store: Store, catalog: Catalog, buckets: int) -> list[str]:
+        """Bucket the source's folders that no part holds yet, archived ones included, and give them."""
+        inputs, landed = WithArchives.of(store), files.qualified(store.spark, self.source.path(catalog.data_dir))
+        folders = inputs.folders(self.source.name) if self.source.name in inputs else [landed]
+        # Stored folders never change, but the landed files can be replaced where they lie.
+        stamps = {folder: list(files.stamp(store.spark, landed)) if folder == landed else [] for folder in folders}
+
+        def is_current(part: dict) -> bool:
+            return all(stamps.get(folder) == stamp for folder, stamp in part["origin"].items())
+
+        noted = store.note(self.name, {})
+        parts = noted["parts"] if noted.get("buckets") == buckets else {}
+        parts = {number: part for number, part in parts.items() if is_current(part)}
+        held = {folder for part in parts.values() for folder in part["origin"]}
+        new = {folder: stamp for folder, stamp in stamps.items() if folder not in held}
+        if new or parts != noted.get("parts"):
+            number = max(map(int, parts), default=0) + 1
+            rows = inputs.scan(catalog[self.source].schema, new).withColumn(PART, F.lit(number))
+            self._publish(store, parts, self.narrow(rows), {str(number): new}, buckets)
+        return list(new)
