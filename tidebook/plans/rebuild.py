@@ -12,6 +12,7 @@ from tidebook.plans.catalog import Catalog, Table, stored_by_note
 from tidebook.plans.changes import note_basis
 from tidebook.plans.concurrency import side_by_side
 from tidebook.plans.inputs import catalog_over
+from tidebook.plans.tallies import Tally
 from tidebook.sources.archive import WithArchives, is_retained
 from tidebook.sources.store import Draft, Store
 
@@ -21,17 +22,29 @@ def key_check(table: Table) -> Table:
     return Table(f"{table.name}_repeated_keys", partial(repeated_keys, key=table.key), (table,))
 
 
+def store_report(report: Table, catalog: Catalog, draft: Draft) -> None:
+    """Calculate a load report anew."""
+    draft.replace(report.name, catalog.build(report))
+
+
 @dataclass(frozen=True)
 class Rebuild:
     """The job that reloads `table`. `checks` must come out empty; `reports` are stored beside it.
 
     If `monthly`, a dated table is stored by the month of its rows, whatever it declares itself.
+    When the table is patched, the reports that have one of the `tallies` follow its changed rows.
     """
 
     table: Table
     reports: tuple[Table, ...] = ()
     checks: tuple[Table, ...] = ()
     monthly: bool = False
+    tallies: tuple[Tally, ...] = ()
+
+    @property
+    def input_reports(self) -> tuple[Table, ...]:
+        """The reports on the inputs alone, such as the rows left out. They can change while the table does not."""
+        return tuple(report for report in self.reports if self.table.name not in report.upstream())
 
     def with_key_check(self) -> "Rebuild":
         """The job with the check of the table's key, if it declares one, among its checks."""
@@ -40,6 +53,15 @@ class Rebuild:
 
     def stage(self, catalog: Catalog, draft: Draft, **options) -> DataFrame:
         """Write the table, built with `options`, then run its checks and reports on the rows as written."""
+        written, *_ = side_by_side(
+            catalog.spark,
+            partial(self._write, catalog, draft, **options),
+            *(partial(store_report, report, catalog, draft) for report in self.input_reports),
+        )
+        self.review(catalog, draft, written, written)
+        return written
+
+    def _write(self, catalog: Catalog, draft: Draft, **options) -> DataFrame:
         name, rows = self.table.name, catalog.build(self.table, **options)
         dated_by = month_column(rows)
         rows = rows.where(is_retained(draft.store, name, month_in(dated_by)))
@@ -47,24 +69,30 @@ class Rebuild:
         written = draft.replace(name, rows, or_zero(month_in(stored_by)) if stored_by else None)
         draft.note(stored_by_note(name), stored_by)
         note_basis(draft, name, None)
-        self.review(catalog, draft, written, written)
+        for tally in self.tallies:
+            tally.discard(draft)
         return written
 
-    def review(self, catalog: Catalog, draft: Draft, whole: DataFrame, written: DataFrame) -> None:
-        """Run the checks and store the reports on the `whole` table. Keys are checked in the months just `written`."""
+    def review(
+        self, catalog: Catalog, draft: Draft, whole: DataFrame, written: DataFrame, changes: DataFrame | None = None
+    ) -> None:
+        """Run the checks and store the reports on the `whole` table. Keys are checked in the months just `written`.
+
+        `changes` is the `row_balance` against the published table, if that is known.
+        """
         staged = catalog.with_rows(self.table, whole)
+        tallies = () if changes is None else self.tallies
+        settled = {*(tally.report for tally in tallies), *(report.name for report in self.input_reports)}
 
         def verify(check: Table) -> None:
             is_of_key = check.name == key_check(self.table).name
             require_none(check.build(written) if is_of_key else staged.build(check), check.name)
 
-        def summarise(report: Table) -> None:
-            draft.replace(report.name, staged.build(report))
-
         side_by_side(
             catalog.spark,
             *(partial(verify, check) for check in self.checks),
-            *(partial(summarise, report) for report in self.reports),
+            *(partial(store_report, report, staged, draft) for report in self.reports if report.name not in settled),
+            *(partial(tally.follow, draft, self.table.name, changes, whole) for tally in tallies),
         )
 
     def run(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from tidebook.operators.asof import colocated_values_as_of, values_as_of
 from tidebook.operators.joins import lookup
 from tidebook.plans.catalog import Table
 from tidebook.plans.rebuild import Rebuild
+from tidebook.plans.tallies import Tally
 from tidebook.sources.landed import ACCOUNT_MOVES, CLIENT_SNAPSHOTS, FLOW_LEDGER
 
 # A transfer this close to the sign-up date opens a new account.
@@ -101,11 +102,22 @@ def total_by_origin(flows: DataFrame) -> DataFrame:
     )
 
 
+def _tallied_origins(tally: DataFrame) -> DataFrame:
+    """`total_by_origin` from a tally of the same groups."""
+    return tally.groupBy("origin", "transfer_type").agg(
+        F.sum("row_count").alias("movements"), total("total_amount").alias("total_amount")
+    )
+
+
 TRANSFER_DAYS = Table("transfer_days", value_transfer_days, (ACCOUNT_MOVES, CLIENT_SNAPSHOTS), shared=True)
 _INPUTS = (FLOW_LEDGER, ACCOUNT_MOVES, TRANSFER_DAYS)
 GROSS_INFLOWS = Table("gross_inflows", build_gross_inflows, _INPUTS, by_month="flow_date")
 REDEMPTIONS = Table("redemptions", build_redemptions, _INPUTS, by_month="flow_date")
-GROSS_INFLOWS_JOB = Rebuild(GROSS_INFLOWS, reports=(Table("inflow_origins", total_by_origin, (GROSS_INFLOWS,)),))
+GROSS_INFLOWS_JOB = Rebuild(
+    GROSS_INFLOWS,
+    reports=(Table("inflow_origins", total_by_origin, (GROSS_INFLOWS,)),),
+    tallies=(Tally("inflow_origins", (("origin", "transfer_type"),), _tallied_origins, amounts=("total_amount",)),),
+)
 REDEMPTIONS_JOB = Rebuild(REDEMPTIONS)
 
 

@@ -9,6 +9,7 @@ from tidebook.functions.measures import WEALTH, band, or_zero, ratio
 from tidebook.functions.periods import completed_years, yyyymm
 from tidebook.plans.catalog import Table
 from tidebook.plans.rebuild import Rebuild
+from tidebook.plans.tallies import Tally, tallied_rows
 from tidebook.silver.clients import CNPJ_LENGTH, CURRENT_REGISTER, daily_snapshots, tax_id_of_length
 from tidebook.sources.landed import CLIENT_SNAPSHOTS, HOLDINGS
 
@@ -108,14 +109,27 @@ def summarise_coverage(client_days: DataFrame) -> DataFrame:
     )
 
 
+def _tallied_coverage(tally: DataFrame) -> DataFrame:
+    """`summarise_coverage` from a tally with one row for each client and one for each day."""
+    return tally.agg(
+        tallied_rows().alias("row_count"),
+        F.count("client_id").alias("clients"),
+        F.min("snap_date").alias("first_date"),
+        F.max("snap_date").alias("last_date"),
+    )
+
+
+def _with_coverage(table: Table, report: str) -> Rebuild:
+    tally = Tally(report, (("client_id",), ("snap_date",)), _tallied_coverage)
+    return Rebuild(table, reports=(Table(report, summarise_coverage, (table,)),), tallies=(tally,))
+
+
 EXTERNAL_WEALTH = Table("external_wealth", build_external_wealth, (HOLDINGS,), key=("client_id",))
 _INPUTS = (CLIENT_SNAPSHOTS, CURRENT_REGISTER, EXTERNAL_WEALTH)
 WEALTH_FACT = Table("wealth_fact", build_wealth_fact, _INPUTS, key=("client_id", "snap_date"))
 PROFILE_HISTORY = Table("client_profile_history", build_profile_history, _INPUTS, key=("client_id", "snap_date"))
-WEALTH_FACT_JOB = Rebuild(WEALTH_FACT, reports=(Table("wealth_coverage", summarise_coverage, (WEALTH_FACT,)),))
-PROFILE_HISTORY_JOB = Rebuild(
-    PROFILE_HISTORY, reports=(Table("profile_coverage", summarise_coverage, (PROFILE_HISTORY,)),)
-)
+WEALTH_FACT_JOB = _with_coverage(WEALTH_FACT, "wealth_coverage")
+PROFILE_HISTORY_JOB = _with_coverage(PROFILE_HISTORY, "profile_coverage")
 
 
 def wealth_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
