@@ -27,7 +27,7 @@ from tidebook.silver.calendar import CALENDAR
 from tidebook.silver.clients import CLIENT_DIM
 from tidebook.sources import landed
 from tidebook.sources.archive import archive_of, first_month_note
-from tidebook.sources.store import Store
+from tidebook.sources.store import Store, for_writing
 
 RETENTION_JOB = "retention"
 
@@ -97,23 +97,32 @@ def take_over_landed(store: Store, data_dir: str) -> None:
 
 
 def expire(store: Store, policy: Policy) -> None:
-    """Move a table's expired rows to its archive. Only the partitions that hold any are rewritten."""
+    """Move a table's expired rows to its archive.
+
+    A month that has expired whole changes hands as it is. Only those that hold kept rows too are rewritten.
+    """
     step, rows = Step(RETENTION_JOB, policy.table), store.read(policy.table)
     # A table keeps the months that it is stored by. Any other gets those of its rows' age, so that few are touched.
     stored_by = store.note(stored_by_note(policy.table)) or _RESTATED.get(policy.table)
     is_expired, partition = policy.is_expired(rows), or_zero(month_in(stored_by) if stored_by else policy.month(rows))
     # One row per calendar month.
-    due = dict(rows.where(is_expired).groupBy(partition.cast("string")).count().collect())
+    counts = rows.groupBy(partition.cast("string")).agg(F.count_if(is_expired), F.count_if(~is_expired)).collect()
+    due = {month: expired for month, expired, _ in counts if expired}
+    whole = [month for month, _, kept in counts if not kept]
     with store.publishing() as draft:
         if due:
-            # Appended loads lie in the partition without a name until they are sorted into months here.
-            touched = ["", *due]
+            # Appended loads lie in the partition without a name until their kept rows are sorted into months here.
+            archive, touched = archive_of(policy.table), ["", *due.keys() - whole]
             affected = store.read(policy.table, touched)
-            archived, _ = side_by_side(
+            expired, gather = affected.where(is_expired), False
+            if stored_by:
+                expired, gather = for_writing(expired, expired.count())
+            copied, _ = side_by_side(
                 store.spark,
-                partial(draft.append, archive_of(policy.table), affected.where(is_expired), partition),
+                partial(draft.append, archive, expired, partition if stored_by else None, gather=gather),
                 partial(draft.append, policy.table, affected.where(~is_expired), partition, touched),
             )
+            archived = copied.union(draft.hand_over(policy.table, archive, whole))
             if (found := archived.count()) != sum(due.values()):
                 raise CheckFailed(f"{sum(due.values())} rows of {policy.table} expired, but {found} were archived")
         if not policy.timed_by:
