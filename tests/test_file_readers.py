@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import dropped, file_rows, session_settings, values
-from tidebook.ingest.extracts import inventory
+from tidebook.ingest.extracts import inventory, restore_zone
 from tidebook.ingest.sheets import fixed_width_rows
 from tidebook.sources.drop_zone import FILE, deliver, list_zone, read_zone
 from tidebook.sources.exports import read_exports
@@ -53,6 +53,23 @@ def test_a_damaged_part_makes_its_file_unreadable(spark, tmp_path):
     assert values(inventory(read_zone(spark, str(tmp_path))), "is_readable") == [False]
 
 
+def test_many_small_deliveries_are_restored_to_a_file_per_feed(spark):
+    paths = [f"office {office}/{feed}_2025-01-31.csv" for office in range(20) for feed in ("iea", "Captação")]
+    days = ("2018-11-04 00:30:00.000123", "2025-02-01")
+    lines = dropped(spark, *(file_rows(path, day, CELLS, [], [None], [path, day]) for path in paths for day in days))
+    restored = restore_zone(lines)
+    assert values(restored) == values(lines)
+    assert len([path for path in restored.inputFiles() if "content=lines" in path]) == 2
+
+
+def test_a_damaged_bundle_fails_the_read_instead_of_losing_a_line(spark, tmp_path):
+    lines = dropped(spark, file_rows("o/f/iea_2025-01-31.csv", "2025-02-01", ["h"], ["1"]))
+    deliver(lines, str(tmp_path), bundled=True)
+    (next(tmp_path.rglob("delivery=*")) / "part-cut.json").write_text('{"line_no": 3, "cel')
+    with pytest.raises(Exception, match="A line is damaged"):
+        inventory(read_zone(spark, str(tmp_path))).collect()
+
+
 @pytest.mark.parametrize("delimiter, split_bytes", [(",", "128m"), (";", "701")])
 def test_plain_csv_is_read_like_python_does_however_it_is_split(spark, tmp_path, delimiter, split_bytes):
     rng = random.Random(4)
