@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.llm.corpus import read_documents, read_table
+from tidebook.llm.corpus import read_documents, read_table, small_batches
 from tidebook.llm.decontamination import drop_contaminated
 from tidebook.llm.jaccard_join import drop_near_duplicates
 from tidebook.llm.length_buckets import pack_documents
@@ -43,12 +43,14 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of repeated rows, exact copies and near copies, the document with the lowest id stays."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share ten consecutive words with a benchmark item go; all others stay as they are."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

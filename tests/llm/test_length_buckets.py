@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from tests.building import frame, session_settings, values
 from tests.llm.samples import CLASHING_COLUMNS, ODD_ROWS, documents, kept_clashes, with_clashes
 from tests.llm.test_tokens import encoded
 from tidebook.llm.length_buckets import END_OF_TEXT, Batching, assign_batches, optimal_boundaries, pack_documents
+from tidebook.llm.words import CHUNK_BYTES
 
 SMALL = Batching(max_length=100, buckets=4, token_budget=500)
 
@@ -74,3 +76,17 @@ def test_packing_odd_rows_loses_no_token(spark):
         pieces = np.split(ids, range(4096, len(ids), 4096))
         expected.update((doc_id, number, len(piece), piece.tobytes()) for number, piece in enumerate(pieces))
     assert found == expected
+
+
+def test_the_tokeniser_is_sent_a_bounded_amount_of_text_at_a_time(spark):
+    def refusing_large(batches, _):
+        for batch in batches:
+            if batch.nbytes > 2 * CHUNK_BYTES:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    docs = spark.range(120, numPartitions=1).selectExpr("id AS doc_id", "repeat(' information', 8000) AS text")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with mock.patch("tidebook.llm.length_buckets.in_chunks", refusing_large):
+        assert values(pack_documents(docs).agg(F.sum("n_tokens"))) == [120 * 8001]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before

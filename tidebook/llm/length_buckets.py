@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.llm.corpus import free_name, lot, text_of
+from tidebook.llm.corpus import free_name, lot, small_batches, text_of
 from tidebook.llm.tokenizer import ENCODING_CHUNK_BYTES, id_blobs, load_vocabulary
 from tidebook.llm.words import bounds_of, in_chunks, ranges
 from tidebook.operators.joins import shuffle_tasks
@@ -44,8 +44,9 @@ def pack_documents(
     sequence holding only `end_id`. Repeated rows and rows with a null id are packed like any other, other columns
     are ignored, and an empty table gives an empty result.
     """
-    sequences = token_sequences(docs, batching.max_length, tokenizer_file, end_id)
-    return assign_batches(scratch_table(sequences, "sequences"), batching, shuffle_by=("doc_id", "piece"))
+    with small_batches(docs.sparkSession):
+        sequences = scratch_table(token_sequences(docs, batching.max_length, tokenizer_file, end_id), "sequences")
+    return assign_batches(sequences, batching, shuffle_by=("doc_id", "piece"))
 
 
 def token_sequences(
