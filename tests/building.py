@@ -10,12 +10,14 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidebook.sources.landed import DROP_FILES, LANDED_TABLES, Landed
-from tidebook.sources.store import Draft
+from tidebook.sources.store import Draft, Store
 
 LOADED_AT = "2025-01-01 00:00:00"
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -88,6 +90,25 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counting_reads(spark: SparkSession, *tables: str) -> Iterator[dict[str, Accumulator]]:
+    """Count the rows that Spark reads from some landed tables, or from the folders written for some stored ones."""
+    counts, read, scan = {table: spark.sparkContext.accumulator(0) for table in tables}, Landed.read, Store.scan
+
+    def counted(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+        seen = next((counts[name] for name in names if name in counts), None)
+        return rows.where(F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()()) if seen else rows
+
+    def read_landed(table, *args):
+        return counted(read(table, *args), [table.name])
+
+    def scan_stored(store, schema, folders):
+        return counted(scan(store, schema, folders), (folder.split("/")[0] for folder in folders))
+
+    with mock.patch.object(Landed, "read", read_landed), mock.patch.object(Store, "scan", scan_stored):
+        yield counts
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,15 +1,19 @@
 """Retention copies no more than it must, and neither loses nor doubles a row. The rows are made up."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
-from tests.building import crashing_on, frame, values
+from tests.building import counting_reads, crashing_on, frame, values
 from tidebook.functions.measures import or_zero
-from tidebook.functions.periods import yyyymm
+from tidebook.functions.periods import month_in, yyyymm
+from tidebook.operators.constraints import CheckFailed
 from tidebook.plans.catalog import stored_by_note
 from tidebook.plans.retention import Policy, expire
+from tidebook.plans.run_log import RUN_LOG
 from tidebook.sources.archive import WithArchives, archive_of
+from tidebook.sources.store import Draft
 
 SCHEMA = "day date, loaded_at timestamp_ntz"
 EXPIRED = [*[("2025-01-05", "2025-01-06")] * 2, ("2025-02-01", "2025-02-02"), (None, "2024-01-01")]
@@ -50,3 +54,52 @@ def test_appended_loads_are_archived_unsorted_and_their_kept_months_change_hands
     expire(store, Policy("moves", "bronze", date(2025, 3, 1), "loaded_at"))
     assert store.folders(ARCHIVE, ["202502"]) == february and store.partitions("moves") == ["0", "202503"]
     assert values(WithArchives.of(store).read("moves")) == values(frame(spark, SCHEMA, EXPIRED + KEPT))
+
+
+def test_a_table_stored_by_the_months_that_expire_is_read_once_and_not_written(spark, store):
+    with store.publishing() as draft:
+        draft.replace("moves", frame(spark, SCHEMA, EXPIRED[:3] + KEPT[:2]), yyyymm("day"))
+        draft.note(stored_by_note("moves"), "day")
+    with counting_reads(spark, "moves") as read:
+        with mock.patch.object(Draft, "_write", autospec=True, side_effect=Draft._write) as write:
+            retained = expire(store, Policy("moves", "silver", date(2025, 2, 10)))
+    assert read["moves"].value == 5 and [call.args[1] for call in write.call_args_list] == [RUN_LOG]
+    assert sorted(map(tuple, retained)) == [(202501, 0, 2, 0), (202502, 2, 0, 0), (202503, 1, 0, 0)]
+
+
+@pytest.mark.parametrize("stored_by", ["yyyymm", "day", None])
+def test_undated_odd_and_repeated_rows_are_counted_alike_however_the_table_is_stored(spark, store, stored_by):
+    old = [(202501, "2025-03-01"), (202501, "2025-03-01"), (0, None), (-88, "2025-03-01")]
+    new = [(None, "2024-01-01"), (None, None), (202502, "2024-01-01")]
+    partition = stored_by and or_zero(month_in(stored_by))
+    with store.publishing() as draft:
+        draft.replace("moves", frame(spark, "yyyymm int, day date", old + new), partition)
+        draft.note(stored_by_note("moves"), stored_by)
+    for _ in range(2):
+        retained = expire(store, Policy("moves", "gold", date(2025, 2, 10)))
+        assert {month.yyyymm: (month.kept, month.moved + month.earlier) for month in retained} == {
+            None: (2, 0), -88: (0, 1), 0: (0, 1), 202501: (0, 2), 202502: (1, 0)
+        }
+        assert values(store.read("moves"), "yyyymm") == [None, None, 202502]
+        assert values(store.read(ARCHIVE), "yyyymm") == [-88, 0, 202501, 202501]
+    assert values(store.read(RUN_LOG), "counts.archived") == [0, 4]
+
+
+def test_an_empty_table_gets_an_audit_row_and_no_archive(spark, store):
+    with store.publishing() as draft:
+        draft.replace("moves", frame(spark, SCHEMA, []), yyyymm("day"))
+    assert expire(store, POLICY) == [] and ARCHIVE not in store
+    assert values(store.read(RUN_LOG), "counts.archived") == [0]
+
+
+def test_nothing_is_published_if_the_archive_lacks_an_expired_row(spark, store):
+    with store.publishing() as draft:
+        draft.append("moves", frame(spark, SCHEMA, EXPIRED + KEPT))
+    write, version = Draft._write, store.version
+
+    def lose_a_copy(draft, table, rows, *args):
+        return write(draft, table, rows.distinct(), *args)
+
+    with mock.patch.object(Draft, "_write", lose_a_copy), pytest.raises(CheckFailed, match="4 rows .* but 3"):
+        expire(store, POLICY)
+    assert store.version == version

@@ -8,17 +8,17 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.measures import or_zero
-from tidebook.functions.periods import month_in, month_of, month_of_rows, years_before, yyyymm
+from tidebook.functions.periods import month_column, month_in, month_of, month_of_rows, years_before, yyyymm
 from tidebook.ingest.feeds import FEEDS
 from tidebook.ingest.loader import start_table
 from tidebook.ingest.strategies import ReplaceMonths
 from tidebook.ingest.tables import ARCHIVED_FEEDS
 from tidebook.operators.constraints import CheckFailed
-from tidebook.operators.stacking import union_all
+from tidebook.operators.stacking import json_rows, union_all
 from tidebook.plans.catalog import stored_by_note
 from tidebook.plans.concurrency import side_by_side
 from tidebook.plans.run_log import Step
@@ -36,6 +36,7 @@ _BRONZE = (
     landed.HOLDINGS, landed.SURVEY_RECORDS,
 )
 _RESTATED = {feed.table: feed.strategy.month_column for feed in FEEDS if isinstance(feed.strategy, ReplaceMonths)}
+_RESULT = "table_name string, yyyymm int, layer string, cutoff date, kept_rows bigint, archived_rows bigint"
 
 
 @dataclass(frozen=True)
@@ -96,60 +97,66 @@ def take_over_landed(store: Store, data_dir: str) -> None:
                 draft.adopt(table.name, table.path(data_dir), table.read(store.spark, data_dir).schema)
 
 
-def expire(store: Store, policy: Policy) -> None:
-    """Move a table's expired rows to its archive.
+def expire(store: Store, policy: Policy) -> list[Row]:
+    """Move a table's expired rows to its archive. Gives the `count_retained` of the two, as they were published.
 
     A month that has expired whole changes hands as it is. Only those that hold kept rows too are rewritten.
     """
-    step, rows = Step(RETENTION_JOB, policy.table), store.read(policy.table)
+    step, rows, archive = Step(RETENTION_JOB, policy.table), store.read(policy.table), archive_of(policy.table)
     # A table keeps the months that it is stored by. Any other gets those of its rows' age, so that few are touched.
     stored_by = store.note(stored_by_note(policy.table)) or _RESTATED.get(policy.table)
     is_expired, partition = policy.is_expired(rows), or_zero(month_in(stored_by) if stored_by else policy.month(rows))
-    # One row per calendar month.
-    counts = rows.groupBy(partition.cast("string")).agg(F.count_if(is_expired), F.count_if(~is_expired)).collect()
+    partitions = set(store.partitions(policy.table))
+    # If a table is stored by the very months that expire, their names say which have, without a look at the rows.
+    is_by_age = not policy.timed_by and stored_by == month_column(rows) and "" not in partitions
+    dated = partitions - {"0"} if is_by_age else set()
+    aged, counts = {month for month in dated if int(month) < month_of(policy.cutoff)}, []
+    if partitions - dated:
+        # One row per calendar month.
+        by_month = store.read(policy.table, partitions - dated).groupBy(partition.cast("string"))
+        counts = by_month.agg(F.count_if(is_expired), F.count_if(~is_expired)).collect()
     due = {month: expired for month, expired, _ in counts if expired}
-    whole = [month for month, _, kept in counts if not kept]
+    whole = aged | {month for month, _, kept in counts if not kept and month in partitions}
+    # Appended loads lie in the partition without a name until their kept rows are sorted into months here.
+    touched = partitions.intersection(["", *due.keys() - whole]) if due else set()
     with store.publishing() as draft:
-        if due:
-            # Appended loads lie in the partition without a name until their kept rows are sorted into months here.
-            archive, touched = archive_of(policy.table), ["", *due.keys() - whole]
+        kept = store.read(policy.table, partitions - whole - touched)
+        moved = draft.hand_over(policy.table, archive, whole)
+        if touched:
             affected = store.read(policy.table, touched)
             expired, gather = affected.where(is_expired), False
             if stored_by:
-                expired, gather = for_writing(expired, expired.count())
-            copied, _ = side_by_side(
+                expired, gather = for_writing(expired, sum(due[month] for month in due.keys() - whole))
+            copied, rewritten = side_by_side(
                 store.spark,
                 partial(draft.append, archive, expired, partition if stored_by else None, gather=gather),
                 partial(draft.append, policy.table, affected.where(~is_expired), partition, touched),
             )
-            archived = copied.union(draft.hand_over(policy.table, archive, whole))
-            if (found := archived.count()) != sum(due.values()):
-                raise CheckFailed(f"{sum(due.values())} rows of {policy.table} expired, but {found} were archived")
+            kept, moved = kept.union(rewritten), moved.union(copied)
+        retained = count_retained(policy, kept, moved, store.find(archive))
+        if (found := sum(month.moved for month in retained if str(month.yyyymm) not in aged)) != sum(due.values()):
+            raise CheckFailed(f"{sum(due.values())} rows of {policy.table} expired, but {found} were archived")
         if not policy.timed_by:
             note = first_month_note(policy.table)
             draft.note(note, max(month_of(policy.cutoff), store.note(note, 0)))
-        step.record(draft, message=f"{policy.layer}, before {policy.cutoff}", archived=sum(due.values()))
+        archived = sum(month.moved for month in retained)
+        step.record(draft, message=f"{policy.layer}, before {policy.cutoff}", archived=archived)
+    return retained
 
 
-def count_retained(store: Store, applied: list[Policy]) -> DataFrame:
-    """The rows that each table and its archive hold, per month."""
+def count_retained(policy: Policy, kept: DataFrame, moved: DataFrame, earlier: DataFrame | None) -> list[Row]:
+    """Read a table and its archive back in one pass, which serves the check, the run log and the run's result.
 
-    def placed(policy: Policy, name: str) -> DataFrame:
-        rows = store.read(name)
-        return rows.select(
-            F.lit(policy.table).alias("table_name"),
-            policy.month(rows).alias("yyyymm"),
-            F.lit(policy.layer).alias("layer"),
-            F.lit(policy.cutoff).alias("cutoff"),
-            F.lit(name == policy.table).alias("is_kept"),
-        )
-
-    rows = union_all(
-        placed(policy, name) for policy in applied for name in (policy.table, archive_of(policy.table)) if name in store
-    )
-    return rows.groupBy("table_name", "yyyymm", "layer", "cutoff").agg(
-        F.count_if("is_kept").alias("kept_rows"), F.count_if(~F.col("is_kept")).alias("archived_rows")
+    One row per `yyyymm`, with the rows that were `kept`, have just `moved` to the archive, or did so `earlier`.
+    """
+    places = {"kept": kept, "moved": moved, "earlier": earlier}
+    placed = union_all(
+        rows.select(policy.month(rows).alias("yyyymm"), F.lit(place).alias("place"))
+        for place, rows in places.items()
+        if rows is not None
     )
+    counts = (F.count_if(F.col("place") == place).alias(place) for place in places)
+    return placed.groupBy("yyyymm").agg(*counts).collect()
 
 
 def retention_run(
@@ -165,5 +172,10 @@ def retention_run(
     if any(job.table.name not in store for jobs in LAYERS.values() for job in jobs):
         refresh_warehouse(store, data_dir)
     applied = policies(store, run_date, periods)
-    side_by_side(spark, *(partial(expire, store, policy) for policy in applied))
-    return count_retained(store, applied)
+    counted = side_by_side(spark, *(partial(expire, store, policy) for policy in applied))
+    months = (
+        (policy.table, month.yyyymm, policy.layer, str(policy.cutoff), month.kept, month.moved + month.earlier)
+        for policy, retained in zip(applied, counted)
+        for month in retained
+    )
+    return json_rows(spark, months, _RESULT)
