@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tests.building import frame, plan_of, session_settings, values
+from tests.building import counting_reads, frame, plan_of, session_settings, values
 from tests.comparison import assert_same_rows, connect
 from tidebook.cli import main
 from tidebook.plans.statements import statement
@@ -68,3 +68,25 @@ def test_the_warehouse_diff_equals_comparing_the_statements_key_by_key(spark, sm
                 expected.append((table.name, list(key), "changed", names))
     assert_same_rows(warehouse_diff(spark, small_data).collect(), expected)
     assert {"missing", "changed"} <= {row[2] for row in expected}
+
+
+def test_each_version_of_the_net_flow_takes_its_names_from_the_stored_clients_of_that_version(spark, run):
+    late, seen = {"loaded_at": "2025-08-01"}, {"client_id": 1, "snap_date": "2025-01-31", "adviser_code": "7"}
+    record = {"client_id": 1, "client_name": "Ana"}
+    register = [record, record, record | late | {"client_name": "Bia"}, {"client_name": "Nobody"}]
+    with counting_reads(spark, "client_register") as read:
+        differences = run(
+            warehouse_diff,
+            client_snapshots=[seen, seen, seen | {"client_id": None}, seen | late | {"client_id": 2}],
+            client_register=register,
+            flow_ledger=[(client, "2025-01-10", "7", "ted", 1, 5) for client in (1, 1, 2, 3, None)],
+        )
+        assert values(differences) == [
+            ("client_dim", ["1"], "changed", ["client_name"]),
+            ("client_dim", ["2"], "missing", []),
+            ("net_flow_by_client", ["2025-01-10", "1", "7"], "changed", ["client_name"]),
+            ("net_flow_by_client", ["2025-01-10", "2", "7"], "changed", ["client_name"]),
+            ("wealth_fact", ["2", "2025-01-31"], "missing", []),
+        ]
+    # In each of the two versions, once for the clients and once for their wealth.
+    assert read["client_register"].value == 2 * 2 * len(register)

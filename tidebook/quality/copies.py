warehouse_diff: build the net flow from the stored client dimension

Symptom: Each of the two versions derived the client dimension twice, once to store it and once more inside net_flow_by_client.
Evidence: On the 0.01 GB input the run read 3,830,066 rows in 106 scans and 167 stages; each net flow write read 198,502 snapshot and register rows for about 5,800 clients.
Fix: The net flow now runs after the client dimension and reads the version of it that has just been stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2154 -> 1869 s, shuffle 8.74 -> 8.41 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 5.12 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 8635 -> 6429 s, shuffle 55.70 -> 53.54 GB, spill 0.00 -> 0.00 GB, read 34.42 -> 32.38 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 407 -> 403 MB; with hot keys, at 1 GB of input CPU 2522 -> 2316 s, shuffle 9.17 -> 8.85 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 5.23 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 345 -> 302 MB.

@@ -12,13 +12,15 @@ from tidebook.plans.catalog import Catalog, Table
 from tidebook.plans.concurrency import side_by_side
 from tidebook.plans.inputs import as_known_on, open_catalog
 from tidebook.plans.run_log import Step
-from tidebook.quality.digest_tree import Version, compare_versions, publish_with_digests
+from tidebook.quality.digest_tree import SLOT, Version, compare_versions, publish_with_digests
 from tidebook.silver.clients import CLIENT_DIM
 from tidebook.silver.surveys import SURVEY_FACT
 from tidebook.silver.wealth import WEALTH_FACT
 from tidebook.sources.store import Store
 
-COMPARED_TABLES = (CLIENT_DIM, WEALTH_FACT, SURVEY_FACT, NET_FLOW_BY_CLIENT)
+# The net flow comes after the client dimension, whose stored versions it reads instead of deriving them again.
+_CHAINS = ((CLIENT_DIM, NET_FLOW_BY_CLIENT), (WEALTH_FACT,), (SURVEY_FACT,))
+COMPARED_TABLES = tuple(table for chain in _CHAINS for table in chain)
 
 
 def warehouse_diff(
@@ -32,6 +34,8 @@ def warehouse_diff(
     catalogs = {"copy": as_known_on(current, copied_on, *COMPARED_TABLES), "current": current}
 
     def stored(table: Table, label: str, catalog: Catalog) -> Version:
+        if CLIENT_DIM in table.inputs:
+            catalog = catalog.with_rows(CLIENT_DIM, store.read(f"{label}_{CLIENT_DIM.name}").drop(SLOT))
         publish_with_digests(store, f"{label}_{table.name}", catalog[table], table.key)
         return Version(store, f"{label}_{table.name}")
 
@@ -43,4 +47,7 @@ def warehouse_diff(
             step.record(draft, "WARNING" if read else "SUCCESS", parts_agreed=agreed, parts_read=read)
         return differences.select(F.lit(table.name).alias("table_name"), "*")
 
-    return union_all(side_by_side(spark, *(partial(compared, table) for table in COMPARED_TABLES)))
+    def in_turn(*tables: Table) -> DataFrame:
+        return union_all(compared(table) for table in tables)
+
+    return union_all(side_by_side(spark, *(partial(in_turn, *chain) for chain in _CHAINS)))
